@@ -1,0 +1,170 @@
+"""Operational figures and alerts, kept current from arriving audit files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tracekiln.functions.columns import present
+from tracekiln.functions.times import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    hour_start,
+    plus_seconds,
+    seconds_between,
+)
+from tracekiln.sources import audit
+from tracekiln.storage.store import UNREADABLE, Store, Table
+from tracekiln.storage.workspace import materialize, side_by_side
+from tracekiln.streaming.runner import Changes, Landing, first_deliveries
+from tracekiln.vocabulary import BUILD, LAUNCH_ACTION, failed
+
+HOURLY_RATES = Table("hourly_rates", keys=("site", "hour_start", "event"))
+_COUNTED = Table("counted")
+
+ALERTS = Table("alerts", keys=("site", "event_id"))
+_STEPS = Table("steps", keys=ALERTS.keys)
+_NOT_YET_DUE = Table("not_yet_due", replaced=True)
+_CLOCK = Table("clock", replaced=True)
+
+LAUNCHES = Table("launches")
+_REQUESTS = Table("requests")
+_BUILDS = Table("builds")
+
+
+def start_hourly_rates(landing: Landing, store: Store) -> StreamingQuery:
+    """Keep `HOURLY_RATES`: finished events, errors and the longest duration per site and hour."""
+    log = audit.EVENTS.only("event", "start_time", "finish_time", "result").of_changes("INSERT")
+
+    def update(batch: DataFrame) -> Changes:
+        finished = audit.readable_rows(batch).where(present("event", "finish_time"))
+        fresh = first_deliveries(finished, store, _COUNTED)
+        added = fresh.groupBy("site", hour_start("finish_time").alias("hour_start"), "event").agg(
+            F.count("*").alias("events"),
+            F.count_if(failed()).alias("errors"),
+            F.max(seconds_between("start_time", "finish_time")).alias("max_duration_sec"),
+        )
+        stored = store.read(HOURLY_RATES, like=added, matching=added.select(*HOURLY_RATES.keys))
+        totals = (
+            added.unionByName(stored)
+            .groupBy(*HOURLY_RATES.keys)
+            .agg(
+                F.sum("events").alias("events"),
+                F.sum("errors").alias("errors"),
+                F.max("max_duration_sec").alias("max_duration_sec"),
+            )
+        )
+        return {
+            HOURLY_RATES: totals,
+            _COUNTED: fresh.select("audit_id"),
+            UNREADABLE: audit.unreadable_rows(batch),
+        }
+
+    return landing.run(landing.logs([log]), store, update)
+
+
+def start_unfinished_alerts(
+    landing: Landing, store: Store, allowed_seconds: int = SECONDS_PER_HOUR
+) -> StreamingQuery:
+    """Keep `ALERTS`: the steps that were not logged as finished in time after their first row.
+
+    Time is the log's own: the latest change seen so far. An alert is `open` once that is past the
+    deadline, and `finished_late` once a finish after the deadline is logged. A late row that shows
+    a finish in time withdraws it.
+    """
+    log = audit.EVENTS.only("id", "event", "host", "finish_time")
+    deadline, closed_at = plus_seconds("opening.opened_at", allowed_seconds), F.col("closed_at")
+
+    def update(batch: DataFrame) -> Changes:
+        ticks = batch.select(F.col("audit_changed_at").alias("now"))
+        ticks = ticks.unionByName(store.read(_CLOCK, like=ticks))
+        clock = materialize(ticks.agg(F.max("now").alias("now")))
+
+        # Alerts can change for the steps that the batch names, and for those that fall due.
+        reports = _step_reports(audit.readable_rows(batch))
+        named = reports.select(*ALERTS.keys)
+        watched = named.unionByName(store.read(_NOT_YET_DUE, like=named)).distinct()
+        steps = materialize(
+            reports.unionByName(store.read(_STEPS, like=reports, matching=watched))
+            .groupBy(*ALERTS.keys)
+            .agg(F.min("opening").alias("opening"), F.min(closed_at).alias("closed_at"))
+        )
+
+        status = F.when(closed_at > deadline, "finished_late").when(
+            closed_at.isNull() & (deadline < clock.scalar()), "open"
+        )
+        judged = steps.withColumn("status", status)
+        alerts = judged.where(present("status")).select(
+            *ALERTS.keys, "opening.event", "opening.host", "opening.opened_at", closed_at, "status"
+        )
+        raised = store.read(ALERTS, like=alerts, matching=steps.select(*ALERTS.keys))
+        return {
+            ALERTS: ALERTS.changes(raised, alerts),
+            _STEPS: steps,
+            _NOT_YET_DUE: judged.where(closed_at.isNull() & ~present("status")).select(*ALERTS.keys),
+            _CLOCK: clock,
+            UNREADABLE: audit.unreadable_rows(batch),
+        }
+
+    return landing.run(landing.logs([log]), store, update)
+
+
+def start_launch_latency(
+    landing: Landing, store: Store, within_seconds: int = SECONDS_PER_DAY
+) -> StreamingQuery:
+    """Append to `LAUNCHES` each launch request with each build of it that finished in time."""
+    logs = [
+        audit.ACTIONS.only("id", "instance_uuid", "action", "created_at").of_changes("INSERT"),
+        audit.EVENTS.only("action_id", "event", "finish_time", "result").of_changes("INSERT"),
+    ]
+
+    def launches(requests: DataFrame, builds: DataFrame) -> DataFrame:
+        requested_at = F.col("created_at")
+        pairs = requests.withColumnRenamed("audit_id", "action_audit_id").join(
+            builds.withColumnRenamed("audit_id", "event_audit_id"), ["site", "action_id"]
+        )
+        in_time = F.col("finish_time").between(requested_at, plus_seconds(requested_at, within_seconds))
+        return pairs.where(in_time).select(
+            "action_audit_id",
+            "event_audit_id",
+            "site",
+            "instance_uuid",
+            requested_at.alias("requested_at"),
+            "result",
+            seconds_between(requested_at, "finish_time").alias("latency_sec"),
+        )
+
+    def update(batch: DataFrame) -> Changes:
+        asked = batch.where((F.col("action") == LAUNCH_ACTION) & present("id", "created_at")).select(
+            "audit_id", "site", F.col("id").alias("action_id"), "instance_uuid", "created_at"
+        )
+        built = batch.where((F.col("event") == BUILD) & present("action_id", "finish_time")).select(
+            "audit_id", "site", "action_id", "finish_time", "result"
+        )
+        requests, builds = side_by_side(
+            lambda: first_deliveries(asked, store, _REQUESTS),
+            lambda: first_deliveries(built, store, _BUILDS),
+        )
+        all_builds = builds.unionByName(store.read(_BUILDS, like=builds))
+        earlier_requests = store.read(_REQUESTS, like=requests)
+        return {
+            LAUNCHES: launches(requests, all_builds).unionByName(launches(earlier_requests, builds)),
+            _REQUESTS: requests,
+            _BUILDS: builds,
+            UNREADABLE: audit.unreadable_rows(batch),
+        }
+
+    matters = (F.col("action") == LAUNCH_ACTION) | (F.col("event") == BUILD) | ~F.col("readable")
+    return landing.run(landing.logs(logs).where(matters), store, update)
+
+
+def _step_reports(events: DataFrame) -> DataFrame:
+    """Each row as if it were its step's only one. The least `opening` is the first row's."""
+    changed_at = F.col("audit_changed_at")
+    return events.where(F.col("audit_event_type").isin("INSERT", "UPDATE") & present("id")).select(
+        "site",
+        F.col("id").alias("event_id"),
+        F.struct(changed_at.alias("opened_at"), "audit_id", "event", "host").alias("opening"),
+        F.when(present("finish_time"), changed_at).alias("closed_at"),
+    )
