@@ -26,7 +26,7 @@ def lifetimes(trace: DataFrame) -> DataFrame:
     It starts with its first successful build, and ends with the first successful termination
     from then on. Repeated rows count once.
     """
-    instance = ["site", "instance_uuid"]
+    instance = ["instance_uuid", "site"]
     traits = ["user_id", "project_id", "vcpus", "memory_mb"]
     steps = trace.select(
         *instance, *traits, "event", "start_time", "finish_time", "result", "host"
@@ -49,7 +49,8 @@ def lifetimes(trace: DataFrame) -> DataFrame:
         .where(present("build"))
         .rows()
         .select(
-            *instance,
+            "site",
+            "instance_uuid",
             "user_id",
             "project_id",
             "build.host",

@@ -58,7 +58,7 @@ def availability(trace: DataFrame) -> DataFrame:
 
     A machine is watched from its first ENABLE to its site's last event, except while deleted.
     """
-    machine = ["site", "host"]
+    machine = ["host", "site"]
     spans = _with_state(trace, machine).following(until="event_time").rows()
     is_up = F.when(F.col("created"), F.col("enabled"))
     length = exact_seconds("event_time", "until")
@@ -76,7 +76,8 @@ def availability(trace: DataFrame) -> DataFrame:
     up = (or_zero("up") + or_zero(F.when(F.col("ends_up"), rest))).cast("double")
     down = (or_zero("down") + or_zero(F.when(~F.col("ends_up"), rest))).cast("double")
     return watched.where("ever_enabled").select(
-        *machine,
+        "site",
+        "host",
         up.alias("up_sec"),
         down.alias("down_sec"),
         F.try_divide(up, up + down).alias("availability"),

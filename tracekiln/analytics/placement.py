@@ -13,7 +13,7 @@ from tracekiln.operators.intervals import concurrency
 from tracekiln.operators.lifecycle import CREATE, DELETE, sets_created, sets_enabled
 from tracekiln.operators.ordered import overall, with_group_totals
 
-_MACHINE = ["site", "host"]
+_MACHINE = ["host", "site"]
 
 
 def with_host_state(instance_trace: DataFrame, machine_trace: DataFrame) -> DataFrame:

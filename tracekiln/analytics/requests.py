@@ -14,8 +14,8 @@ from tracekiln.operators.ordered import OrderedGroups, count_before, last_before
 from tracekiln.operators.runs import collapse_runs
 from tracekiln.vocabulary import failed, succeeded
 
-_ACTION = ["cell", "action_id"]
-_INSTANCE = ["cell", "instance_uuid"]
+_ACTION = ["action_id", "cell"]
+_INSTANCE = ["instance_uuid", "cell"]
 
 
 def latency(actions: DataFrame, events: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def latency(actions: DataFrame, events: DataFrame) -> DataFrame:
         actions.withColumnRenamed("id", "action_id")
         .join(steps, _ACTION, "left")
         .select(
-            *_ACTION,
+            "cell",
+            "action_id",
             "instance_uuid",
             "action",
             or_zero("events").alias("events"),
@@ -59,7 +60,8 @@ def failure_streaks(actions: DataFrame, events: DataFrame, at_least: int = 2) ->
     ordered = OrderedGroups.by_time(judged, _INSTANCE, "created_at", "action_id")
     runs = collapse_runs(ordered, "created_at", "failed")
     return runs.where(F.col("failed") & (F.col("run_rows") >= at_least)).select(
-        *_INSTANCE,
+        "cell",
+        "instance_uuid",
         F.col("action_id").alias("first_action_id"),
         F.col("created_at").alias("started_at"),
         F.col("run_last").alias("last_failed_at"),
@@ -81,7 +83,8 @@ def migrations(actions: DataFrame, events: DataFrame) -> DataFrame:
         .where(present("from_host"))
         .rows()
         .select(
-            *_INSTANCE,
+            "cell",
+            "instance_uuid",
             "move_no",
             F.col("id").alias("event_id"),
             "action",

@@ -18,8 +18,9 @@ _JSON_ESCAPES = {
 _PYTHON_ESCAPES = {"\\": r"\\", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
 _SQL_ESCAPES = {"\0": r"\0", "\b": r"\b", "\n": r"\n", "\r": r"\r", "\t": r"\t", "\x1a": r"\Z"}
 
-_JSON_PLAIN = r" !#-\[\]-~"
+_JSON_SPECIAL = r'[\P{Print}"\\]'
 _PYTHON_SPECIAL = r"(?! )[\\\p{C}\p{Z}]"
+_WORD_OR_CHARACTER = r"\w+|."
 
 # Possessive quantifiers keep Java's regex engine from recursing once per character.
 SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
@@ -34,14 +35,13 @@ def csv_cell(text: Column) -> Column:
 
 def json_string(text: Column) -> Column:
     """The text as a JSON string in printable ASCII. Null stays null."""
-    special = f"[^{_JSON_PLAIN}]"
 
     def escape(piece: Column) -> Column:
         units = F.regexp_replace(_hex(piece, "UTF-16BE"), "....", r"\\u$0")
         escaped = F.coalesce(_lookup(_JSON_ESCAPES, piece), units)
-        return F.when(piece.rlike(special), escaped).otherwise(piece)
+        return F.when(piece.rlike(_JSON_SPECIAL), escaped).otherwise(piece)
 
-    body = _rewrite(text, text.rlike(special), f"[{_JSON_PLAIN}]+|.", escape)
+    body = _rewrite(text, text.rlike(_JSON_SPECIAL), _WORD_OR_CHARACTER, escape)
     return _enclosed(body, '"')
 
 
@@ -58,7 +58,7 @@ def python_string(text: Column) -> Column:
         escaped = F.coalesce(_lookup(_PYTHON_ESCAPES, piece), numeric)
         return F.when(piece.rlike(_PYTHON_SPECIAL), escaped).otherwise(piece)
 
-    body = _rewrite(text, text.rlike(_PYTHON_SPECIAL), r"[\w ]+|.", escape)
+    body = _rewrite(text, text.rlike(_PYTHON_SPECIAL), _WORD_OR_CHARACTER, escape)
     double = text.contains("'") & ~text.contains('"')
     body = F.replace(body, F.lit("'"), F.when(double, "'").otherwise(r"\'"))
     return _enclosed(body, F.when(double, '"').otherwise("'"))

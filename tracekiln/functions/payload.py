@@ -57,11 +57,9 @@ def typed_field(payload: Column, data: Column, name: str, kind: Kind) -> Column:
     """One field of a payload that was parsed from `data`. A value of the wrong form is null."""
     value = payload[name]
     if kind is LONG:
-        # Digits count with or without quotes, a minus sign only without: that rare case is
-        # settled by reading the field again as a JSON integer.
-        negative = F.from_json(data, f"`{name}` long")[name]
-        digits = F.when(value.rlike(r"\A[0-9]+\z"), value.try_cast("long"))
-        return digits.when(value.startswith("-"), negative)
+        # Digits count with or without quotes, a minus sign only without, which only `data` shows.
+        allowed = ~value.startswith("-") | data.rlike(rf'"{name}"\s*:\s*-')
+        return F.when(value.rlike(r"\A-?[0-9]+\z") & allowed, value.try_cast("long"))
     if kind is TIME:
         return naive_timestamp(value)
     if kind is FLAG:

@@ -9,7 +9,7 @@ from tracekiln.options import TraceOptions
 from tracekiln.plans import snapshots
 from tracekiln.plans.machines import EVENT_KEY
 from tracekiln.sources.backups import DUMP, Backups, named_like, unpack
-from tracekiln.storage.store import Store, Table
+from tracekiln.storage.store import Changes, Store, Table
 
 FILES = Table("processed_files")
 EXTRACTS = Table("extracts")
@@ -37,9 +37,10 @@ class IncrementalBackupTrace:
 
     def apply(self, name: str, files: DataFrame) -> None:
         """Take in those of `files` that are named like backups and were not processed before."""
+        self._store.apply(name, lambda: self._changes(files))
+
+    def _changes(self, files: DataFrame) -> Changes:
         store, kind, options = self._store, self._instance_type, self._options
-        if name in store.applied:
-            return
         processed = store.read(FILES, like=files.select(*DUMP))
         unseen = named_like(files, options.backup_pattern).join(processed, DUMP, "left_anti")
         extracts = unpack(unseen, snapshots.tables_needed(kind, options)).records
@@ -49,6 +50,4 @@ class IncrementalBackupTrace:
         earlier = store.read(EXTRACTS, like=extracts, matching=folders)
         revised = snapshots.backup_trace(Backups(extracts.unionByName(earlier)), kind, options)
         stored = store.read(TRACE, like=revised, matching=folders)
-        store.commit(
-            name, {FILES: new_files, EXTRACTS: extracts, TRACE: TRACE.changes(stored, revised)}
-        )
+        return {FILES: new_files, EXTRACTS: extracts, TRACE: TRACE.changes(stored, revised)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tracekiln.plans import inventory
 from tracekiln.sources import audit
-from tracekiln.storage.store import UNREADABLE, Store, Table
+from tracekiln.storage.store import UNREADABLE, Changes, Store, Table
 from tracekiln.storage.workspace import materialize
 
 LATEST = Table("latest_changes", keys=tuple(inventory.INSTANCE))
@@ -26,11 +26,12 @@ class InstanceStateTable:
 
     def apply(self, name: str, raw: DataFrame) -> None:
         """Apply raw rows of the instance log. Only the instances they name are written."""
-        if name in self._store.applied:
-            return
+        self._store.apply(name, lambda: self._changes(raw))
+
+    def _changes(self, raw: DataFrame) -> Changes:
         decoded = materialize(audit.decode(raw, inventory.STATE_LOG))
         changes = inventory.state_changes(audit.readable_rows(decoded))
         named = changes.select(*inventory.INSTANCE).distinct()
         stored = self._store.read(LATEST, like=changes, matching=named)
         latest = inventory.latest_changes(changes.unionByName(stored))
-        self._store.commit(name, {LATEST: latest, UNREADABLE: audit.unreadable_rows(decoded)})
+        return {LATEST: latest, UNREADABLE: audit.unreadable_rows(decoded)}

@@ -10,7 +10,7 @@ from tracekiln.operators.joins import union_all
 from tracekiln.options import Sites, TraceOptions
 from tracekiln.plans import instances as plan
 from tracekiln.sources import audit
-from tracekiln.storage.store import UNREADABLE, Store, Table
+from tracekiln.storage.store import UNREADABLE, Changes, Store, Table
 from tracekiln.storage.workspace import materialize, materialize_all
 
 TRACE = Table("trace")
@@ -36,24 +36,20 @@ class IncrementalInstanceTrace:
 
     def apply(self, name: str, instances: DataFrame, actions: DataFrame, events: DataFrame) -> None:
         """Apply the next raw rows of the three logs."""
-        if name in self._store.applied:
-            return
+        self._store.apply(name, lambda: self._changes(instances, actions, events))
+
+    def _changes(self, *delivery: DataFrame) -> Changes:
         decoded = materialize_all(
             audit.decode(audit.select_rows(raw, log, self._sites), log)
-            for raw, log in zip((instances, actions, events), plan.TRACE_LOGS, strict=True)
+            for raw, log in zip(delivery, plan.TRACE_LOGS, strict=True)
         )
         instances, actions, events = map(audit.readable_rows, decoded)
-
+        instances = plan.first_instances(instances, self._sites, self._options.masker)
+        actions = plan.first_actions(actions, self._options)
         new_instances, new_actions = materialize_all(
-            [
-                self._unknown(
-                    plan.first_instances(instances, self._sites, self._options.masker),
-                    INSTANCES,
-                    "uuid",
-                ),
-                self._unknown(plan.first_actions(actions, self._options), ACTIONS, "action_id"),
-            ]
+            [self._new(instances, INSTANCES, "uuid"), self._new(actions, ACTIONS, "action_id")]
         )
+
         finished = events.where(present("action_id", "finish_time"))
         steps = finished.select("site", "action_id", *plan.STEP)
         matched = materialize(
@@ -63,26 +59,23 @@ class IncrementalInstanceTrace:
                 self._with_stored(new_instances, INSTANCES),
             )
         )
-        self._store.commit(
-            name,
-            {
-                TRACE: plan.to_trace(matched, self._options, "site"),
-                WAITING: matched.where(F.col("instance_uuid").isNull()).select(*steps.columns),
-                INSTANCES: new_instances,
-                ACTIONS: new_actions,
-                UNREADABLE: union_all(map(audit.unreadable_rows, decoded)),
-            },
-        )
+        return {
+            TRACE: plan.to_trace(matched, self._options, "site"),
+            WAITING: matched.where(~present("instance_uuid")).select(*steps.columns),
+            INSTANCES: new_instances,
+            ACTIONS: new_actions,
+            UNREADABLE: union_all(map(audit.unreadable_rows, decoded)),
+        }
 
     @staticmethod
     def _match(steps: DataFrame, actions: DataFrame, instances: DataFrame) -> DataFrame:
         """The steps with their instances. Only actions that a step needs are looked up."""
-        action = ["site", "action_id"]
+        action = ["action_id", "site"]
         needed = materialize(actions.join(steps.select(*action).distinct(), action, "left_semi"))
         return steps.join(plan.instances_by_action(needed, instances, "site"), action, "left")
 
-    def _unknown(self, rows: DataFrame, table: Table, key: str) -> DataFrame:
-        return rows.join(self._store.read(table, like=rows), ["site", key], "left_anti")
+    def _new(self, rows: DataFrame, table: Table, key: str) -> DataFrame:
+        return rows.join(self._store.read(table, like=rows), [key, "site"], "left_anti")
 
     def _with_stored(self, rows: DataFrame, table: Table) -> DataFrame:
         return rows.unionByName(self._store.read(table, like=rows))

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.formats import INSTANCE
@@ -30,7 +30,7 @@ class InstanceTrace:
 
     rows: DataFrame
     is_baremetal: Column
-    counts: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    counts: Mapping[str, Row] = field(default_factory=dict)
 
     def records(self, file_format: str) -> Records:
         return instance_records(self.rows, file_format, self.is_baremetal)
@@ -71,17 +71,14 @@ def open_logs(spark: SparkSession, source: str, sites: Sites) -> list[DataFrame]
 def extract(
     logs: list[DataFrame], sites: Sites, quarantine: Quarantine, options: TraceOptions
 ) -> InstanceTrace:
-    """Compute the trace, setting unreadable payloads aside and counting events on the way."""
+    """Set unreadable payloads aside, compute the trace and report what became of the events."""
     matched = instances.match_events(*quarantine.screen(logs, "instance_payloads"), sites, options)
-    per_site = (
-        F.struct(*instances.event_tallies(F.col("site") == site)).alias(site) for site in sites
-    )
-    seen = Observation()
-    rows = materialize(instances.to_trace(matched.observe(seen, *per_site), options, "site"))
-    counts = {site: tallies.asDict() for site, tallies in seen.get.items()}
-    for site, tallies in counts.items():
-        LOG.info("events of %s: %s", site, tallies)
-    return InstanceTrace(rows, instances.is_baremetal(sites), counts)
+    events = materialize(instances.trace_columns(matched, options, "site"))
+    counts = instances.count_events(events).collect()
+    for site in counts:
+        LOG.info("extracted events: %s", site.asDict())
+    rows = events.where(instances.is_emitted())
+    return InstanceTrace(rows, instances.is_baremetal(sites), {row.site: row for row in counts})
 
 
 def _publish(rows: DataFrame, output: Output, instance_type: str) -> InstanceTrace:

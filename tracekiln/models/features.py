@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,9 @@ from tracekiln.functions.times import seconds_between
 CATEGORIES = {"image": ("image_ref",), "size": SIZE, "project": ("project_id",)}
 
 
-def with_categories(instances: DataFrame) -> DataFrame:
+def with_categories(instances: DataFrame, names: Iterable[str] = tuple(CATEGORIES)) -> DataFrame:
     """Add each category as text. It is never null: a missing value is a category of its own."""
-    return instances.withColumns(
-        {name: F.to_json(F.struct(*columns)) for name, columns in CATEGORIES.items()}
-    )
+    return instances.withColumns({name: F.to_json(F.struct(*CATEGORIES[name])) for name in names})
 
 
 def with_lifetimes(instances: DataFrame) -> DataFrame:

@@ -39,10 +39,10 @@ class LaunchFailureModel:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, instances: DataFrame) -> LaunchFailureModel:
-        """Learn from counts of equal launches, so the instances themselves are read only once."""
+    def train(cls, instances: DataFrame, folder: str) -> LaunchFailureModel:
+        """Learn from counts of equal launches, which takes one scan, and keep the model in `folder`."""
         label = F.col("failed").cast("double").alias("label")
-        counts = with_categories(with_failed(instances)).groupBy(*_FEATURES, label).count()
+        counts = with_categories(with_failed(instances), _FEATURES).groupBy(*_FEATURES, label).count()
         counts = materialize(counts.sortWithinPartitions(*_FEATURES, "label"))
         (launches,) = counts.agg(F.sum("count")).first()
         if not launches:
@@ -53,18 +53,17 @@ class LaunchFailureModel:
                 weightCol="count", regParam=_PENALTY / launches, standardization=False, tol=1e-4
             ),
         ]
-        return cls(Pipeline(stages=stages).fit(counts))
+        Pipeline(stages=stages).fit(counts).write().overwrite().save(join(folder, _NAME))
+        # The stored model has no training summary, which cannot always be sent to executors.
+        return cls.load(folder)
 
     @classmethod
     def load(cls, folder: str) -> LaunchFailureModel:
         return cls(PipelineModel.load(join(folder, _NAME)))
 
-    def save(self, folder: str) -> None:
-        self.pipeline.write().overwrite().save(join(folder, _NAME))
-
     def score(self, instances: DataFrame) -> DataFrame:
         """Add the `probability` that the launch fails."""
-        scored = self.pipeline.transform(with_categories(instances))
+        scored = self.pipeline.transform(with_categories(instances, _FEATURES))
         probability = F.round(vector_to_array("probability")[1], _DIGITS)
         return scored.select(*instances.columns, probability.alias("probability"))
 

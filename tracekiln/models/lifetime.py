@@ -34,8 +34,8 @@ class LifetimeModel:
     effects: DataFrame
 
     @classmethod
-    def fit(cls, instances: DataFrame) -> LifetimeModel:
-        """Learn from the ended ones of `instances`, which are read once and summed up."""
+    def train(cls, instances: DataFrame, folder: str) -> LifetimeModel:
+        """Learn from sums over the ended instances, in one scan, and keep the model in `folder`."""
         groups = materialize(
             with_categories(with_lifetimes(instances))
             .groupBy(*CATEGORIES)
@@ -53,17 +53,13 @@ class LifetimeModel:
                 .agg((stable_sum(unexplained) / (F.sum("count") + _SHRINKAGE)).alias("effect"))
             )
         effects[_BASE] = literal_table(instances.sparkSession, ["value", "effect"], [("", level)])
-        return cls(
-            union_all(table.withColumn("category", F.lit(name)) for name, table in effects.items())
-        )
+        tables = (table.withColumn("category", F.lit(name)) for name, table in effects.items())
+        return cls(write_table(union_all(tables), folder, _NAME))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LifetimeModel:
         return cls(spark.read.parquet(table_path(folder, _NAME)))
 
-    def save(self, folder: str) -> None:
-        write_table(self.effects, folder, _NAME)
-
     def score(self, instances: DataFrame) -> DataFrame:
         """Add `predicted_sec`. A value that the model has not seen has no effect."""
         tables = {

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tracekiln.functions.times import timestamp_literal
 from tracekiln.models import demand, launch_failure, lifetime, workloads
 from tracekiln.models.features import with_lifetimes
+from tracekiln.models.launch_failure import LaunchFailureModel
+from tracekiln.models.lifetime import LifetimeModel
 from tracekiln.sources.tables import read_table
-from tracekiln.storage.workspace import materialize, scratch_folder, side_by_side
+from tracekiln.storage.workspace import materialize, scratch_folder
 
 LOG = logging.getLogger(__name__)
 
@@ -25,13 +27,11 @@ FORECAST_HOURS = 4 * 7 * 24
 def launch_failure_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The predicted chance of failure of each launch since May 2024, beside what happened."""
     instances, cut = read_table(spark, data_dir, "cell_instances"), timestamp_literal(TRAINING_END)
-    model = launch_failure.LaunchFailureModel.fit(instances.where(F.col("created_at") < cut))
+    training = instances.where(F.col("created_at") < cut)
+    model = LaunchFailureModel.train(training, model_dir or scratch_folder(spark, "models"))
     later = launch_failure.with_failed(instances.where(F.col("created_at") >= cut))
     scored = materialize(model.score(later).select("cell", "uuid", "failed", "probability"))
-    side_by_side(
-        lambda: model.save(model_dir or scratch_folder(spark, "models")),
-        lambda: LOG.info("launch failure model: %s", launch_failure.quality(scored)),
-    )
+    LOG.info("launch failure model: %s", launch_failure.quality(scored))
     return scored
 
 
@@ -41,11 +41,9 @@ def instance_lifetime_model(
     """The predicted lifetime of each ended instance launched since May 2024, beside the true one."""
     instances, cut = read_table(spark, data_dir, "cell_instances"), timestamp_literal(TRAINING_END)
     training = instances.where(F.col("deleted_at") < cut)
-    folder = model_dir or scratch_folder(spark, "models")
-    lifetime.LifetimeModel.fit(training).save(folder)
+    model = LifetimeModel.train(training, model_dir or scratch_folder(spark, "models"))
     later = with_lifetimes(instances.where(F.col("launched_at") >= cut))
-    scored = lifetime.LifetimeModel.load(spark, folder).score(later)
-    scored = materialize(scored.select("cell", "uuid", "lifetime_sec", "predicted_sec"))
+    scored = materialize(model.score(later).select("cell", "uuid", "lifetime_sec", "predicted_sec"))
     LOG.info("lifetime model: %s", lifetime.quality(scored, training))
     return scored
 

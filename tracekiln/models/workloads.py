@@ -31,8 +31,15 @@ def project_features(instances: DataFrame) -> DataFrame:
 
 
 def cluster_projects(instances: DataFrame, clusters: int = 4) -> DataFrame:
-    """`project_features` with a `cluster`: the best of several k-means runs on standard scores."""
+    """`project_features` with a `cluster`: the best of several k-means runs on standard scores.
+
+    There are fewer clusters only if there are fewer different projects.
+    """
     projects = materialize(project_features(instances))
+    clusters = projects.select(*FEATURES).distinct().limit(clusters).count()
+    if clusters < 2:
+        return projects.withColumn("cluster", F.lit(0))
+
     summary = projects.agg(
         F.count("*").alias("projects"),
         *(
@@ -40,15 +47,13 @@ def cluster_projects(instances: DataFrame, clusters: int = 4) -> DataFrame:
             for name in FEATURES
         ),
     ).first()
-    if not summary.projects:
-        return projects.withColumn("cluster", F.lit(0))
 
     scores = []
     for name in FEATURES:
         mean, deviation = summary[name]
         scores.append((F.col(name) - mean) / deviation if deviation else F.lit(0.0))
     # k-means draws its first centres per partition, so both partitions and order are fixed.
-    points = materialize(
+    points = (
         projects.withColumn("features", array_to_vector(F.array(*scores)))
         .repartition(math.ceil(summary.projects / _PROJECTS_PER_TASK), "project_id")
         .sortWithinPartitions("project_id")

@@ -26,8 +26,8 @@ def both_ways(links: DataFrame, one: str, other: str) -> DataFrame:
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each `node` at an end of a link, with its `component`, which is one of the members.
 
-    Runs until no link is left. A hub is only ever aggregated, or joined between checkpoints, where
-    adaptive execution splits it.
+    Runs until no link is left. A hub is only ever aggregated, or joined between stored tables,
+    where adaptive execution splits it.
     """
     arcs = materialize(both_ways(links, one, other).distinct())
     merges = []

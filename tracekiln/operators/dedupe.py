@@ -1,7 +1,7 @@
 """Choosing one row or value per key.
 
 These are aggregations, so each task reduces its own rows before the shuffle and a hot key costs
-no more than any other.
+no more than any other. They sort by the keys, which is fastest if the first has the most values.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def _keep(
 ) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
     chosen = rows.groupBy(*keys).agg(choose(rest, _sort_key(order)).alias("_row"))
-    return chosen.select(*keys, "_row.*")
+    return chosen.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
 def _sort_key(order: Sequence[ColumnOrName]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import ColumnOrName
+from tracekiln.operators.sizing import is_small
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 10_000
@@ -32,8 +33,12 @@ def salted_join(
 
     The list of hot keys is broadcast. It holds two numbers for each of the `MAX_HOT_KEYS` most
     frequent keys; any other key has too small a part of the rows to matter and joins unsplit.
-    `facts` is read twice, so it should be a scan, a checkpoint or an aggregation.
+    `facts` is read twice, so it should be a stored table or an aggregation.
     """
+    how = "left" if keep_unmatched else "inner"
+    if is_small(facts):
+        return facts.join(lookup, list(keys), how)
+
     key_hash = F.xxhash64(*keys)
     hot = (
         facts.groupBy(key_hash.alias("_hot_key"))
@@ -54,7 +59,6 @@ def salted_join(
     repeated = with_shares(lookup).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    how = "left" if keep_unmatched else "inner"
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -6,6 +6,7 @@ at the edges of slices then meet per key, to hand values from one slice to the n
 sees one slice, or at most two rows of each slice, however large the group is.
 
 The input is read once and nothing is sampled, so results are exact and the same on every retry.
+Input that is known to be small is not cut, and gets one plain window per key.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tracekiln.functions.times import (
     timestamp_literal,
     whole_periods,
 )
+from tracekiln.operators.sizing import is_small
 
 _SLICE = "_slice"
 # The position of an edge row in its slice; null for the other rows.
@@ -96,18 +98,23 @@ def overall(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in ordered groups. Steps that follow `running` reuse its last shuffle."""
+    """Rows in ordered groups. Steps that follow `running` reuse its last shuffle.
+
+    Sorting is fastest if the first of the `keys` is the one with the most values.
+    """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[ColumnOrName, ...]
+    is_cut: bool
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slices: Column
     ) -> OrderedGroups:
         """Groups cut by `slices`, which must not be null and must never fall along `order`."""
-        return cls(rows.withColumn(_SLICE, slices), tuple(keys), tuple(order))
+        is_cut = not (keys and is_small(rows))
+        return cls(rows.withColumn(_SLICE, slices), tuple(keys), tuple(order), is_cut)
 
     @classmethod
     def by_time(
@@ -152,23 +159,20 @@ class OrderedGroups:
         With `skip_ties`, rows that tie with a row do not count as earlier; the order must then be
         a single whole number.
         """
-        inside, across = self._inside(), self._across()
-        whole_slice = inside.rowsBetween(_FIRST, _LAST)
+        inside = self._inside()
+        whole = inside.rowsBetween(_FIRST, _LAST)
         earlier = inside.rangeBetween(_FIRST, -1) if skip_ties else inside.rowsBetween(_FIRST, -1)
-        is_first = F.row_number().over(inside) == 1
 
-        summaries, handed_on, results = {_EDGE: F.when(is_first, 1)}, {}, {}
-        for name, fold in folds.items():
-            carry = f"_carry_{name}"
-            summaries[carry] = F.when(is_first, fold.aggregate(fold.value).over(whole_slice))
-            slices = across.rowsBetween(_FIRST, -1 if fold.merge else _LAST)
-            handed_on[carry] = fold.aggregate(F.col(carry)).over(slices)
-            results[name] = F.first(carry, ignorenulls=True).over(whole_slice)
+        def result(fold: Fold, carry: str) -> Column:
+            far = F.first(carry, ignorenulls=True).over(whole) if self.is_cut else F.lit(None)
             if fold.merge:
-                results[name] = fold.merge(results[name], fold.aggregate(fold.value).over(earlier))
+                return fold.merge(far, fold.aggregate(fold.value).over(earlier))
+            return far if self.is_cut else fold.aggregate(fold.value).over(whole)
 
-        folded = self.sliced.withColumns(summaries).withColumns(handed_on).withColumns(results)
-        return replace(self, sliced=folded.drop(*summaries))
+        carries = {f"_carry_{name}": fold for name, fold in folds.items()}
+        rows = self._hand_on(carries) if self.is_cut else self.sliced
+        results = {name: result(fold, f"_carry_{name}") for name, fold in folds.items()}
+        return replace(self, sliced=rows.withColumns(results).drop(_EDGE, *carries))
 
     def previous(self, **values: ColumnOrName) -> OrderedGroups:
         """Add the values of the row before; null for a group's first row."""
@@ -178,22 +182,35 @@ class OrderedGroups:
         """Add the values of the row after; null for a group's last row."""
         return self._shifted(F.lead, values)
 
+    def _hand_on(self, carries: dict[str, Fold]) -> DataFrame:
+        """Give the first row of each slice the folds of the slices before it, or of all slices."""
+        inside, across = self._inside(), self._across()
+        whole, is_first = inside.rowsBetween(_FIRST, _LAST), F.row_number().over(inside) == 1
+        summaries, combined = {_EDGE: F.when(is_first, 1)}, {}
+        for carry, fold in carries.items():
+            summaries[carry] = F.when(is_first, fold.aggregate(fold.value).over(whole))
+            slices = across.rowsBetween(_FIRST, -1 if fold.merge else _LAST)
+            combined[carry] = fold.aggregate(F.col(carry)).over(slices)
+        return self.sliced.withColumns(summaries).withColumns(combined)
+
     def _shifted(
         self, shift: Callable[[ColumnOrName], Column], values: dict[str, ColumnOrName]
     ) -> OrderedGroups:
-        inside, across = self._inside(), self._across()
+        inside = self._inside()
         packed = F.struct(*(as_column(value).alias(name) for name, value in values.items()))
-        position = F.row_number().over(inside)
-        edge = F.when((position == 1) | F.lead(_SLICE).over(inside).isNull(), position)
-        shifted = (
-            self.sliced.withColumns({_EDGE: edge, "_other": shift(packed).over(inside)})
-            .withColumn("_other", F.coalesce("_other", shift(packed).over(across)))
-            .withColumns({name: F.col("_other")[name] for name in values})
-        )
-        return replace(self, sliced=shifted.drop(_EDGE, "_other"))
+        columns = {"_other": shift(packed).over(inside)}
+        other = F.col("_other")
+        if self.is_cut:
+            position = F.row_number().over(inside)
+            is_last = F.lead(_SLICE).over(inside).isNull()
+            columns[_EDGE] = F.when((position == 1) | is_last, position)
+            other = F.coalesce(other, shift(packed).over(self._across()))
+        shifted = self.sliced.withColumns(columns).withColumn("_other", other)
+        return replace(self, sliced=shifted.select(*self.sliced.columns, "_other.*"))
 
     def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        slices = [_SLICE] if self.is_cut else []
+        return Window.partitionBy(*slices, *self.keys).orderBy(*self.order)
 
     def _across(self) -> WindowSpec:
         """The edge rows of a group together; all other rows stay with their slice."""

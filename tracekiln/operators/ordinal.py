@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import present
 from tracekiln.operators.ordered import OrderedGroups, count_before
+from tracekiln.storage.workspace import materialize
 
 _INITIALS = 3
 
@@ -20,6 +21,7 @@ def with_ordinals(rows: DataFrame, scope: Sequence[str], text: str, name: str) -
     in slices that share their initials. Both sides of the join come from a shuffle of their own,
     so adaptive execution broadcasts the positions if they are few and splits a hot value if not.
     """
+    rows = materialize(rows)
     values = rows.select(*scope, text).where(present(text)).distinct()
     ordered = OrderedGroups.of(values, scope, [text], F.substring(text, 1, _INITIALS))
     return rows.join(ordered.running(**{name: count_before()}).rows(), [*scope, text], "left")

@@ -1,0 +1,22 @@
+"""Telling input that cannot overload a task from input that may."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+SMALL_INPUT_SETTING = "spark.tracekiln.smallInputBytes"
+# As much as Spark by default copies into every task for a broadcast join.
+_SMALL_INPUT_BYTES = 10 << 20
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that `rows` are computed from is so little that hot keys need no splitting.
+
+    Splitting costs extra shuffles, which a micro-batch or a small site should not pay for. This
+    runs no job: it adds up file sizes, and a source of unknown size counts as large.
+    """
+    budget = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while budget > 0 and sources.hasNext():
+        budget -= int(sources.next().stats().sizeInBytes())
+    return budget > 0

@@ -22,7 +22,7 @@ EPOCH = datetime(2015, 9, 17)
 # Cell databases; where two describe the same machine event, the later one wins.
 CELLS = ("nova", "nova_cell0")
 # Hypervisors are named <rack>-<slot>, as in h07-12.
-RACK_PATTERN = r"([A-Za-z0-9_][0-9]{2})-[0-9]{2}"
+RACK_PATTERN = r"(\w\d{2})-\d{2}"
 # How the name of a database backup starts.
 BACKUP_PATTERN = r"mysql_backup_[0-9]{8}-[0-9]{6}\.sql"
 # Published bare-metal properties, in published order, with the column each is held in.

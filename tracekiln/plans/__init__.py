@@ -1 +1 @@
-"""The traces as lazy transformations from DataFrames to DataFrames."""
+"""The traces as transformations from DataFrames to DataFrames."""

@@ -22,7 +22,7 @@ from tracekiln.plans.machines import (
 from tracekiln.sources import audit
 
 LOGS = (audit.COMPUTE_NODES, audit.SERVICES)
-HOST = ["site", "host"]
+HOST = ["host", "site"]
 
 
 def node_states(nodes: DataFrame, options: TraceOptions) -> DataFrame:
@@ -62,7 +62,7 @@ def candidates(nodes: DataFrame, services: DataFrame) -> DataFrame:
     """
     recency = ("updated_at", "audit_id")
     proposed = propose_for_hypervisors(with_service_state(nodes, services), "site", *recency)
-    return keep_last(proposed, ["site", *EVENT_KEY], *recency).drop(*recency)
+    return keep_last(proposed, [*EVENT_KEY, "site"], *recency).drop(*recency)
 
 
 def all_change_candidates(nodes: DataFrame, services: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def all_change_candidates(nodes: DataFrame, services: DataFrame) -> DataFrame:
     first, last = F.min_by("properties", "recency"), F.max_by("properties", "recency")
     return (
         propose_for_hypervisors(states, "site", recency)
-        .groupBy("site", *EVENT_KEY)
+        .groupBy(*EVENT_KEY, "site")
         .agg(F.when(F.col("event") == CREATE, first).otherwise(last).alias("properties"))
     )
 

@@ -53,13 +53,13 @@ def match_events(
         first_actions(actions, options), first_instances(instances, sites, options.masker), "site"
     )
     steps = audit.inserts_only(events).select("site", "action_id", *STEP)
-    return steps.join(owners, ["site", "action_id"], "left")
+    return steps.join(owners, ["action_id", "site"], "left")
 
 
 def first_instances(instances: DataFrame, sites: Sites, masker: Masker) -> DataFrame:
     """Per site and `uuid`, the masked first INSERT that is not the administrator's."""
     inserted = exclude_owner(audit.inserts_only(instances), keep_unknown=True)
-    first = keep_first(inserted.where(present("uuid")), ["site", "uuid"], "audit_id")
+    first = keep_first(inserted.where(present("uuid")), ["uuid", "site"], "audit_id")
     # On bare metal, `host` is a controller and `node` is the machine.
     machine = F.when(is_baremetal(sites), F.col("node"))
     return _describe(first, masker, "site", machine=machine)
@@ -69,40 +69,47 @@ def first_actions(actions: DataFrame, options: TraceOptions) -> DataFrame:
     """Per site and `action_id`, the instance `uuid` of the first INSERT within the period."""
     inserted = within_period(audit.inserts_only(actions), options).where(present("id"))
     links = _action_links(inserted, "site", "audit_id")
-    return keep_first(links, ["site", "action_id"], "audit_id").drop("audit_id")
+    return keep_first(links, ["action_id", "site"], "audit_id").drop("audit_id")
 
 
 def instances_by_action(actions: DataFrame, instances: DataFrame, scope: str) -> DataFrame:
     """Each action's masked instance. One automated instance can own a good part of all actions."""
     named = actions.where(present(scope, "action_id", "uuid"))
-    return salted_join(named, instances, [scope, "uuid"], spread="action_id").drop("uuid")
+    return salted_join(named, instances, ["uuid", scope], spread="action_id").drop("uuid")
 
 
 def to_trace(matched: DataFrame, options: TraceOptions, *leading: str | Column) -> DataFrame:
     """The `leading` and the trace columns of those events that have an instance and a finish."""
+    return trace_columns(matched, options, *leading).where(is_emitted())
+
+
+def trace_columns(matched: DataFrame, options: TraceOptions, *leading: str | Column) -> DataFrame:
+    """The `leading` and the trace columns of all events, whether the trace takes them or not."""
     epoch = timestamp_literal(options.epoch)
     derived = {
         "start_sec": seconds_between(epoch, "start_time"),
         "finish_sec": seconds_between(epoch, "finish_time"),
         "event_duration": seconds_between("start_time", "finish_time"),
-        "host": masked(_physical_host(), options.masker),
-    }
-    finished = matched.where(present("instance_uuid", "finish_time"))
-    return finished.withColumns(derived).select(*leading, *INSTANCE_COLUMNS)
-
-
-def event_tallies(among: Column | bool = True) -> list[Column]:
-    """Aggregates over `match_events`: what became of the events for which `among` holds."""
-    matched, emitted = present("instance_uuid"), present("instance_uuid", "finish_time")
-    conditions = {
-        "inserted": F.lit(True),
-        "matched": matched,
-        "emitted": emitted,
-        "skipped": matched & ~emitted,
-        "no_start": emitted & F.col("start_time").isNull(),
-        "no_host": emitted & _physical_host().isNull(),
+        "host": masked(first_filled("machine", "host", "instance_host"), options.masker),
     }
-    return [F.count_if(condition & among).alias(name) for name, condition in conditions.items()]
+    return matched.withColumns(derived).select(*leading, *INSTANCE_COLUMNS)
+
+
+def is_emitted() -> Column:
+    """Whether an event belongs in the trace: it has an instance and it has finished."""
+    return present("instance_uuid", "finish_time")
+
+
+def count_events(events: DataFrame) -> DataFrame:
+    """Per site, what became of the inserted events, given their `trace_columns`."""
+    return events.groupBy("site").agg(
+        F.count("*").alias("inserted"),
+        F.count("instance_uuid").alias("matched"),
+        F.count_if(is_emitted()).alias("emitted"),
+        F.count_if(present("instance_uuid") & ~present("finish_time")).alias("skipped"),
+        F.count_if(is_emitted() & ~present("start_time")).alias("no_start"),
+        F.count_if(is_emitted() & (F.col("host") == "")).alias("no_host"),
+    )
 
 
 def cell_trace(tables: CellTables, options: TraceOptions) -> DataFrame:
@@ -111,7 +118,7 @@ def cell_trace(tables: CellTables, options: TraceOptions) -> DataFrame:
     actions = _action_links(within_period(tables.actions, options), "cell")
     owners = instances_by_action(actions, _describe(instances, options.masker, "cell"), "cell")
     steps = tables.action_events.withColumn("host", _no_text()).select("cell", "action_id", *STEP)
-    return to_trace(steps.join(owners, ["cell", "action_id"]), options)
+    return to_trace(steps.join(owners, ["action_id", "cell"]), options)
 
 
 def api_trace(servers: DataFrame, details: DataFrame, options: TraceOptions) -> DataFrame:
@@ -151,12 +158,12 @@ def point_in_time_trace(
         log.where(F.col("audit_event_type").isin("INSERT", "UPDATE") & present("site", key))
         for log, key in ((instances, "uuid"), (actions, "id"), (events, "id"))
     )
-    steps = keep_last(events, ["site", "id"], *recency).where(present("action_id", "finish_time"))
-    links = keep_last(_action_links(actions, "site", *recency), ["site", "action_id"], *recency)
+    steps = keep_last(events, ["id", "site"], *recency).where(present("action_id", "finish_time"))
+    links = keep_last(_action_links(actions, "site", *recency), ["action_id", "site"], *recency)
     linked = salted_join(
         steps.select("site", "id", "action_id", *STEP),
         links.drop(*recency),
-        ["site", "action_id"],
+        ["action_id", "site"],
         spread="id",
     )
 
@@ -165,7 +172,7 @@ def point_in_time_trace(
     versions = _describe(flagged, options.masker, "site", "excluded", *recency, machine=machine)
     version = F.struct("excluded", *_IDENTIFIERS, *SIZE, "machine", "instance_host")
     matched = asof_join(
-        linked, versions, ["site", "uuid"], "finish_time", *recency, {"then": version}, or_first=True
+        linked, versions, ["uuid", "site"], "finish_time", *recency, {"then": version}, or_first=True
     )
     kept = matched.select("*", "then.*").where(~F.col("excluded"))
     return to_trace(kept, options, "site", F.col("id").alias("event_id"))
@@ -239,9 +246,5 @@ def _is_owned_by(owner: str) -> Column:
     return (F.col("user_id") == owner) | (F.col("project_id") == owner)
 
 
-def _physical_host() -> Column:
-    return first_filled("machine", "host", "instance_host")
-
-
 def _no_text() -> Column:
     return F.lit(None).cast("string")

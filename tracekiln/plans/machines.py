@@ -56,7 +56,7 @@ def machine_trace(
     candidates: DataFrame, scope: str, layout: MachineLayout, options: TraceOptions
 ) -> DataFrame:
     """The valid life cycle of every host, masked, with racks numbered within each scope."""
-    events = refine_events(candidates, [scope, "host"]).select(scope, *EVENT_KEY, "properties.*")
+    events = refine_events(candidates, ["host", scope]).select(scope, *EVENT_KEY, "properties.*")
     if layout.rack:
         rack = F.col("_rack_number")
         if layout.instance_type != VM:

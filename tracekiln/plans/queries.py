@@ -28,7 +28,7 @@ def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, how many events an extraction reads, matches, emits and skips."""
     logs = Cloud(spark, data_dir).logs(instances.TRACE_LOGS)
     matched = instances.match_events(*logs, SITES, IN_HOUSE)
-    return matched.groupBy("site").agg(*instances.event_tallies())
+    return instances.count_events(instances.trace_columns(matched, IN_HOUSE, "site"))
 
 
 def cell_instance_counts(spark: SparkSession, data_dir: str) -> DataFrame:

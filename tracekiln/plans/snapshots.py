@@ -74,7 +74,7 @@ def hypervisor_snapshots(backups: Backups, options: TraceOptions) -> DataFrame:
     )
     name = F.col("hypervisor_hostname")
     paired = nodes.where(name != "").join(
-        compute_services_only(services), [*DUMP, "database_name", "host"]
+        compute_services_only(services), ["host", "database_name", *DUMP]
     )
     return backups.numbered(paired).select(
         "backup_dir",
@@ -102,13 +102,15 @@ def vanished_hosts(backups: Backups, snapshots: DataFrame, options: TraceOptions
     successions = usable.following(next_seq="snapshot_seq", event_time="snapshot_time").rows()
     hosts = snapshots.select("backup_dir", "snapshot_seq", "host").distinct()
     expected = hosts.join(successions.where(present("next_seq")), ["backup_dir", "snapshot_seq"])
-    return expected.select(
+    expected = expected.select(
         "backup_dir",
         F.col("next_seq").alias("snapshot_seq"),
         "host",
         "event_time",
         F.col("snapshot_seq").alias("last_seen_seq"),
-    ).join(hosts, ["backup_dir", "snapshot_seq", "host"], "left_anti")
+    )
+    missing = expected.join(hosts, ["host", "backup_dir", "snapshot_seq"], "left_anti")
+    return missing.select(*expected.columns)
 
 
 def hypervisor_candidates(backups: Backups, options: TraceOptions) -> DataFrame:
@@ -124,7 +126,7 @@ def hypervisor_candidates(backups: Backups, options: TraceOptions) -> DataFrame:
     ).alias("precedence")
     states = snapshots.unionByName(vanished, allowMissingColumns=True)
     proposed = propose_for_hypervisors(states, "backup_dir", precedence)
-    return keep_last(proposed, ["backup_dir", *EVENT_KEY], "precedence").drop("precedence")
+    return keep_last(proposed, [*EVENT_KEY, "backup_dir"], "precedence").drop("precedence")
 
 
 def baremetal_snapshots(backups: Backups, layout: MachineLayout) -> DataFrame:
@@ -133,7 +135,7 @@ def baremetal_snapshots(backups: Backups, layout: MachineLayout) -> DataFrame:
     Where rows repeat within a dump, the last one counts.
     """
     nodes = _table(backups, _NODES, uuid=TEXT, maintenance=FLAG, updated_at=TIME)
-    states = keep_last(nodes, [*DUMP, "uuid"], "row_position").select(
+    states = keep_last(nodes, ["uuid", *DUMP], "row_position").select(
         *DUMP, "uuid", F.col("updated_at").alias("state_time"), "maintenance"
     )
     enrolments = _table(backups, _ENROLMENTS, id=TEXT, hypervisor_hostname=TEXT, created_at=TIME)
@@ -142,15 +144,15 @@ def baremetal_snapshots(backups: Backups, layout: MachineLayout) -> DataFrame:
     )
     profiles = (
         _named_capabilities(backups, layout)
-        .join(enrolments, [*DUMP, "computehost_id"])
-        .groupBy(*DUMP, "uuid")
+        .join(enrolments, ["computehost_id", *DUMP])
+        .groupBy("uuid", *DUMP)
         .agg(
             F.max_by("created_at", "enrolment_row").alias("created_at"),
             F.max("changed_at").alias("updated_at"),
             *last_property_values(layout, "capability_value", "enrolment_row", "row_position"),
         )
     )
-    return backups.numbered(profiles.join(states, [*DUMP, "uuid"])).select(
+    return backups.numbered(profiles.join(states, ["uuid", *DUMP])).select(
         "backup_dir",
         "snapshot_seq",
         F.col("uuid").alias("node_uuid"),
@@ -172,7 +174,7 @@ def baremetal_candidates(backups: Backups, layout: MachineLayout) -> DataFrame:
     )
     properties = F.struct(*layout.columns).alias("properties")
     events = proposed.select("backup_dir", *EVENT_KEY, "snapshot_seq", properties)
-    return keep_first(events, ["backup_dir", *EVENT_KEY], "snapshot_seq").drop("snapshot_seq")
+    return keep_first(events, [*EVENT_KEY, "backup_dir"], "snapshot_seq").drop("snapshot_seq")
 
 
 def _named_capabilities(backups: Backups, layout: MachineLayout) -> DataFrame:
@@ -190,7 +192,7 @@ def _named_capabilities(backups: Backups, layout: MachineLayout) -> DataFrame:
     )
     name = F.when(F.col("named_in_row"), F.col("capability_name")).otherwise(F.col("listed_name"))
     return (
-        values.join(names, [*DUMP, "capability_id"], "left")
+        values.join(names, ["capability_id", *DUMP], "left")
         .where(name.isin(*layout.keys))
         .select(
             *DUMP,

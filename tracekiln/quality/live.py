@@ -40,14 +40,14 @@ def event_anomalies(tables: CellTables) -> DataFrame:
         "cell", F.col("id").alias("action_id"), "instance_uuid", "created_at"
     )
     instances = tables.instances.select("cell", F.col("uuid").alias("instance_uuid"), "deleted_at")
-    owners = salted_join(actions, instances, ["cell", "instance_uuid"], spread="action_id")
-    events = tables.action_events.join(owners, ["cell", "action_id"])
+    owners = salted_join(actions, instances, ["instance_uuid", "cell"], spread="action_id")
+    events = tables.action_events.join(owners, ["action_id", "cell"])
 
     # Events without a start take no part in overlaps, and are scattered so as not to pile up.
     start, finish = F.col("start_time"), F.col("finish_time")
     anywhere = plus_seconds(timestamp_literal(UNIX_EPOCH), F.xxhash64("id") % _SCATTER_SECONDS)
     placed = events.withColumn("place", F.coalesce(start, anywhere))
-    timeline = OrderedGroups.by_instant(placed, ["cell", "instance_uuid"], "place").running(
+    timeline = OrderedGroups.by_instant(placed, ["instance_uuid", "cell"], "place").running(
         busy_until=max_before(F.when(present(start), finish)), skip_ties=True
     )
 

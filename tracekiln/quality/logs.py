@@ -146,7 +146,7 @@ def _orphans(kind: str, children: DataFrame, link: str, parents: DataFrame, key:
         F.bool_or(F.col("audit_event_type") == "INSERT").alias("inserted")
     )
     checked = salted_join(
-        links.distinct(), logged, ["site", "parent_key"], spread="audit_id", keep_unmatched=True
+        links.distinct(), logged, ["parent_key", "site"], spread="audit_id", keep_unmatched=True
     )
     reason = (
         F.when(~present("parent_key"), "no_reference")

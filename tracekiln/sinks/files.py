@@ -30,19 +30,17 @@ def write_records(
     if folders is None:
         folders = records.rows.sparkSession.range(1, numPartitions=1).select()
     # The input partition breaks the last ties, so that copies of one record can be spread out.
-    rows = records.rows.withColumns({"_is_record": F.lit(True), "_origin": F.spark_partition_id()})
+    rows = records.rows.withColumn("_origin", F.spark_partition_id())
     line, line_end = records.line, "\n"
     if records.header:
+        # A subfolder's own row is all nulls, so it sorts before the records.
         rows = rows.unionByName(folders, allowMissingColumns=True)
+        is_record = F.col("_origin").isNotNull()
+        starts_file = ~is_record | (F.col("_number").bitwiseAND(_ROW_IN_TASK) == 0)
         line_end = _CSV_LINE_END
-        starts_task = F.col("_number").bitwiseAND(_ROW_IN_TASK) == 0
-        line = F.concat_ws(
-            line_end,
-            F.when(starts_task | F.col("_is_record").isNull(), records.header),
-            F.when(F.col("_is_record"), line),
-        )
+        line = F.concat_ws(line_end, F.when(starts_file, records.header), F.when(is_record, line))
     (
-        rows.orderBy(*folders.columns, "_is_record", *records.order, "_origin")
+        rows.orderBy(*folders.columns, *records.order, "_origin")
         .withColumn("_number", F.monotonically_increasing_id())
         .select(*folders.columns, line.alias("line"))
         .write.partitionBy(*folders.columns)

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.operators.joins import union_all
@@ -36,9 +36,7 @@ class Quarantine:
 
     def set_aside(self, rows: DataFrame, name: str) -> int:
         """Store `rows` as the table `name`, and report and return their number."""
-        seen = Observation()
-        write_table(rows.observe(seen, F.count("*").alias("rows")), self.folder, name)
-        if count := seen.get["rows"]:
+        if count := write_table(rows, self.folder, name).count():
             message = f"{count} unreadable records were set aside in {table_path(self.folder, name)}"
             if self.strict:
                 raise UnreadableInput(message)

@@ -139,6 +139,13 @@ PROPERTY_NAMES = Log(
     {"id": TEXT, "property_name": TEXT},
     source_table="properties",
 )
+ALL_LOGS = {
+    log.name: log
+    for log in (
+        *(INSTANCES, ACTIONS, EVENTS, COMPUTE_NODES, SERVICES),
+        *(BAREMETAL_NODES, ENROLMENTS, CAPABILITIES, PROPERTY_NAMES),
+    )
+}
 
 
 @dataclass(frozen=True)

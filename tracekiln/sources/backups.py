@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(dump_reader)
 DUMP = ["backup_dir", "file_name"]
 RECORD_SCHEMA = from_arrow_schema(dump_reader.RECORD, prefer_timestamp_ntz=True)
 _LISTING_SCHEMA = from_arrow_schema(dump_reader.LISTING, prefer_timestamp_ntz=True)
-_LITERAL = rf"(?s)(?:_binary )?({SINGLE_QUOTED}|[^,\s]++)"
+_LITERAL = rf"(?s)(?:_binary )?{SINGLE_QUOTED}|[^,]++"
 
 
 def files_in_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,13 +131,16 @@ def in_series(dumps: DataFrame) -> OrderedGroups:
 
 
 def _split_rows(statements: DataFrame, *kept: str) -> DataFrame:
-    rows = statements.select(*DUMP, *kept, "first_row", F.posexplode("tuples"))
-    return rows.select(
-        *DUMP,
-        *kept,
-        (F.col("first_row") + F.col("pos")).alias("row_position"),
-        F.regexp_extract_all("col", F.lit(_LITERAL), 1).alias("literals"),
+    rows = statements.withColumn("width", F.size("columns")).select(
+        *DUMP, *kept, "first_row", "width", F.posexplode("tuples").alias("offset", "text")
     )
+    # If there is one piece per column, no text holds a comma, and the slower pattern is not needed.
+    pieces = F.split("text", ",")
+    literals = F.when(F.size(pieces) == F.col("width"), pieces).otherwise(
+        F.regexp_extract_all("text", F.lit(_LITERAL), 0)
+    )
+    position = F.col("first_row") + F.col("offset")
+    return rows.select(*DUMP, *kept, position.alias("row_position"), literals.alias("literals"))
 
 
 def _typed(literal: Column, kind: Kind) -> Column:

@@ -84,7 +84,9 @@ def _read_files(
 ) -> Iterator[tuple[str, DataFrame, list[str]]]:
     """For each kind of file below `path`: its layout, its records and its folder columns."""
     for dialect, paths in _paths_by_dialect(spark, join(path, within)).items():
-        reader = spark.read.option("basePath", path).option("mode", "FAILFAST")
+        reader = spark.read.option("mode", "FAILFAST")
+        if Location(spark, path).is_folder():
+            reader = reader.option("basePath", path)
         if dialect.header is None:
             layout, types = JSONL, json_keys
             records = reader.json(paths, _schema(types))

@@ -27,6 +27,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def contains(self, other: Location) -> bool:
         """Whether `other` is this folder or lies below it."""
         return join(other.uri(), "").startswith(join(self.uri(), ""))
@@ -45,9 +48,17 @@ class Location:
         """Create this file empty, which either happens or does not. Fails if it exists."""
         self._system.create(self._path, False).close()
 
-    def create_scratch_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+
+class ScratchFolder(Location):
+    """A folder that is made here and now, and is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self.uri())
+            raise FileExistsError(path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

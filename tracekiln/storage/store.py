@@ -11,7 +11,7 @@ one job may write to a store at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tracekiln.operators.changes import differences
 from tracekiln.operators.dedupe import keep_last
 from tracekiln.storage.files import Location, join
-from tracekiln.storage.workspace import side_by_side
+from tracekiln.storage.workspace import side_by_side, temporary_workspace
 
 _BATCH, _REMOVED = "_batch", "_removed"
 # Keyed tables are written whole in every so-manyth batch, so no reader merges more batches.
@@ -49,6 +49,8 @@ class Table:
         return differences(old, new, self.keys).select(*self.keys, "new.*", removed)
 
 
+Changes = Mapping[Table, DataFrame]
+
 # Where jobs set aside the audit rows that they cannot read.
 UNREADABLE = Table("unreadable")
 
@@ -106,10 +108,17 @@ class Store:
             rows = keep_last(rows, table.keys, _BATCH).where(~F.col(_REMOVED))
         return rows.select(*columns)
 
-    def commit(self, name: str, changes: Mapping[Table, DataFrame]) -> None:
-        """Apply one batch to all tables or, if this fails, to none. Every batch names every table."""
+    def apply(self, name: str, prepare: Callable[[], Changes]) -> None:
+        """Commit what `prepare` returns as the batch `name`, unless that batch is on record.
+
+        It reaches all tables or, if anything fails, none. Every batch must name every table.
+        """
+        if name in self.applied:
+            return
         attempt, number = uuid.uuid4().hex, len(self._batches)
-        side_by_side(*(partial(self._write, attempt, number, *change) for change in changes.items()))
+        with temporary_workspace(self.spark):
+            write = partial(self._write, attempt, number)
+            side_by_side(*(partial(write, table, rows) for table, rows in prepare().items()))
         self._location("applied", f"{number:010d}_{attempt}_{quote(name, safe='')}").create_marker()
         self._batches.append(_Batch(attempt, name))
 

@@ -1,16 +1,18 @@
 """Intermediate results that survive the loss of executors.
 
-They are kept in the shared folder that the cluster names in `spark.checkpoint.dir`. They hold
-unmasked identifiers, so that folder must be as private as the input.
+They are written below the shared folder that the cluster names in `spark.checkpoint.dir`, and are
+removed when the application ends. They hold unmasked identifiers, so that folder must be as
+private as the input.
 """
 
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from pathlib import Path
 from typing import Any
@@ -18,16 +20,23 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tracekiln.storage.files import Location, join
+from tracekiln.storage.files import ScratchFolder, join
 
 _SETTING = "spark.checkpoint.dir"
-_setup = threading.Lock()
+# The folder of the innermost `temporary_workspace`, if there is one.
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage, for results that are read more than once."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` now and cut their lineage, for results that are read more than once.
+
+    They are written as Parquet and not as a checkpoint, so that each reader takes only its own
+    columns, and so that later steps are planned with their true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_all(frames: Iterable[DataFrame]) -> list[DataFrame]:
@@ -36,31 +45,44 @@ def materialize_all(frames: Iterable[DataFrame]) -> list[DataFrame]:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach. It lasts until the application ends."""
-    folder = join(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    Location(spark, folder).create_scratch_folder()
-    return folder
+    """A new, empty folder that all executors can reach."""
+    return _new_folder(spark, purpose).uri()
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that long runs leave no pile."""
+    folder = _new_folder(spark, "workspace")
+    outer = _workspace.set(folder.uri())
+    try:
+        yield
+    finally:
+        _workspace.reset(outer)
+        folder.remove()
 
 
 def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, and return their results in order."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     spark = SparkSession.active()
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
+    parent = _workspace.get() or _shared_folder(spark)
+    return ScratchFolder(spark, join(parent, f"tracekiln-{purpose}-{uuid.uuid4().hex}"))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    with _setup:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(_SETTING, None) or _local_folder(spark))
-        return context.getCheckpointDir()
-
-
-def _local_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    folder = (Path(tempfile.gettempdir()) / f"tracekiln-{uuid.uuid4().hex}").as_uri()
-    Location(spark, folder).create_scratch_folder()
-    return folder
+    if named := spark.conf.get(_SETTING, None) or context.getCheckpointDir():
+        return named
+    if context.master.startswith("local"):
+        return Path(tempfile.gettempdir()).as_uri()
+    raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")

@@ -15,9 +15,9 @@ from tracekiln.functions.times import (
     seconds_between,
 )
 from tracekiln.sources import audit
-from tracekiln.storage.store import UNREADABLE, Store, Table
+from tracekiln.storage.store import UNREADABLE, Changes, Store, Table
 from tracekiln.storage.workspace import materialize, side_by_side
-from tracekiln.streaming.runner import Changes, Landing, first_deliveries
+from tracekiln.streaming.runner import Landing, first_deliveries
 from tracekiln.vocabulary import BUILD, LAUNCH_ACTION, failed
 
 HOURLY_RATES = Table("hourly_rates", keys=("site", "hour_start", "event"))
@@ -122,7 +122,7 @@ def start_launch_latency(
     def launches(requests: DataFrame, builds: DataFrame) -> DataFrame:
         requested_at = F.col("created_at")
         pairs = requests.withColumnRenamed("audit_id", "action_audit_id").join(
-            builds.withColumnRenamed("audit_id", "event_audit_id"), ["site", "action_id"]
+            builds.withColumnRenamed("audit_id", "event_audit_id"), ["action_id", "site"]
         )
         in_time = F.col("finish_time").between(requested_at, plus_seconds(requested_at, within_seconds))
         return pairs.where(in_time).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,9 @@ from tracekiln.operators.joins import union_all
 from tracekiln.sources import audit
 from tracekiln.sources.tables import SCHEMAS, table_path
 from tracekiln.storage.files import join
-from tracekiln.storage.store import Store, Table
+from tracekiln.storage.store import Changes, Store, Table
 from tracekiln.storage.workspace import materialize
 
-Changes = Mapping[Table, DataFrame]
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -58,9 +56,7 @@ class Landing:
         """
 
         def apply(batch: DataFrame, number: int) -> None:
-            name = f"micro-batch-{number}"
-            if name not in store.applied:
-                store.commit(name, update(materialize(batch)))
+            store.apply(f"micro-batch-{number}", lambda: update(materialize(batch)))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracekiln.functions.columns import present
 from tracekiln.operators.intervals import with_session_start
-from tracekiln.storage.store import Store, Table
-from tracekiln.streaming.runner import Changes, Landing
+from tracekiln.storage.store import Changes, Store, Table
+from tracekiln.streaming.runner import Landing
 from tracekiln.vocabulary import LAUNCH_ACTION, is_tenant
 
 SESSIONS = Table("sessions", keys=("user_id", "started_at"))

@@ -10,15 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracekiln.formats import CAPACITIES, MachineLayout
 from tracekiln.functions.columns import present
-from tracekiln.functions.masking import redact_salts
+from tracekiln.functions.masking import mask_fields, redact_salts
 from tracekiln.operators.joins import union_all
 from tracekiln.options import VM, Sites, TraceOptions
 from tracekiln.plans import hypervisors, instances
 from tracekiln.plans.machines import EVENT_KEY, machine_trace
 from tracekiln.sources import audit
-from tracekiln.storage.store import UNREADABLE, Store, Table
+from tracekiln.storage.store import UNREADABLE, Changes, Store, Table
 from tracekiln.storage.workspace import materialize
-from tracekiln.streaming.runner import Changes, Landing, first_deliveries
+from tracekiln.streaming.runner import Landing, first_deliveries
 
 INSTANCE_TRACE = Table("instance_trace")
 MACHINE_TRACE = Table("machine_trace", keys=("site", *EVENT_KEY))
@@ -51,7 +51,7 @@ def start_instance_trace(
     def update(batch: DataFrame) -> Changes:
         finished = audit.readable_rows(batch).where(present("action_id", "finish_time"))
         fresh = first_deliveries(finished, store, INSTANCE_TRACE)
-        matched = fresh.join(owners, ["site", "action_id"])
+        matched = fresh.join(owners, ["action_id", "site"])
         return {
             INSTANCE_TRACE: instances.to_trace(matched, options, "site", "audit_id"),
             UNREADABLE: audit.unreadable_rows(batch),
@@ -88,7 +88,8 @@ def start_machine_trace(
         )
         candidates = hypervisors.candidates(nodes, services)
         revised = machine_trace(candidates, "site", _WITHOUT_RACK, options)
-        stored = store.read(MACHINE_TRACE, like=revised, matching=hosts)
+        masked_hosts = mask_fields(hosts, ["host"], options.masker)
+        stored = store.read(MACHINE_TRACE, like=revised, matching=masked_hosts)
         return {
             **arrived,
             MACHINE_TRACE: MACHINE_TRACE.changes(stored, revised),
