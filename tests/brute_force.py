@@ -87,8 +87,8 @@ def hypervisor_snapshots(dumps: list[Dump]) -> Iterator[tuple]:
     for dump, cell in product(_whole(dumps), CELLS):
         nodes, services = (enumerate(dump.rows(cell, t), 1) for t in ("compute_nodes", "services"))
         for (node_row, node), (service_row, service) in product(nodes, services):
-            host = node["hypervisor_hostname"]
-            if host and _match(node["host"], service["host"]) and service["binary"] == "nova-compute":
+            host, computes = node["hypervisor_hostname"], service["binary"] == "nova-compute"
+            if host and computes and _match(node["host"], service["host"]):
                 rack = re.search(r"(\w\d\d)-\d\d", host)
                 yield (
                     *(dump.folder, dump.number, dump.time, cell, node_row, service_row, host),
@@ -111,7 +111,7 @@ def vanished_hosts(dumps: list[Dump]) -> Iterator[tuple]:
                 yield new.folder, new.number, host, new.time, old.number
 
 
-def hypervisor_trace(dumps: list[Dump]) -> list[tuple]:
+def hypervisor_candidates(dumps: list[Dump]) -> list[tuple]:
     proposals, nothing = {}, (None,) * 4
     snapshots = sorted(hypervisor_snapshots(dumps), key=lambda row: (-row[1], row[3], row[4]))
     for folder, *_, host, rack, created, updated, deleted, cpus, ram, disk, seen, off in snapshots:
@@ -121,13 +121,19 @@ def hypervisor_trace(dumps: list[Dump]) -> list[tuple]:
         proposals[folder, host, deleted, "DELETE"] = nothing
     for folder, _, host, time, _ in vanished_hosts(dumps):
         proposals[folder, host, time, "DELETE"] = nothing
-    return _publish(proposals, rack_at=0, number=lambda racks, rack: racks.index(rack))
+    return [(*key, *properties) for key, properties in proposals.items() if key[2]]
+
+
+def hypervisor_trace(dumps: list[Dump]) -> list[tuple]:
+    return _publish(hypervisor_candidates(dumps), rack_at=0, number=list.index)
 
 
 def baremetal_snapshots(dumps: list[Dump]) -> Iterator[tuple]:
     for dump in _whole(dumps):
         names, matches = dump.rows("blazar", "extra_capabilities"), defaultdict(list)
-        for node, host in product(dump.rows("ironic", "nodes"), dump.rows("blazar", "computehosts")):
+        for node, host in product(
+            dump.rows("ironic", "nodes"), dump.rows("blazar", "computehosts")
+        ):
             if _match(node["uuid"], host["hypervisor_hostname"]):
                 matches[node["uuid"]] += [
                     (node, host, value, name)
@@ -139,7 +145,9 @@ def baremetal_snapshots(dumps: list[Dump]) -> Iterator[tuple]:
         for found in filter(None, matches.values()):
             node, host, _, _ = found[-1]
             values = {name: value["capability_value"] for _, _, value, name in found}
-            changes = [_time(match[2][key]) for match in found for key in ("created_at", "updated_at")]
+            changes = [
+                _time(match[2][key]) for match in found for key in ("created_at", "updated_at")
+            ]
             yield (
                 *(dump.folder, dump.number, node["uuid"], _time(host["created_at"])),
                 max(filter(None, changes), default=None),
@@ -149,13 +157,20 @@ def baremetal_snapshots(dumps: list[Dump]) -> Iterator[tuple]:
             )
 
 
-def baremetal_trace(dumps: list[Dump]) -> list[tuple]:
+def baremetal_candidates(dumps: list[Dump]) -> list[tuple]:
     proposals = {}
     for folder, _, node, created, updated, seen, off, *values in baremetal_snapshots(dumps):
         times = {"CREATE": created, "UPDATE": updated, "DISABLE" if off else "ENABLE": seen}
         for event, time in times.items():
             proposals.setdefault((folder, node, time, event), tuple(values))
-    return _publish(proposals, rack_at=1, number=lambda racks, rack: rack and str(racks.index(rack)))
+    return [(*key, *properties) for key, properties in proposals.items() if key[2]]
+
+
+def baremetal_trace(dumps: list[Dump]) -> list[tuple]:
+    def number(racks: list[str], rack: str) -> str:
+        return rack and str(racks.index(rack))
+
+    return _publish(baremetal_candidates(dumps), rack_at=1, number=number)
 
 
 def instance_line(row: tuple, file_format: str, is_baremetal: bool) -> str:
@@ -211,15 +226,14 @@ def _line(record: dict, file_format: str) -> str:
     return text.getvalue().removesuffix("\r\n")
 
 
-def _publish(proposals: dict, rack_at: int, number) -> list[tuple]:
+def _publish(candidates: list[tuple], rack_at: int, number) -> list[tuple]:
     machines, racks, rows = defaultdict(list), defaultdict(set), []
-    for (folder, host, time, event), properties in proposals.items():
-        if time:
-            machines[folder, host].append((time, event, properties))
+    for folder, host, time, event, *properties in candidates:
+        machines[folder, host].append((time, event, properties))
     kept = [(*machine, *event) for machine in machines for event in life_cycle(machines[machine])]
     for folder, *_, properties in kept:
         racks[folder] |= {properties[rack_at]} - {None}
-    for folder, host, time, event, (*properties,) in kept:
+    for folder, host, time, event, properties in kept:
         if properties[rack_at] is not None:
             properties[rack_at] = number(sorted(racks[folder]), properties[rack_at])
         seconds = (time - EPOCH).total_seconds() if time >= EPOCH else -1.0
@@ -228,8 +242,9 @@ def _publish(proposals: dict, rack_at: int, number) -> list[tuple]:
 
 
 def _tables(content: bytes, packing: str) -> dict | None:
+    unpack = {"gz": gzip.decompress, "bz2": bz2.decompress, "plain": bytes}[packing]
     try:
-        text = {"gz": gzip.decompress, "bz2": bz2.decompress, "plain": bytes}[packing](content).decode()
+        text = unpack(content).decode()
     except (OSError, EOFError, ValueError, zlib.error):
         return None
     if not text.rstrip("\n").rpartition("\n")[2].startswith("-- Dump completed"):

@@ -78,12 +78,3 @@ def any_size(request):
     """Runs a test once on each path."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
-
-
-@pytest.fixture(params=["supplied", "odd"])
-def any_dir(request) -> str:
-    """Runs a test on the supplied tables, and on the odd cloud as if that were large."""
-    if request.param == "supplied":
-        return request.getfixturevalue("data_dir")
-    request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("odd_dir")

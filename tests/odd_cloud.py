@@ -26,7 +26,19 @@ TIMES = [
     datetime(2024, 6, 5, 12),
     datetime(2015, 9, 16, 23),
 ]
-TEXTS = ["", " ", "None", "NULL", 'a "b", c', "it's", "'\"", "x\ny", "x\r\ny\r", "C:\\n", "é\x7f😀\xa0"]
+TEXTS = [
+    "",
+    " ",
+    "None",
+    "NULL",
+    'a "b", c',
+    "it's",
+    "'\"",
+    "x\ny",
+    "x\r\ny\r",
+    "C:\\n",
+    "é\x7f😀\xa0",
+]
 HOSTS = ["a01-01.x", "a01-02.x", "a01-03.x", "b02-01.x", "A01-01.X", "plain", "", None]
 UUIDS = [f"i{number}" for number in range(12)] + ["", None]
 USERS = ["u1", "u2", "u3", "u4", "p1", "admin", "Admin", "", None]
@@ -84,7 +96,15 @@ class _Maker:
     def time_texts(self) -> list[str | None]:
         zones = ["", "", "Z", "+05:30"]
         texts = [time.isoformat(self.pick(" T")) + self.pick(zones) for time in TIMES * 3]
-        return texts + [None, None, "", "n/a", "0000-00-00 00:00:00", "2024-02-30 00:00:00", "2024-03"]
+        return texts + [
+            None,
+            None,
+            "",
+            "n/a",
+            "0000-00-00 00:00:00",
+            "2024-02-30 00:00:00",
+            "2024-03",
+        ]
 
     def log(self, payloads: list[dict], sites: list[str], inserts: int) -> list[dict]:
         """Audit rows, in random order, of which `inserts` in `inserts` + 3 are INSERTs."""
@@ -95,7 +115,9 @@ class _Maker:
             text = json.dumps(shown, ensure_ascii=self.pick([True, False]))
             row = source | {
                 "site": self.pick(sites),
-                "audit_event_type": self.pick(["INSERT"] * inserts + ["UPDATE", "UPDATE", "DELETE"]),
+                "audit_event_type": self.pick(
+                    ["INSERT"] * inserts + ["UPDATE", "UPDATE", "DELETE"]
+                ),
                 "audit_changed_at": self.pick(TIMES),
                 "data": text if self.random.random() < 0.95 else self.pick(DAMAGE),
             }
@@ -125,7 +147,9 @@ class _Maker:
         values = {"computehost_id": enrolments, "property_id": names, "capability_value": VALUES}
         baremetal = [
             *self.rows(130, table=["nodes"], uuid=NODES[1:], maintenance=FLAGS),
-            *self.rows(30, table=["computehosts"], id=enrolments, hypervisor_hostname=NODES, **lives),
+            *self.rows(
+                30, table=["computehosts"], id=enrolments, hypervisor_hostname=NODES, **lives
+            ),
             *self.rows(250, table=["capabilities"], **values),
             *self.rows(40, table=["properties"], id=names, property_name=PROPERTIES),
         ]
@@ -174,7 +198,12 @@ class _Maker:
 
     def backups(self) -> dict[str, list[dict]]:
         packings = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress}
-        series = {"vm/a": self.cells, "vm/b %": self.cells, "metal/a": self.metal, "metal/b": self.metal}
+        series = {
+            "vm/a": self.cells,
+            "vm/b %": self.cells,
+            "metal/a": self.metal,
+            "metal/b": self.metal,
+        }
         files = []
         for folder, databases in series.items():
             for day in range(10, 24):
@@ -193,7 +222,8 @@ class _Maker:
         return {"dump_files": files}
 
     def table(self, most: int, **pools: list) -> tuple[list[str], list[dict]]:
-        times = [time for time in TIMES[:14] if not time.microsecond] + [None, "0000-00-00 00:00:00"]
+        times = [time for time in TIMES[:14] if not time.microsecond]
+        times += [None, "0000-00-00 00:00:00"]
         pools = {"id": [1, 2, 3, 4], "created_at": times, "updated_at": times, **pools}
         count = self.pick([0, most // 2, most, most, most, most])
         return self.random.sample(list(pools), len(pools)), self.rows(count, **pools)

@@ -28,8 +28,8 @@ def test_instance_trace_then_flavors(odd_dir, tmp_path, capsys):
     where = f"--input {odd_dir} --sites vm_east --output {tmp_path}/out"
     assert run(f"instance-trace {where} --format jsonl {period} @{tmp_path}/secret") == 0
     lines = "".join(part_texts(tmp_path / "out")).splitlines()
-    expected = expected_rows(odd_dir, "instance_trace_period")
-    assert sorted(json.loads(line)["INSTANCE_UUID"] for line in lines) == sorted(r[0] for r in expected)
+    expected = sorted(row[0] for row in expected_rows(odd_dir, "instance_trace_period"))
+    assert sorted(json.loads(line)["INSTANCE_UUID"] for line in lines) == expected
 
     assert run(f"flavors --input {tmp_path}/out/instance_events --flavor mini 1 512 1") == 0
     assert "mini" in capsys.readouterr().out

@@ -56,7 +56,9 @@ def test_duration_quantiles(spark, folder):
         count = len(durations)
         assert [*row[:3], row.max_sec] == [*key, count, durations[-1]]
         for quantile, estimate in zip((0.5, 0.95, 0.99), row[3:6], strict=True):
-            places = range(bisect_left(durations, estimate) + 1, bisect_right(durations, estimate) + 1)
+            places = range(
+                bisect_left(durations, estimate) + 1, bisect_right(durations, estimate) + 1
+            )
             assert any(abs(place - quantile * count) <= 0.002 * count + 1 for place in places)
 
 
@@ -79,16 +81,23 @@ def test_failure_model_ranks_later_launches_and_is_kept(spark, larger_data_dir,
     assert launch_failure.quality(scored)["auc"] == pytest.approx(auc)
     assert rows.equals(as_frame(queries.launch_failure_model(spark, larger_data_dir)))
 
-    unseen = read_table(spark, odd_dir, "cell_instances").select("image_ref", "vcpus", "memory_mb", "root_gb")
+    unseen = read_table(spark, odd_dir, "cell_instances").select(
+        "image_ref", "vcpus", "memory_mb", "root_gb"
+    )
     model = launch_failure.LaunchFailureModel.load(str(tmp_path))
     assert all(0 <= row.probability <= 1 for row in model.score(unseen).collect())
 
 
 def test_lifetime_model_beats_the_median_and_is_kept(spark, larger_data_dir, odd_dir, tmp_path):
     rows = as_frame(queries.instance_lifetime_model(spark, larger_data_dir, str(tmp_path)))
-    training = "FROM cell_instances WHERE deleted_at > launched_at AND deleted_at < '2024-05-01'"
-    (median,) = duck(larger_data_dir).execute(f"SELECT median(epoch(deleted_at - launched_at)) {training}").fetchone()
-    error, baseline = (np.abs(np.log(guess / rows.lifetime_sec)).mean() for guess in (rows.predicted_sec, median))
+    training_median = """
+        SELECT median(epoch(deleted_at - launched_at))
+        FROM cell_instances WHERE deleted_at > launched_at AND deleted_at < '2024-05-01'
+    """
+    (median,) = duck(larger_data_dir).execute(training_median).fetchone()
+    error, baseline = (
+        np.abs(np.log(guess / rows.lifetime_sec)).mean() for guess in (rows.predicted_sec, median)
+    )
     assert error <= 0.6 * baseline
     assert rows.equals(as_frame(queries.instance_lifetime_model(spark, larger_data_dir)))
 
@@ -115,7 +124,9 @@ def test_clusters_of_one_project(spark, tmp_path):
     start = queries.TRAINING_END
     run = {"project_id": "", "launched_at": start, "deleted_at": start + timedelta(seconds=1)}
     instances = [run | {"vcpus": vcpus} for vcpus in (1, 4, 0, None)]
-    clustered = queries.project_workload_clusters(spark, write_tables(tmp_path, cell_instances=instances))
+    clustered = queries.project_workload_clusters(
+        spark, write_tables(tmp_path, cell_instances=instances)
+    )
     assert_same_rows(clustered, [("", math.log(2), math.log(2), 0.0, 0)])
 
 
@@ -124,10 +135,14 @@ def test_forecast_beats_the_mean_and_never_sees_later_rows(spark, larger_data_di
     launches = [row for row in table_rows(larger_data_dir, "cell_instances") if row["created_at"]]
     earlier = [row for row in launches if row["created_at"] < queries.FORECAST_START]
     per_hour = Counter(pd.Timestamp(row["created_at"]).floor("h") for row in launches)
-    assert list(rows.hour_start) == list(pd.date_range(queries.FORECAST_START, periods=672, freq="h"))
+    assert list(rows.hour_start) == list(
+        pd.date_range(queries.FORECAST_START, periods=672, freq="h")
+    )
     assert list(rows.launches) == [per_hour[hour] for hour in rows.hour_start]
 
-    mean = len(earlier) / ((queries.FORECAST_START - queries.DEMAND_HISTORY_START) / timedelta(hours=1))
+    mean = len(earlier) / (
+        (queries.FORECAST_START - queries.DEMAND_HISTORY_START) / timedelta(hours=1)
+    )
     assert ((rows.forecast - rows.launches) ** 2).mean() < ((mean - rows.launches) ** 2).mean()
     blind = queries.launch_demand_forecast(spark, write_tables(tmp_path, cell_instances=earlier))
     assert as_frame(blind).forecast.equals(rows.forecast)

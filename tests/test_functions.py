@@ -33,7 +33,8 @@ def evaluate(spark, expression, values, kind="string") -> list:
 
 def decoded(spark, payloads, **fields) -> list:
     rows = [(number, "site", "INSERT", at(0), text) for number, text in enumerate(payloads)]
-    return decode(spark.createDataFrame(rows, SCHEMAS["audit_actions"]), Log("", "", fields)).collect()
+    raw = spark.createDataFrame(rows, SCHEMAS["audit_actions"])
+    return decode(raw, Log("", "", fields)).collect()
 
 
 @pytest.mark.parametrize(
@@ -61,7 +62,8 @@ def test_only_one_complete_object_is_readable(spark):
     broken = [*DAMAGE, whole + whole, f"{whole},{whole}", f"{whole}]", '{"id": NaN}', '{"c": "\n"}']
     broken += [whole[:length] for length in range(len(whole))]
     rows = decoded(spark, broken, id=LONG)
-    assert [(row.readable, row.id, row.raw_text) for row in rows] == [(False, None, t) for t in broken]
+    assert {(row.readable, row.id) for row in rows} == {(False, None)}
+    assert [row.raw_text for row in rows] == broken
     rows = decoded(spark, [f" {whole}\n", "{}", '{"id": 1, "id": 2}'], id=LONG)
     assert [(row.readable, row.id) for row in rows] == [(True, 1), (True, None), (True, 2)]
 
@@ -76,7 +78,9 @@ def test_masks_equal_hashlib(spark):
         (Masker("md5", "s"), "md5", b"s", None),
         (Masker("sha512", "s", truncate=10), "sha512", b"s", 10),
     ]:
-        expected = [hashlib.new(digest, salt + text.encode()).hexdigest()[:digits] for text in values]
+        expected = [
+            hashlib.new(digest, salt + text.encode()).hexdigest()[:digits] for text in values
+        ]
         assert evaluate(spark, masker, values) == expected
 
 
@@ -89,7 +93,8 @@ def test_salt_shows_in_no_plan_and_no_repr(spark, capsys):
     # The salt is made up for this test.
     options = TraceOptions(masker=Masker(salt="hush"))
     redact_salts(spark)
-    spark.range(1).select(masked(F.col("id").cast("string"), options.masker).alias("x")).explain(True)
+    mask = masked(F.col("id").cast("string"), options.masker)
+    spark.range(1).select(mask.alias("x")).explain(True)
     shown = capsys.readouterr().out + repr(options) + options.fingerprint()
     assert "sha2(" in shown
     assert "hush" not in shown and b"hush".hex() not in shown.lower()
@@ -125,17 +130,20 @@ def test_times_ignore_the_session_zone(spark):
 
 def test_seconds_are_plain_decimals(spark):
     texts = ["86400.0", "-0.25", "0.0", "0.000001", "261619200.25", "-1442447963.000001", "100.0"]
-    assert evaluate(spark, times.plain_seconds, [*map(float, texts), None], "double") == [*texts, None]
+    seconds = [*map(float, texts), None]
+    assert evaluate(spark, times.plain_seconds, seconds, "double") == [*texts, None]
 
 
 def test_racks(spark):
     hosts = ["h07-12.p3.cloud.example", "node-H07-12", "plain"]
-    assert evaluate(spark, lambda host: extract_rack(host, RACK_PATTERN), hosts) == ["h07", "H07", "UNKNOWN"]
+    racks = evaluate(spark, lambda host: extract_rack(host, RACK_PATTERN), hosts)
+    assert racks == ["h07", "H07", "UNKNOWN"]
     assert evaluate(spark, lambda host: extract_rack(host, ""), hosts) == ["UNKNOWN"] * 3
 
 
 def test_white_space_is_a_value(spark):
-    assert evaluate(spark, lambda text: first_filled(text, F.lit("x")), [" ", "", None]) == [" ", "x", "x"]
+    filled = evaluate(spark, lambda text: first_filled(text, F.lit("x")), [" ", "", None])
+    assert filled == [" ", "x", "x"]
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)

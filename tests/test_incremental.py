@@ -19,7 +19,7 @@ from tracekiln.sources.backups import files_in_table
 from tracekiln.sources.tables import SCHEMAS, read_table
 from tracekiln.storage.files import Location
 from tracekiln.storage.store import UNREADABLE, Store
-from tracekiln.streaming import monitors, sessions, traces
+from tracekiln.streaming import alerts, launches, rates, sessions, traces
 from tracekiln.streaming.runner import Landing
 
 INSTANCES, ACTIONS, EVENTS, NODES, SERVICES, _ = AUDIT_TABLES
@@ -27,10 +27,20 @@ TRACED = (VM_SITES, IN_HOUSE)
 # The SQL that gives the final result -> how to start, its settings, its table, and what arrives.
 STREAMS = {
     "stream_instance_trace": (traces.start_instance_trace, TRACED, traces.INSTANCE_TRACE, [EVENTS]),
-    "stream_machine_trace": (traces.start_machine_trace, TRACED, traces.MACHINE_TRACE, [NODES, SERVICES]),
-    "stream_hourly_event_rates": (monitors.start_hourly_rates, (), monitors.HOURLY_RATES, [EVENTS]),
-    "stream_unfinished_events": (monitors.start_unfinished_alerts, (), monitors.ALERTS, [EVENTS]),
-    "stream_launch_latency": (monitors.start_launch_latency, (), monitors.LAUNCHES, [ACTIONS, EVENTS]),
+    "stream_machine_trace": (
+        traces.start_machine_trace,
+        TRACED,
+        traces.MACHINE_TRACE,
+        [NODES, SERVICES],
+    ),
+    "stream_hourly_event_rates": (rates.start_hourly_rates, (), rates.HOURLY_RATES, [EVENTS]),
+    "stream_unfinished_events": (alerts.start_unfinished_alerts, (), alerts.ALERTS, [EVENTS]),
+    "stream_launch_latency": (
+        launches.start_launch_latency,
+        (),
+        launches.LAUNCHES,
+        [ACTIONS, EVENTS],
+    ),
     "stream_user_sessions": (sessions.start_user_sessions, (), sessions.SESSIONS, ["cell_actions"]),
 }
 
@@ -64,7 +74,11 @@ def test_instance_trace_is_right_after_every_delivery(spark, odd_dir, tmp_path,
 
     for number in range(3):
         rows = {
-            name: [r for r in table_rows(odd_dir, name) if cut[number] <= r["audit_id"] / 1e5 < cut[number + 1]]
+            name: [
+                r
+                for r in table_rows(odd_dir, name)
+                if cut[number] <= r["audit_id"] / 1e5 < cut[number + 1]
+            ]
             for name, cut in cuts.items()
         }
         folder = write_tables(tmp_path / str(number), **rows)
@@ -104,7 +118,9 @@ def test_backup_trace_is_right_after_every_delivery(spark, odd_dir, tmp_path):
         so_far += files
         dumps = brute_force.read_dumps(so_far)
         assert_same_rows(job.trace(), brute_force.hypervisor_trace(dumps))
-        assert_same_rows(job.processed_files(), [(d.folder, d.name, d.time, bool(d.number)) for d in dumps])
+        assert_same_rows(
+            job.processed_files(), [(d.folder, d.name, d.time, bool(d.number)) for d in dumps]
+        )
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -140,5 +156,5 @@ def test_alerts_are_raised_by_the_clock_then_updated_and_withdrawn(spark, tmp_pa
         (audit_row(4, 1, "UPDATE", id=7, finish_time=at(1)), []),
     ]:
         write_tables(tmp_path, audit_action_events=[row])
-        monitors.start_unfinished_alerts(landing, store).awaitTermination()
-        assert_same_rows(store.read(monitors.ALERTS).select("status"), statuses)
+        alerts.start_unfinished_alerts(landing, store).awaitTermination()
+        assert_same_rows(store.read(alerts.ALERTS).select("status"), statuses)

@@ -49,7 +49,11 @@ def published_order(row: tuple) -> list:
     return [(value is not None, value) for value in values]
 
 
-@pytest.mark.parametrize(("file_format", "header", "end"), [("csv", INSTANCE_HEADER, "\r\n"), ("jsonl", "", "\n")], ids=["csv", "jsonl"])
+@pytest.mark.parametrize(
+    ("file_format", "header", "end"),
+    [("csv", INSTANCE_HEADER, "\r\n"), ("jsonl", "", "\n")],
+    ids=["csv", "jsonl"],
+)
 def test_instance_files_hold_the_sorted_records_and_read_back(
     spark, odd_dir, tmp_path, many_files, file_format, header, end
 ):
@@ -72,7 +76,11 @@ def test_instance_files_hold_the_sorted_records_and_read_back(
     assert_same_rows(loaded, written.collect())
 
 
-@pytest.mark.parametrize(("file_format", "header", "end"), [("csv", MACHINE_HEADER, "\r\n"), ("jsonl", "", "\n")], ids=["csv", "jsonl"])
+@pytest.mark.parametrize(
+    ("file_format", "header", "end"),
+    [("csv", MACHINE_HEADER, "\r\n"), ("jsonl", "", "\n")],
+    ids=["csv", "jsonl"],
+)
 def test_machine_files_hold_the_sorted_records_and_read_back(
     spark, odd_dir, tmp_path, many_files, file_format, header, end
 ):
@@ -86,7 +94,9 @@ def test_machine_files_hold_the_sorted_records_and_read_back(
         folder = tmp_path / f"out/machine_events/site={site}"
         assert body(folder, header) == "".join(line + end for line in lines)
 
-    loaded = loads.load_machine_properties(spark, output.path("machine"), Quarantine(tmp_path, True))
+    loaded = loads.load_machine_properties(
+        spark, output.path("machine"), Quarantine(tmp_path, True)
+    )
     assert_same_rows(
         loaded.select("site", "host", "event_time", "event", "property", "property_value"),
         [
@@ -127,7 +137,7 @@ def test_quarantine_must_lie_outside_the_published_folder(spark, tmp_path):
         Output(str(tmp_path), quarantine_folder=str(tmp_path / "x" / ".." / "bad")).prepare(spark)
 
 
-def test_backup_traces_get_a_folder_each_and_skipped_dumps_are_listed(spark, odd_dir, tmp_path):
+def test_backup_traces_name_their_folders_and_skipped_dumps_are_listed(spark, odd_dir, tmp_path):
     output = Output(str(tmp_path / "out"))
     machine_trace.publish_from_backups(files_in_table(spark, odd_dir), VM, output, IN_HOUSE)
     dumps = brute_force.read_dumps(table_rows(odd_dir, "dump_files"))
@@ -140,14 +150,17 @@ def test_backup_traces_get_a_folder_each_and_skipped_dumps_are_listed(spark, odd
     reasons = {(row["backup_dir"], row["file_name"]): row["reason"] for row in skipped}
     for dump in dumps:
         if dump.tables is None or dump.folder.startswith("metal"):
-            assert reasons[dump.folder, dump.name] == ("lacks_tables" if dump.number else "unreadable")
+            assert reasons[dump.folder, dump.name] == (
+                "lacks_tables" if dump.number else "unreadable"
+            )
 
 
 def test_typed_load_adds_no_row_twice(spark, odd_dir, tmp_path):
     for _ in range(2):
         logs = audit.AuditFolder(spark, odd_dir)
         loads.load_audit_log(logs, audit.EVENTS, str(tmp_path), Quarantine(str(tmp_path)))
-    stored = table_rows(tmp_path, "audit_action_events_typed") + table_rows(tmp_path, "audit_action_events")
+    stored = table_rows(tmp_path, "audit_action_events_typed")
+    stored += table_rows(tmp_path, "audit_action_events")
     ids = {row["audit_id"] for row in table_rows(odd_dir, "audit_action_events")}
     assert sorted(row["audit_id"] for row in stored) == sorted(ids)
 
@@ -156,7 +169,9 @@ def test_a_release_replaces_only_its_own_sites_and_date(spark, odd_dir, tmp_path
     base = tmp_path / "releases"
 
     def publish(sites, run_date, options, *trace_types):
-        release.publish_release(spark, odd_dir, sites, Output(str(base)), run_date, options, *trace_types)
+        release.publish_release(
+            spark, odd_dir, sites, Output(str(base)), run_date, options, *trace_types
+        )
         folders = base.glob("site=*/*/*")
         return {str(path.relative_to(base)): "".join(part_texts(path)) for path in folders}
 
@@ -164,7 +179,7 @@ def test_a_release_replaces_only_its_own_sites_and_date(spark, odd_dir, tmp_path
     second = publish(VM_SITES, JULY, TraceOptions())
     third = publish(VM_SITES, AUGUST, IN_HOUSE, ["machine"])
     assert len(first) == 6
-    assert [name for name in first if first[name] != second[name]] == [n for n in first if "vm_east" in n]
+    assert all((first[name] != second[name]) == ("vm_east" in name) for name in first)
     assert third.items() > second.items() and len(third) == 7
 
     described = expected_rows(odd_dir, "publish_site_traces")
@@ -172,12 +187,15 @@ def test_a_release_replaces_only_its_own_sites_and_date(spark, odd_dir, tmp_path
     for name in first:
         site, _, kind = (part.partition("=")[2] for part in name.split("/"))
         (entry,) = part_texts(base / release.RUN_LOG / name)
-        assert json.loads(entry)["row_count"] == sum(r[4] for r in described if r[:2] == (site, kind))
+        assert json.loads(entry)["row_count"] == sum(
+            r[4] for r in described if r[:2] == (site, kind)
+        )
 
     # One random salt served both traces of the second run.
     folder = f"{base}/site=vm_east/run_date={JULY}/trace_type="
     instances = read_instance_traces(spark, folder + "instance").where("host != ''")
-    assert instances.join(read_machine_traces(spark, folder + "machine"), "host", "left_anti").isEmpty()
+    machines = read_machine_traces(spark, folder + "machine")
+    assert instances.join(machines, "host", "left_anti").isEmpty()
 
 
 def test_a_failed_write_leaves_the_earlier_trace(spark, tmp_path):
@@ -187,7 +205,9 @@ def test_a_failed_write_leaves_the_earlier_trace(spark, tmp_path):
     before = part_texts(tmp_path)
     failing = F.when(F.col("id") == 49, F.raise_error("stopped")).otherwise("x")
     with pytest.raises(Exception, match="stopped"):
-        write_records(Records(rows, failing, ["id"], "ID"), str(tmp_path), folders, keep_others=True)
+        write_records(
+            Records(rows, failing, ["id"], "ID"), str(tmp_path), folders, keep_others=True
+        )
     assert part_texts(tmp_path) == before
 
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import Row
 
 from tests import brute_force
 from tests.support import assert_same_rows, duck, expected_rows, table_rows, write_tables
 from tracekiln.catalog import equivalent_sql, named_queries
+from tracekiln.operators.sizing import SMALL_INPUT_SETTING
 from tracekiln.quality.logs import AUDIT_TABLES
 from tracekiln.quality.queries import PREVIOUS_RELEASE
 
@@ -23,48 +27,93 @@ FROM_DUMPS = {
     "dump_hypervisor_snapshots": brute_force.hypervisor_snapshots,
     "dump_baremetal_snapshots": brute_force.baremetal_snapshots,
     "dump_vanished_hosts": brute_force.vanished_hosts,
+    "dump_hypervisor_candidates": brute_force.hypervisor_candidates,
+    "dump_baremetal_candidates": brute_force.baremetal_candidates,
     "machine_trace_vm_dumps": brute_force.hypervisor_trace,
     "machine_trace_baremetal_dumps": brute_force.baremetal_trace,
 }
 
 
+EXPORTS = [name for name in QUERIES if name.endswith("_export")]
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir, odd_dir):
+    """The queries of the selected tests. They run side by side, as each leaves most cores idle."""
+    large = spark.newSession()
+    large.conf.set(SMALL_INPUT_SETTING, "0")
+    inputs = {"supplied": (spark, data_dir), "odd": (large, odd_dir)}
+
+    def run(name: str, tables: str) -> tuple[str, list[Row]]:
+        session, folder = inputs[tables]
+        return folder, QUERIES[name](session, folder).collect()
+
+    tests = (item for item in request.session.items if "result" in item.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["result"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(params=["supplied", "odd"])
+def result(request, running, name) -> tuple[str, list[Row]]:
+    """A folder and the query's rows: for the supplied tables, and for the odd cloud as if large."""
+    return running[name, request.param].result()
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql(spark, any_dir, name):
-    result, expected = QUERIES[name](spark, any_dir), duck(any_dir).execute(SQL[name])
-    assert result.columns == [column[0] for column in expected.description]
-    rows = expected.fetchall()
-    assert rows
-    assert_same_rows(result, rows)
+def test_query_equals_its_sql(name, result):
+    folder, rows = result
+    expected = duck(folder).sql(SQL[name])
+    assert list(rows[0].asDict()) == expected.columns
+    assert_same_rows(rows, expected.fetchall())
 
 
 @pytest.mark.parametrize("name", FROM_DUMPS)
-def test_dump_query_equals_brute_force(spark, any_dir, name):
-    expected = list(FROM_DUMPS[name](brute_force.read_dumps(table_rows(any_dir, "dump_files"))))
-    assert expected
-    assert_same_rows(QUERIES[name](spark, any_dir), expected)
+def test_dump_query_equals_brute_force(name, result):
+    folder, rows = result
+    assert rows
+    assert_same_rows(
+        rows, FROM_DUMPS[name](brute_force.read_dumps(table_rows(folder, "dump_files")))
+    )
 
 
-@pytest.mark.parametrize("file_format", ["csv", "jsonl"])
-@pytest.mark.parametrize("trace", ["instance", "machine"])
-def test_export_equals_what_python_writes(spark, any_dir, trace, file_format):
+@pytest.mark.parametrize("name", EXPORTS)
+def test_export_equals_what_python_writes(name, result):
+    folder, rows = result
+    trace, _, file_format, _ = name.split("_")
     line = brute_force.instance_line if trace == "instance" else brute_force.machine_line
-    rows = [("vm_east", *row) for row in expected_rows(any_dir, f"{trace}_trace_vm")]
-    rows += expected_rows(any_dir, f"{trace}_trace_baremetal")
+    typed = [("vm_east", *row) for row in expected_rows(folder, f"{trace}_trace_vm")]
+    typed += expected_rows(folder, f"{trace}_trace_baremetal")
     assert_same_rows(
-        QUERIES[f"{trace}_trace_{file_format}_export"](spark, any_dir),
-        [(site, line(row, file_format, site != "vm_east")) for site, *row in rows],
+        rows, [(site, line(row, file_format, site != "vm_east")) for site, *row in typed]
+    )
+
+
+@pytest.mark.parametrize("name", ["dump_audit_reconciliation"])
+def test_dumps_are_compared_with_the_log_of_their_time(name, result):
+    folder, rows = result
+    logged = sorted(expected_rows(folder, "node_service_asof"), key=lambda row: (row[4], row[0]))
+    recorded = brute_force.hypervisor_snapshots(
+        brute_force.read_dumps(table_rows(folder, "dump_files"))
     )
+    counts = defaultdict(lambda: [0, 0, 0, 0])
+    for dump, host, size in {(row[:3], row[6], row[11:14]) for row in recorded if not row[10]}:
+        known = [row for row in logged if row[1] == host and row[4] <= dump[2]]
+        counts[dump][3 if not known else 2 if known[-1][5] else int(known[-1][6:9] != size)] += 1
+    assert_same_rows(rows, [(*dump, *numbers) for dump, numbers in counts.items()])
 
 
-def test_release_diff_equals_two_traces_compared(spark, any_dir, tmp_path):
-    logs = {name: table_rows(any_dir, name) for name in AUDIT_TABLES}
+@pytest.mark.parametrize("name", ["machine_trace_release_diff"])
+def test_release_diff_equals_two_traces_compared(name, result, tmp_path):
+    folder, found = result
     then = {
-        name: [row for row in rows if row["audit_changed_at"] < PREVIOUS_RELEASE]
-        for name, rows in logs.items()
+        log: [row for row in table_rows(folder, log) if row["audit_changed_at"] < PREVIOUS_RELEASE]
+        for log in AUDIT_TABLES
     }
     old, new = (
-        {row[:3]: row[4:] for row in expected_rows(folder, "machine_trace_vm")}
-        for folder in (write_tables(tmp_path, **then), any_dir)
+        {row[:3]: row[4:] for row in expected_rows(tables, "machine_trace_vm")}
+        for tables in (write_tables(tmp_path, **then), folder)
     )
     expected = []
     for key in old.keys() | new.keys():
@@ -72,7 +121,7 @@ def test_release_diff_equals_two_traces_compared(spark, any_dir, tmp_path):
             change = "added" if key not in old else "removed" if key not in new else "changed"
             pairs = zip(old.get(key, [None] * 4), new.get(key, [None] * 4), strict=True)
             expected.append((*key, change, *(value for pair in pairs for value in pair)))
-    assert_same_rows(QUERIES["machine_trace_release_diff"](spark, any_dir), expected)
+    assert_same_rows(found, expected)
 
 
 def test_random_salt_keeps_equalities_and_links_to_no_other_run(spark, odd_dir):

@@ -51,7 +51,8 @@ def test_folds_and_neighbours(spark, any_size):
             folds = sum(before), max(before, default=None), (before or [None])[-1], place
             expected.append((*row, *folds, known[0], sum(known), ids[place], ids[place + 2]))
 
-    result = OrderedGroups.by_time(spark.createDataFrame(rows, READINGS), ["key"], "time", "id").running(
+    history = OrderedGroups.by_time(spark.createDataFrame(rows, READINGS), ["key"], "time", "id")
+    result = history.running(
         total=ordered.sum_before("value"),
         most=ordered.max_before("value"),
         last=ordered.last_before("value"),
@@ -75,7 +76,9 @@ def test_asof_join(spark, any_size, or_first):
     frames = (spark.createDataFrame(rows, READINGS) for rows in (left, right))
     values = {"seen": F.struct("id", "value")}
     joined = asof_join(*frames, ["key"], "time", "time", "id", values, or_first)
-    assert_same_rows(joined.select("*", "seen.*").drop("seen"), [(*r, *answer(*r[:2])) for r in left])
+    assert_same_rows(
+        joined.select("*", "seen.*").drop("seen"), [(*r, *answer(*r[:2])) for r in left]
+    )
 
 
 def test_runs(spark, any_size):
@@ -106,7 +109,13 @@ def test_a_handover_makes_no_peak(spark):
     frame = spark.createDataFrame(spans, "start timestamp_ntz, end timestamp_ntz, size long")
     assert_same_rows(
         concurrency(frame, [], "start", "end", size="size").rows(),
-        [(at(0), 1, 1, 4), (at(2), 1, 1, 4), (at(2.5), 1, 2, 5), (at(3), 0, 1, 1), (at(5), 1, 1, 1)],
+        [
+            (at(0), 1, 1, 4),
+            (at(2), 1, 1, 4),
+            (at(2.5), 1, 2, 5),
+            (at(3), 0, 1, 1),
+            (at(5), 1, 1, 1),
+        ],
     )
 
 
@@ -120,7 +129,12 @@ def test_quantiles(spark, any_size):
     assert_same_rows(
         ranks.groupBy("size").agg(*figures),
         [
-            (n, sorted(xs)[math.ceil(90 * n / 100) - 1], statistics.median(xs), statistics.pstdev(xs))
+            (
+                n,
+                sorted(xs)[math.ceil(90 * n / 100) - 1],
+                statistics.median(xs),
+                statistics.pstdev(xs),
+            )
             for n, xs in samples.items()
         ],
     )
@@ -129,8 +143,12 @@ def test_quantiles(spark, any_size):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_one(spark, as_if_large, how):
     facts = spark.createDataFrame(readings(7), READINGS)
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, x long")
-    salted = salted_join(facts, lookup, ["key"], "id", keep_unmatched=how == "left", rows_per_salt=7)
+    lookup = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, x long"
+    )
+    salted = salted_join(
+        facts, lookup, ["key"], "id", keep_unmatched=how == "left", rows_per_salt=7
+    )
     assert_same_rows(salted, facts.join(lookup, "key", how).collect())
 
 
@@ -193,7 +211,8 @@ def test_life_cycle_equals_a_loop_on_every_short_history(spark, any_size):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1050)] * 2 + [(-1, -1)]
+    chain, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1001, 1050)]
+    links = [*chain, *star, *star, (-1, -1)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
     extents = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_same_rows(extents.drop("component"), [(0, 300, 301), (1000, 1049, 50), (-1, -1, 1)])

@@ -77,7 +77,9 @@ def test_instance_trace_parses_each_log_once_with_filters_in_the_scan(spark, dat
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
 
-def test_hypervisor_candidates_need_no_join_and_no_window_over_a_whole_host(spark, data_dir, as_if_large):
+def test_hypervisor_candidates_need_no_join_and_no_window_over_a_whole_host(
+    spark, data_dir, as_if_large
+):
     plan = final_plan(hypervisors.candidates(*Cloud(spark, data_dir).hypervisor_states()))
     assert plan.count("FileScan") == plan.count("from_json") == 2
     assert not re.search(r"Join|SinglePartition|hashpartitioning\(host#\d+, site#\d+, \d+\)", plan)

@@ -60,8 +60,12 @@ def export_per_site(data_dir: str, folder: Path) -> str:
 def test_per_site_exports_give_the_same_traces(spark, odd_dir, tmp_path):
     cloud = Cloud(spark, export_per_site(odd_dir, tmp_path))
     assert_same_rows(cloud.instance_trace(), expected_rows(odd_dir, "site_instance_traces"))
-    assert_same_rows(cloud.machine_trace(VM).drop("site"), expected_rows(odd_dir, "machine_trace_vm"))
-    assert_same_rows(cloud.machine_trace(BAREMETAL), expected_rows(odd_dir, "machine_trace_baremetal"))
+    assert_same_rows(
+        cloud.machine_trace(VM).drop("site"), expected_rows(odd_dir, "machine_trace_vm")
+    )
+    assert_same_rows(
+        cloud.machine_trace(BAREMETAL), expected_rows(odd_dir, "machine_trace_baremetal")
+    )
     with pytest.raises(FileNotFoundError, match="nowhere/openstack_audit.audit_nova_services"):
         audit.AuditFolder(spark, cloud.folder, ["vm_east", "nowhere"]).raw(audit.SERVICES)
 
@@ -99,8 +103,11 @@ def test_real_backup_folders(spark, odd_dir, tmp_path):
 
 def test_dump_rows_are_stored_by_each_dumps_own_columns(spark, odd_dir, tmp_path):
     loads.extract_dump_tables(Cloud(spark, odd_dir).dump_files(), tmp_path, Quarantine(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "dump_rows.parquet/database_name=nova/table_name=services"))
-    assert {(row.backup_dir, row.snapshot_seq, row.row_position): row.fields for row in stored.collect()} == {
+    stored = spark.read.parquet(
+        str(tmp_path / "dump_rows.parquet/database_name=nova/table_name=services")
+    )
+    found = {(r.backup_dir, r.snapshot_seq, r.row_position): r.fields for r in stored.collect()}
+    assert found == {
         (dump.folder, dump.number, place): {k: v if v is None else str(v) for k, v in row.items()}
         for dump in brute_force.read_dumps(table_rows(odd_dir, "dump_files"))
         if dump.number
@@ -111,13 +118,18 @@ def test_dump_rows_are_stored_by_each_dumps_own_columns(spark, odd_dir, tmp_path
 def test_a_file_that_cannot_be_opened_fails_the_task(tmp_path):
     gone = {"backup_dir": "a", "file_name": "gone.sql", "folder_uri": tmp_path.as_uri()}
     with pytest.raises(FileNotFoundError):
-        list(dump_reader.read_dumps([pa.RecordBatch.from_pylist([gone], dump_reader.LISTING)], None))
+        list(
+            dump_reader.read_dumps([pa.RecordBatch.from_pylist([gone], dump_reader.LISTING)], None)
+        )
 
 
 def test_database_is_copied_exactly_however_it_is_divided(spark, odd_dir, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-    sparse = [table.withColumn("id", (table.id - 5) * 2**33) for table in read_cell_extract(spark, odd_dir)]
+    sparse = [
+        table.withColumn("id", (table.id - 5) * 2**33)
+        for table in read_cell_extract(spark, odd_dir)
+    ]
     for table, name in zip(sparse, DATABASE_TABLES.values(), strict=True):
         for cell in CELLS:
             table.where(table.cell == cell).drop("cell").write.jdbc(url, f'"{cell}"."{name}"')
@@ -134,7 +146,9 @@ def test_database_is_copied_exactly_however_it_is_divided(spark, odd_dir, tmp_pa
 
 def test_layouts_in_one_folder_are_told_apart_by_their_header(spark, tmp_path):
     properties = "\"{'memory_mb': 512, 'root_gb': None, 'vcpus': 1}\""
-    (tmp_path / "new one.csv").write_text(f"{PACKED_HEADER}\r\n{CELLS_BEFORE_SIZE},{properties}\r\n")
+    (tmp_path / "new one.csv").write_text(
+        f"{PACKED_HEADER}\r\n{CELLS_BEFORE_SIZE},{properties}\r\n"
+    )
     (tmp_path / "old.csv").write_text(f"{FLAT_HEADER}\n{CELLS_BEFORE_SIZE},1,512.0,None\n")
     row = ("i", None, None, None, at(0), 1.5, None, "", "n", "u", "p", "h", 512, None, 1)
     assert_same_rows(read_instance_traces(spark, str(tmp_path)), [("csv", *row), ("flat", *row)])
@@ -143,7 +157,9 @@ def test_layouts_in_one_folder_are_told_apart_by_their_header(spark, tmp_path):
 
 def test_unknown_headers_are_rejected(spark, tmp_path):
     (tmp_path / "part-0").write_text(f"{FLAT_HEADER}\n{CELLS_BEFORE_SIZE},1,2,3\n")
-    (tmp_path / "part-1").write_text(f"{FLAT_HEADER.replace('EVENT', 'STEP')}\n{CELLS_BEFORE_SIZE},1,2,3\n")
+    (tmp_path / "part-1").write_text(
+        f"{FLAT_HEADER.replace('EVENT', 'STEP')}\n{CELLS_BEFORE_SIZE},1,2,3\n"
+    )
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_instance_traces(spark, str(tmp_path)).collect()
     with pytest.raises(ValueError, match="unknown header"):

@@ -51,5 +51,7 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_workspace_end
     with temporary_workspace(spark):
         passing = [file_of(rows) for rows in materialize_all([spark.range(3), spark.range(4)])]
         assert all(file.exists() for file in passing)
-    assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in [lasting, *passing])
+    assert all(
+        file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in [lasting, *passing]
+    )
     assert lasting.exists() and not any(file.exists() for file in passing)

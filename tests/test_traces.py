@@ -48,7 +48,8 @@ def test_owner_filter_comes_before_the_choice_of_the_first_insert(spark, tmp_pat
 
 def test_period_is_inclusive_and_bounds_only_the_action(spark, tmp_path):
     options = replace(PLAIN, start=at(1), end=at(5))
-    trace = Cloud(spark, write_tables(tmp_path, **instance_logs()), options=options).instance_trace()
+    folder = write_tables(tmp_path, **instance_logs())
+    trace = Cloud(spark, folder, options=options).instance_trace()
     assert_same_rows(trace.select("event", "host", "event_duration"), [("late", "e", 3600.0)])
 
 
@@ -60,9 +61,15 @@ def test_on_bare_metal_the_node_is_the_host(spark, tmp_path):
 def test_hypervisor_trace_and_its_fuller_variant(spark, tmp_path):
     nodes = [audit_row(t, t, host="h", created_at=at(1), vcpus=n) for t, n in [(1, 48), (5, 40)]]
     switches = [(1, 0), (3, 1), (4, 0), (6, 1)]
-    services = [audit_row(t, t, host="h", binary="nova-compute", disabled=off) for t, off in switches]
+    services = [
+        audit_row(t, t, host="h", binary="nova-compute", disabled=off) for t, off in switches
+    ]
     folder = write_tables(tmp_path, audit_compute_nodes=nodes, audit_services=services)
-    cloud, columns = Cloud(spark, folder, options=PLAIN), ("event", "event_time_sec", "vcpu_capability")
+    cloud, columns = Cloud(spark, folder, options=PLAIN), (
+        "event",
+        "event_time_sec",
+        "vcpu_capability",
+    )
 
     assert_same_rows(
         cloud.machine_trace(VM).select(*columns),
@@ -87,7 +94,9 @@ def test_bare_metal_trace_with_own_properties_and_no_rack(spark, tmp_path):
         return audit_row(hour, hour, site="metal_north", source_table=table, **payload)
 
     def value(hour, name, text):
-        return row(hour, "capabilities", computehost_id="c", property_id=name, capability_value=text)
+        return row(
+            hour, "capabilities", computehost_id="c", property_id=name, capability_value=text
+        )
 
     log = [
         row(-1, "properties", id="g", property_name="gpu.model"),
@@ -123,7 +132,13 @@ def test_an_instance_counts_under_its_first_known_flavor_and_halves_round_to_eve
 
 def test_profile_counts_a_repeated_key_by_its_last_value(spark, tmp_path):
     # Payloads made up for this test; the last one is cut off on purpose.
-    payloads = ['{"a": 1, "b": [], "a": "1"}', '{"a": false, "": {}}', '{"a": -0.5}', "{}", '{"a": 1']
+    payloads = [
+        '{"a": 1, "b": [], "a": "1"}',
+        '{"a": false, "": {}}',
+        '{"a": -0.5}',
+        "{}",
+        '{"a": 1',
+    ]
     log = [audit_row(number) | {"data": text} for number, text in enumerate(payloads)]
     raw = read_checked(spark, write_tables(tmp_path, audit_actions=log), ["audit_actions"])
     kinds = [("a", "string"), ("b", "array"), ("a", "boolean"), ("", "object"), ("a", "number")]

@@ -39,7 +39,9 @@ def lifetimes(trace: DataFrame) -> DataFrame:
     marks = (
         steps.select("*", F.explode_outer(terminated).alias("terminated_at"))
         .groupBy(*instance, *traits, "terminated_at")
-        .agg(build.alias("build"), F.count("*").alias("events"), F.count_if(failed()).alias("errors"))
+        .agg(
+            build.alias("build"), F.count("*").alias("events"), F.count_if(failed()).alias("errors")
+        )
         .withColumn("time", F.coalesce("terminated_at", "build.finish_time"))
         .where(present("time"))
     )
@@ -86,7 +88,8 @@ def daily_error_rates(trace: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), F.count_if(failed()).alias("errors"))
     )
     # A partition holds one row per calendar day.
-    week = Window.partitionBy("site", "event").orderBy(F.unix_date("report_date")).rangeBetween(-6, 0)
+    calendar = Window.partitionBy("site", "event").orderBy(F.unix_date("report_date"))
+    week = calendar.rangeBetween(-6, 0)
     return days.select(
         "*",
         (F.col("errors") / F.col("events")).alias("error_rate"),

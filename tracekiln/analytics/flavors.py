@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tracekiln.formats import SIZE
 from tracekiln.functions.columns import present
+from tracekiln.operators.dedupe import first_non_null
 from tracekiln.sources.tables import literal_table
 
 
@@ -41,19 +42,23 @@ def label_flavors(trace: DataFrame, flavors: Sequence[Flavor] = FLAVORS) -> Data
     return trace.join(F.broadcast(known), list(SIZE), "left")
 
 
-def popularity(trace: DataFrame, flavors: Sequence[Flavor] = FLAVORS) -> DataFrame:
-    """Instances per flavor, with shares and ranks, from a computed or a published trace.
-
-    An instance counts under its first standard flavor by start time, and not at all without one.
-    """
-    counts = (
-        label_flavors(trace, flavors)
-        .where(present("flavor", "instance_uuid"))
+def by_instance(trace: DataFrame, flavors: Sequence[Flavor] = FLAVORS) -> DataFrame:
+    """One row per instance, with its first standard flavor by start time, or null without one."""
+    return (
+        label_flavors(trace.where(present("instance_uuid")), flavors)
         .groupBy("instance_uuid")
-        .agg(F.min_by("flavor", F.struct("start_time", "finish_time", "flavor")).alias("flavor"))
-        .groupBy("flavor")
-        .agg(F.count("*").alias("instances"))
+        .agg(
+            first_non_null("flavor", "start_time", "finish_time", "flavor").alias("flavor"),
+            F.min("start_time").alias("first_start"),
+            F.count("*").alias("events"),
+        )
     )
+
+
+def popularity(trace: DataFrame, flavors: Sequence[Flavor] = FLAVORS) -> DataFrame:
+    """Instances per flavor, with shares and ranks, from a computed or a published trace."""
+    labelled = by_instance(trace, flavors).where(present("flavor"))
+    counts = labelled.groupBy("flavor").agg(F.count("*").alias("instances"))
     # One row per flavor is left. Decimals keep halves exact, so that they round to even.
     ranking = Window.orderBy(F.desc("instances"), "flavor")
     everything = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -63,4 +68,4 @@ def popularity(trace: DataFrame, flavors: Sequence[Flavor] = FLAVORS) -> DataFra
         "*",
         F.bround(share, 2).cast("double").alias("share_percent"),
         F.row_number().over(ranking).alias("flavor_rank"),
-    )
+    ).orderBy("flavor_rank")

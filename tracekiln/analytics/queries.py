@@ -27,6 +27,11 @@ def flavor_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return flavors.popularity(Cloud(spark, data_dir).instance_trace(VM))
 
 
+def instance_flavors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traced virtual machine with its standard flavor, if it has one."""
+    return flavors.by_instance(Cloud(spark, data_dir).instance_trace(VM))
+
+
 def trace_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the virtual-machine trace in published order."""
     return events.preview(Cloud(spark, data_dir).instance_trace(VM))

@@ -77,7 +77,9 @@ def migrations(actions: DataFrame, events: DataFrame) -> DataFrame:
     requests = actions.where(present("instance_uuid")).withColumnRenamed("id", "action_id")
     placed = OrderedGroups.by_time(steps.join(requests, _ACTION), _INSTANCE, "finish_time", "id")
     # The first arrival of an instance is no move, but it starts the first stay.
-    arrivals = placed.previous(from_host="host").where(~F.col("host").eqNullSafe(F.col("from_host")))
+    arrivals = placed.previous(from_host="host").where(
+        ~F.col("host").eqNullSafe(F.col("from_host"))
+    )
     return (
         arrivals.running(move_no=count_before(), stayed_since=last_before("finish_time"))
         .where(present("from_host"))

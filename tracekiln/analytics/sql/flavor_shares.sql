@@ -1,15 +1,15 @@
 -- The flavor report of each source of the virtual-machine trace.
--- Uses: instance_traces
-WITH flavors (flavor, vcpus, memory_mb, root_gb) AS (
-    VALUES
-        ('m1.tiny', 1, 512, 1), ('m1.small', 1, 2048, 20), ('m1.medium', 2, 4096, 40),
-        ('storage.medium', 1, 4096, 2048), ('m1.large', 4, 8192, 80), ('m1.xlarge', 8, 16384, 160),
-        ('m1.xxlarge', 8, 32768, 160), ('m1.xxxlarge', 16, 32768, 160)
+-- Uses: instance_traces, standard_flavors
+WITH firsts AS (
+    SELECT source, first(flavor ORDER BY start_time NULLS FIRST, finish_time, flavor) AS flavor
+    FROM (SELECT source, trace.* FROM instance_traces WHERE coalesce(site, 'vm_east') = 'vm_east')
+    JOIN standard_flavors USING (vcpus, memory_mb, root_gb)
+    GROUP BY source, instance_uuid
 )
 SELECT
-    source, flavor, count(DISTINCT instance_uuid) AS instances,
-    round_even(10000 * instances / sum(instances) OVER (PARTITION BY source), 0) / 100 AS share_percent,
-    row_number() OVER (PARTITION BY source ORDER BY instances DESC, flavor)::INT AS flavor_rank
-FROM (SELECT source, trace.* FROM instance_traces WHERE coalesce(site, 'vm_east') = 'vm_east')
-JOIN flavors USING (vcpus, memory_mb, root_gb)
+    source, flavor, count(*) AS instances,
+    round_even(10000 * instances / sum(instances) OVER report, 0) / 100 AS share_percent,
+    row_number() OVER (report ORDER BY instances DESC, flavor)::INT AS flavor_rank
+FROM firsts
 GROUP BY source, flavor
+WINDOW report AS (PARTITION BY source)

@@ -32,7 +32,9 @@ def build_parser() -> ArgumentParser:
 
     publishing = (_output, _quarantine, _sites, _trace_options)
     instances = command(commands.instance_trace, _input, _format, _connection, *publishing)
-    instances.add_argument("--source", choices=("audit", "cells", "database", "api"), default="audit")
+    instances.add_argument(
+        "--source", choices=("audit", "cells", "database", "api"), default="audit"
+    )
 
     machines = command(commands.machine_trace, _inputs, _format, *publishing)
     machines.add_argument("--source", choices=("audit", "backups", "backup-table"), default="audit")
@@ -61,7 +63,9 @@ def build_parser() -> ArgumentParser:
     command(commands.validate, _input, _output, _quarantine)
 
     flavors = command(commands.flavors, _input)
-    flavors.add_argument("--flavor", nargs=4, action="append", metavar=("NAME", "VCPUS", "MB", "GB"))
+    flavors.add_argument(
+        "--flavor", nargs=4, action="append", metavar=("NAME", "VCPUS", "MB", "GB")
+    )
 
     query = command(commands.query, _input)
     query.add_argument("name", help="one of those that list-queries shows")
@@ -76,7 +80,9 @@ def _input(parser: ArgumentParser) -> None:
 
 
 def _inputs(parser: ArgumentParser) -> None:
-    parser.add_argument("--input", required=True, nargs="+", help="a data folder, or backup folders")
+    parser.add_argument(
+        "--input", required=True, nargs="+", help="a data folder, or backup folders"
+    )
 
 
 def _output(parser: ArgumentParser) -> None:
@@ -103,7 +109,9 @@ def _connection(parser: ArgumentParser) -> None:
 
 def _sites(parser: ArgumentParser) -> None:
     parser.add_argument("--sites", nargs="+", default=[], metavar="NAME[=TYPE]")
-    parser.add_argument("--instance-type", choices=INSTANCE_TYPES, default=VM, help="the default TYPE")
+    parser.add_argument(
+        "--instance-type", choices=INSTANCE_TYPES, default=VM, help="the default TYPE"
+    )
 
 
 def _trace_options(parser: ArgumentParser) -> None:

@@ -29,7 +29,7 @@ from tracekiln.sources.cells import CellDatabase, read_cell_extract
 from tracekiln.sources.published import read_instance_traces
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.store import Store
-from tracekiln.streaming import monitors, sessions, traces
+from tracekiln.streaming import alerts, launches, rates, sessions, traces
 from tracekiln.streaming.runner import Landing
 
 TRACE_STREAMS = {
@@ -37,9 +37,9 @@ TRACE_STREAMS = {
     "machine-trace": traces.start_machine_trace,
 }
 MONITORS = {
-    "hourly-rates": monitors.start_hourly_rates,
-    "unfinished-events": monitors.start_unfinished_alerts,
-    "launch-latency": monitors.start_launch_latency,
+    "hourly-rates": rates.start_hourly_rates,
+    "unfinished-events": alerts.start_unfinished_alerts,
+    "launch-latency": launches.start_launch_latency,
     "user-sessions": sessions.start_user_sessions,
 }
 _ROWS_SHOWN = 50
@@ -65,12 +65,12 @@ def machine_trace(spark: SparkSession, args: Namespace) -> None:
     output, options = _output(args), _options(args)
     if args.source == "audit":
         machine_jobs.publish_from_audit(spark, _one_folder(args), _sites(args), output, options)
-        return
-    if args.source == "backups":
-        files = files_in_folders(spark, args.input)
+    elif args.source == "backups":
+        files, several = files_in_folders(spark, args.input), len(args.input) > 1
+        machine_jobs.publish_from_backups(files, args.instance_type, output, options, several)
     else:
         files = files_in_table(spark, _one_folder(args))
-    machine_jobs.publish_from_backups(files, args.instance_type, output, options)
+        machine_jobs.publish_from_backups(files, args.instance_type, output, options)
 
 
 def release(spark: SparkSession, args: Namespace) -> None:
@@ -84,13 +84,15 @@ def update(spark: SparkSession, args: Namespace) -> None:
     store = Store(spark, args.store)
     if args.job == "instance-trace":
         delivery = (read_table(spark, _one_folder(args), log.table) for log in TRACE_LOGS)
-        IncrementalInstanceTrace(store, _sites(args), _options(args)).apply(args.delivery, *delivery)
+        job = IncrementalInstanceTrace(store, _sites(args), _options(args))
+        job.apply(args.delivery, *delivery)
     elif args.job == "instance-state":
         changes = read_table(spark, _one_folder(args), "audit_instances")
         InstanceStateTable(store).apply(args.delivery, changes)
     else:
         files = files_in_folders(spark, args.input)
-        IncrementalBackupTrace(store, args.instance_type, _options(args)).apply(args.delivery, files)
+        job = IncrementalBackupTrace(store, args.instance_type, _options(args))
+        job.apply(args.delivery, files)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -7,14 +7,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracekiln.functions.masking import Masker
+from tracekiln.functions.masking import Masker, mask_fields
 from tracekiln.operators.joins import union_all
 from tracekiln.options import BAREMETAL, VM, Sites, TraceOptions, sites_of_type
-from tracekiln.plans import hypervisors, instances
-from tracekiln.plans.fleet import MACHINE_LOGS, audit_machine_trace
-from tracekiln.plans.machines import EVENT_KEY
-from tracekiln.sources.audit import AuditFolder, Log
-from tracekiln.sources.backups import files_in_table, named_like
+from tracekiln.plans import hypervisors, instances, snapshots
+from tracekiln.plans.fleet import MACHINE_LOGS, audit_candidates, audit_machine_trace
+from tracekiln.plans.machines import EVENT_KEY, life_cycles
+from tracekiln.sources.audit import COMPUTE_NODES, SERVICES, AuditFolder, Log
+from tracekiln.sources.backups import Backups, files_in_table, named_like, unpack
 from tracekiln.sources.cells import CellTables, read_cell_extract
 from tracekiln.sources.tables import read_table
 
@@ -60,12 +60,27 @@ class Cloud:
         logs = self.logs(MACHINE_LOGS[instance_type], instance_type)
         return audit_machine_trace(logs, instance_type, self.options)
 
+    def machine_candidates(self, instance_type: str) -> DataFrame:
+        """The candidate events from which those traces are refined."""
+        logs = self.logs(MACHINE_LOGS[instance_type], instance_type)
+        return audit_candidates(logs, instance_type, self.options)
+
     def machine_events(self) -> DataFrame:
         """The machine traces of all sites, without the properties in which they differ."""
-        kinds = sorted(set(self.sites.values()))
-        return union_all(self.machine_trace(kind).select("site", *EVENT_KEY) for kind in kinds)
+        events = union_all(
+            life_cycles(self.machine_candidates(kind), "site", rack=None).select("site", *EVENT_KEY)
+            for kind in sorted(set(self.sites.values()))
+        )
+        return mask_fields(events, ["host"], self.options.masker)
+
+    def node_states(self) -> DataFrame:
+        """The states of the hypervisors' compute nodes."""
+        return hypervisors.node_states(*self.logs([COMPUTE_NODES], VM), self.options)
 
     def hypervisor_states(self) -> tuple[DataFrame, DataFrame]:
         """The states of compute nodes and of their services."""
-        nodes, services = self.logs(hypervisors.LOGS, VM)
-        return hypervisors.node_states(nodes, self.options), hypervisors.service_states(services)
+        return self.node_states(), hypervisors.service_states(*self.logs([SERVICES], VM))
+
+    def backups(self, instance_type: str) -> Backups:
+        """The dumps, unpacked as far as the machine trace of that instance type needs."""
+        return unpack(self.dump_files(), snapshots.tables_needed(instance_type, self.options))

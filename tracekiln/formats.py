@@ -32,6 +32,8 @@ MACHINE_HEADER = {
     "host": "HOST_NAME (PHYSICAL)",
     "event": "EVENT",
 }
+# Stands first where the files hold the traces of several backup folders.
+FOLDER_HEADER = {"backup_dir": "BACKUP_DIR"}
 # The properties of a virtual machine and of a hypervisor, in published order.
 SIZE = ("memory_mb", "root_gb", "vcpus")
 CAPACITIES = ("vcpu_capability", "memory_capability_mb", "disk_capability_gb")
@@ -39,6 +41,8 @@ CAPACITIES = ("vcpu_capability", "memory_capability_mb", "disk_capability_gb")
 FLAT_SIZE_HEADER = {"vcpus": "VCPUS", "memory_mb": "MEMORY_MB", "root_gb": "DISK_GB"}
 
 INSTANCE_COLUMNS = (*INSTANCE_HEADER, *SIZE)
+TIME_COLUMNS = ("start_time", "finish_time", "event_time")
+SECONDS_COLUMNS = ("start_sec", "finish_sec", "event_duration", "event_time_sec")
 # The order of published records: ascending, nulls first.
 INSTANCE_ORDER = ("start_time", "finish_time", "instance_uuid", "event", "result", "host")
 MACHINE_ORDER = ("host", "event_time", "event")

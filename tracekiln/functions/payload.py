@@ -46,7 +46,7 @@ def payload_of(parsed: Column) -> Column:
 
 
 def payload_type(fields: Mapping[str, Kind]) -> str:
-    """The type to parse `fields` with. It takes any JSON value, so one bad field spoils no other."""
+    """A type for `fields` that takes any JSON value, so that one bad field spoils no other."""
     members = (
         f"`{name}`: {'variant' if kind is FLAG else 'string'}" for name, kind in fields.items()
     )

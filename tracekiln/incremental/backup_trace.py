@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tracekiln.functions.columns import present
+from tracekiln.functions.masking import redact_salts
+from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.options import TraceOptions
 from tracekiln.plans import snapshots
 from tracekiln.plans.machines import EVENT_KEY
@@ -26,6 +28,7 @@ class IncrementalBackupTrace:
 
     def __init__(self, store: Store, instance_type: str, options: TraceOptions) -> None:
         store.pin(options.fingerprint({"*": instance_type}))
+        redact_salts(store.spark)
         self._store, self._instance_type, self._options = store, instance_type, options
 
     def trace(self) -> DataFrame:
@@ -46,7 +49,7 @@ class IncrementalBackupTrace:
         extracts = unpack(unseen, snapshots.tables_needed(kind, options)).records
         new_files = extracts.where(present("readable")).select(*DUMP, "modified_at", "readable")
 
-        folders = new_files.select("backup_dir").distinct()
+        folders = materialize_if_large(new_files.select("backup_dir").distinct())
         earlier = store.read(EXTRACTS, like=extracts, matching=folders)
         revised = snapshots.backup_trace(Backups(extracts.unionByName(earlier)), kind, options)
         stored = store.read(TRACE, like=revised, matching=folders)

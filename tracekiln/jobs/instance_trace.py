@@ -72,8 +72,12 @@ def extract(
     logs: list[DataFrame], sites: Sites, quarantine: Quarantine, options: TraceOptions
 ) -> InstanceTrace:
     """Set unreadable payloads aside, compute the trace and report what became of the events."""
-    matched = instances.match_events(*quarantine.screen(logs, "instance_payloads"), sites, options)
-    events = materialize(instances.trace_columns(matched, options, "site"))
+
+    def build(*readable: DataFrame) -> DataFrame:
+        matched = instances.match_events(*readable, sites, options)
+        return materialize(instances.trace_columns(matched, options, "site"))
+
+    events = quarantine.screen(logs, "instance_payloads", build)
     counts = instances.count_events(events).collect()
     for site in counts:
         LOG.info("extracted events: %s", site.asDict())

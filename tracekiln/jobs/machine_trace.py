@@ -44,11 +44,18 @@ def publish_from_audit(
 
 
 def publish_from_backups(
-    files: DataFrame, instance_type: str, output: Output, options: TraceOptions
+    files: DataFrame,
+    instance_type: str,
+    output: Output,
+    options: TraceOptions,
+    name_folders: bool = True,
 ) -> MachineTrace:
-    """Publish one trace per backup folder, from `files_in_folders` or `files_in_table`.
+    """Publish the trace of each backup folder, from `files_in_folders` or `files_in_table`.
 
-    Dumps that are damaged or lack the tables are skipped, and listed in the quarantine.
+    A large cloud has far too many folders to give each its own files, so the traces follow one
+    another and each record starts with its BACKUP_DIR. For a single folder, turn `name_folders`
+    off to get the usual columns. Dumps that are damaged or lack the tables are skipped, and are
+    listed in the quarantine.
     """
     quarantine = output.prepare(files.sparkSession)
     tables = snapshots.tables_needed(instance_type, options)
@@ -58,8 +65,10 @@ def publish_from_backups(
         lambda: materialize(snapshots.backup_trace(backups, instance_type, options)),
         lambda: quarantine.set_aside(skipped, "skipped_dumps"),
     )
-    trace, folders = MachineTrace({instance_type: rows}, options), rows.select("backup_dir")
-    write_records(trace.records(output.file_format), output.path(MACHINE), folders.distinct())
+    trace = MachineTrace(
+        {instance_type: rows if name_folders else rows.drop("backup_dir")}, options
+    )
+    write_records(trace.records(output.file_format), output.path(MACHINE))
     return trace
 
 
@@ -77,9 +86,12 @@ def extract(
 ) -> MachineTrace:
     """Compute the trace of each site, setting unreadable payloads aside."""
 
-    def build(instance_type: str) -> tuple[str, DataFrame]:
-        readable = quarantine.screen(logs[instance_type], f"{instance_type}_machine_payloads")
-        return instance_type, materialize(audit_machine_trace(readable, instance_type, options))
+    def build(instance_type: str, *readable: DataFrame) -> DataFrame:
+        return materialize(audit_machine_trace(readable, instance_type, options))
 
-    built = side_by_side(*(partial(build, kind) for kind in sorted(set(sites.values()))))
-    return MachineTrace(dict(built), options)
+    kinds = sorted(set(sites.values()))
+    steps = (
+        partial(quarantine.screen, logs[kind], f"{kind}_machine_payloads", partial(build, kind))
+        for kind in kinds
+    )
+    return MachineTrace(dict(zip(kinds, side_by_side(*steps), strict=True)), options)

@@ -12,6 +12,7 @@ from tracekiln.options import INSTANCE_TYPES, Sites, require_choice
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources.tables import literal_table
 from tracekiln.storage.files import Location, join
+from tracekiln.storage.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,11 @@ class Output:
     def __post_init__(self) -> None:
         require_choice(self.file_format, FORMATS, "format")
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, file_format: str = CSV) -> Output:
+        """A destination that lasts until the application ends."""
+        return cls(join(scratch_folder(spark, "traces"), "published"), file_format)
+
     def path(self, trace_type: str) -> str:
         """The subfolder of the instance or the machine trace."""
         return join(self.folder, f"{trace_type}_events")

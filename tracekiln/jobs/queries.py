@@ -20,7 +20,6 @@ from tracekiln.sources import audit
 from tracekiln.sources.api import read_api_responses
 from tracekiln.sources.backups import files_in_table
 from tracekiln.sources.cells import read_cell_extract
-from tracekiln.storage.files import join
 from tracekiln.storage.workspace import scratch_folder
 
 PERIOD = {"start": "2024-02-01T00:00:00", "end": "2024-04-30T23:59:59"}
@@ -56,25 +55,26 @@ def instance_trace_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame
 def instance_trace_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One instance trace from the live tables of all cells."""
     tables = read_cell_extract(spark, data_dir)
-    return instance_trace.publish_from_cells(tables, _output(spark), IN_HOUSE).rows
+    return instance_trace.publish_from_cells(tables, Output.in_scratch(spark), IN_HOUSE).rows
 
 
 def instance_trace_cells_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live-table trace of February to April 2024, under the unsalted mask of old releases."""
     options = TraceOptions(masker=Masker("sha1-raw"), **PERIOD)
     tables = read_cell_extract(spark, data_dir)
-    return instance_trace.publish_from_cells(tables, _output(spark), options).rows
+    return instance_trace.publish_from_cells(tables, Output.in_scratch(spark), options).rows
 
 
 def instance_trace_random_salt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live-table trace under a fresh secret salt, which links to no other release."""
     tables = read_cell_extract(spark, data_dir)
-    return instance_trace.publish_from_cells(tables, _output(spark), TraceOptions()).rows
+    return instance_trace.publish_from_cells(tables, Output.in_scratch(spark), TraceOptions()).rows
 
 
 def instance_trace_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instance trace from saved API responses."""
-    return instance_trace.publish_from_api(spark, data_dir, _output(spark), IN_HOUSE).rows
+    output = Output.in_scratch(spark)
+    return instance_trace.publish_from_api(spark, data_dir, output, IN_HOUSE).rows
 
 
 def instance_trace_merged_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def machine_trace_baremetal_dumps(spark: SparkSession, data_dir: str) -> DataFra
 
 def publish_site_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release both traces of all sites, and describe what the published files hold."""
-    output = _output(spark)
+    output = Output.in_scratch(spark)
     release.publish_release(spark, data_dir, SITES, output, RELEASE_DATE, IN_HOUSE)
     return release.describe_release(spark, output.folder, RELEASE_DATE)
 
@@ -145,8 +145,7 @@ def dump_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the periods in which each hypervisor kept its capacities."""
-    nodes, _ = Cloud(spark, data_dir).hypervisor_states()
-    history = hypervisors.capacity_history(nodes).drop("site")
+    history = hypervisors.capacity_history(Cloud(spark, data_dir).node_states()).drop("site")
     return write_table(history, scratch_folder(spark, "tables"), "host_capacity_history")
 
 
@@ -157,22 +156,18 @@ def _instances(
     file_format: str = CSV,
     options: TraceOptions = IN_HOUSE,
 ) -> instance_trace.InstanceTrace:
-    output = _output(spark, file_format)
+    output = Output.in_scratch(spark, file_format)
     return instance_trace.publish_from_audit(spark, data_dir, sites, output, options)
 
 
 def _machines(
     spark: SparkSession, data_dir: str, sites: Sites, file_format: str = CSV
 ) -> machine_trace.MachineTrace:
-    output = _output(spark, file_format)
+    output = Output.in_scratch(spark, file_format)
     return machine_trace.publish_from_audit(spark, data_dir, sites, output, IN_HOUSE)
 
 
 def _machines_from_backups(spark: SparkSession, data_dir: str, instance_type: str) -> DataFrame:
-    files, output = files_in_table(spark, data_dir), _output(spark)
+    files, output = files_in_table(spark, data_dir), Output.in_scratch(spark)
     trace = machine_trace.publish_from_backups(files, instance_type, output, IN_HOUSE)
     return trace.rows[instance_type]
-
-
-def _output(spark: SparkSession, file_format: str = CSV) -> Output:
-    return Output(join(scratch_folder(spark, "traces"), "published"), file_format)

@@ -79,7 +79,9 @@ def describe_release(spark: SparkSession, base: str, run_date: date) -> DataFram
     )
 
 
-def _publish(records: Records, sites: DataFrame, base: str, run_date: date, trace_type: str) -> None:
+def _publish(
+    records: Records, sites: DataFrame, base: str, run_date: date, trace_type: str
+) -> None:
     labels = {"run_date": F.lit(run_date.isoformat()), "trace_type": F.lit(trace_type)}
     folders = sites.withColumns(labels)
     labelled = replace(records, rows=records.rows.withColumns(labels))

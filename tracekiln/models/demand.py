@@ -11,7 +11,9 @@ from tracekiln.functions.columns import or_zero
 from tracekiln.functions.times import SECONDS_PER_HOUR, hour_start, plus_seconds, timestamp_literal
 
 
-def forecast_launches(instances: DataFrame, since: datetime, start: datetime, hours: int) -> DataFrame:
+def forecast_launches(
+    instances: DataFrame, since: datetime, start: datetime, hours: int
+) -> DataFrame:
     """The `hours` from `start` on, with their true `launches`, a `forecast` and a `baseline`.
 
     Both learn only from the whole hours from `since` up to `start`. The baseline is their mean

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tracekiln.models.features import with_categories
 from tracekiln.operators.ordered import OrderedGroups, sum_before
+from tracekiln.sources.tables import literal_table
 from tracekiln.storage.files import join
 from tracekiln.storage.workspace import materialize
 
@@ -40,13 +41,14 @@ class LaunchFailureModel:
 
     @classmethod
     def train(cls, instances: DataFrame, folder: str) -> LaunchFailureModel:
-        """Learn from counts of equal launches, which takes one scan, and keep the model in `folder`."""
+        """Learn from counts of equal launches, in one scan, and keep the model in `folder`."""
         label = F.col("failed").cast("double").alias("label")
-        counts = with_categories(with_failed(instances), _FEATURES).groupBy(*_FEATURES, label).count()
-        counts = materialize(counts.sortWithinPartitions(*_FEATURES, "label"))
+        seen = with_categories(with_failed(instances), _FEATURES).groupBy(*_FEATURES, label).count()
+        # One launch of either outcome is assumed, so that no probability is exactly 0 or 1.
+        assumed = [("", "", outcome, 1) for outcome in (0.0, 1.0)]
+        prior = literal_table(instances.sparkSession, seen.columns, assumed)
+        counts = materialize(seen.sortWithinPartitions(*_FEATURES, "label")).unionByName(prior)
         (launches,) = counts.agg(F.sum("count")).first()
-        if not launches:
-            raise ValueError("there are no launches to learn from")
         stages = [
             FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS),
             LogisticRegression(
@@ -76,8 +78,9 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     )
     ranked = OrderedGroups.by_number(levels, [], "probability").running(below=sum_before("good"))
     bad, good = F.col("bad"), F.col("good")
+    ranked_right = F.sum(bad * (F.col("below") + good / 2))
     figures = ranked.rows().agg(
-        F.try_divide(F.sum(bad * (F.col("below") + good / 2)), F.sum(bad) * F.sum(good)).alias("auc"),
+        F.try_divide(ranked_right, F.sum(bad) * F.sum(good)).alias("auc"),
         (F.sum(F.col("probability") * (bad + good)) / F.sum(bad + good)).alias("mean_probability"),
         (F.sum(bad) / F.sum(bad + good)).alias("failed_share"),
     )

@@ -24,7 +24,9 @@ FORECAST_START = datetime(2024, 6, 3)
 FORECAST_HOURS = 4 * 7 * 24
 
 
-def launch_failure_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def launch_failure_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The predicted chance of failure of each launch since May 2024, beside what happened."""
     instances, cut = read_table(spark, data_dir, "cell_instances"), timestamp_literal(TRAINING_END)
     training = instances.where(F.col("created_at") < cut)
@@ -38,7 +40,7 @@ def launch_failure_model(spark: SparkSession, data_dir: str, model_dir: str | No
 def instance_lifetime_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The predicted lifetime of each ended instance launched since May 2024, beside the true one."""
+    """The predicted and the true lifetime of each ended instance launched since May 2024."""
     instances, cut = read_table(spark, data_dir, "cell_instances"), timestamp_literal(TRAINING_END)
     training = instances.where(F.col("deleted_at") < cut)
     model = LifetimeModel.train(training, model_dir or scratch_folder(spark, "models"))

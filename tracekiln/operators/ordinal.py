@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import present
 from tracekiln.operators.ordered import OrderedGroups, count_before
+from tracekiln.operators.sizing import is_small
 from tracekiln.storage.workspace import materialize
 
 _INITIALS = 3
@@ -21,7 +22,12 @@ def with_ordinals(rows: DataFrame, scope: Sequence[str], text: str, name: str) -
     in slices that share their initials. Both sides of the join come from a shuffle of their own,
     so adaptive execution broadcasts the positions if they are few and splits a hot value if not.
     """
+    if is_small(rows):
+        ranks = F.dense_rank().over(Window.partitionBy(*scope).orderBy(F.asc_nulls_last(text)))
+        return rows.withColumn(name, F.when(present(text), ranks.cast("long") - 1))
+
     rows = materialize(rows)
     values = rows.select(*scope, text).where(present(text)).distinct()
     ordered = OrderedGroups.of(values, scope, [text], F.substring(text, 1, _INITIALS))
-    return rows.join(ordered.running(**{name: count_before()}).rows(), [*scope, text], "left")
+    numbered = rows.join(ordered.running(**{name: count_before()}).rows(), [*scope, text], "left")
+    return numbered.select(*rows.columns, name)

@@ -1,22 +1,42 @@
-"""Telling input that cannot overload a task from input that may."""
+"""Choosing between the plan for large input and a shorter one for small input.
+
+Splitting hot keys and storing intermediate results cost extra shuffles and jobs, which a
+micro-batch or a small site should not pay for. Both plans give the same rows.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tracekiln.storage.workspace import materialize
+
 SMALL_INPUT_SETTING = "spark.tracekiln.smallInputBytes"
 # As much as Spark by default copies into every task for a broadcast join.
 _SMALL_INPUT_BYTES = 10 << 20
+# Compressed payloads of this size take about as long to parse as a task takes to start.
+_BYTES_PER_TASK = 256 << 10
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that `rows` are computed from is so little that hot keys need no splitting.
-
-    Splitting costs extra shuffles, which a micro-batch or a small site should not pay for. This
-    runs no job: it adds up file sizes, and a source of unknown size counts as large.
-    """
-    budget = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while budget > 0 and sources.hasNext():
-        budget -= int(sources.next().stats().sizeInBytes())
-    return budget > 0
+    """Whether all that `rows` are computed from could be given to one task."""
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES))
+    return _source_bytes(rows) < int(limit)
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """`materialize`, unless computing the rows again is cheaper than storing them."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out a file that is too small for Spark to split, ahead of costly work on each row."""
+    tasks = min(
+        _source_bytes(rows) // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism
+    )
+    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the files behind `rows`, found without a job. Other sources count as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

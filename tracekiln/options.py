@@ -77,7 +77,8 @@ class TraceOptions:
         if self.masker.is_random:
             raise ValueError("a stored trace needs a given salt; a random one ends with this run")
         settings = {**vars(self), "masker": self.masker.fingerprint(), "sites": dict(sites or {})}
-        return hashlib.sha256(json.dumps(settings, sort_keys=True, default=str).encode()).hexdigest()
+        text = json.dumps(settings, sort_keys=True, default=str)
+        return hashlib.sha256(text.encode()).hexdigest()
 
 
 def parse_time(value: datetime | str, what: str = "value") -> datetime:

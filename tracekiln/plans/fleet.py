@@ -18,12 +18,17 @@ def audit_machine_trace(
     logs: Sequence[DataFrame], instance_type: str, options: TraceOptions
 ) -> DataFrame:
     """The machine trace of each site, from the decoded `MACHINE_LOGS` of that instance type."""
-    layout = machine_layout(instance_type, options)
-    if instance_type == VM:
-        nodes, services = logs
-        candidates = hypervisors.candidates(
-            hypervisors.node_states(nodes, options), hypervisors.service_states(services)
-        )
-    else:
-        candidates = baremetal.candidates(*logs, layout)
-    return machine_trace(candidates, "site", layout, options)
+    candidates = audit_candidates(logs, instance_type, options)
+    return machine_trace(candidates, "site", machine_layout(instance_type, options), options)
+
+
+def audit_candidates(
+    logs: Sequence[DataFrame], instance_type: str, options: TraceOptions
+) -> DataFrame:
+    """The candidate events from which that trace is refined."""
+    if instance_type == BAREMETAL:
+        return baremetal.candidates(*logs, machine_layout(instance_type, options))
+    nodes, services = logs
+    return hypervisors.candidates(
+        hypervisors.node_states(nodes, options), hypervisors.service_states(services)
+    )

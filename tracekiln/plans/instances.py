@@ -24,7 +24,9 @@ from tracekiln.vocabulary import ADMIN
 STEP = ("event", "start_time", "finish_time", "result", "host")
 _IDENTIFIERS = ("instance_uuid", "instance_name", "user_id", "project_id")
 
-_INSTANCES = audit.INSTANCES.only("uuid", "hostname", "user_id", "project_id", "host", "node", *SIZE)
+_INSTANCES = audit.INSTANCES.only(
+    "uuid", "hostname", "user_id", "project_id", "host", "node", *SIZE
+)
 # What `audit_trace` and `point_in_time_trace` read, in the order of their arguments.
 TRACE_LOGS = (
     _INSTANCES.of_changes("INSERT"),
@@ -155,7 +157,7 @@ def point_in_time_trace(
     """
     recency = ("audit_changed_at", "audit_id")
     instances, actions, events = (
-        log.where(F.col("audit_event_type").isin("INSERT", "UPDATE") & present("site", key))
+        audit.without_deletes(log).where(present("site", key))
         for log, key in ((instances, "uuid"), (actions, "id"), (events, "id"))
     )
     steps = keep_last(events, ["id", "site"], *recency).where(present("action_id", "finish_time"))
@@ -170,9 +172,9 @@ def point_in_time_trace(
     flagged = instances.withColumn("excluded", _is_owned_by(ADMIN).eqNullSafe(True))
     machine = F.when(is_baremetal(sites), F.col("node"))
     versions = _describe(flagged, options.masker, "site", "excluded", *recency, machine=machine)
-    version = F.struct("excluded", *_IDENTIFIERS, *SIZE, "machine", "instance_host")
+    version = {"then": F.struct("excluded", *_IDENTIFIERS, *SIZE, "machine", "instance_host")}
     matched = asof_join(
-        linked, versions, ["uuid", "site"], "finish_time", *recency, {"then": version}, or_first=True
+        linked, versions, ["uuid", "site"], "finish_time", *recency, version, or_first=True
     )
     kept = matched.select("*", "then.*").where(~F.col("excluded"))
     return to_trace(kept, options, "site", F.col("id").alias("event_id"))
@@ -239,7 +241,9 @@ def _describe(
 
 
 def _action_links(actions: DataFrame, *kept: str) -> DataFrame:
-    return actions.select(*kept, F.col("id").alias("action_id"), F.col("instance_uuid").alias("uuid"))
+    return actions.select(
+        *kept, F.col("id").alias("action_id"), F.col("instance_uuid").alias("uuid")
+    )
 
 
 def _is_owned_by(owner: str) -> Column:

@@ -52,17 +52,26 @@ def compute_services_only(services: DataFrame) -> DataFrame:
     return services.where(F.col("binary") == COMPUTE_BINARY)
 
 
+def life_cycles(candidates: DataFrame, scope: str, rack: str | None) -> DataFrame:
+    """The valid events, unmasked, with a column per property and the `rack_number` in the scope."""
+    events = refine_events(candidates, ["host", scope]).select(scope, *EVENT_KEY, "properties.*")
+    return with_ordinals(events, [scope], rack, "rack_number") if rack else events
+
+
 def machine_trace(
     candidates: DataFrame, scope: str, layout: MachineLayout, options: TraceOptions
 ) -> DataFrame:
-    """The valid life cycle of every host, masked, with racks numbered within each scope."""
-    events = refine_events(candidates, ["host", scope]).select(scope, *EVENT_KEY, "properties.*")
+    """The life cycles with hosts masked, racks replaced by their numbers, and seconds added.
+
+    A time before the epoch has -1 seconds. Bare-metal properties are text, so there the rack's
+    number is too, and an empty rack stays empty.
+    """
+    events = life_cycles(candidates, scope, layout.rack)
     if layout.rack:
-        rack = F.col("_rack_number")
+        number = F.col("rack_number")
         if layout.instance_type != VM:
-            rack = F.when(F.col(layout.rack) == "", "").otherwise(rack.cast("string"))
-        numbered = with_ordinals(events, [scope], layout.rack, "_rack_number")
-        events = numbered.withColumn(layout.rack, rack)
+            number = F.when(F.col(layout.rack) == "", "").otherwise(number.cast("string"))
+        events = events.withColumn(layout.rack, number)
 
     seconds = seconds_between(timestamp_literal(options.epoch), "event_time")
     return events.select(

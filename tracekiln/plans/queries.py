@@ -11,7 +11,6 @@ from tracekiln.options import BAREMETAL, VM
 from tracekiln.plans import baremetal, hypervisors, instances, inventory, snapshots
 from tracekiln.plans.machines import EVENT_KEY, machine_trace
 from tracekiln.sources import audit
-from tracekiln.sources.backups import Backups, unpack
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.workspace import materialize
 
@@ -49,13 +48,13 @@ def node_service_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vm_machine_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate events from which the hypervisor trace is refined."""
-    candidates = hypervisors.candidates(*Cloud(spark, data_dir).hypervisor_states())
+    candidates = Cloud(spark, data_dir).machine_candidates(VM)
     return candidates.select(*EVENT_KEY, "properties.*")
 
 
 def machine_lifecycle_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate event that the hypervisor trace drops, and why."""
-    candidates = hypervisors.candidates(*Cloud(spark, data_dir).hypervisor_states())
+    candidates = Cloud(spark, data_dir).machine_candidates(VM)
     return rejected_events(candidates, hypervisors.HOST).drop("site")
 
 
@@ -87,27 +86,37 @@ def machine_trace_baremetal_full_switches(spark: SparkSession, data_dir: str) ->
 def baremetal_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that each bare-metal property has had, with its period."""
     logs = audit.AuditFolder(spark, data_dir)
-    return baremetal.property_history(logs.read(audit.CAPABILITIES), logs.read(audit.PROPERTY_NAMES))
+    return baremetal.property_history(
+        logs.read(audit.CAPABILITIES), logs.read(audit.PROPERTY_NAMES)
+    )
 
 
 def dump_hypervisor_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hypervisors and their service state as each SQL dump recorded them."""
-    return snapshots.hypervisor_snapshots(_backups(spark, data_dir, VM), IN_HOUSE)
+    return snapshots.hypervisor_snapshots(Cloud(spark, data_dir).backups(VM), IN_HOUSE)
 
 
 def dump_baremetal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bare-metal nodes and their properties as each SQL dump recorded them."""
-    return snapshots.baremetal_snapshots(_backups(spark, data_dir, BAREMETAL), _NODE_LAYOUT)
+    return snapshots.baremetal_snapshots(Cloud(spark, data_dir).backups(BAREMETAL), _NODE_LAYOUT)
 
 
 def dump_vanished_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hypervisors that one SQL dump holds and the next no longer does."""
-    backups = _backups(spark, data_dir, VM)
+    backups = Cloud(spark, data_dir).backups(VM)
     hosts = snapshots.hypervisor_snapshots(backups, IN_HOUSE)
     hosts = materialize(hosts.select("backup_dir", "snapshot_seq", "host"))
     return snapshots.vanished_hosts(backups, hosts, IN_HOUSE)
 
 
-def _backups(spark: SparkSession, data_dir: str, instance_type: str) -> Backups:
-    tables = snapshots.tables_needed(instance_type, IN_HOUSE)
-    return unpack(Cloud(spark, data_dir).dump_files(), tables)
+def dump_hypervisor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate events that the dumps imply for hypervisors, inferred deletions included."""
+    candidates = snapshots.hypervisor_candidates(Cloud(spark, data_dir).backups(VM), IN_HOUSE)
+    return candidates.select("backup_dir", *EVENT_KEY, "properties.*")
+
+
+def dump_baremetal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate events that the dumps imply for bare-metal nodes."""
+    backups = Cloud(spark, data_dir).backups(BAREMETAL)
+    candidates = snapshots.baremetal_candidates(backups, _NODE_LAYOUT)
+    return candidates.select("backup_dir", *EVENT_KEY, "properties.*")

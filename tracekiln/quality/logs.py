@@ -28,7 +28,9 @@ _LOG = ["log_name", "site"]
 _POSITION_SLICES = 16_384
 
 
-def read_checked(spark: SparkSession, folder: str, tables: Iterable[str] = AUDIT_TABLES) -> DataFrame:
+def read_checked(
+    spark: SparkSession, folder: str, tables: Iterable[str] = AUDIT_TABLES
+) -> DataFrame:
     """The raw rows of all logs with `log_name`. Fails if a log or one of its columns is missing."""
     logs = []
     for name in tables:
@@ -102,7 +104,9 @@ def payload_profile(raw: DataFrame) -> DataFrame:
     )
 
     # A null key at the end stands for the row as a whole, which gives each log's total.
-    keyed = shapes.select("*", F.posexplode(F.array_append("keys", None)).alias("at", "payload_key"))
+    keyed = shapes.select(
+        "*", F.posexplode(F.array_append("keys", None)).alias("at", "payload_key")
+    )
     given_again = F.array_contains(
         F.slice("keys", F.col("at") + 2, F.size("keys")), F.col("payload_key")
     )

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tracekiln.cloud import IN_HOUSE, Cloud
 from tracekiln.functions.masking import Masker
 from tracekiln.functions.times import timestamp_literal
-from tracekiln.options import VM
-from tracekiln.plans import hypervisors, inventory
+from tracekiln.operators.joins import union_all
+from tracekiln.options import INSTANCE_TYPES, VM
+from tracekiln.plans import hypervisors, inventory, snapshots
 from tracekiln.plans.fleet import audit_machine_trace
-from tracekiln.quality import live, logs, releases
+from tracekiln.plans.machines import life_cycles
+from tracekiln.quality import backups, live, logs, releases
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources.audit import AuditFolder
 from tracekiln.sources.cells import read_cell_extract
@@ -43,7 +45,15 @@ def audit_live_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instances on which the audit log, replayed to its end, and the live table disagree."""
     (log,) = Cloud(spark, data_dir).logs([inventory.STATE_LOG], VM)
     replayed = inventory.surviving(inventory.latest_changes(inventory.state_changes(log)))
-    return live.reconcile(replayed, read_cell_extract(spark, data_dir, [AUDITED_CELL]).instances)
+    table = read_table(spark, data_dir, "cell_instances").where(F.col("cell") == AUDITED_CELL)
+    return live.reconcile(replayed, table)
+
+
+def dump_audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SQL dump, how many hypervisors agree with what the audit log said at that time."""
+    cloud = Cloud(spark, data_dir)
+    recorded = snapshots.hypervisor_snapshots(cloud.backups(VM), cloud.options)
+    return backups.agreement_with_log(recorded, cloud.node_states())
 
 
 def instance_event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +86,12 @@ def legacy_mask_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """A private table that links identifiers across releases made with the three mask methods."""
     maskers = {"sha1_mask": Masker("sha1-raw"), "sha2_mask": IN_HOUSE.masker}
     return releases.mask_crosswalk(read_table(spark, data_dir, "cell_instances"), maskers)
+
+
+def rack_number_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A private table of the rack behind each number, since numbers shift between releases."""
+    cloud = Cloud(spark, data_dir)
+    return union_all(
+        releases.rack_crosswalk(life_cycles(cloud.machine_candidates(kind), "site", "rack"))
+        for kind in INSTANCE_TYPES
+    )

@@ -25,7 +25,7 @@ _MASKED_FIELDS = {
 
 
 def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that a new hypervisor trace of a site adds, removes or changes. One salt for both."""
+    """The rows that a new hypervisor trace, under the same salt, adds, removes or changes."""
     columns = (*EVENT_KEY, *HYPERVISOR_LAYOUT.columns)
     names = zip(("rack", "vcpus", "memory_mb", "disk_gb"), HYPERVISOR_LAYOUT.columns, strict=True)
     change = F.when(~present("old"), "added").when(~present("new"), "removed").otherwise("changed")
@@ -102,3 +102,11 @@ def mask_crosswalk(instances: DataFrame, maskers: Mapping[str, Masker]) -> DataF
         *(masker(F.col("raw_value")).alias(name) for name, masker in maskers.items()),
         F.col("count").alias("instances"),
     )
+
+
+def rack_crosswalk(life_cycles: DataFrame) -> DataFrame:
+    """Each rack's name with its number in this release. It undoes the mask: keep it private."""
+    racked = life_cycles.where(present("rack"))
+    return racked.groupBy("site", "rack", "rack_number").agg(
+        F.count_distinct("host").alias("hosts")
+    )

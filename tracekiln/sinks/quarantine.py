@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracekiln.operators.joins import union_all
+from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.sinks.tables import write_table
 from tracekiln.sources.audit import readable_rows, unreadable_rows
 from tracekiln.sources.tables import table_path
-from tracekiln.storage.workspace import materialize_all, scratch_folder
+from tracekiln.storage.workspace import scratch_folder, side_by_side
 
 LOG = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 
 class UnreadableInput(ValueError):
     """A strict job met input that it cannot read."""
@@ -37,14 +41,17 @@ class Quarantine:
     def set_aside(self, rows: DataFrame, name: str) -> int:
         """Store `rows` as the table `name`, and report and return their number."""
         if count := write_table(rows, self.folder, name).count():
-            message = f"{count} unreadable records were set aside in {table_path(self.folder, name)}"
+            message = f"{count} unusable records set aside in {table_path(self.folder, name)}"
             if self.strict:
                 raise UnreadableInput(message)
             LOG.warning(message)
         return count
 
-    def screen(self, decoded: Sequence[DataFrame], name: str) -> list[DataFrame]:
-        """Set the unreadable rows of audit logs aside and return the others, parsing each once."""
-        staged = materialize_all(decoded)
-        self.set_aside(union_all(map(unreadable_rows, staged)), name)
-        return [readable_rows(log) for log in staged]
+    def screen(self, logs: Sequence[DataFrame], name: str, build: Callable[..., Result]) -> Result:
+        """Call `build` with the readable rows of decoded logs, while the others are set aside."""
+        decoded = side_by_side(*(partial(materialize_if_large, log) for log in logs))
+        result, _ = side_by_side(
+            lambda: build(*map(readable_rows, decoded)),
+            lambda: self.set_aside(union_all(map(unreadable_rows, decoded)), name),
+        )
+        return result

@@ -9,12 +9,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.formats import (
     CSV,
+    FOLDER_HEADER,
     FORMATS,
     INSTANCE_HEADER,
     INSTANCE_ORDER,
@@ -22,7 +24,9 @@ from tracekiln.formats import (
     MACHINE_HEADER,
     MACHINE_ORDER,
     PROPERTIES,
+    SECONDS_COLUMNS,
     SIZE,
+    TIME_COLUMNS,
     MachineLayout,
 )
 from tracekiln.functions.literals import csv_cell, json_string, python_string
@@ -31,9 +35,6 @@ from tracekiln.operators.joins import union_all
 from tracekiln.operators.lifecycle import DELETE
 from tracekiln.options import VM, require_choice
 
-_TIMES = ("start_time", "finish_time", "event_time")
-_SECONDS = ("start_sec", "finish_sec", "event_duration", "event_time_sec")
-
 
 @dataclass(frozen=True)
 class Records:
@@ -93,11 +94,13 @@ def machine_records(traces: Mapping[MachineLayout, DataFrame], file_format: str)
         trace.withColumn("properties", _machine_properties(layout, notation)).drop(*layout.columns)
         for layout, trace in traces.items()
     )
+    folder = FOLDER_HEADER if FOLDER_HEADER.keys() <= set(packed.columns) else {}
+    header = folder | MACHINE_HEADER
     if file_format == CSV:
-        line = F.concat_ws(",", *csv_cells(MACHINE_HEADER), csv_cell(F.col("properties")))
+        line = F.concat_ws(",", *csv_cells(header), csv_cell(F.col("properties")))
     else:
-        line = _json_line(MACHINE_HEADER, F.col("properties"))
-    return Records(packed, line, MACHINE_ORDER, _header(MACHINE_HEADER, file_format))
+        line = _json_line(header, F.col("properties"))
+    return Records(packed, line, (*folder, *MACHINE_ORDER), _header(header, file_format))
 
 
 def csv_cells(header: Mapping[str, str]) -> list[Column]:
@@ -116,22 +119,24 @@ def _json_line(header: Mapping[str, str], properties: Column, *extra: Column) ->
         for name, key in header.items()
     }
     return _braces(
-        *(member for name, member in members.items() if name not in _SECONDS),
+        *(member for name, member in members.items() if name not in SECONDS_COLUMNS),
         *extra,
-        *(member for name, member in members.items() if name in _SECONDS),
+        *(member for name, member in members.items() if name in SECONDS_COLUMNS),
         _JSON.member(PROPERTIES, properties),
     )
 
 
+@cache
 def _value(name: str, quote_text: Callable[[Column], Column], time_quote: str) -> Column:
     column = F.col(name)
-    if name in _TIMES:
+    if name in TIME_COLUMNS:
         return F.concat(F.lit(time_quote), iso_timestamp(column), F.lit(time_quote))
     if name == "event_time_sec":
         return F.when(column < 0, "-1").otherwise(plain_seconds(column))
-    return plain_seconds(column) if name in _SECONDS else quote_text(column.cast("string"))
+    return plain_seconds(column) if name in SECONDS_COLUMNS else quote_text(column.cast("string"))
 
 
+@cache
 def _machine_properties(layout: MachineLayout, notation: _Notation) -> Column:
     """The rack is always shown, capacities unless deleted, and other properties if known."""
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from tracekiln.functions.payload import (
 )
 from tracekiln.functions.times import UNIX_EPOCH, naive_timestamp, plus_seconds, timestamp_literal
 from tracekiln.operators.joins import union_all
+from tracekiln.operators.sizing import spread_if_small
 from tracekiln.sources.tables import read_table, table_path
 from tracekiln.storage.files import Location, join
 
@@ -42,7 +44,7 @@ class Log:
 
     Attributes:
         table: its table in the combined layout.
-        database_table: the audited table, which names its file in the per-site layout.
+        database_table: the audited table.
         fields: the payload fields to decode. Other keys are skipped; absent ones are null.
         source_table: its value in that column, if `table` holds several logs.
         changes: the change types to read; None for all.
@@ -58,6 +60,11 @@ class Log:
     def name(self) -> str:
         return f"{self.table}.{self.source_table}" if self.source_table else self.table
 
+    @property
+    def export_name(self) -> str:
+        """Its file in the per-site layout."""
+        return f"openstack_audit.audit_{self.database_table}.parquet"
+
     def only(self, *fields: str) -> Log:
         """The log with fewer fields, so that long texts nobody needs are not decoded."""
         return replace(self, fields={name: self.fields[name] for name in fields})
@@ -162,7 +169,7 @@ class AuditFolder:
 
     def decoded(self, log: Log) -> DataFrame:
         """All the log's rows, as `decode` gives them."""
-        return decode(self.raw(log), log)
+        return decode(spread_if_small(self.raw(log)), log)
 
     def raw(self, log: Log) -> DataFrame:
         """The log's rows with their payloads as text."""
@@ -171,7 +178,7 @@ class AuditFolder:
         return select_rows(self._per_site(log), replace(log, source_table=None))
 
     def _per_site(self, log: Log) -> DataFrame:
-        name = f"openstack_audit.audit_{log.database_table}.parquet"
+        name = log.export_name
         sites = Location(self.spark, self.folder).names() if self.sites is None else self.sites
         paths = {site: join(self.folder, site, name) for site in sites}
         found = {site: path for site, path in paths.items() if Location(self.spark, path).exists()}
@@ -200,24 +207,17 @@ def decode(raw: DataFrame, log: Log) -> DataFrame:
 
     A payload is readable if it is one complete JSON object; otherwise all its fields are null.
     """
-    data, parsed = F.col("data"), F.col("_parsed")
-    payload = payload_of(parsed)
-    fields = F.struct(
-        F.lit(True).alias("readable"),
-        *(typed_field(payload, data, name, kind).alias(name) for name, kind in log.fields.items()),
-    )
     # The fields come out of a generator because filters are not pushed through one. Through a
     # projection they are, and each then parses the payload again.
-    typed = raw.withColumn("_parsed", parse_payload(data, payload_type(log.fields))).select(
-        *ENVELOPE, data, F.inline_outer(F.when(is_readable(parsed), F.array(fields)))
-    )
+    parsed = raw.withColumn("_parsed", parse_payload(F.col("data"), payload_type(log.fields)))
+    typed = parsed.select(*ENVELOPE, "data", _field_generator(tuple(log.fields.items())))
     readable = present("readable")
     return typed.select(
         F.lit(log.name).alias("log_name"),
         *ENVELOPE,
         readable.alias("readable"),
         *log.fields,
-        F.when(~readable, data).alias("raw_text"),
+        F.when(~readable, F.col("data")).alias("raw_text"),
     )
 
 
@@ -236,11 +236,24 @@ def inserts_only(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("audit_event_type") == "INSERT")
 
 
+def without_deletes(rows: DataFrame) -> DataFrame:
+    """Every version of the database rows: their INSERTs and UPDATEs."""
+    return rows.where(F.col("audit_event_type").isin("INSERT", "UPDATE"))
+
+
 def is_delete() -> Column:
     """Whether the change removed the database row."""
     return F.col("audit_event_type") == "DELETE"
 
 
+@cache
+def _field_generator(fields: tuple[tuple[str, Kind], ...]) -> Column:
+    data, parsed = F.col("data"), F.col("_parsed")
+    typed = (typed_field(payload_of(parsed), data, name, kind).alias(name) for name, kind in fields)
+    row = F.struct(F.lit(True).alias("readable"), *typed)
+    return F.inline_outer(F.when(is_readable(parsed), F.array(row)))
+
+
 def _read_site_file(spark: SparkSession, site: str, path: str) -> DataFrame:
     stored = spark.read.parquet(path)
     rows = stored.select("*", "_metadata.file_name", "_metadata.row_index")

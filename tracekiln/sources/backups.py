@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from urllib.parse import quote
 
 from pyspark import cloudpickle
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tracekiln.functions.columns import present
+from tracekiln.functions.columns import or_zero, present
 from tracekiln.functions.literals import SINGLE_QUOTED, sql_value
 from tracekiln.functions.payload import FLAG, LONG, TIME, Kind
 from tracekiln.functions.times import SECONDS_PER_DAY, naive_timestamp
@@ -32,6 +32,7 @@ cloudpickle.register_pickle_by_value(dump_reader)
 DUMP = ["backup_dir", "file_name"]
 RECORD_SCHEMA = from_arrow_schema(dump_reader.RECORD, prefer_timestamp_ntz=True)
 _LISTING_SCHEMA = from_arrow_schema(dump_reader.LISTING, prefer_timestamp_ntz=True)
+_PACKED_BYTES_PER_TASK = 32 << 20
 _LITERAL = rf"(?s)(?:_binary )?{SINGLE_QUOTED}|[^,]++"
 
 
@@ -63,8 +64,9 @@ def unpack(files: DataFrame, tables: dump_reader.Tables) -> Backups:
     Unpacking costs far more than moving packed bytes, so files are first dealt out evenly,
     whatever folder or input split they came in.
     """
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    (packed_bytes,) = files.agg(or_zero(F.sum("size_bytes"))).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, packed_bytes // _PACKED_BYTES_PER_TASK)
     read = partial(dump_reader.read_dumps, tables=None if tables is None else frozenset(tables))
     return Backups(materialize(files.repartition(tasks, *DUMP).mapInArrow(read, RECORD_SCHEMA)))
 
@@ -113,10 +115,7 @@ class Backups:
         statements = self.records.where(
             F.col("database_name").isin(*databases) & (F.col("table_name") == name)
         ).withColumns(places | extra)
-        typed = (
-            _typed(F.get("literals", F.col(f"_at_{field}")), kind).alias(field)
-            for field, kind in fields.items()
-        )
+        typed = (_typed(field, kind).alias(field) for field, kind in fields.items())
         # A generator keeps later filters from splitting each row's text again.
         return _split_rows(statements, "database_name", *places, *extra).select(
             *DUMP, "database_name", "row_position", *extra, F.inline(F.array(F.struct(*typed)))
@@ -143,7 +142,9 @@ def _split_rows(statements: DataFrame, *kept: str) -> DataFrame:
     return rows.select(*DUMP, *kept, position.alias("row_position"), literals.alias("literals"))
 
 
-def _typed(literal: Column, kind: Kind) -> Column:
+@cache
+def _typed(field: str, kind: Kind) -> Column:
+    literal = F.get("literals", F.col(f"_at_{field}"))
     unquoted = F.btrim(literal, F.lit("'"))
     if kind is LONG:
         return F.when(literal.rlike(r"\A(-?[0-9]+|'[0-9]+')\z"), unquoted.try_cast("long"))

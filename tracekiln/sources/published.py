@@ -7,6 +7,8 @@ column per size, or `jsonl`. Folders named like `site=...` become columns.
 
 from __future__ import annotations
 
+import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 from tracekiln.formats import (
     CSV,
     FLAT_SIZE_HEADER,
+    FOLDER_HEADER,
     INSTANCE_HEADER,
     JSONL,
     MACHINE_HEADER,
     PROPERTIES,
+    SECONDS_COLUMNS,
     SIZE,
+    TIME_COLUMNS,
 )
 from tracekiln.functions.literals import DOUBLE_QUOTED, SINGLE_QUOTED, python_value
 from tracekiln.functions.times import naive_timestamp
@@ -38,27 +43,27 @@ _DICT = rf"\A\{{(?:{_ENTRY}(?:, {_ENTRY})*+)?\}}\z"
 
 
 class _Dialect(NamedTuple):
-    """What a file's first line shows. JSON lines have no header."""
+    """What a file's first line shows: the names in a CSV header, or the first key of JSON."""
 
-    header: tuple[str, ...] | None
+    file_format: str
+    names: tuple[str, ...]
     line_end: str
 
 
 def read_instance_traces(spark: SparkSession, path: str, within: str = "") -> DataFrame:
     """One row per record: `layout`, the typed trace columns, and those that folders name."""
     names = INSTANCE_HEADER.values()
-    headers = {CSV: {*names, PROPERTIES}, FLAT: {*names, *FLAT_SIZE_HEADER.values()}}
-    size_type = f"struct<{', '.join(f'{name}: long' for name in SIZE)}>"
-    keys = {**dict.fromkeys(names, "string"), **dict.fromkeys(SIZE, "long"), PROPERTIES: size_type}
-    return union_all(
-        records.select(
-            F.lit(layout).alias("layout"),
-            *_typed_columns(INSTANCE_HEADER, layout),
-            *(_size(name, layout).alias(name) for name in SIZE),
-            *folders,
-        )
-        for layout, records, folders in _read_files(spark, path, within, headers, keys)
-    )
+    headers = [{*names, PROPERTIES}, {*names, *FLAT_SIZE_HEADER.values()}]
+    sizes = dict.fromkeys(SIZE, "long")
+    json_types = {**dict.fromkeys(names, "string"), **sizes, PROPERTIES: f"struct<{_ddl(sizes)}>"}
+
+    traces = []
+    for dialect, records, folders in _read_files(spark, path, within, headers, json_types):
+        layout = FLAT if PROPERTIES not in records.columns else dialect.file_format
+        typed = _typed_columns(INSTANCE_HEADER, dialect)
+        size = (_size(name, layout).alias(name) for name in SIZE)
+        traces.append(records.select(F.lit(layout).alias("layout"), *typed, *size, *folders))
+    return union_all(traces, fill_missing=True)
 
 
 def read_machine_traces(spark: SparkSession, path: str, within: str = "") -> DataFrame:
@@ -67,38 +72,39 @@ def read_machine_traces(spark: SparkSession, path: str, within: str = "") -> Dat
     If a PROPERTIES cell cannot be read, `properties` is null and `unreadable` holds the cell.
     """
     names = MACHINE_HEADER.values()
-    headers = {CSV: {*names, PROPERTIES}}
-    keys = {**dict.fromkeys(names, "string"), PROPERTIES: "map<string, string>"}
-    return union_all(
-        records.select(*_typed_columns(MACHINE_HEADER, layout), *_properties(layout), *folders)
-        for layout, records, folders in _read_files(spark, path, within, headers, keys)
-    )
+    headers = [{*names, PROPERTIES}, {*FOLDER_HEADER.values(), *names, PROPERTIES}]
+    json_types = {**dict.fromkeys(names, "string"), PROPERTIES: "map<string, string>"}
+
+    traces = []
+    for dialect, records, folders in _read_files(spark, path, within, headers, json_types):
+        folder = FOLDER_HEADER if dialect.names[0] in FOLDER_HEADER.values() else {}
+        typed = _typed_columns(folder | MACHINE_HEADER, dialect)
+        traces.append(records.select(*typed, *_properties(dialect), *folders))
+    return union_all(traces, fill_missing=True)
 
 
 def _read_files(
     spark: SparkSession,
     path: str,
     within: str,
-    headers: Mapping[str, set[str]],
-    json_keys: Mapping[str, str],
-) -> Iterator[tuple[str, DataFrame, list[str]]]:
-    """For each kind of file below `path`: its layout, its records and its folder columns."""
+    headers: list[set[str]],
+    json_types: Mapping[str, str],
+) -> Iterator[tuple[_Dialect, DataFrame, list[str]]]:
+    """For each dialect of the files: its records, and which of their columns folders name."""
     for dialect, paths in _paths_by_dialect(spark, join(path, within)).items():
         reader = spark.read.option("mode", "FAILFAST")
         if Location(spark, path).is_folder():
             reader = reader.option("basePath", path)
-        if dialect.header is None:
-            layout, types = JSONL, json_keys
-            records = reader.json(paths, _schema(types))
+        types = dict.fromkeys(dialect.names, "string")
+        if dialect.file_format == JSONL:
+            types |= json_types
+            records = reader.json(paths, _ddl(types))
+        elif set(dialect.names) in headers:
+            reader = reader.options(escape='"', lineSep=dialect.line_end, multiLine=True)
+            records = reader.csv(paths, _ddl(types), header=True, enforceSchema=False)
         else:
-            layout = next((name for name in headers if headers[name] == set(dialect.header)), None)
-            if layout is None:
-                raise ValueError(f"{paths[0]} has an unknown header: {','.join(dialect.header)}")
-            types = dict.fromkeys(dialect.header, "string")
-            records = reader.options(escape='"', lineSep=dialect.line_end).csv(
-                paths, _schema(types), header=True, enforceSchema=False, multiLine=True
-            )
-        yield layout, records, [name for name in records.columns if name not in types]
+            raise ValueError(f"{paths[0]} has an unknown header: {','.join(dialect.names)}")
+        yield dialect, records, [name for name in records.columns if name not in types]
 
 
 def _paths_by_dialect(spark: SparkSession, path: str) -> dict[_Dialect, list[str]]:
@@ -127,20 +133,22 @@ def _paths_by_dialect(spark: SparkSession, path: str) -> dict[_Dialect, list[str
 
 def _dialect(start: bytes) -> _Dialect:
     line = start.decode(errors="replace").partition("\n")[0]
-    header = None if line.startswith("{") else tuple(line.rstrip("\r").split(","))
-    return _Dialect(header, "\r\n" if line.endswith("\r") else "\n")
+    if first_key := re.match(rf"\{{\s*({DOUBLE_QUOTED})", line):
+        return _Dialect(JSONL, (json.loads(first_key[1]),), "\n")
+    line_end = "\r\n" if line.endswith("\r") else "\n"
+    return _Dialect(CSV, tuple(line.rstrip("\r").split(",")), line_end)
 
 
-def _schema(types: Mapping[str, str]) -> str:
+def _ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
-def _typed_columns(header: Mapping[str, str], layout: str) -> Iterator[Column]:
+def _typed_columns(header: Mapping[str, str], dialect: _Dialect) -> Iterator[Column]:
     for column, published in header.items():
-        text = F.col(published) if layout == JSONL else _cell(published)
-        if column.endswith("_time"):
+        text = F.col(published) if dialect.file_format == JSONL else _cell(published)
+        if column in TIME_COLUMNS:
             yield naive_timestamp(text).alias(column)
-        elif column.endswith(("_sec", "_duration")):
+        elif column in SECONDS_COLUMNS:
             yield text.try_cast("double").alias(column)
         else:
             yield text.alias(column)
@@ -161,8 +169,8 @@ def _size(name: str, layout: str) -> Column:
     return F.nullif(digits, F.lit("")).try_cast("long")
 
 
-def _properties(layout: str) -> list[Column]:
-    if layout == JSONL:
+def _properties(dialect: _Dialect) -> list[Column]:
+    if dialect.file_format == JSONL:
         entries, unreadable = F.map_entries(PROPERTIES), F.lit(None).cast("string")
     else:
         cell = F.coalesce(F.col(PROPERTIES), F.lit(""))

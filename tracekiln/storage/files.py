@@ -50,7 +50,7 @@ class Location:
 
 
 class ScratchFolder(Location):
-    """A folder that is made here and now, and is removed at the latest when the application ends."""
+    """A folder that is made here, and is removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)

@@ -46,7 +46,8 @@ class Table:
     def changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """What to commit so that the stored rows `old` become `new`, removals included."""
         removed = F.col("new").isNull().alias(_REMOVED)
-        return differences(old, new, self.keys).select(*self.keys, "new.*", removed)
+        columns = (name if name in self.keys else f"new.{name}" for name in new.columns)
+        return differences(old, new, self.keys).select(*columns, removed)
 
 
 Changes = Mapping[Table, DataFrame]

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 from typing import Any
 
@@ -84,5 +84,11 @@ def _shared_folder(spark: SparkSession) -> str:
     if named := spark.conf.get(_SETTING, None) or context.getCheckpointDir():
         return named
     if context.master.startswith("local"):
-        return Path(tempfile.gettempdir()).as_uri()
+        return Path(_local_folder().name).as_uri()
     raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A private folder for a session that runs on this machine alone and names none."""
+    return tempfile.TemporaryDirectory(prefix="tracekiln-", ignore_cleanup_errors=True)

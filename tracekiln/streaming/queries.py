@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracekiln.cloud import IN_HOUSE, VM_SITES
 from tracekiln.storage.store import Store, Table
 from tracekiln.storage.workspace import scratch_folder
-from tracekiln.streaming import monitors, sessions, traces
+from tracekiln.streaming import alerts, launches, rates, sessions, traces
 from tracekiln.streaming.runner import Landing
 
 
@@ -28,17 +28,17 @@ def stream_machine_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event volume and failures per site."""
-    return _drain(spark, data_dir, monitors.HOURLY_RATES, monitors.start_hourly_rates)
+    return _drain(spark, data_dir, rates.HOURLY_RATES, rates.start_hourly_rates)
 
 
 def stream_unfinished_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each step that was logged as running and did not finish within an hour."""
-    return _drain(spark, data_dir, monitors.ALERTS, monitors.start_unfinished_alerts)
+    return _drain(spark, data_dir, alerts.ALERTS, alerts.start_unfinished_alerts)
 
 
 def stream_launch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launch requests matched with their builds, to show how long users wait."""
-    return _drain(spark, data_dir, monitors.LAUNCHES, monitors.start_launch_latency)
+    return _drain(spark, data_dir, launches.LAUNCHES, launches.start_launch_latency)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from tracekiln.vocabulary import LAUNCH_ACTION, is_tenant
 SESSIONS = Table("sessions", keys=("user_id", "started_at"))
 
 
-def start_user_sessions(landing: Landing, store: Store, gap_seconds: int = 30 * 60) -> StreamingQuery:
+def start_user_sessions(
+    landing: Landing, store: Store, gap_seconds: int = 30 * 60
+) -> StreamingQuery:
     """Keep `SESSIONS`: a user's actions belong together while at most `gap_seconds` apart.
 
     Each new action is a session of its own, and is merged with its user's stored sessions. A late
