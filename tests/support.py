@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import math
 import uuid
@@ -77,7 +78,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
 
 def part_texts(folder: Path | str) -> list[str]:
     """The exact text of each part file below a folder, in the order of their names."""
-    return [path.read_bytes().decode() for path in sorted(Path(folder).rglob("part-*"))]
+    parts = {path: path.read_bytes() for path in sorted(Path(folder).rglob("part-*"))}
+    return [
+        (gzip.decompress(raw) if path.suffix == ".gz" else raw).decode()
+        for path, raw in parts.items()
+    ]
 
 
 def final_plan(rows: DataFrame) -> str:

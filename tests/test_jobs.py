@@ -198,6 +198,16 @@ def test_a_release_replaces_only_its_own_sites_and_date(spark, odd_dir, tmp_path
     assert instances.join(machines, "host", "left_anti").isEmpty()
 
 
+def test_a_compressed_release_holds_the_sorted_records(spark, odd_dir, tmp_path, many_files):
+    output = Output(str(tmp_path / "out"), gzip=True)
+    release.publish_release(spark, odd_dir, VM_SITES, output, JULY, IN_HOUSE, ["instance"])
+    rows = sorted(expected_rows(odd_dir, "instance_trace_vm"), key=published_order)
+    lines = (brute_force.instance_line(row, "csv", False) + "\r\n" for row in rows)
+    assert len(list(tmp_path.rglob("part-*.gz"))) > 1
+    assert body(tmp_path / "out/site=vm_east", INSTANCE_HEADER) == "".join(lines)
+    assert read_instance_traces(spark, output.folder).count() == len(rows)
+
+
 def test_a_failed_write_leaves_the_earlier_trace(spark, tmp_path):
     rows = spark.range(50).withColumn("site", F.lit("a"))
     folders, text = rows.select("site").distinct(), F.col("id").cast("string")

@@ -12,9 +12,9 @@ from tracekiln import VM
 from tracekiln.cloud import IN_HOUSE, Cloud
 from tracekiln.functions.times import plus_seconds, timestamp_literal
 from tracekiln.operators.joins import salted_join
-from tracekiln.operators.ordered import OrderedGroups, count_before
+from tracekiln.operators.ordered import SLICE_SETTING, OrderedGroups, count_before
 from tracekiln.operators.sizing import SMALL_INPUT_SETTING, is_small
-from tracekiln.plans import hypervisors, instances
+from tracekiln.plans import instances
 
 ROWS, TASKS = 120_000, 32
 
@@ -47,6 +47,13 @@ def test_ordered_steps_spread_a_hot_key(skewed):
     assert largest_task(groups.previous(before="id").rows(), "before") < 2.5 * ROWS / TASKS
 
 
+def test_a_key_that_is_hot_within_hours_is_spread_by_narrower_slices(skewed, settings):
+    settings({SLICE_SETTING: "1"})
+    burst = skewed.withColumn("time", plus_seconds(timestamp_literal(at(0)), F.col("id") / 100))
+    numbered = OrderedGroups.by_time(burst, ["key"], "time").running(place=count_before())
+    assert largest_task(numbered.rows(), "place") < 1.5 * ROWS / TASKS
+
+
 def test_salted_join_spreads_a_hot_key_of_an_aggregated_lookup(skewed):
     lookup = skewed.groupBy("key").agg(F.min("id").alias("first"))
     joined = salted_join(skewed, lookup, ["key"], "id", rows_per_salt=200)
@@ -80,7 +87,7 @@ def test_instance_trace_parses_each_log_once_with_filters_in_the_scan(spark, dat
 def test_hypervisor_candidates_need_no_join_and_no_window_over_a_whole_host(
     spark, data_dir, as_if_large
 ):
-    plan = final_plan(hypervisors.candidates(*Cloud(spark, data_dir).hypervisor_states()))
+    plan = final_plan(Cloud(spark, data_dir).machine_candidates(VM))
     assert plan.count("FileScan") == plan.count("from_json") == 2
     assert not re.search(r"Join|SinglePartition|hashpartitioning\(host#\d+, site#\d+, \d+\)", plan)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from datetime import UTC
@@ -14,13 +15,15 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, at, expected_rows, table_rows
 from tracekiln import BAREMETAL, VM
-from tracekiln.cloud import Cloud
+from tracekiln.cloud import IN_HOUSE, Cloud
 from tracekiln.formats import FLAT_SIZE_HEADER, INSTANCE_HEADER, MACHINE_HEADER
 from tracekiln.jobs import loads
 from tracekiln.options import CELLS
+from tracekiln.plans.instances import api_trace
 from tracekiln.quality.logs import read_checked
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources import audit, dump_reader
+from tracekiln.sources.api import read_api_responses
 from tracekiln.sources.backups import files_in_folders, named_like
 from tracekiln.sources.cells import DATABASE_TABLES, CellDatabase, read_cell_extract
 from tracekiln.sources.published import read_instance_traces
@@ -78,6 +81,17 @@ def test_missing_logs_and_columns_are_named(spark, tmp_path):
         read_checked(spark, str(tmp_path))
 
 
+def test_api_responses_as_json_lines(spark, odd_dir, tmp_path):
+    for name in ("api_servers", "api_action_details"):
+        (tmp_path / f"{name}.jsonl").write_text(
+            "\n".join(map(json.dumps, table_rows(odd_dir, name)))
+        )
+    trace = api_trace(*read_api_responses(spark, str(tmp_path)), IN_HOUSE)
+    assert_same_rows(trace, expected_rows(odd_dir, "instance_trace_api"))
+    live, _ = read_api_responses(spark, str(tmp_path), include_deleted=False)
+    assert live.count() == sum(not row["deleted"] for row in table_rows(odd_dir, "api_servers"))
+
+
 def test_real_backup_folders(spark, odd_dir, tmp_path):
     files = table_rows(odd_dir, "dump_files")
     for file in files:

@@ -8,9 +8,6 @@ from tests.support import assert_same_rows, at, audit_row, write_tables
 from tracekiln import BAREMETAL, VM, Masker, TraceOptions
 from tracekiln.analytics.flavors import Flavor, popularity
 from tracekiln.cloud import Cloud
-from tracekiln.formats import HYPERVISOR_LAYOUT
-from tracekiln.plans import hypervisors
-from tracekiln.plans.machines import machine_trace
 from tracekiln.quality.logs import payload_profile, read_checked
 
 PLAIN = TraceOptions(masker=Masker("none"), epoch=at(2))
@@ -75,9 +72,9 @@ def test_hypervisor_trace_and_its_fuller_variant(spark, tmp_path):
         cloud.machine_trace(VM).select(*columns),
         [("CREATE", -1.0, 40), ("ENABLE", -1.0, 48), ("UPDATE", 10800.0, 40)],
     )
-    candidates = hypervisors.all_change_candidates(*cloud.hypervisor_states())
+    fuller = replace(cloud, options=replace(PLAIN, all_changes=True))
     assert_same_rows(
-        machine_trace(candidates, "site", HYPERVISOR_LAYOUT, PLAIN).select(*columns),
+        fuller.machine_trace(VM).select(*columns),
         [
             ("CREATE", -1.0, 48),
             ("ENABLE", -1.0, 48),

@@ -2,7 +2,8 @@
 WITH runs AS (
     SELECT
         site, host, epoch_us(started_at) AS began,
-        epoch_us(coalesce(ended_at, max(greatest(started_at, ended_at)) OVER (PARTITION BY site))) AS ended
+        epoch_us(coalesce(ended_at, max(greatest(started_at, ended_at)) OVER (PARTITION BY site)))
+            AS ended
     FROM instance_lifetimes
 ), reaches AS (
     SELECT *, max(ended) OVER (

@@ -2,7 +2,8 @@
 WITH trace AS (
     SELECT *, hypervisor.* FROM site_machine_traces WHERE site = 'vm_east'
 ), days AS (
-    SELECT unnest(generate_series(min(event_time)::DATE, max(event_time)::DATE, INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(min(event_time)::DATE, max(event_time)::DATE,
+        INTERVAL 1 DAY))::DATE AS day
     FROM trace
 ), states AS (
     SELECT *, created AND enabled AS usable

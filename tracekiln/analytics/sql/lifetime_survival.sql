@@ -1,6 +1,7 @@
 -- Uses: instance_runs
 WITH ages AS (
-    SELECT vcpus, deleted_at, date_diff('microsecond', launched_at, ended_at) // 3600000000 AS age_hours
+    SELECT vcpus, deleted_at,
+        date_diff('microsecond', launched_at, ended_at) // 3600000000 AS age_hours
     FROM instance_runs
     WHERE ended_at >= launched_at
 ), steps AS (

@@ -8,7 +8,8 @@ FROM (
     ) AS micros
     FROM instance_runs a
     JOIN instance_runs b ON b.host = a.host AND a.project_id < b.project_id
-    WHERE a.host <> '' AND a.project_id <> '' AND a.launched_at IS NOT NULL AND b.launched_at IS NOT NULL
+    WHERE a.host <> '' AND a.project_id <> '' AND a.launched_at IS NOT NULL
+        AND b.launched_at IS NOT NULL
 )
 WHERE micros > 0
 GROUP BY project_a, project_b

@@ -1,10 +1,12 @@
 -- Uses: machine_trace_vm
 WITH disables AS (
     SELECT *, event_time - lag(event_time) OVER (PARTITION BY rack ORDER BY event_time) AS gap
-    FROM (SELECT *, count(DISTINCT host) OVER (PARTITION BY rack) AS rack_hosts FROM machine_trace_vm)
+    FROM (SELECT *,
+        count(DISTINCT host) OVER (PARTITION BY rack) AS rack_hosts FROM machine_trace_vm)
     WHERE event = 'DISABLE'
 ), incidents AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 15 MINUTE) OVER (PARTITION BY rack ORDER BY event_time) AS incident
+    SELECT *, count(*) FILTER (gap > INTERVAL 15 MINUTE)
+        OVER (PARTITION BY rack ORDER BY event_time) AS incident
     FROM disables
 )
 SELECT

@@ -10,7 +10,8 @@ WITH RECURSIVE links AS (
     FROM reach r JOIN links a ON a.project_id = r.reached JOIN links b ON b.user_id = a.user_id
 ), labelled AS (
     SELECT * FROM links
-    JOIN (SELECT project_id, min(reached) AS community FROM reach GROUP BY project_id) USING (project_id)
+    JOIN (SELECT project_id, min(reached) AS community FROM reach GROUP BY project_id)
+        USING (project_id)
 ), sizes AS (
     SELECT
         community, count(DISTINCT user_id) AS users, count(DISTINCT project_id) AS projects,

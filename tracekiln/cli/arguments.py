@@ -25,12 +25,12 @@ def build_parser() -> ArgumentParser:
     def command(run: Callable, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, format=CSV, gzip=False)
         for add_arguments in groups:
             add_arguments(subparser)
         return subparser
 
-    publishing = (_output, _quarantine, _sites, _trace_options)
+    publishing = (_output, _gzip, _quarantine, _sites, _trace_options)
     instances = command(commands.instance_trace, _input, _format, _connection, *publishing)
     instances.add_argument(
         "--source", choices=("audit", "cells", "database", "api"), default="audit"
@@ -97,6 +97,10 @@ def _format(parser: ArgumentParser) -> None:
     parser.add_argument("--format", choices=FORMATS, default=CSV)
 
 
+def _gzip(parser: ArgumentParser) -> None:
+    parser.add_argument("--gzip", action="store_true", help="compress the published files")
+
+
 def _quarantine(parser: ArgumentParser) -> None:
     parser.add_argument("--quarantine", help="for unreadable input; default <output>_quarantine")
     parser.add_argument("--strict", action="store_true", help="stop on unreadable input")
@@ -127,3 +131,4 @@ def _trace_options(parser: ArgumentParser) -> None:
     group.add_argument("--property-names", nargs="+", help="the bare-metal properties to publish")
     group.add_argument("--rack-property", help="the one to replace by a number; may be blank")
     group.add_argument("--backup-pattern", help="a regex that the name of a backup starts with")
+    group.add_argument("--all-changes", action="store_true", help="make fuller machine traces")

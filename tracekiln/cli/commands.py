@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracekiln.analytics.flavors import FLAVORS, Flavor, popularity
 from tracekiln.catalog import named_queries
-from tracekiln.formats import CSV
 from tracekiln.functions.masking import Masker
 from tracekiln.incremental.backup_trace import IncrementalBackupTrace
 from tracekiln.incremental.instance_state import InstanceStateTable
@@ -168,7 +167,7 @@ def _sites(args: Namespace) -> Sites:
 
 
 def _output(args: Namespace) -> Output:
-    return Output(args.output, getattr(args, "format", CSV), args.quarantine, args.strict)
+    return Output(args.output, args.format, args.quarantine, args.strict, args.gzip)
 
 
 def _database(args: Namespace) -> CellDatabase:

@@ -6,13 +6,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracekiln.functions.masking import Masker, mask_fields
 from tracekiln.operators.joins import union_all
+from tracekiln.operators.lifecycle import refine_events
 from tracekiln.options import BAREMETAL, VM, Sites, TraceOptions, sites_of_type
 from tracekiln.plans import hypervisors, instances, snapshots
 from tracekiln.plans.fleet import MACHINE_LOGS, audit_candidates, audit_machine_trace
-from tracekiln.plans.machines import EVENT_KEY, life_cycles
 from tracekiln.sources.audit import COMPUTE_NODES, SERVICES, AuditFolder, Log
 from tracekiln.sources.backups import Backups, files_in_table, named_like, unpack
 from tracekiln.sources.cells import CellTables, read_cell_extract
@@ -67,10 +68,11 @@ class Cloud:
 
     def machine_events(self) -> DataFrame:
         """The machine traces of all sites, without the properties in which they differ."""
-        events = union_all(
-            life_cycles(self.machine_candidates(kind), "site", rack=None).select("site", *EVENT_KEY)
+        candidates = union_all(
+            self.machine_candidates(kind).withColumn("properties", F.to_json("properties"))
             for kind in sorted(set(self.sites.values()))
         )
+        events = refine_events(candidates, ["host", "site"]).drop("properties")
         return mask_fields(events, ["host"], self.options.masker)
 
     def node_states(self) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable
+from functools import lru_cache, reduce, wraps
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -35,3 +35,13 @@ def first_filled(*texts: ColumnOrName) -> Column:
 def or_zero(number: ColumnOrName) -> Column:
     """The number, or 0 for null."""
     return F.coalesce(as_column(number), F.lit(0))
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse a large expression within a Spark application; each node costs calls to the JVM."""
+
+    @lru_cache(maxsize=1024)
+    def remembered(_application: Hashable, *arguments: Hashable) -> Column:
+        return build(*arguments)
+
+    return wraps(build)(lambda *given: remembered(SparkSession.active().sparkContext, *given))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from tracekiln.formats import INSTANCE
 from tracekiln.jobs.output import Output, site_folders
 from tracekiln.options import BAREMETAL, INSTANCE_TYPES, VM, Sites, TraceOptions, require_choice
 from tracekiln.plans import instances
-from tracekiln.sinks.files import write_records
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sinks.records import Records, instance_records
 from tracekiln.sources.api import read_api_responses
@@ -28,6 +28,7 @@ LOG = logging.getLogger(__name__)
 class InstanceTrace:
     """A computed trace. One from audit logs has `counts` of what became of each site's events."""
 
+    trace_type: ClassVar[str] = INSTANCE
     rows: DataFrame
     is_baremetal: Column
     counts: Mapping[str, Row] = field(default_factory=dict)
@@ -42,7 +43,7 @@ def publish_from_audit(
     """Publish one trace per site from the audit logs in `source`, and report the event counts."""
     folders, quarantine = site_folders(spark, sites), output.prepare(spark)
     trace = extract(open_logs(spark, source, sites), sites, quarantine, options)
-    write_records(trace.records(output.file_format), output.path(INSTANCE), folders)
+    output.write(trace, folders)
     return trace
 
 
@@ -89,5 +90,5 @@ def _publish(rows: DataFrame, output: Output, instance_type: str) -> InstanceTra
     is_baremetal = require_choice(instance_type, INSTANCE_TYPES, "instance type") == BAREMETAL
     output.prepare(rows.sparkSession)
     trace = InstanceTrace(materialize(rows), F.lit(is_baremetal))
-    write_records(trace.records(output.file_format), output.path(INSTANCE))
+    output.write(trace)
     return trace

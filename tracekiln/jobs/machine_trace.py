@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,6 @@ from tracekiln.jobs.output import Output, site_folders
 from tracekiln.options import Sites, TraceOptions, sites_of_type
 from tracekiln.plans import snapshots
 from tracekiln.plans.fleet import MACHINE_LOGS, audit_machine_trace
-from tracekiln.sinks.files import write_records
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sinks.records import Records, machine_records
 from tracekiln.sources.audit import AuditFolder
@@ -25,6 +25,7 @@ from tracekiln.storage.workspace import materialize, side_by_side
 class MachineTrace:
     """A computed trace: `rows` by instance type, since the two types differ in their columns."""
 
+    trace_type: ClassVar[str] = MACHINE
     rows: Mapping[str, DataFrame]
     options: TraceOptions
 
@@ -39,7 +40,7 @@ def publish_from_audit(
     """Publish one trace per site from the audit logs in `source`."""
     folders, quarantine = site_folders(spark, sites), output.prepare(spark)
     trace = extract(open_logs(spark, source, sites), sites, quarantine, options)
-    write_records(trace.records(output.file_format), output.path(MACHINE), folders)
+    output.write(trace, folders)
     return trace
 
 
@@ -65,10 +66,10 @@ def publish_from_backups(
         lambda: materialize(snapshots.backup_trace(backups, instance_type, options)),
         lambda: quarantine.set_aside(skipped, "skipped_dumps"),
     )
-    trace = MachineTrace(
-        {instance_type: rows if name_folders else rows.drop("backup_dir")}, options
-    )
-    write_records(trace.records(output.file_format), output.path(MACHINE))
+    if not name_folders:
+        rows = rows.drop("backup_dir")
+    trace = MachineTrace({instance_type: rows}, options)
+    output.write(trace)
     return trace
 
 

@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracekiln.formats import CSV, FORMATS
 from tracekiln.functions.masking import redact_salts
 from tracekiln.options import INSTANCE_TYPES, Sites, require_choice
+from tracekiln.sinks.files import write_records
 from tracekiln.sinks.quarantine import Quarantine
+from tracekiln.sinks.records import Records
 from tracekiln.sources.tables import literal_table
 from tracekiln.storage.files import Location, join
 from tracekiln.storage.workspace import scratch_folder
 
 
+class Trace(Protocol):
+    """A computed instance or machine trace."""
+
+    trace_type: ClassVar[str]
+
+    def records(self, file_format: str) -> Records: ...
+
+
 @dataclass(frozen=True)
 class Output:
     """The destination of a trace.
@@ -24,12 +35,14 @@ class Output:
         file_format: `csv` or `jsonl`.
         quarantine_folder: where unreadable input goes; `<folder>_quarantine` if not given.
         strict: stop on unreadable input, before anything is published.
+        gzip: compress the published files.
     """
 
     folder: str
     file_format: str = CSV
     quarantine_folder: str | None = None
     strict: bool = False
+    gzip: bool = False
 
     def __post_init__(self) -> None:
         require_choice(self.file_format, FORMATS, "format")
@@ -43,6 +56,11 @@ class Output:
         """The subfolder of the instance or the machine trace."""
         return join(self.folder, f"{trace_type}_events")
 
+    def write(self, trace: Trace, folders: DataFrame | None = None) -> None:
+        """Write a computed trace over an earlier one, in a subfolder per row of `folders`."""
+        path = self.path(trace.trace_type)
+        write_records(trace.records(self.file_format), path, folders, gzip=self.gzip)
+
     def prepare(self, spark: SparkSession) -> Quarantine:
         """See to it that neither salt nor raw input gets out, and return the quarantine."""
         redact_salts(spark)

@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 from tracekiln.formats import CSV, INSTANCE, MACHINE, TRACE_TYPES
 from tracekiln.functions.columns import first_filled, or_zero
 from tracekiln.jobs import instance_trace, machine_trace
-from tracekiln.jobs.output import Output, site_folders
+from tracekiln.jobs.output import Output, Trace, site_folders
 from tracekiln.options import Sites, TraceOptions, require_choice
 from tracekiln.sinks.files import write_records
-from tracekiln.sinks.records import Records
 from tracekiln.sources.published import read_instance_traces, read_machine_traces
 from tracekiln.storage.files import join
 from tracekiln.storage.workspace import side_by_side
 
 RUN_LOG = "_run_log"
+# Both jobs offer `open_logs` and `extract`.
 _JOBS = {INSTANCE: instance_trace, MACHINE: machine_trace}
 
 
@@ -53,12 +53,7 @@ def publish_release(
     built = side_by_side(
         *(partial(jobs[kind].extract, logs[kind], sites, quarantine, options) for kind in jobs)
     )
-    side_by_side(
-        *(
-            partial(_publish, trace.records(CSV), folders, output.folder, run_date, kind)
-            for kind, trace in zip(jobs, built, strict=True)
-        )
-    )
+    side_by_side(*(partial(_publish, trace, folders, output, run_date) for trace in built))
 
 
 def describe_release(spark: SparkSession, base: str, run_date: date) -> DataFrame:
@@ -71,7 +66,8 @@ def describe_release(spark: SparkSession, base: str, run_date: date) -> DataFram
         machines.select(*shared, "event_time")
     )
     event = F.coalesce("event", F.lit("None")).alias("event")
-    return events.groupBy(F.col("site").cast("string"), "trace_type", event, "run_date").agg(
+    site, day = F.col("site").cast("string"), F.col("run_date").cast("date")
+    return events.groupBy(site, "trace_type", event, day).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(first_filled("host")).alias("hosts"),
         F.min("event_time").alias("first_time"),
@@ -79,13 +75,11 @@ def describe_release(spark: SparkSession, base: str, run_date: date) -> DataFram
     )
 
 
-def _publish(
-    records: Records, sites: DataFrame, base: str, run_date: date, trace_type: str
-) -> None:
-    labels = {"run_date": F.lit(run_date.isoformat()), "trace_type": F.lit(trace_type)}
-    folders = sites.withColumns(labels)
+def _publish(trace: Trace, sites: DataFrame, output: Output, run_date: date) -> None:
+    labels = {"run_date": F.lit(run_date.isoformat()), "trace_type": F.lit(trace.trace_type)}
+    folders, records = sites.withColumns(labels), trace.records(CSV)
     labelled = replace(records, rows=records.rows.withColumns(labels))
-    write_records(labelled, base, folders, keep_others=True)
+    write_records(labelled, output.folder, folders, keep_others=True, gzip=output.gzip)
 
     entries = folders.join(records.rows.groupBy("site").count(), "site", "left").select(
         *folders.columns,
@@ -93,4 +87,4 @@ def _publish(
         F.current_timestamp().alias("published_at"),
     )
     writer = entries.write.partitionBy(*folders.columns).option("partitionOverwriteMode", "dynamic")
-    writer.json(join(base, RUN_LOG), mode="overwrite")
+    writer.json(join(output.folder, RUN_LOG), mode="overwrite")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.storage.workspace import materialize
 
 
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     arcs = materialize(both_ways(links, one, other).distinct())
     merges = []
     while True:
-        merges.append(materialize(_merge_targets(arcs, seed=len(merges))))
+        merges.append(materialize_if_large(_merge_targets(arcs, seed=len(merges))))
         arcs = materialize(_contract(arcs, merges[-1]))
         if arcs.isEmpty():
             break

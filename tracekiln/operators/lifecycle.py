@@ -11,8 +11,8 @@ The rules speak of kept events, yet need no row-by-row state. A CREATE, DELETE,
 is only dropped if it repeats the state, so the previous candidate of its pair shows that state
 whether it was kept or not. Likewise, a dropped UPDATE has the properties of the last kept event.
 
-Candidates have the columns `event_time`, `event` and `properties` (a struct), and are unique in
-machine, time and event.
+Candidates have the columns `event_time`, `event` and `properties`, usually a struct, and are
+unique in machine, time and event.
 """
 
 from __future__ import annotations

@@ -28,6 +28,8 @@ from tracekiln.functions.times import (
 )
 from tracekiln.operators.sizing import is_small
 
+SLICE_SETTING = "spark.tracekiln.sliceSeconds"
+
 _SLICE = "_slice"
 # The position of an edge row in its slice; null for the other rows.
 _EDGE = "_edge"
@@ -100,6 +102,11 @@ def overall(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Fold:
 class OrderedGroups:
     """Rows in ordered groups. Steps that follow `running` reuse its last shuffle.
 
+    For example, to number each host's events and show the time of the one before:
+
+        history = OrderedGroups.by_time(events, ["host"], "event_time", "event")
+        history.running(number=count_before()).previous(since="event_time").rows()
+
     Sorting is fastest if the first of the `keys` is the one with the most values.
     """
 
@@ -123,16 +130,16 @@ class OrderedGroups:
         keys: Sequence[str],
         time: ColumnOrName,
         *ties: ColumnOrName,
-        slice_seconds: int = SECONDS_PER_HOUR,
+        slice_seconds: int | None = None,
     ) -> OrderedGroups:
         """Groups ordered by a non-null time or date, then by `ties`."""
-        return cls.of(rows, keys, [time, *ties], time_slices(time, slice_seconds))
+        return cls.of(rows, keys, [time, *ties], _time_slices(rows, time, slice_seconds))
 
     @classmethod
     def by_instant(cls, rows: DataFrame, keys: Sequence[str], time: str) -> OrderedGroups:
         """Groups ordered by a non-null time alone, in a form that allows `skip_ties`."""
         micros = micros_between(timestamp_literal(UNIX_EPOCH), time)
-        return cls.of(rows, keys, [micros], time_slices(time))
+        return cls.of(rows, keys, [micros], _time_slices(rows, time))
 
     @classmethod
     def by_number(cls, rows: DataFrame, keys: Sequence[str], number: ColumnOrName) -> OrderedGroups:
@@ -218,15 +225,16 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys, inner_slice).orderBy(_SLICE, _EDGE)
 
 
-def time_slices(time: ColumnOrName, seconds: int = SECONDS_PER_HOUR) -> Column:
-    """Numbers the periods of `seconds` that times or dates fall in."""
-    moment = as_column(time).cast("timestamp_ntz")
-    return whole_periods(timestamp_literal(UNIX_EPOCH), moment, seconds)
-
-
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread: ColumnOrName, **totals: Fold
 ) -> DataFrame:
     """Add `overall` folds of each row's group. `spread` tells the rows of a group apart."""
     slices = F.pmod(F.xxhash64(spread), F.lit(_HASH_SLICES))
     return OrderedGroups.of(rows, keys, [_SLICE], slices).running(**totals).rows()
+
+
+def _time_slices(rows: DataFrame, time: ColumnOrName, seconds: int | None = None) -> Column:
+    """Numbers the periods that times or dates fall in: hours, unless the session says otherwise."""
+    seconds = seconds or int(rows.sparkSession.conf.get(SLICE_SETTING, str(SECONDS_PER_HOUR)))
+    moment = as_column(time).cast("timestamp_ntz")
+    return whole_periods(timestamp_literal(UNIX_EPOCH), moment, seconds)

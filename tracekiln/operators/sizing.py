@@ -30,9 +30,8 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out a file that is too small for Spark to split, ahead of costly work on each row."""
-    tasks = min(
-        _source_bytes(rows) // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism
-    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(_source_bytes(rows) // _BYTES_PER_TASK, cores)
     return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
 
 

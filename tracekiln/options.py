@@ -50,6 +50,9 @@ class TraceOptions:
         property_names: the bare-metal properties to publish, in order.
         rack_property: the bare-metal property to replace by a number; blank for none.
         backup_pattern: a Java regex that the name of a backup file starts with.
+        all_changes: make fuller machine traces from audit logs than those published so far. They
+            hold every service switch, show a hypervisor's first capacities on its CREATE, and show
+            all properties on a bare-metal ENABLE or DISABLE.
     """
 
     masker: Masker = field(default_factory=Masker)
@@ -62,6 +65,7 @@ class TraceOptions:
     property_names: tuple[str, ...] = tuple(PROPERTY_COLUMNS)
     rack_property: str | None = "placement.rack"
     backup_pattern: str = BACKUP_PATTERN
+    all_changes: bool = False
 
     def __post_init__(self) -> None:
         for name in ("epoch", "start", "end"):

@@ -27,8 +27,8 @@ def audit_candidates(
 ) -> DataFrame:
     """The candidate events from which that trace is refined."""
     if instance_type == BAREMETAL:
-        return baremetal.candidates(*logs, machine_layout(instance_type, options))
+        return baremetal.candidates(*logs, machine_layout(BAREMETAL, options), options.all_changes)
     nodes, services = logs
     return hypervisors.candidates(
-        hypervisors.node_states(nodes, options), hypervisors.service_states(services)
+        hypervisors.node_states(nodes, options), hypervisors.service_states(services), options
     )

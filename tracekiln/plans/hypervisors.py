@@ -54,8 +54,14 @@ def with_service_state(nodes: DataFrame, services: DataFrame) -> DataFrame:
     return asof_join(nodes, services, HOST, "updated_at", "service_time", "audit_id", reported)
 
 
-def candidates(nodes: DataFrame, services: DataFrame) -> DataFrame:
-    """The candidate events of the published trace, from node and service states.
+def candidates(nodes: DataFrame, services: DataFrame, options: TraceOptions) -> DataFrame:
+    """The candidate events that node and service states imply."""
+    propose = all_change_candidates if options.all_changes else published_candidates
+    return propose(nodes, services)
+
+
+def published_candidates(nodes: DataFrame, services: DataFrame) -> DataFrame:
+    """Candidates by the rules of the traces published so far.
 
     An event that several states propose shows the latest of them, so a CREATE has the node's
     present capacities. A service switch is seen only if a node state follows it before the next.

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracekiln.cloud import IN_HOUSE, SITES, Cloud
-from tracekiln.formats import HYPERVISOR_LAYOUT, machine_layout
+from tracekiln.formats import machine_layout
 from tracekiln.operators.lifecycle import rejected_events
 from tracekiln.options import BAREMETAL, VM
 from tracekiln.plans import baremetal, hypervisors, instances, inventory, snapshots
-from tracekiln.plans.machines import EVENT_KEY, machine_trace
+from tracekiln.plans.machines import EVENT_KEY
 from tracekiln.sources import audit
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.workspace import materialize
 
 _NODE_LAYOUT = machine_layout(BAREMETAL, IN_HOUSE)
+_ALL_CHANGES = replace(IN_HOUSE, all_changes=True)
 
 
 def instance_trace_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +63,7 @@ def machine_lifecycle_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_trace_vm_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hypervisor trace with every service switch, and the capacities at creation."""
-    candidates = hypervisors.all_change_candidates(*Cloud(spark, data_dir).hypervisor_states())
-    return machine_trace(candidates, "site", HYPERVISOR_LAYOUT, IN_HOUSE).drop("site")
+    return Cloud(spark, data_dir, options=_ALL_CHANGES).machine_trace(VM).drop("site")
 
 
 def baremetal_node_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,15 +74,13 @@ def baremetal_node_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baremetal_machine_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate events from which the bare-metal machine trace is refined."""
-    logs = Cloud(spark, data_dir).logs(baremetal.LOGS, BAREMETAL)
-    return baremetal.candidates(*logs, _NODE_LAYOUT).select("site", *EVENT_KEY, "properties.*")
+    candidates = Cloud(spark, data_dir).machine_candidates(BAREMETAL)
+    return candidates.select("site", *EVENT_KEY, "properties.*")
 
 
 def machine_trace_baremetal_full_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bare-metal machine trace whose ENABLE and DISABLE events show all properties."""
-    logs = Cloud(spark, data_dir).logs(baremetal.LOGS, BAREMETAL)
-    candidates = baremetal.candidates(*logs, _NODE_LAYOUT, full_switches=True)
-    return machine_trace(candidates, "site", _NODE_LAYOUT, IN_HOUSE)
+    return Cloud(spark, data_dir, options=_ALL_CHANGES).machine_trace(BAREMETAL)
 
 
 def baremetal_property_history(spark: SparkSession, data_dir: str) -> DataFrame:

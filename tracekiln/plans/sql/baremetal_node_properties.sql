@@ -5,9 +5,11 @@ WITH matches AS (
         p.property_name AS name, c.capability_value AS value,
         row_number() OVER (ORDER BY h.audit_id, c.audit_id, p.audit_id) AS place
     FROM audit_changes h
-    JOIN audit_changes c ON c.log = 'capabilities' AND c.site = h.site AND c.computehost_id = h.text_id
+    JOIN audit_changes c ON c.log = 'capabilities' AND c.site = h.site
+        AND c.computehost_id = h.text_id
     JOIN audit_changes p ON p.log = 'properties' AND p.site = c.site AND p.text_id = c.property_id
-    SEMI JOIN audit_changes n ON n.log = 'nodes' AND n.site = h.site AND n.uuid = h.hypervisor_hostname
+    SEMI JOIN audit_changes n ON n.log = 'nodes' AND n.site = h.site
+        AND n.uuid = h.hypervisor_hostname
     WHERE h.log = 'computehosts' AND h.site IN ('metal_north', 'metal_south')
         AND p.property_name IN (
             'node_type', 'placement.rack', 'architecture.platform_type', 'main_memory.ram_size',

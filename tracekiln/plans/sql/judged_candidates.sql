@@ -7,7 +7,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
         row_number() OVER (PARTITION BY variant, site, host ORDER BY event_time, event) AS step
     FROM machine_candidates
 ), walk (machine, step, reason, created, enabled, kept_time, kept_event, kept_properties) AS (
-    SELECT DISTINCT machine, 0::BIGINT, NULL::TEXT, false, false, NULL::TIMESTAMP, NULL::TEXT, NULL::TEXT[]
+    SELECT DISTINCT machine, 0::BIGINT, NULL::TEXT, false, false, NULL::TIMESTAMP, NULL::TEXT,
+        NULL::TEXT[]
     FROM numbered
     UNION ALL
     SELECT
@@ -18,7 +19,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
             WHEN event = 'DELETE' AND NOT created THEN 'not_created'
             WHEN event = 'ENABLE' AND enabled THEN 'already_enabled'
             WHEN event = 'DISABLE' AND NOT enabled THEN 'not_enabled'
-            WHEN event = 'UPDATE' AND properties IS NOT DISTINCT FROM kept_properties THEN 'no_change'
+            WHEN event = 'UPDATE' AND properties IS NOT DISTINCT FROM kept_properties
+                THEN 'no_change'
         END AS dropped,
         if(dropped IS NULL AND event IN ('CREATE', 'DELETE'), event = 'CREATE', created),
         if(dropped IS NULL AND event IN ('ENABLE', 'DISABLE'), event = 'ENABLE', enabled),

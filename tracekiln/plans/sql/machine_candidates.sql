@@ -1,7 +1,8 @@
 -- The candidate events of every variant of the machine trace. The first property is the rack.
 -- Uses: audit_changes, node_proposals, compute_service_reports, baremetal_node_properties
 WITH node_events AS (
-    SELECT site, node_uuid, unnest(['CREATE', 'UPDATE']) AS event, unnest([created_at, updated_at]) AS event_time
+    SELECT site, node_uuid, unnest(['CREATE', 'UPDATE']) AS event,
+        unnest([created_at, updated_at]) AS event_time
     FROM baremetal_node_properties
     UNION
     SELECT site, uuid, if(maintenance, 'DISABLE', 'ENABLE'), changed_at

@@ -3,7 +3,8 @@
 SELECT
     variant, site, if(host = '', '', left(sha256('pepper' || host), 32)) AS host, event_time, event,
     CASE WHEN event_time < '2015-09-17' THEN -1
-        ELSE date_diff('microsecond', TIMESTAMP '2015-09-17', event_time) / 1e6 END AS event_time_sec,
+        ELSE date_diff('microsecond', TIMESTAMP '2015-09-17', event_time) / 1e6
+            END AS event_time_sec,
     CASE WHEN properties[1] IS NOT NULL
         THEN dense_rank() OVER (PARTITION BY variant, site ORDER BY properties[1] NULLS LAST) - 1
     END AS rack_number,

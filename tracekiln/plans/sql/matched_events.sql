@@ -12,7 +12,8 @@ SELECT
     a.source, e.site, e.audit_id, e.event, e.result, e.start_time, e.finish_time,
     i.uuid, i.hostname, i.user_id, i.project_id, i.memory_mb, i.root_gb, i.vcpus,
     coalesce(
-        CASE WHEN e.site <> 'vm_east' THEN nullif(i.node, '') END, nullif(e.host, ''), nullif(i.host, '')
+        CASE WHEN e.site <> 'vm_east' THEN nullif(i.node, '') END, nullif(e.host, ''),
+            nullif(i.host, '')
     ) AS host
 FROM audit_changes e
 JOIN actions a ON a.site = e.site AND a.id = e.action_id

@@ -12,6 +12,7 @@ from tracekiln.functions.payload import is_readable, parse_payload, payload_of
 from tracekiln.functions.times import SECONDS_PER_HOUR, plus_seconds
 from tracekiln.operators.joins import salted_join, union_all
 from tracekiln.operators.ordered import OrderedGroups, max_before, overall, with_group_totals
+from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources import audit
 from tracekiln.sources.tables import SCHEMAS, read_table, table_path
@@ -138,7 +139,7 @@ def payload_profile(raw: DataFrame) -> DataFrame:
 
 def orphans(instances: DataFrame, actions: DataFrame, events: DataFrame) -> DataFrame:
     """The inserted actions and events whose parent was never inserted, so the trace loses them."""
-    actions = materialize(actions)
+    actions = materialize_if_large(actions)
     return _orphans("action", actions, "instance_uuid", instances, "uuid").unionByName(
         _orphans("event", events, "action_id", actions, "id")
     )

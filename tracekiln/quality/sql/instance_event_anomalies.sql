@@ -19,5 +19,6 @@ WITH steps AS (
     FROM steps s
 )
 SELECT cell, id AS event_id, rule_name, instance_uuid
-FROM (UNPIVOT rules ON COLUMNS(* EXCLUDE (cell, id, instance_uuid)) INTO NAME rule_name VALUE broken)
+FROM (UNPIVOT rules ON COLUMNS(* EXCLUDE (cell, id, instance_uuid))
+    INTO NAME rule_name VALUE broken)
 WHERE broken

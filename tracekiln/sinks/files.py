@@ -13,7 +13,11 @@ _ROW_IN_TASK = (1 << 33) - 1
 
 
 def write_records(
-    records: Records, path: str, folders: DataFrame | None = None, keep_others: bool = False
+    records: Records,
+    path: str,
+    folders: DataFrame | None = None,
+    keep_others: bool = False,
+    gzip: bool = False,
 ) -> None:
     """Write UTF-8 part files that, taken by name, hold the records in order.
 
@@ -23,6 +27,7 @@ def write_records(
         folders: one row per subfolder, such as `site=...`, in columns that the records have too.
             A CSV subfolder gets its header even without records.
         keep_others: replace only those subfolders, each once all its files are written.
+        gzip: compress each file.
 
     Spark's CSV writer would turn a line feed inside a cell into CRLF, so the files are written as
     text. A file starts with a subfolder or with a task, and the header is put in both places.
@@ -47,5 +52,5 @@ def write_records(
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .option("maxRecordsPerFile", 0)
         .mode("overwrite")
-        .text(path, lineSep=line_end)
+        .text(path, lineSep=line_end, compression="gzip" if gzip else "none")
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from tracekiln.formats import (
     TIME_COLUMNS,
     MachineLayout,
 )
+from tracekiln.functions.columns import built_once
 from tracekiln.functions.literals import csv_cell, json_string, python_string
 from tracekiln.functions.times import iso_timestamp, plain_seconds
 from tracekiln.operators.joins import union_all
@@ -105,7 +105,7 @@ def machine_records(traces: Mapping[MachineLayout, DataFrame], file_format: str)
 
 def csv_cells(header: Mapping[str, str]) -> list[Column]:
     """The CSV cells of the header's columns."""
-    return [_PYTHON.or_null(_value(name, csv_cell, time_quote="")) for name in header]
+    return [_PYTHON.or_null(_value(name, csv_cell, "")) for name in header]
 
 
 def _header(header: Mapping[str, str], file_format: str) -> str | None:
@@ -115,7 +115,7 @@ def _header(header: Mapping[str, str], file_format: str) -> str | None:
 def _json_line(header: Mapping[str, str], properties: Column, *extra: Column) -> Column:
     """An object of the recorded values, then `extra` members, the seconds and the properties."""
     members = {
-        name: _JSON.member(key, _JSON.or_null(_value(name, json_string, time_quote='"')))
+        name: _JSON.member(key, _JSON.or_null(_value(name, json_string, '"')))
         for name, key in header.items()
     }
     return _braces(
@@ -126,7 +126,7 @@ def _json_line(header: Mapping[str, str], properties: Column, *extra: Column) ->
     )
 
 
-@cache
+@built_once
 def _value(name: str, quote_text: Callable[[Column], Column], time_quote: str) -> Column:
     column = F.col(name)
     if name in TIME_COLUMNS:
@@ -136,7 +136,7 @@ def _value(name: str, quote_text: Callable[[Column], Column], time_quote: str) -
     return plain_seconds(column) if name in SECONDS_COLUMNS else quote_text(column.cast("string"))
 
 
-@cache
+@built_once
 def _machine_properties(layout: MachineLayout, notation: _Notation) -> Column:
     """The rack is always shown, capacities unless deleted, and other properties if known."""
 

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracekiln.sources.tables import SCHEMAS, read_table
 from tracekiln.storage.files import Location, join
 
 
-def read_api_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_api_responses(
+    spark: SparkSession, folder: str, include_deleted: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """`api_servers` and `api_action_details`, each from `<name>.jsonl` or `<name>.parquet`."""
-    return _read(spark, folder, "api_servers"), _read(spark, folder, "api_action_details")
+    servers = _read(spark, folder, "api_servers")
+    if not include_deleted:
+        servers = servers.where(~F.col("deleted").eqNullSafe(True))
+    return servers, _read(spark, folder, "api_action_details")
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:

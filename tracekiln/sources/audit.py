@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracekiln.functions.columns import present
+from tracekiln.functions.columns import built_once, present
 from tracekiln.functions.payload import (
     FLAG,
     LONG,
@@ -246,7 +245,7 @@ def is_delete() -> Column:
     return F.col("audit_event_type") == "DELETE"
 
 
-@cache
+@built_once
 def _field_generator(fields: tuple[tuple[str, Kind], ...]) -> Column:
     data, parsed = F.col("data"), F.col("_parsed")
     typed = (typed_field(payload_of(parsed), data, name, kind).alias(name) for name, kind in fields)

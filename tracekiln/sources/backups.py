@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property, partial
+from functools import cached_property, partial
 from urllib.parse import quote
 
 from pyspark import cloudpickle
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tracekiln.functions.columns import or_zero, present
+from tracekiln.functions.columns import built_once, or_zero, present
 from tracekiln.functions.literals import SINGLE_QUOTED, sql_value
 from tracekiln.functions.payload import FLAG, LONG, TIME, Kind
 from tracekiln.functions.times import SECONDS_PER_DAY, naive_timestamp
@@ -30,7 +30,7 @@ from tracekiln.storage.workspace import materialize
 cloudpickle.register_pickle_by_value(dump_reader)
 
 DUMP = ["backup_dir", "file_name"]
-RECORD_SCHEMA = from_arrow_schema(dump_reader.RECORD, prefer_timestamp_ntz=True)
+_RECORD_SCHEMA = from_arrow_schema(dump_reader.RECORD, prefer_timestamp_ntz=True)
 _LISTING_SCHEMA = from_arrow_schema(dump_reader.LISTING, prefer_timestamp_ntz=True)
 _PACKED_BYTES_PER_TASK = 32 << 20
 _LITERAL = rf"(?s)(?:_binary )?{SINGLE_QUOTED}|[^,]++"
@@ -68,7 +68,7 @@ def unpack(files: DataFrame, tables: dump_reader.Tables) -> Backups:
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, packed_bytes // _PACKED_BYTES_PER_TASK)
     read = partial(dump_reader.read_dumps, tables=None if tables is None else frozenset(tables))
-    return Backups(materialize(files.repartition(tasks, *DUMP).mapInArrow(read, RECORD_SCHEMA)))
+    return Backups(materialize(files.repartition(tasks, *DUMP).mapInArrow(read, _RECORD_SCHEMA)))
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,7 @@ def _split_rows(statements: DataFrame, *kept: str) -> DataFrame:
     return rows.select(*DUMP, *kept, position.alias("row_position"), literals.alias("literals"))
 
 
-@cache
+@built_once
 def _typed(field: str, kind: Kind) -> Column:
     literal = F.get("literals", F.col(f"_at_{field}"))
     unquoted = F.btrim(literal, F.lit("'"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -36,7 +37,8 @@ from tracekiln.storage.files import Location, join
 
 FLAT = "flat"
 
-_FIRST_LINE_BYTES = 1024
+_FIRST_LINE_BYTES = 4096
+_GZIP = zlib.MAX_WBITS | 16
 _STRING = f"{SINGLE_QUOTED}|{DOUBLE_QUOTED}"
 _ENTRY = rf"({_STRING}): ({_STRING}|None|-?[0-9]++(?:\.[0-9]++)?)"
 _DICT = rf"\A\{{(?:{_ENTRY}(?:, {_ENTRY})*+)?\}}\z"
@@ -122,7 +124,7 @@ def _paths_by_dialect(spark: SparkSession, path: str) -> dict[_Dialect, list[str
     for folder, names in folders.items():
         one_write = all(name.startswith("part-") for name in names)
         for file in (f"{folder}/{name}" for name in names):
-            if start := Location(spark, file).head(_FIRST_LINE_BYTES):
+            if start := _first_bytes(spark, file):
                 paths[_dialect(start)].append(folder if one_write else file)
                 if one_write:
                     break
@@ -131,6 +133,11 @@ def _paths_by_dialect(spark: SparkSession, path: str) -> dict[_Dialect, list[str
     return paths
 
 
+def _first_bytes(spark: SparkSession, file: str) -> bytes:
+    start = Location(spark, file).head(_FIRST_LINE_BYTES)
+    return zlib.decompressobj(_GZIP).decompress(start) if file.endswith(".gz") else start
+
+
 def _dialect(start: bytes) -> _Dialect:
     line = start.decode(errors="replace").partition("\n")[0]
     if first_key := re.match(rf"\{{\s*({DOUBLE_QUOTED})", line):

@@ -1,5 +1,6 @@
 -- The rows of all audit logs. `payload` is null unless the data is one complete JSON object.
-SELECT *, CASE WHEN json_valid(data) AND regexp_matches(data, '^\s*\{') THEN data::JSON END AS payload
+SELECT
+    *, CASE WHEN json_valid(data) AND regexp_matches(data, '^\s*\{') THEN data::JSON END AS payload
 FROM (
     SELECT 'audit_instances' AS log_name, * FROM audit_instances
     UNION ALL BY NAME SELECT 'audit_actions' AS log_name, * FROM audit_actions

@@ -43,6 +43,12 @@ class Table:
     keys: tuple[str, ...] = ()
     replaced: bool = False
 
+    def first_batch(self, last: int) -> int:
+        """The earliest batch whose rows still count once batch `last` is applied."""
+        if self.replaced:
+            return last
+        return last - last % SNAPSHOT_INTERVAL if self.keys else 0
+
     def changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """What to commit so that the stored rows `old` become `new`, removals included."""
         removed = F.col("new").isNull().alias(_REMOVED)
@@ -97,7 +103,7 @@ class Store:
             return _no_rows(self.spark, like)
 
         last = len(self._batches) - 1
-        first = last if table.replaced else last - last % SNAPSHOT_INTERVAL if table.keys else 0
+        first = table.first_batch(last)
         reader = self.spark.read
         if like is not None:
             reader = reader.schema((_versioned(like, last) if table.keys else like).schema)

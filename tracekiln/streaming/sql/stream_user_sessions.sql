@@ -3,7 +3,8 @@ WITH requests AS (
     FROM cell_actions
     WHERE created_at IS NOT NULL AND user_id NOT IN ('', 'admin')
 ), sessions AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY created_at) AS number
+    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE)
+        OVER (PARTITION BY user_id ORDER BY created_at) AS number
     FROM requests
 )
 SELECT

@@ -86,7 +86,7 @@ def start_machine_trace(
             states.unionByName(store.read(table, like=states, matching=hosts))
             for table, states in arrived.items()
         )
-        candidates = hypervisors.candidates(nodes, services)
+        candidates = hypervisors.candidates(nodes, services, options)
         revised = machine_trace(candidates, "site", _WITHOUT_RACK, options)
         masked_hosts = mask_fields(hosts, ["host"], options.masker)
         stored = store.read(MACHINE_TRACE, like=revised, matching=masked_hosts)
