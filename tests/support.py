@@ -88,7 +88,8 @@ def part_texts(folder: Path | str) -> list[str]:
 def final_plan(rows: DataFrame) -> str:
     """The physical plan by which `rows` were just computed."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    both = rows._jdf.queryExecution().executedPlan().toString()
+    return both.partition("\n+- == Initial Plan ==")[0]
 
 
 def _equal(one: object, other: object) -> bool:

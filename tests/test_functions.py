@@ -12,10 +12,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.odd_cloud import DAMAGE, TEXTS
-from tests.support import at
+from tests.support import at, final_plan
 from tracekiln.functions import literals, times
 from tracekiln.functions.columns import first_filled
-from tracekiln.functions.masking import Masker, masked, redact_salts
+from tracekiln.functions.masking import Masker, masked
 from tracekiln.functions.payload import FLAG, LONG, TEXT, TIME
 from tracekiln.functions.racks import extract_rack
 from tracekiln.options import RACK_PATTERN, TraceOptions
@@ -92,10 +92,10 @@ def test_missing_values_are_not_hashed(spark):
 def test_salt_shows_in_no_plan_and_no_repr(spark, capsys):
     # The salt is made up for this test.
     options = TraceOptions(masker=Masker(salt="hush"))
-    redact_salts(spark)
     mask = masked(F.col("id").cast("string"), options.masker)
-    spark.range(1).select(mask.alias("x")).explain(True)
-    shown = capsys.readouterr().out + repr(options) + options.fingerprint()
+    rows = spark.range(1).select(mask)
+    rows.explain(True)
+    shown = capsys.readouterr().out + final_plan(rows) + repr(options) + options.fingerprint()
     assert "sha2(" in shown
     assert "hush" not in shown and b"hush".hex() not in shown.lower()
 

@@ -133,8 +133,9 @@ def test_strict_mode_sets_aside_and_publishes_nothing(spark, odd_dir, tmp_path):
 
 
 def test_quarantine_must_lie_outside_the_published_folder(spark, tmp_path):
+    output = Output(str(tmp_path), quarantine_folder=str(tmp_path / "x" / ".." / "bad"))
     with pytest.raises(ValueError, match="outside"):
-        Output(str(tmp_path), quarantine_folder=str(tmp_path / "x" / ".." / "bad")).prepare(spark)
+        output.quarantine(spark)
 
 
 def test_backup_traces_name_their_folders_and_skipped_dumps_are_listed(spark, odd_dir, tmp_path):

@@ -111,19 +111,19 @@ def extract_cells(spark: SparkSession, args: Namespace) -> None:
 def extract_dumps(spark: SparkSession, args: Namespace) -> None:
     """Turn folders of SQL dumps into tables, with control totals."""
     files = named_like(files_in_folders(spark, args.input), args.backup_pattern or BACKUP_PATTERN)
-    totals = loads.extract_dump_tables(files, args.output, _output(args).prepare(spark))
+    totals = loads.extract_dump_tables(files, args.output, _output(args).quarantine(spark))
     write_table(totals, args.output, "dump_totals")
 
 
 def load_log(spark: SparkSession, args: Namespace) -> None:
     """Decode one audit log into a typed table."""
-    audit, quarantine = AuditFolder(spark, args.input), _output(args).prepare(spark)
+    audit, quarantine = AuditFolder(spark, args.input), _output(args).quarantine(spark)
     loads.load_audit_log(audit, ALL_LOGS[args.log], args.output, quarantine)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Check all audit logs for repeated, damaged and late rows."""
-    report = logs.validate(logs.read_checked(spark, args.input), _output(args).prepare(spark))
+    report = logs.validate(logs.read_checked(spark, args.input), _output(args).quarantine(spark))
     _show(write_table(report, args.output, "audit_log_validation"))
 
 

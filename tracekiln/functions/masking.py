@@ -7,10 +7,11 @@ import secrets
 from collections.abc import Callable, Iterable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracekiln.functions.columns import ColumnOrName, as_column
+from tracekiln.functions.columns import ColumnOrName, as_column, built_once
 
 _DIGESTS = {
     "md5": F.md5,
@@ -27,8 +28,6 @@ MASK_METHODS = {
 }
 
 _SALT_BYTES = 32
-_REDACTION_SETTING = "spark.sql.redaction.string.regex"
-_SALT_IN_PLAN = r"(?<=concat\()0x[0-9A-F]+"
 
 
 class Masker:
@@ -58,7 +57,7 @@ class Masker:
 
     def __call__(self, text: Column) -> Column:
         if self._digest:
-            text = _DIGESTS[self._digest](F.concat(F.lit(self._salt), text.cast("binary")))
+            text = _DIGESTS[self._digest](F.concat(_hidden(self._salt), text.cast("binary")))
         return text if self._truncate is None else F.substring(text, 1, self._truncate)
 
     def __repr__(self) -> str:
@@ -83,8 +82,7 @@ def mask_fields(
     return rows.withColumns({name: masked(name, masker) for name in fields})
 
 
-def redact_salts(spark: SparkSession) -> None:
-    """Keep salts, which are constants of a query, out of the plans that Spark prints and logs."""
-    current = spark.conf.get(_REDACTION_SETTING, None)
-    if _SALT_IN_PLAN not in (current or ""):
-        spark.conf.set(_REDACTION_SETTING, "|".join(filter(None, [current, _SALT_IN_PLAN])))
+@built_once
+def _hidden(salt: bytes) -> Column:
+    """The salt as a one-row subquery. A constant would show in plans and in Spark's event log."""
+    return SparkSession.active().createDataFrame(pa.table({"salt": [salt]})).scalar()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tracekiln.functions.columns import present
-from tracekiln.functions.masking import redact_salts
 from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.options import TraceOptions
 from tracekiln.plans import snapshots
@@ -28,7 +27,6 @@ class IncrementalBackupTrace:
 
     def __init__(self, store: Store, instance_type: str, options: TraceOptions) -> None:
         store.pin(options.fingerprint({"*": instance_type}))
-        redact_salts(store.spark)
         self._store, self._instance_type, self._options = store, instance_type, options
 
     def trace(self) -> DataFrame:

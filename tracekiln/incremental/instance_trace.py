@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tracekiln.functions.columns import present
-from tracekiln.functions.masking import redact_salts
 from tracekiln.operators.joins import union_all
 from tracekiln.options import Sites, TraceOptions
 from tracekiln.plans import instances as plan
@@ -29,7 +28,6 @@ class IncrementalInstanceTrace:
 
     def __init__(self, store: Store, sites: Sites, options: TraceOptions) -> None:
         store.pin(options.fingerprint(sites))
-        redact_salts(store.spark)
         self._store, self._sites, self._options = store, sites, options
 
     def trace(self) -> DataFrame:

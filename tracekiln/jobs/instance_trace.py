@@ -41,7 +41,7 @@ def publish_from_audit(
     spark: SparkSession, source: str, sites: Sites, output: Output, options: TraceOptions
 ) -> InstanceTrace:
     """Publish one trace per site from the audit logs in `source`, and report the event counts."""
-    folders, quarantine = site_folders(spark, sites), output.prepare(spark)
+    folders, quarantine = site_folders(spark, sites), output.quarantine(spark)
     trace = extract(open_logs(spark, source, sites), sites, quarantine, options)
     output.write(trace, folders)
     return trace
@@ -88,7 +88,6 @@ def extract(
 
 def _publish(rows: DataFrame, output: Output, instance_type: str) -> InstanceTrace:
     is_baremetal = require_choice(instance_type, INSTANCE_TYPES, "instance type") == BAREMETAL
-    output.prepare(rows.sparkSession)
     trace = InstanceTrace(materialize(rows), F.lit(is_baremetal))
     output.write(trace)
     return trace

@@ -38,7 +38,7 @@ def publish_from_audit(
     spark: SparkSession, source: str, sites: Sites, output: Output, options: TraceOptions
 ) -> MachineTrace:
     """Publish one trace per site from the audit logs in `source`."""
-    folders, quarantine = site_folders(spark, sites), output.prepare(spark)
+    folders, quarantine = site_folders(spark, sites), output.quarantine(spark)
     trace = extract(open_logs(spark, source, sites), sites, quarantine, options)
     output.write(trace, folders)
     return trace
@@ -58,7 +58,7 @@ def publish_from_backups(
     off to get the usual columns. Dumps that are damaged or lack the tables are skipped, and are
     listed in the quarantine.
     """
-    quarantine = output.prepare(files.sparkSession)
+    quarantine = output.quarantine(files.sparkSession)
     tables = snapshots.tables_needed(instance_type, options)
     backups = unpack(named_like(files, options.backup_pattern), tables)
     skipped = snapshots.skipped_dumps(backups, instance_type, options)

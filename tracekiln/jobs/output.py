@@ -8,7 +8,6 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tracekiln.formats import CSV, FORMATS
-from tracekiln.functions.masking import redact_salts
 from tracekiln.options import INSTANCE_TYPES, Sites, require_choice
 from tracekiln.sinks.files import write_records
 from tracekiln.sinks.quarantine import Quarantine
@@ -61,9 +60,8 @@ class Output:
         path = self.path(trace.trace_type)
         write_records(trace.records(self.file_format), path, folders, gzip=self.gzip)
 
-    def prepare(self, spark: SparkSession) -> Quarantine:
-        """See to it that neither salt nor raw input gets out, and return the quarantine."""
-        redact_salts(spark)
+    def quarantine(self, spark: SparkSession) -> Quarantine:
+        """The quarantine, once it is certain that its raw input will not be published."""
         published = Location(spark, self.folder)
         private = self.quarantine_folder or f"{published.uri()}_quarantine"
         if published.contains(Location(spark, private)):

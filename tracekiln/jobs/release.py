@@ -44,7 +44,7 @@ def publish_release(
     """Publish the traces of `sites` as CSV. Other sites, dates and traces stay as they are."""
     require_choice(output.file_format, [CSV], "release format")
     jobs = {kind: _JOBS[require_choice(kind, TRACE_TYPES, "trace type")] for kind in trace_types}
-    folders, quarantine = site_folders(spark, sites), output.prepare(spark)
+    folders, quarantine = site_folders(spark, sites), output.quarantine(spark)
     run_name = "_".join([run_date.isoformat(), *sorted(sites)])
     quarantine = replace(quarantine, folder=join(quarantine.folder, run_name))
 

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.app.name": "tracekiln",
-    # Query plans name raw identifiers, so they are not served on a web page.
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the next step then needs a shuffle of its own.

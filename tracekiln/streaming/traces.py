@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracekiln.formats import CAPACITIES, MachineLayout
 from tracekiln.functions.columns import present
-from tracekiln.functions.masking import mask_fields, redact_salts
+from tracekiln.functions.masking import mask_fields
 from tracekiln.operators.joins import union_all
 from tracekiln.options import VM, Sites, TraceOptions
 from tracekiln.plans import hypervisors, instances
@@ -37,7 +37,6 @@ def start_instance_trace(
     events, use `IncrementalInstanceTrace`.
     """
     store.pin(options.fingerprint(sites))
-    redact_salts(landing.spark)
     instance_log, action_log, event_log = instances.TRACE_LOGS
     known = audit.AuditFolder(landing.spark, landing.folder, sites)
     owners = materialize(
@@ -69,7 +68,6 @@ def start_machine_trace(
     names are worked out again from their stored states, and the rows that differ are written.
     """
     store.pin(options.fingerprint(dict.fromkeys(sites, VM)))
-    redact_salts(landing.spark)
 
     def update(batch: DataFrame) -> Changes:
         node_rows, service_rows = (
