@@ -9,6 +9,7 @@ from tracekiln.analytics import (
     flavors,
     fleet,
     graphs,
+    neighbours,
     placement,
     requests,
     sketches,
@@ -94,7 +95,7 @@ def lifetime_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_coresidency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which projects shared hypervisors at the same time, and for how long."""
-    return usage.coresidency(read_table(spark, data_dir, "cell_instances"))
+    return neighbours.coresidency(read_table(spark, data_dir, "cell_instances"))
 
 
 def launch_interarrivals(spark: SparkSession, data_dir: str) -> DataFrame:

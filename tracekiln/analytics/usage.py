@@ -19,7 +19,6 @@ from tracekiln.functions.times import (
 )
 from tracekiln.operators.intervals import concurrency
 from tracekiln.operators.ordered import OrderedGroups, count_before
-from tracekiln.storage.workspace import materialize
 
 _MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
 
@@ -27,13 +26,13 @@ _MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
 def monthly_usage(instances: DataFrame) -> DataFrame:
     """Instance, processor and memory hours per project and month, ranked by processor hours."""
     month = F.col("month_start")
-    runs = _lasting_runs(instances).where(present("project_id"))
+    runs = lasting_runs(instances).where(present("project_id"))
     months = runs.withColumn("month_start", F.explode(months_covered("launched_at", "ended_at")))
     # Whole microseconds add up exactly, so projects with equal use share a rank.
-    micros = _exact_micros(
+    micros = micros_between(
         F.greatest("launched_at", month.cast("timestamp_ntz")),
         F.least("ended_at", F.add_months(month, 1).cast("timestamp_ntz")),
-    )
+    ).cast("decimal(18,0)")
     totals = months.groupBy("project_id", month).agg(
         F.count("*").alias("instances"),
         F.sum(micros).alias("instance_time"),
@@ -58,7 +57,7 @@ def monthly_usage(instances: DataFrame) -> DataFrame:
 
 def daily_peaks(instances: DataFrame) -> DataFrame:
     """Per day, the most instances and processors in use at one instant, quiet days included."""
-    levels = concurrency(_lasting_runs(instances), [], "launched_at", "ended_at", vcpus="vcpus")
+    levels = concurrency(lasting_runs(instances), [], "launched_at", "ended_at", vcpus="vcpus")
     steady = levels.following(until="time").where(present("until")).rows()
     days = steady.withColumn("report_date", F.explode(days_covered("time", "until")))
     since = F.greatest("time", F.col("report_date").cast("timestamp_ntz"))
@@ -92,42 +91,9 @@ def survival(instances: DataFrame) -> DataFrame:
     )
 
 
-def coresidency(instances: DataFrame) -> DataFrame:
-    """Per pair of projects: how many of their instances shared a host, on how many, how long.
-
-    Instances are never paired. Each project's instances on a host are reduced to stretches of time
-    in which their number is constant. Two stretches overlap exactly if one begins within the other,
-    so each beginning is joined with the stretches that cover its day on that host.
-    """
-    placed = _lasting_runs(instances).where((F.col("host") != "") & (F.col("project_id") != ""))
-    levels = concurrency(placed, ["host", "project_id"], "launched_at", "ended_at")
-    stretches = materialize(levels.following(until="time").where(F.col("open") > 0).rows())
-
-    stretch = F.struct("time", "project_id", "until", "started", "open")
-    beginnings = stretches.select("host", F.to_date("time").alias("day"), stretch.alias("later"))
-    covering = stretches.select(
-        "host", F.explode(days_covered("time", "until")).alias("day"), stretch.alias("earlier")
-    )
-    later, earlier = F.col("later"), F.col("earlier")
-    overlaps = beginnings.join(covering, ["host", "day"]).where(
-        (later["time"] < earlier["until"])
-        & (earlier < later)
-        & (earlier["project_id"] != later["project_id"])
-    )
-
-    # A pair of instances is counted at the moment the second of them starts.
-    started_too = F.when(earlier["time"] == later["time"], earlier["started"]).otherwise(0)
-    pairs = later["open"] * earlier["open"]
-    old_pairs = (later["open"] - later["started"]) * (earlier["open"] - started_too)
-    shared = _exact_micros(later["time"], F.least(later["until"], earlier["until"]))
-    return overlaps.groupBy(
-        F.least(later["project_id"], earlier["project_id"]).alias("project_a"),
-        F.greatest(later["project_id"], earlier["project_id"]).alias("project_b"),
-    ).agg(
-        F.sum(pairs - old_pairs).alias("instance_pairs"),
-        F.count_distinct("host").alias("hosts"),
-        _hours(F.sum(shared * pairs)).alias("overlap_hours"),
-    )
+def lasting_runs(instances: DataFrame) -> DataFrame:
+    """The instances that ran for some time, with `ended_at`."""
+    return _runs(instances).where(F.col("ended_at") > F.col("launched_at"))
 
 
 def _runs(instances: DataFrame) -> DataFrame:
@@ -135,13 +101,5 @@ def _runs(instances: DataFrame) -> DataFrame:
     return instances.withColumn("ended_at", F.coalesce("deleted_at", horizon))
 
 
-def _lasting_runs(instances: DataFrame) -> DataFrame:
-    return _runs(instances).where(F.col("ended_at") > F.col("launched_at"))
-
-
-def _exact_micros(start: Column, end: Column) -> Column:
-    return micros_between(start, end).cast("decimal(18,0)")
-
-
 def _hours(micros: Column) -> Column:
     return micros.cast("double") / _MICROS_PER_HOUR

@@ -7,6 +7,7 @@ micro-batch or a small site should not pay for. Both plans give the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracekiln.storage.workspace import materialize
 
@@ -15,6 +16,7 @@ SMALL_INPUT_SETTING = "spark.tracekiln.smallInputBytes"
 _SMALL_INPUT_BYTES = 10 << 20
 # Compressed payloads of this size take about as long to parse as a task takes to start.
 _BYTES_PER_TASK = 256 << 10
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -28,11 +30,17 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal out a file that is too small for Spark to split, ahead of costly work on each row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(_source_bytes(rows) // _BYTES_PER_TASK, cores)
-    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
+def spread_over_cores(scan: DataFrame, by: str) -> DataFrame:
+    """Deal out, `by` a column, a scan that would leave most cores idle during costly work per row.
+
+    Spark splits neither small files nor row groups. Input with a row group per core stays as it is.
+    """
+    size, cores = _source_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
+    wanted = min(size // _BYTES_PER_TASK, cores)
+    if wanted < 2 or size > cores * _ROW_GROUP_BYTES:
+        return scan
+    busy = 1 if is_small(scan) else scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(wanted, by) if busy * 2 <= wanted else scan
 
 
 def _source_bytes(rows: DataFrame) -> int:

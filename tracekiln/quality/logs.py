@@ -12,7 +12,7 @@ from tracekiln.functions.payload import is_readable, parse_payload, payload_of
 from tracekiln.functions.times import SECONDS_PER_HOUR, plus_seconds
 from tracekiln.operators.joins import salted_join, union_all
 from tracekiln.operators.ordered import OrderedGroups, max_before, overall, with_group_totals
-from tracekiln.operators.sizing import materialize_if_large
+from tracekiln.operators.sizing import materialize_if_large, spread_over_cores
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources import audit
 from tracekiln.sources.tables import SCHEMAS, read_table, table_path
@@ -41,7 +41,7 @@ def read_checked(
             raise ValueError(f"audit log {name} lacks the columns {', '.join(missing)}")
         source_table = F.col("source_table") if "source_table" in log.columns else F.lit(None)
         columns = {"log_name": F.lit(name), "source_table": source_table.cast("string")}
-        logs.append(log.withColumns(columns))
+        logs.append(spread_over_cores(log, "audit_id").withColumns(columns))
     return union_all(logs)
 
 

@@ -29,7 +29,7 @@ from tracekiln.functions.payload import (
 )
 from tracekiln.functions.times import UNIX_EPOCH, naive_timestamp, plus_seconds, timestamp_literal
 from tracekiln.operators.joins import union_all
-from tracekiln.operators.sizing import spread_if_small
+from tracekiln.operators.sizing import spread_over_cores
 from tracekiln.sources.tables import read_table, table_path
 from tracekiln.storage.files import Location, join
 
@@ -168,7 +168,7 @@ class AuditFolder:
 
     def decoded(self, log: Log) -> DataFrame:
         """All the log's rows, as `decode` gives them."""
-        return decode(spread_if_small(self.raw(log)), log)
+        return decode(spread_over_cores(self.raw(log), "audit_id"), log)
 
     def raw(self, log: Log) -> DataFrame:
         """The log's rows with their payloads as text."""
