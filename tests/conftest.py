@@ -39,7 +39,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
-    """Supplied tables with enough rows to judge models and estimates by."""
+    """Supplied tables with enough rows to measure models and estimates on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

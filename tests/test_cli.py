@@ -35,15 +35,21 @@ def test_instance_trace_then_flavors(odd_dir, tmp_path, capsys):
     assert "mini" in capsys.readouterr().out
 
 
-def test_machine_trace_from_backup_folders(odd_dir, tmp_path):
+@pytest.fixture
+def backup_files(odd_dir, tmp_path) -> list[dict]:
+    """The dumps of one series, which are also written to the folder `backups`."""
     (tmp_path / "backups").mkdir()
     files = [file for file in table_rows(odd_dir, "dump_files") if file["backup_dir"] == "vm/a"]
     for file in files:
         (tmp_path / "backups" / file["file_name"]).write_bytes(file["content"])
+    return files
+
+
+def test_machine_trace_from_backup_folders(backup_files, tmp_path):
     where = f"--source backups --input {tmp_path}/backups --output {tmp_path}/out"
     assert run(f"machine-trace {where} --mask-method none --cells nova --rack-group 0") == 0
     text = "".join(part_texts(tmp_path / "out"))
-    nodes = brute_force.hypervisor_snapshots(brute_force.read_dumps(files))
+    nodes = brute_force.hypervisor_snapshots(brute_force.read_dumps(backup_files))
     created = {row[6] for row in nodes if row[3] == "nova" and row[8]}
     assert set(re.findall(",([^,]+),CREATE,", text)) == created
     assert set(re.findall(r"'rack': (\d+)", text)) == {"0"}
@@ -59,6 +65,34 @@ def test_update_and_stream(spark, odd_dir, tmp_path):
     assert sessions.count() == len(expected_rows(odd_dir, "stream_user_sessions"))
 
 
+@pytest.mark.usefixtures("backup_files")
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("instance-trace --source cells --cells nova {tables} {out}", "instance_events"),
+        ("instance-trace --source api --instance-type baremetal {tables} {out}", "instance_events"),
+        ("machine-trace --sites metal_north=baremetal --all-changes {tables} {out}", "*/site=*"),
+        ("machine-trace --source backup-table --format jsonl {tables} {out}", "machine_events"),
+        ("release --sites vm_east --traces machine --gzip {tables} {out}", "site=vm_east/*/*"),
+        ("extract-dumps {backups} {out}", "dump_totals.parquet"),
+        ("load-log audit_baremetal.nodes {tables} {out}", "audit_baremetal_nodes_typed.parquet"),
+        ("validate {tables} {out}", "audit_log_validation.parquet"),
+        ("update instance-trace --delivery a --sites vm_east {tables} {store}", "batches/*/trace"),
+        ("update backup-trace --delivery a {backups} {store}", "batches/*/trace"),
+        ("stream machine-trace --sites vm_east {tables} {store}", "batches/*/machine_trace"),
+    ],
+)
+def test_command_writes_its_result(odd_dir, tmp_path, command, written):
+    places = {
+        "tables": f"--input {odd_dir}",
+        "backups": f"--input {tmp_path}/backups",
+        "out": f"--output {tmp_path}/out",
+        "store": f"--store {tmp_path}/out --salt pepper",
+    }
+    assert run(command.format(**places)) == 0
+    assert any(part.stat().st_size for part in tmp_path.glob(f"out/{written}/part-*"))
+
+
 def test_queries(odd_dir, tmp_path, capsys):
     assert run("list-queries") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

@@ -15,6 +15,7 @@ from tracekiln.catalog import equivalent_sql, named_queries
 from tracekiln.operators.sizing import SMALL_INPUT_SETTING
 from tracekiln.quality.logs import AUDIT_TABLES
 from tracekiln.quality.queries import PREVIOUS_RELEASE
+from tracekiln.sources.tables import SCHEMAS
 
 QUERIES = named_queries()
 SQL = equivalent_sql()
@@ -124,6 +125,21 @@ def test_release_diff_equals_two_traces_compared(name, result, tmp_path):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "publish_site_traces",
+        "machine_trace_vm_dumps",
+        "audit_log_validation",
+        "user_project_communities",
+        "stream_unfinished_events",
+        "launch_failure_model",
+    ],
+)
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))).isEmpty()
+
+
 def test_random_salt_keeps_equalities_and_links_to_no_other_run(spark, odd_dir):
     fixed = expected_rows(odd_dir, "instance_trace_cells")
     runs = [QUERIES["instance_trace_random_salt"](spark, odd_dir).collect() for _ in range(2)]

@@ -52,8 +52,11 @@ def export_per_site(data_dir: str, folder: Path) -> str:
             )
             if table.num_rows:
                 table = table.select(["audit_event_type", "audit_changed_at", "data"])
-                path = folder / site / f"openstack_audit.audit_{log.database_table}.parquet"
-                parts = {path / "a.parquet": table[:20], path / "b.parquet": table[20:]}
+                path = folder / site / log.export_name
+                parts = {
+                    path / "day=1/a b.parquet": table[:20],
+                    path / "day=2/a b.parquet": table[20:],
+                }
                 for file, part in (parts if site == "vm_east" else {path: table}).items():
                     file.parent.mkdir(parents=True, exist_ok=True)
                     pq.write_table(part, file)

@@ -8,7 +8,8 @@ from tests.support import assert_same_rows, at, audit_row, write_tables
 from tracekiln import BAREMETAL, VM, Masker, TraceOptions
 from tracekiln.analytics.flavors import Flavor, popularity
 from tracekiln.cloud import Cloud
-from tracekiln.quality.logs import payload_profile, read_checked
+from tracekiln.quality.drift import payload_profile
+from tracekiln.quality.logs import read_checked
 
 PLAIN = TraceOptions(masker=Masker("none"), epoch=at(2))
 

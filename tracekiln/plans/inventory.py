@@ -9,7 +9,7 @@ from tracekiln.functions.columns import or_zero, present
 from tracekiln.operators.dedupe import first_non_null, keep_last
 from tracekiln.sources import audit
 
-INSTANCE = ["site", "instance_uuid"]
+INSTANCE = ["instance_uuid", "site"]
 _OWNER_AND_HOST = ("user_id", "project_id", "host")
 _SIZE = ("vcpus", "memory_mb", "root_gb")
 STATE_FIELDS = ("hostname", *_OWNER_AND_HOST, *_SIZE, "vm_state", "deleted_at")

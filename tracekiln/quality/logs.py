@@ -1,4 +1,4 @@
-"""Checks of the audit logs: damage, repeats, lateness, schema drift and lost parents."""
+"""Checks of the audit logs: damage, repeats, lateness and lost parents."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import present
-from tracekiln.functions.payload import is_readable, parse_payload, payload_of
+from tracekiln.functions.payload import is_readable, parse_payload
 from tracekiln.functions.times import SECONDS_PER_HOUR, plus_seconds
 from tracekiln.operators.joins import salted_join, union_all
-from tracekiln.operators.ordered import OrderedGroups, max_before, overall, with_group_totals
+from tracekiln.operators.ordered import OrderedGroups, max_before
 from tracekiln.operators.sizing import materialize_if_large, spread_over_cores
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources import audit
@@ -80,63 +80,6 @@ def validate(
     )
 
 
-def payload_profile(raw: DataFrame) -> DataFrame:
-    """Per log, top-level payload key and JSON type: how often and when it occurs.
-
-    Rows are first grouped by their shape, the list of their keys and types, so the work per key
-    is done once per shape and not once per row.
-    """
-    parsed = raw.select(
-        F.concat_ws(".", "log_name", "source_table").alias("log_name"),
-        "audit_changed_at",
-        F.explode(F.array(parse_payload(F.col("data"), "map<string, variant>"))).alias("parsed"),
-    )
-    payload = payload_of(F.col("parsed"))
-    initials = F.transform(F.map_values(payload), lambda value: F.to_json(value).substr(1, 1))
-    types = F.translate(F.array_join(initials, "", "n"), "-123456789f", "0000000000t")
-    shapes = (
-        parsed.where(is_readable(F.col("parsed")))
-        .groupBy("log_name", F.map_keys(payload).alias("keys"), types.alias("types"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.min("audit_changed_at").alias("first_seen"),
-            F.max("audit_changed_at").alias("last_seen"),
-        )
-    )
-
-    # A null key at the end stands for the row as a whole, which gives each log's total.
-    keyed = shapes.select(
-        "*", F.posexplode(F.array_append("keys", None)).alias("at", "payload_key")
-    )
-    given_again = F.array_contains(
-        F.slice("keys", F.col("at") + 2, F.size("keys")), F.col("payload_key")
-    )
-    json_type = _json_type(F.col("types").substr(F.col("at") + 1, F.lit(1)))
-    counts = (
-        keyed.where(~given_again.eqNullSafe(True))
-        .groupBy("log_name", "payload_key", json_type.alias("json_type"))
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
-    all_rows = overall(F.sum, F.when(~present("payload_key"), F.col("row_count")))
-    return (
-        with_group_totals(counts, ["log_name"], "payload_key", total=all_rows)
-        .where(present("payload_key"))
-        .select(
-            "log_name",
-            "payload_key",
-            "json_type",
-            "row_count",
-            (F.col("row_count") / F.col("total")).alias("share"),
-            "first_seen",
-            "last_seen",
-        )
-    )
-
-
 def orphans(instances: DataFrame, actions: DataFrame, events: DataFrame) -> DataFrame:
     """The inserted actions and events whose parent was never inserted, so the trace loses them."""
     actions = materialize_if_large(actions)
@@ -186,8 +129,3 @@ def _position_slices(entries: DataFrame) -> Column:
     quartiles = F.percentile_approx(F.col("audit_id").cast("double"), [0.25, 0.75], 100)
     width = entries.agg((quartiles[1] - quartiles[0]) * 2 / _POSITION_SLICES + 1).scalar()
     return F.floor(F.col("audit_id") / width)
-
-
-def _json_type(initial: Column) -> Column:
-    names = {"n": "null", "t": "boolean", "0": "number", '"': "string", "[": "array", "{": "object"}
-    return F.coalesce(*(F.when(initial == character, name) for character, name in names.items()))

@@ -16,7 +16,7 @@ from tracekiln.options import INSTANCE_TYPES, VM
 from tracekiln.plans import hypervisors, inventory, snapshots
 from tracekiln.plans.fleet import audit_machine_trace
 from tracekiln.plans.machines import life_cycles
-from tracekiln.quality import backups, live, logs, releases
+from tracekiln.quality import backups, drift, live, logs, releases
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources.audit import AuditFolder
 from tracekiln.sources.cells import read_cell_extract
@@ -34,7 +34,7 @@ def audit_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the audit payloads really hold, to catch schema drift."""
-    return logs.payload_profile(logs.read_checked(spark, data_dir))
+    return drift.payload_profile(logs.read_checked(spark, data_dir))
 
 
 def audit_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

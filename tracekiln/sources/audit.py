@@ -27,14 +27,13 @@ from tracekiln.functions.payload import (
     payload_type,
     typed_field,
 )
-from tracekiln.functions.times import UNIX_EPOCH, naive_timestamp, plus_seconds, timestamp_literal
 from tracekiln.operators.joins import union_all
 from tracekiln.operators.sizing import spread_over_cores
+from tracekiln.sources.exports import read_site_export
 from tracekiln.sources.tables import read_table, table_path
 from tracekiln.storage.files import Location, join
 
 ENVELOPE = ("audit_id", "site", "audit_event_type", "audit_changed_at")
-_ROW_INDEX_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -187,7 +186,7 @@ class AuditFolder:
                 f"audit log {log.name} is missing: {self.folder} holds neither "
                 f"{log.table}.parquet nor {site}/{name}"
             )
-        return union_all(_read_site_file(self.spark, site, path) for site, path in found.items())
+        return union_all(read_site_export(self.spark, site, path) for site, path in found.items())
 
 
 def select_rows(raw: DataFrame, log: Log, sites: Collection[str] | None = None) -> DataFrame:
@@ -251,30 +250,3 @@ def _field_generator(fields: tuple[tuple[str, Kind], ...]) -> Column:
     typed = (typed_field(payload_of(parsed), data, name, kind).alias(name) for name, kind in fields)
     row = F.struct(F.lit(True).alias("readable"), *typed)
     return F.inline_outer(F.when(is_readable(parsed), F.array(row)))
-
-
-def _read_site_file(spark: SparkSession, site: str, path: str) -> DataFrame:
-    stored = spark.read.parquet(path)
-    rows = stored.select("*", "_metadata.file_name", "_metadata.row_index")
-    position = F.col("row_index")
-    names = sorted({file.rsplit("/", 1)[-1] for file in stored.inputFiles()})
-    if len(names) > 1:
-        numbers = spark.createDataFrame(enumerate(names), "file_number long, file_name string")
-        rows = rows.join(numbers, "file_name")
-        position += F.shiftleft("file_number", _ROW_INDEX_BITS)
-    return rows.select(
-        position.alias("audit_id"),
-        F.lit(site).alias("site"),
-        "audit_event_type",
-        _change_time(dict(stored.dtypes)["audit_changed_at"]).alias("audit_changed_at"),
-        F.col("data").cast("string"),
-    )
-
-
-def _change_time(stored_type: str) -> Column:
-    """The change time without zone. Exports hold it as such, as text, or as an instant in UTC."""
-    time = F.col("audit_changed_at")
-    if stored_type == "timestamp":
-        seconds = F.unix_micros(time).cast("decimal(18,0)") / 1_000_000
-        return plus_seconds(timestamp_literal(UNIX_EPOCH), seconds)
-    return naive_timestamp(time) if stored_type == "string" else time

@@ -21,7 +21,7 @@ from tracekiln.storage.workspace import materialize
 from tracekiln.streaming.runner import Landing, first_deliveries
 
 INSTANCE_TRACE = Table("instance_trace")
-MACHINE_TRACE = Table("machine_trace", keys=("site", *EVENT_KEY))
+MACHINE_TRACE = Table("machine_trace", keys=(*EVENT_KEY, "site"))
 _NODE_STATES = Table("node_states")
 _SERVICE_STATES = Table("service_states")
 # A rack's number depends on all racks of a release, so a running trace cannot show one.
