@@ -11,9 +11,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracekiln.functions.columns import all_of
+
 # The short escapes of each notation: character -> how it is written.
 _JSON_ESCAPES = {
-    '"': r"\"", "\\": r"\\", "\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t",
+    '"': r"\"",
+    "\\": r"\\",
+    "\b": r"\b",
+    "\f": r"\f",
+    "\n": r"\n",
+    "\r": r"\r",
+    "\t": r"\t",
 }
 _PYTHON_ESCAPES = {"\\": r"\\", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
 _SQL_ESCAPES = {"\0": r"\0", "\b": r"\b", "\n": r"\n", "\r": r"\r", "\t": r"\t", "\x1a": r"\Z"}
@@ -30,7 +38,8 @@ DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 def csv_cell(text: Column) -> Column:
     """The text, in double quotes only if it holds a comma, a double quote or a line break."""
     quoted = _enclosed(F.replace(text, F.lit('"'), F.lit('""')), '"')
-    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+    is_plain = all_of(~text.contains(special) for special in ',"\r\n')
+    return F.when(is_plain, text).otherwise(quoted)
 
 
 def json_string(text: Column) -> Column:

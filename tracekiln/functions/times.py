@@ -97,6 +97,7 @@ def iso_timestamp(time: ColumnOrName) -> Column:
 
 def plain_seconds(seconds: ColumnOrName) -> Column:
     """Seconds to the microsecond without exponent or trailing zeros, as in 86400.0 and -0.25."""
-    digits = as_column(seconds).cast("decimal(18,6)").cast("string")
-    whole = as_column(seconds) == F.floor(seconds)
-    return F.concat(F.rtrim(digits, F.lit("0")), F.when(whole, "0").otherwise(""))
+    whole = as_column(seconds).cast("long")
+    fractional = F.rtrim(as_column(seconds).cast("decimal(18,6)").cast("string"), F.lit("0"))
+    is_whole = as_column(seconds) == whole
+    return F.when(is_whole, F.concat(whole.cast("string"), F.lit(".0"))).otherwise(fractional)

@@ -12,6 +12,7 @@ from tracekiln.operators.dedupe import keep_last
 from tracekiln.operators.lifecycle import CREATE
 from tracekiln.operators.ordered import OrderedGroups
 from tracekiln.operators.runs import collapse_runs
+from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.options import TraceOptions
 from tracekiln.plans.machines import (
     EVENT_KEY,
@@ -73,6 +74,7 @@ def published_candidates(nodes: DataFrame, services: DataFrame) -> DataFrame:
 
 def all_change_candidates(nodes: DataFrame, services: DataFrame) -> DataFrame:
     """Candidates that hold every service switch, and the capacities a host was created with."""
+    nodes = materialize_if_large(nodes.distinct())
     switches = keep_last(services, [*HOST, "service_time"], "audit_id")
     node = {"node": F.struct("rack", *NODE_CAPACITIES)}
     described = asof_join(

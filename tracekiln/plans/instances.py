@@ -62,9 +62,7 @@ def first_instances(instances: DataFrame, sites: Sites, masker: Masker) -> DataF
     """Per site and `uuid`, the masked first INSERT that is not the administrator's."""
     inserted = exclude_owner(audit.inserts_only(instances), keep_unknown=True)
     first = keep_first(inserted.where(present("uuid")), ["uuid", "site"], "audit_id")
-    # On bare metal, `host` is a controller and `node` is the machine.
-    machine = F.when(is_baremetal(sites), F.col("node"))
-    return _describe(first, masker, "site", machine=machine)
+    return _describe(first, masker, "site", on_metal=is_baremetal(sites))
 
 
 def first_actions(actions: DataFrame, options: TraceOptions) -> DataFrame:
@@ -169,9 +167,10 @@ def point_in_time_trace(
         spread="id",
     )
 
-    flagged = instances.withColumn("excluded", _is_owned_by(ADMIN).eqNullSafe(True))
-    machine = F.when(is_baremetal(sites), F.col("node"))
-    versions = _describe(flagged, options.masker, "site", "excluded", *recency, machine=machine)
+    flagged = instances.distinct().withColumn("excluded", _is_owned_by(ADMIN).eqNullSafe(True))
+    versions = _describe(
+        flagged, options.masker, "site", "excluded", *recency, on_metal=is_baremetal(sites)
+    )
     version = {"then": F.struct("excluded", *_IDENTIFIERS, *SIZE, "machine", "instance_host")}
     matched = asof_join(
         linked, versions, ["uuid", "site"], "finish_time", *recency, version, or_first=True
@@ -223,9 +222,13 @@ def is_baremetal(sites: Sites) -> Column:
 
 
 def _describe(
-    instances: DataFrame, masker: Masker, *kept: str, machine: Column | None = None
+    instances: DataFrame, masker: Masker, *kept: str, on_metal: Column | None = None
 ) -> DataFrame:
-    """What the trace shows of an instance, with its raw `uuid` and hosts for the steps to come."""
+    """What the trace shows of an instance, with its raw `uuid` and hosts for the steps to come.
+
+    Where `on_metal` holds, the instance's `host` is a controller and its `node` is the `machine`.
+    """
+    machine = _no_text() if on_metal is None else F.when(on_metal, F.col("node"))
     shown = instances.select(
         *kept,
         "uuid",
@@ -234,7 +237,7 @@ def _describe(
         "user_id",
         "project_id",
         *SIZE,
-        (_no_text() if machine is None else machine).alias("machine"),
+        machine.alias("machine"),
         F.col("host").alias("instance_host"),
     )
     return mask_fields(shown, _IDENTIFIERS, masker)

@@ -21,6 +21,7 @@ from tracekiln.functions.literals import SINGLE_QUOTED, sql_value
 from tracekiln.functions.payload import FLAG, LONG, TIME, Kind
 from tracekiln.functions.times import SECONDS_PER_DAY, naive_timestamp
 from tracekiln.operators.ordered import OrderedGroups, sum_so_far
+from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.options import BACKUP_PATTERN
 from tracekiln.sources import dump_reader
 from tracekiln.sources.tables import read_table
@@ -85,7 +86,7 @@ class Backups:
         )
         numbered = in_series(files).running(snapshot_seq=sum_so_far(F.col("readable").cast("int")))
         number = F.when(F.col("readable"), F.col("snapshot_seq").cast("int"))
-        return materialize(numbered.with_columns(snapshot_seq=number).rows())
+        return materialize_if_large(numbered.with_columns(snapshot_seq=number).rows())
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Those `rows` that come from readable dumps, with `snapshot_seq` and `snapshot_time`."""
