@@ -79,10 +79,12 @@ def instance_records(trace: DataFrame, file_format: str, is_baremetal: Column) -
     """
     notation = _NOTATIONS[require_choice(file_format, FORMATS, "format")]
     size = F.concat_ws(", ", *(notation.member(key, notation.or_null(F.col(key))) for key in SIZE))
-    properties = _braces(F.when(~is_baremetal, size))
     if file_format == CSV:
-        line = F.concat_ws(",", *csv_cells(INSTANCE_HEADER), csv_cell(properties))
+        # A size always holds commas, so its cell needs no test for whether to quote it.
+        properties = F.when(is_baremetal, "{}").otherwise(F.concat(F.lit('"{'), size, F.lit('}"')))
+        line = F.concat_ws(",", *csv_cells(INSTANCE_HEADER), properties)
     else:
+        properties = _braces(F.when(~is_baremetal, size))
         line = _json_line(INSTANCE_HEADER, properties, F.when(is_baremetal, size))
     return Records(trace, line, INSTANCE_ORDER, _header(INSTANCE_HEADER, file_format))
 
