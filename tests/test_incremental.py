@@ -52,7 +52,7 @@ def shuffled_thirds(rows: list) -> list[list]:
 
 def stop_at_commit(monkeypatch, committed: bool) -> None:
     """Make the next batch stop just before or just after its marker is created."""
-    create = Location.create_marker
+    create = Location.create
 
     def stop(location):
         monkeypatch.undo()
@@ -60,7 +60,7 @@ def stop_at_commit(monkeypatch, committed: bool) -> None:
             create(location)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(Location, "create_marker", stop)
+    monkeypatch.setattr(Location, "create", stop)
 
 
 def test_instance_trace_is_right_after_every_delivery(spark, odd_dir, tmp_path, monkeypatch):

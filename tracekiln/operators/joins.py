@@ -62,6 +62,11 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_at_most(lookup: DataFrame, size: int, limit: int) -> DataFrame:
+    """`lookup`, marked for broadcast if its measured `size` allows; else it joins by shuffle."""
+    return F.broadcast(lookup) if size <= limit else lookup
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of one or more frames, repeats included. With `fill_missing`, columns may differ."""
     return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)

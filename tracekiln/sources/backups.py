@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from urllib.parse import quote
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +48,7 @@ def files_in_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     Tasks list and later stream them through Arrow's file systems (local, HDFS, S3, GCS, Azure).
     Unlike Spark's binary file source, these see empty files and files of over 2 GB.
     """
-    named = [(folder, _arrow_uri(spark, folder)) for folder in dict.fromkeys(map(str, folders))]
+    named = [(path, Location(spark, path).arrow_uri()) for path in dict.fromkeys(map(str, folders))]
     listed = spark.createDataFrame(named, "backup_dir string, folder_uri string")
     return materialize(listed.mapInArrow(dump_reader.list_folders, _LISTING_SCHEMA))
 
@@ -154,8 +153,3 @@ def _typed(field: str, kind: Kind) -> Column:
     if kind is FLAG:
         return literal.eqNullSafe("1")
     return sql_value(literal)
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    scheme, _, rest = Location(spark, folder).uri().partition(":")
-    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,11 @@ class Location:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def arrow_uri(self) -> str:
+        """The same place for Arrow's file systems, through which Python tasks reach files."""
+        scheme, _, rest = self.uri().partition(":")
+        return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -44,9 +50,14 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readNBytes(size))
 
-    def create_marker(self) -> None:
-        """Create this file empty, which either happens or does not. Fails if it exists."""
-        self._system.create(self._path, False).close()
+    def read(self) -> bytes:
+        """The content of this small file."""
+        return self.head(self._system.getFileStatus(self._path).getLen())
+
+    def create(self, content: bytes = b"") -> None:
+        """Create this small file. Fails if it exists."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(content)
 
 
 class ScratchFolder(Location):

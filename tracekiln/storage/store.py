@@ -84,7 +84,7 @@ class Store:
         """Tie the store to the settings with that fingerprint, and refuse any others later."""
         pinned = self._location("settings").names()
         if not pinned:
-            self._location("settings", fingerprint).create_marker()
+            self._location("settings", fingerprint).create()
         elif pinned != [fingerprint]:
             raise ValueError(f"{self.folder} was built with another salt, epoch or other settings")
 
@@ -126,7 +126,7 @@ class Store:
         with temporary_workspace(self.spark):
             write = partial(self._write, attempt, number)
             side_by_side(*(partial(write, table, rows) for table, rows in prepare().items()))
-        self._location("applied", f"{number:010d}_{attempt}_{quote(name, safe='')}").create_marker()
+        self._location("applied", f"{number:010d}_{attempt}_{quote(name, safe='')}").create()
         self._batches.append(_Batch(attempt, name))
 
     def _write(self, attempt: str, number: int, table: Table, rows: DataFrame) -> None:
