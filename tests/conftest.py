@@ -9,10 +9,18 @@ import pytest
 
 from tests.odd_cloud import odd_cloud
 from tests.support import write_tables
-from tracekiln.operators.sizing import SMALL_INPUT_SETTING
+from tracekiln.operators.slices import MIN_ROWS_SETTING
 from tracekiln.session import build_session
 
 
+def supplied_tables(size: str) -> str:
+    """The folder of the sample tables of that size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -34,13 +42,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The supplied tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
     """Supplied tables with enough rows to measure models and estimates on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -68,13 +76,13 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings):
-    """Makes the operators take the paths that they take on large input."""
-    settings({SMALL_INPUT_SETTING: "0"})
+def thin_slices(settings):
+    """Lets even the groups of a tiny table be cut into many slices."""
+    settings({MIN_ROWS_SETTING: "2"})
 
 
-@pytest.fixture(params=["small", "large"])
-def any_size(request):
-    """Runs a test once on each path."""
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
+@pytest.fixture(params=["default slices", "thin slices"])
+def any_slices(request):
+    """Runs a test once with whole groups, and once with groups that are cut."""
+    if request.param == "thin slices":
+        request.getfixturevalue("thin_slices")

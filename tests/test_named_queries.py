@@ -12,7 +12,7 @@ from pyspark.sql import Row
 from tests import brute_force
 from tests.support import assert_same_rows, duck, expected_rows, table_rows, write_tables
 from tracekiln.catalog import equivalent_sql, named_queries
-from tracekiln.operators.sizing import SMALL_INPUT_SETTING
+from tracekiln.operators.slices import MIN_ROWS_SETTING
 from tracekiln.quality.logs import AUDIT_TABLES
 from tracekiln.quality.queries import PREVIOUS_RELEASE
 from tracekiln.sources.tables import SCHEMAS
@@ -41,9 +41,9 @@ EXPORTS = [name for name in QUERIES if name.endswith("_export")]
 @pytest.fixture(scope="module")
 def running(request, spark, data_dir, odd_dir):
     """The queries of the selected tests. They run side by side, as each leaves most cores idle."""
-    large = spark.newSession()
-    large.conf.set(SMALL_INPUT_SETTING, "0")
-    inputs = {"supplied": (spark, data_dir), "odd": (large, odd_dir)}
+    thinly_cut = spark.newSession()
+    thinly_cut.conf.set(MIN_ROWS_SETTING, "2")
+    inputs = {"supplied": (spark, data_dir), "odd": (thinly_cut, odd_dir)}
 
     def run(name: str, tables: str) -> tuple[str, list[Row]]:
         session, folder = inputs[tables]
@@ -58,7 +58,7 @@ def running(request, spark, data_dir, odd_dir):
 
 @pytest.fixture(params=["supplied", "odd"])
 def result(request, running, name) -> tuple[str, list[Row]]:
-    """A folder and the query's rows: for the supplied tables, and for the odd cloud as if large."""
+    """A folder and the query's rows: for the supplied tables, and the odd cloud in thin slices."""
     return running[name, request.param].result()
 
 

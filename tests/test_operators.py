@@ -1,4 +1,4 @@
-"""The generic operators against plain loops, on both their small and their large path."""
+"""The generic operators against plain loops, with whole groups and with thin slices."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def groups(rows: list[tuple]) -> list[list[tuple]]:
     return [sorted(row for row in rows if row[0] == key) for key in {row[0] for row in rows}]
 
 
-def test_folds_and_neighbours(spark, any_size):
+def test_folds_and_neighbours(spark, any_slices):
     rows, expected = readings(1), []
     for group in groups(rows):
         ids, values = [None, *(row[2] for row in group), None], [row[3] for row in group]
@@ -51,7 +51,7 @@ def test_folds_and_neighbours(spark, any_size):
             folds = sum(before), max(before, default=None), (before or [None])[-1], place
             expected.append((*row, *folds, known[0], sum(known), ids[place], ids[place + 2]))
 
-    history = OrderedGroups.by_time(spark.createDataFrame(rows, READINGS), ["key"], "time", "id")
+    history = OrderedGroups.of(spark.createDataFrame(rows, READINGS), ["key"], "time", "id")
     result = history.running(
         total=ordered.sum_before("value"),
         most=ordered.max_before("value"),
@@ -64,7 +64,7 @@ def test_folds_and_neighbours(spark, any_size):
 
 
 @pytest.mark.parametrize("or_first", [False, True])
-def test_asof_join(spark, any_size, or_first):
+def test_asof_join(spark, any_slices, or_first):
     left = [*readings(2), ("hot", None, -1, 0), ("lonely", at(1), -2, 0)] * 2
     right = [*readings(3, 40), ("hot", None, -1, 9)]
 
@@ -81,18 +81,18 @@ def test_asof_join(spark, any_size, or_first):
     )
 
 
-def test_runs(spark, any_size):
+def test_runs(spark, any_slices):
     rows, expected = readings(4), []
     for group in groups(rows):
         runs = [list(run) for _, run in groupby(group, key=lambda row: row[3])]
         for run, after in zip(runs, [*runs[1:], None], strict=True):
             expected.append((*run[0], len(run), run[-1][1], after and after[0][1]))
-    history = OrderedGroups.by_time(spark.createDataFrame(rows, READINGS), ["key"], "time", "id")
+    history = OrderedGroups.of(spark.createDataFrame(rows, READINGS), ["key"], "time", "id")
     columns = ("key", "time", "id", "value", "run_rows", "run_last", "run_next.time")
     assert_same_rows(collapse_runs(history, "time", "value").select(*columns), expected)
 
 
-def test_sessions(spark, any_size):
+def test_sessions(spark, any_slices):
     rows, expected = readings(5, 80), []
     for group in groups(rows):
         start = last = None
@@ -119,7 +119,7 @@ def test_a_handover_makes_no_peak(spark):
     )
 
 
-def test_quantiles(spark, any_size):
+def test_quantiles(spark, any_slices):
     random = Random(6)
     pool = [0.0, -2.5, 1e-6, 1e6, *(random.lognormvariate(0, 3) for _ in range(40))]
     samples = {size: random.choices(pool, k=size) for size in (1, 2, 3, 10, 100, 101)}
@@ -141,7 +141,7 @@ def test_quantiles(spark, any_size):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_one(spark, as_if_large, how):
+def test_salted_join_equals_a_plain_one(spark, how):
     facts = spark.createDataFrame(readings(7), READINGS)
     lookup = spark.createDataFrame(
         [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, x long"
@@ -160,15 +160,15 @@ def test_choosing_rows_and_values(spark):
     assert_same_rows(frame.agg(first_non_null("value", "id")), [(7,)])
 
 
-def test_ordinals_follow_code_points_within_each_scope(spark, any_size):
+def test_ordinals_follow_code_points_within_each_scope(spark, any_slices):
     names = ["", "UNKNOWN", "c02", "c02x", "c10", "é", "\uffee", "😀"]
     expected = [("a", name, place) for place, name in enumerate(names)] * 2
     expected += [("a", None, None), ("b", "c10", 0)]
     racks = spark.createDataFrame([row[:2] for row in expected], "site string, rack string")
-    assert_same_rows(with_ordinals(racks, ["site"], "rack", "number"), expected)
+    assert_same_rows(with_ordinals(racks, ["site"], "rack", "number", "rack"), expected)
 
 
-def test_life_cycle_reasons(spark, any_size):
+def test_life_cycle_reasons(spark, any_slices):
     story = [
         (1, "ENABLE", "a", "before_create"),
         (2, "CREATE", "a", None),
@@ -194,7 +194,7 @@ def test_life_cycle_reasons(spark, any_size):
     )
 
 
-def test_life_cycle_equals_a_loop_on_every_short_history(spark, any_size):
+def test_life_cycle_equals_a_loop_on_every_short_history(spark, any_slices):
     moves = [("CREATE", "a"), ("DELETE", None), ("ENABLE", "b"), ("DISABLE", "a")]
     moves += [("UPDATE", "a"), ("UPDATE", "b")]
     rows, expected = [], []

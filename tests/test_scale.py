@@ -12,15 +12,14 @@ from tracekiln import VM
 from tracekiln.cloud import IN_HOUSE, Cloud
 from tracekiln.functions.times import plus_seconds, timestamp_literal
 from tracekiln.operators.joins import salted_join
-from tracekiln.operators.ordered import SLICE_SETTING, OrderedGroups, count_before
-from tracekiln.operators.sizing import SMALL_INPUT_SETTING, is_small
+from tracekiln.operators.ordered import OrderedGroups, count_before
 from tracekiln.plans import instances
 
 ROWS, TASKS = 120_000, 32
 
 
 @pytest.fixture
-def skewed(spark, settings, as_if_large):
+def skewed(spark, settings):
     """Rows a minute apart, of which one key holds a third."""
     settings(
         {
@@ -42,15 +41,14 @@ def largest_task(rows, needed: str) -> int:
 
 
 def test_ordered_steps_spread_a_hot_key(skewed):
-    groups = OrderedGroups.by_time(skewed, ["key"], "time")
+    groups = OrderedGroups.of(skewed, ["key"], "time")
     assert largest_task(groups.running(place=count_before()).rows(), "place") < 1.5 * ROWS / TASKS
-    assert largest_task(groups.previous(before="id").rows(), "before") < 2.5 * ROWS / TASKS
+    assert largest_task(groups.previous(before="id").rows(), "before") < 1.5 * ROWS / TASKS
 
 
-def test_a_key_that_is_hot_within_hours_is_spread_by_narrower_slices(skewed, settings):
-    settings({SLICE_SETTING: "1"})
+def test_a_key_that_is_hot_within_one_hour_is_spread(skewed):
     burst = skewed.withColumn("time", plus_seconds(timestamp_literal(at(0)), F.col("id") / 100))
-    numbered = OrderedGroups.by_time(burst, ["key"], "time").running(place=count_before())
+    numbered = OrderedGroups.of(burst, ["key"], "time").running(place=count_before())
     assert largest_task(numbered.rows(), "place") < 1.5 * ROWS / TASKS
 
 
@@ -77,30 +75,20 @@ def test_a_hot_action_is_split_by_adaptive_execution(spark, skewed, settings, da
     assert "skew=true" in final_plan(instances.audit_trace(*parents, events, cloud.sites, IN_HOUSE))
 
 
-def test_instance_trace_parses_each_log_once_with_filters_in_the_scan(spark, data_dir, as_if_large):
+def test_instance_trace_parses_each_log_once_with_filters_in_the_scan(spark, data_dir):
     plan = final_plan(Cloud(spark, data_dir).instance_trace(VM))
     assert plan.count("FileScan") == plan.count("from_json") == 3
     assert len(re.findall(r"PushedFilters: \[[^\]]*EqualTo\(site,vm_east\)", plan)) == 3
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
 
-def test_hypervisor_candidates_need_no_join_and_no_window_over_a_whole_host(
-    spark, data_dir, as_if_large
-):
-    plan = final_plan(Cloud(spark, data_dir).machine_candidates(VM))
-    assert plan.count("FileScan") == plan.count("from_json") == 2
-    assert not re.search(r"Join|SinglePartition|hashpartitioning\(host#\d+, site#\d+, \d+\)", plan)
+def test_chained_steps_shuffle_and_sort_all_rows_once(skewed):
+    steps = OrderedGroups.of(skewed, ["key"], "time").running(place=count_before())
+    plan = final_plan(steps.where(F.col("place") % 2 == 0).previous(before="id").rows())
+    all_rows = plan[: plan.index("FileScan")]
+    assert all_rows.count("Exchange") == all_rows.count("Sort [") == 1
 
 
 def test_live_table_trace_does_not_read_long_texts(spark, data_dir):
     plan = final_plan(instances.cell_trace(Cloud(spark, data_dir).cell_tables(), IN_HOUSE))
     assert "IsNotNull(finish_time)" in plan and "traceback" not in plan
-
-
-def test_only_input_of_a_known_small_size_counts_as_small(spark, data_dir, settings):
-    table = Cloud(spark, data_dir).table("cell_instances").select("id")
-    assert is_small(table.join(table, "id"))
-    assert not is_small(table.union(spark.range(10**9)))
-    assert not is_small(table.union(spark.sparkContext.parallelize([(1,)]).toDF("id long")))
-    settings({SMALL_INPUT_SETTING: "1000"})
-    assert not is_small(table)

@@ -9,7 +9,7 @@ from tracekiln.formats import INSTANCE_ORDER
 from tracekiln.functions.columns import present
 from tracekiln.functions.times import exact_seconds, seconds_between
 from tracekiln.operators import quantiles
-from tracekiln.operators.ordered import OrderedGroups, overall, with_group_totals
+from tracekiln.operators.ordered import OrderedGroups, with_group_totals
 from tracekiln.vocabulary import BUILD, TERMINATE, failed, succeeded
 
 
@@ -45,7 +45,7 @@ def lifetimes(trace: DataFrame) -> DataFrame:
         .withColumn("time", F.coalesce("terminated_at", "build.finish_time"))
         .where(present("time"))
     )
-    ordered = OrderedGroups.by_time(marks, instance, "time", "terminated_at")
+    ordered = OrderedGroups.of(marks, instance, "time", "terminated_at")
     return (
         ordered.following(ended_at="terminated_at")
         .where(present("build"))
@@ -102,7 +102,7 @@ def transitions(trace: DataFrame) -> DataFrame:
     """How likely, and how soon, one kind of event follows another on the same instance."""
     steps = trace.where(present("event")).select("instance_uuid", "finish_time", "event").distinct()
     pairs = (
-        OrderedGroups.by_time(steps, ["instance_uuid"], "finish_time", "event")
+        OrderedGroups.of(steps, ["instance_uuid"], "finish_time", "event")
         .previous(from_event="event", from_time="finish_time")
         .where(present("from_event"))
         .rows()
@@ -113,8 +113,7 @@ def transitions(trace: DataFrame) -> DataFrame:
             F.sum(exact_seconds("from_time", "finish_time")).cast("double").alias("gaps"),
         )
     )
-    leaving = overall(F.sum, "transitions")
-    return with_group_totals(pairs, ["from_event"], "to_event", leaving=leaving).select(
+    return with_group_totals(pairs, ["from_event"], leaving=F.sum("transitions")).select(
         "from_event",
         "to_event",
         "transitions",

@@ -6,16 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import or_zero, present
-from tracekiln.functions.times import SECONDS_PER_YEAR, exact_seconds
+from tracekiln.functions.times import exact_seconds
 from tracekiln.operators.intervals import with_session_start
 from tracekiln.operators.lifecycle import DELETE, DISABLE, sets_created, sets_enabled
-from tracekiln.operators.ordered import (
-    OrderedGroups,
-    last_so_far,
-    overall,
-    sum_so_far,
-    with_group_totals,
-)
+from tracekiln.operators.ordered import OrderedGroups, last_so_far, sum_so_far, with_group_totals
 from tracekiln.storage.workspace import materialize
 
 
@@ -45,7 +39,7 @@ def daily_capacity(trace: DataFrame) -> DataFrame:
         )
     )
     totals = (
-        OrderedGroups.by_time(changes, [], "day", slice_seconds=SECONDS_PER_YEAR)
+        OrderedGroups.of(changes, [], "day")
         .running(**{name: sum_so_far(name) for name in shares})
         .following(next_day="day")
     )
@@ -71,7 +65,7 @@ def availability(trace: DataFrame) -> DataFrame:
         F.bool_or(F.when(~present("until"), is_up)).alias("ends_up"),
     )
 
-    watched = with_group_totals(machines, ["site"], "host", horizon=overall(F.max, "last_event"))
+    watched = with_group_totals(machines, ["site"], horizon=F.max("last_event"))
     rest = exact_seconds("last_event", "horizon")
     up = (or_zero("up") + or_zero(F.when(F.col("ends_up"), rest))).cast("double")
     down = (or_zero("down") + or_zero(F.when(~F.col("ends_up"), rest))).cast("double")
@@ -109,5 +103,5 @@ def rack_outages(trace: DataFrame, gap_seconds: int = 15 * 60) -> DataFrame:
 def _with_state(trace: DataFrame, machine: list[str], **more: Column) -> OrderedGroups:
     """Add whether the machine is `created` and `enabled` after each event; null if not yet said."""
     news = {"created": sets_created(), "enabled": sets_enabled(), **more}
-    ordered = OrderedGroups.by_time(trace, machine, "event_time", "event")
+    ordered = OrderedGroups.of(trace, machine, "event_time", "event")
     return ordered.running(**{name: last_so_far(value) for name, value in news.items()})

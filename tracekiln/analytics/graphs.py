@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.operators.components import both_ways, connected_components
-from tracekiln.operators.ordered import overall, with_group_totals
+from tracekiln.operators.ordered import with_group_totals
 from tracekiln.storage.workspace import materialize
 from tracekiln.vocabulary import is_tenant
 
@@ -17,11 +17,7 @@ def migration_domains(moves: DataFrame) -> DataFrame:
     neighbours = both_ways(links, "from_host", "to_host").distinct().groupBy("node").count()
     hosts = connected_components(links, "from_host", "to_host").join(neighbours, "node")
     return with_group_totals(
-        hosts,
-        ["component"],
-        "node",
-        domain_name=overall(F.min, "node"),
-        domain_hosts=overall(F.sum, F.lit(1)),
+        hosts, ["component"], domain_name=F.min("node"), domain_hosts=F.count("*")
     ).select(
         F.col("node").alias("host"),
         "domain_name",
@@ -47,9 +43,8 @@ def ownership_communities(instances: DataFrame) -> DataFrame:
     return with_group_totals(
         members,
         ["component"],
-        "node",
-        community=overall(F.min, F.when(is_project, F.col("node.member_id"))),
-        users=overall(F.sum, (~is_project).cast("int")),
-        projects=overall(F.sum, is_project.cast("int")),
-        instances=overall(F.sum, "owned"),
+        community=F.min(F.when(is_project, F.col("node.member_id"))),
+        users=F.count_if(~is_project),
+        projects=F.count_if(is_project),
+        instances=F.sum("owned"),
     ).select("node.*", "community", "users", "projects", "instances")

@@ -11,7 +11,7 @@ from tracekiln.operators.asof import asof_join
 from tracekiln.operators.dedupe import keep_first
 from tracekiln.operators.intervals import concurrency
 from tracekiln.operators.lifecycle import CREATE, DELETE, sets_created, sets_enabled
-from tracekiln.operators.ordered import overall, with_group_totals
+from tracekiln.operators.ordered import with_group_totals
 
 _MACHINE = ["host", "site"]
 
@@ -60,8 +60,8 @@ def node_type_usage(lifetimes: DataFrame, machine_trace: DataFrame) -> DataFrame
 
     An instance that has not ended runs up to the last start or end of its site.
     """
-    latest = overall(F.max, F.greatest("started_at", "ended_at"))
-    runs = with_group_totals(lifetimes, ["site"], "instance_uuid", horizon=latest)
+    latest = F.max(F.greatest("started_at", "ended_at"))
+    runs = with_group_totals(lifetimes, ["site"], horizon=latest)
     levels = concurrency(runs, _MACHINE, "started_at", F.coalesce("ended_at", "horizon"))
     length = exact_seconds("time", "until")
     used = (

@@ -57,7 +57,7 @@ def failure_streaks(actions: DataFrame, events: DataFrame, at_least: int = 2) ->
     outcomes = events.groupBy(*_ACTION).agg((F.count_if(failed()) > 0).alias("failed"))
     requests = actions.withColumnRenamed("id", "action_id")
     judged = requests.where(present("instance_uuid", "created_at")).join(outcomes, _ACTION)
-    ordered = OrderedGroups.by_time(judged, _INSTANCE, "created_at", "action_id")
+    ordered = OrderedGroups.of(judged, _INSTANCE, "created_at", "action_id")
     runs = collapse_runs(ordered, "created_at", "failed")
     return runs.where(F.col("failed") & (F.col("run_rows") >= at_least)).select(
         "cell",
@@ -75,7 +75,7 @@ def migrations(actions: DataFrame, events: DataFrame) -> DataFrame:
     """Every move of an instance: a successful step on another host than the step before."""
     steps = events.where(succeeded() & (F.col("host") != "") & present("finish_time"))
     requests = actions.where(present("instance_uuid")).withColumnRenamed("id", "action_id")
-    placed = OrderedGroups.by_time(steps.join(requests, _ACTION), _INSTANCE, "finish_time", "id")
+    placed = OrderedGroups.of(steps.join(requests, _ACTION), _INSTANCE, "finish_time", "id")
     # The first arrival of an instance is no move, but it starts the first stay.
     arrivals = placed.previous(from_host="host").where(
         ~F.col("host").eqNullSafe(F.col("from_host"))

@@ -17,7 +17,7 @@ def launch_interarrivals(instances: DataFrame, burst_seconds: int = 60) -> DataF
     """Per project with two launches or more: the gaps between them, and its largest burst."""
     launches = instances.where(present("project_id", "created_at"))
     instants = launches.groupBy("project_id", "created_at").count()
-    spaced = OrderedGroups.by_time(instants, ["project_id"], "created_at").previous(
+    spaced = OrderedGroups.of(instants, ["project_id"], "created_at").previous(
         before="created_at"
     )
     # The launches of one instant have one gap to the instant before, and gaps of 0 among them.

@@ -39,7 +39,7 @@ def monthly_usage(instances: DataFrame) -> DataFrame:
         F.sum(micros * or_zero("vcpus")).alias("vcpu_time"),
         F.sum(micros * or_zero("memory_mb")).alias("memory_time"),
     )
-    ranked = OrderedGroups.by_number(totals, ["month_start"], -F.col("vcpu_time"))
+    ranked = OrderedGroups.of(totals, ["month_start"], -F.col("vcpu_time"))
     return (
         ranked.running(ahead=count_before(), skip_ties=True)
         .rows()

@@ -16,7 +16,6 @@ from tracekiln.functions.columns import ColumnOrName, as_column
 UNIX_EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
-SECONDS_PER_YEAR = 365 * SECONDS_PER_DAY
 
 # Group 1 is the clock reading; the zone after it is optional.
 _TIME_TEXT = r"\A((?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?\z"

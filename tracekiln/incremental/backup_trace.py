@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tracekiln.functions.columns import present
-from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.options import TraceOptions
 from tracekiln.plans import snapshots
 from tracekiln.plans.machines import EVENT_KEY
 from tracekiln.sources.backups import DUMP, Backups, named_like, unpack
 from tracekiln.storage.store import Changes, Store, Table
+from tracekiln.storage.workspace import materialize
 
 FILES = Table("processed_files")
 EXTRACTS = Table("extracts")
@@ -47,7 +47,7 @@ class IncrementalBackupTrace:
         extracts = unpack(unseen, snapshots.tables_needed(kind, options)).records
         new_files = extracts.where(present("readable")).select(*DUMP, "modified_at", "readable")
 
-        folders = materialize_if_large(new_files.select("backup_dir").distinct())
+        folders = materialize(new_files.select("backup_dir").distinct())
         earlier = store.read(EXTRACTS, like=extracts, matching=folders)
         revised = snapshots.backup_trace(Backups(extracts.unionByName(earlier)), kind, options)
         stored = store.read(TRACE, like=revised, matching=folders)

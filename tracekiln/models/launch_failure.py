@@ -76,7 +76,7 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     levels = scored.groupBy("probability").agg(
         F.count_if(failed).cast("double").alias("bad"), F.count_if(~failed).alias("good")
     )
-    ranked = OrderedGroups.by_number(levels, [], "probability").running(below=sum_before("good"))
+    ranked = OrderedGroups.of(levels, [], "probability").running(below=sum_before("good"))
     bad, good = F.col("bad"), F.col("good")
     ranked_right = F.sum(bad * (F.col("below") + good / 2))
     figures = ranked.rows().agg(

@@ -39,7 +39,7 @@ def concurrency(
         .agg(*(F.sum(name).alias(name) for name in ["started", *amounts]))
     )
     levels = {name: sum_so_far(name) for name in amounts}
-    return OrderedGroups.by_time(steps, keys, "time").running(**levels)
+    return OrderedGroups.of(steps, keys, "time").running(**levels)
 
 
 def with_session_start(

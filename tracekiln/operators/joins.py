@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import ColumnOrName
-from tracekiln.operators.sizing import is_small
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 10_000
@@ -36,9 +35,6 @@ def salted_join(
     `facts` is read twice, so it should be a stored table or an aggregation.
     """
     how = "left" if keep_unmatched else "inner"
-    if is_small(facts):
-        return facts.join(lookup, list(keys), how)
-
     key_hash = F.xxhash64(*keys)
     hot = (
         facts.groupBy(key_hash.alias("_hot_key"))

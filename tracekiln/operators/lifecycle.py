@@ -74,7 +74,7 @@ def _check_pairs(candidates: DataFrame, machine: Sequence[str]) -> OrderedGroups
     """Add the `reason`, if any, for which the first three rules drop a candidate."""
     event, time = F.col("event"), F.col("event_time")
     switch = F.when(present(sets_enabled()), F.struct(time, sets_enabled().alias("on")))
-    history = OrderedGroups.by_time(candidates, machine, "event_time", "event").running(
+    history = OrderedGroups.of(candidates, machine, "event_time", "event").running(
         first_created=min_before(F.when(event == CREATE, time)),
         created=last_before(sets_created()),
         switch=last_before(switch),

@@ -1,54 +1,53 @@
 """Running totals and neighbours within ordered groups of any size.
 
-A window partitioned by a key sorts all rows of the busiest key in one task. Here each group is
-cut into consecutive slices, such as the hours of a host, and windows run per slice. Only the rows
-at the edges of slices then meet per key, to hand values from one slice to the next. A task thus
-sees one slice, or at most two rows of each slice, however large the group is.
+A window partitioned by a key sorts all rows of the busiest key in one task. Here a group that holds
+more than its share of the rows is cut into consecutive slices, and windows run per slice. One
+summary of each slice is aggregated on the side. The summaries alone meet per key, and what they
+hand from slice to slice is broadcast back, as there are at most a few for each of `MAX_CUTS`.
 
-The input is read once and nothing is sampled, so results are exact and the same on every retry.
-Input that is known to be small is not cut, and gets one plain window per key.
+The rows are stored once, and then shuffled and sorted once, however many steps follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tracekiln.functions.columns import ColumnOrName, as_column, or_zero
-from tracekiln.functions.times import (
-    SECONDS_PER_HOUR,
-    UNIX_EPOCH,
-    micros_between,
-    timestamp_literal,
-    whole_periods,
-)
-from tracekiln.operators.sizing import is_small
-
-SLICE_SETTING = "spark.tracekiln.sliceSeconds"
+from tracekiln.functions.columns import ColumnOrName, as_column, or_zero, present
+from tracekiln.functions.times import UNIX_EPOCH, micros_between, timestamp_literal
+from tracekiln.operators.slices import position, slice_number
+from tracekiln.storage.workspace import materialize
 
+# A struct of the `group` and the slice's `number`; null in groups that are not cut.
 _SLICE = "_slice"
-# The position of an edge row in its slice; null for the other rows.
-_EDGE = "_edge"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
-_SLICES_PER_E_FOLD = 512
-_HASH_SLICES = 4096
 
 
 @dataclass(frozen=True)
 class Fold:
     """An aggregate that can be taken per slice and then again over the slices' results.
 
-    `merge` joins the result of the earlier slices with that of the earlier rows in a row's own
-    slice. Without it, the fold covers the whole group.
+    Attributes:
+        merge: joins the result of the earlier slices with that of the earlier rows in a row's own
+            slice. Without it, the fold covers the whole group.
+        pick: for an aggregate that depends on order, `F.min_by` or `F.max_by`, which gives the
+            same from unsorted rows.
     """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column] | None = None
+    pick: Callable[[Column, Column], Column] | None = None
+
+    def summary(self, place: Column) -> Column:
+        """The aggregate over unsorted rows that have those places."""
+        if self.pick:
+            return self.pick(self.value, F.when(present(self.value), place))
+        return self.aggregate(self.value)
 
 
 def sum_before(value: ColumnOrName) -> Fold:
@@ -80,7 +79,7 @@ def max_before(value: ColumnOrName) -> Fold:
 def last_before(value: ColumnOrName) -> Fold:
     """The last non-null value of the earlier rows."""
     last = partial(F.last, ignorenulls=True)
-    return Fold(as_column(value), last, lambda far, near: F.coalesce(near, far))
+    return Fold(as_column(value), last, lambda far, near: F.coalesce(near, far), F.max_by)
 
 
 def last_so_far(value: ColumnOrName) -> Fold:
@@ -90,7 +89,7 @@ def last_so_far(value: ColumnOrName) -> Fold:
 
 def first_overall(value: ColumnOrName) -> Fold:
     """The first non-null value of the whole group."""
-    return overall(partial(F.first, ignorenulls=True), value)
+    return Fold(as_column(value), partial(F.first, ignorenulls=True), pick=F.min_by)
 
 
 def overall(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Fold:
@@ -100,11 +99,11 @@ def overall(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in ordered groups. Steps that follow `running` reuse its last shuffle.
+    """Rows in ordered groups.
 
     For example, to number each host's events and show the time of the one before:
 
-        history = OrderedGroups.by_time(events, ["host"], "event_time", "event")
+        history = OrderedGroups.of(events, ["host"], "event_time", "event")
         history.running(number=count_before()).previous(since="event_time").rows()
 
     Sorting is fastest if the first of the `keys` is the one with the most values.
@@ -113,40 +112,19 @@ class OrderedGroups:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[ColumnOrName, ...]
-    is_cut: bool
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slices: Column
-    ) -> OrderedGroups:
-        """Groups cut by `slices`, which must not be null and must never fall along `order`."""
-        is_cut = not (keys and is_small(rows))
-        return cls(rows.withColumn(_SLICE, slices), tuple(keys), tuple(order), is_cut)
 
     @classmethod
-    def by_time(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        time: ColumnOrName,
-        *ties: ColumnOrName,
-        slice_seconds: int | None = None,
-    ) -> OrderedGroups:
-        """Groups ordered by a non-null time or date, then by `ties`."""
-        return cls.of(rows, keys, [time, *ties], _time_slices(rows, time, slice_seconds))
+    def of(cls, rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> OrderedGroups:
+        """Groups in ascending `order`, nulls first. Rows that tie in all of it share a slice."""
+        stored = materialize(rows)
+        numbered = stored.withColumn(_SLICE, slice_number(stored, keys, order))
+        named = F.struct(position([F.lit(0), *keys]).alias("group"), F.col(_SLICE).alias("number"))
+        return cls(numbered.withColumn(_SLICE, F.when(present(_SLICE), named)), tuple(keys), order)
 
     @classmethod
     def by_instant(cls, rows: DataFrame, keys: Sequence[str], time: str) -> OrderedGroups:
         """Groups ordered by a non-null time alone, in a form that allows `skip_ties`."""
-        micros = micros_between(timestamp_literal(UNIX_EPOCH), time)
-        return cls.of(rows, keys, [micros], _time_slices(rows, time))
-
-    @classmethod
-    def by_number(cls, rows: DataFrame, keys: Sequence[str], number: ColumnOrName) -> OrderedGroups:
-        """Groups ordered by a non-null number, in slices that each span about 0.2% of it."""
-        value = as_column(number).cast("double")
-        slices = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_E_FOLD)
-        return cls.of(rows, keys, [number], slices)
+        return cls.of(rows, keys, micros_between(timestamp_literal(UNIX_EPOCH), time))
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -166,75 +144,59 @@ class OrderedGroups:
         With `skip_ties`, rows that tie with a row do not count as earlier; the order must then be
         a single whole number.
         """
-        inside = self._inside()
-        whole = inside.rowsBetween(_FIRST, _LAST)
+        inside, place = self._inside(), position(self.order)
         earlier = inside.rangeBetween(_FIRST, -1) if skip_ties else inside.rowsBetween(_FIRST, -1)
-
-        def result(fold: Fold, carry: str) -> Column:
-            far = F.first(carry, ignorenulls=True).over(whole) if self.is_cut else F.lit(None)
-            if fold.merge:
-                return fold.merge(far, fold.aggregate(fold.value).over(earlier))
-            return far if self.is_cut else fold.aggregate(fold.value).over(whole)
-
-        carries = {f"_carry_{name}": fold for name, fold in folds.items()}
-        rows = self._hand_on(carries) if self.is_cut else self.sliced
-        results = {name: result(fold, f"_carry_{name}") for name, fold in folds.items()}
-        return replace(self, sliced=rows.withColumns(results).drop(_EDGE, *carries))
+        own, handed, results = {}, {}, {}
+        for name, fold in folds.items():
+            near, far = f"_near_{name}", f"_far_{name}"
+            rows = earlier if fold.merge else inside.rowsBetween(_FIRST, _LAST)
+            slices = _across().rowsBetween(_FIRST, -1 if fold.merge else _LAST)
+            own[near] = fold.aggregate(fold.value).over(rows)
+            handed[far] = fold.aggregate(fold.summary(place)).over(slices)
+            results[name] = (fold.merge or F.coalesce)(F.col(far), F.col(near))
+        folded = self._with_both(own, handed).withColumns(results)
+        return replace(self, sliced=folded.select(*dict.fromkeys([*self.sliced.columns, *folds])))
 
     def previous(self, **values: ColumnOrName) -> OrderedGroups:
         """Add the values of the row before; null for a group's first row."""
-        return self._shifted(F.lag, values)
+        return self._shifted(F.lag, F.max_by, values)
 
     def following(self, **values: ColumnOrName) -> OrderedGroups:
         """Add the values of the row after; null for a group's last row."""
-        return self._shifted(F.lead, values)
-
-    def _hand_on(self, carries: dict[str, Fold]) -> DataFrame:
-        """Give the first row of each slice the folds of the slices before it, or of all slices."""
-        inside, across = self._inside(), self._across()
-        whole, is_first = inside.rowsBetween(_FIRST, _LAST), F.row_number().over(inside) == 1
-        summaries, combined = {_EDGE: F.when(is_first, 1)}, {}
-        for carry, fold in carries.items():
-            summaries[carry] = F.when(is_first, fold.aggregate(fold.value).over(whole))
-            slices = across.rowsBetween(_FIRST, -1 if fold.merge else _LAST)
-            combined[carry] = fold.aggregate(F.col(carry)).over(slices)
-        return self.sliced.withColumns(summaries).withColumns(combined)
+        return self._shifted(F.lead, F.min_by, values)
 
     def _shifted(
-        self, shift: Callable[[ColumnOrName], Column], values: dict[str, ColumnOrName]
+        self,
+        shift: Callable[[Column], Column],
+        pick: Callable[[Column, Column], Column],
+        values: Mapping[str, ColumnOrName],
     ) -> OrderedGroups:
-        inside = self._inside()
         packed = F.struct(*(as_column(value).alias(name) for name, value in values.items()))
-        columns = {"_other": shift(packed).over(inside)}
-        other = F.col("_other")
-        if self.is_cut:
-            position = F.row_number().over(inside)
-            is_last = F.lead(_SLICE).over(inside).isNull()
-            columns[_EDGE] = F.when((position == 1) | is_last, position)
-            other = F.coalesce(other, shift(packed).over(self._across()))
-        shifted = self.sliced.withColumns(columns).withColumn("_other", other)
+        own = {"_near": shift(packed).over(self._inside())}
+        handed = {"_far": shift(pick(packed, position(self.order))).over(_across())}
+        shifted = self._with_both(own, handed).withColumn("_other", F.coalesce("_near", "_far"))
         return replace(self, sliced=shifted.select(*self.sliced.columns, "_other.*"))
 
+    def _with_both(self, own: dict[str, Column], handed: dict[str, Column]) -> DataFrame:
+        """The rows with the windows over their `own` slice, and those over the slices' summaries."""
+        slices = self.sliced.where(present(_SLICE)).groupBy(_SLICE)
+        carries = slices.agg(*(column.alias(name) for name, column in handed.items()))
+        return self.sliced.withColumns(own).join(F.broadcast(carries), _SLICE, "left")
+
     def _inside(self) -> WindowSpec:
-        slices = [_SLICE] if self.is_cut else []
-        return Window.partitionBy(*slices, *self.keys).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
-    def _across(self) -> WindowSpec:
-        """The edge rows of a group together; all other rows stay with their slice."""
-        inner_slice = F.when(F.col(_EDGE).isNull(), F.col(_SLICE))
-        return Window.partitionBy(*self.keys, inner_slice).orderBy(_SLICE, _EDGE)
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group. Null keys form a group.
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread: ColumnOrName, **totals: Fold
-) -> DataFrame:
-    """Add `overall` folds of each row's group. `spread` tells the rows of a group apart."""
-    slices = F.pmod(F.xxhash64(spread), F.lit(_HASH_SLICES))
-    return OrderedGroups.of(rows, keys, [_SLICE], slices).running(**totals).rows()
+    Both sides of the join are stored, so adaptive execution broadcasts the totals if they are few,
+    and splits a hot group if not.
+    """
+    stored = materialize(rows).withColumn("_group", position(keys))
+    summed = stored.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
+    return stored.join(materialize(summed), "_group").select(*rows.columns, *totals)
 
 
-def _time_slices(rows: DataFrame, time: ColumnOrName, seconds: int | None = None) -> Column:
-    """Numbers the periods that times or dates fall in: hours, unless the session says otherwise."""
-    seconds = seconds or int(rows.sparkSession.conf.get(SLICE_SETTING, str(SECONDS_PER_HOUR)))
-    moment = as_column(time).cast("timestamp_ntz")
-    return whole_periods(timestamp_literal(UNIX_EPOCH), moment, seconds)
+def _across() -> WindowSpec:
+    return Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.number")

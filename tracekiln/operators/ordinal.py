@@ -4,30 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tracekiln.functions.columns import present
+from tracekiln.operators.joins import salted_join
 from tracekiln.operators.ordered import OrderedGroups, count_before
-from tracekiln.operators.sizing import is_small
 from tracekiln.storage.workspace import materialize
 
-_INITIALS = 3
 
-
-def with_ordinals(rows: DataFrame, scope: Sequence[str], text: str, name: str) -> DataFrame:
+def with_ordinals(
+    rows: DataFrame, scope: Sequence[str], text: str, name: str, spread: str
+) -> DataFrame:
     """Add the 0-based position of `text` among its distinct values in the row's scope.
 
-    Values are ordered by code point, and null has no position. Only distinct values are sorted,
-    in slices that share their initials. Both sides of the join come from a shuffle of their own,
-    so adaptive execution broadcasts the positions if they are few and splits a hot value if not.
+    Values are ordered by code point, and null has no position. Only distinct values are sorted.
+    The rows of a very frequent value, null included, are dealt out by their `spread`.
     """
-    if is_small(rows):
-        ranks = F.dense_rank().over(Window.partitionBy(*scope).orderBy(F.asc_nulls_last(text)))
-        return rows.withColumn(name, F.when(present(text), ranks.cast("long") - 1))
-
-    rows = materialize(rows)
-    values = rows.select(*scope, text).where(present(text)).distinct()
-    ordered = OrderedGroups.of(values, scope, [text], F.substring(text, 1, _INITIALS))
-    numbered = rows.join(ordered.running(**{name: count_before()}).rows(), [*scope, text], "left")
+    stored = materialize(rows)
+    values = stored.select(*scope, text).where(present(text)).distinct()
+    positions = OrderedGroups.of(values, scope, text).running(**{name: count_before()}).rows()
+    numbered = salted_join(stored, positions, [*scope, text], spread, keep_unmatched=True)
     return numbered.select(*rows.columns, name)

@@ -27,7 +27,7 @@ def value_ranks(
         .groupBy(*keys, as_column(value).alias("value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
     )
-    ranked = OrderedGroups.by_number(counts, keys, "value").running(
+    ranked = OrderedGroups.of(counts, keys, "value").running(
         below=sum_before("count"), total=overall(F.sum, "count"), least=overall(F.min, "value")
     )
     return ranked.rows()

@@ -16,9 +16,9 @@ from tracekiln.operators.dedupe import keep_last, last_where
 from tracekiln.operators.lifecycle import CREATE, UPDATE, switch_event
 from tracekiln.operators.ordered import OrderedGroups
 from tracekiln.operators.runs import collapse_runs
-from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.plans.machines import EVENT_KEY, propose
 from tracekiln.sources import audit
+from tracekiln.storage.workspace import materialize
 
 LOGS = (audit.BAREMETAL_NODES, audit.ENROLMENTS, audit.CAPABILITIES, audit.PROPERTY_NAMES)
 _NODE = ["site", "node_uuid"]
@@ -61,7 +61,7 @@ def candidates(
         F.explode(F.array(switch, F.lit(None))).alias("switch"),
     ).distinct()
     # Stored, the profiles reach the join through a shuffle, so that a flapping node can be split.
-    profiles = materialize_if_large(_profiles(enrolments, capabilities, names, layout))
+    profiles = materialize(_profiles(enrolments, capabilities, names, layout))
 
     is_node = F.col("switch").isNull()
     proposed = propose(
@@ -92,7 +92,7 @@ def property_history(capabilities: DataFrame, names: DataFrame) -> DataFrame:
     versions = names.select("site", F.col("id").alias("property_id"), "property_name", "audit_id")
     latest = keep_last(versions, ["site", "property_id"], "audit_id").drop("audit_id")
     named = capabilities.where(present("computehost_id")).join(
-        materialize_if_large(latest.where(present("property_name"))), ["site", "property_id"]
+        materialize(latest.where(present("property_name"))), ["site", "property_id"]
     )
 
     keys = ["site", "computehost_id", "property_name"]
@@ -104,7 +104,7 @@ def property_history(capabilities: DataFrame, names: DataFrame) -> DataFrame:
         "capability_value",
     )
     instants = keep_last(changes, [*keys, "valid_from"], "audit_id")
-    ordered = OrderedGroups.by_time(instants, keys, "valid_from")
+    ordered = OrderedGroups.of(instants, keys, "valid_from")
     runs = collapse_runs(ordered, "valid_from", "deleted", "capability_value")
     next_deletes = F.col("run_next.deleted")
     return runs.where(~F.col("deleted")).select(

@@ -12,7 +12,6 @@ from tracekiln.operators.dedupe import keep_last
 from tracekiln.operators.lifecycle import CREATE
 from tracekiln.operators.ordered import OrderedGroups
 from tracekiln.operators.runs import collapse_runs
-from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.options import TraceOptions
 from tracekiln.plans.machines import (
     EVENT_KEY,
@@ -21,6 +20,7 @@ from tracekiln.plans.machines import (
     propose_for_hypervisors,
 )
 from tracekiln.sources import audit
+from tracekiln.storage.workspace import materialize
 
 LOGS = (audit.COMPUTE_NODES, audit.SERVICES)
 HOST = ["host", "site"]
@@ -74,7 +74,7 @@ def published_candidates(nodes: DataFrame, services: DataFrame) -> DataFrame:
 
 def all_change_candidates(nodes: DataFrame, services: DataFrame) -> DataFrame:
     """Candidates that hold every service switch, and the capacities a host was created with."""
-    nodes = materialize_if_large(nodes.distinct())
+    nodes = materialize(nodes.distinct())
     switches = keep_last(services, [*HOST, "service_time"], "audit_id")
     node = {"node": F.struct("rack", *NODE_CAPACITIES)}
     described = asof_join(
@@ -101,7 +101,7 @@ def capacity_history(nodes: DataFrame) -> DataFrame:
         *HOST, "updated_at", "audit_id", present("deleted_at").alias("removed"), *NODE_CAPACITIES
     )
     instants = keep_last(reports, [*HOST, "updated_at"], "audit_id")
-    ordered = OrderedGroups.by_time(instants, HOST, "updated_at")
+    ordered = OrderedGroups.of(instants, HOST, "updated_at")
     runs = collapse_runs(ordered, "updated_at", "removed", *NODE_CAPACITIES)
     return runs.where(~F.col("removed")).select(
         *HOST,

@@ -55,7 +55,7 @@ def compute_services_only(services: DataFrame) -> DataFrame:
 def life_cycles(candidates: DataFrame, scope: str, rack: str | None) -> DataFrame:
     """The valid events, unmasked, with a column per property and the `rack_number` in the scope."""
     events = refine_events(candidates, ["host", scope]).select(scope, *EVENT_KEY, "properties.*")
-    return with_ordinals(events, [scope], rack, "rack_number") if rack else events
+    return with_ordinals(events, [scope], rack, "rack_number", "event_time") if rack else events
 
 
 def machine_trace(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import present
 from tracekiln.functions.payload import is_readable, parse_payload, payload_of
-from tracekiln.operators.ordered import overall, with_group_totals
+from tracekiln.operators.ordered import with_group_totals
 
 # JSON type -> the characters that its values start with. The first one stands for the type.
 _INITIALS = {
@@ -40,9 +40,9 @@ def payload_profile(raw: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
-    payloads = overall(F.sum, F.when(~present("payload_key"), F.col("row_count")))
+    payloads = F.sum(F.when(~present("payload_key"), F.col("row_count")))
     return (
-        with_group_totals(counts, ["log_name"], "payload_key", payloads=payloads)
+        with_group_totals(counts, ["log_name"], payloads=payloads)
         .where(present("payload_key"))
         .select(
             "log_name",

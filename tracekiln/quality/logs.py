@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import present
@@ -12,7 +12,6 @@ from tracekiln.functions.payload import is_readable, parse_payload
 from tracekiln.functions.times import SECONDS_PER_HOUR, plus_seconds
 from tracekiln.operators.joins import salted_join, union_all
 from tracekiln.operators.ordered import OrderedGroups, max_before
-from tracekiln.operators.sizing import materialize_if_large, spread_over_cores
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources import audit
 from tracekiln.sources.tables import SCHEMAS, read_table, table_path
@@ -26,7 +25,6 @@ ORPHAN_LOGS = (
 )
 
 _LOG = ["log_name", "site"]
-_POSITION_SLICES = 16_384
 
 
 def read_checked(
@@ -41,7 +39,7 @@ def read_checked(
             raise ValueError(f"audit log {name} lacks the columns {', '.join(missing)}")
         source_table = F.col("source_table") if "source_table" in log.columns else F.lit(None)
         columns = {"log_name": F.lit(name), "source_table": source_table.cast("string")}
-        logs.append(spread_over_cores(log, "audit_id").withColumns(columns))
+        logs.append(log.withColumns(columns))
     return union_all(logs)
 
 
@@ -53,10 +51,9 @@ def validate(
     A row is late if one that arrived before it changed more than `late_seconds` after it.
     Unreadable rows are set aside.
     """
-    entries = materialize(_distinct_entries(raw))
-    quarantine.set_aside(audit.unreadable_rows(entries), "unreadable_payloads")
+    arrivals = OrderedGroups.of(_distinct_entries(raw), _LOG, "audit_id")
+    quarantine.set_aside(audit.unreadable_rows(arrivals.rows()), "unreadable_payloads")
 
-    arrivals = OrderedGroups.of(entries, _LOG, ["audit_id"], _position_slices(entries))
     is_late = plus_seconds("audit_changed_at", late_seconds) < F.col("newest_before")
     changes = (
         arrivals.running(newest_before=max_before("audit_changed_at"))
@@ -82,7 +79,7 @@ def validate(
 
 def orphans(instances: DataFrame, actions: DataFrame, events: DataFrame) -> DataFrame:
     """The inserted actions and events whose parent was never inserted, so the trace loses them."""
-    actions = materialize_if_large(actions)
+    actions = materialize(actions)
     return _orphans("action", actions, "instance_uuid", instances, "uuid").unionByName(
         _orphans("event", events, "action_id", actions, "id")
     )
@@ -122,10 +119,3 @@ def _distinct_entries(raw: DataFrame) -> DataFrame:
         readable.alias("readable"),
         F.when(~readable, F.col("data")).alias("raw_text"),
     ).count()
-
-
-def _position_slices(entries: DataFrame) -> Column:
-    """Equal stretches of `audit_id`, sized by the middle half so that stray ids do not matter."""
-    quartiles = F.percentile_approx(F.col("audit_id").cast("double"), [0.25, 0.75], 100)
-    width = entries.agg((quartiles[1] - quartiles[0]) * 2 / _POSITION_SLICES + 1).scalar()
-    return F.floor(F.col("audit_id") / width)

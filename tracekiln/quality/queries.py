@@ -11,7 +11,6 @@ from tracekiln.cloud import IN_HOUSE, Cloud
 from tracekiln.functions.masking import Masker
 from tracekiln.functions.times import timestamp_literal
 from tracekiln.operators.joins import union_all
-from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.options import INSTANCE_TYPES, VM
 from tracekiln.plans import hypervisors, inventory, snapshots
 from tracekiln.plans.fleet import audit_machine_trace
@@ -21,6 +20,7 @@ from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources.audit import AuditFolder
 from tracekiln.sources.cells import read_cell_extract
 from tracekiln.sources.tables import read_table
+from tracekiln.storage.workspace import materialize_all
 
 PREVIOUS_RELEASE = datetime(2024, 3, 1)
 # The cell that the audit logs cover.
@@ -64,7 +64,7 @@ def instance_event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_trace_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the present hypervisor trace adds, withdraws and rewrites since 1 March 2024."""
-    present_logs = [*map(materialize_if_large, Cloud(spark, data_dir).logs(hypervisors.LOGS, VM))]
+    present_logs = materialize_all(Cloud(spark, data_dir).logs(hypervisors.LOGS, VM))
     known_then = F.col("audit_changed_at") < timestamp_literal(PREVIOUS_RELEASE)
     return releases.release_diff(
         audit_machine_trace([log.where(known_then) for log in present_logs], VM, IN_HOUSE),

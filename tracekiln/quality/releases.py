@@ -11,7 +11,7 @@ from tracekiln.formats import HYPERVISOR_LAYOUT, SIZE
 from tracekiln.functions.columns import or_zero, present
 from tracekiln.functions.masking import Masker
 from tracekiln.operators.changes import differences
-from tracekiln.operators.ordered import overall, with_group_totals
+from tracekiln.operators.ordered import with_group_totals
 from tracekiln.plans.machines import EVENT_KEY
 
 # Masked field of the trace -> its column in the live instance table.
@@ -82,7 +82,7 @@ def reidentification_risk(trace: DataFrame) -> DataFrame:
         .groupBy("user_id", *fingerprint)
         .count()
     )
-    crowded = with_group_totals(held, fingerprint, "user_id", crowd=overall(F.sum, F.lit(1)))
+    crowded = with_group_totals(held, fingerprint, crowd=F.count("*"))
     return crowded.groupBy("user_id").agg(
         F.sum("count").alias("instances"),
         F.count("*").alias("fingerprints"),

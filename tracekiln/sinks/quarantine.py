@@ -5,17 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracekiln.operators.joins import union_all
-from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.sinks.tables import write_table
 from tracekiln.sources.audit import readable_rows, unreadable_rows
 from tracekiln.sources.tables import table_path
-from tracekiln.storage.workspace import scratch_folder, side_by_side
+from tracekiln.storage.workspace import materialize_all, scratch_folder, side_by_side
 
 LOG = logging.getLogger(__name__)
 
@@ -49,7 +47,7 @@ class Quarantine:
 
     def screen(self, logs: Sequence[DataFrame], name: str, build: Callable[..., Result]) -> Result:
         """Call `build` with the readable rows of decoded logs, while the others are set aside."""
-        decoded = side_by_side(*(partial(materialize_if_large, log) for log in logs))
+        decoded = materialize_all(logs)
         result, _ = side_by_side(
             lambda: build(*map(readable_rows, decoded)),
             lambda: self.set_aside(union_all(map(unreadable_rows, decoded)), name),

@@ -18,9 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tracekiln.functions.columns import built_once, or_zero, present
 from tracekiln.functions.literals import SINGLE_QUOTED, sql_value
 from tracekiln.functions.payload import FLAG, LONG, TIME, Kind
-from tracekiln.functions.times import SECONDS_PER_DAY, naive_timestamp
+from tracekiln.functions.times import naive_timestamp
 from tracekiln.operators.ordered import OrderedGroups, sum_so_far
-from tracekiln.operators.sizing import materialize_if_large
 from tracekiln.options import BACKUP_PATTERN
 from tracekiln.sources import dump_reader
 from tracekiln.sources.tables import read_table
@@ -85,7 +84,7 @@ class Backups:
         )
         numbered = in_series(files).running(snapshot_seq=sum_so_far(F.col("readable").cast("int")))
         number = F.when(F.col("readable"), F.col("snapshot_seq").cast("int"))
-        return materialize_if_large(numbered.with_columns(snapshot_seq=number).rows())
+        return materialize(numbered.with_columns(snapshot_seq=number).rows())
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Those `rows` that come from readable dumps, with `snapshot_seq` and `snapshot_time`."""
@@ -124,9 +123,7 @@ class Backups:
 
 def in_series(dumps: DataFrame) -> OrderedGroups:
     """Rows of the catalog in the order of each folder's series."""
-    return OrderedGroups.by_time(
-        dumps, ["backup_dir"], "snapshot_time", "file_name", slice_seconds=SECONDS_PER_DAY
-    )
+    return OrderedGroups.of(dumps, ["backup_dir"], "snapshot_time", "file_name")
 
 
 def _split_rows(statements: DataFrame, *kept: str) -> DataFrame:

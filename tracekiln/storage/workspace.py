@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracekiln.storage.files import ScratchFolder, join
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The folder of the innermost `temporary_workspace`, if there is one.
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
@@ -33,10 +34,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet and not as a checkpoint, so that each reader takes only its own
     columns, and so that later steps are planned with their true size.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove all that it stored on the way."""
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    with temporary_workspace(spark):
+        return _store(build(), folder)
 
 
 def materialize_all(frames: Iterable[DataFrame]) -> list[DataFrame]:
@@ -61,6 +66,20 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in a block as soon as the action ends.
+
+    Otherwise they take up disk until the garbage collector happens to run.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, and return their results in order."""
     if len(actions) < 2:
@@ -74,6 +93,11 @@ def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     parent = _workspace.get() or _shared_folder(spark)
     return ScratchFolder(spark, join(parent, f"tracekiln-{purpose}-{uuid.uuid4().hex}"))
