@@ -3,7 +3,8 @@
 The method is from Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 2020). In each pass every node merges into the member of its neighbourhood with the least hash.
 A new hash per pass shrinks any graph by a constant factor in expectation, so the number of passes
-is logarithmic even for one long chain, and each pass is cheaper than the one before.
+is logarithmic even for one long chain, and each pass is cheaper than the one before. The first pass
+goes by the nodes' own order, which settles at once all groups that are linked to their least member.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
 def _merge_targets(arcs: DataFrame, seed: int) -> DataFrame:
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+        draw = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     least = F.min(F.least(ranked("node"), ranked("neighbour")))
     return arcs.groupBy("node").agg(least["node"].alias("component"))
