@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tracekiln.functions.columns import ColumnOrName
 from tracekiln.llm.batches import per_text, struct_of
 from tracekiln.llm.corpus import utf8
-from tracekiln.llm.ragged import Ragged, changes, totals_before
+from tracekiln.llm.ragged import Ragged, totals_before, unite_spans
 from tracekiln.llm.suffix_array import suffix_array
 from tracekiln.llm.words import Words, is_continuation, split_words
 
@@ -105,7 +105,7 @@ def _profile(rows: pa.Array, min_repeat: int) -> pa.StructArray:
     by_text, chars_before = Ragged(chars, words.bounds), totals_before(chars)
 
     starts, lengths = _maximal_repeats(words, by_text.owners(), min_repeat)
-    firsts, ends = _unite(starts, starts + lengths, by_text.row_of(starts))
+    firsts, ends = unite_spans(starts, starts + lengths, by_text.row_of(starts))
     span_bounds = np.searchsorted(firsts, words.bounds)
     spans = struct_of(
         first_word=firsts - words.bounds[by_text.row_of(firsts)], n_words=ends - firsts
@@ -136,14 +136,6 @@ def _maximal_repeats(
     return starts, longest[starts]
 
 
-def _unite(
-    starts: np.ndarray, ends: np.ndarray, owners: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Join the spans of one text that overlap or touch. Both their starts and ends must rise."""
-    opens = changes(owners) | (starts > np.roll(ends, 1))
-    return starts[opens], ends[np.roll(opens, -1)]
-
-
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

@@ -105,6 +105,14 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def unite_spans(
+    starts: np.ndarray, ends: np.ndarray, owners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Join the spans of one owner that overlap or touch. Neither starts nor ends may fall."""
+    opens = changes(owners) | (starts > np.roll(ends, 1))
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """A one-to-one 64-bit hash: the output function of the SplitMix64 generator."""
     mixed = numbers.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
