@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from tracekiln.llm import sentence_pieces
 from tracekiln.llm.batches import struct_of
 from tracekiln.llm.corpus import read_documents, read_pages, tokenizer_path
+from tracekiln.llm.fingerprints import near_copies
 from tracekiln.llm.html_content import main_text
+from tracekiln.llm.jaccard import Similarity, similarity_components
 from tracekiln.llm.license_templates import BASE_PHRASES, standard_templates
 from tracekiln.llm.licenses import scan_licenses
+from tracekiln.llm.mixing import Mix, plan_mix, repeating_weights
 from tracekiln.llm.quality import judge_quality
 from tracekiln.llm.ragged import Ragged
+from tracekiln.llm.substring_dedup import find_repeated_spans
 from tracekiln.llm.token_ids import Vocabulary
 from tracekiln.llm.token_store import write_token_store
 from tracekiln.llm.url_filters import ALLOW, BLOCK, judge_urls
@@ -64,6 +68,17 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to repeats of 50 bytes, and a digest of what it keeps."""
+    return find_repeated_spans(read_documents(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents written to a token store and read back: the place and checksum of their ids."""
     vocabulary = Vocabulary.from_file(tokenizer_path(BYTE_PAIR_VOCABULARY))
@@ -99,11 +114,35 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", summed_up).select("doc_id", "digests.*")
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component, where four-word shingles that are 85% alike make a link."""
+    similarity = Similarity(words=4, threshold=0.85)
+    components = similarity_components(read_documents(spark, data_dir), similarity)
+    return components.select("doc_id", "n_shingles", "component_id", "representative_id")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document repeats itself, and whether it is kept."""
     return judge_quality(read_documents(spark, data_dir)).drop("repeat_spans")
 
 
+def edit_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, found by fingerprint and verified by edit distance."""
+    return near_copies(read_documents(spark, data_dir))
+
+
+def standard_mix(documents: DataFrame) -> Mix:
+    """150% of all words, from sources that weigh 3, 1, 2 in turn and are read twice at most."""
+    weights = repeating_weights(documents, [3, 1, 2])
+    return plan_mix(documents, weights, total_share=1.5, max_epochs=2)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from every document."""
+    taken = standard_mix(read_documents(spark, data_dir)).taken()
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule and the verdict for the URL of every page."""
     rules = literal_table(spark, ["host", "path", "verdict"], URL_RULES)
