@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Iterable
 from enum import Enum
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tracekiln.functions.times import naive_timestamp
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The member that follows a text when it is parsed. No text can know its value.
+_END, _END_VALUE = "_end", secrets.token_hex(8)
 
 
 class Kind(Enum):
@@ -25,19 +28,25 @@ class Kind(Enum):
 TEXT, LONG, TIME, FLAG = Kind
 
 
-def parse_payload(data: Column, object_type: str) -> Column:
+def parse_payload(data: Column, members: Iterable[str] | None = ()) -> Column:
     """Parse `data` for `is_readable` and `payload_of`.
 
     Spark stops after the first JSON value and ignores what follows. Parsing the text as the first
-    element of a two-element array makes it read to the end, in the same single pass.
+    element of an array, with a secret end after it, makes it read on, in the same single pass.
+
+    Args:
+        members: the wanted ones as `name: type`. With None, all members come as a map of texts.
     """
-    framed = F.concat(F.lit("["), data, F.lit(",null]"))
-    return F.from_json(framed, f"array<{object_type}>", _STRICT_JSON)
+    kind = "map<string, string>"
+    if members is not None:
+        kind = f"struct<{', '.join([*members, f'{_END}: string'])}>"
+    framed = F.concat(F.lit("["), data, F.lit(f',{{"{_END}":"{_END_VALUE}"}}]'))
+    return F.from_json(framed, f"array<{kind}>", _STRICT_JSON)
 
 
 def is_readable(parsed: Column) -> Column:
     """Whether the parsed text was exactly one complete JSON object. Never null."""
-    return F.array_size(parsed).eqNullSafe(2) & payload_of(parsed).isNotNull()
+    return F.get(parsed, 1)[_END].eqNullSafe(_END_VALUE) & payload_of(parsed).isNotNull()
 
 
 def payload_of(parsed: Column) -> Column:
@@ -45,28 +54,31 @@ def payload_of(parsed: Column) -> Column:
     return F.get(parsed, 0)
 
 
-def payload_type(fields: Mapping[str, Kind]) -> str:
-    """A type for `fields` that takes any JSON value, so that one bad field spoils no other."""
-    members = (
-        f"`{name}`: {'variant' if kind is FLAG else 'string'}" for name, kind in fields.items()
-    )
-    return f"struct<{', '.join(members)}>"
+def as_texts(names: Iterable[str]) -> list[str]:
+    """Members that take any JSON value, so that one bad field spoils no other."""
+    return [f"`{name}`: string" for name in names]
 
 
 def typed_field(payload: Column, data: Column, name: str, kind: Kind) -> Column:
-    """One field of a payload that was parsed from `data`. A value of the wrong form is null."""
+    """One field of a payload that was parsed from `data` with `as_texts`.
+
+    A value of the wrong form is null. A flag is true for the JSON values 1, 1.0 and true, and false
+    for all others, "1" and null included.
+    """
     value = payload[name]
     if kind is LONG:
-        # Digits count with or without quotes, a minus sign only without, which only `data` shows.
-        allowed = ~value.startswith("-") | data.rlike(rf'"{name}"\s*:\s*-')
+        # Digits count with or without quotes, a minus sign only without.
+        allowed = ~value.startswith("-") | _is_unquoted(data, name)
         return F.when(value.rlike(r"\A-?[0-9]+\z") & allowed, value.try_cast("long"))
     if kind is TIME:
         return naive_timestamp(value)
     if kind is FLAG:
-        return is_set(value)
+        looks_set = (value == "true") | ((value != "false") & (value.try_cast("double") == 1))
+        return F.when(looks_set, _is_unquoted(data, name)).otherwise(False)
     return value
 
 
-def is_set(flag: Column) -> Column:
-    """True for the JSON values 1, 1.0 and true; false for all others, "1" and null included."""
-    return F.to_json(flag).isin("1", "1.0", "true").eqNullSafe(True)
+def _is_unquoted(data: Column, name: str) -> Column:
+    """Whether the member is no JSON string. This parses again, so only rare values should ask."""
+    value = F.from_json(data, f"struct<`{name}`: variant>", _STRICT_JSON)[name]
+    return ~F.to_json(value).startswith('"')

@@ -9,15 +9,11 @@ from tracekiln.functions.columns import present
 from tracekiln.functions.payload import is_readable, parse_payload, payload_of
 from tracekiln.operators.ordered import with_group_totals
 
-# JSON type -> the characters that its values start with. The first one stands for the type.
-_INITIALS = {
-    "null": "n",
-    "boolean": "tf",
-    "number": "0123456789-",
-    "string": '"',
-    "array": "[",
-    "object": "{",
-}
+# Every JSON string gets this prefix, so that "1" and 1 still differ once both are read as text.
+_STRING_MARK = "s"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# JSON type -> the characters that its values then start with. Any other starts a number.
+_INITIALS = {"null": "n", "boolean": "tf", "string": _STRING_MARK, "array": "[", "object": "{"}
 
 
 def payload_profile(raw: DataFrame) -> DataFrame:
@@ -46,7 +42,7 @@ def payload_profile(raw: DataFrame) -> DataFrame:
         .where(present("payload_key"))
         .select(
             "log_name",
-            "payload_key",
+            F.substr("payload_key", F.lit(len(_STRING_MARK) + 1)).alias("payload_key"),
             "json_type",
             "row_count",
             (F.col("row_count") / F.col("payloads")).alias("share"),
@@ -58,15 +54,15 @@ def payload_profile(raw: DataFrame) -> DataFrame:
 
 def _shapes(raw: DataFrame) -> DataFrame:
     """The payloads summed up by their `keys` and `types`, so that keys are not counted per row."""
+    marked = F.regexp_replace("data", _STRING, f'"{_STRING_MARK}$1')
     parsed = raw.select(
         F.concat_ws(".", "log_name", "source_table").alias("log_name"),
         "audit_changed_at",
-        F.explode(F.array(parse_payload(F.col("data"), "map<string, variant>"))).alias("parsed"),
+        F.explode(F.array(parse_payload(marked, members=None))).alias("parsed"),
     )
     payload = payload_of(F.col("parsed"))
-    initials = F.transform(F.map_values(payload), lambda value: F.to_json(value).substr(1, 1))
-    codes = "".join(characters[0] * len(characters) for characters in _INITIALS.values())
-    types = F.translate(F.array_join(initials, "", "n"), "".join(_INITIALS.values()), codes)
+    initials = F.transform(F.map_values(payload), lambda value: value.substr(1, 1))
+    types = F.translate(F.array_join(initials, "", "n"), "123456789f", "000000000t")
     return (
         parsed.where(is_readable(F.col("parsed")))
         .groupBy("log_name", F.map_keys(payload).alias("keys"), types.alias("types"))
@@ -79,4 +75,5 @@ def _shapes(raw: DataFrame) -> DataFrame:
 
 
 def _type_name(code: Column) -> Column:
-    return F.coalesce(*(F.when(code == starts[0], name) for name, starts in _INITIALS.items()))
+    named = (F.when(code.isin(*initials), name) for name, initials in _INITIALS.items())
+    return F.coalesce(*named, F.lit("number"))

@@ -109,7 +109,7 @@ def _orphans(kind: str, children: DataFrame, link: str, parents: DataFrame, key:
 
 def _distinct_entries(raw: DataFrame) -> DataFrame:
     """One narrow row per `audit_id`, with its `count` of copies and a digest of its content."""
-    parsed = raw.withColumn("parsed", parse_payload(F.col("data"), "struct<id: string>"))
+    parsed = raw.withColumn("parsed", parse_payload(F.col("data")))
     readable = is_readable(F.col("parsed"))
     content = F.concat_ws("\0", "source_table", "audit_event_type", "data")
     return parsed.groupBy(

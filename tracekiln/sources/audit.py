@@ -21,10 +21,10 @@ from tracekiln.functions.payload import (
     TEXT,
     TIME,
     Kind,
+    as_texts,
     is_readable,
     parse_payload,
     payload_of,
-    payload_type,
     typed_field,
 )
 from tracekiln.operators.joins import union_all
@@ -206,7 +206,7 @@ def decode(raw: DataFrame, log: Log) -> DataFrame:
     """
     # The fields come out of a generator because filters are not pushed through one. Through a
     # projection they are, and each then parses the payload again.
-    parsed = raw.withColumn("_parsed", parse_payload(F.col("data"), payload_type(log.fields)))
+    parsed = raw.withColumn("_parsed", parse_payload(F.col("data"), as_texts(log.fields)))
     typed = parsed.select(*ENVELOPE, "data", _field_generator(tuple(log.fields.items())))
     readable = present("readable")
     return typed.select(
