@@ -8,20 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.analytics.usage import lasting_runs
-from tracekiln.functions.times import (
-    UNIX_EPOCH,
-    as_hours,
-    days_covered,
-    micros_between,
-    timestamp_literal,
-)
+from tracekiln.functions.times import UNIX_EPOCH, as_hours, micros_between, timestamp_literal
 from tracekiln.operators.intervals import concurrency
-from tracekiln.operators.joins import salted_join
+from tracekiln.operators.overlaps import moments_within
 from tracekiln.storage.workspace import materialize
 
-# A beginning meets every project on its host, so a busy host's day is split early.
-_BEGINNINGS_PER_SALT = 2000
-
 
 class _Stretch(NamedTuple):
     """A time, in microseconds, during which a project has `open` instances on a host.
@@ -70,23 +61,15 @@ def coresidency(instances: DataFrame) -> DataFrame:
 
 
 def _overlaps(instances: DataFrame, later: _Stretch, earlier: _Stretch) -> DataFrame:
-    """Each two overlapping stretches once, found on the day on which the later one begins."""
+    """Each two overlapping stretches once, found by the beginning of the later one."""
     placed = lasting_runs(instances).where((F.col("host") != "") & (F.col("project_id") != ""))
     levels = concurrency(placed, ["project_id", "host"], "launched_at", "ended_at")
     stretches = materialize(levels.following(until="time").where(F.col("open") > 0).rows())
 
     begin, end = (micros_between(timestamp_literal(UNIX_EPOCH), time) for time in ("time", "until"))
     stretch = _Stretch(F.col("project_id"), begin, end, F.col("started"), F.col("open"))
-    first_day, each_day = F.to_date("time"), F.explode(days_covered("time", "until"))
-    beginnings = stretches.select(first_day.alias("day"), "host", *stretch.named("later"))
-    covering = stretches.select(each_day.alias("day"), "host", *stretch.named("earlier"))
-
-    # The join gives far more rows than it takes, so its input's size must not set its parallelism.
-    cores = instances.sparkSession.sparkContext.defaultParallelism
-    beginnings = beginnings.repartition(cores, "day", later.project)
-    comes_first = F.when(earlier.begin == later.begin, earlier.project < later.project).otherwise(
-        earlier.begin < later.begin
-    )
-    return salted_join(
-        beginnings, covering, ["day", "host"], later.begin, rows_per_salt=_BEGINNINGS_PER_SALT
-    ).where(comes_first & (later.begin < earlier.end))
+    spans, beginnings = (stretches.select("host", *stretch.named(s)) for s in ("earlier", "later"))
+    comes_first = (earlier.begin < later.begin) | (earlier.project < later.project)
+    return moments_within(
+        spans, beginnings, ["host"], "earlier_begin", "earlier_end", "later_begin"
+    ).where(comes_first)
