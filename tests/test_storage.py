@@ -8,17 +8,19 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, at, rows_scanned
+from tracekiln.functions.times import plus_seconds, timestamp_literal
 from tracekiln.storage import store as store_module
-from tracekiln.storage.store import Store, Table
+from tracekiln.storage.files import Location
+from tracekiln.storage.store import StaleStore, Store, Table
 from tracekiln.storage.workspace import materialize, materialize_all, temporary_workspace
 
 ADDED, REPLACED, KEYED = Table("added"), Table("replaced", replaced=True), Table("keyed", ("id",))
 
 
-def test_the_three_kinds_of_table_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "SNAPSHOT_INTERVAL", 3)
-    for batch in range(5):
+def test_the_three_kinds_of_table_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_BATCHES", 2)
+    for batch in range(7):
         store = Store(spark, tmp_path)
         rows = spark.range(batch, batch + 4).withColumn("value", F.col("id") % 2 * batch)
         changes = KEYED.changes(store.read(KEYED, like=rows), rows)
@@ -27,8 +29,50 @@ def test_the_three_kinds_of_table_across_snapshots(spark, tmp_path, monkeypatch)
         assert_same_rows(store.read(KEYED), rows.collect())
         assert_same_rows(store.read(REPLACED), rows.collect())
         assert store.read(ADDED).count() == 4 * (batch + 1)
-    assert Store(spark, tmp_path).applied == [f"odd name_/{batch}" for batch in range(5)]
-    assert len({Path(file).parent for file in store.read(KEYED).inputFiles()}) == 2
+    assert Store(spark, tmp_path).applied == [f"odd name_/{batch}" for batch in range(7)]
+    for table in (ADDED, KEYED):
+        assert len({Path(file).parent for file in store.read(table).inputFiles()}) == 3
+
+
+def test_a_long_run_removes_its_own_merged_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_BATCHES", 2)
+    store = Store(spark, tmp_path)
+    for batch in range(10):
+        store.apply(str(batch), {ADDED: spark.range(batch, batch + 1)}.copy)
+    assert_same_rows(Store(spark, tmp_path).read(ADDED), [(batch,) for batch in range(10)])
+    assert len(list((tmp_path / "batches").iterdir())) == 3
+
+
+@pytest.mark.parametrize("by", ["id", "name", "time"])
+def test_a_small_lookup_reads_a_small_part_of_a_large_store(spark, tmp_path, settings, by):
+    time = plus_seconds(timestamp_literal(at(0)), F.col("id") * 60).alias("time")
+    rows = spark.range(500_000).select("id", F.col("id").cast("string").alias("name"), time)
+    store, table = Store(spark, tmp_path), Table("large", by=by)
+    store.apply("history", {table: rows}.copy)
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    recent_and_late = rows.where(F.col("id").isin(499_998, 499_999, 17))
+    found = store.read(table, like=rows, matching=recent_and_late.select(by))
+    assert rows_scanned(found) < 25_000
+    assert_same_rows(found, recent_and_late.collect())
+
+
+def test_of_two_writers_one_fails_and_changes_nothing(spark, tmp_path, monkeypatch):
+    changes = {ADDED: spark.range(3)}.copy
+    stale, racing = Store(spark, tmp_path), Store(spark, tmp_path)
+    move = Location.move_to
+
+    def overtaken(marker, slot):
+        monkeypatch.undo()
+        Store(spark, tmp_path).apply("one", changes)
+        move(marker, slot)
+
+    monkeypatch.setattr(Location, "move_to", overtaken)
+    for loser in (racing, stale):
+        with pytest.raises(StaleStore):
+            loser.apply("one", changes)
+    assert Store(spark, tmp_path).applied == ["one"]
+    assert_same_rows(Store(spark, tmp_path).read(ADDED), [(0,), (1,), (2,)])
 
 
 def test_a_batch_counts_wholly_or_not_at_all_and_only_once(spark, tmp_path):

@@ -8,12 +8,12 @@ from tracekiln.functions.columns import present
 from tracekiln.options import TraceOptions
 from tracekiln.plans import snapshots
 from tracekiln.plans.machines import EVENT_KEY
-from tracekiln.sources.backups import DUMP, Backups, named_like, unpack
+from tracekiln.sources.backups import DUMP, Backups, listed_in, named_like, unpack
 from tracekiln.storage.store import Changes, Store, Table
 from tracekiln.storage.workspace import materialize
 
-FILES = Table("processed_files")
-EXTRACTS = Table("extracts")
+FILES = Table("processed_files", by="backup_dir")
+EXTRACTS = Table("extracts", by="backup_dir")
 TRACE = Table("trace", keys=("backup_dir", *EVENT_KEY))
 
 
@@ -42,8 +42,9 @@ class IncrementalBackupTrace:
 
     def _changes(self, files: DataFrame) -> Changes:
         store, kind, options = self._store, self._instance_type, self._options
-        processed = store.read(FILES, like=files.select(*DUMP))
-        unseen = named_like(files, options.backup_pattern).join(processed, DUMP, "left_anti")
+        names = files.select(*DUMP)
+        processed = store.read(FILES, like=names, matching=names)
+        unseen = listed_in(named_like(files, options.backup_pattern), processed, listed=False)
         extracts = unpack(unseen, snapshots.tables_needed(kind, options)).records
         new_files = extracts.where(present("readable")).select(*DUMP, "modified_at", "readable")
 

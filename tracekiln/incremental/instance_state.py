@@ -31,7 +31,7 @@ class InstanceStateTable:
     def _changes(self, raw: DataFrame) -> Changes:
         decoded = materialize(audit.decode(raw, inventory.STATE_LOG))
         changes = inventory.state_changes(audit.readable_rows(decoded))
-        named = changes.select(*inventory.INSTANCE).distinct()
+        named = changes.select(*inventory.INSTANCE)
         stored = self._store.read(LATEST, like=changes, matching=named)
         latest = inventory.latest_changes(changes.unionByName(stored))
         return {LATEST: latest, UNREADABLE: audit.unreadable_rows(decoded)}

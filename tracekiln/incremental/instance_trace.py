@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import present
 from tracekiln.operators.joins import union_all
@@ -10,20 +13,27 @@ from tracekiln.options import Sites, TraceOptions
 from tracekiln.plans import instances as plan
 from tracekiln.sources import audit
 from tracekiln.storage.store import UNREADABLE, Changes, Store, Table
-from tracekiln.storage.workspace import materialize, materialize_all
+from tracekiln.storage.workspace import materialize, materialize_all, side_by_side
 
 TRACE = Table("trace")
-INSTANCES = Table("instances")
-ACTIONS = Table("actions")
-WAITING = Table("waiting_events", replaced=True)
+INSTANCES = Table("instances", by="uuid")
+ACTIONS = Table("actions", by="action_id")
+# Rows that came before their parent. Each is read again only when that parent arrives.
+EARLY_ACTIONS = Table("early_actions", by="uuid")
+EARLY_EVENTS = Table("early_events", by="action_id")
+# The highest `audit_id` applied of each log.
+POSITIONS = Table("positions", replaced=True)
+
+_INSTANCE, _ACTION = ["uuid", "site"], ["action_id", "site"]
 
 
 class IncrementalInstanceTrace:
     """After each delivery, `trace` equals the batch trace of all that was delivered so far.
 
-    Each log must arrive in the order of its `audit_id`, but the logs need not keep step: an event
-    waits until its action and instance are there. As the first INSERT of either always wins, rows
-    of the trace never change, and a delivery only appends.
+    Each log must arrive in the order of its `audit_id`. Rows up to the highest one applied count as
+    delivered before, so deliveries may overlap or come again under any name. The logs need not keep
+    step: an event waits until its action and instance are there. As the first INSERT of either
+    always wins, rows of the trace never change, and a delivery only appends.
     """
 
     def __init__(self, store: Store, sites: Sites, options: TraceOptions) -> None:
@@ -38,43 +48,48 @@ class IncrementalInstanceTrace:
         self._store.apply(name, lambda: self._changes(instances, actions, events))
 
     def _changes(self, *delivery: DataFrame) -> Changes:
-        decoded = materialize_all(
-            audit.decode(audit.select_rows(raw, log, self._sites), log)
-            for raw, log in zip(delivery, plan.TRACE_LOGS, strict=True)
-        )
+        store, decoded = self._store, self._unseen(delivery)
         instances, actions, events = map(audit.readable_rows, decoded)
         instances = plan.first_instances(instances, self._sites, self._options.masker)
-        actions = plan.first_actions(actions, self._options)
-        new_instances, new_actions = materialize_all(
-            [self._new(instances, INSTANCES, "uuid"), self._new(actions, ACTIONS, "action_id")]
+        instances, actions = side_by_side(
+            partial(self._new, instances, INSTANCES, _INSTANCE),
+            partial(self._new, plan.first_actions(actions, self._options), ACTIONS, _ACTION),
         )
+        steps = events.where(present("action_id", "finish_time")).select(*_ACTION, *plan.STEP)
 
-        finished = events.where(present("action_id", "finish_time"))
-        steps = finished.select("site", "action_id", *plan.STEP)
-        matched = materialize(
-            self._match(
-                self._with_stored(steps, WAITING),
-                self._with_stored(new_actions, ACTIONS),
-                self._with_stored(new_instances, INSTANCES),
-            )
-        )
+        # These are the actions that may meet their instance in this delivery, and in no other.
+        due = self._with_stored(actions, EARLY_ACTIONS, instances.select(*_INSTANCE))
+        needed = materialize(self._with_stored(due, ACTIONS, steps.select(*_ACTION)).distinct())
+        parents = self._with_stored(instances, INSTANCES, needed.select(*_INSTANCE))
+        owners = materialize(plan.instances_by_action(needed, parents, "site"))
+        matched = self._with_stored(steps, EARLY_EVENTS, due.select(*_ACTION)).join(owners, _ACTION)
+
+        positions = union_all(log.select("log_name", "audit_id") for log in decoded)
+        positions = positions.unionByName(store.read(POSITIONS, like=positions))
         return {
             TRACE: plan.to_trace(matched, self._options, "site"),
-            WAITING: matched.where(~present("instance_uuid")).select(*steps.columns),
-            INSTANCES: new_instances,
-            ACTIONS: new_actions,
+            INSTANCES: instances,
+            ACTIONS: actions,
+            EARLY_ACTIONS: actions.where(present("uuid")).join(owners, _ACTION, "left_anti"),
+            EARLY_EVENTS: steps.join(owners, _ACTION, "left_anti"),
+            POSITIONS: positions.groupBy("log_name").agg(F.max("audit_id").alias("audit_id")),
             UNREADABLE: union_all(map(audit.unreadable_rows, decoded)),
         }
 
-    @staticmethod
-    def _match(steps: DataFrame, actions: DataFrame, instances: DataFrame) -> DataFrame:
-        """The steps with their instances. Only actions that a step needs are looked up."""
-        action = ["action_id", "site"]
-        needed = materialize(actions.join(steps.select(*action).distinct(), action, "left_semi"))
-        return steps.join(plan.instances_by_action(needed, instances, "site"), action, "left")
+    def _unseen(self, delivery: tuple[DataFrame, ...]) -> list[DataFrame]:
+        """The decoded rows of each log that lie beyond what has been applied."""
+        reached = dict(self._store.read(POSITIONS).collect()) if self._store.applied else {}
+        decoded = []
+        for raw, log in zip(delivery, plan.TRACE_LOGS, strict=True):
+            rows = audit.select_rows(raw, log, self._sites)
+            if log.name in reached:
+                rows = rows.where(F.col("audit_id") > reached[log.name])
+            decoded.append(audit.decode(rows, log))
+        return materialize_all(decoded)
 
-    def _new(self, rows: DataFrame, table: Table, key: str) -> DataFrame:
-        return rows.join(self._store.read(table, like=rows), [key, "site"], "left_anti")
+    def _new(self, rows: DataFrame, table: Table, key: list[str]) -> DataFrame:
+        known = self._store.read(table, like=rows.select(*key), matching=rows.select(*key))
+        return materialize(rows.join(known, key, "left_anti"))
 
-    def _with_stored(self, rows: DataFrame, table: Table) -> DataFrame:
-        return rows.unionByName(self._store.read(table, like=rows))
+    def _with_stored(self, rows: DataFrame, table: Table, matching: DataFrame) -> DataFrame:
+        return rows.unionByName(self._store.read(table, like=rows, matching=matching))

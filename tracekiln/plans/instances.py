@@ -19,6 +19,7 @@ from tracekiln.operators.joins import salted_join, union_all
 from tracekiln.options import BAREMETAL, Sites, TraceOptions, sites_of_type
 from tracekiln.sources import audit
 from tracekiln.sources.cells import CellTables
+from tracekiln.storage.workspace import materialize
 from tracekiln.vocabulary import ADMIN
 
 STEP = ("event", "start_time", "finish_time", "result", "host")
@@ -51,13 +52,19 @@ def match_events(
     instances: DataFrame, actions: DataFrame, events: DataFrame, sites: Sites, options: TraceOptions
 ) -> DataFrame:
     """Every inserted event, with its masked instance if it reaches one through an action."""
-    owners = instances_by_action(
-        first_actions(actions, options), first_instances(instances, sites, options.masker), "site"
-    )
+    owners = action_owners(instances, actions, sites, options)
     steps = audit.inserts_only(events).select("site", "action_id", *STEP)
     return steps.join(owners, ["action_id", "site"], "left")
 
 
+def action_owners(
+    instances: DataFrame, actions: DataFrame, sites: Sites, options: TraceOptions
+) -> DataFrame:
+    """Per site and `action_id`, the masked instance, from the two logs' first INSERTs."""
+    links = materialize(first_actions(actions, options))
+    return instances_by_action(links, first_instances(instances, sites, options.masker), "site")
+
+
 def first_instances(instances: DataFrame, sites: Sites, masker: Masker) -> DataFrame:
     """Per site and `uuid`, the masked first INSERT that is not the administrator's."""
     inserted = exclude_owner(audit.inserts_only(instances), keep_unknown=True)
@@ -100,16 +107,22 @@ def is_emitted() -> Column:
     return present("instance_uuid", "finish_time")
 
 
+def event_outcomes() -> dict[str, Column]:
+    """What can become of an inserted event, as tests of its `trace_columns`."""
+    return {
+        "inserted": F.lit(True),
+        "matched": present("instance_uuid"),
+        "emitted": is_emitted(),
+        "skipped": present("instance_uuid") & ~present("finish_time"),
+        "no_start": is_emitted() & ~present("start_time"),
+        "no_host": is_emitted() & (F.col("host") == ""),
+    }
+
+
 def count_events(events: DataFrame) -> DataFrame:
-    """Per site, what became of the inserted events, given their `trace_columns`."""
-    return events.groupBy("site").agg(
-        F.count("*").alias("inserted"),
-        F.count("instance_uuid").alias("matched"),
-        F.count_if(is_emitted()).alias("emitted"),
-        F.count_if(present("instance_uuid") & ~present("finish_time")).alias("skipped"),
-        F.count_if(is_emitted() & ~present("start_time")).alias("no_start"),
-        F.count_if(is_emitted() & (F.col("host") == "")).alias("no_host"),
-    )
+    """Per site, how many events have each of the `event_outcomes`."""
+    counts = (F.count_if(test).alias(name) for name, test in event_outcomes().items())
+    return events.groupBy("site").agg(*counts)
 
 
 def cell_trace(tables: CellTables, options: TraceOptions) -> DataFrame:

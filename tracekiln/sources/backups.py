@@ -19,6 +19,7 @@ from tracekiln.functions.columns import built_once, or_zero, present
 from tracekiln.functions.literals import SINGLE_QUOTED, sql_value
 from tracekiln.functions.payload import FLAG, LONG, TIME, Kind
 from tracekiln.functions.times import naive_timestamp
+from tracekiln.operators.joins import broadcast_if_at_most
 from tracekiln.operators.ordered import OrderedGroups, sum_so_far
 from tracekiln.options import BACKUP_PATTERN
 from tracekiln.sources import dump_reader
@@ -32,24 +33,34 @@ DUMP = ["backup_dir", "file_name"]
 _RECORD_SCHEMA = from_arrow_schema(dump_reader.RECORD, prefer_timestamp_ntz=True)
 _LISTING_SCHEMA = from_arrow_schema(dump_reader.LISTING, prefer_timestamp_ntz=True)
 _PACKED_BYTES_PER_TASK = 32 << 20
+_MAX_BROADCAST_NAMES = 500_000
 _LITERAL = rf"(?s)(?:_binary )?{SINGLE_QUOTED}|[^,]++"
 
 
-def files_in_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The files held, with their content, in the table `dump_files` of a data folder."""
-    files = read_table(spark, folder, "dump_files")
-    return files.withColumn("size_bytes", F.length("content").cast("long"))
+def files_in_table(spark: SparkSession, folder: str, table: str = "dump_files") -> DataFrame:
+    """The files held, with their content, in a table of a data folder."""
+    return read_table(spark, folder, table)
+
+
+def files_with_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of the tables `dump_files` and `dump_archive`. One in both comes from the first."""
+    recent, older = files_in_table(spark, folder), files_in_table(spark, folder, "dump_archive")
+    return recent.unionByName(listed_in(older, recent.select(*DUMP), listed=False))
 
 
 def files_in_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The files directly in `folders`, timed in UTC.
 
     Tasks list and later stream them through Arrow's file systems (local, HDFS, S3, GCS, Azure).
-    Unlike Spark's binary file source, these see empty files and files of over 2 GB.
+    Unlike Spark's binary file source, these see empty files and files of over 2 GB. The listing is
+    dealt out evenly, whatever folder a file is in.
     """
     named = [(path, Location(spark, path).arrow_uri()) for path in dict.fromkeys(map(str, folders))]
     listed = spark.createDataFrame(named, "backup_dir string, folder_uri string")
-    return materialize(listed.mapInArrow(dump_reader.list_folders, _LISTING_SCHEMA))
+    files = materialize(listed.mapInArrow(dump_reader.list_folders, _LISTING_SCHEMA))
+    (packed_bytes,) = files.agg(or_zero(F.sum("size_bytes"))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, packed_bytes // _PACKED_BYTES_PER_TASK)
+    return files.repartition(tasks, *DUMP)
 
 
 def named_like(files: DataFrame, pattern: str = BACKUP_PATTERN) -> DataFrame:
@@ -57,17 +68,21 @@ def named_like(files: DataFrame, pattern: str = BACKUP_PATTERN) -> DataFrame:
     return files.where(F.col("file_name").rlike(rf"\A(?:{pattern})"))
 
 
+def listed_in(files: DataFrame, names: DataFrame, listed: bool = True) -> DataFrame:
+    """The files that are, or are not, among `names`. Unless those are very many, no file moves."""
+    lookup = broadcast_if_at_most(names, names.count(), _MAX_BROADCAST_NAMES)
+    return files.join(lookup, names.columns, "left_semi" if listed else "left_anti")
+
+
 def unpack(files: DataFrame, tables: dump_reader.Tables) -> Backups:
-    """Unpack each file once, keeping the (database, table) pairs in `tables`, or all with None.
+    """Unpack each file once, keeping the (database, table) pairs in `tables`, or all with None."""
+    return Backups(materialize(dump_records(files, tables), "table_name"))
 
-    Unpacking costs far more than moving packed bytes, so files are first dealt out evenly,
-    whatever folder or input split they came in.
-    """
-    (packed_bytes,) = files.agg(or_zero(F.sum("size_bytes"))).first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, packed_bytes // _PACKED_BYTES_PER_TASK)
+
+def dump_records(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
+    """What `unpack` stores. Files are unpacked where they are read, and only the records move."""
     read = partial(dump_reader.read_dumps, tables=None if tables is None else frozenset(tables))
-    return Backups(materialize(files.repartition(tasks, *DUMP).mapInArrow(read, _RECORD_SCHEMA)))
+    return files.mapInArrow(read, _RECORD_SCHEMA).hint("rebalance", *DUMP)
 
 
 @dataclass(frozen=True)

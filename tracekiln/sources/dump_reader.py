@@ -104,7 +104,8 @@ def _read_file(file: dict, tables: Tables) -> Iterator[dict]:
             # that it is tried again, and not pass for a damaged dump.
             if str(error) != "Invalid data stream":
                 raise
-    yield {"size_bytes": file["size_bytes"], "packing": packing, "readable": readable}
+    size = file["size_bytes"] if "size_bytes" in file else len(file["content"])
+    yield {"size_bytes": size, "packing": packing, "readable": readable}
 
 
 def _open(file: dict) -> BinaryIO:

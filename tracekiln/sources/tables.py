@@ -13,6 +13,7 @@ _AUDIT = (
     "audit_id long, site string, audit_event_type string, audit_changed_at timestamp_ntz, "
     "data string"
 )
+_DUMPS = "backup_dir string, file_name string, modified_at timestamp_ntz, content binary"
 
 SCHEMAS = {
     "audit_instances": _AUDIT,
@@ -43,7 +44,9 @@ SCHEMAS = {
         "instance_uuid string, request_id string, action string, events "
         "array<struct<event: string, result: string, start_time: string, finish_time: string>>"
     ),
-    "dump_files": "backup_dir string, file_name string, modified_at timestamp_ntz, content binary",
+    "dump_files": _DUMPS,
+    "dump_archive": _DUMPS,
+    "backup_folders": "backup_dir string, site string",
 }
 
 

@@ -54,22 +54,38 @@ class Location:
         """The content of this small file."""
         return self.head(self._system.getFileStatus(self._path).getLen())
 
-    def create(self, content: bytes = b"") -> None:
-        """Create this small file. Fails if it exists."""
-        with closing(self._system.create(self._path, False)) as stream:
+    def create(self, content: bytes = b"", replace: bool = False) -> None:
+        """Create this small file. Without `replace`, that fails if it exists."""
+        with closing(self._system.create(self._path, replace)) as stream:
             stream.write(content)
 
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder."""
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri()} to {target.uri()}")
 
-class ScratchFolder(Location):
-    """A folder that is made here, and is removed at the latest when the application ends."""
+
+class OwnFolder(Location):
+    """A folder that is made here, and may therefore be removed again."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+class ScratchFolder(OwnFolder):
+    """A folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        super().remove()
         self._system.cancelDeleteOnExit(self._path)

@@ -1,11 +1,14 @@
 """Parquet tables that incremental and streaming jobs extend batch by batch, exactly once.
 
-    <folder>/batches/<attempt>/<table>/    what one attempt at a batch wrote
-    <folder>/applied/<number>_<attempt>_<batch name>    an empty marker, created last
+    <folder>/batches/<attempt>/<table>/                 what one attempt at a batch wrote
+    <folder>/applied/<number>/<attempt>_<batch name>    an empty marker, moved into place last
 
-A batch writes all its tables into a new folder and counts only once its marker exists. A job that
-stops in between leaves files that nobody reads, and nothing is ever overwritten or removed. Only
-one job may write to a store at a time.
+A batch writes all its tables into a new folder and counts only once its marker is in place. A job
+that stops in between leaves files that nobody reads. Only one marker can take a number, so of two
+jobs that overlap, one fails and changes nothing. That needs a file system with atomic renames.
+
+Every eighth batch also takes in the rows of the seven before it, every 64th those of 63, and so on.
+A reader thus opens a few dozen folders at most, however long the store has lived.
 """
 
 from __future__ import annotations
@@ -22,12 +25,16 @@ from pyspark.sql import functions as F
 
 from tracekiln.operators.changes import differences
 from tracekiln.operators.dedupe import keep_last
-from tracekiln.storage.files import Location, join
+from tracekiln.storage.files import Location, OwnFolder, join
+from tracekiln.storage.lookup import PLACE, look_up, with_place, write_for_lookup
 from tracekiln.storage.workspace import side_by_side, temporary_workspace
 
 _BATCH, _REMOVED = "_batch", "_removed"
-# Keyed tables are written whole in every so-manyth batch, so no reader merges more batches.
-SNAPSHOT_INTERVAL = 16
+MERGED_BATCHES = 8
+
+
+class StaleStore(ValueError):
+    """Another job has applied a batch since this one opened the store."""
 
 
 @dataclass(frozen=True)
@@ -37,17 +44,17 @@ class Table:
     Attributes:
         keys: a batch's rows take the place of stored rows with equal keys.
         replaced: a batch's rows take the place of all stored rows.
+        by: the column by which rows are looked up, if it is not the first key.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     replaced: bool = False
+    by: str | None = None
 
-    def first_batch(self, last: int) -> int:
-        """The earliest batch whose rows still count once batch `last` is applied."""
-        if self.replaced:
-            return last
-        return last - last % SNAPSHOT_INTERVAL if self.keys else 0
+    @property
+    def lookup_column(self) -> str | None:
+        return self.by or next(iter(self.keys), None)
 
     def changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """What to commit so that the stored rows `old` become `new`, removals included."""
@@ -72,8 +79,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, str(folder)
-        markers = (name.split("_", 2) for name in self._location("applied").names())
-        self._batches = [_Batch(attempt, unquote(name)) for _, attempt, name in markers]
+        self._batches = [self._marked(number) for number in self._location("applied").names()]
+        self._own_folders: dict[int, OwnFolder] = {}
 
     @property
     def applied(self) -> list[str]:
@@ -95,25 +102,22 @@ class Store:
 
         Args:
             like: rows whose columns to read. With them, an empty store gives an empty table.
-            matching: keep only rows that equal one of these in its columns, which are keys.
+            matching: read only the rows that equal one of these in its columns. They include the
+                table's lookup column and, in a keyed table, are keys.
         """
         if not self._batches:
             if like is None:
                 raise FileNotFoundError(f"no batch has been applied to {self.folder}")
             return _no_rows(self.spark, like)
 
-        last = len(self._batches) - 1
-        first = table.first_batch(last)
-        reader = self.spark.read
-        if like is not None:
-            reader = reader.schema((_versioned(like, last) if table.keys else like).schema)
-        rows = reader.parquet(*(self._path(b.attempt, table) for b in self._batches[first:]))
-        columns = [name for name in rows.columns if name not in (_BATCH, _REMOVED)]
+        last = len(self._batches)
+        numbers = [last] if table.replaced else _holding_all(last)
+        rows = self._scan(table, numbers, like)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if table.keys and first < last:
+            rows = look_up(rows, table.lookup_column, matching).select(*rows.columns)
+        if table.keys and len(numbers) > 1:
             rows = keep_last(rows, table.keys, _BATCH).where(~F.col(_REMOVED))
-        return rows.select(*columns)
+        return rows.drop(_BATCH, _REMOVED, PLACE)
 
     def apply(self, name: str, prepare: Callable[[], Changes]) -> None:
         """Commit what `prepare` returns as the batch `name`, unless that batch is on record.
@@ -122,21 +126,60 @@ class Store:
         """
         if name in self.applied:
             return
-        attempt, number = uuid.uuid4().hex, len(self._batches)
+        batch, number = _Batch(uuid.uuid4().hex, name), len(self._batches) + 1
+        folder = OwnFolder(self.spark, join(self.folder, "batches", batch.attempt))
         with temporary_workspace(self.spark):
-            write = partial(self._write, attempt, number)
+            write = partial(self._write, batch.attempt, number)
             side_by_side(*(partial(write, table, rows) for table, rows in prepare().items()))
-        self._location("applied", f"{number:010d}_{attempt}_{quote(name, safe='')}").create()
-        self._batches.append(_Batch(attempt, name))
+        if not self._commit(batch, number):
+            folder.remove()
+            raise StaleStore(f"another job has changed {self.folder}; open it again and retry")
+        self._batches.append(batch)
+        self._own_folders[number] = folder
+        self._remove_merged(number - MERGED_BATCHES)
 
     def _write(self, attempt: str, number: int, table: Table, rows: DataFrame) -> None:
-        if table.keys:
-            rows = _versioned(rows, number)
-            if number and number % SNAPSHOT_INTERVAL == 0:
-                stored = _versioned(self.read(table, rows.drop(_BATCH, _REMOVED)), number - 1)
-                merged = keep_last(stored.unionByName(rows), table.keys, _BATCH)
-                rows = merged.where(~F.col(_REMOVED))
-        rows.write.parquet(self._path(attempt, table))
+        rows = _versioned(rows, number) if table.keys else rows
+        before = number - _span(number)
+        merged = [earlier for earlier in _holding_all(number - 1) if earlier > before]
+        if merged and not table.replaced:
+            rows = rows.unionByName(self._scan(table, merged, rows).drop(PLACE))
+            if table.keys:
+                hides_older = F.lit(before > 0)
+                rows = keep_last(rows, table.keys, _BATCH).where(~F.col(_REMOVED) | hides_older)
+        if table.lookup_column:
+            write_for_lookup(rows, table.lookup_column, self._path(attempt, table))
+        else:
+            rows.write.parquet(self._path(attempt, table))
+
+    def _commit(self, batch: _Batch, number: int) -> bool:
+        """Try to give the batch that number. The loser's marker may end up below the winner's."""
+        staged, slot = ("batches", batch.attempt, f"_{batch.attempt}"), f"{number:010d}"
+        self._location(*staged, f"{batch.attempt}_{quote(batch.name, safe='')}").create()
+        if not self._location("applied", slot).exists():
+            self._location(*staged).move_to(self._location("applied", slot))
+        return self._marked(slot) == batch
+
+    def _remove_merged(self, as_of: int) -> None:
+        """Remove what this run wrote and had merged `as_of` a batch that readers have left."""
+        needed = _holding_all(as_of)
+        for number in [own for own in self._own_folders if own <= as_of and own not in needed]:
+            self._own_folders.pop(number).remove()
+
+    def _scan(self, table: Table, numbers: list[int], like: DataFrame | None) -> DataFrame:
+        reader = self.spark.read
+        if like is not None:
+            like = _versioned(like, 0) if table.keys else like
+            like = with_place(like, table.lookup_column) if table.lookup_column else like
+            reader = reader.schema(like.schema)
+        return reader.parquet(*(self._path(self._batches[n - 1].attempt, table) for n in numbers))
+
+    def _marked(self, slot: str) -> _Batch:
+        if not slot.isdigit():
+            raise ValueError(f"{self.folder} is not a store of this version")
+        names = self._location("applied", slot).names()
+        attempt, name = next(name for name in names if not name.startswith("_")).split("_", 1)
+        return _Batch(attempt, unquote(name))
 
     def _path(self, attempt: str, table: Table) -> str:
         return join(self.folder, "batches", attempt, table.name)
@@ -145,6 +188,16 @@ class Store:
         return Location(self.spark, join(self.folder, *names))
 
 
+def _span(number: int) -> int:
+    """Of how many batches, its own included, the batch with that number holds the rows."""
+    return 1 if number % MERGED_BATCHES else MERGED_BATCHES * _span(number // MERGED_BATCHES)
+
+
+def _holding_all(last: int) -> list[int]:
+    """The batches whose folders together hold the rows of batches 1 to `last`."""
+    return [*_holding_all(last - _span(last)), last] if last > 0 else []
+
+
 def _versioned(rows: DataFrame, number: int) -> DataFrame:
     removed = F.col(_REMOVED) if _REMOVED in rows.columns else F.lit(False)
     return rows.withColumns({_REMOVED: removed, _BATCH: F.lit(number)})

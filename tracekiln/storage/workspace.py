@@ -1,8 +1,8 @@
 """Intermediate results that survive the loss of executors.
 
 They are written below the shared folder that the cluster names in `spark.checkpoint.dir`, and are
-removed when the application ends. They hold unmasked identifiers, so that folder must be as
-private as the input.
+removed when their workspace or else the application ends. They hold unmasked identifiers, so that
+folder must be as private as the input.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tracekiln.storage.files import ScratchFolder, join
+from tracekiln.storage.files import OwnFolder, ScratchFolder, join
 
 _SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,13 +28,13 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` now and cut their lineage, for results that are read more than once.
 
     They are written as Parquet and not as a checkpoint, so that each reader takes only its own
     columns, and so that later steps are planned with their true size.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), *partition_by)
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -93,14 +93,16 @@ def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder, mode="append")
+def _store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
-    parent = _workspace.get() or _shared_folder(spark)
-    return ScratchFolder(spark, join(parent, f"tracekiln-{purpose}-{uuid.uuid4().hex}"))
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    name = f"tracekiln-{purpose}-{uuid.uuid4().hex}"
+    if workspace := _workspace.get():
+        return OwnFolder(spark, join(workspace, name))
+    return ScratchFolder(spark, join(_shared_folder(spark), name))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -2,5 +2,5 @@
 
 Audit rows can be a month late and none may be dropped, so no watermark could ever release an
 operator's state. The jobs therefore keep their state in a `Store`, on shared storage and not in
-executors, and each micro-batch reads back only the keys that it touches.
+executors. A micro-batch looks up the keys that it touches, and reads only the pages near them.
 """

@@ -75,7 +75,7 @@ def _steps_in_question(batch: DataFrame, store: Store) -> DataFrame:
         F.when(present("finish_time"), changed_at).alias("closed_at"),
     )
     named = reports.select(*_STEP)
-    watched = named.unionByName(store.read(_NOT_YET_DUE, like=named)).distinct()
+    watched = named.unionByName(store.read(_NOT_YET_DUE, like=named))
     return (
         reports.unionByName(store.read(_STEPS, like=reports, matching=watched))
         .groupBy(*_STEP)

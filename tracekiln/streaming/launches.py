@@ -15,8 +15,9 @@ from tracekiln.streaming.runner import Landing, first_deliveries
 from tracekiln.vocabulary import BUILD, LAUNCH_ACTION
 
 LAUNCHES = Table("launches")
-_REQUESTS = Table("requests")
-_BUILDS = Table("builds")
+_REQUESTS = Table("requests", by="action_id")
+_BUILDS = Table("builds", by="action_id")
+_ACTION = ["action_id", "site"]
 _LOGS = (
     audit.ACTIONS.only("id", "instance_uuid", "action", "created_at").of_changes("INSERT"),
     audit.EVENTS.only("action_id", "event", "finish_time", "result").of_changes("INSERT"),
@@ -44,9 +45,9 @@ def start_launch_latency(
             lambda: first_deliveries(asked, store, _REQUESTS),
             lambda: first_deliveries(built, store, _BUILDS),
         )
-        all_builds = builds.unionByName(store.read(_BUILDS, like=builds))
-        earlier_requests = store.read(_REQUESTS, like=requests)
-        launches = _pairs(requests, all_builds, within_seconds).unionByName(
+        earlier_builds = store.read(_BUILDS, like=builds, matching=requests.select(*_ACTION))
+        earlier_requests = store.read(_REQUESTS, like=requests, matching=builds.select(*_ACTION))
+        launches = _pairs(requests, builds.unionByName(earlier_builds), within_seconds).unionByName(
             _pairs(earlier_requests, builds, within_seconds)
         )
         return {
@@ -62,7 +63,7 @@ def start_launch_latency(
 
 def _pairs(requests: DataFrame, builds: DataFrame, within_seconds: int) -> DataFrame:
     pairs = requests.withColumnRenamed("audit_id", "action_audit_id").join(
-        builds.withColumnRenamed("audit_id", "event_audit_id"), ["action_id", "site"]
+        builds.withColumnRenamed("audit_id", "event_audit_id"), _ACTION
     )
     requested_at = F.col("created_at")
     in_time = F.col("finish_time").between(requested_at, plus_seconds(requested_at, within_seconds))

@@ -14,7 +14,7 @@ from tracekiln.streaming.runner import Landing, first_deliveries
 from tracekiln.vocabulary import failed
 
 HOURLY_RATES = Table("hourly_rates", keys=("hour_start", "event", "site"))
-_COUNTED = Table("counted")
+_COUNTED = Table("counted", by="audit_id")
 _LOG = audit.EVENTS.only("event", "start_time", "finish_time", "result").of_changes("INSERT")
 
 

@@ -6,7 +6,6 @@ from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracekiln.operators.joins import union_all
@@ -64,11 +63,7 @@ class Landing:
 
 
 def first_deliveries(rows: DataFrame, store: Store, seen: Table) -> DataFrame:
-    """Each of `rows` once, unless the table `seen` already holds its `audit_id`.
-
-    Only stored ids within the range of the new ones are read; Parquet statistics skip the rest.
-    """
-    position = F.col("audit_id")
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    known = store.read(seen, like=rows.select(position)).where(position.between(low, high))
+    """Each of `rows` once, unless the table `seen` already holds its `audit_id`."""
+    marks = rows.select(*dict.fromkeys(["audit_id", seen.lookup_column]))
+    known = store.read(seen, like=marks, matching=marks)
     return materialize(rows.distinct().join(known, "audit_id", "left_anti"))

@@ -25,7 +25,7 @@ def start_user_sessions(
     """
 
     def update(batch: DataFrame) -> Changes:
-        stored = store.read(SESSIONS, like=batch, matching=batch.select("user_id").distinct())
+        stored = store.read(SESSIONS, like=batch, matching=batch.select("user_id"))
         spans = batch.unionByName(stored)
         merged = (
             with_session_start(spans, ["user_id"], "started_at", "last_action_at", gap_seconds)

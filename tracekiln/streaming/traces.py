@@ -11,19 +11,27 @@ from pyspark.sql.streaming import StreamingQuery
 from tracekiln.formats import CAPACITIES, MachineLayout
 from tracekiln.functions.columns import present
 from tracekiln.functions.masking import mask_fields
-from tracekiln.operators.joins import union_all
 from tracekiln.options import VM, Sites, TraceOptions
 from tracekiln.plans import hypervisors, instances
 from tracekiln.plans.machines import EVENT_KEY, machine_trace
 from tracekiln.sources import audit
+from tracekiln.storage.files import join
+from tracekiln.storage.lookup import look_up, write_for_lookup
 from tracekiln.storage.store import UNREADABLE, Changes, Store, Table
-from tracekiln.storage.workspace import materialize
+from tracekiln.storage.workspace import (
+    materialize,
+    materialize_all,
+    scratch_folder,
+    temporary_workspace,
+)
+from tracekiln.streaming import heartbeats
 from tracekiln.streaming.runner import Landing, first_deliveries
 
-INSTANCE_TRACE = Table("instance_trace")
+INSTANCE_TRACE = Table("instance_trace", by="audit_id")
 MACHINE_TRACE = Table("machine_trace", keys=(*EVENT_KEY, "site"))
-_NODE_STATES = Table("node_states")
-_SERVICE_STATES = Table("service_states")
+_NODE_STATES = Table("node_states", by="host")
+_SERVICE_STATES = Table("service_states", by="host")
+LATEST_STATES = Table("latest_states", keys=tuple(hypervisors.HOST))
 # A rack's number depends on all racks of a release, so a running trace cannot show one.
 _WITHOUT_RACK = MachineLayout(VM, CAPACITIES, CAPACITIES, rack=None)
 
@@ -39,18 +47,18 @@ def start_instance_trace(
     store.pin(options.fingerprint(sites))
     instance_log, action_log, event_log = instances.TRACE_LOGS
     known = audit.AuditFolder(landing.spark, landing.folder, sites)
-    owners = materialize(
-        instances.instances_by_action(
-            instances.first_actions(known.read(action_log), options),
-            instances.first_instances(known.read(instance_log), sites, options.masker),
-            "site",
+    folder, action = join(scratch_folder(landing.spark, "owners"), "rows"), ["action_id", "site"]
+    with temporary_workspace(landing.spark):
+        by_action = instances.action_owners(
+            known.read(instance_log), known.read(action_log), sites, options
         )
-    )
+        write_for_lookup(by_action, "action_id", folder)
+    owners = landing.spark.read.parquet(folder)
 
     def update(batch: DataFrame) -> Changes:
         finished = audit.readable_rows(batch).where(present("action_id", "finish_time"))
         fresh = first_deliveries(finished, store, INSTANCE_TRACE)
-        matched = fresh.join(owners, ["action_id", "site"])
+        matched = fresh.join(look_up(owners, "action_id", fresh.select(*action)), action)
         return {
             INSTANCE_TRACE: instances.to_trace(matched, options, "site", "audit_id"),
             UNREADABLE: audit.unreadable_rows(batch),
@@ -64,8 +72,9 @@ def start_machine_trace(
 ) -> StreamingQuery:
     """Keep the life cycle of each hypervisor in `MACHINE_TRACE`.
 
-    A late row can change or withdraw any earlier event of its host, so the hosts that a batch
-    names are worked out again from their stored states, and the rows that differ are written.
+    A late row can change or withdraw any earlier event of its host, so a host with news is worked
+    out again from its stored states, and the rows that differ are written. Most rows are
+    heartbeats, which are only stored.
     """
     store.pin(options.fingerprint(dict.fromkeys(sites, VM)))
 
@@ -78,18 +87,24 @@ def start_machine_trace(
             _NODE_STATES: hypervisors.node_states(node_rows, options),
             _SERVICE_STATES: hypervisors.service_states(service_rows),
         }
-        named = union_all(states.select(*hypervisors.HOST) for states in arrived.values())
-        hosts = materialize(named.distinct())
-        nodes, services = (
-            states.unionByName(store.read(table, like=states, matching=hosts))
+        reports = heartbeats.reports(*arrived.values())
+        like = reports.drop("audit_id").withColumn("settled", F.lit(True))
+        known = store.read(LATEST_STATES, like, matching=reports.select(*hypervisors.HOST))
+        hosts = materialize(heartbeats.hosts_with_news(reports, known))
+        nodes, services = materialize_all(
+            store.read(table, like=states, matching=hosts).unionByName(
+                states.join(hosts, hypervisors.HOST, "left_semi")
+            )
             for table, states in arrived.items()
         )
-        candidates = hypervisors.candidates(nodes, services, options)
+        candidates = materialize(hypervisors.candidates(nodes, services, options))
+        latest = heartbeats.latest_states(heartbeats.reports(nodes, services), candidates)
         revised = machine_trace(candidates, "site", _WITHOUT_RACK, options)
         masked_hosts = mask_fields(hosts, ["host"], options.masker)
         stored = store.read(MACHINE_TRACE, like=revised, matching=masked_hosts)
         return {
             **arrived,
+            LATEST_STATES: latest,
             MACHINE_TRACE: MACHINE_TRACE.changes(stored, revised),
             UNREADABLE: audit.unreadable_rows(batch),
         }
