@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +12,15 @@ from tracekiln.operators.joins import union_all
 from tracekiln.sinks.tables import write_table
 from tracekiln.sources.audit import readable_rows, unreadable_rows
 from tracekiln.sources.tables import table_path
-from tracekiln.storage.workspace import materialize_all, scratch_folder, side_by_side
+from tracekiln.storage.workspace import (
+    materialize_all,
+    materialize_result,
+    scratch_folder,
+    side_by_side,
+)
 
 LOG = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
 
 class UnreadableInput(ValueError):
     """A strict job met input that it cannot read."""
@@ -32,9 +34,9 @@ class Quarantine:
     strict: bool = False
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> Quarantine:
+    def in_scratch(cls, spark: SparkSession, strict: bool = False) -> Quarantine:
         """A quarantine that lasts until the application ends."""
-        return cls(scratch_folder(spark, "quarantine"))
+        return cls(scratch_folder(spark, "quarantine"), strict)
 
     def set_aside(self, rows: DataFrame, name: str) -> int:
         """Store `rows` as the table `name`, and report and return their number."""
@@ -45,11 +47,20 @@ class Quarantine:
             LOG.warning(message)
         return count
 
-    def screen(self, logs: Sequence[DataFrame], name: str, build: Callable[..., Result]) -> Result:
-        """Call `build` with the readable rows of decoded logs, while the others are set aside."""
-        decoded = materialize_all(logs)
-        result, _ = side_by_side(
-            lambda: build(*map(readable_rows, decoded)),
-            lambda: self.set_aside(union_all(map(unreadable_rows, decoded)), name),
-        )
-        return result
+    def screen(
+        self, logs: Sequence[DataFrame], name: str, build: Callable[..., DataFrame]
+    ) -> DataFrame:
+        """Store what `build` makes of the readable rows of decoded logs, and set the others aside.
+
+        Only that result is kept. The decoded logs, and all stored on the way, are removed again.
+        """
+
+        def build_and_set_aside() -> DataFrame:
+            decoded = materialize_all(logs)
+            result, _ = side_by_side(
+                lambda: build(*map(readable_rows, decoded)),
+                lambda: self.set_aside(union_all(map(unreadable_rows, decoded)), name),
+            )
+            return result
+
+        return materialize_result(logs[0].sparkSession, build_and_set_aside)

@@ -1,26 +1,109 @@
-"""Saved responses of the compute API: server listings, and actions with their nested events."""
+"""Saved responses of the compute API: server listings, and actions with their nested events.
+
+A file of responses has one JSON object per line. It may be as the API returns it, a page
+`{"servers": [...]}` or an `{"instanceAction": {...}}`, or flattened to one server or action.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracekiln.functions.columns import present
+from tracekiln.functions.payload import is_readable, parse_payload, payload_of
+from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources.tables import SCHEMAS, read_table
 from tracekiln.storage.files import Location, join
+from tracekiln.storage.workspace import materialize
+
+SERVERS, ACTION_DETAILS = "api_servers", "api_action_details"
+
+# Column of a server -> what the API calls it.
+_API_NAMES = {
+    "project_id": "tenant_id",
+    "hypervisor_hostname": "OS-EXT-SRV-ATTR:hypervisor_hostname",
+}
+_SERVER = ", ".join(
+    [SCHEMAS[SERVERS], "status string", *(f"`{name}` string" for name in _API_NAMES.values())]
+)
 
 
 def read_api_responses(
-    spark: SparkSession, folder: str, include_deleted: bool = True
+    spark: SparkSession,
+    folder: str,
+    include_deleted: bool = True,
+    quarantine: Quarantine | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """`api_servers` and `api_action_details`, each from `<name>.jsonl` or `<name>.parquet`."""
-    servers = _read(spark, folder, "api_servers")
-    if not include_deleted:
-        servers = servers.where(~F.col("deleted").eqNullSafe(True))
-    return servers, _read(spark, folder, "api_action_details")
-
-
-def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    lines = join(folder, f"{name}.jsonl")
-    if Location(spark, lines).exists():
-        return spark.read.json(lines, SCHEMAS[name], mode="FAILFAST")
-    return read_table(spark, folder, name)
+    """`api_servers` and `api_action_details`, each from `<name>.jsonl` or `<name>.parquet`.
+
+    Without a `quarantine`, a line that cannot be used is an error.
+    """
+    tables = []
+    for name, read_lines in ((SERVERS, read_servers), (ACTION_DETAILS, read_action_details)):
+        lines = join(folder, f"{name}.jsonl")
+        if Location(spark, lines).exists():
+            quarantine = quarantine or Quarantine.in_scratch(spark, strict=True)
+            tables.append(read_lines(spark, lines, quarantine))
+        else:
+            tables.append(read_table(spark, folder, name))
+    servers, details = tables
+    return servers if include_deleted else servers.where(~servers.deleted.eqNullSafe(True)), details
+
+
+def read_servers(spark: SparkSession, path: str, quarantine: Quarantine) -> DataFrame:
+    """One row per listed server in the responses below `path`."""
+    members = [_SERVER, f"servers array<struct<{_SERVER}>>"]
+    servers = _read_entries(spark, path, members, "servers", ["id"], quarantine, SERVERS)
+    known = {column: F.coalesce(column, name) for column, name in _API_NAMES.items()}
+    known["deleted"] = F.coalesce("deleted", F.col("status") == "DELETED")
+    return servers.withColumns(known).drop("status", *_API_NAMES.values())
+
+
+def read_action_details(spark: SparkSession, path: str, quarantine: Quarantine) -> DataFrame:
+    """One row per action in the responses below `path`."""
+    members = [SCHEMAS[ACTION_DETAILS], f"instanceAction struct<{SCHEMAS[ACTION_DETAILS]}>"]
+    keys = ["instance_uuid", "request_id"]
+    return _read_entries(spark, path, members, "instanceAction", keys, quarantine, ACTION_DETAILS)
+
+
+def _read_entries(
+    spark: SparkSession,
+    path: str,
+    members: list[str],
+    wrapper: str,
+    keys: list[str],
+    quarantine: Quarantine,
+    name: str,
+) -> DataFrame:
+    """The entries that each line holds under `wrapper`, or else is itself.
+
+    A line is set aside if it is no complete JSON object, or if an entry lacks one of the `keys`.
+    """
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"saved responses are missing: {path} does not exist")
+    lines = spark.read.text(str(path), recursiveFileLookup=True).where(F.trim("value") != "")
+    # A generator keeps later steps from parsing each line again.
+    parsed = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        "value",
+        F.explode(F.array(parse_payload(F.col("value"), members))).alias("parsed"),
+    ).withColumn("response", payload_of(F.col("parsed")))
+
+    response = parsed.schema["response"].dataType
+    itself = F.struct(*(F.col("response")[field].alias(field) for field in response.names[:-2]))
+    wrapped = F.col("response")[wrapper]
+    if response[wrapper].dataType.typeName() != "array":
+        wrapped = F.when(present(wrapped), F.array(wrapped))
+    entries = F.coalesce(wrapped, F.array(itself))
+
+    def lacks_key(entry: Column) -> Column:
+        return ~present(*(entry[key] for key in keys))
+
+    reason = F.when(~is_readable(F.col("parsed")), "unreadable").when(
+        F.exists(entries, lacks_key), "unknown_shape"
+    )
+    rejected = F.when(present(reason), F.struct("file", reason.alias("reason"), "value"))
+    decoded = materialize(parsed.select(entries.alias("entries"), rejected.alias("rejected")))
+    unusable = decoded.where(present("rejected")).select("rejected.*")
+    quarantine.set_aside(unusable.withColumnRenamed("value", "raw_text"), f"{name}_lines")
+    return decoded.where(~present("rejected")).select(F.inline("entries"))
