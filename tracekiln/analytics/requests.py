@@ -12,6 +12,7 @@ from tracekiln.operators.dedupe import first_where
 from tracekiln.operators.joins import salted_join
 from tracekiln.operators.ordered import OrderedGroups, count_before, last_before
 from tracekiln.operators.runs import collapse_runs
+from tracekiln.storage.workspace import materialize
 from tracekiln.vocabulary import failed, succeeded
 
 _ACTION = ["action_id", "cell"]
@@ -100,12 +101,10 @@ def migrations(actions: DataFrame, events: DataFrame) -> DataFrame:
 
 def slow_hosts(events: DataFrame, factor: float = 2, min_events: int = 5) -> DataFrame:
     """Per host, the median of how much longer its steps take than is typical for their kind."""
-    timed = events.where(
-        succeeded()
-        & present("event")
-        & (F.col("host") != "")
-        & (F.col("finish_time") > F.col("start_time"))
-    ).select("id", "event", "host", seconds_between("start_time", "finish_time").alias("duration"))
+    duration = seconds_between("start_time", "finish_time").alias("duration")
+    lasted = F.col("finish_time") > F.col("start_time")
+    steps = events.where(succeeded() & present("event") & (F.col("host") != "") & lasted)
+    timed = materialize(steps.select("id", "event", "host", duration))
     typical = (
         quantiles.value_ranks(timed, ["event"], "duration")
         .groupBy("event")

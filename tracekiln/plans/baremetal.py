@@ -120,7 +120,7 @@ def _profiles(
     enrolments: DataFrame, capabilities: DataFrame, names: DataFrame, layout: MachineLayout
 ) -> DataFrame:
     """`node_properties` for every enrolled name, whether or not a node has it."""
-    wanted = (
+    wanted = materialize(
         names.where(F.col("property_name").isin(*layout.keys))
         .groupBy("site", F.col("id").alias("property_id"), "property_name")
         .agg(F.min("audit_id").alias("name_first"))
@@ -132,7 +132,8 @@ def _profiles(
         F.max("audit_id").alias("enrolment_last"),
         F.min_by("created_at", "audit_id").alias("created_at"),
     )
-    values = capabilities.groupBy("site", "computehost_id", "property_id").agg(
+    relevant = capabilities.join(wanted, ["site", "property_id"])
+    values = relevant.groupBy("computehost_id", *wanted.columns).agg(
         F.min("audit_id").alias("value_first"),
         F.max("audit_id").alias("value_last"),
         F.min_by("capability_value", "audit_id").alias("first_value"),
@@ -140,9 +141,7 @@ def _profiles(
         F.max("audit_changed_at").alias("updated_at"),
     )
 
-    matches = values.join(wanted, ["site", "property_id"]).join(
-        enrolled, ["site", "computehost_id"]
-    )
+    matches = values.join(enrolled, ["site", "computehost_id"])
     earliest = F.struct("enrolment_first", "value_first", "name_first")
     return matches.groupBy(*_NODE).agg(
         F.min_by("created_at", earliest).alias("created_at"),
