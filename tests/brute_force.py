@@ -128,6 +128,26 @@ def hypervisor_trace(dumps: list[Dump]) -> list[tuple]:
     return _publish(hypervisor_candidates(dumps), rack_at=0, number=list.index)
 
 
+def stitched_trace(dumps: list[Dump], logged: list[tuple], cutover: datetime) -> list[tuple]:
+    """From a site's dumps and the candidates of its audit logs."""
+    known, taken = {row[0] for row in logged}, {}
+    first_shown = {}
+    for dump in reversed(dumps):
+        first_shown |= {row[:4]: dump.time for row in hypervisor_candidates([dump])}
+    in_order = sorted(
+        hypervisor_candidates(dumps), key=lambda row: (first_shown.get(row[:4], cutover), row[0])
+    )
+    for _, host, time, event, *properties in in_order:
+        if time < cutover or host not in known:
+            taken.setdefault((host, time, event), (properties, "dump"))
+    for host, time, event, *properties in logged:
+        if time >= cutover or event == "CREATE":
+            taken.setdefault((host, time, event), (properties, "audit"))
+    sources = {(mask(key[0]), *key[1:]): source for key, (_, source) in taken.items()}
+    candidates = [("", *key, *properties) for key, (properties, _) in taken.items()]
+    return [(*row[1:], sources[row[1:4]]) for row in _publish(candidates, 0, list.index)]
+
+
 def baremetal_snapshots(dumps: list[Dump]) -> Iterator[tuple]:
     for dump in _whole(dumps):
         names, matches = dump.rows("blazar", "extra_capabilities"), defaultdict(list)

@@ -8,9 +8,12 @@ from pathlib import Path
 import pytest
 
 from tests.odd_cloud import odd_cloud
+from tests.sample_cloud import PROFILE
 from tests.support import write_tables
+from tracekiln import use_profile
 from tracekiln.operators.slices import MIN_ROWS_SETTING
 from tracekiln.session import build_session
+from tracekiln.storage import workspace
 
 
 def supplied_tables(size: str) -> str:
@@ -36,6 +39,7 @@ def spark(tmp_path_factory):
         }
     )
     session.sparkContext.setLogLevel("ERROR")
+    use_profile(PROFILE)
     return session
 
 
@@ -86,3 +90,16 @@ def any_slices(request):
     """Runs a test once with whole groups, and once with groups that are cut."""
     if request.param == "thin slices":
         request.getfixturevalue("thin_slices")
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plan of each intermediate result that is stored during a test."""
+    plans, store = [], workspace._store
+
+    def record(rows, *place):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, *place)
+
+    monkeypatch.setattr(workspace, "_store", record)
+    return plans

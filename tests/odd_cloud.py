@@ -44,6 +44,7 @@ UUIDS = [f"i{number}" for number in range(12)] + ["", None]
 USERS = ["u1", "u2", "u3", "u4", "p1", "admin", "Admin", "", None]
 PROJECTS = ["p1", "p2", "p3", "p4", "é", "admin", "admin ", "", None]
 EVENTS = ["build_instance", "terminate_instance"] * 3 + ["power_on", "#first", "", None]
+EVENTS += ["power_off", "finish_migration", "finish_resize"]
 RESULTS = ["Success"] * 12 + ["Error"] * 6 + ["success", None, *TEXTS]
 SIZES = [(1, 512, 1), (1, 2048, 20), (2, 4096, 40), (0, 1, 1), (None, 512, 1), (2, None, None)]
 FLAGS = [0, 0, 0, 1, 1, 1.0, True, False, "1", 2, None]
@@ -219,7 +220,16 @@ class _Maker:
                     modified_at=TIMES,
                     content=[content] * 12 + [content[:-25], b""],
                 )
-        return {"dump_files": files}
+        # The archive repeats some names with other content, and adds a replica of a server.
+        archive = [file | {"content": b""} for file in files[:3]]
+        archive += [
+            file | {"backup_dir": "vault/a", "modified_at": self.pick(TIMES)}
+            for file in files
+            if file["backup_dir"] == "vm/a"
+        ]
+        sites = {"vm/a": "vm_east", "vm/b %": "vm_east", "vault/a": "vm_east", "metal/a": None}
+        folders = [{"backup_dir": folder, "site": site} for folder, site in sites.items()]
+        return {"dump_files": files, "dump_archive": archive, "backup_folders": folders}
 
     def table(self, most: int, **pools: list) -> tuple[list[str], list[dict]]:
         times = [time for time in TIMES[:14] if not time.microsecond]

@@ -11,12 +11,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.sample_cloud import PROFILE
 from tests.support import assert_same_rows, duck, table_rows, write_tables
 from tracekiln.analytics import queries as reports
 from tracekiln.models import launch_failure, lifetime, queries
 from tracekiln.models.workloads import FEATURES
 from tracekiln.sources.tables import read_table
 
+TRAINING_END = PROFILE.date("training_end")
+HISTORY_START, FORECAST_START = PROFILE.date("history_start"), PROFILE.date("forecast_start")
+
 
 @pytest.fixture(params=["larger_data_dir", "odd_dir"])
 def folder(request) -> str:
@@ -121,7 +125,7 @@ def test_workload_clusters_are_tight_and_repeatable(spark, request, source):
 
 
 def test_clusters_of_one_project(spark, tmp_path):
-    start = queries.TRAINING_END
+    start = TRAINING_END
     run = {"project_id": "", "launched_at": start, "deleted_at": start + timedelta(seconds=1)}
     instances = [run | {"vcpus": vcpus} for vcpus in (1, 4, 0, None)]
     clustered = queries.project_workload_clusters(
@@ -133,16 +137,32 @@ def test_clusters_of_one_project(spark, tmp_path):
 def test_forecast_beats_the_mean_and_never_sees_later_rows(spark, larger_data_dir, tmp_path):
     rows = as_frame(queries.launch_demand_forecast(spark, larger_data_dir))
     launches = [row for row in table_rows(larger_data_dir, "cell_instances") if row["created_at"]]
-    earlier = [row for row in launches if row["created_at"] < queries.FORECAST_START]
+    earlier = [row for row in launches if row["created_at"] < FORECAST_START]
     per_hour = Counter(pd.Timestamp(row["created_at"]).floor("h") for row in launches)
     assert list(rows.hour_start) == list(
-        pd.date_range(queries.FORECAST_START, periods=672, freq="h")
+        pd.date_range(FORECAST_START, periods=672, freq="h")
     )
     assert list(rows.launches) == [per_hour[hour] for hour in rows.hour_start]
 
-    mean = len(earlier) / (
-        (queries.FORECAST_START - queries.DEMAND_HISTORY_START) / timedelta(hours=1)
-    )
+    mean = len(earlier) / ((FORECAST_START - HISTORY_START) / timedelta(hours=1))
     assert ((rows.forecast - rows.launches) ** 2).mean() < ((mean - rows.launches) ** 2).mean()
     blind = queries.launch_demand_forecast(spark, write_tables(tmp_path, cell_instances=earlier))
     assert as_frame(blind).forecast.equals(rows.forecast)
+
+
+def test_forecast_has_well_under_the_error_of_the_mean_given_many_launches(
+    spark, larger_data_dir, tmp_path
+):
+    # Launches are drawn anew for every week, at the rates that the supplied hours of the week show.
+    times = pd.Series([row["created_at"] for row in table_rows(larger_data_dir, "cell_instances")])
+    times, random, count = times.dropna().dt, np.random.default_rng(1), 36_000
+    hours = random.choice(times.hour + 24 * times.weekday, count)
+    hours = hours + 168 * random.integers(26, size=count)
+    launches = [{"created_at": HISTORY_START + timedelta(hours=int(hour))} for hour in hours]
+    earlier = sum(row["created_at"] < FORECAST_START for row in launches)
+    assert earlier >= 30_000
+
+    folder = write_tables(tmp_path, cell_instances=launches)
+    rows = as_frame(queries.launch_demand_forecast(spark, folder))
+    mean = earlier / ((FORECAST_START - HISTORY_START) / timedelta(hours=1))
+    assert ((rows.forecast - rows.launches) ** 2).sum() <= 0.6 * ((mean - rows.launches) ** 2).sum()

@@ -12,13 +12,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.odd_cloud import DAMAGE, TEXTS
-from tests.support import at, final_plan
+from tests.support import assert_same_rows, at, audit_row, final_plan, write_tables
 from tracekiln.functions import literals, times
 from tracekiln.functions.columns import first_filled
 from tracekiln.functions.masking import Masker, masked
 from tracekiln.functions.payload import FLAG, LONG, TEXT, TIME
 from tracekiln.functions.racks import extract_rack
 from tracekiln.options import RACK_PATTERN, TraceOptions
+from tracekiln.quality.drift import payload_profile
+from tracekiln.quality.logs import read_checked, validate
+from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources.audit import Log, decode
 from tracekiln.sources.tables import SCHEMAS
 
@@ -60,6 +63,7 @@ def test_only_one_complete_object_is_readable(spark):
     # Payloads that are damaged on purpose, made up for this test.
     whole = '{"id": 1, "a": [1, {"b": null}], "c": "x]"}'
     broken = [*DAMAGE, whole + whole, f"{whole},{whole}", f"{whole}]", '{"id": NaN}', '{"c": "\n"}']
+    broken += ['{"id":1},null] junk', '{"id":1},{"_end":""}]']
     broken += [whole[:length] for length in range(len(whole))]
     rows = decoded(spark, broken, id=LONG)
     assert {(row.readable, row.id) for row in rows} == {(False, None)}
@@ -68,6 +72,31 @@ def test_only_one_complete_object_is_readable(spark):
     assert [(row.readable, row.id) for row in rows] == [(True, 1), (True, None), (True, 2)]
 
 
+def test_a_value_is_read_by_its_own_type_wherever_its_name_recurs(spark):
+    cases = {
+        '{"id":"-3","x":{"id":-1}}': (None, False),
+        '{"\\u0069d":-8,"on":1}': (-8, True),
+        '{"id":-3,"id":"-3","on":true,"on":"true"}': (None, False),
+        '{"on":{"a":1,"a":2},"id":4}': (4, False),
+    }
+    rows = decoded(spark, cases, id=LONG, on=FLAG)
+    assert [(row.readable, row.id, row.on) for row in rows] == [(True, *c) for c in cases.values()]
+
+
+def test_load_validation_and_profile_agree_on_what_is_readable(spark, tmp_path):
+    # The last payload is damaged on purpose.
+    payloads = ['{"id":4,"x":{"a":1,"a":2}}', '{"id":1e999}', '{"id":"4","":"\\""}', "{},null] x"]
+    rows = [audit_row(number) | {"data": text} for number, text in enumerate(payloads)]
+    raw = read_checked(spark, write_tables(tmp_path, audit_actions=rows), ["audit_actions"])
+    assert [row.readable for row in decoded(spark, payloads, id=LONG)] == [True, True, True, False]
+    assert validate(raw, Quarantine(str(tmp_path))).first().unreadable == 1
+    assert_same_rows(
+        payload_profile(raw).select("payload_key", "json_type", "share"),
+        [("id", "number", 2 / 3), ("x", "object", 1 / 3)]
+        + [(key, "string", 1 / 3) for key in ("id", "")],
+    )
+
+
 def test_masks_equal_hashlib(spark):
     values = ["h1", " é😀\n"]
     assert evaluate(spark, Masker(salt="pepper"), values)[0] == "eaeeb9c38ec27abe9825e97a389326ad"
@@ -107,6 +136,7 @@ def test_salt_shows_in_no_plan_and_no_repr(spark, capsys):
         lambda: TraceOptions(start="soon"),
         lambda: TraceOptions(start="2024-02-01", end="2024-01-01"),
         lambda: TraceOptions(property_names=()),
+        lambda: TraceOptions(rack_property="rack"),
         lambda: TraceOptions().fingerprint(),
     ],
 )

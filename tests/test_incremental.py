@@ -8,9 +8,9 @@ from random import Random
 import pytest
 
 from tests import brute_force
+from tests.sample_cloud import OPTIONS, SITES, VM_SITES
 from tests.support import assert_same_rows, at, audit_row, expected_rows, table_rows, write_tables
 from tracekiln import VM, Masker
-from tracekiln.cloud import IN_HOUSE, SITES, VM_SITES
 from tracekiln.incremental.backup_trace import IncrementalBackupTrace
 from tracekiln.incremental.instance_state import InstanceStateTable
 from tracekiln.incremental.instance_trace import IncrementalInstanceTrace
@@ -23,7 +23,7 @@ from tracekiln.streaming import alerts, launches, rates, sessions, traces
 from tracekiln.streaming.runner import Landing
 
 INSTANCES, ACTIONS, EVENTS, NODES, SERVICES, _ = AUDIT_TABLES
-TRACED = (VM_SITES, IN_HOUSE)
+TRACED = (VM_SITES, OPTIONS)
 # The SQL that gives the final result -> how to start, its settings, its table, and what arrives.
 STREAMS = {
     "stream_instance_trace": (traces.start_instance_trace, TRACED, traces.INSTANCE_TRACE, [EVENTS]),
@@ -51,16 +51,16 @@ def shuffled_thirds(rows: list) -> list[list]:
 
 
 def stop_at_commit(monkeypatch, committed: bool) -> None:
-    """Make the next batch stop just before or just after its marker is created."""
-    create = Location.create
+    """Make the next batch stop just before or just after its marker is moved into place."""
+    move = Location.move_to
 
-    def stop(location):
+    def stop(marker, slot):
         monkeypatch.undo()
         if committed:
-            create(location)
+            move(marker, slot)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(Location, "create", stop)
+    monkeypatch.setattr(Location, "move_to", stop)
 
 
 def test_instance_trace_is_right_after_every_delivery(spark, odd_dir, tmp_path, monkeypatch):
@@ -69,7 +69,7 @@ def test_instance_trace_is_right_after_every_delivery(spark, odd_dir, tmp_path,
     so_far = tmp_path / "so_far"
     write_tables(so_far, **{name: table_rows(odd_dir, name) for name in SCHEMAS.keys() - cuts})
 
-    def job(options=IN_HOUSE):
+    def job(options=OPTIONS):
         return IncrementalInstanceTrace(Store(spark, tmp_path / "store"), SITES, options)
 
     for number in range(3):
@@ -91,9 +91,11 @@ def test_instance_trace_is_right_after_every_delivery(spark, odd_dir, tmp_path,
         expected = expected_rows(write_tables(so_far, **rows), "site_instance_traces")
         assert_same_rows(job().trace(), expected)
 
+    job().apply("all again", *(read_table(spark, odd_dir, name) for name in cuts))
+    assert_same_rows(job().trace(), expected)
     for other in ({"masker": Masker(salt="other")}, {"epoch": at(0)}):
         with pytest.raises(ValueError, match="another salt, epoch"):
-            job(replace(IN_HOUSE, **other))
+            job(replace(OPTIONS, **other))
 
 
 def test_instance_state_ignores_the_order_and_repeats_of_batches(spark, odd_dir, tmp_path):
@@ -112,7 +114,7 @@ def test_backup_trace_is_right_after_every_delivery(spark, odd_dir, tmp_path):
         # Earlier files come again, emptied: unpacking one a second time would change the trace.
         again = [file | {"content": b""} for file in so_far]
         folder = write_tables(tmp_path / str(number), dump_files=files + again)
-        job = IncrementalBackupTrace(Store(spark, tmp_path / "store"), VM, IN_HOUSE)
+        job = IncrementalBackupTrace(Store(spark, tmp_path / "store"), VM, OPTIONS)
         job.apply(str(number), files_in_table(spark, folder))
 
         so_far += files
@@ -147,6 +149,30 @@ def test_stream_survives_any_order_and_stops(spark, odd_dir, tmp_path, monkeypat
     assert_same_rows(result.drop("site") if settings else result, expected_rows(odd_dir, name))
 
 
+def test_heartbeats_rebuild_no_host_yet_count_when_a_late_row_comes(spark, tmp_path):
+    def node(hours: float, vcpus: int) -> dict:
+        return {NODES: [audit_row(int(hours * 10), hours, host="h", created_at=at(0), vcpus=vcpus)]}
+
+    def service(hours: float, off: int) -> dict:
+        report = audit_row(int(hours * 10), hours, host="h", binary="nova-compute", disabled=off)
+        return {SERVICES: [report]}
+
+    folder = write_tables(tmp_path / "landing", **dict.fromkeys(SCHEMAS, []))
+    store = Store(spark, tmp_path / "store")
+    for rows, rebuilt_up_to in [
+        (service(1, 0) | node(2, 8), 2),
+        (service(3, 0) | node(4, 8), 2),
+        (service(5, 1), 5),
+        (node(6, 8), 6),
+        (node(3.5, 16), 6),
+    ]:
+        write_tables(folder, **rows)
+        traces.start_machine_trace(Landing(spark, folder), store, *TRACED).awaitTermination()
+        assert store.read(traces.LATEST_STATES).first().time == at(rebuilt_up_to)
+        trace = store.read(traces.MACHINE_TRACE).drop("site")
+        assert_same_rows(trace, expected_rows(folder, "stream_machine_trace"))
+
+
 def test_alerts_are_raised_by_the_clock_then_updated_and_withdrawn(spark, tmp_path):
     store, landing = Store(spark, tmp_path / "store"), Landing(spark, str(tmp_path))
     for row, statuses in [

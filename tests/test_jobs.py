@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.sample_cloud import OPTIONS, SITES, VM_SITES
 from tests.support import assert_same_rows, duck, expected_rows, part_texts, table_rows
 from tracekiln import BAREMETAL, VM, TraceOptions
 from tracekiln.catalog import complete_sql
-from tracekiln.cloud import IN_HOUSE, SITES, VM_SITES
 from tracekiln.formats import INSTANCE_COLUMNS, INSTANCE_ORDER
 from tracekiln.jobs import instance_trace, loads, machine_trace, release
 from tracekiln.jobs.output import Output
@@ -58,7 +59,7 @@ def test_instance_files_hold_the_sorted_records_and_read_back(
     spark, odd_dir, tmp_path, many_files, file_format, header, end
 ):
     output = Output(str(tmp_path / "out"), file_format)
-    trace = instance_trace.publish_from_audit(spark, odd_dir, SITES, output, IN_HOUSE)
+    trace = instance_trace.publish_from_audit(spark, odd_dir, SITES, output, OPTIONS)
     expected = expected_rows(odd_dir, "site_instance_traces")
     for site in {row[0] for row in expected}:
         rows = sorted((row[1:] for row in expected if row[0] == site), key=published_order)
@@ -85,7 +86,7 @@ def test_machine_files_hold_the_sorted_records_and_read_back(
     spark, odd_dir, tmp_path, many_files, file_format, header, end
 ):
     output = Output(str(tmp_path / "out"), file_format)
-    machine_trace.publish_from_audit(spark, odd_dir, SITES, output, IN_HOUSE)
+    machine_trace.publish_from_audit(spark, odd_dir, SITES, output, OPTIONS)
     expected = [("vm_east", *row) for row in expected_rows(odd_dir, "machine_trace_vm")]
     expected = sorted(expected + expected_rows(odd_dir, "machine_trace_baremetal"))
     for site, kind in SITES.items():
@@ -111,7 +112,7 @@ def test_a_rerun_replaces_only_its_own_trace(spark, odd_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for cells in (None, ["no such cell"]):
         tables = read_cell_extract(spark, odd_dir, cells)
-        instance_trace.publish_from_cells(tables, Output(str(tmp_path)), IN_HOUSE)
+        instance_trace.publish_from_cells(tables, Output(str(tmp_path)), OPTIONS)
     assert part_texts(tmp_path) == [INSTANCE_HEADER]
     assert (tmp_path / "notes.txt").exists()
 
@@ -119,7 +120,7 @@ def test_a_rerun_replaces_only_its_own_trace(spark, odd_dir, tmp_path):
 def test_strict_mode_sets_aside_and_publishes_nothing(spark, odd_dir, tmp_path):
     output = Output(str(tmp_path / "out"), strict=True)
     with pytest.raises(UnreadableInput):
-        instance_trace.publish_from_audit(spark, odd_dir, VM_SITES, output, IN_HOUSE)
+        instance_trace.publish_from_audit(spark, odd_dir, VM_SITES, output, OPTIONS)
     assert not (tmp_path / "out").exists()
     set_aside = table_rows(tmp_path / "out_quarantine", "instance_payloads")
     unreadable = complete_sql(
@@ -132,6 +133,15 @@ def test_strict_mode_sets_aside_and_publishes_nothing(spark, odd_dir, tmp_path):
     assert_same_rows(map(dict.values, set_aside), duck(odd_dir).sql(unreadable).fetchall())
 
 
+def test_a_job_leaves_only_its_masked_result_in_scratch_space(spark, odd_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    output = Output(str(tmp_path / "out"))
+    trace = machine_trace.publish_from_audit(spark, odd_dir, VM_SITES, output, OPTIONS)
+    (left,) = set(shared.iterdir()) - before
+    assert_same_rows(spark.read.parquet(str(left)), trace.rows[VM].collect())
+
+
 def test_quarantine_must_lie_outside_the_published_folder(spark, tmp_path):
     output = Output(str(tmp_path), quarantine_folder=str(tmp_path / "x" / ".." / "bad"))
     with pytest.raises(ValueError, match="outside"):
@@ -140,7 +150,7 @@ def test_quarantine_must_lie_outside_the_published_folder(spark, tmp_path):
 
 def test_backup_traces_name_their_folders_and_skipped_dumps_are_listed(spark, odd_dir, tmp_path):
     output = Output(str(tmp_path / "out"))
-    machine_trace.publish_from_backups(files_in_table(spark, odd_dir), VM, output, IN_HOUSE)
+    machine_trace.publish_from_backups(files_in_table(spark, odd_dir), VM, output, OPTIONS)
     dumps = brute_force.read_dumps(table_rows(odd_dir, "dump_files"))
     loaded = read_machine_traces(spark, output.path("machine"))
     assert_same_rows(
@@ -176,9 +186,9 @@ def test_a_release_replaces_only_its_own_sites_and_date(spark, odd_dir, tmp_path
         folders = base.glob("site=*/*/*")
         return {str(path.relative_to(base)): "".join(part_texts(path)) for path in folders}
 
-    first = publish(SITES, JULY, IN_HOUSE)
+    first = publish(SITES, JULY, OPTIONS)
     second = publish(VM_SITES, JULY, TraceOptions())
-    third = publish(VM_SITES, AUGUST, IN_HOUSE, ["machine"])
+    third = publish(VM_SITES, AUGUST, OPTIONS, ["machine"])
     assert len(first) == 6
     assert all((first[name] != second[name]) == ("vm_east" in name) for name in first)
     assert third.items() > second.items() and len(third) == 7
@@ -188,9 +198,10 @@ def test_a_release_replaces_only_its_own_sites_and_date(spark, odd_dir, tmp_path
     for name in first:
         site, _, kind = (part.partition("=")[2] for part in name.split("/"))
         (entry,) = part_texts(base / release.RUN_LOG / name)
-        assert json.loads(entry)["row_count"] == sum(
-            r[4] for r in described if r[:2] == (site, kind)
-        )
+        logged = json.loads(entry)
+        assert logged["row_count"] == sum(r[4] for r in described if r[:2] == (site, kind))
+        if kind == "instance":
+            assert logged["matched"] - logged["skipped"] == logged["row_count"]
 
     # One random salt served both traces of the second run.
     folder = f"{base}/site=vm_east/run_date={JULY}/trace_type="
@@ -201,10 +212,10 @@ def test_a_release_replaces_only_its_own_sites_and_date(spark, odd_dir, tmp_path
 
 def test_a_compressed_release_holds_the_sorted_records(spark, odd_dir, tmp_path, many_files):
     output = Output(str(tmp_path / "out"), gzip=True)
-    release.publish_release(spark, odd_dir, VM_SITES, output, JULY, IN_HOUSE, ["instance"])
+    release.publish_release(spark, odd_dir, VM_SITES, output, JULY, OPTIONS, ["instance"])
     rows = sorted(expected_rows(odd_dir, "instance_trace_vm"), key=published_order)
     lines = (brute_force.instance_line(row, "csv", False) + "\r\n" for row in rows)
-    assert len(list(tmp_path.rglob("part-*.gz"))) > 1
+    assert len(list(tmp_path.rglob("part-*.csv.gz"))) > 1
     assert body(tmp_path / "out/site=vm_east", INSTANCE_HEADER) == "".join(lines)
     assert read_instance_traces(spark, output.folder).count() == len(rows)
 
@@ -234,5 +245,5 @@ def test_a_failed_write_leaves_the_earlier_trace(spark, tmp_path):
 def test_a_bad_release_is_rejected_before_it_writes(spark, tmp_path, sites, trace_types, error):
     output = Output(str(tmp_path / "out"))
     with pytest.raises((ValueError, FileNotFoundError), match=error):
-        release.publish_release(spark, str(tmp_path), sites, output, JULY, IN_HOUSE, trace_types)
+        release.publish_release(spark, str(tmp_path), sites, output, JULY, OPTIONS, trace_types)
     assert not list(tmp_path.iterdir())

@@ -10,15 +10,16 @@ import pytest
 from pyspark.sql import Row
 
 from tests import brute_force
+from tests.sample_cloud import PROFILE
 from tests.support import assert_same_rows, duck, expected_rows, table_rows, write_tables
 from tracekiln.catalog import equivalent_sql, named_queries
 from tracekiln.operators.slices import MIN_ROWS_SETTING
 from tracekiln.quality.logs import AUDIT_TABLES
-from tracekiln.quality.queries import PREVIOUS_RELEASE
 from tracekiln.sources.tables import SCHEMAS
 
 QUERIES = named_queries()
 SQL = equivalent_sql()
+PREVIOUS_RELEASE = PROFILE.date("previous_release")
 
 FROM_DUMPS = {
     "backup_catalog": lambda dumps: [
@@ -105,6 +106,23 @@ def test_dumps_are_compared_with_the_log_of_their_time(name, result):
     assert_same_rows(rows, [(*dump, *numbers) for dump, numbers in counts.items()])
 
 
+@pytest.mark.parametrize("name", ["machine_trace_stitched"])
+def test_stitched_trace_equals_brute_force(name, result):
+    folder, rows = result
+    sites = {row["backup_dir"]: row["site"] for row in table_rows(folder, "backup_folders")}
+    files = {
+        (file["backup_dir"], file["file_name"]): file
+        for file in table_rows(folder, "dump_archive") + table_rows(folder, "dump_files")
+        if sites.get(file["backup_dir"]) == "vm_east"
+    }
+    log = [row for row in table_rows(folder, "audit_compute_nodes") if row["site"] == "vm_east"]
+    cutover = min(row["audit_changed_at"] for row in log)
+    logged = expected_rows(folder, "vm_machine_candidates")
+    dumps = brute_force.read_dumps(list(files.values()))
+    assert {row.source for row in rows} == {"dump", "audit"}
+    assert_same_rows(rows, brute_force.stitched_trace(dumps, logged, cutover))
+
+
 @pytest.mark.parametrize("name", ["machine_trace_release_diff"])
 def test_release_diff_equals_two_traces_compared(name, result, tmp_path):
     folder, found = result

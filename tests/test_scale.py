@@ -7,12 +7,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.sample_cloud import OPTIONS
 from tests.support import at, final_plan
 from tracekiln import VM
-from tracekiln.cloud import IN_HOUSE, Cloud
+from tracekiln.analytics import queries as reports
+from tracekiln.analytics.neighbours import coresidency
+from tracekiln.cloud import Cloud
 from tracekiln.functions.times import plus_seconds, timestamp_literal
+from tracekiln.jobs import queries as jobs
 from tracekiln.operators.joins import salted_join
+from tracekiln.operators.lifecycle import refine_events
 from tracekiln.operators.ordered import OrderedGroups, count_before
+from tracekiln.operators.overlaps import BLOCK, pairs_to_examine
 from tracekiln.plans import instances
 
 ROWS, TASKS = 120_000, 32
@@ -72,12 +78,13 @@ def test_a_hot_action_is_split_by_adaptive_execution(spark, skewed, settings, da
     events = skewed.withColumns({name: F.lit(text) for name, text in texts.items()}).withColumns(
         {"action_id": skewed.key, "start_time": skewed.time, "finish_time": skewed.time}
     )
-    assert "skew=true" in final_plan(instances.audit_trace(*parents, events, cloud.sites, IN_HOUSE))
+    assert "skew=true" in final_plan(instances.audit_trace(*parents, events, cloud.sites, OPTIONS))
 
 
-def test_instance_trace_parses_each_log_once_with_filters_in_the_scan(spark, data_dir):
-    plan = final_plan(Cloud(spark, data_dir).instance_trace(VM))
-    assert plan.count("FileScan") == plan.count("from_json") == 3
+def test_instance_trace_parses_each_log_once_with_pushed_filters(spark, data_dir, stored_plans):
+    jobs.instance_trace_vm(spark, data_dir)
+    plan = "".join(stored_plans)
+    assert plan.count(",data#") == plan.count("from_json(ArrayType") == 3
     assert len(re.findall(r"PushedFilters: \[[^\]]*EqualTo\(site,vm_east\)", plan)) == 3
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
@@ -89,6 +96,45 @@ def test_chained_steps_shuffle_and_sort_all_rows_once(skewed):
     assert all_rows.count("Exchange") == all_rows.count("Sort [") == 1
 
 
+def test_refined_hypervisor_events_need_at_most_five_shuffles(spark, odd_dir, stored_plans):
+    cloud = Cloud(spark, odd_dir)
+    refined = final_plan(refine_events(cloud.machine_candidates(VM), ["host", "site"]))
+    assert "".join([*stored_plans, refined]).count("Exchange hashpartitioning") <= 5
+
+
+def test_dumps_are_read_once_and_their_bytes_never_shuffled(spark, data_dir, stored_plans):
+    jobs.machine_trace_baremetal_dumps(spark, data_dir)
+    (unpacking,) = (plan for plan in stored_plans if "content#" in plan)
+    assert unpacking.count("FileScan") == 1
+    assert "Exchange" not in unpacking.partition("MapInArrow")[2]
+    assert "(table_name" in re.search(r"PartitionFilters: \[(\w.*)", "".join(stored_plans))[1]
+
+
+def test_slow_hosts_scans_the_events_once(spark, data_dir, stored_plans):
+    last = final_plan(reports.slow_hosts(spark, data_dir))
+    assert len(re.findall(r"FileScan[^\]]*result#", "".join([*stored_plans, last]))) == 1
+
+
+def test_work_on_overlaps_follows_their_number(spark):
+    spans = spark.range(20_000).select(
+        F.lit("host").alias("key"), F.col("id").alias("start"), (F.col("id") + 3).alias("end")
+    )
+    moments = spans.select("key", F.col("start").alias("time"))
+    pairs = pairs_to_examine(spans, moments, ["key"], "start", "end", "time")
+    assert pairs.count() <= 20_000 * 2 * BLOCK
+    assert pairs.where("time >= start and time < end").count() == 3 * 20_000 - 3
+
+
+def test_many_instances_in_turn_on_one_host_have_no_neighbours(spark):
+    instances_in_turn = spark.range(200_000).select(
+        F.lit("host").alias("host"),
+        (F.col("id") % 2).cast("string").alias("project_id"),
+        plus_seconds(timestamp_literal(at(0)), F.col("id") / 4).alias("launched_at"),
+        plus_seconds(timestamp_literal(at(0)), (F.col("id") + 1) / 4).alias("deleted_at"),
+    )
+    assert coresidency(instances_in_turn).isEmpty()
+
+
 def test_live_table_trace_does_not_read_long_texts(spark, data_dir):
-    plan = final_plan(instances.cell_trace(Cloud(spark, data_dir).cell_tables(), IN_HOUSE))
+    plan = final_plan(instances.cell_trace(Cloud(spark, data_dir).cell_tables(), OPTIONS))
     assert "IsNotNull(finish_time)" in plan and "traceback" not in plan

@@ -13,18 +13,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, at, expected_rows, table_rows
+from tests.odd_cloud import sql_dump
+from tests.sample_cloud import OPTIONS
+from tests.support import assert_same_rows, at, expected_rows, table_rows, write_tables
 from tracekiln import BAREMETAL, VM
-from tracekiln.cloud import IN_HOUSE, Cloud
+from tracekiln.cloud import Cloud
 from tracekiln.formats import FLAT_SIZE_HEADER, INSTANCE_HEADER, MACHINE_HEADER
 from tracekiln.jobs import loads
 from tracekiln.options import CELLS
 from tracekiln.plans.instances import api_trace
 from tracekiln.quality.logs import read_checked
-from tracekiln.sinks.quarantine import Quarantine
+from tracekiln.sinks.quarantine import Quarantine, UnreadableInput
 from tracekiln.sources import audit, dump_reader
 from tracekiln.sources.api import read_api_responses
-from tracekiln.sources.backups import files_in_folders, named_like
+from tracekiln.sources.backups import files_in_folders, files_in_table, named_like
 from tracekiln.sources.cells import DATABASE_TABLES, CellDatabase, read_cell_extract
 from tracekiln.sources.published import read_instance_traces
 
@@ -89,12 +91,42 @@ def test_api_responses_as_json_lines(spark, odd_dir, tmp_path):
         (tmp_path / f"{name}.jsonl").write_text(
             "\n".join(map(json.dumps, table_rows(odd_dir, name)))
         )
-    trace = api_trace(*read_api_responses(spark, str(tmp_path)), IN_HOUSE)
+    trace = api_trace(*read_api_responses(spark, str(tmp_path)), OPTIONS)
     assert_same_rows(trace, expected_rows(odd_dir, "instance_trace_api"))
     live, _ = read_api_responses(spark, str(tmp_path), include_deleted=False)
     assert live.count() == sum(not row["deleted"] for row in table_rows(odd_dir, "api_servers"))
 
 
+def test_responses_as_the_api_returns_them_give_the_same_trace(spark, odd_dir, tmp_path):
+    host = "hypervisor_hostname"
+    names = {"project_id": "tenant_id", host: f"OS-EXT-SRV-ATTR:{host}"}
+    servers = [
+        {names.get(key, key): value for key, value in server.items()} | {"links": []}
+        for server in table_rows(odd_dir, "api_servers")
+    ]
+    actions = table_rows(odd_dir, "api_action_details")
+    responses = {
+        "api_servers": [{"servers": servers[:5]}, {"servers": servers[5:]}, {"servers": []}],
+        "api_action_details": [{"instanceAction": action} for action in actions],
+    }
+    # A made-up error response, and a line that is cut off on purpose.
+    unusable = {'{"itemNotFound": {"code": 404}}': "unknown_shape", '{"servers": [': "unreadable"}
+    for name, lines in responses.items():
+        (tmp_path / f"{name}.jsonl").write_text("\n".join([*map(json.dumps, lines), *unusable]))
+
+    folders = (str(tmp_path / f"{name}.jsonl") for name in responses)
+    typed, private = str(tmp_path / "typed"), str(tmp_path / "private")
+    coverage = loads.load_api_crawl(spark, *folders, typed, Quarantine(private)).collect()
+    expected = expected_rows(odd_dir, "instance_trace_api")
+    assert_same_rows(api_trace(*read_api_responses(spark, typed), OPTIONS), expected)
+    assert sum(row.listings * row.finished_events for row in coverage) == len(expected)
+    for name in responses:
+        set_aside = table_rows(private, f"{name}_lines")
+        assert {row["raw_text"]: row["reason"] for row in set_aside} == unusable
+    with pytest.raises(UnreadableInput):
+        read_api_responses(spark, str(tmp_path))
+
+
 def test_real_backup_folders(spark, odd_dir, tmp_path):
     files = table_rows(odd_dir, "dump_files")
     for file in files:
@@ -132,6 +164,17 @@ def test_dump_rows_are_stored_by_each_dumps_own_columns(spark, odd_dir, tmp_path
     }
 
 
+def test_rows_of_the_wrong_width_are_reported_whole(spark, tmp_path):
+    text = sql_dump({"db": {"t": (["a", "b"], [{"a": 1, "b": 2}])}})
+    content = text.replace("(1,2)", "(1,2),(3,4,'x'),(5)").encode()
+    file = {"backup_dir": "d", "file_name": "f", "modified_at": at(0), "content": content}
+    files = files_in_table(spark, write_tables(tmp_path, dump_files=[file]))
+    totals = loads.extract_dump_tables(files, str(tmp_path), Quarantine(str(tmp_path)))
+    assert totals.first().row_count == 3
+    reported = [row["literals"] for row in table_rows(tmp_path, "malformed_rows")]
+    assert sorted(reported) == [["3", "4", "'x'"], ["5"]]
+
+
 def test_a_file_that_cannot_be_opened_fails_the_task(tmp_path):
     gone = {"backup_dir": "a", "file_name": "gone.sql", "folder_uri": tmp_path.as_uri()}
     with pytest.raises(FileNotFoundError):

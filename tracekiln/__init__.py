@@ -2,5 +2,6 @@
 
 from tracekiln.functions.masking import Masker
 from tracekiln.options import BAREMETAL, VM, TraceOptions
+from tracekiln.profile import Profile, use_profile
 
-__all__ = ["BAREMETAL", "VM", "Masker", "TraceOptions"]
+__all__ = ["BAREMETAL", "VM", "Masker", "Profile", "TraceOptions", "use_profile"]

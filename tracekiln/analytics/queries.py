@@ -11,16 +11,18 @@ from tracekiln.analytics import (
     graphs,
     neighbours,
     placement,
+    replay,
     requests,
     sketches,
     tenants,
     usage,
 )
 from tracekiln.cloud import Cloud
+from tracekiln.jobs import reports
 from tracekiln.options import BAREMETAL, VM
 from tracekiln.sinks.tables import write_table
 from tracekiln.sources.tables import read_table
-from tracekiln.storage.workspace import scratch_folder
+from tracekiln.storage.workspace import materialize, scratch_folder
 
 
 def flavor_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +145,23 @@ def baremetal_node_type_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.node_type_usage(lifetimes, cloud.machine_trace(BAREMETAL))
 
 
+def workload_replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each instance ran or stood stopped on each host, ready for replay."""
+    trace = Cloud(spark, data_dir).instance_trace()
+    return reports.write_replay_schedule(trace, scratch_folder(spark, "tables"))
+
+
+def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each time a machine was disabled, the running work it held and the steps that failed."""
+    cloud = Cloud(spark, data_dir)
+    return replay.outage_impact(materialize(cloud.instance_trace()), cloud.machine_events())
+
+
+def monthly_cloud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's workload, busiest host and number of machines per month."""
+    return reports.report_on_logs(Cloud(spark, data_dir), scratch_folder(spark, "tables"))
+
+
 def host_migration_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of hypervisors that moving instances link, directly or not."""
     return graphs.migration_domains(instance_migrations(spark, data_dir))

@@ -10,6 +10,7 @@ from tracekiln.cli import commands
 from tracekiln.formats import CSV, FORMATS, TRACE_TYPES
 from tracekiln.functions.masking import MASK_METHODS
 from tracekiln.options import INSTANCE_TYPES, VM
+from tracekiln.profile import DATES
 from tracekiln.sources.audit import ALL_LOGS
 
 
@@ -39,10 +40,17 @@ def build_parser() -> ArgumentParser:
     machines = command(commands.machine_trace, _inputs, _format, *publishing)
     machines.add_argument("--source", choices=("audit", "backups", "backup-table"), default="audit")
 
-    release = command(commands.release, _input, *publishing)
-    release.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    command(commands.stitched_trace, _input, _format, *publishing)
+
+    release = command(commands.release, _input, _run_date, *publishing)
     release.add_argument("--traces", nargs="+", choices=TRACE_TYPES, default=TRACE_TYPES)
 
+    command(commands.handout, _input, _run_date, *publishing)
+    command(commands.verify_handout, _input, _run_date)
+
+    report = command(commands.report, _input, _output, _run_date, _sites, _trace_options)
+    report.add_argument("--source", choices=("release", "audit"), default="release")
+
     update = command(commands.update, _inputs, _store, _sites, _trace_options)
     update.add_argument("job", choices=("instance-trace", "instance-state", "backup-trace"))
     update.add_argument("--delivery", required=True, help="a name; each is applied only once")
@@ -60,16 +68,22 @@ def build_parser() -> ArgumentParser:
     load = command(commands.load_log, _input, _output, _quarantine)
     load.add_argument("log", choices=ALL_LOGS)
 
+    crawl = command(commands.load_crawl, _output, _quarantine)
+    crawl.add_argument("--servers", required=True, help="a folder of saved server listings")
+    crawl.add_argument("--actions", required=True, help="a folder of saved action responses")
+
     command(commands.validate, _input, _output, _quarantine)
 
-    flavors = command(commands.flavors, _input)
+    flavors = command(commands.flavors, _input, _optional_output)
     flavors.add_argument(
         "--flavor", nargs=4, action="append", metavar=("NAME", "VCPUS", "MB", "GB")
     )
 
-    query = command(commands.query, _input)
+    query = command(commands.query, _input, _optional_output, _sites, _trace_options)
     query.add_argument("name", help="one of those that list-queries shows")
-    query.add_argument("--output", help="a folder for the whole result; else its start is shown")
+    query.add_argument(
+        "--dates", nargs="+", default=[], metavar="NAME=TIME", help=f"any of {', '.join(DATES)}"
+    )
 
     command(commands.list_queries)
     return parser
@@ -89,6 +103,14 @@ def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the folder to write below")
 
 
+def _optional_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a folder for the whole result; else its start is shown")
+
+
+def _run_date(parser: ArgumentParser) -> None:
+    parser.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+
+
 def _store(parser: ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="the folder of this job's tables")
 

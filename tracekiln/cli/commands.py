@@ -9,25 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracekiln.analytics.flavors import FLAVORS, Flavor, popularity
 from tracekiln.catalog import named_queries
+from tracekiln.cloud import Cloud
 from tracekiln.functions.masking import Masker
 from tracekiln.incremental.backup_trace import IncrementalBackupTrace
 from tracekiln.incremental.instance_state import InstanceStateTable
 from tracekiln.incremental.instance_trace import IncrementalInstanceTrace
+from tracekiln.jobs import handout as handouts
 from tracekiln.jobs import instance_trace as instance_jobs
-from tracekiln.jobs import loads
+from tracekiln.jobs import loads, reports
 from tracekiln.jobs import machine_trace as machine_jobs
 from tracekiln.jobs.output import Output
 from tracekiln.jobs.release import publish_release
 from tracekiln.options import BACKUP_PATTERN, CELLS, Sites, TraceOptions, require_choice
 from tracekiln.plans.instances import TRACE_LOGS
+from tracekiln.profile import Profile, use_profile
 from tracekiln.quality import logs
 from tracekiln.sinks.tables import write_table
 from tracekiln.sources.audit import ALL_LOGS, AuditFolder
-from tracekiln.sources.backups import files_in_folders, files_in_table, named_like
+from tracekiln.sources.backups import (
+    files_in_folders,
+    files_in_table,
+    files_with_archive,
+    named_like,
+)
 from tracekiln.sources.cells import CellDatabase, read_cell_extract
 from tracekiln.sources.published import read_instance_traces
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.store import Store
+from tracekiln.storage.workspace import temporary_workspace
 from tracekiln.streaming import alerts, launches, rates, sessions, traces
 from tracekiln.streaming.runner import Landing
 
@@ -72,12 +81,40 @@ def machine_trace(spark: SparkSession, args: Namespace) -> None:
         machine_jobs.publish_from_backups(files, args.instance_type, output, options)
 
 
+def stitched_trace(spark: SparkSession, args: Namespace) -> None:
+    """Publish one site's hypervisor trace from its dumps and, later, its audit logs."""
+    if len(sites := list(_sites(args))) > 1:
+        raise ValueError("a stitched trace is of one site")
+    files = files_with_archive(spark, args.input)
+    sources = (files, read_table(spark, args.input, "backup_folders"), args.input)
+    machine_jobs.publish_stitched(sites[0], *sources, _output(args), _options(args))
+
+
 def release(spark: SparkSession, args: Namespace) -> None:
     """Publish both traces of several sites under one salt, in dated folders."""
     sites, options = _sites(args), _options(args)
     publish_release(spark, args.input, sites, _output(args), args.run_date, options, args.traces)
 
 
+def handout(spark: SparkSession, args: Namespace) -> None:
+    """Publish both traces of several sites as named CSV files, each site with a manifest."""
+    sites, options = _sites(args), _options(args)
+    handouts.publish_handout(spark, args.input, sites, _output(args), args.run_date, options)
+
+
+def verify_handout(spark: SparkSession, args: Namespace) -> None:
+    """Check that the files of a handout are those that its manifests describe."""
+    print("verified:", *handouts.verify_handout(spark, args.input, args.run_date))
+
+
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Report workload and fleet size per month, from any release or from audit logs."""
+    if args.source == "release":
+        reports.report_on_release(spark, args.input, args.run_date, args.output)
+    else:
+        reports.report_on_logs(Cloud(spark, args.input, _sites(args), _options(args)), args.output)
+
+
 def update(spark: SparkSession, args: Namespace) -> None:
     """Apply one delivery of new audit rows or backups to a stored result."""
     store = Store(spark, args.store)
@@ -121,6 +158,13 @@ def load_log(spark: SparkSession, args: Namespace) -> None:
     loads.load_audit_log(audit, ALL_LOGS[args.log], args.output, quarantine)
 
 
+def load_crawl(spark: SparkSession, args: Namespace) -> None:
+    """Turn saved API responses into typed tables, with the crawl's gaps and repeats."""
+    quarantine = _output(args).quarantine(spark)
+    coverage = loads.load_api_crawl(spark, args.servers, args.actions, args.output, quarantine)
+    write_table(coverage, args.output, "crawl_coverage")
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Check all audit logs for repeated, damaged and late rows."""
     report = logs.validate(logs.read_checked(spark, args.input), _output(args).quarantine(spark))
@@ -130,17 +174,21 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 def flavors(spark: SparkSession, args: Namespace) -> None:
     """Show how popular each flavor is in a published instance trace."""
     given = [Flavor(name, *map(int, size)) for name, *size in args.flavor or []]
-    _show(popularity(read_instance_traces(spark, args.input), given or FLAVORS))
+    shares = popularity(read_instance_traces(spark, args.input), given or FLAVORS)
+    _write_or_show(shares, args.output, "flavor_popularity")
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
     queries = named_queries()
-    result = queries[require_choice(args.name, queries, "query")](spark, args.input)
-    if args.output:
-        write_table(result, args.output, args.name)
-    else:
-        _show(result)
+    run = queries[require_choice(args.name, queries, "query")]
+    dates = dict(date.partition("=")[::2] for date in args.dates)
+    before = use_profile(Profile(_sites(args) if args.sites else {}, _options(args), dates))
+    try:
+        with temporary_workspace(spark):
+            _write_or_show(run(spark, args.input), args.output, args.name)
+    finally:
+        use_profile(before)
 
 
 def list_queries(spark: SparkSession, args: Namespace) -> None:
@@ -181,5 +229,12 @@ def _one_folder(args: Namespace) -> str:
     return args.input[0]
 
 
+def _write_or_show(rows: DataFrame, folder: str | None, name: str) -> None:
+    if folder:
+        write_table(rows, folder, name)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)

@@ -8,24 +8,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracekiln.functions.masking import Masker, mask_fields
+from tracekiln.functions.masking import mask_fields
 from tracekiln.operators.joins import union_all
 from tracekiln.operators.lifecycle import refine_events
-from tracekiln.options import BAREMETAL, VM, Sites, TraceOptions, sites_of_type
+from tracekiln.options import VM, Sites, TraceOptions, require_sites, sites_of_type
 from tracekiln.plans import hypervisors, instances, snapshots
 from tracekiln.plans.fleet import MACHINE_LOGS, audit_candidates, audit_machine_trace
+from tracekiln.profile import current_profile
 from tracekiln.sources.audit import COMPUTE_NODES, SERVICES, AuditFolder, Log
 from tracekiln.sources.backups import Backups, files_in_table, named_like, unpack
 from tracekiln.sources.cells import CellTables, read_cell_extract
 from tracekiln.sources.tables import read_table
 
-VM_SITES = {"vm_east": VM}
-BAREMETAL_SITES = {"metal_north": BAREMETAL, "metal_south": BAREMETAL}
-SITES = VM_SITES | BAREMETAL_SITES
-# The named queries are for use in house, where results must compare from run to run, so their
-# salt is fixed and no secret. Releases never default to it.
-IN_HOUSE = TraceOptions(masker=Masker(salt="pepper"))
-
 
 @dataclass(frozen=True)
 class Cloud:
@@ -33,8 +27,16 @@ class Cloud:
 
     spark: SparkSession
     folder: str
-    sites: Sites = field(default_factory=SITES.copy)
-    options: TraceOptions = IN_HOUSE
+    sites: Sites = field(default_factory=lambda: current_profile().sites)
+    options: TraceOptions = field(default_factory=lambda: current_profile().options)
+
+    def sites_of(self, instance_type: str | None = None) -> Sites:
+        """The sites of one instance type, or all. There must be one."""
+        if instance_type is None:
+            return require_sites(self.sites)
+        if not (names := sites_of_type(self.sites, instance_type)):
+            raise ValueError(f"name at least one site of the type {instance_type}")
+        return {name: self.sites[name] for name in names}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -48,8 +50,8 @@ class Cloud:
 
     def logs(self, logs: Iterable[Log], instance_type: str | None = None) -> list[DataFrame]:
         """The readable rows of each log, for the sites of one instance type or for all `sites`."""
-        sites = sites_of_type(self.sites, instance_type) if instance_type else self.sites
-        return [AuditFolder(self.spark, self.folder, sites).read(log) for log in logs]
+        audit = AuditFolder(self.spark, self.folder, self.sites_of(instance_type))
+        return [audit.read(log) for log in logs]
 
     def instance_trace(self, instance_type: str | None = None) -> DataFrame:
         """The instance traces from the audit logs, with `site`."""
@@ -70,7 +72,7 @@ class Cloud:
         """The machine traces of all sites, without the properties in which they differ."""
         candidates = union_all(
             self.machine_candidates(kind).withColumn("properties", F.to_json("properties"))
-            for kind in sorted(set(self.sites.values()))
+            for kind in sorted(set(self.sites_of().values()))
         )
         events = refine_events(candidates, ["host", "site"]).drop("properties")
         return mask_fields(events, ["host"], self.options.masker)

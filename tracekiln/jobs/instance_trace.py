@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.formats import INSTANCE
-from tracekiln.jobs.output import Output, site_folders
+from tracekiln.jobs.output import EXTRACTION_COUNTS, Output, site_folders
 from tracekiln.options import BAREMETAL, INSTANCE_TYPES, VM, Sites, TraceOptions, require_choice
 from tracekiln.plans import instances
 from tracekiln.sinks.quarantine import Quarantine
@@ -19,7 +20,7 @@ from tracekiln.sinks.records import Records, instance_records
 from tracekiln.sources.api import read_api_responses
 from tracekiln.sources.audit import AuditFolder
 from tracekiln.sources.cells import CellTables
-from tracekiln.storage.workspace import materialize
+from tracekiln.storage.workspace import materialize_result
 
 LOG = logging.getLogger(__name__)
 
@@ -36,6 +37,10 @@ class InstanceTrace:
     def records(self, file_format: str) -> Records:
         return instance_records(self.rows, file_format, self.is_baremetal)
 
+    def extraction_counts(self, site: str) -> dict[str, int | None]:
+        counted = self.counts.get(site)
+        return {name: counted[name] if counted else 0 for name in EXTRACTION_COUNTS}
+
 
 def publish_from_audit(
     spark: SparkSession, source: str, sites: Sites, output: Output, options: TraceOptions
@@ -51,7 +56,8 @@ def publish_from_cells(
     tables: CellTables, output: Output, options: TraceOptions, instance_type: str = VM
 ) -> InstanceTrace:
     """Publish one trace for all cells, from `CellDatabase.read` or `read_cell_extract`."""
-    return _publish(instances.cell_trace(tables, options), output, instance_type)
+    build = partial(instances.cell_trace, tables, options)
+    return _publish(tables.instances.sparkSession, build, output, instance_type)
 
 
 def publish_from_api(
@@ -60,8 +66,12 @@ def publish_from_api(
     """Publish the trace of the API responses saved in `source`."""
     if options.start or options.end:
         raise ValueError("saved API responses do not show when an action was requested")
-    rows = instances.api_trace(*read_api_responses(spark, source), options)
-    return _publish(rows, output, instance_type)
+
+    def build() -> DataFrame:
+        responses = read_api_responses(spark, source, quarantine=output.quarantine(spark))
+        return instances.api_trace(*responses, options)
+
+    return _publish(spark, build, output, instance_type)
 
 
 def open_logs(spark: SparkSession, source: str, sites: Sites) -> list[DataFrame]:
@@ -73,21 +83,32 @@ def extract(
     logs: list[DataFrame], sites: Sites, quarantine: Quarantine, options: TraceOptions
 ) -> InstanceTrace:
     """Set unreadable payloads aside, compute the trace and report what became of the events."""
+    outcomes, observation = instances.event_outcomes(), Observation()
+    counters = [
+        F.count_if(test & (F.col("site") == site)).alias(f"{name}_{number}")
+        for number, site in enumerate(sites)
+        for name, test in outcomes.items()
+    ]
 
     def build(*readable: DataFrame) -> DataFrame:
         matched = instances.match_events(*readable, sites, options)
-        return materialize(instances.trace_columns(matched, options, "site"))
+        events = instances.trace_columns(matched, options, "site")
+        return events.observe(observation, *counters).where(instances.is_emitted())
 
-    events = quarantine.screen(logs, "instance_payloads", build)
-    counts = instances.count_events(events).collect()
-    for site in counts:
-        LOG.info("extracted events: %s", site.asDict())
-    rows = events.where(instances.is_emitted())
-    return InstanceTrace(rows, instances.is_baremetal(sites), {row.site: row for row in counts})
+    rows = quarantine.screen(logs, "instance_payloads", build)
+    counts, observed = {}, observation.get
+    for number, site in enumerate(sites):
+        if observed.get(f"inserted_{number}"):
+            own = {name: observed[f"{name}_{number}"] for name in outcomes}
+            counts[site] = Row(site=site, **own)
+            LOG.info("extracted events: %s", counts[site].asDict())
+    return InstanceTrace(rows, instances.is_baremetal(sites), counts)
 
 
-def _publish(rows: DataFrame, output: Output, instance_type: str) -> InstanceTrace:
+def _publish(
+    spark: SparkSession, build: Callable[[], DataFrame], output: Output, instance_type: str
+) -> InstanceTrace:
     is_baremetal = require_choice(instance_type, INSTANCE_TYPES, "instance type") == BAREMETAL
-    trace = InstanceTrace(materialize(rows), F.lit(is_baremetal))
+    trace = InstanceTrace(materialize_result(spark, build), F.lit(is_baremetal))
     output.write(trace)
     return trace

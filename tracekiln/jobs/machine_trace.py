@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracekiln.formats import MACHINE, machine_layout
-from tracekiln.jobs.output import Output, site_folders
-from tracekiln.options import Sites, TraceOptions, sites_of_type
+from tracekiln.functions.columns import present
+from tracekiln.jobs.output import EXTRACTION_COUNTS, Output, site_folders
+from tracekiln.options import VM, Sites, TraceOptions, sites_of_type
 from tracekiln.plans import snapshots
-from tracekiln.plans.fleet import MACHINE_LOGS, audit_machine_trace
+from tracekiln.plans.fleet import MACHINE_LOGS, audit_candidates, audit_machine_trace
+from tracekiln.plans.stitching import stitched_trace
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sinks.records import Records, machine_records
-from tracekiln.sources.audit import AuditFolder
-from tracekiln.sources.backups import named_like, unpack
-from tracekiln.storage.workspace import materialize, side_by_side
+from tracekiln.sources.audit import COMPUTE_NODES, AuditFolder
+from tracekiln.sources.backups import Backups, listed_in, named_like, unpack
+from tracekiln.storage.workspace import materialize_result, side_by_side
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,9 @@ class MachineTrace:
         layouts = {machine_layout(kind, self.options): rows for kind, rows in self.rows.items()}
         return machine_records(layouts, file_format)
 
+    def extraction_counts(self, site: str) -> dict[str, int | None]:
+        return dict.fromkeys(EXTRACTION_COUNTS)
+
 
 def publish_from_audit(
     spark: SparkSession, source: str, sites: Sites, output: Output, options: TraceOptions
@@ -59,13 +65,12 @@ def publish_from_backups(
     listed in the quarantine.
     """
     quarantine = output.quarantine(files.sparkSession)
-    tables = snapshots.tables_needed(instance_type, options)
-    backups = unpack(named_like(files, options.backup_pattern), tables)
-    skipped = snapshots.skipped_dumps(backups, instance_type, options)
-    rows, _ = side_by_side(
-        lambda: materialize(snapshots.backup_trace(backups, instance_type, options)),
-        lambda: quarantine.set_aside(skipped, "skipped_dumps"),
-    )
+
+    def build() -> DataFrame:
+        trace = partial(snapshots.backup_trace, instance_type=instance_type, options=options)
+        return _from_backups(files, instance_type, quarantine, options, trace)
+
+    rows = materialize_result(files.sparkSession, build)
     if not name_folders:
         rows = rows.drop("backup_dir")
     trace = MachineTrace({instance_type: rows}, options)
@@ -73,6 +78,41 @@ def publish_from_backups(
     return trace
 
 
+def publish_stitched(
+    site: str,
+    files: DataFrame,
+    folder_sites: DataFrame,
+    audit_source: str,
+    output: Output,
+    options: TraceOptions,
+) -> MachineTrace:
+    """Publish one hypervisor trace of a site: from its dumps until its audit log starts, then that.
+
+    `folder_sites` gives the `site` of each `backup_dir` of `files`. Folders without one and
+    unusable dumps are skipped, and are listed in the quarantine with the unreadable payloads.
+    """
+    spark, quarantine = files.sparkSession, output.quarantine(files.sparkSession)
+    logs = open_logs(spark, audit_source, {site: VM})[VM]
+    placed = folder_sites.where(present("site"))
+    unplaced = files.select("backup_dir").distinct().join(placed, "backup_dir", "left_anti")
+    quarantine.set_aside(unplaced, "folders_without_site")
+    own = listed_in(files, placed.where(F.col("site") == site).select("backup_dir"))
+    node_log = AuditFolder(spark, audit_source, [site]).raw(COMPUTE_NODES)
+    cutover = node_log.agg(F.min("audit_changed_at"))
+
+    def build(*readable: DataFrame) -> DataFrame:
+        propose = partial(snapshots.dated_hypervisor_candidates, options=options)
+        dumped, logged = side_by_side(
+            partial(_from_backups, own, VM, quarantine, options, propose),
+            partial(audit_candidates, readable, VM, options),
+        )
+        return stitched_trace(dumped, logged, cutover, site, options)
+
+    trace = MachineTrace({VM: quarantine.screen(logs, "vm_machine_payloads", build)}, options)
+    output.write(trace)
+    return trace
+
+
 def open_logs(spark: SparkSession, source: str, sites: Sites) -> dict[str, list[DataFrame]]:
     """Per instance type, the decoded logs that `extract` needs. Fails if one is missing."""
     logs = {}
@@ -88,7 +128,7 @@ def extract(
     """Compute the trace of each site, setting unreadable payloads aside."""
 
     def build(instance_type: str, *readable: DataFrame) -> DataFrame:
-        return materialize(audit_machine_trace(readable, instance_type, options))
+        return audit_machine_trace(readable, instance_type, options)
 
     kinds = sorted(set(sites.values()))
     steps = (
@@ -96,3 +136,18 @@ def extract(
         for kind in kinds
     )
     return MachineTrace(dict(zip(kinds, side_by_side(*steps), strict=True)), options)
+
+
+def _from_backups(
+    files: DataFrame,
+    instance_type: str,
+    quarantine: Quarantine,
+    options: TraceOptions,
+    build: Callable[[Backups], DataFrame],
+) -> DataFrame:
+    """What `build` makes of the unpacked dumps, while those that are of no use are reported."""
+    tables = snapshots.tables_needed(instance_type, options)
+    backups = unpack(named_like(files, options.backup_pattern), tables)
+    skipped = snapshots.skipped_dumps(backups, instance_type, options)
+    report = partial(quarantine.set_aside, skipped, "skipped_dumps")
+    return side_by_side(partial(build, backups), report)[0]

@@ -8,7 +8,7 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tracekiln.formats import CSV, FORMATS
-from tracekiln.options import INSTANCE_TYPES, Sites, require_choice
+from tracekiln.options import Sites, require_choice, require_sites
 from tracekiln.sinks.files import write_records
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sinks.records import Records
@@ -16,6 +16,9 @@ from tracekiln.sources.tables import literal_table
 from tracekiln.storage.files import Location, join
 from tracekiln.storage.workspace import scratch_folder
 
+# Kept with a release: the events that reached an instance, and those of them that never finished.
+EXTRACTION_COUNTS = ("matched", "skipped")
+
 
 class Trace(Protocol):
     """A computed instance or machine trace."""
@@ -24,6 +27,8 @@ class Trace(Protocol):
 
     def records(self, file_format: str) -> Records: ...
 
+    def extraction_counts(self, site: str) -> dict[str, int | None]: ...
+
 
 @dataclass(frozen=True)
 class Output:
@@ -71,8 +76,4 @@ class Output:
 
 def site_folders(spark: SparkSession, sites: Sites) -> DataFrame:
     """The names of `sites` as a table, once their instance types are checked."""
-    if not sites:
-        raise ValueError("name at least one site")
-    for instance_type in sites.values():
-        require_choice(instance_type, INSTANCE_TYPES, "instance type")
-    return literal_table(spark, ["site"], [(site,) for site in sites])
+    return literal_table(spark, ["site"], [(site,) for site in require_sites(sites)])

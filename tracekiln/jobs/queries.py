@@ -3,78 +3,72 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracekiln.cloud import BAREMETAL_SITES, IN_HOUSE, SITES, VM_SITES, Cloud
+from tracekiln.cloud import Cloud
 from tracekiln.formats import CSV, JSONL
 from tracekiln.functions.masking import Masker
-from tracekiln.jobs import instance_trace, loads, machine_trace, release
+from tracekiln.jobs import handout, instance_trace, loads, machine_trace, release
 from tracekiln.jobs.output import Output
-from tracekiln.options import BAREMETAL, VM, Sites, TraceOptions
+from tracekiln.operators.joins import union_all
+from tracekiln.options import BAREMETAL, VM, TraceOptions
 from tracekiln.plans import hypervisors, instances
+from tracekiln.profile import current_profile
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sinks.tables import write_table
 from tracekiln.sources import audit
 from tracekiln.sources.api import read_api_responses
-from tracekiln.sources.backups import files_in_table
-from tracekiln.sources.cells import read_cell_extract
+from tracekiln.sources.backups import files_in_table, files_with_archive
 from tracekiln.storage.workspace import scratch_folder
 
-PERIOD = {"start": "2024-02-01T00:00:00", "end": "2024-04-30T23:59:59"}
-RELEASE_DATE = date(2024, 7, 1)
-
 
 def instance_trace_vm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anonymised trace of finished events of virtual machines, from the audit logs."""
-    return _instances(spark, data_dir, VM_SITES).rows.drop("site")
+    return _instances(Cloud(spark, data_dir), VM).rows.drop("site")
 
 
 def instance_trace_baremetal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instance trace of each bare-metal site, where the physical host is the node."""
-    return _instances(spark, data_dir, BAREMETAL_SITES).rows
+    return _instances(Cloud(spark, data_dir), BAREMETAL).rows
 
 
 def instance_trace_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The virtual-machine trace of the actions requested from February to April 2024."""
-    options = replace(IN_HOUSE, **PERIOD)
-    return _instances(spark, data_dir, VM_SITES, options=options).rows.drop("site")
+    """The virtual-machine trace of the actions requested within the profile's period."""
+    return _instances(Cloud(spark, data_dir, options=_for_period()), VM).rows.drop("site")
 
 
 def instance_trace_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instance traces of all sites as published CSV records."""
-    return _instances(spark, data_dir, SITES, CSV).records(CSV).lines("site")
+    return _instances(Cloud(spark, data_dir), None, CSV).records(CSV).lines("site")
 
 
 def instance_trace_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instance traces of all sites as published JSON lines."""
-    return _instances(spark, data_dir, SITES, JSONL).records(JSONL).lines("site")
+    return _instances(Cloud(spark, data_dir), None, JSONL).records(JSONL).lines("site")
 
 
 def instance_trace_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One instance trace from the live tables of all cells."""
-    tables = read_cell_extract(spark, data_dir)
-    return instance_trace.publish_from_cells(tables, Output.in_scratch(spark), IN_HOUSE).rows
+    return _from_cells(Cloud(spark, data_dir))
 
 
 def instance_trace_cells_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live-table trace of February to April 2024, under the unsalted mask of old releases."""
-    options = TraceOptions(masker=Masker("sha1-raw"), **PERIOD)
-    tables = read_cell_extract(spark, data_dir)
-    return instance_trace.publish_from_cells(tables, Output.in_scratch(spark), options).rows
+    """The live-table trace of the profile's period, under the unsalted mask of old releases."""
+    options = replace(_for_period(), masker=Masker("sha1-raw"))
+    return _from_cells(Cloud(spark, data_dir, options=options))
 
 
 def instance_trace_random_salt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live-table trace under a fresh secret salt, which links to no other release."""
-    tables = read_cell_extract(spark, data_dir)
-    return instance_trace.publish_from_cells(tables, Output.in_scratch(spark), TraceOptions()).rows
+    options = replace(current_profile().options, masker=Masker())
+    return _from_cells(Cloud(spark, data_dir, options=options))
 
 
 def instance_trace_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instance trace from saved API responses."""
-    output = Output.in_scratch(spark)
-    return instance_trace.publish_from_api(spark, data_dir, output, IN_HOUSE).rows
+    output, options = Output.in_scratch(spark), current_profile().options
+    return instance_trace.publish_from_api(spark, data_dir, output, options).rows
 
 
 def instance_trace_merged_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,22 +84,22 @@ def instance_trace_merged_sources(spark: SparkSession, data_dir: str) -> DataFra
 
 def machine_trace_vm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anonymised life cycle of every hypervisor, from the audit logs."""
-    return _machines(spark, data_dir, VM_SITES).rows[VM].drop("site")
+    return _machines(Cloud(spark, data_dir), VM).rows[VM].drop("site")
 
 
 def machine_trace_baremetal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anonymised life cycle of every bare-metal node, from the audit logs."""
-    return _machines(spark, data_dir, BAREMETAL_SITES).rows[BAREMETAL]
+    return _machines(Cloud(spark, data_dir), BAREMETAL).rows[BAREMETAL]
 
 
 def machine_trace_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine traces of all sites as published CSV records."""
-    return _machines(spark, data_dir, SITES, CSV).records(CSV).lines("site")
+    return _machines(Cloud(spark, data_dir), None, CSV).records(CSV).lines("site")
 
 
 def machine_trace_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine traces of all sites as published JSON lines."""
-    return _machines(spark, data_dir, SITES, JSONL).records(JSONL).lines("site")
+    return _machines(Cloud(spark, data_dir), None, JSONL).records(JSONL).lines("site")
 
 
 def machine_trace_vm_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +112,32 @@ def machine_trace_baremetal_dumps(spark: SparkSession, data_dir: str) -> DataFra
     return _machines_from_backups(spark, data_dir, BAREMETAL)
 
 
+def machine_trace_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hypervisors' whole history: from SQL dumps until the audit log starts, then from that."""
+    cloud, files = Cloud(spark, data_dir), files_with_archive(spark, data_dir)
+    sources = (files, cloud.table("backup_folders"), data_dir)
+    traces = (
+        machine_trace.publish_stitched(site, *sources, Output.in_scratch(spark), cloud.options)
+        for site in cloud.sites_of(VM)
+    )
+    return union_all(trace.rows[VM] for trace in traces).drop("site")
+
+
+def release_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand out both traces of all sites as named CSV files, verify them, and give the manifest."""
+    cloud, output = Cloud(spark, data_dir), Output.in_scratch(spark)
+    run_date = current_profile().date("release").date()
+    entries = handout.publish_handout(spark, data_dir, cloud.sites, output, run_date, cloud.options)
+    handout.verify_handout(spark, output.folder, run_date)
+    return entries
+
+
 def publish_site_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release both traces of all sites, and describe what the published files hold."""
-    output = Output.in_scratch(spark)
-    release.publish_release(spark, data_dir, SITES, output, RELEASE_DATE, IN_HOUSE)
-    return release.describe_release(spark, output.folder, RELEASE_DATE)
+    cloud, output = Cloud(spark, data_dir), Output.in_scratch(spark)
+    run_date = current_profile().date("release").date()
+    release.publish_release(spark, data_dir, cloud.sites, output, run_date, cloud.options)
+    return release.describe_release(spark, output.folder, run_date)
 
 
 def audit_events_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,25 +164,35 @@ def host_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(history, scratch_folder(spark, "tables"), "host_capacity_history")
 
 
+def _for_period() -> TraceOptions:
+    profile = current_profile()
+    start, end = profile.date("period_start"), profile.date("period_end")
+    return replace(profile.options, start=start, end=end)
+
+
 def _instances(
-    spark: SparkSession,
-    data_dir: str,
-    sites: Sites,
-    file_format: str = CSV,
-    options: TraceOptions = IN_HOUSE,
+    cloud: Cloud, instance_type: str | None, file_format: str = CSV
 ) -> instance_trace.InstanceTrace:
+    spark, sites = cloud.spark, cloud.sites_of(instance_type)
     output = Output.in_scratch(spark, file_format)
-    return instance_trace.publish_from_audit(spark, data_dir, sites, output, options)
+    return instance_trace.publish_from_audit(spark, cloud.folder, sites, output, cloud.options)
+
+
+def _from_cells(cloud: Cloud) -> DataFrame:
+    output = Output.in_scratch(cloud.spark)
+    return instance_trace.publish_from_cells(cloud.cell_tables(), output, cloud.options).rows
 
 
 def _machines(
-    spark: SparkSession, data_dir: str, sites: Sites, file_format: str = CSV
+    cloud: Cloud, instance_type: str | None, file_format: str = CSV
 ) -> machine_trace.MachineTrace:
+    spark, sites = cloud.spark, cloud.sites_of(instance_type)
     output = Output.in_scratch(spark, file_format)
-    return machine_trace.publish_from_audit(spark, data_dir, sites, output, IN_HOUSE)
+    return machine_trace.publish_from_audit(spark, cloud.folder, sites, output, cloud.options)
 
 
 def _machines_from_backups(spark: SparkSession, data_dir: str, instance_type: str) -> DataFrame:
     files, output = files_in_table(spark, data_dir), Output.in_scratch(spark)
-    trace = machine_trace.publish_from_backups(files, instance_type, output, IN_HOUSE)
+    options = current_profile().options
+    trace = machine_trace.publish_from_backups(files, instance_type, output, options)
     return trace.rows[instance_type]

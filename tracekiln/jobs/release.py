@@ -1,10 +1,11 @@
 """The release run: both traces of every site, under one salt, in dated folders.
 
-    <base>/site=<site>/run_date=<date>/trace_type=<instance or machine>/part-*
+    <base>/site=<site>/run_date=<date>/trace_type=<instance or machine>/part-*.csv
     <base>/_run_log/site=<site>/run_date=<date>/trace_type=<...>/part-*.json
 
 Each trace folder is written out of sight and then swapped in whole, and the run log follows it. A
-run that stops leaves no half-written trace, and running it again completes the release.
+run that stops leaves no half-written trace, and running it again completes the release. The
+log holds each trace's number of rows and, for instances, the events matched and skipped.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 from tracekiln.formats import CSV, INSTANCE, MACHINE, TRACE_TYPES
 from tracekiln.functions.columns import first_filled, or_zero
 from tracekiln.jobs import instance_trace, machine_trace
-from tracekiln.jobs.output import Output, Trace, site_folders
-from tracekiln.options import Sites, TraceOptions, require_choice
+from tracekiln.jobs.output import EXTRACTION_COUNTS, Output, Trace
+from tracekiln.options import Sites, TraceOptions, require_choice, require_sites
 from tracekiln.sinks.files import write_records
 from tracekiln.sources.published import read_instance_traces, read_machine_traces
+from tracekiln.sources.tables import literal_table
 from tracekiln.storage.files import join
-from tracekiln.storage.workspace import side_by_side
+from tracekiln.storage.workspace import side_by_side, temporary_workspace
 
 RUN_LOG = "_run_log"
 # Both jobs offer `open_logs` and `extract`.
@@ -42,32 +44,48 @@ def publish_release(
     trace_types: Collection[str] = TRACE_TYPES,
 ) -> None:
     """Publish the traces of `sites` as CSV. Other sites, dates and traces stay as they are."""
+    with temporary_workspace(spark):
+        built = build_traces(spark, source, sites, output, run_date, options, trace_types)
+        side_by_side(*(partial(_publish, trace, sites, output, run_date) for trace in built))
+
+
+def build_traces(
+    spark: SparkSession,
+    source: str,
+    sites: Sites,
+    output: Output,
+    run_date: date,
+    options: TraceOptions,
+    trace_types: Collection[str] = TRACE_TYPES,
+) -> list[Trace]:
+    """Check a release's arguments, find all its input and build its traces, but publish nothing."""
     require_choice(output.file_format, [CSV], "release format")
     jobs = {kind: _JOBS[require_choice(kind, TRACE_TYPES, "trace type")] for kind in trace_types}
-    folders, quarantine = site_folders(spark, sites), output.quarantine(spark)
-    run_name = "_".join([run_date.isoformat(), *sorted(sites)])
+    require_sites(sites)
+    quarantine, run_name = output.quarantine(spark), "_".join([str(run_date), *sorted(sites)])
     quarantine = replace(quarantine, folder=join(quarantine.folder, run_name))
-
-    # Every input is found and every trace built before the first file is published.
     logs = {kind: job.open_logs(spark, source, sites) for kind, job in jobs.items()}
-    built = side_by_side(
+    return side_by_side(
         *(partial(jobs[kind].extract, logs[kind], sites, quarantine, options) for kind in jobs)
     )
-    side_by_side(*(partial(_publish, trace, folders, output, run_date) for trace in built))
+
+
+def read_release(spark: SparkSession, base: str, run_date: date) -> tuple[DataFrame, DataFrame]:
+    """The instance and machine records of that date, with `site`, `run_date` and `trace_type`."""
+    dated = f"site=*/run_date={run_date.isoformat()}/trace_type="
+    instances = read_instance_traces(spark, base, dated + INSTANCE)
+    return instances, read_machine_traces(spark, base, dated + MACHINE)
 
 
 def describe_release(spark: SparkSession, base: str, run_date: date) -> DataFrame:
     """What the files of both traces of that date hold, per site, trace and event."""
-    dated = f"site=*/run_date={run_date.isoformat()}/trace_type="
     shared = ("site", "trace_type", "event", "run_date", "host")
-    instances = read_instance_traces(spark, base, dated + INSTANCE)
-    machines = read_machine_traces(spark, base, dated + MACHINE)
+    instances, machines = read_release(spark, base, run_date)
     events = instances.select(*shared, F.col("finish_time").alias("event_time")).unionByName(
         machines.select(*shared, "event_time")
     )
     event = F.coalesce("event", F.lit("None")).alias("event")
-    site, day = F.col("site").cast("string"), F.col("run_date").cast("date")
-    return events.groupBy(site, "trace_type", event, day).agg(
+    return events.groupBy("site", "trace_type", event, F.col("run_date").cast("date")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(first_filled("host")).alias("hosts"),
         F.min("event_time").alias("first_time"),
@@ -75,15 +93,20 @@ def describe_release(spark: SparkSession, base: str, run_date: date) -> DataFram
     )
 
 
-def _publish(trace: Trace, sites: DataFrame, output: Output, run_date: date) -> None:
+def _publish(trace: Trace, sites: Sites, output: Output, run_date: date) -> None:
     labels = {"run_date": F.lit(run_date.isoformat()), "trace_type": F.lit(trace.trace_type)}
-    folders, records = sites.withColumns(labels), trace.records(CSV)
+    records = trace.records(CSV)
+    counts = [(site, *trace.extraction_counts(site).values()) for site in sites]
+    counted = literal_table(records.rows.sparkSession, ["site", *EXTRACTION_COUNTS], counts)
+    folders = counted.select("site").withColumns(labels)
     labelled = replace(records, rows=records.rows.withColumns(labels))
     write_records(labelled, output.folder, folders, keep_others=True, gzip=output.gzip)
 
-    entries = folders.join(records.rows.groupBy("site").count(), "site", "left").select(
-        *folders.columns,
+    entries = counted.join(records.rows.groupBy("site").count(), "site", "left").select(
+        "site",
+        *(label.alias(name) for name, label in labels.items()),
         or_zero("count").alias("row_count"),
+        *(F.col(name).cast("long") for name in EXTRACTION_COUNTS),
         F.current_timestamp().alias("published_at"),
     )
     writer = entries.write.partitionBy(*folders.columns).option("partitionOverwriteMode", "dynamic")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +12,21 @@ from tracekiln.models import demand, launch_failure, lifetime, workloads
 from tracekiln.models.features import with_lifetimes
 from tracekiln.models.launch_failure import LaunchFailureModel
 from tracekiln.models.lifetime import LifetimeModel
+from tracekiln.profile import current_profile
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.workspace import materialize, scratch_folder
 
 LOG = logging.getLogger(__name__)
 
-TRAINING_END = datetime(2024, 5, 1)
-DEMAND_HISTORY_START = datetime(2024, 1, 1)
-FORECAST_START = datetime(2024, 6, 3)
 FORECAST_HOURS = 4 * 7 * 24
 
 
 def launch_failure_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The predicted chance of failure of each launch since May 2024, beside what happened."""
-    instances, cut = read_table(spark, data_dir, "cell_instances"), timestamp_literal(TRAINING_END)
+    """The predicted chance of failure of each launch after training, beside what happened."""
+    instances = read_table(spark, data_dir, "cell_instances")
+    cut = timestamp_literal(current_profile().date("training_end"))
     training = instances.where(F.col("created_at") < cut)
     model = LaunchFailureModel.train(training, model_dir or scratch_folder(spark, "models"))
     later = launch_failure.with_failed(instances.where(F.col("created_at") >= cut))
@@ -40,8 +38,9 @@ def launch_failure_model(
 def instance_lifetime_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The predicted and the true lifetime of each ended instance launched since May 2024."""
-    instances, cut = read_table(spark, data_dir, "cell_instances"), timestamp_literal(TRAINING_END)
+    """The predicted and the true lifetime of each ended instance launched after training."""
+    instances = read_table(spark, data_dir, "cell_instances")
+    cut = timestamp_literal(current_profile().date("training_end"))
     training = instances.where(F.col("deleted_at") < cut)
     model = LifetimeModel.train(training, model_dir or scratch_folder(spark, "models"))
     later = with_lifetimes(instances.where(F.col("launched_at") >= cut))
@@ -56,10 +55,9 @@ def project_workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def launch_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly launch requests forecast for four weeks from 3 June 2024, beside the true counts."""
+    """Hourly launch requests forecast for four weeks, beside the true counts."""
     instances = read_table(spark, data_dir, "cell_instances")
-    forecast = materialize(
-        demand.forecast_launches(instances, DEMAND_HISTORY_START, FORECAST_START, FORECAST_HOURS)
-    )
+    since, start = map(current_profile().date, ("history_start", "forecast_start"))
+    forecast = materialize(demand.forecast_launches(instances, since, start, FORECAST_HOURS))
     LOG.info("launch forecast: %s", demand.quality(forecast))
     return forecast.drop("baseline")

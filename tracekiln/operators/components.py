@@ -4,7 +4,7 @@ The method is from Bögeholz, Brand and Todor, "In-database connected component
 2020). In each pass every node merges into the member of its neighbourhood with the least hash.
 A new hash per pass shrinks any graph by a constant factor in expectation, so the number of passes
 is logarithmic even for one long chain, and each pass is cheaper than the one before. The first pass
-goes by the nodes' own order, which settles at once all groups that are linked to their least member.
+goes by the nodes' own order, which at once settles every star around a least member.
 """
 
 from __future__ import annotations

@@ -178,7 +178,7 @@ class OrderedGroups:
         return replace(self, sliced=shifted.select(*self.sliced.columns, "_other.*"))
 
     def _with_both(self, own: dict[str, Column], handed: dict[str, Column]) -> DataFrame:
-        """The rows with the windows over their `own` slice, and those over the slices' summaries."""
+        """The rows with the windows over their `own` slice, and those over the summaries."""
         slices = self.sliced.where(present(_SLICE)).groupBy(_SLICE)
         carries = slices.agg(*(column.alias(name) for name, column in handed.items()))
         return self.sliced.withColumns(own).join(F.broadcast(carries), _SLICE, "left")

@@ -48,7 +48,7 @@ class TraceOptions:
         cells: the cell databases to read; None takes every cell of a live-table extract.
         rack_pattern, rack_group: a Java regex, and its group that is a hypervisor's rack.
         property_names: the bare-metal properties to publish, in order.
-        rack_property: the bare-metal property to replace by a number; blank for none.
+        rack_property: the one of them to replace by a number; blank for none.
         backup_pattern: a Java regex that the name of a backup file starts with.
         all_changes: make fuller machine traces from audit logs than those published so far. They
             hold every service switch, show a hypervisor's first capacities on its CREATE, and show
@@ -75,6 +75,9 @@ class TraceOptions:
             raise ValueError(f"start {self.start} is after end {self.end}")
         if not self.property_names:
             raise ValueError("property_names must name at least one property")
+        if self.rack_property and self.rack_property.strip():
+            # A misspelt name would leave the racks' real names in the trace.
+            require_choice(self.rack_property, self.property_names, "rack property")
 
     def fingerprint(self, sites: Sites | None = None) -> str:
         """Text by which a stored trace recognises the options and sites it was built with."""
@@ -101,8 +104,15 @@ def require_choice(value: str, choices: Collection[str], what: str) -> str:
     return value
 
 
+def require_sites(sites: Sites) -> Sites:
+    """`sites`, if there is at least one and all have a known instance type."""
+    if not sites:
+        raise ValueError("name at least one site")
+    for instance_type in sites.values():
+        require_choice(instance_type, INSTANCE_TYPES, "instance type")
+    return sites
+
+
 def sites_of_type(sites: Sites, instance_type: str) -> list[str]:
     """The names of the sites that run `instance_type`."""
-    for kind in sites.values():
-        require_choice(kind, INSTANCE_TYPES, "instance type")
-    return [site for site, kind in sites.items() if kind == instance_type]
+    return [site for site, kind in require_sites(sites).items() if kind == instance_type]

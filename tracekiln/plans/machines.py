@@ -54,17 +54,18 @@ def compute_services_only(services: DataFrame) -> DataFrame:
 
 def life_cycles(candidates: DataFrame, scope: str, rack: str | None) -> DataFrame:
     """The valid events, unmasked, with a column per property and the `rack_number` in the scope."""
-    events = refine_events(candidates, ["host", scope]).select(scope, *EVENT_KEY, "properties.*")
+    kept = (name for name in candidates.columns if name != "properties")
+    events = refine_events(candidates, ["host", scope]).select(*kept, "properties.*")
     return with_ordinals(events, [scope], rack, "rack_number", "event_time") if rack else events
 
 
 def machine_trace(
-    candidates: DataFrame, scope: str, layout: MachineLayout, options: TraceOptions
+    candidates: DataFrame, scope: str, layout: MachineLayout, options: TraceOptions, *kept: str
 ) -> DataFrame:
     """The life cycles with hosts masked, racks replaced by their numbers, and seconds added.
 
     A time before the epoch has -1 seconds. Bare-metal properties are text, so there the rack's
-    number is too, and an empty rack stays empty.
+    number is too, and an empty rack stays empty. The `kept` columns of the candidates come last.
     """
     events = life_cycles(candidates, scope, layout.rack)
     if layout.rack:
@@ -81,4 +82,5 @@ def machine_trace(
         "event",
         F.when(seconds < 0, -1.0).otherwise(seconds).alias("event_time_sec"),
         *layout.columns,
+        *kept,
     )

@@ -6,31 +6,30 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracekiln.cloud import IN_HOUSE, SITES, Cloud
-from tracekiln.formats import machine_layout
+from tracekiln.cloud import Cloud
+from tracekiln.formats import MachineLayout, machine_layout
 from tracekiln.operators.lifecycle import rejected_events
-from tracekiln.options import BAREMETAL, VM
+from tracekiln.options import BAREMETAL, VM, TraceOptions
 from tracekiln.plans import baremetal, hypervisors, instances, inventory, snapshots
 from tracekiln.plans.machines import EVENT_KEY
+from tracekiln.profile import current_profile
 from tracekiln.sources import audit
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.workspace import materialize
 
-_NODE_LAYOUT = machine_layout(BAREMETAL, IN_HOUSE)
-_ALL_CHANGES = replace(IN_HOUSE, all_changes=True)
-
 
 def instance_trace_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """An instance trace that sees late finishes, and each instance as it was at the time."""
-    logs = Cloud(spark, data_dir).logs(instances.POINT_IN_TIME_LOGS, VM)
-    return instances.point_in_time_trace(*logs, SITES, IN_HOUSE).drop("site")
+    cloud = Cloud(spark, data_dir)
+    logs = cloud.logs(instances.POINT_IN_TIME_LOGS, VM)
+    return instances.point_in_time_trace(*logs, cloud.sites, cloud.options).drop("site")
 
 
 def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, how many events an extraction reads, matches, emits and skips."""
-    logs = Cloud(spark, data_dir).logs(instances.TRACE_LOGS)
-    matched = instances.match_events(*logs, SITES, IN_HOUSE)
-    return instances.count_events(instances.trace_columns(matched, IN_HOUSE, "site"))
+    cloud = Cloud(spark, data_dir)
+    matched = instances.match_events(*cloud.logs(instances.TRACE_LOGS), cloud.sites, cloud.options)
+    return instances.count_events(instances.trace_columns(matched, cloud.options, "site"))
 
 
 def cell_instance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +62,13 @@ def machine_lifecycle_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_trace_vm_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hypervisor trace with every service switch, and the capacities at creation."""
-    return Cloud(spark, data_dir, options=_ALL_CHANGES).machine_trace(VM).drop("site")
+    return Cloud(spark, data_dir, options=_all_changes()).machine_trace(VM).drop("site")
 
 
 def baremetal_node_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capabilities of each bare-metal node as one record."""
     logs = Cloud(spark, data_dir).logs(baremetal.LOGS, BAREMETAL)
-    return baremetal.node_properties(*logs, _NODE_LAYOUT)
+    return baremetal.node_properties(*logs, _node_layout())
 
 
 def baremetal_machine_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def baremetal_machine_candidates(spark: SparkSession, data_dir: str) -> DataFram
 
 def machine_trace_baremetal_full_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bare-metal machine trace whose ENABLE and DISABLE events show all properties."""
-    return Cloud(spark, data_dir, options=_ALL_CHANGES).machine_trace(BAREMETAL)
+    return Cloud(spark, data_dir, options=_all_changes()).machine_trace(BAREMETAL)
 
 
 def baremetal_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,30 +92,42 @@ def baremetal_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_hypervisor_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hypervisors and their service state as each SQL dump recorded them."""
-    return snapshots.hypervisor_snapshots(Cloud(spark, data_dir).backups(VM), IN_HOUSE)
+    return snapshots.hypervisor_snapshots(Cloud(spark, data_dir).backups(VM), _options())
 
 
 def dump_baremetal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bare-metal nodes and their properties as each SQL dump recorded them."""
-    return snapshots.baremetal_snapshots(Cloud(spark, data_dir).backups(BAREMETAL), _NODE_LAYOUT)
+    return snapshots.baremetal_snapshots(Cloud(spark, data_dir).backups(BAREMETAL), _node_layout())
 
 
 def dump_vanished_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hypervisors that one SQL dump holds and the next no longer does."""
     backups = Cloud(spark, data_dir).backups(VM)
-    hosts = snapshots.hypervisor_snapshots(backups, IN_HOUSE)
+    hosts = snapshots.hypervisor_snapshots(backups, _options())
     hosts = materialize(hosts.select("backup_dir", "snapshot_seq", "host"))
-    return snapshots.vanished_hosts(backups, hosts, IN_HOUSE)
+    return snapshots.vanished_hosts(backups, hosts, _options())
 
 
 def dump_hypervisor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate events that the dumps imply for hypervisors, inferred deletions included."""
-    candidates = snapshots.hypervisor_candidates(Cloud(spark, data_dir).backups(VM), IN_HOUSE)
+    candidates = snapshots.hypervisor_candidates(Cloud(spark, data_dir).backups(VM), _options())
     return candidates.select("backup_dir", *EVENT_KEY, "properties.*")
 
 
 def dump_baremetal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate events that the dumps imply for bare-metal nodes."""
     backups = Cloud(spark, data_dir).backups(BAREMETAL)
-    candidates = snapshots.baremetal_candidates(backups, _NODE_LAYOUT)
+    candidates = snapshots.baremetal_candidates(backups, _node_layout())
     return candidates.select("backup_dir", *EVENT_KEY, "properties.*")
+
+
+def _options() -> TraceOptions:
+    return current_profile().options
+
+
+def _all_changes() -> TraceOptions:
+    return replace(_options(), all_changes=True)
+
+
+def _node_layout() -> MachineLayout:
+    return machine_layout(BAREMETAL, _options())

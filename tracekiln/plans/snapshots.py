@@ -115,9 +115,15 @@ def vanished_hosts(backups: Backups, snapshots: DataFrame, options: TraceOptions
 
 def hypervisor_candidates(backups: Backups, options: TraceOptions) -> DataFrame:
     """The events that the dumps imply, each as the earliest dump that holds it shows it."""
+    return dated_hypervisor_candidates(backups, options).drop("snapshot_time")
+
+
+def dated_hypervisor_candidates(backups: Backups, options: TraceOptions) -> DataFrame:
+    """The `hypervisor_candidates`, each with the `snapshot_time` of the dump that shows it."""
     snapshots = materialize(hypervisor_snapshots(backups, options))
+    times = (F.col("event_time").alias(name) for name in ("deleted_at", "snapshot_time"))
     vanished = vanished_hosts(backups, snapshots, options).select(
-        "backup_dir", "snapshot_seq", "host", F.col("event_time").alias("deleted_at")
+        "backup_dir", "snapshot_seq", "host", *times
     )
     precedence = F.struct(
         (-F.col("snapshot_seq")).alias("age"),
@@ -125,7 +131,7 @@ def hypervisor_candidates(backups: Backups, options: TraceOptions) -> DataFrame:
         "node_row",
     ).alias("precedence")
     states = snapshots.unionByName(vanished, allowMissingColumns=True)
-    proposed = propose_for_hypervisors(states, "backup_dir", precedence)
+    proposed = propose_for_hypervisors(states, "backup_dir", "snapshot_time", precedence)
     return keep_last(proposed, [*EVENT_KEY, "backup_dir"], "precedence").drop("precedence")
 
 

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracekiln.cloud import IN_HOUSE, Cloud
+from tracekiln.cloud import Cloud
 from tracekiln.functions.masking import Masker
 from tracekiln.functions.times import timestamp_literal
 from tracekiln.operators.joins import union_all
-from tracekiln.options import INSTANCE_TYPES, VM
+from tracekiln.options import VM
 from tracekiln.plans import hypervisors, inventory, snapshots
 from tracekiln.plans.fleet import audit_machine_trace
 from tracekiln.plans.machines import life_cycles
+from tracekiln.profile import current_profile
 from tracekiln.quality import backups, drift, live, logs, releases
 from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sources.audit import AuditFolder
@@ -22,7 +21,6 @@ from tracekiln.sources.cells import read_cell_extract
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.workspace import materialize_all
 
-PREVIOUS_RELEASE = datetime(2024, 3, 1)
 # The cell that the audit logs cover.
 AUDITED_CELL = "nova"
 
@@ -63,12 +61,13 @@ def instance_event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def machine_trace_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the present hypervisor trace adds, withdraws and rewrites since 1 March 2024."""
-    present_logs = materialize_all(Cloud(spark, data_dir).logs(hypervisors.LOGS, VM))
-    known_then = F.col("audit_changed_at") < timestamp_literal(PREVIOUS_RELEASE)
+    """What the present hypervisor trace adds, withdraws and rewrites since the last release."""
+    cloud, released = Cloud(spark, data_dir), current_profile().date("previous_release")
+    present_logs = materialize_all(cloud.logs(hypervisors.LOGS, VM))
+    known_then = F.col("audit_changed_at") < timestamp_literal(released)
     return releases.release_diff(
-        audit_machine_trace([log.where(known_then) for log in present_logs], VM, IN_HOUSE),
-        audit_machine_trace(present_logs, VM, IN_HOUSE),
+        audit_machine_trace([log.where(known_then) for log in present_logs], VM, cloud.options),
+        audit_machine_trace(present_logs, VM, cloud.options),
     )
 
 
@@ -85,7 +84,7 @@ def release_reidentification_risk(spark: SparkSession, data_dir: str) -> DataFra
 
 def legacy_mask_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """A private table that links identifiers across releases made with the three mask methods."""
-    maskers = {"sha1_mask": Masker("sha1-raw"), "sha2_mask": IN_HOUSE.masker}
+    maskers = {"sha1_mask": Masker("sha1-raw"), "sha2_mask": current_profile().options.masker}
     return releases.mask_crosswalk(read_table(spark, data_dir, "cell_instances"), maskers)
 
 
@@ -94,5 +93,5 @@ def rack_number_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     cloud = Cloud(spark, data_dir)
     return union_all(
         releases.rack_crosswalk(life_cycles(cloud.machine_candidates(kind), "site", "rack"))
-        for kind in INSTANCE_TYPES
+        for kind in sorted(set(cloud.sites_of().values()))
     )

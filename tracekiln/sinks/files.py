@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracekiln.formats import CSV, JSONL
 from tracekiln.sinks.records import Records
+from tracekiln.storage.files import Location, join
 
 _CSV_LINE_END = "\r\n"
 # The low bits of monotonically_increasing_id count the rows of a task.
 _ROW_IN_TASK = (1 << 33) - 1
+# The characters that Spark percent-encodes in the name of a subfolder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def write_records(
@@ -30,7 +37,8 @@ def write_records(
         gzip: compress each file.
 
     Spark's CSV writer would turn a line feed inside a cell into CRLF, so the files are written as
-    text. A file starts with a subfolder or with a task, and the header is put in both places.
+    text, and are then named `*.csv` or `*.jsonl`. A file starts with a subfolder or with a task,
+    and the header is put in both places.
     """
     if folders is None:
         folders = records.rows.sparkSession.range(1, numPartitions=1).select()
@@ -54,3 +62,22 @@ def write_records(
         .mode("overwrite")
         .text(path, lineSep=line_end, compression="gzip" if gzip else "none")
     )
+    _name_by_format(folders, path, CSV if records.header else JSONL)
+
+
+def _name_by_format(folders: DataFrame, path: str, file_format: str) -> None:
+    """Give the part files that were just written the ending of their format."""
+    spark = folders.sparkSession
+
+    def escaped(name: str) -> str:
+        return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", name)
+
+    def rename(folder: str, name: str) -> None:
+        named = join(folder, name.replace(".txt", f".{file_format}"))
+        Location(spark, join(folder, name)).move_to(Location(spark, named))
+
+    with ThreadPoolExecutor() as pool:
+        for row in folders.collect():
+            folder = join(path, *(f"{key}={escaped(row[key])}" for key in folders.columns))
+            parts = [name for name in Location(spark, folder).names() if name.startswith("part-")]
+            list(pool.map(rename, [folder] * len(parts), parts))

@@ -11,7 +11,7 @@ import json
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -30,7 +30,7 @@ from tracekiln.formats import (
     SIZE,
     TIME_COLUMNS,
 )
-from tracekiln.functions.literals import DOUBLE_QUOTED, SINGLE_QUOTED, python_value
+from tracekiln.functions.literals import DOUBLE_QUOTED, SINGLE_QUOTED, csv_cell, python_value
 from tracekiln.functions.times import naive_timestamp
 from tracekiln.operators.joins import union_all
 from tracekiln.storage.files import Location, join
@@ -85,6 +85,16 @@ def read_machine_traces(spark: SparkSession, path: str, within: str = "") -> Dat
     return union_all(traces, fill_missing=True)
 
 
+def read_csv_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The text of each record as `line`, in its published spelling. Header lines are left out."""
+    schema = _ddl(dict.fromkeys([*header, "_malformed"], "string"))
+    reader = spark.read.options(escape='"', lineSep="\r\n", multiLine=True)
+    cells = reader.csv(path, schema, columnNameOfCorruptRecord="_malformed")
+    line = F.concat_ws(",", *(csv_cell(F.coalesce(name, F.lit(""))) for name in header))
+    lines = cells.select(F.coalesce("_malformed", line).alias("line"))
+    return lines.where(F.col("line") != ",".join(header))
+
+
 def _read_files(
     spark: SparkSession,
     path: str,
@@ -93,6 +103,8 @@ def _read_files(
     json_types: Mapping[str, str],
 ) -> Iterator[tuple[_Dialect, DataFrame, list[str]]]:
     """For each dialect of the files: its records, and which of their columns folders name."""
+    # Declared as text, so that a site named 007 does not become the number 7.
+    folder_types = dict.fromkeys(re.findall(r"(\w+)=", within), "string")
     for dialect, paths in _paths_by_dialect(spark, join(path, within)).items():
         reader = spark.read.option("mode", "FAILFAST")
         if Location(spark, path).is_folder():
@@ -100,10 +112,11 @@ def _read_files(
         types = dict.fromkeys(dialect.names, "string")
         if dialect.file_format == JSONL:
             types |= json_types
-            records = reader.json(paths, _ddl(types))
+            records = reader.json(paths, _ddl(types | folder_types))
         elif set(dialect.names) in headers:
             reader = reader.options(escape='"', lineSep=dialect.line_end, multiLine=True)
-            records = reader.csv(paths, _ddl(types), header=True, enforceSchema=False)
+            schema = _ddl(types | folder_types)
+            records = reader.csv(paths, schema, header=True, enforceSchema=False)
         else:
             raise ValueError(f"{paths[0]} has an unknown header: {','.join(dialect.names)}")
         yield dialect, records, [name for name in records.columns if name not in types]

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tracekiln.cloud import IN_HOUSE, VM_SITES
+from tracekiln.cloud import Cloud
+from tracekiln.options import VM
 from tracekiln.storage.store import Store, Table
 from tracekiln.storage.workspace import scratch_folder
 from tracekiln.streaming import alerts, launches, rates, sessions, traces
@@ -16,14 +17,12 @@ from tracekiln.streaming.runner import Landing
 
 def stream_instance_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The virtual-machine trace as a stream publishes it: a row delivered twice counts once."""
-    start, table = traces.start_instance_trace, traces.INSTANCE_TRACE
-    return _drain(spark, data_dir, table, start, VM_SITES, IN_HOUSE).drop("site")
+    return _drain_trace(Cloud(spark, data_dir), traces.INSTANCE_TRACE, traces.start_instance_trace)
 
 
 def stream_machine_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hypervisor's life cycle, kept current as node and service changes arrive."""
-    start, table = traces.start_machine_trace, traces.MACHINE_TRACE
-    return _drain(spark, data_dir, table, start, VM_SITES, IN_HOUSE).drop("site")
+    return _drain_trace(Cloud(spark, data_dir), traces.MACHINE_TRACE, traces.start_machine_trace)
 
 
 def stream_hourly_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +45,11 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, data_dir, sessions.SESSIONS, sessions.start_user_sessions)
 
 
+def _drain_trace(cloud: Cloud, result: Table, start: Callable[..., StreamingQuery]) -> DataFrame:
+    settings = (cloud.sites_of(VM), cloud.options)
+    return _drain(cloud.spark, cloud.folder, result, start, *settings).drop("site")
+
+
 def _drain(
     spark: SparkSession,
     data_dir: str,

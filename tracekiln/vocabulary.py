@@ -9,6 +9,9 @@ ADMIN = "admin"
 COMPUTE_BINARY = "nova-compute"
 LAUNCH_ACTION = "create"
 BUILD, TERMINATE = "build_instance", "terminate_instance"
+POWER_ON, POWER_OFF = "power_on", "power_off"
+# The steps after which an instance is on the step's host.
+MOVES = ("finish_migration", "finish_resize")
 
 
 def succeeded() -> Column:
