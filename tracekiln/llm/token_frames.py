@@ -79,7 +79,7 @@ class Shards:
         with system.open_output_stream(f"{folder}/{name}", compression=None) as file:
             offset, start = file.write(self._header()), 0
             for batch in chain([first], batches):
-                for rows in portions(batch["text"], 2 * PORTION_BYTES):
+                for rows in portions(batch["text"], 4 * PORTION_BYTES):
                     ids = serialize(batch["text"][rows])
                     frames = [compressor.compress(document) for document in ids]
                     bounds = totals_before([len(frame) for frame in frames])

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Encoding, Tokenizer
+import pyarrow as pa
+from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tracekiln.llm.ragged import Ragged, totals_before
 from tracekiln.llm.words import SPACE, WordMemo
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_STRING = 256
 
 
 class Vocabulary:
@@ -46,13 +48,8 @@ class Vocabulary:
     def encode(self, texts: Ragged) -> Ragged:
         """The 32-bit ids of each text, which is valid UTF-8."""
         if not self._keeps_words_apart:
-            whole = [text.tobytes().decode() for text in texts]
-            return _ids_of(self._library.encode_batch_fast(whole, add_special_tokens=False))
-        # The byte-level pattern always begins a token at a space before a visible ASCII character.
-        is_visible = texts.values - np.uint8(ord("!")) <= ord("~") - ord("!")
-        before_visible = np.append(is_visible, False)
-        before_visible[texts.offsets] = False
-        return self._memo.encode(texts, (texts.values == SPACE) & before_visible[1:])
+            return self._encode_whole(texts)
+        return self._memo.encode(texts, self._sure_token_starts(texts))
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -80,26 +77,52 @@ class Vocabulary:
             and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
             and all(model.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
             and all(token.content.isascii() and " " not in token.content for token in added)
-            and not any(token.lstrip or token.rstrip for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
 
+    @cached_property
+    def _added_tokens(self) -> re.Pattern[bytes]:
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        longest_first = sorted(added, key=len, reverse=True)
+        return re.compile("|".join(map(re.escape, longest_first)).encode() or b"(?!)")
+
     @cached_property
     def _token_lengths(self) -> np.ndarray:
-        """The characters in each token, which for byte-level tokens are the bytes they stand for."""
+        """The characters in each token. In a byte-level token, each stands for one byte."""
         ids = self._library.get_vocab()
         lengths = np.zeros(max(ids.values()) + 1, np.int32)
         lengths[list(ids.values())] = [len(token) for token in ids]
         return lengths
 
     def _encode_words(self, words: list[bytes]) -> Ragged:
-        texts = [word.decode() for word in words]
-        calls = [texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL)]
-        encode = self._library.encode_batch_fast
-        ids = _ids_of(encode(calls, is_pretokenized=True, add_special_tokens=False)).values
-        word_bounds = totals_before([len(word) for word in words])
-        return Ragged(ids, np.searchsorted(totals_before(self._token_lengths[ids]), word_bounds))
-
-
-def _ids_of(encodings: list[Encoding]) -> Ragged:
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-    return Ragged.from_lengths(ids, [len(encoding) for encoding in encodings])
+        """Calls to the library are costly, so words that lead with a space are strung together."""
+        spelled = Ragged.from_binary(pa.array(words, pa.binary()))
+        is_led = ((spelled.values == SPACE) & self._sure_token_starts(spelled))[spelled.starts]
+        is_led[::_WORDS_PER_STRING] = False
+        strings = Ragged(spelled.values, spelled.offsets[np.append(~is_led, True)])
+        ids = self._encode_whole(strings).values
+        token_starts = totals_before(self._token_lengths[ids])
+        return Ragged(ids, np.searchsorted(token_starts, spelled.offsets))
+
+    def _encode_whole(self, texts: Ragged) -> Ragged:
+        strings = [text.tobytes().decode() for text in texts]
+        encodings = self._library.encode_batch_fast(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return Ragged.from_lengths(ids, [len(encoding) for encoding in encodings])
+
+    def _sure_token_starts(self, texts: Ragged) -> np.ndarray:
+        """Where the byte-level pattern begins a token whatever else surrounds the place.
+
+        That is so at a space or line feed before a visible ASCII character, after such a line feed,
+        and at an ASCII character that ends a run of ASCII letters; but not around added tokens.
+        """
+        values = texts.values
+        is_visible = np.append(values - np.uint8(ord("!")) <= ord("~") - ord("!"), False)
+        is_visible[texts.offsets] = False
+        is_letter = (values | 0x20) - np.uint8(ord("a")) < 26
+        last_feed = (values == ord("\n")) & is_visible[1:]
+        starts = (values == SPACE) & is_visible[1:] | last_feed | np.roll(last_feed, 1)
+        starts |= np.roll(is_letter, 1) & ~is_letter & (values < 0x80)
+        for added in self._added_tokens.finditer(values):
+            starts[max(added.start() - 1, 0) : added.end()] = False
+        return starts
