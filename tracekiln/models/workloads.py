@@ -15,7 +15,7 @@ from tracekiln.models.features import stable_sum, with_lifetimes
 from tracekiln.storage.workspace import materialize, side_by_side
 
 FEATURES = ("log_instances", "mean_log_vcpus", "mean_log_lifetime")
-_PROJECTS_PER_TASK = 100_000
+_PROJECTS_PER_TASK, _MIN_TASKS = 100_000, 8
 _STARTS = 4
 _DIGITS = 9
 
@@ -52,10 +52,11 @@ def cluster_projects(instances: DataFrame, clusters: int = 4) -> DataFrame:
     for name in FEATURES:
         mean, deviation = summary[name]
         scores.append((F.col(name) - mean) / deviation if deviation else F.lit(0.0))
-    # k-means draws its first centres per partition, so both partitions and order are fixed.
+    # k-means draws its first centres per partition, so those follow from the data, not the cluster.
+    tasks = max(math.ceil(summary.projects / _PROJECTS_PER_TASK), _MIN_TASKS)
     points = (
         projects.withColumn("features", array_to_vector(F.array(*scores)))
-        .repartition(math.ceil(summary.projects / _PROJECTS_PER_TASK), "project_id")
+        .repartition(tasks, "project_id")
         .sortWithinPartitions("project_id")
     )
     starts = (

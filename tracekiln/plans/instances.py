@@ -54,7 +54,9 @@ def match_events(
     """Every inserted event, with its masked instance if it reaches one through an action."""
     owners = action_owners(instances, actions, sites, options)
     steps = audit.inserts_only(events).select("site", "action_id", *STEP)
-    return steps.join(owners, ["action_id", "site"], "left")
+    # In the join, all events without an action would meet in one task.
+    linked = steps.where(present("action_id")).join(owners, ["action_id", "site"], "left")
+    return linked.unionByName(steps.where(~present("action_id")), allowMissingColumns=True)
 
 
 def action_owners(
