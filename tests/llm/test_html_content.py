@@ -26,7 +26,8 @@ LAYOUTS = {
         <form><p>{OTHER}</p></form><footer>{OTHER}</footer><script>x = "<p>code</p>"</script>""",
     "class names": f"""<div class="cookieBanner">{OTHER}</div><div class="page has-sidebar">
         <div class="post">{BODY}<div class="ad-slot">{OTHER}</div></div>
-        <div id="sidebar"><p>{OTHER}</p></div><div class="comment_list"><p>{OTHER * 4}</div></div>""",
+        <div id="sidebar"><p>{OTHER}</p></div>
+        <div class="comment_list"><p>{OTHER * 4}</div></div>""",
     "no hints": f"""<div class="a"><ul>{LINKS}</ul></div><div class="b">{BODY}</div>
         <div class="c"><ul>{LINKS}</ul><p>{prose(4, 12)}</p></div><div class="d">Made here</div>""",
     "layout table": f"""<table><tr><td class="l"><ul>{LINKS}</ul><td>{BODY}

@@ -28,7 +28,7 @@ def reshared(sizes: Counter) -> dict:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         level = (1.5 * sizes.total() - sum(full.values())) / sum(rest.values())
         targets = {source: weight * level for source, weight in rest.items()}
-        over = {source: 2.0 * sizes[source] for source in rest if targets[source] > 2 * sizes[source]}
+        over = {name: 2.0 * sizes[name] for name in rest if targets[name] > 2 * sizes[name]}
         if not over:
             return targets | full
         full |= over

@@ -20,7 +20,8 @@ from tracekiln.llm.queries import PIECE_MODEL
 from tracekiln.llm.sentence_pieces import PieceModel, decode, encode, round_trip
 
 # Characters that normalisation composes, expands, drops or turns into spaces, and unknown ones.
-PARTS = [*"ae ZÉ  \t\n\0\x01\u0301\u0308\u0304\u00a0¨\u200b▁ﬁ㍿Ａ①ｶﾞ한\u1112\u1161\u11ab😀𝔘\ue000", "<s>"]
+PARTS = [*"ae ZÉ  \t\n\0\x01\u0301\u0308\u0304\u00a0¨\u200b▁"]
+PARTS += [*"ﬁ㍿Ａ①ｶﾞ한\u1112\u1161\u11ab😀𝔘\ue000", "<s>"]
 
 
 def field(number: int, value: bytes | int) -> bytes:

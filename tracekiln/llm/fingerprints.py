@@ -62,7 +62,8 @@ def near_copies(
     if that has no other. Other columns are ignored, and no rows give no rows.
     """
     text = valid_utf8("text").cast("string")
-    rows = documents.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    rows = documents.select("doc_id", text.alias("text"), digest)
 
     def build() -> DataFrame:
         distinct = rows.groupBy("digest", "text").agg(F.min("doc_id").alias("first_copy"))

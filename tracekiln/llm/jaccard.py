@@ -124,7 +124,8 @@ def _sets(blocks: Blocks, similarity: Similarity) -> DataFrame:
     """What `_describe` finds, with `row`: a value that is unique and sorts by id, nulls last."""
     census = Census.sized_for(blocks)
     frequencies = census.take(blocks, partial(_shingle_keys, similarity.words), _frequency)
-    sets = materialize(blocks.apply_with(frequencies, partial(_describe, similarity, census), _SETS))
+    describe = partial(_describe, similarity, census)
+    sets = materialize(blocks.apply_with(frequencies, describe, _SETS))
     is_anonymous = F.col("doc_id").isNull().alias("is_anonymous")
     return sets.withColumn("row", F.struct(is_anonymous, "doc_id", "block", "place"))
 

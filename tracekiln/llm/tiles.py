@@ -1,8 +1,8 @@
 """Comparing items in size-banded tiles, and joining those that match into classes.
 
 Items that share a key, directly or through others, form a neighbourhood; two that match must lie
-in one. Within it an item joins each band of sizes in which it could have a match. A band is cut into
-chunks of bounded size, and a task compares one tile at a time: a chunk with itself or with another.
+in one. Within it an item joins each band of sizes in which it could have a match. A band is cut
+into chunks of bounded size, and a task compares one tile at a time: a chunk with itself or another.
 
 Classes need no list of all pairs, as a pair that is already connected is never compared. A band of
 one chunk is settled by one tile. A larger one is first dealt into chunks twice, at random, which
