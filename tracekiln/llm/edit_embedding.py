@@ -13,10 +13,7 @@ the two after it, so that unrelated texts seldom agree by chance.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +21,9 @@ import pyarrow as pa
 from tracekiln.llm.ragged import Ragged, scramble
 
 _CONTEXT = 3
-_STEPS_PER_LAP = 64
+_MAX_STEPS_AT_ONCE = 4096
+# For fewer walks than this, a plain loop is faster than five array operations per step.
+_FEW_WALKS = 32
 _COINS, _SAMPLING = 1, 2
 
 
@@ -46,49 +45,35 @@ class EditEmbedding:
         return self.bands * self.band_samples
 
     def fingerprints(self, rows: pa.Array) -> pa.Array:
-        """The fingerprint of each text in UTF-8. All walks over all texts take each step at once."""
+        """The fingerprint of each text in UTF-8."""
         texts = _characters(rows)
         prints = np.zeros((len(texts), self.samples), np.uint8)
         walking, ends = np.arange(len(texts)), texts.ends - (_CONTEXT - 1)
         places = np.tile(texts.starts, (self.walks, 1))
-        for first, sampled in self._laps():
-            if not (goes_on := places.min(axis=0) < ends).all():
-                walking, ends = walking[goes_on], ends[goes_on]
-                places = places.compress(goes_on, axis=1)
-            if not len(walking):
-                return Ragged.from_lengths(prints.ravel(), [self.samples] * len(texts)).to_binary()
-            for step, (factors, offsets) in enumerate(self._coins(first), first):
-                for sample in sampled.get(step, ()):
-                    here = places[sample * self.walks // self.samples]
-                    inside = here < ends
-                    prints[walking[inside], sample] = _symbols(texts.values, here[inside], step)
-                # The sign of a random linear function is a fair coin for any two characters.
-                coins = texts.values.take(places, mode="clip")
-                coins *= factors
-                coins += offsets
-                places += coins < 0
-
-    def _laps(self) -> Iterator[tuple[int, dict[int, list[int]]]]:
-        """The first step of each lap, and the samples that are taken anew at each of its steps.
+        step, due = 0, np.zeros(self.samples, np.int64)
+        while len(walking):
+            samples = np.flatnonzero(due == step)
+            for sample in samples:
+                here = places[sample * self.walks // self.samples]
+                inside = here < ends
+                prints[walking[inside], sample] = _symbols(texts.values, here[inside], step)
+            due[samples] = self._next_draws(step, samples)
+
+            stop = min(int(due.min()), step + _MAX_STEPS_AT_ONCE)
+            coins = self._random(_COINS, np.arange(step * self.walks, stop * self.walks))
+            _walk(texts.values, places, coins.reshape(-1, self.walks))
+            step, goes_on = stop, places.min(axis=0) < ends
+            walking, ends, places = walking[goes_on], ends[goes_on], places.compress(goes_on, 1)
+        return Ragged.from_lengths(prints.ravel(), [self.samples] * len(texts)).to_binary()
+
+    def _next_draws(self, step: int, samples: np.ndarray) -> np.ndarray:
+        """The steps at which the samples that were taken at `step` are taken anew.
 
         Step `n` replaces a sample with probability 1 / (n + 1), as in reservoir sampling. However
         long a walk turns out, each sample is then from any of its steps with equal chance.
         """
-        due = np.zeros(self.samples, np.int64)
-        for first in count(0, _STEPS_PER_LAP):
-            sampled = defaultdict(list)
-            while len(samples := np.flatnonzero(due < first + _STEPS_PER_LAP)):
-                for sample in samples.tolist():
-                    sampled[int(due[sample])].append(sample)
-                draws = self._random(_SAMPLING, due[samples] * self.samples + samples) >> 40
-                due[samples] = (due[samples] + 1 << 24) // (draws.astype(np.int64) + 1)
-            yield first, sampled
-
-    def _coins(self, first: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each step of a lap, a column of factors and one of offsets, with a row per walk."""
-        numbers = np.arange(first * self.walks, (first + _STEPS_PER_LAP) * self.walks)
-        draws = self._random(_COINS, numbers).reshape(_STEPS_PER_LAP, self.walks, 1)
-        return zip(draws.astype(np.int8), (draws >> 8).astype(np.int8), strict=True)
+        draws = self._random(_SAMPLING, step * self.samples + samples) >> 40
+        return (step + 1 << 24) // (draws.astype(np.int64) + 1)
 
     def _random(self, purpose: int, numbers: np.ndarray) -> np.ndarray:
         return scramble(scramble(np.array([self.seed << 2 | purpose])) + numbers.astype(np.uint64))
@@ -126,6 +111,29 @@ def edit_distance(one: np.ndarray, other: np.ndarray, limit: int) -> int | None:
     return None
 
 
+def _walk(characters: np.ndarray, places: np.ndarray, coins: np.ndarray) -> None:
+    """Take steps from `places`, which has a row per walk and a column per text.
+
+    `coins` has a row per step and a column per walk. Each gives a random linear function of a byte,
+    whose top bit is fair, and independent for any two characters.
+    """
+    factors, offsets = coins.astype(np.int8), (coins >> 8).astype(np.int8)
+    if places.size >= _FEW_WALKS:
+        for factor, offset in zip(factors[:, :, None], offsets[:, :, None], strict=True):
+            values = characters.take(places, mode="clip")
+            values *= factor
+            values += offset
+            places += values < 0
+        return
+    for walk, row in enumerate(places):
+        functions = list(zip(factors[:, walk].tobytes(), offsets[:, walk].tobytes(), strict=True))
+        for text, place in enumerate(row):
+            ahead, moved = characters[place : place + len(coins)].tobytes().ljust(len(coins)), 0
+            for factor, offset in functions:
+                moved += ahead[moved] * factor + offset >> 7 & 1
+            row[text] += moved
+
+
 def _characters(rows: pa.Array) -> Ragged:
     """One byte per code point, with blanks after each text. Non-ASCII ones share 127 values."""
 
