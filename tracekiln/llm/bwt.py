@@ -28,8 +28,9 @@ from pyarrow.fs import FileSystem
 
 from tracekiln.llm.ragged import Ragged, totals_before
 
-WINDOW_ROWS = 1 << 16
-_ALPHABET = np.arange(256, dtype=np.uint8)
+WINDOW_ROWS = 1 << 17
+_FIRST_KEYS = np.arange(256, dtype=np.uint32) << 24
+_FLOOR_LOG2 = np.array([number.bit_length() - 1 for number in range(256)])
 
 
 class SuffixIndex(NamedTuple):
@@ -123,7 +124,7 @@ def _merge(
     old: pa.NativeFile, changes: _Changes, symbols: np.ndarray, size: int, window: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Each window of the changed rows, with a mark on the new ones and, at those, their starts."""
-    row_type, new_rows = changes.common.dtype, changes.rows[changes.is_new]
+    row_type, new_rows = changes.common.dtype, changes.rows.compress(changes.is_new)
     for top in range(0, size, window):
         rows = np.empty(min(window, size - top), row_type)
         added = slice(*np.searchsorted(new_rows, [top, top + window]))
@@ -151,57 +152,75 @@ class _Extension:
     def scan(self, window: np.ndarray, is_new: np.ndarray, starts: np.ndarray) -> None:
         past = len(self._past)
         rows, is_new = np.append(self._past, window), np.append(self._past_is_new, is_new)
-        symbols, least = rows.astype(np.uint8), _RangeMinima(rows >> 8)
-        by_symbol = np.argsort(symbols, kind="stable")
-        firsts = np.searchsorted(symbols, _ALPHABET, sorter=by_symbol)
-        counts = np.diff(firsts, append=len(rows))
-        self._next_rows[symbols[:past]] -= 1
+        least = _RangeMinima((rows >> 8).astype(f"u{rows.itemsize // 2}"))
+        # Each row as one number of its symbol, its place and its mark, which sorts fastest.
+        keys = rows.astype(np.uint32) << 24
+        keys |= np.arange(0, 2 * len(rows), 2, dtype=np.uint32)
+        keys |= is_new
+        keys.sort()
+        firsts = np.searchsorted(keys, _FIRST_KEYS)
+        ends = np.append(firsts[1:], len(rows))
+        self._next_rows[self._past & 0xFF] -= 1
 
         # A new row changes its own successor, and that of the next row with its symbol.
-        is_affected = is_new.take(by_symbol)
-        is_affected[1:] |= is_affected[:-1].copy()
-        is_affected[firsts[symbols[:past]]] = False
+        marks = (keys.astype(np.uint8) & 1).view(bool)
+        is_affected = marks.copy()
+        is_affected[1:] |= marks[:-1]
+        is_affected[firsts[self._past & 0xFF]] = False
         ranks = np.flatnonzero(is_affected)
-        here = by_symbol[ranks]
-        symbol = symbols[here]
-        above = ranks - firsts.take(symbol)
-        since = np.where(above > 0, by_symbol[ranks - 1] + 1, here)
-        common = (least.between(since, here) + 1) * (above > 0)
-        successors = self._next_rows.take(symbol) + above
-        self._found.append((symbol, successors, common, is_new[here], starts[here - past] - 1))
-
-        self._next_rows += counts
-        lasts = np.sort(by_symbol[(firsts + counts - 1)[counts > 0]])
-        self._past = least.between(np.append(0, lasts[:-1] + 1), lasts) << 8 | symbols[lasts]
-        self._past_is_new = is_new[lasts]
+        (symbol, here), (symbol_above, above) = _unpacked(keys[ranks]), _unpacked(keys[ranks - 1])
+        has_above = (symbol == symbol_above) & (above < here)
+        common = (least.between(np.where(has_above, above + 1, here), here) + 1) * has_above
+        successors = (self._next_rows - firsts).take(symbol) + ranks
+        self._found.append((symbol, successors, common, marks[ranks], starts[here - past] - 1))
+
+        self._next_rows += ends - firsts
+        lasts = np.sort(_unpacked(keys[ends[ends > firsts] - 1])[1])
+        since = least.between(np.append(0, lasts[:-1] + 1), lasts).astype(rows.dtype)
+        self._past, self._past_is_new = since << 8 | rows[lasts] & 0xFF, is_new[lasts]
 
     def changes(self) -> _Changes:
         symbols, *columns = map(np.concatenate, zip(*self._found, strict=True))
         order = np.argsort(symbols, kind="stable")
-        rows, common, is_new, starts = (column[order] for column in columns)
-        return _Changes(rows, common, is_new, starts[is_new])
+        rows, common, is_new, starts = (column.take(order) for column in columns)
+        return _Changes(rows, common.astype(self._past.dtype), is_new, starts.compress(is_new))
 
 
 class _RangeMinima:
-    """A sparse table: level `k` holds the minimum of every `2 ** k` consecutive values."""
+    """A sparse table: level `k` holds the minimum of every `2 ** k` consecutive values.
+
+    Most ranges are short, so it stops at one stride. The whole strides within a longer range are
+    looked up in a table of their own.
+    """
+
+    _TOP = 6
+    _STRIDE = 1 << _TOP
 
     def __init__(self, values: np.ndarray) -> None:
-        self._size = len(values)
-        levels = np.empty((self._size.bit_length(), self._size), values.dtype)
-        levels[0] = values
-        for level in range(1, len(levels)):
-            below, half = levels[level - 1], 1 << level - 1
-            np.minimum(below[:-half], below[half:], out=levels[level, :-half])
-        self._table = levels.reshape(-1)
+        self._levels = np.empty((self._TOP + 1, len(values)), values.dtype)
+        self._levels[0] = values
+        for level, below in enumerate(self._levels[:-1]):
+            half = 1 << level
+            np.minimum(below[:-half], below[half:], out=self._levels[level + 1, :-half])
 
     def between(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        level = np.frexp(lasts - firsts + 1)[1] - 1
-        base = level * self._size
-        return np.minimum(self._table[base + firsts], self._table[base + lasts + 1 - (1 << level)])
+        lengths, table = lasts - firsts + 1, self._levels.reshape(-1)
+        level = _FLOOR_LOG2[: self._STRIDE + 1].take(lengths, mode="clip")
+        base = level * self._levels.shape[1]
+        least = np.minimum(table.take(base + firsts), table.take(base + lasts + 1 - (1 << level)))
+        if len(long := np.flatnonzero(lengths > 2 * self._STRIDE)):
+            strides = _RangeMinima(self._levels[-1, :: self._STRIDE])
+            inner = strides.between((firsts[long] >> self._TOP) + 1, (lasts[long] >> self._TOP) - 1)
+            least[long] = np.minimum(least[long], inner)
+        return least
+
+
+def _unpacked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (keys >> 24).astype(np.uint8), (keys << 8 >> 9).astype(np.intp)
 
 
 def _invert(rows: np.ndarray, last_round: _Changes, empty_suffixes: int) -> np.ndarray:
-    """The start of each row's suffix, by walking the transform from the row of each whole string."""
+    """The start of each row's suffix, by walking the transform from each whole string."""
     here, positions = last_round.rows[last_round.is_new], last_round.starts
     has_symbol = np.ones(len(rows), bool)
     has_symbol[here] = False
