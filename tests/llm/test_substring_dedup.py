@@ -62,7 +62,7 @@ def test_index_equals_sorted_suffixes(tmp_path_factory, strings, window):
 
 @pytest.mark.parametrize("crowd", [3, 20_000])
 def test_removal_equals_brute_force(spark, settings, monkeypatch, crowd):
-    monkeypatch.setattr(substring_dedup, "CROWD", crowd)
+    monkeypatch.setattr(substring_dedup, "MAX_CROWD", crowd)
     monkeypatch.setattr(substring_dedup, "COLLECTION_BYTES", 3000)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     random, base, line = Random(1), prose(1, 300), prose(2, 12)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracekiln.llm.corpus import shares_of_text
+from tracekiln.llm.corpus import text_size
 
 BLOCK_BYTES = 8 << 20
 _BLOCKS_PER_TASK = 8
@@ -26,20 +26,23 @@ class Blocks:
     """`rows` have `block`, `doc_id`, `text` as bytes and, if they are carried, the `others`."""
 
     rows: DataFrame
+    text_bytes: int
     count: int
     tasks: int
 
     @classmethod
     def of(cls, documents: DataFrame, carry_others: bool = False) -> Blocks:
         partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = max(shares_of_text(documents, BLOCK_BYTES), partitions)
+        size = text_size(documents)
+        count = max(size // BLOCK_BYTES + 1, partitions)
         doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")
         block = F.pmod(F.xxhash64(doc_id, text), F.lit(count)).cast("int")
         columns = [block.alias("block"), doc_id.alias("doc_id"), text.alias("text")]
         if carry_others:
             others = (_named(name) for name in documents.columns if name != "text")
             columns.append(F.struct(*others).alias("others"))
-        return cls(documents.select(columns), count, max(count // _BLOCKS_PER_TASK, partitions))
+        tasks = max(count // _BLOCKS_PER_TASK, partitions)
+        return cls(documents.select(columns), size, count, tasks)
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """What `function` makes of each block."""

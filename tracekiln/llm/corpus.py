@@ -44,7 +44,6 @@ def valid_utf8(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(or_empty(text)).cast("binary")
 
 
-def shares_of_text(documents: DataFrame, bytes_per_share: int) -> int:
-    """Into how many shares of that size the texts divide; at least one for each core."""
-    (size,) = documents.agg(or_zero(F.sum(F.length(utf8("text"))))).first()
-    return max(documents.sparkSession.sparkContext.defaultParallelism, -(-size // bytes_per_share))
+def text_size(documents: DataFrame) -> int:
+    """The bytes of all texts."""
+    return documents.agg(or_zero(F.sum(F.length(utf8("text"))))).first()[0]

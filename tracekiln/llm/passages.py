@@ -55,19 +55,12 @@ class Router:
         texts = Ragged.from_binary(texts_of(block))
         starts, counts, anchors = self._runs(block, texts)
         routes = self.census.look_up(answers, anchors)
-        is_crowded = routes == _CROWDED
-        singles = ranges(starts[is_crowded], counts[is_crowded])
-        single_routes = _hashes(eight_bytes_at(texts.values), singles, self.window) >> 32
-
-        is_routed = (routes != UNSHARED) & ~is_crowded
-        starts, counts, routes = _join_runs(starts[is_routed], counts[is_routed], routes[is_routed])
-        starts, counts = np.append(starts, singles), np.append(counts, np.ones_like(singles))
-        content, ends = texts.values.tobytes(), starts + counts + (self.window - 1)
-        cut_out = (content[start:end] for start, end in zip(starts, ends, strict=True))
+        is_shared = routes != UNSHARED
+        starts, counts, routes = _join_runs(starts[is_shared], counts[is_shared], routes[is_shared])
         return pa.table(
             {
-                "route": np.append(routes, single_routes).astype(np.int32),
-                "passage": pa.array(cut_out, pa.binary(), size=len(starts)),
+                "route": routes.astype(np.int32),
+                "passage": _cut_out(texts.values, starts, counts + (self.window - 1)),
                 "doc_id": block["doc_id"].take(texts.row_of(starts)),
                 "block": pa.repeat(block["block"][0], len(starts)),
                 "start": starts.astype(np.int32),
@@ -75,6 +68,23 @@ class Router:
             }
         )
 
+    def spread_crowds(self, passages: pa.Table) -> pa.Table:
+        """The passages, with those of crowded anchors taken apart into single windows."""
+        is_crowded = passages["route"].to_numpy() == _CROWDED
+        crowded = passages.filter(is_crowded)
+        texts, counts = Ragged.from_binary(crowded["passage"]), crowded["windows"].to_numpy()
+        places, owners = ranges(texts.starts, counts), np.repeat(np.arange(len(counts)), counts)
+        hashes = _hashes(eight_bytes_at(texts.values), places, self.window)
+        singles = {
+            "route": (hashes >> 32).astype(np.int32),
+            "passage": _cut_out(texts.values, places, self.window),
+            "doc_id": crowded["doc_id"].take(owners),
+            "block": crowded["block"].take(owners),
+            "start": ranges(crowded["start"].to_numpy(), counts).astype(np.int32),
+            "windows": np.ones(len(places), np.int32),
+        }
+        return pa.concat_tables([passages.filter(~is_crowded), pa.table(singles)])
+
     def _runs(self, block: pa.Table, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, number of windows and anchor of each run of windows with one anchor."""
         gram = self.window * 9 // 16
@@ -117,9 +127,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _join_runs(starts: np.ndarray, counts: np.ndarray, routes: np.ndarray) -> tuple[np.ndarray, ...]:
+def _cut_out(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
+    content, spans = values.tobytes(), zip(starts, starts + lengths, strict=True)
+    return pa.array((content[start:end] for start, end in spans), pa.binary(), size=len(starts))
+
+
+def _join_runs(
+    starts: np.ndarray, counts: np.ndarray, routes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join adjoining runs with one route, and cut any that are too long for a passage."""
-    opens = changes(routes) | (starts != np.roll(starts + counts, 1))
+    opens = changes(routes) | (routes == _CROWDED) | (starts != np.roll(starts + counts, 1))
     ends = (starts + counts)[np.roll(opens, -1)]
     parts = -((starts[opens] - ends) // _MAX_WINDOWS_PER_PASSAGE)
     steps = ranges(np.zeros_like(parts), parts) * _MAX_WINDOWS_PER_PASSAGE

@@ -32,8 +32,10 @@ from tracekiln.storage.files import Location
 from tracekiln.storage.workspace import scratch_folder
 
 COLLECTION_BYTES = 1 << 20
-# How often an anchor may occur before its windows are spread over all tasks.
-CROWD = 20_000
+# The windows of an anchor are spread over all tasks if it occurs this often, or if its passages
+# alone are about as many as a task gets otherwise.
+MAX_CROWD = 20_000
+_TEXT_BYTES_PER_PASSAGE = 150
 
 _PASSAGES = "route int, passage binary, doc_id long, block int, start int, windows int"
 _REPEATS = "block int, start int, windows int"
@@ -68,7 +70,8 @@ def _cut_repeats(blocks: Blocks, window: int, whole_characters: bool) -> DataFra
     if window < MIN_WINDOW:
         raise ValueError(f"repeats must have at least {MIN_WINDOW} bytes")
     spark = blocks.rows.sparkSession
-    router = Router(window, CROWD, Census.sized_for(blocks))
+    crowd = min(blocks.text_bytes // blocks.tasks // _TEXT_BYTES_PER_PASSAGE, MAX_CROWD)
+    router = Router(window, crowd, Census.sized_for(blocks))
     routes = router.census.take(blocks, router.anchors, router.route)
     passages = blocks.apply_with(routes, partial(_outgoing_passages, router), _PASSAGES)
 
@@ -90,9 +93,17 @@ def _outgoing_passages(router: Router, block: pa.Table, routes: pa.Table) -> pa.
     """
     passages = router.passages(block, routes)
     is_copy = _is_later_copy(passages)
-    route = pc.if_else(is_copy, passages["start"], passages["route"])
-    passage = pc.if_else(is_copy, None, passages["passage"])
-    return passages.set_column(0, "route", route).set_column(1, "passage", passage)
+    spread = router.spread_crowds(passages.filter(~is_copy))
+    is_copy_too = _is_later_copy(spread)
+
+    copies = pa.concat_tables([passages.filter(is_copy), spread.filter(is_copy_too)])
+    copies = copies.sort_by("start")
+    starts = copies["start"].to_numpy()
+    ends = starts + copies["windows"].to_numpy()
+    firsts, ends = unite_spans(starts, ends, copies["doc_id"].to_numpy())
+    runs = copies.take(np.searchsorted(starts, firsts))
+    known = [firsts, pa.nulls(len(runs)), runs["doc_id"], runs["block"], firsts, ends - firsts]
+    return pa.concat_tables([spread.filter(~is_copy_too), pa.table(known, schema=runs.schema)])
 
 
 def _search(
@@ -130,10 +141,13 @@ def _repeats_in(passages: pa.RecordBatch, window: int, scratch: str) -> pa.Recor
     rows = holders.owners()
     is_repeat = holders.values < passages["doc_id"].to_numpy()[rows]
     bounds = np.flatnonzero(changes(rows, is_repeat))
-    firsts, lengths = bounds[is_repeat[bounds]], np.diff(bounds, append=len(rows))[is_repeat[bounds]]
-    starts = (passages["start"].to_numpy() - holders.starts)[rows[firsts]] + firsts
-    found = [passages["block"].take(rows[firsts]), starts.astype(np.int32), lengths.astype(np.int32)]
-    return pa.record_batch(found, names=["block", "start", "windows"])
+    starts = (passages["start"].to_numpy() - holders.starts)[rows[bounds]] + bounds
+    runs = {
+        "block": passages["block"].take(rows[bounds]),
+        "start": starts.astype(np.int32),
+        "windows": np.diff(bounds, append=len(rows)).astype(np.int32),
+    }
+    return pa.record_batch(runs).filter(is_repeat[bounds])
 
 
 def _distinct(passages: pa.Table | pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -147,7 +161,7 @@ def _distinct(passages: pa.Table | pa.RecordBatch) -> tuple[pa.Array, np.ndarray
 
 
 def _is_later_copy(passages: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Whether a smaller id has the whole passage, as one that came without its bytes is known to."""
+    """Whether a smaller id has the whole passage. That is known if it came without bytes."""
     _, numbers, owners = _distinct(passages)
     is_known = passages["passage"].is_null().to_numpy(zero_copy_only=False)
     return is_known | (owners[numbers] < passages["doc_id"].to_numpy())

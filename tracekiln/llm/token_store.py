@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.llm.batches import per_text
-from tracekiln.llm.corpus import shares_of_text, valid_utf8
+from tracekiln.llm.corpus import text_size, valid_utf8
 from tracekiln.llm.token_frames import IdSerializer, Shards, train_dictionary
 from tracekiln.llm.token_ids import Vocabulary
 from tracekiln.operators.ordered import OrderedGroups, sum_before
@@ -64,9 +64,10 @@ def write_token_store(
     Location(spark, join(folder, "dictionary")).create(dictionary)
 
     shards = Shards(Location(spark, join(folder, "shards")).arrow_uri(), dictionary, id_bytes)
+    needed = text_size(documents) // text_bytes_per_shard + 1
     in_order = (
         texts.withColumn("tie", F.xxhash64("text"))
-        .repartitionByRange(shares_of_text(documents, text_bytes_per_shard), "doc_id", "tie")
+        .repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), "doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
     )
     with temporary_workspace(spark):
