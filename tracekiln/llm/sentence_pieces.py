@@ -91,7 +91,7 @@ class PieceModel:
         aligned = self._normalizer.apply(texts)
         is_space = aligned.texts.values == SPACE
         word_starts = is_space & ~np.roll(is_space, 1) & self._keeps_words_apart
-        pieces = self._memo.encode(aligned.texts, word_starts)
+        pieces = self._memo.encode(aligned.texts, word_starts, self._segment)
 
         is_unknown = pieces.values < 0
         ids = np.where(is_unknown, np.int32(self._library.unk_id()), pieces.values)
@@ -125,7 +125,7 @@ class PieceModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._segment)
+        return WordMemo()
 
     @cached_property
     def _normalizer(self) -> Normalizer:

@@ -49,7 +49,7 @@ class Vocabulary:
         """The 32-bit ids of each text, which is valid UTF-8."""
         if not self._keeps_words_apart:
             return self._encode_whole(texts)
-        return self._memo.encode(texts, self._sure_token_starts(texts))
+        return self._memo.encode(texts, self._sure_token_starts(texts), self._encode_words)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -61,7 +61,7 @@ class Vocabulary:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
+        return WordMemo()
 
     @cached_property
     def _keeps_words_apart(self) -> bool:

@@ -13,6 +13,8 @@ from tracekiln.llm.ragged import Ragged, ranges, scramble, totals_before
 SPACE = ord(" ")
 _LIMB = 8
 
+Tokenise = Callable[[list[bytes]], Ragged]
+
 
 class Words(NamedTuple):
     """`spellings` has a row per word; text `i` has the words `bounds[i]` up to `bounds[i + 1]`."""
@@ -62,27 +64,26 @@ class WordMemo:
 
     _BYTES_PER_ENTRY = 150
 
-    def __init__(self, encode: Callable[[list[bytes]], Ragged], capacity: int = 128 << 20) -> None:
-        self._encode, self._capacity = encode, capacity
+    def __init__(self, capacity: int = 96 << 20) -> None:
         self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._size, self._capacity = 0, capacity
 
-    def encode(self, texts: Ragged, may_cut: np.ndarray) -> Ragged:
+    def encode(self, texts: Ragged, may_cut: np.ndarray, tokenise: Tokenise) -> Ragged:
         """The 32-bit ids of each text. `may_cut` marks bytes that can only begin a token."""
         cut = np.append(may_cut, True)
         cut[texts.offsets] = True
         bounds = np.flatnonzero(cut)
         words = Ragged(texts.values, bounds).to_binary().dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = distinct.take(words.indices.to_numpy())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = self._look_up(distinct, tokenise).take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
-    def _look_up(self, words: list[bytes]) -> Ragged:
+    def _look_up(self, words: list[bytes], tokenise: Tokenise) -> Ragged:
         if self._size > self._capacity:
             self._known, self._size = {}, 0
         known = self._known
         if new := [word for word in words if word not in known]:
-            ids = self._encode(new)
+            ids = tokenise(new)
             known.update(zip(new, ids.to_binary().to_numpy(zero_copy_only=False), strict=True))
             self._size += len(new) * self._BYTES_PER_ENTRY + sum(map(len, new)) + ids.values.nbytes
         return Ragged.from_binary(pa.array([known[word] for word in words], pa.binary()), np.int32)
