@@ -10,6 +10,7 @@ import bz2
 import gzip
 import json
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 
 from tracekiln.options import PROPERTY_COLUMNS
@@ -57,7 +58,8 @@ DAMAGE = [None, "", "[]", "null", "7", '{"id": 1', '{"id": 1} x', "{'id': 1}", '
 def odd_cloud(seed: int) -> dict[str, list[dict]]:
     """The rows of every table."""
     maker = _Maker(seed)
-    return maker.audit_logs() | maker.live_tables() | maker.api_responses() | maker.backups()
+    records = maker.audit_logs() | maker.live_tables() | maker.api_responses()
+    return records | _Maker(seed).backups()
 
 
 def sql_dump(databases: dict[str, dict[str, tuple[list[str], list[dict]]]]) -> str:
@@ -220,14 +222,18 @@ class _Maker:
                     modified_at=TIMES,
                     content=[content] * 12 + [content[:-25], b""],
                 )
-        # The archive repeats some names with other content, and adds a replica of a server.
+        # The archive repeats some names with other content, and adds dumps from before the logs.
         archive = [file | {"content": b""} for file in files[:3]]
-        archive += [
-            file | {"backup_dir": "vault/a", "modified_at": self.pick(TIMES)}
-            for file in files
-            if file["backup_dir"] == "vm/a"
-        ]
-        sites = {"vm/a": "vm_east", "vm/b %": "vm_east", "vault/a": "vm_east", "metal/a": None}
+        for folder, day in product(["vault/a", "vault/b"], range(10, 15)):
+            archive += self.rows(
+                1,
+                backup_dir=[folder],
+                file_name=[f"mysql_backup_201401{day}-000000.sql"],
+                modified_at=[time.replace(year=2014) for time in TIMES],
+                content=[sql_dump(self.cells()).replace("'2024-", "'2014-").encode()],
+            )
+        sites = dict.fromkeys(["vm/a", "vm/b %", "vault/a", "vault/b"], "vm_east")
+        sites["metal/a"] = None
         folders = [{"backup_dir": folder, "site": site} for folder, site in sites.items()]
         return {"dump_files": files, "dump_archive": archive, "backup_folders": folders}
 

@@ -74,6 +74,7 @@ def test_update_and_stream(spark, odd_dir, tmp_path):
         ("machine-trace --sites metal_north=baremetal --all-changes {tables} {out}", "*/site=*"),
         ("machine-trace --source backup-table --format jsonl {tables} {out}", "machine_events"),
         ("release --sites vm_east --traces machine --gzip {tables} {out}", "site=vm_east/*/*"),
+        ("stitched-trace --sites vm_east {tables} {out}", "machine_events"),
         ("extract-dumps {backups} {out}", "dump_totals.parquet"),
         ("load-log audit_baremetal.nodes {tables} {out}", "audit_baremetal_nodes_typed.parquet"),
         ("validate {tables} {out}", "audit_log_validation.parquet"),
@@ -108,6 +109,9 @@ def test_queries(odd_dir, tmp_path, capsys):
         ("release --sites a=container", "unknown instance type"),
         ("validate", "audit_instances is missing"),
         ("query nonsense", "unknown query"),
+        ("query rack_outages", "at least one site"),
+        ("query instance_trace_period --sites a", "needs the date period_start"),
+        ("machine-trace --sites a=baremetal --rack-property rack", "unknown rack property"),
     ],
 )
 def test_mistakes_get_a_message(tmp_path, capsys, arguments, message):
