@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tracekiln.storage.workspace import materialize
 
+# The graph shrinks with every pass, and the number of tasks with it.
+_ARCS_PER_TASK = 1_000_000
+
 
 def both_ways(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each link as two rows of `node` and `neighbour`."""
@@ -32,13 +35,12 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """
     arcs = materialize(both_ways(links, one, other).distinct())
     merges = []
-    while True:
-        merges.append(materialize(_merge_targets(arcs, seed=len(merges))))
-        arcs = materialize(_contract(arcs, merges[-1]))
-        if arcs.isEmpty():
-            break
+    while remaining := arcs.count():
+        tasks = max(arcs.sparkSession.sparkContext.defaultParallelism, remaining // _ARCS_PER_TASK)
+        merges.append(materialize(_merge_targets(arcs, seed=len(merges)).coalesce(tasks)))
+        arcs = materialize(_contract(arcs, merges[-1]).coalesce(tasks))
 
-    components = merges.pop()
+    components = merges.pop() if merges else arcs.toDF("node", "component")
     for merge in reversed(merges):
         later = components.toDF("component", "final")
         components = merge.join(later, "component", "left").select(
