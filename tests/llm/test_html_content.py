@@ -30,6 +30,8 @@ LAYOUTS = {
         <div class="comment_list"><p>{OTHER * 4}</div></div>""",
     "no hints": f"""<div class="a"><ul>{LINKS}</ul></div><div class="b">{BODY}</div>
         <div class="c"><ul>{LINKS}</ul><p>{prose(4, 12)}</p></div><div class="d">Made here</div>""",
+    "unmarked comments": f"<div class=a>{BODY}</div><div class=b>{f'<p>{OTHER}' * 5}</div>",
+    "wrapped blocks": "<div id=a>" + "".join(f"<div><p>{block}</div>" for block in BLOCKS),
     "layout table": f"""<table><tr><td class="l"><ul>{LINKS}</ul><td>{BODY}
         <tr><td class="f">Made here</table>""",
     "flat body": f"<body><ul>{LINKS}</ul>{BODY}<ul>{LINKS}</ul><div><b>Made</b> <i>here</i></div>",
@@ -46,6 +48,11 @@ def test_the_article_alone_is_kept(layout):
     assert content_blocks(LAYOUTS[layout]) == BLOCKS
 
 
+def test_an_article_of_one_paragraph_leaves_its_neighbours_out():
+    page = f"<div><div class=a><p>{OTHER}</p></div><div class=b>Made here</div></div>"
+    assert content_blocks(page) == [OTHER]
+
+
 def test_references_white_space_and_inline_markup():
     page = """<article><p>  Fish &amp; chips&#33;\n\tUn<b>believ</b>able <a href=x>link</a>
         &lt;p&gt;<!-- note --><br>same block<br> <br>new block<ul><li>one<li>two</ul>

@@ -42,6 +42,8 @@ _SURROUNDING_WORDS = frozenset(
 # Class names such as "has-sidebar" or "tag-social" describe a page and mark no part of it.
 _DESCRIBING_CLASS = re.compile(r"(?:\b|_)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The text beside a page's title counts this many times, so that long comments do not outvote it.
+_TITLE_BONUS = 4
 
 
 def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
@@ -77,7 +79,7 @@ def content_blocks(html: str, sigma: float = 1.0) -> list[str]:
     # On a logarithmic scale one huge paragraph does not form a cluster of its own.
     smoothed = _smooth(np.log1p(ratios), sigma) * (chars > 0)
     dense = smoothed >= _threshold(smoothed)
-    kept = _regions(lines, chars * dense) & eligible
+    kept = _regions(lines, blocks, chars * dense) & eligible
     chosen = (line for line, keep in zip(lines, kept, strict=True) if keep)
     return [line.text for line in chosen if not _is_menu_entry(line)]
 
@@ -96,13 +98,14 @@ def _threshold(values: np.ndarray) -> float:
     return border
 
 
-def _regions(lines: list[Line], dense_chars: np.ndarray) -> np.ndarray:
+def _regions(lines: list[Line], blocks: list[Block], dense_chars: np.ndarray) -> np.ndarray:
     """The lines of the regions that the dense lines select."""
     votes: Counter[Block] = Counter()
-    containers: dict[Block, Block] = {}
+    containers = _containers(lines, blocks)
     for number in np.flatnonzero(dense_chars):
-        votes[_container(lines[number].block, containers)] += dense_chars[number]
-    best = max(votes, key=votes.get)
+        votes[containers[lines[number].block]] += dense_chars[number]
+    titled = {containers[line.block] for line in lines if line.block.tag == "h1"}
+    best = max(votes, key=lambda block: votes[block] * (_TITLE_BONUS if block in titled else 1))
     if best.tag in ("html", "body"):
         return _dense_runs(lines, dense_chars > 0)
 
@@ -125,20 +128,31 @@ def _dense_runs(lines: list[Line], dense: np.ndarray) -> np.ndarray:
     return kept
 
 
-def _container(block: Block, known: dict[Block, Block]) -> Block:
-    """The article around `block` or, without one, the nearest layout block of several lines."""
-    chain = []
-    while block is not None and block not in known:
-        chain.append(block)
-        block = block.parent
-    found = known.get(block)
-    for inner in reversed(chain):
-        lays_out = inner.tag not in PROSE or inner.tag == "td"
-        groups_lines = lays_out and inner.end_line - inner.first_line > 1
-        if found is None or not _is_article(found) and (_is_article(inner) or groups_lines):
-            found = inner
-        known[inner] = found
-    return found
+def _containers(lines: list[Line], blocks: list[Block]) -> dict[Block, Block]:
+    """For each block, the article around it or else the nearest layout block that groups text.
+
+    One that is a line itself, or is one of several alike that wrap a line each, groups nothing.
+    """
+    layout = {block for block in blocks if block.tag not in PROSE or block.tag == "td"}
+    alike = Counter((block.parent, _style(block)) for block in layout)
+    with_own_text = {line.block for line in lines}
+
+    def groups_text(block: Block) -> bool:
+        wraps_alone = block not in with_own_text and alike[block.parent, _style(block)] == 1
+        return wraps_alone or block.end_line - block.first_line > 1
+
+    containers = {blocks[0]: blocks[0]}
+    in_article = set()
+    for block in blocks[1:]:
+        containers[block] = containers[block.parent]
+        if block.parent in in_article:
+            in_article.add(block)
+        elif _is_article(block):
+            containers[block] = block
+            in_article.add(block)
+        elif block in layout and groups_text(block):
+            containers[block] = block
+    return containers
 
 
 def _outside_surroundings(lines: list[Line], blocks: list[Block], chars: np.ndarray) -> np.ndarray:
