@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from random import Random
 
 import pytest
 
 from tests.llm.samples import documents, odd_rows, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 from tracekiln.llm.mixing import plan_mix
 from tracekiln.llm.queries import standard_mix
 
@@ -57,7 +58,7 @@ def test_every_source_gives_its_target_whatever_the_order_of_rows(spark, thin_sl
         assert abs(sum(row.taken for row in found if row.source == source) - target) <= 0.5
 
 
-def test_slots_hold_equal_blocks_in_proportion_all_along(spark):
+def test_slots_hold_equal_blocks_in_proportion_all_along(spark, settings):
     shares = {"a": 0.5, "b": 0.3, "c": 0.2}
     table = documents(spark, corpus(1500, [*shares, "unwanted"]), SCHEMA)
     weights = spark.createDataFrame(list(shares.items()), "source string, weight double")
@@ -75,8 +76,10 @@ def test_slots_hold_equal_blocks_in_proportion_all_along(spark):
         so_far[source] += 1
         assert so_far[source] == pytest.approx(shares[source] * so_far.total(), abs=4)
 
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     mixed = mix.documents(table)
     assert mixed.dtypes == table.dtypes
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key#", final_plan(mixed))) == 2
     started = [piece.doc_id for piece in pieces if piece.first_word == 0]
     listed = [row.doc_id for row in mixed.collect()]
     remaining = iter(started)

@@ -61,7 +61,9 @@ class Mix:
         readings = self.pieces.groupBy("row_id", "key", "size", "epoch", "offset").agg(
             F.min("slot").alias("slot"), F.sum("n_words").alias("n_words")
         )
-        contents = planned.select(_key(), F.struct("*").alias("content")).dropDuplicates(["key"])
+        # With exactly the stored type, the join reuses the shuffle that removes the repeats.
+        key = _key().cast(readings.schema["key"].dataType).alias("key")
+        contents = planned.select(key, F.struct("*").alias("content")).dropDuplicates(["key"])
         whole = readings.where(2 * F.col("n_words") >= F.col("size")).join(contents, "key")
         return whole.orderBy("slot", "offset").select("content.*")
 
