@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.samples import documents, odd_rows, prose, reworded
 from tests.support import assert_same_rows
 from tracekiln.llm.edit_embedding import EditEmbedding, code_points, edit_distance
+from tracekiln.llm.edit_join import within_edits
 from tracekiln.llm.fingerprints import fingerprint, likeness, near_copies, shared_bands
 
 EMBEDDING = EditEmbedding()
@@ -42,6 +45,13 @@ def test_edit_distance_equals_the_full_table(one, other, limit):
     assert found == (row[-1] if row[-1] <= limit else None)
 
 
+@given(st.lists(st.text("abé", max_size=25), min_size=2, max_size=6), st.integers(0, 25))
+def test_many_texts_at_once_are_judged_as_one_by_one(texts, limit):
+    one, *others = (code_points(text.encode()) for text in texts)
+    expected = [edit_distance(one, other, limit) is not None for other in others]
+    assert within_edits(one, others, limit).tolist() == expected
+
+
 def test_hamming_distance_grows_with_edit_distance_and_bands_find_few_edits():
     texts = [prose(seed, 400) for seed in range(100)]
     originals, agreement = samples(*texts), {}
@@ -83,3 +93,38 @@ def test_near_copies_are_verified(spark):
         near_copies(documents(spark, rows + apart)),
         [(doc_id, 1) for doc_id, _ in rows] + [(doc_id, doc_id) for doc_id, _ in apart],
     )
+
+
+def test_long_shifted_and_evenly_edited_copies_are_found(spark):
+    # The texts and their damage are made up for the test.
+    long, short, even = prose(1, 3000), prose(2, 600)[:3000], prose(3, 400)[:2000]
+    thinned = " ".join(word for at, word in enumerate(long.split(" ")) if at % 50)
+    at_limit = "".join("#" if at % 20 == 10 else each for at, each in enumerate(even))
+    beyond = "".join("%" if at % 20 == 5 or not at else each for at, each in enumerate(even))
+    texts = [long, thinned, short, prose(4, 40)[:100] + short, even, at_limit, beyond]
+    found = near_copies(documents(spark, list(enumerate(texts))))
+    assert_same_rows(found, list(enumerate([0, 0, 2, 2, 4, 4, 6])))
+
+
+@pytest.mark.parametrize(("percent", "chunk_bytes"), [(5, 700), (30, 1 << 20), (100, 1 << 20)])
+def test_classes_equal_those_from_comparing_all_pairs(spark, monkeypatch, percent, chunk_bytes):
+    monkeypatch.setattr("tracekiln.llm.edit_join.CHUNK_BYTES", chunk_bytes)
+    # Made-up texts, each with copies that are damaged up to a little beyond the limit.
+    random, texts = Random(percent), ["", "a", "b" * 19, "b" * 20]
+    for size in (19, 20, 31, 40, 63, 64, 127, 250):
+        for letters in ("ab", "abcdefgh šé😀"):
+            text = "".join(random.choices(letters, k=size))
+            edits = size * min(percent, 30) // 100
+            texts += [text, *(mistyped(text, edits + more, size + more) for more in range(3))]
+    points, classes = [code_points(text.encode()) for text in texts], np.arange(len(texts))
+    for one, other in combinations(range(len(texts)), 2):
+        limit = max(len(texts[one]), len(texts[other])) * percent // 100
+        least, greatest = sorted(classes[[one, other]])
+        if least < greatest and edit_distance(points[one], points[other], limit) is not None:
+            classes[classes == greatest] = least
+    found = near_copies(documents(spark, list(enumerate(texts))), percent)
+    assert_same_rows(found, list(enumerate(classes.tolist())))
+
+
+def test_no_documents_give_no_classes(spark):
+    assert near_copies(documents(spark, [(1, "text")]).limit(0)).isEmpty()

@@ -1,28 +1,24 @@
-"""Document fingerprints under edit distance, and the near copies that they lead to.
+"""Document fingerprints under edit distance, and classes of near copies.
 
 A fingerprint samples a randomised embedding of the whole text (`edit_embedding`). Its samples are
-grouped into bands. Texts that agree in a whole band are candidates, and a candidate is verified by
-its exact edit distance. So no link is false, while a link may be missed: seldom for a few edits or
-for substitutions, and more often the more insertions and deletions are scattered over a text.
+grouped into bands, and texts that agree in a whole band are likely to be close. The reverse does
+not hold, as a lasting shift spoils every band. So near copies come from a join that misses no link
+(`edit_join`).
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import ColumnOrName, as_column
 from tracekiln.llm.batches import per_text
 from tracekiln.llm.corpus import valid_utf8
-from tracekiln.llm.edit_embedding import EditEmbedding, code_points, edit_distance
-from tracekiln.llm.ragged import Ragged
-from tracekiln.llm.tiles import TileJoin
+from tracekiln.llm.edit_embedding import EditEmbedding
+from tracekiln.llm.edit_join import edit_links
+from tracekiln.operators.components import connected_components
 from tracekiln.operators.ordered import with_group_totals
-from tracekiln.storage.workspace import materialize_result, releasing_shuffles
+from tracekiln.storage.workspace import materialize, materialize_result, releasing_shuffles
 
 DEFAULT_EMBEDDING = EditEmbedding()
 # The longest text of a portion sets its number of steps, so portions are large.
@@ -46,17 +42,15 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
 def shared_bands(
     one: ColumnOrName, other: ColumnOrName, embedding: EditEmbedding = DEFAULT_EMBEDDING
 ) -> Column:
-    """In how many whole bands two fingerprints agree. One makes the texts candidates."""
+    """In how many whole bands two fingerprints agree. Unrelated texts seldom share one."""
     return _equal_parts(one, other, embedding.band_samples)
 
 
-def near_copies(
-    documents: DataFrame, max_edit_percent: int = 5, embedding: EditEmbedding = DEFAULT_EMBEDDING
-) -> DataFrame:
+def near_copies(documents: DataFrame, max_edit_percent: int = 5) -> DataFrame:
     """For each row: `doc_id`, and as `class_id` the smallest id that verified links reach.
 
-    Two texts link if they share a band and at most `max_edit_percent` of the longer one's
-    characters must be edited to get the other. Equal texts always link, and null counts as empty.
+    Two texts link if at most `max_edit_percent` of the longer one's characters must be edited to
+    get the other. No link is missed or made up. Equal texts always link, and null counts as empty.
 
     Each row is judged by its own text, whether or not its id repeats. A null id names a class only
     if that has no other. Other columns are ignored, and no rows give no rows.
@@ -67,49 +61,18 @@ def near_copies(
 
     def build() -> DataFrame:
         distinct = rows.groupBy("digest", "text").agg(F.min("doc_id").alias("first_copy"))
-        items = distinct.withColumn("fingerprint", fingerprint("text", embedding)).select(
-            "digest",
-            "first_copy",
-            F.greatest(F.length("text"), F.lit(1)).alias("size"),
-            _band_keys(F.col("fingerprint"), embedding).alias("keys"),
-            F.struct("text", "fingerprint").alias("payload"),
-        )
-        matcher = partial(_EditMatcher, max_edit_percent, embedding)
-        classes = TileJoin.of(items, matcher, 1 - max_edit_percent / 100).classes()
-        named = with_group_totals(
-            classes.select("digest", "first_copy", "label"), ["label"], class_id=F.min("first_copy")
+        items = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+        components = connected_components(edit_links(items, max_edit_percent), "one", "other")
+        classes = items.join(components.toDF("id", "component"), "id", "left").select(
+            "digest", "first_copy", F.coalesce("component", "id").alias("label")
         )
+        named = with_group_totals(classes, ["label"], class_id=F.min("first_copy"))
         return rows.join(named, "digest").select("doc_id", "class_id")
 
     with releasing_shuffles(documents.sparkSession):
         return materialize_result(documents.sparkSession, build)
 
 
-class _EditMatcher:
-    """Compares the texts of a tile, whose `payload` has their `text` and `fingerprint`."""
-
-    def __init__(self, percent: int, embedding: EditEmbedding, tile: pa.RecordBatch) -> None:
-        self._percent = percent
-        self._texts = Ragged.from_binary(tile["payload"].field("text"))
-        samples = Ragged.from_binary(tile["payload"].field("fingerprint")).values
-        self._bands = samples.reshape(len(tile), embedding.bands, embedding.band_samples)
-
-    def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
-        shared = (self._bands[others] == self._bands[one]).all(axis=2).sum(axis=1)
-        return others[np.argsort(-shared)[: np.count_nonzero(shared)]]
-
-    def confirm(self, one: int, other: int) -> bool:
-        first, second = (code_points(self._texts[row].tobytes()) for row in (one, other))
-        limit = max(len(first), len(second)) * self._percent // 100
-        return edit_distance(first, second, limit) is not None
-
-
-def _band_keys(samples: Column, embedding: EditEmbedding) -> Column:
-    width = F.lit(embedding.band_samples)
-    starts = F.sequence(F.lit(1), F.lit(embedding.samples), width)
-    return F.transform(starts, lambda start: F.xxhash64(start, samples.substr(start, width)))
-
-
 def _equal_parts(one: ColumnOrName, other: ColumnOrName, part_bytes: int) -> Column:
     first, second, width = as_column(one), as_column(other), F.lit(part_bytes)
     starts = F.sequence(F.lit(1), F.length(first), width)

@@ -127,7 +127,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of near copies, found by fingerprint and verified by edit distance."""
+    """Every document's class of near copies, which are linked by an edit distance up to 5%."""
     return near_copies(read_documents(spark, data_dir))
 
 
