@@ -48,6 +48,33 @@ def test_the_article_alone_is_kept(layout):
     assert content_blocks(LAYOUTS[layout]) == BLOCKS
 
 
+LEAD, REST = BODY.split("<p>Short.")
+SPLIT_LAYOUTS = {
+    "lead and body": f"<div class=lead>{LEAD}</div><div class=body><p>Short.{REST}</div>",
+    "no hints": f"<div class=a>{LEAD}</div><div class=b><p>Short.{REST}</div>",
+    "advert between": f"""<div><div class=a>{LEAD}</div></div><div class=advert>{OTHER}</div>
+        <p>Short.</p><div class=b>{REST}</div>""",
+    "named continuation": "<div class=a>" + BODY.replace("<h2>", "</div><div class=story><h2>"),
+}
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_split_over_unlike_blocks_is_kept_whole(layout):
+    page = f"{SPLIT_LAYOUTS[layout]}</div><ul>{LINKS}</ul><div class=z><p>{OTHER}</div>"
+    assert content_blocks(page) == BLOCKS
+
+
+@pytest.mark.parametrize("lead", [OTHER, f"<p>{OTHER}</p>"], ids=["bare", "paragraph"])
+def test_a_lead_before_the_best_region_is_kept(lead):
+    page = f"<div class=lead>{lead}</div><div class=body>{REST}</div><div>Made here</div>"
+    assert content_blocks(page) == [OTHER, *BLOCKS[3:]]
+
+
+def test_a_whole_article_goes_on_in_a_block_named_as_article_text():
+    page = f"<div class=lead>{BODY}</div><div class=body><p>{OTHER}</div>"
+    assert content_blocks(page) == [*BLOCKS, OTHER]
+
+
 def test_an_article_of_one_paragraph_leaves_its_neighbours_out():
     page = f"<div><div class=a><p>{OTHER}</p></div><div class=b>Made here</div></div>"
     assert content_blocks(page) == [OTHER]

@@ -6,8 +6,9 @@ two-means clustering gives the threshold above which a line is content.
 
 Ratios alone cannot tell a long advert or reader comment from an article, and they lose short
 paragraphs. So text that the markup declares to be something else counts as no text, and the dense
-lines select whole regions: the block in which most of their text stands, and its like-styled
-siblings.
+lines select whole regions: the block in which most of their text stands, its like-styled
+siblings, and the dense regions that adjoin them. A declared article or main part decides before the
+ratios do: text outside it counts as no text.
 """
 
 from __future__ import annotations
@@ -39,11 +40,14 @@ _SURROUNDING_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner promo sponsor sponsored "
     "comment comments replies discussion".split()
 )
+_ARTICLE_WORDS = frozenset("article body content continued entry post story text".split())
 # Class names such as "has-sidebar" or "tag-social" describe a page and mark no part of it.
 _DESCRIBING_CLASS = re.compile(r"(?:\b|_)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # The text beside a page's title counts this many times, so that long comments do not outvote it.
 _TITLE_BONUS = 4
+# A title with more paragraphs than this beside it is an article by itself, and not just a lead.
+_LEAD_PARAGRAPHS = 3
 
 
 def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
@@ -75,11 +79,13 @@ def content_blocks(html: str, sigma: float = 1.0) -> list[str]:
     if not chars.any():
         return []
 
-    ratios = chars / np.array([max(line.tags, 1) for line in lines])
     # On a logarithmic scale one huge paragraph does not form a cluster of its own.
-    smoothed = _smooth(np.log1p(ratios), sigma) * (chars > 0)
+    ratios = np.log1p(chars / np.array([max(line.tags, 1) for line in lines]))
+    smoothed = _smooth(ratios, sigma) * (chars > 0)
     dense = smoothed >= _threshold(smoothed)
-    kept = _regions(lines, blocks, chars * dense) & eligible
+    # Smoothing lifts any scrap beside an article. A solid line is dense without that help too.
+    solid = dense & (ratios >= _threshold(ratios))
+    kept = _regions(lines, blocks, chars * dense, solid, eligible) & eligible
     chosen = (line for line, keep in zip(lines, kept, strict=True) if keep)
     return [line.text for line in chosen if not _is_menu_entry(line)]
 
@@ -98,7 +104,13 @@ def _threshold(values: np.ndarray) -> float:
     return border
 
 
-def _regions(lines: list[Line], blocks: list[Block], dense_chars: np.ndarray) -> np.ndarray:
+def _regions(
+    lines: list[Line],
+    blocks: list[Block],
+    dense_chars: np.ndarray,
+    solid: np.ndarray,
+    eligible: np.ndarray,
+) -> np.ndarray:
     """The lines of the regions that the dense lines select."""
     votes: Counter[Block] = Counter()
     containers = _containers(lines, blocks)
@@ -113,11 +125,52 @@ def _regions(lines: list[Line], blocks: list[Block], dense_chars: np.ndarray) ->
     for block in votes:
         if block.parent is best.parent and _style(block) == _style(best):
             kept[block.first_line : block.end_line] = True
+    kept |= _adjoining(lines, containers, best, solid, eligible)
     if (first := kept.argmax()) and lines[first - 1].block.tag in HEADINGS:
         kept[first - 1] = True
     return kept
 
 
+def _adjoining(
+    lines: list[Line],
+    containers: dict[Block, Block],
+    best: Block,
+    solid: np.ndarray,
+    eligible: np.ndarray,
+) -> np.ndarray:
+    """The regions with a solid line on either side of `best`, and the running text between.
+
+    Each side ends at a menu or a teaser. Unmarked comments look like more of the article, so after
+    a whole article with its title the next region must be named as article text.
+    """
+    tags = [line.block.tag for line in lines[best.first_line : best.end_line]]
+    is_whole = "h1" in tags and sum(tag not in HEADINGS for tag in tags) > _LEAD_PARAGRAPHS
+    numbers, solids = np.flatnonzero(eligible), totals_before(solid)
+    before, after = numbers[numbers < best.first_line][::-1], numbers[numbers >= best.end_line]
+    kept = np.zeros(len(lines), bool)
+    for side, needs_name in ((before, False), (after, is_whole)):
+        between = []
+        for number in side:
+            if kept[number]:
+                continue
+            line = lines[number]
+            region = containers[line.block]
+            if _is_menu_entry(line) or _is_article(region) and not _is_article(best):
+                break
+            start, end = region.first_line, region.end_line
+            # A line whose region lies around the best one stands for itself.
+            if start <= best.first_line < end:
+                region, start, end = line.block, number, number + 1
+            if solids[start] < solids[end]:
+                if needs_name and _ARTICLE_WORDS.isdisjoint(_name_words(region)):
+                    break
+                kept[start:end] = kept[between] = True
+                between, needs_name = [], False
+            elif line.block.tag in PROSE:
+                between.append(number)
+    return kept
+
+
 def _dense_runs(lines: list[Line], dense: np.ndarray) -> np.ndarray:
     """For a page without layout blocks: the dense lines and the running text that adjoins them."""
     kept = np.zeros(len(lines), bool)
@@ -225,12 +278,14 @@ def _is_surroundings(block: Block) -> bool:
     marks = block.attributes
     if block.tag in _SURROUNDING_TAGS or marks.get("role") in _SURROUNDING_ROLES:
         return True
-    if not marks:
-        return False
+    return bool(marks) and not _SURROUNDING_WORDS.isdisjoint(_name_words(block))
+
+
+def _name_words(block: Block) -> list[str]:
+    marks = block.attributes
     # The id of a heading is an anchor made from its words.
     names = f"{marks.get('class') or ''} {block.tag not in HEADINGS and marks.get('id') or ''}"
-    words = _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))
-    return not _SURROUNDING_WORDS.isdisjoint(map(str.lower, words))
+    return [word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))]
 
 
 def _is_menu_entry(line: Line) -> bool:
