@@ -19,9 +19,33 @@ PORTION_BYTES = 1 << 20
 
 def portions(texts: pa.Array | pa.ChunkedArray, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold about `size` bytes together. A text is never cut."""
-    before = totals_before(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.flatnonzero(changes(before // size)).tolist()
-    return (slice(*bounds) for bounds in pairwise([*firsts, len(texts)]))
+    return portions_by_size(pc.binary_length(texts).to_numpy(), size)
+
+
+def portions_by_size(sizes: np.ndarray, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Consecutive rows whose `sizes` add up to about `size`."""
+    firsts = np.flatnonzero(changes(totals_before(sizes)[:-1] // size)).tolist()
+    return (slice(*bounds) for bounds in pairwise([*firsts, len(sizes)]))
+
+
+def regrouped(batches: Iterable[pa.RecordBatch], sizes: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Batches that end with the row at which their column `sizes` has added up to `size`."""
+    pending, room = [], size
+    for batch in batches:
+        totals, start = totals_before(batch[sizes].to_numpy()), 0
+        while (end := int(np.searchsorted(totals, totals[start] + room))) <= len(batch):
+            yield pa.concat_batches([*pending, batch[start:end]])
+            pending, room, start = [], size, end
+        if start < len(batch):
+            pending.append(batch[start:])
+            room -= totals[-1] - totals[start]
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own, for rows that are large."""
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
 def per_text(
@@ -42,6 +66,11 @@ def struct_of(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
+def one_list(values: pa.Array) -> pa.ListArray:
+    """A single row that lists all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """One batch for each run of rows with equal numeric `keys`, wherever the batches were cut."""
     pending, pending_key = [], None
