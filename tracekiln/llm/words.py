@@ -23,9 +23,10 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def split_words(texts: Ragged) -> Words:
-    """The words of each text, in order."""
-    inside = (texts.values != SPACE) & (texts.values - np.uint8(0x09) > 0x0D - 0x09)
+def split_words(texts: Ragged, inside: np.ndarray | None = None) -> Words:
+    """The words of each text, in order. `inside` can mark other bytes as those of words."""
+    if inside is None:
+        inside = (texts.values != SPACE) & (texts.values - np.uint8(0x09) > 0x0D - 0x09)
     continues = np.append(False, inside)
     continues[:-1] &= inside
     continues[texts.offsets] = False
