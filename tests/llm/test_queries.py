@@ -11,18 +11,26 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tests.llm.test_byte_pairs import library_for
 from tests.support import assert_same_rows, duck, table_rows
 from tracekiln.llm import queries
-from tracekiln.llm.corpus import tokenizer_path
+from tracekiln.llm.corpus import read_embeddings, tokenizer_path
+from tracekiln.llm.rank_codec import Ranks
 
 
 def texts(folder: str) -> list[tuple[int, str]]:
     return sorted((row["doc_id"], row["text"] or "") for row in table_rows(folder, "documents"))
 
 
-@pytest.mark.parametrize("name", ["license_scan", "quality_rules", "url_filter"])
+def by_sql(folder: str, name: str):
+    return duck(folder).sql((files("tracekiln.llm") / f"sql/{name}.sql").read_text())
+
+
+@pytest.mark.parametrize(
+    "name", ["license_scan", "quality_rules", "url_filter", "benchmark_search"]
+)
 def test_query_equals_its_sql(spark, data_dir, name):
-    expected = duck(data_dir).sql((files("tracekiln.llm") / f"sql/{name}.sql").read_text())
+    expected = by_sql(data_dir, name)
     found = getattr(queries, name)(spark, data_dir)
     assert_same_rows(found.select(*expected.columns), expected.fetchall())
 
@@ -46,3 +54,20 @@ def test_piece_encoding_equals_the_library(spark, data_dir):
         digests = (hashlib.sha256(content).hexdigest() for content in contents)
         expected.append((doc_id, len(ids), *digests, len(text.encode())))
     assert_same_rows(queries.piece_encoding(spark, data_dir), expected)
+
+
+def test_standard_triplets_equal_their_sql(spark, larger_data_dir):
+    found = queries.standard_triplets(read_embeddings(spark, larger_data_dir))
+    assert_same_rows(found, by_sql(larger_data_dir, "standard_triplets").fetchall())
+
+
+def test_byte_pair_encoding_equals_the_library(spark, data_dir):
+    library = library_for(Ranks.from_file(tokenizer_path(queries.BYTE_PAIR_RANKS)))
+    expected = []
+    for doc_id, text in texts(data_dir):
+        ids = library.encode_ordinary(text)
+        digests = (
+            hashlib.sha256(it.encode()).hexdigest() for it in (" ".join(map(str, ids)), text)
+        )
+        expected.append((doc_id, len(ids), *digests))
+    assert_same_rows(queries.byte_pair_encoding(spark, data_dir), expected)

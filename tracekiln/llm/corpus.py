@@ -22,6 +22,16 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "pages"))
 
 
+def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `benchmark`, with `item_id` and `text`."""
+    return spark.read.parquet(table_path(folder, "benchmark"))
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `embeddings`, with `vec_id`, `embedding` and `label`."""
+    return spark.read.parquet(table_path(folder, "embeddings"))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, which defaults to the environment's `TOKENIZER_DIR`."""
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):

@@ -13,17 +13,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracekiln.llm import sentence_pieces
+from tracekiln.llm import byte_pairs, sentence_pieces
 from tracekiln.llm.batches import struct_of
-from tracekiln.llm.corpus import read_documents, read_pages, tokenizer_path
+from tracekiln.llm.corpus import read_benchmark, read_documents, read_pages, tokenizer_path
 from tracekiln.llm.fingerprints import near_copies
+from tracekiln.llm.hard_negatives import Mining, mine_hard_negatives
 from tracekiln.llm.html_content import main_text
 from tracekiln.llm.jaccard import Similarity, similarity_components
+from tracekiln.llm.lexical_search import build_lexical_index
 from tracekiln.llm.license_templates import BASE_PHRASES, standard_templates
 from tracekiln.llm.licenses import scan_licenses
 from tracekiln.llm.mixing import Mix, plan_mix, repeating_weights
 from tracekiln.llm.quality import judge_quality
 from tracekiln.llm.ragged import Ragged
+from tracekiln.llm.rank_codec import Ranks
 from tracekiln.llm.substring_dedup import find_repeated_spans
 from tracekiln.llm.token_ids import Vocabulary
 from tracekiln.llm.token_store import write_token_store
@@ -32,6 +35,7 @@ from tracekiln.sources.tables import literal_table
 from tracekiln.storage.workspace import scratch_folder
 
 BYTE_PAIR_VOCABULARY, END_ID = "byte_bpe_50k.json", 0
+BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = (
     ("org", "/", ALLOW),
@@ -149,6 +153,32 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_pages(spark, data_dir), rules).drop("url")
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that BM25 ranks highest for each benchmark item."""
+    documents, folder = read_documents(spark, data_dir), scratch_folder(spark, "index")
+    index = build_lexical_index(documents, folder, saturation_tenths=12, length_percent=25)
+    return index.search(read_benchmark(spark, data_dir), top=20, key="item_id")
+
+
+def standard_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every 50th id, five positives with three negatives each at 50% to 95% of their score."""
+    mining = Mining(positives=5, negatives=3, low_percent=50, high_percent=95, scale=256)
+    return mine_hard_negatives(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), mining)
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by byte-pair ranks and decoded again: digests of the ids and bytes."""
+    ranks = Ranks.from_file(tokenizer_path(BYTE_PAIR_RANKS))
+    ids = byte_pairs.encode("text", ranks).alias("ids")
+    encoded = read_documents(spark, data_dir).select("doc_id", ids)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode("ids", ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def _as_uint32(lists: pa.ListArray) -> Ragged:
     numbers = lists.flatten().to_numpy().astype("<u4")
     return Ragged.from_lengths(numbers, lists.value_lengths().to_numpy())
