@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
+from collections.abc import Iterator
 from itertools import groupby, product
 from random import Random
 
@@ -22,6 +23,7 @@ from tracekiln.operators.lifecycle import refine_events, rejected_events
 from tracekiln.operators.ordered import OrderedGroups
 from tracekiln.operators.ordinal import with_ordinals
 from tracekiln.operators.runs import collapse_runs
+from tracekiln.operators.slices import MIN_ROWS_SETTING
 
 READINGS = "key string, time timestamp_ntz, id long, value long"
 CANDIDATES = "host long, event_time timestamp_ntz, event string, properties struct<size: string>"
@@ -160,7 +162,11 @@ def test_choosing_rows_and_values(spark):
     assert_same_rows(frame.agg(first_non_null("value", "id")), [(7,)])
 
 
-def test_ordinals_follow_code_points_within_each_scope(spark, any_slices):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_ordinals_follow_code_points_within_each_scope(
+    spark, any_slices, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("tracekiln.operators.ordinal.MAX_BROADCAST_BYTES", broadcast_bytes)
     names = ["", "UNKNOWN", "c02", "c02x", "c10", "é", "\uffee", "😀"]
     expected = [("a", name, place) for place, name in enumerate(names)] * 2
     expected += [("a", None, None), ("b", "c10", 0)]
@@ -210,6 +216,53 @@ def test_life_cycle_equals_a_loop_on_every_short_history(spark, any_slices):
     assert_same_rows(refine_events(kept, ["host"]).drop("properties"), expected)
 
 
+def judged_in_a_loop(events: list[tuple]) -> Iterator[tuple]:
+    """Each event of one machine with the reason to drop it, and the last one kept before it."""
+    flags, last = {"CREATE": False, "ENABLE": False}, None
+    repeats = {
+        "CREATE": ("CREATE", True, "already_created"),
+        "DELETE": ("CREATE", False, "not_created"),
+        "ENABLE": ("ENABLE", True, "already_enabled"),
+        "DISABLE": ("ENABLE", False, "not_enabled"),
+    }
+    for time, event, properties in sorted(events):
+        flag, value, reason = repeats.get(event, (None, None, "no_change"))
+        if last is None and event != "CREATE":
+            yield time, event, "before_create", None, None
+        elif flags[flag] == value if flag else properties == last[2]:
+            yield time, event, reason, *last[:2]
+        else:
+            yield time, event, None
+            flags[flag], last = value, (time, event, properties)
+
+
+@pytest.mark.parametrize("slice_rows", [2, 5, 30])
+def test_life_cycle_equals_a_loop_wherever_long_histories_are_cut(spark, settings, slice_rows):
+    settings({MIN_ROWS_SETTING: str(slice_rows), "spark.sql.shuffle.partitions": "1024"})
+    random, rows, judged = Random(slice_rows), [], []
+    for host in range(300):
+        # Each machine favours other events, so there are long runs and late first CREATEs.
+        weights = [random.random() ** 3 for _ in range(5)]
+        names = random.choices(["CREATE", "DELETE", "ENABLE", "DISABLE", "UPDATE"], weights, k=120)
+        events = {(at(random.randrange(200)), name): (random.choice("aab"),) for name in names}
+        events = [(*moment, properties) for moment, properties in events.items()]
+        rows += [(host, *event) for event in events]
+        judged += [(host, *verdict) for verdict in judged_in_a_loop(events)]
+
+    candidates = spark.createDataFrame(rows, CANDIDATES)
+    assert_same_rows(rejected_events(candidates, ["host"]), [row for row in judged if row[3]])
+    kept = refine_events(candidates, ["host"]).drop("properties")
+    assert_same_rows(kept, [row[:3] for row in judged if not row[3]])
+
+
+def test_keys_that_differ_only_in_where_their_null_is_stay_apart(spark, thin_slices):
+    rows = [(*key, n) for key in (("a", None), (None, "a"), (None, None)) for n in range(50)]
+    frame = spark.createDataFrame(rows, "one string, other string, n long")
+    numbered = OrderedGroups.of(frame, ["one", "other"], "n").running(place=ordered.count_before())
+    assert numbered.cuts.count > 30
+    assert_same_rows(numbered.rows(), [(*row, row[2]) for row in rows])
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1001, 1050)]
     links = [*chain, *star, *star, (-1, -1)]

@@ -8,18 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sample_cloud import OPTIONS
-from tests.support import at, final_plan
+from tests.support import at, final_plan, rows_moved
 from tracekiln import VM
 from tracekiln.analytics import queries as reports
 from tracekiln.analytics.neighbours import coresidency
 from tracekiln.cloud import Cloud
 from tracekiln.functions.times import plus_seconds, timestamp_literal
 from tracekiln.jobs import queries as jobs
+from tracekiln.operators.asof import asof_join
 from tracekiln.operators.joins import salted_join
 from tracekiln.operators.lifecycle import refine_events
 from tracekiln.operators.ordered import OrderedGroups, count_before
+from tracekiln.operators.ordinal import with_ordinals
 from tracekiln.operators.overlaps import BLOCK, pairs_to_examine
 from tracekiln.plans import instances
+from tracekiln.storage import workspace
 
 ROWS, TASKS = 120_000, 32
 
@@ -89,11 +92,63 @@ def test_instance_trace_parses_each_log_once_with_pushed_filters(spark, data_dir
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
 
-def test_chained_steps_shuffle_and_sort_all_rows_once(skewed):
+@pytest.fixture
+def moves(settings, monkeypatch):
+    """Gives the rows shuffled and sorted for a result, and for all that was stored on the way."""
+    settings({"spark.sql.adaptive.enabled": "false"})
+    counts, store = [], workspace._store
+
+    def record(rows, *place):
+        stored = store(rows, *place)
+        counts.append(rows_moved(rows))
+        return stored
+
+    monkeypatch.setattr(workspace, "_store", record)
+    return lambda result: [sum(kind) for kind in zip(*counts, rows_moved(result), strict=True)]
+
+
+def test_independent_steps_shuffle_all_rows_once(skewed, moves):
     steps = OrderedGroups.of(skewed, ["key"], "time").running(place=count_before())
-    plan = final_plan(steps.where(F.col("place") % 2 == 0).previous(before="id").rows())
-    all_rows = plan[: plan.index("FileScan")]
-    assert all_rows.count("Exchange") == all_rows.count("Sort [") == 1
+    shuffled, sorted_rows = moves(steps.previous(before="id").rows())
+    # The hot third is also sorted by its slices' numbers, to find the last row of each.
+    assert ROWS <= shuffled < 1.03 * ROWS and sorted_rows < 1.37 * ROWS
+
+
+def test_a_step_that_builds_on_another_repeats_it_only_for_the_hot_key(skewed, moves):
+    steps = OrderedGroups.of(skewed, ["key"], "time").running(place=count_before())
+    shuffled, sorted_rows = moves(steps.where(F.col("place") % 2 == 0).previous(before="id").rows())
+    assert shuffled < 1.37 * ROWS and sorted_rows < 1.55 * ROWS
+
+
+def test_asof_join_shuffles_and_sorts_its_left_rows_once(skewed, moves):
+    news = skewed.where(F.col("id") % 100 == 0)
+    joined = asof_join(skewed, news, ["key"], "time", "time", "id", {"latest": "id"})
+    assert all(ROWS < count < 1.04 * ROWS for count in moves(joined))
+
+
+def test_life_cycle_shuffles_and_sorts_hot_rows_once(skewed, moves):
+    names = F.lit(["CREATE", "UPDATE", "ENABLE", "DISABLE", "DELETE"])
+    candidates = skewed.select(
+        (F.col("id") % 3).alias("host"),
+        F.col("time").alias("event_time"),
+        F.get(names, F.pmod(F.hash("id"), F.lit(5))).alias("event"),
+        F.struct(F.col("id") % 2).alias("properties"),
+    )
+    assert all(ROWS < count < 1.05 * ROWS for count in moves(refine_events(candidates, ["host"])))
+
+
+def test_numbering_a_short_list_shuffles_no_row(skewed, moves):
+    racks = skewed.withColumns({"site": F.lit("a"), "rack": (F.col("key") % 40).cast("string")})
+    assert max(moves(with_ordinals(racks, ["site"], "rack", "number", "id"))) < ROWS / 100
+
+
+def test_slices_are_found_by_compiled_code_in_a_plan_of_fixed_size(skewed, settings, thin_slices):
+    settings({"spark.sql.shuffle.partitions": "1024"})
+    groups = OrderedGroups.of(skewed.withColumn("key", F.col("id") % 3), ["key"], "time")
+    steps = groups.running(place=count_before()).previous(before="place").following(after="before")
+    plan = steps.rows()._jdf.queryExecution().executedPlan().toString()
+    assert groups.cuts.count > 10_000
+    assert len(plan) < 300_000 and "lambda" not in plan
 
 
 def test_refined_hypervisor_events_need_at_most_five_shuffles(spark, odd_dir, stored_plans):

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Iterable
 from functools import lru_cache, reduce, wraps
 from operator import and_
+from typing import TypeVar
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -37,11 +39,11 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(as_column(number), F.lit(0))
 
 
-def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Reuse a large expression within a Spark application; each node costs calls to the JVM."""
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse large expressions within a Spark application; each node costs calls to the JVM."""
 
     @lru_cache(maxsize=1024)
-    def remembered(_application: Hashable, *arguments: Hashable) -> Column:
+    def remembered(_application: Hashable, *arguments: Hashable) -> Built:
         return build(*arguments)
 
     return wraps(build)(lambda *given: remembered(SparkSession.active().sparkContext, *given))

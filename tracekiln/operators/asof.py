@@ -29,7 +29,8 @@ def asof_join(
     rows at one instant the highest `tie_break` is the latest. With no such row the column is
     null or, with `or_first`, the key's earliest value. Null keys and times match nothing.
 
-    The two sides are merged into one timeline, so no pairs of rows are formed.
+    The two sides are merged into one timeline, so no pairs of rows are formed. It is shuffled and
+    sorted once. A hot key is cut into slices, between which only its right rows are summed up.
     """
     news = right.where(present(*keys, right_time)).select(
         *keys,
@@ -56,6 +57,6 @@ def asof_join(
     timeline = questions.unionByName(news, allowMissingColumns=True)
     # The hash lets a great many left rows of one instant be cut into slices.
     order = ("_time", is_left, "_tie", F.xxhash64("_left"))
-    merged = OrderedGroups.of(timeline, keys, *order).running(**folds)
+    merged = OrderedGroups.for_one_step(timeline, keys, *order).running(**folds)
     restored = (name if name in keys else F.col("_left")[name].alias(name) for name in left.columns)
     return merged.rows().where(is_left).select(*restored, *answers)

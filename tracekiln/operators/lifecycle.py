@@ -11,6 +11,12 @@ The rules speak of kept events, yet need no row-by-row state. A CREATE, DELETE,
 is only dropped if it repeats the state, so the previous candidate of its pair shows that state
 whether it was kept or not. Likewise, a dropped UPDATE has the properties of the last kept event.
 
+A machine with very many candidates is cut into slices, and all rows are shuffled and sorted once.
+That pass settles every candidate of a slice but a few at its start, whose predecessors lie in other
+slices. Those, its first CREATE and its last event of each kind make up the slice's summary: about
+ten candidates that do to any state what the whole slice does. So the same rules, run over a
+machine's summaries one after the other, settle the rest, and their verdicts are broadcast back.
+
 Candidates have the columns `event_time`, `event` and `properties`, usually a struct, and are
 unique in machine, time and event.
 """
@@ -19,14 +25,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tracekiln.functions.columns import ColumnOrName, as_column, present
-from tracekiln.operators.ordered import OrderedGroups, last_before, min_before
+from tracekiln.functions.columns import ColumnOrName, as_column, built_once, present
+from tracekiln.operators.slices import SLICE, store_with_cuts
+from tracekiln.storage.workspace import materialize
 
 CREATE, UPDATE, DELETE, ENABLE, DISABLE = "CREATE", "UPDATE", "DELETE", "ENABLE", "DISABLE"
 
+_BEFORE_CREATE = "before_create"
+
 
 def switch_event(is_off: ColumnOrName) -> Column:
     """DISABLE for a machine that is switched off, else ENABLE."""
@@ -44,46 +53,120 @@ def sets_enabled() -> Column:
 
 
 def refine_events(candidates: DataFrame, machine: Sequence[str]) -> DataFrame:
-    """The candidates that the rules keep. `machine` names the columns that identify a machine."""
-    return (
-        _check_pairs(candidates, machine)
-        .where(F.col("reason").isNull())
-        .previous(properties_before="properties")
-        .where(~_changes_nothing())
-        .rows()
-        .select(*candidates.columns)
-    )
+    """The candidates that the rules keep, read from a stored table. `machine` names their keys."""
+    judged = _judge_slices(candidates, machine).drop("_kept")
+    settled = _settle(judged.where(~present("reason") | present("_summary")), machine)
+    return settled.where(~present("reason")).select(*candidates.columns)
 
 
 def rejected_events(candidates: DataFrame, machine: Sequence[str]) -> DataFrame:
     """The other candidates, with the `reason` and the last kept event before each."""
-    reason = F.col("reason")
-    moment = F.struct(F.col("event_time").alias("kept_time"), F.col("event").alias("kept_event"))
-    return (
-        _check_pairs(candidates, machine)
-        .running(properties_before=last_before(F.when(reason.isNull(), F.col("properties"))))
-        .with_columns(reason=F.coalesce(reason, F.when(_changes_nothing(), "no_change")))
-        .running(kept=last_before(F.when(reason.isNull(), moment)))
-        .where(reason.isNotNull())
-        .rows()
-        .select(*machine, "event_time", "event", "reason", "kept.*")
+    rejected = _settle(_judge_slices(candidates, machine), machine).where(present("reason"))
+    elsewhere = F.array_max(F.filter("_kept_in_summaries", lambda moment: moment < _moment()))
+    kept = F.when(F.col("reason") != _BEFORE_CREATE, F.greatest("_kept", elsewhere))
+    return rejected.withColumn("_kept", kept).select(
+        *machine,
+        "event_time",
+        "event",
+        "reason",
+        F.col("_kept.event_time").alias("kept_time"),
+        F.col("_kept.event").alias("kept_event"),
     )
 
 
-def _check_pairs(candidates: DataFrame, machine: Sequence[str]) -> OrderedGroups:
-    """Add the `reason`, if any, for which the first three rules drop a candidate."""
-    event, time = F.col("event"), F.col("event_time")
-    switch = F.when(present(sets_enabled()), F.struct(time, sets_enabled().alias("on")))
-    history = OrderedGroups.of(candidates, machine, "event_time", "event").running(
-        first_created=min_before(F.when(event == CREATE, time)),
-        created=last_before(sets_created()),
-        switch=last_before(switch),
+def _judge_slices(candidates: DataFrame, machine: Sequence[str]) -> DataFrame:
+    """Add the `reason` to drop a candidate and the last event `_kept`, as far as its slice shows.
+
+    In a slice the machine is taken to have been created before. The candidates of its summary get,
+    as `_summary`, what is known of their predecessors.
+    """
+    stored, cuts = store_with_cuts(candidates, machine, ["event_time", "event"])
+    rows = cuts.numbered(stored)
+    for columns in _steps_in_slice(*machine):
+        rows = rows.withColumns(columns)
+    return rows.select(*candidates.columns, SLICE, "reason", "_kept", "_summary")
+
+
+def _settle(judged: DataFrame, machine: Sequence[str]) -> DataFrame:
+    """Store the judged slices, and give every candidate its final `reason`."""
+    stored = materialize(judged)
+    summaries = stored.where(present("_summary"))
+    for columns in _steps_across_slices(*machine):
+        summaries = summaries.withColumns(columns)
+    verdicts = summaries.groupBy(*machine, SLICE, "_since").agg(
+        F.map_from_entries(F.collect_list(F.struct(_moment(), "reason"))).alias("_reasons"),
+        F.collect_list("_kept").alias("_kept_in_summaries"),
     )
-    # CREATE sorts first within an instant, so a switch at the time of the first one follows it.
-    switched_on = F.col("switch.on") & (F.col("switch.event_time") >= F.col("first_created"))
-    created, enabled = F.col("created").eqNullSafe(True), switched_on.eqNullSafe(True)
-    return history.with_columns(
-        reason=F.when((event != CREATE) & F.col("first_created").isNull(), "before_create")
+    reason = (
+        F.when(present("_summary"), F.try_element_at("_reasons", _moment()))
+        .when(present(SLICE) & _is_early(), _BEFORE_CREATE)
+        .otherwise(F.col("reason"))
+    )
+    settled = stored.join(F.broadcast(verdicts.drop(*machine)), SLICE, "left")
+    return settled.withColumn("reason", reason)
+
+
+@built_once
+def _steps_in_slice(*machine: str) -> list[dict[str, Column]]:
+    """Columns to add in turn. A candidate `_is_open` if its verdict rests on an earlier slice."""
+    earlier, whole = _frames(*machine, SLICE)
+    time, event, is_cut = F.col("event_time"), F.col("event"), present(SLICE)
+    is_switch, is_open, born = present(sets_enabled()), F.col("_is_open"), F.col("_born")
+    follows_birth = ((F.col("_switch.event_time") < born) & (time >= born)).eqNullSafe(True)
+    lacks_switch = is_switch & (~present("_switch") | follows_birth)
+    lacks_predecessor = present(sets_created()) & ~present("_created") | lacks_switch
+    passes = ~is_open & ~present("reason")
+    follows_open = F.coalesce(_last(F.when(is_open | passes, is_open), earlier), F.lit(True))
+    sums_up = is_open | (event == CREATE) & (time == born)
+    for kind in (present(sets_created()), is_switch, passes):
+        sums_up |= _moment() == _last(F.when(kind, _moment()), whole)
+    return [
+        {
+            "_born": _first_created().over(whole),
+            "_since": F.min(F.when(is_cut | (event == CREATE), time)).over(whole),
+            "_created": _last(sets_created(), earlier),
+            "_switch": _last(_switch(), earlier),
+        },
+        {"_is_open": is_cut & lacks_predecessor},
+        {"reason": F.when(~is_open, _out_of_turn())},
+        {
+            "_passed": _last(F.when(passes, _moment("properties")), earlier),
+            "_is_open": is_open | is_cut & (event == UPDATE) & follows_open,
+        },
+        {"reason": F.when(~is_open, _or_no_change())},
+        {
+            "_kept": _last(F.when(passes, _moment()), earlier),
+            "_summary": F.when(is_cut & sums_up, F.struct("_created", "_switch", "_passed")),
+        },
+    ]
+
+
+@built_once
+def _steps_across_slices(*machine: str) -> list[dict[str, Column]]:
+    """The same for summaries, where a predecessor is in a row's `_summary` or an earlier row."""
+    earlier, whole = _frames(*machine)
+    passed = _last(F.when(~present("reason"), _moment("properties")), earlier)
+    kept = F.when(~present("reason"), _moment())
+    return [
+        {
+            "_since": _first_created().over(whole),
+            "_created": F.coalesce("_summary._created", _last(sets_created(), earlier)),
+            "_switch": F.coalesce("_summary._switch", _last(_switch(), earlier)),
+        },
+        {"reason": _out_of_turn()},
+        {"_passed": F.greatest("_summary._passed", passed)},
+        {"reason": _or_no_change()},
+        {"_kept": F.coalesce(kept, _last(kept, earlier))},
+    ]
+
+
+def _out_of_turn() -> Column:
+    """Why the first three rules drop a candidate, given `_since`, `_created` and `_switch`."""
+    event, created = F.col("event"), F.col("_created").eqNullSafe(True)
+    switched_on = F.col("_switch.on") & (F.col("_switch.event_time") >= F.col("_since"))
+    enabled = switched_on.eqNullSafe(True)
+    return (
+        F.when(_is_early(), _BEFORE_CREATE)
         .when((event == CREATE) & created, "already_created")
         .when((event == DELETE) & ~created, "not_created")
         .when((event == ENABLE) & enabled, "already_enabled")
@@ -91,5 +174,36 @@ def _check_pairs(candidates: DataFrame, machine: Sequence[str]) -> OrderedGroups
     )
 
 
-def _changes_nothing() -> Column:
-    return (F.col("event") == UPDATE) & F.col("properties").eqNullSafe(F.col("properties_before"))
+def _or_no_change() -> Column:
+    """The `reason` so far, or else that of the fourth rule, given the last candidate `_passed`."""
+    is_same = F.col("properties").eqNullSafe(F.col("_passed.properties"))
+    return F.coalesce("reason", F.when((F.col("event") == UPDATE) & is_same, "no_change"))
+
+
+def _is_early() -> Column:
+    """CREATE sorts first within an instant, so events at the time of the first one follow it."""
+    return ~(F.col("event_time") >= F.col("_since")).eqNullSafe(True)
+
+
+def _first_created() -> Column:
+    return F.min(F.when(F.col("event") == CREATE, F.col("event_time")))
+
+
+def _switch() -> Column:
+    return F.when(present(sets_enabled()), F.struct("event_time", sets_enabled().alias("on")))
+
+
+@built_once
+def _moment(*more: str) -> Column:
+    return F.struct("event_time", "event", *more)
+
+
+def _last(value: Column, frame: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(frame)
+
+
+def _frames(*keys: str) -> tuple[WindowSpec, WindowSpec]:
+    """The earlier candidates with a row's keys, and all of them."""
+    history = Window.partitionBy(*keys).orderBy("event_time", "event")
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    return history.rowsBetween(first, -1), history.rowsBetween(first, last)

@@ -5,7 +5,10 @@ more than its share of the rows is cut into consecutive slices, and windows run
 summary of each slice is aggregated on the side. The summaries alone meet per key, and what they
 hand from slice to slice is broadcast back, as there are at most a few for each of `MAX_CUTS`.
 
-The rows are stored once, and then shuffled and sorted once, however many steps follow.
+The rows are stored, those of cut groups with their slice, and all steps share one shuffle and one
+sort of them. A summary reads only the non-null values of cut groups. If those values come from an
+earlier step, that step runs once more for the cut groups, so folds that do not build on each other
+belong in one call.
 """
 
 from __future__ import annotations
@@ -17,13 +20,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tracekiln.functions.columns import ColumnOrName, as_column, or_zero, present
+from tracekiln.functions.columns import ColumnOrName, all_of, as_column, or_zero, present
 from tracekiln.functions.times import UNIX_EPOCH, micros_between, timestamp_literal
-from tracekiln.operators.slices import position, slice_number
+from tracekiln.operators.slices import SLICE, Cuts, position, store_with_cuts
 from tracekiln.storage.workspace import materialize
 
-# A struct of the `group` and the slice's `number`; null in groups that are not cut.
-_SLICE = "_slice"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -43,11 +44,11 @@ class Fold:
     merge: Callable[[Column, Column], Column] | None = None
     pick: Callable[[Column, Column], Column] | None = None
 
-    def summary(self, place: Column) -> Column:
-        """The aggregate over unsorted rows that have those places."""
+    def summary(self, value: Column, place: Column) -> Column:
+        """The aggregate over unsorted rows that have those values and places."""
         if self.pick:
-            return self.pick(self.value, F.when(present(self.value), place))
-        return self.aggregate(self.value)
+            return self.pick(value, F.when(present(value), place))
+        return self.aggregate(value)
 
 
 def sum_before(value: ColumnOrName) -> Fold:
@@ -110,16 +111,28 @@ class OrderedGroups:
     """
 
     sliced: DataFrame
+    cuts: Cuts
+    is_cut: Column | None
     keys: tuple[str, ...]
     order: tuple[ColumnOrName, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> OrderedGroups:
         """Groups in ascending `order`, nulls first. Rows that tie in all of it share a slice."""
-        stored = materialize(rows)
-        numbered = stored.withColumn(_SLICE, slice_number(stored, keys, order))
-        named = F.struct(position([F.lit(0), *keys]).alias("group"), F.col(_SLICE).alias("number"))
-        return cls(numbered.withColumn(_SLICE, F.when(present(_SLICE), named)), tuple(keys), order)
+        stored, cuts = store_with_cuts(rows, keys, order)
+        if not cuts.count:
+            return cls(cuts.numbered(stored), cuts, None, tuple(keys), order)
+        cut = materialize(cuts.numbered(stored.where(cuts.in_cut_group)))
+        sliced = stored.where(~cuts.in_cut_group).unionByName(cut, allowMissingColumns=True)
+        return cls(sliced, cuts, present(SLICE), tuple(keys), order)
+
+    @classmethod
+    def for_one_step(
+        cls, rows: DataFrame, keys: Sequence[str], *order: ColumnOrName
+    ) -> OrderedGroups:
+        """As `of`, but slices are looked up on the way, which pays if a summary reads few rows."""
+        stored, cuts = store_with_cuts(rows, keys, order)
+        return cls(cuts.numbered(stored), cuts, cuts.in_cut_group, tuple(keys), order)
 
     @classmethod
     def by_instant(cls, rows: DataFrame, keys: Sequence[str], time: str) -> OrderedGroups:
@@ -128,7 +141,7 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(SLICE)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Only the rows that meet `condition`; later steps do not see the others."""
@@ -144,47 +157,68 @@ class OrderedGroups:
         With `skip_ties`, rows that tie with a row do not count as earlier; the order must then be
         a single whole number.
         """
-        inside, place = self._inside(), position(self.order)
+        inside, across = self._inside(), _across(F.asc)
         earlier = inside.rangeBetween(_FIRST, -1) if skip_ties else inside.rowsBetween(_FIRST, -1)
         own, handed, results = {}, {}, {}
         for name, fold in folds.items():
             near, far = f"_near_{name}", f"_far_{name}"
             rows = earlier if fold.merge else inside.rowsBetween(_FIRST, _LAST)
-            slices = _across().rowsBetween(_FIRST, -1 if fold.merge else _LAST)
             own[near] = fold.aggregate(fold.value).over(rows)
-            handed[far] = fold.aggregate(fold.summary(place)).over(slices)
+            handed[far] = fold, across.rowsBetween(_FIRST, -1 if fold.merge else _LAST)
             results[name] = (fold.merge or F.coalesce)(F.col(far), F.col(near))
         folded = self._with_both(own, handed).withColumns(results)
         return replace(self, sliced=folded.select(*dict.fromkeys([*self.sliced.columns, *folds])))
 
     def previous(self, **values: ColumnOrName) -> OrderedGroups:
         """Add the values of the row before; null for a group's first row."""
-        return self._shifted(F.lag, F.max_by, values)
+        return self._shifted(F.lag, F.max_by, F.asc, values)
 
     def following(self, **values: ColumnOrName) -> OrderedGroups:
         """Add the values of the row after; null for a group's last row."""
-        return self._shifted(F.lead, F.min_by, values)
+        return self._shifted(F.lead, F.min_by, F.desc, values)
 
     def _shifted(
         self,
         shift: Callable[[Column], Column],
         pick: Callable[[Column, Column], Column],
+        direction: Callable[[str], Column],
         values: Mapping[str, ColumnOrName],
     ) -> OrderedGroups:
         packed = F.struct(*(as_column(value).alias(name) for name, value in values.items()))
+        nearest = replace(last_before(packed), pick=pick)
         own = {"_near": shift(packed).over(self._inside())}
-        handed = {"_far": shift(pick(packed, position(self.order))).over(_across())}
+        handed = {"_far": (nearest, _across(direction).rowsBetween(_FIRST, -1))}
         shifted = self._with_both(own, handed).withColumn("_other", F.coalesce("_near", "_far"))
         return replace(self, sliced=shifted.select(*self.sliced.columns, "_other.*"))
 
-    def _with_both(self, own: dict[str, Column], handed: dict[str, Column]) -> DataFrame:
-        """The rows with the windows over their `own` slice, and those over the summaries."""
-        slices = self.sliced.where(present(_SLICE)).groupBy(_SLICE)
-        carries = slices.agg(*(column.alias(name) for name, column in handed.items()))
-        return self.sliced.withColumns(own).join(F.broadcast(carries), _SLICE, "left")
+    def _with_both(
+        self, own: dict[str, Column], handed: dict[str, tuple[Fold, WindowSpec]]
+    ) -> DataFrame:
+        """The rows with the windows over their `own` slice, and the folds over the summaries."""
+        rows, cuts = self.sliced.withColumns(own), self.cuts
+        if not cuts.count:
+            return rows.withColumns(dict.fromkeys(handed, F.lit(None)))
+        values, summaries, carries = [], [], []
+        for name, (fold, slices) in handed.items():
+            values.append(fold.value.alias(name))
+            summaries.append(fold.summary(F.col(name), F.col("_place")).alias(name))
+            carries.append(fold.aggregate(F.col(name)).over(slices).alias(name))
+        numbers = rows.sparkSession.range(cuts.count, numPartitions=1)
+        every_slice = numbers.select(F.col("id").cast("int").alias(SLICE))
+        handed_over = (
+            self.sliced.where(self.is_cut)
+            .select(SLICE, position(self.order).alias("_place"), *values)
+            .where(~all_of(F.col(name).isNull() for name in handed))
+            .unionByName(every_slice, allowMissingColumns=True)
+            .groupBy(SLICE)
+            .agg(*summaries)
+            .withColumn("_group", cuts.group())
+            .select(SLICE, *carries)
+        )
+        return rows.join(F.broadcast(handed_over), SLICE, "left")
 
     def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -198,5 +232,5 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return stored.join(materialize(summed), "_group").select(*rows.columns, *totals)
 
 
-def _across() -> WindowSpec:
-    return Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.number")
+def _across(direction: Callable[[str], Column]) -> WindowSpec:
+    return Window.partitionBy("_group").orderBy(direction(SLICE))

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import present
 from tracekiln.operators.joins import salted_join
 from tracekiln.operators.ordered import OrderedGroups, count_before
-from tracekiln.storage.workspace import materialize
+from tracekiln.storage.workspace import materialize_measured
+
+MAX_BROADCAST_BYTES = 16 << 20
+
+_BYTES_PER_VALUE = 48
 
 
 def with_ordinals(
@@ -17,11 +22,18 @@ def with_ordinals(
 ) -> DataFrame:
     """Add the 0-based position of `text` among its distinct values in the row's scope.
 
-    Values are ordered by code point, and null has no position. Only distinct values are sorted.
-    The rows of a very frequent value, null included, are dealt out by their `spread`.
+    Values are ordered by code point, and null has no position. Only distinct values are sorted,
+    and `rows` are read twice, so they should be stored. If the values measure no more than
+    `MAX_BROADCAST_BYTES`, no row is shuffled. Otherwise the rows of a very frequent value, null
+    included, are dealt out by their `spread`.
     """
-    stored = materialize(rows)
-    values = stored.select(*scope, text).where(present(text)).distinct()
-    positions = OrderedGroups.of(values, scope, text).running(**{name: count_before()}).rows()
-    numbered = salted_join(stored, positions, [*scope, text], spread, keep_unmatched=True)
+    keys = [*scope, text]
+    room = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_VALUE)
+    values, size = materialize_measured(rows.select(*keys).where(present(text)).distinct(), room)
+    if size <= MAX_BROADCAST_BYTES:
+        number = F.row_number().over(Window.partitionBy(*scope).orderBy(text)).cast("long") - 1
+        numbered = rows.join(F.broadcast(values.coalesce(1).withColumn(name, number)), keys, "left")
+    else:
+        positions = OrderedGroups.of(values, scope, text).running(**{name: count_before()}).rows()
+        numbered = salted_join(rows, positions, keys, spread, keep_unmatched=True)
     return numbered.select(*rows.columns, name)

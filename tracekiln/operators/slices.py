@@ -3,27 +3,35 @@
 The cuts are taken from a sample, as a range partitioner takes them, so they follow the rows
 whether those are spread over years or come in one burst. They are then fixed in the plan, and a
 retried task puts each row in the same slice again. The sample affects only the balance of tasks.
+
+A row finds its slice by a binary search with one projection per halving, which Spark compiles. The
+cuts enter it as a scalar subquery, so a task holds them once and the plan's text does not grow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tracekiln.functions.columns import ColumnOrName, as_column
+from tracekiln.storage.workspace import materialize_measured
 
 MIN_ROWS_SETTING = "spark.tracekiln.minSliceRows"
 # Beyond this many cuts, slices grow instead. It bounds all that is collected or broadcast for them.
 MAX_CUTS = 16_384
+# A number that rises along a cut group and that no other group has; null in groups that stay whole.
+SLICE = "_slice"
 
 _MIN_ROWS = 200
 _SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 8
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def position(order: Sequence[ColumnOrName]) -> Column:
@@ -31,37 +39,93 @@ def position(order: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(as_column(column).alias(f"_{index}") for index, column in enumerate(order)))
 
 
-def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
-    """A number that never falls along a group's `order`; null in groups too small to be cut.
+@dataclass(frozen=True)
+class Cuts:
+    """Where the slices of a table's large groups start.
 
-    `rows` are counted and sampled now, so they should be stored.
+    Attributes:
+        count: the number of slices.
+        place: a hash of a row's keys, followed by its order.
+        keys: a row's keys as one value.
+        table: a single row with the rising `places` at which the slices start, and their `keys`.
+        in_cut_group: a cheap test that all rows of cut groups pass, and hardly any other.
     """
-    group = F.xxhash64(F.lit(0), *keys)
-    place = position([group, *order])
-    cuts = _cuts(rows.select(group.alias("group"), place.alias("place")))
-    places = ArrayType(rows.select(place).schema[0].dataType)
-    listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-    bounds = F.sort_array(F.from_json(listed, places, _JSON))
-
-    def leap(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    halving = [1 << bit for bit in range(len(cuts).bit_length(), -1, -1)]
-    is_cut = group.isin(list({cut.group for cut in cuts}))
-    return F.when(is_cut, F.aggregate(F.lit(halving), F.lit(0), leap))
-
-
-def _cuts(places: DataFrame) -> list[Row]:
-    """The `group` and, as JSON, the `place` of each cut."""
-    settings = places.sparkSession.conf
-    slices = min(_SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")), MAX_CUTS)
-    slice_rows = max(places.count() / slices, int(settings.get(MIN_ROWS_SETTING, str(_MIN_ROWS))))
-    stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
-    sample = (
-        places.sample(stride / slice_rows, seed=0)
-        .orderBy("place")
-        .limit(2 * stride * slices)
-        .select("group", F.to_json("place", _JSON).alias("place"))
-    )
-    groups = groupby(sample.collect(), lambda row: row.group)
-    return [cut for _, sampled in groups for cut in list(sampled)[stride::stride]]
+
+    count: int
+    place: Column
+    keys: Column
+    table: DataFrame | None = None
+    in_cut_group: Column | None = None
+
+    @classmethod
+    def sample(
+        cls, rows: DataFrame, size: int, keys: Sequence[str], order: Sequence[ColumnOrName]
+    ) -> Cuts:
+        """The cuts for a table of `size` rows. Rows that tie in all of `order` share a slice."""
+        # A hash passes over nulls, so it is told where they are.
+        digest = "xxhash64(0" + "".join(f", `{key}` IS NULL, `{key}`" for key in keys) + ")"
+        uncut = cls(0, position([F.expr(digest), *order]), position([F.lit(0), *keys]))
+        spark = rows.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = min(_SLICES_PER_TASK * tasks, MAX_CUTS)
+        slice_rows = max(size / slices, int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS))))
+        if size <= slice_rows:
+            return uncut
+
+        stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
+        drawn = rows.sample(stride / slice_rows, seed=0)
+        drawn = drawn.select(uncut.place.alias("places"), uncut.keys.alias("keys"))
+        kinds = drawn.schema.toNullable()
+        sample = drawn.orderBy("places").limit(2 * stride * slices).toArrow()
+        starts = _starts(sample.cast(to_arrow_schema(kinds)), stride)
+        if not (count := len(starts["places"])):
+            return uncut
+
+        listed = pa.table(
+            {name: pa.ListArray.from_arrays([0, count], starts[name]) for name in starts}
+        )
+        schema = StructType([StructField(kind.name, ArrayType(kind.dataType)) for kind in kinds])
+        hashes = ", ".join(f"{value}L" for value in starts["places"].field(0).unique().to_pylist())
+        is_cut = F.expr(f"{digest} IN ({hashes})")
+        return cls(count, uncut.place, uncut.keys, spark.createDataFrame(listed, schema), is_cut)
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `SLICE`.
+
+        Store them before filtering by it, or the optimiser writes the search out as one huge term.
+        """
+        if not self.count:
+            return rows.withColumn(SLICE, F.lit(None).cast("int"))
+        passed, place, starts = F.col(SLICE), F.col("_place"), self.table.select("places").scalar()
+        rows = rows.withColumns({"_place": self.place, SLICE: F.lit(-1)})
+        for bit in reversed(range(self.count.bit_length())):
+            leap = F.when(F.get(starts, passed + (1 << bit)) <= place, 1 << bit).otherwise(0)
+            rows = rows.withColumn(SLICE, passed + leap)
+        return rows.withColumn(SLICE, F.when(self.group() == self.keys, passed)).drop("_place")
+
+    def group(self) -> Column:
+        """The keys of the group that a `SLICE` belongs to."""
+        return F.get(self.table.select("keys").scalar(), F.col(SLICE))
+
+
+def store_with_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> tuple[DataFrame, Cuts]:
+    """The rows, stored now, and the cuts for them."""
+    stored, size = materialize_measured(rows, F.count("*"))
+    return stored, Cuts.sample(stored, size, keys, order)
+
+
+def _starts(sample: pa.Table, stride: int) -> dict[str, pa.StructArray]:
+    """Every `stride`th row of the groups that have more. A group's first has a null order."""
+    places, keys = (column.combine_chunks() for column in sample.columns)
+    (hashes, *order), chosen, ordered = places.flatten(), [], []
+    for _, run in groupby(range(len(sample)), hashes.to_pylist().__getitem__):
+        if len(firsts := list(run)[::stride]) > 1:
+            chosen += firsts
+            ordered += [None, *firsts[1:]]
+    chosen, ordered = pa.array(chosen, pa.int64()), pa.array(ordered, pa.int64())
+    parts = [hashes.take(chosen), *(column.take(ordered) for column in order)]
+    return {
+        "places": pa.StructArray.from_arrays(parts, type=places.type), "keys": keys.take(chosen)
+    }

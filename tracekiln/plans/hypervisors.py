@@ -49,9 +49,8 @@ def service_states(services: DataFrame) -> DataFrame:
 
 
 def with_service_state(nodes: DataFrame, services: DataFrame) -> DataFrame:
-    """Each node state once, with `service_time` and `disabled` of the last report by then."""
+    """Each node state with the `service_time` and `disabled` of the last report by then."""
     reported = {"service_time": "service_time", "disabled": "disabled"}
-    nodes, services = nodes.distinct(), services.distinct()
     return asof_join(nodes, services, HOST, "updated_at", "service_time", "audit_id", reported)
 
 

@@ -45,7 +45,7 @@ def instance_first_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_service_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a hypervisor with the state its compute service had at that moment."""
     nodes, services = Cloud(spark, data_dir).hypervisor_states()
-    return hypervisors.with_service_state(nodes, services).drop("site")
+    return hypervisors.with_service_state(nodes.distinct(), services).drop("site")
 
 
 def vm_machine_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

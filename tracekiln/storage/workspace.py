@@ -18,7 +18,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tracekiln.storage.files import OwnFolder, ScratchFolder, join
 
@@ -37,6 +37,13 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "rows"), *partition_by)
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """`materialize`, and a sum or count over the rows that is taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"] or 0
+
+
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what `build` returns, and remove all that it stored on the way."""
     folder = scratch_folder(spark, "rows")
