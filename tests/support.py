@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.sample_cloud import SALT
 from tracekiln.catalog import complete_sql
 from tracekiln.sources.tables import SCHEMAS
 
@@ -64,7 +65,8 @@ def duck(folder: Path | str) -> duckdb.DuckDBPyConnection:
 
 def expected_rows(folder: Path | str, name: str) -> list[tuple]:
     """The rows that the library's SQL file of that name gives."""
-    return duck(folder).sql(complete_sql(f"-- Uses: {name}\nSELECT * FROM {name}")).fetchall()
+    statement = complete_sql(f"-- Uses: {name}\nSELECT * FROM {name}", SALT)
+    return duck(folder).sql(statement).fetchall()
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
@@ -104,6 +106,27 @@ def rows_scanned(rows: DataFrame) -> int:
     )
 
 
+def rows_moved(rows: DataFrame) -> tuple[int, int]:
+    """How many rows all shuffles and all sorts of the plan take in, without adaptive execution."""
+
+    def metric(node, name: str) -> int | None:
+        return node.metrics().apply(name).value() if node.metrics().contains(name) else None
+
+    def visit(node) -> tuple[int, int, int]:
+        """The rows that a node gives, and those shuffled and sorted up to there."""
+        children = [visit(node.children().apply(n)) for n in range(node.children().size())]
+        taken, shuffled, sorted_rows = map(sum, zip((0, 0, 0), *children, strict=True))
+        given = metric(node, "numOutputRows") or metric(node, "shuffleRecordsWritten") or taken
+        name = node.nodeName()
+        return given, shuffled + taken * (name == "Exchange"), sorted_rows + taken * (
+            name == "Sort"
+        )
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return visit(execution.executedPlan())[1:]
+
+
 def _equal(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-15, abs_tol=1e-8)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Row
 
 from tests import brute_force
-from tests.sample_cloud import PROFILE
+from tests.sample_cloud import PROFILE, SALT
 from tests.support import assert_same_rows, duck, expected_rows, table_rows, write_tables
 from tracekiln.catalog import equivalent_sql, named_queries
 from tracekiln.operators.slices import MIN_ROWS_SETTING
@@ -18,7 +18,7 @@ from tracekiln.quality.logs import AUDIT_TABLES
 from tracekiln.sources.tables import SCHEMAS
 
 QUERIES = named_queries()
-SQL = equivalent_sql()
+SQL = equivalent_sql(SALT)
 PREVIOUS_RELEASE = PROFILE.date("previous_release")
 
 FROM_DUMPS = {

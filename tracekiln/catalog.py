@@ -2,7 +2,8 @@
 
 A named query is a function of a session and a data folder in a `queries` module. The SQL lies in
 the `sql` folder beside it. It is written for DuckDB in the most direct way, with no thought for
-scale, and serves as a specification that the tests hold the Spark jobs to.
+scale, and serves as a specification that the tests hold the Spark jobs to. In it, `$salt` stands
+for the salt of the masks.
 """
 
 from __future__ import annotations
@@ -32,13 +33,13 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def equivalent_sql() -> dict[str, str]:
+def equivalent_sql(salt: str) -> dict[str, str]:
     """One self-contained statement for each named query that has SQL."""
     files = _sql_files()
-    return {name: complete_sql(files[name]) for name in named_queries() if name in files}
+    return {name: complete_sql(files[name], salt) for name in named_queries() if name in files}
 
 
-def complete_sql(text: str) -> str:
+def complete_sql(text: str, salt: str) -> str:
     """`text` with the SQL files that its `-- Uses:` line names as common table expressions."""
     files, parts = _sql_files(), {}
 
@@ -49,7 +50,8 @@ def complete_sql(text: str) -> str:
                 parts[name] = f"{name} AS (\n{files[name]})"
 
     include(text)
-    return f"WITH {', '.join(parts.values())}\nSELECT * FROM (\n{text})" if parts else text
+    whole = f"WITH {', '.join(parts.values())}\nSELECT * FROM (\n{text})" if parts else text
+    return whole.replace("$salt", "'" + salt.replace("'", "''") + "'")
 
 
 def _sql_files() -> dict[str, str]:

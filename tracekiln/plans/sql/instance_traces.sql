@@ -9,7 +9,7 @@ WITH events AS (
     SELECT
         * EXCLUDE (uuid, hostname, user_id, project_id, host),
         coalesce(left(sha256(
-            'pepper' || nullif(COLUMNS(['uuid', 'hostname', 'user_id', 'project_id', 'host']), '')
+            $salt || nullif(COLUMNS(['uuid', 'hostname', 'user_id', 'project_id', 'host']), '')
         ), 32), '')
     FROM events
     WHERE finish_time IS NOT NULL

@@ -1,7 +1,7 @@
 -- Every variant of the machine trace, masked, with the state that each event leaves.
 -- Uses: judged_candidates
 SELECT
-    variant, site, if(host = '', '', left(sha256('pepper' || host), 32)) AS host, event_time, event,
+    variant, site, if(host = '', '', left(sha256($salt || host), 32)) AS host, event_time, event,
     CASE WHEN event_time < '2015-09-17' THEN -1
         ELSE date_diff('microsecond', TIMESTAMP '2015-09-17', event_time) / 1e6
             END AS event_time_sec,
