@@ -40,6 +40,10 @@ CAPACITIES = ("vcpu_capability", "memory_capability_mb", "disk_capability_gb")
 # Early releases have these columns in place of an instance's PROPERTIES.
 FLAT_SIZE_HEADER = {"vcpus": "VCPUS", "memory_mb": "MEMORY_MB", "root_gb": "DISK_GB"}
 
+CSV_COLUMNS = {
+    INSTANCE: (*INSTANCE_HEADER.values(), PROPERTIES),
+    MACHINE: (*MACHINE_HEADER.values(), PROPERTIES),
+}
 INSTANCE_COLUMNS = (*INSTANCE_HEADER, *SIZE)
 TIME_COLUMNS = ("start_time", "finish_time", "event_time")
 SECONDS_COLUMNS = ("start_sec", "finish_sec", "event_duration", "event_time_sec")

@@ -2,7 +2,8 @@
 
 A path may be one file or a tree of folders, from which the glob `within` can choose. The layout of
 each file is told by its first line: `csv` with a PROPERTIES cell, the older `flat` CSV with a
-column per size, or `jsonl`. Folders named like `site=...` become columns.
+column per size, or `jsonl`. Folders named like `site=...` become columns. Unless it is compressed,
+even a single file is read by many tasks (`ranges`).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tracekiln.formats import (
     CSV,
     FLAT_SIZE_HEADER,
     FOLDER_HEADER,
+    INSTANCE,
     INSTANCE_HEADER,
     JSONL,
     MACHINE_HEADER,
@@ -33,6 +35,7 @@ from tracekiln.formats import (
 from tracekiln.functions.literals import DOUBLE_QUOTED, SINGLE_QUOTED, csv_cell, python_value
 from tracekiln.functions.times import naive_timestamp
 from tracekiln.operators.joins import union_all
+from tracekiln.sources.ranges import list_files, read_csv
 from tracekiln.storage.files import Location, join
 
 FLAT = "flat"
@@ -49,7 +52,6 @@ class _Dialect(NamedTuple):
 
     file_format: str
     names: tuple[str, ...]
-    line_end: str
 
 
 def read_instance_traces(spark: SparkSession, path: str, within: str = "") -> DataFrame:
@@ -62,7 +64,7 @@ def read_instance_traces(spark: SparkSession, path: str, within: str = "") -> Da
     traces = []
     for dialect, records, folders in _read_files(spark, path, within, headers, json_types):
         layout = FLAT if PROPERTIES not in records.columns else dialect.file_format
-        typed = _typed_columns(INSTANCE_HEADER, dialect)
+        typed = _typed_columns(INSTANCE_HEADER, dialect.file_format)
         size = (_size(name, layout).alias(name) for name in SIZE)
         traces.append(records.select(F.lit(layout).alias("layout"), *typed, *size, *folders))
     return union_all(traces, fill_missing=True)
@@ -80,21 +82,30 @@ def read_machine_traces(spark: SparkSession, path: str, within: str = "") -> Dat
     traces = []
     for dialect, records, folders in _read_files(spark, path, within, headers, json_types):
         folder = FOLDER_HEADER if dialect.names[0] in FOLDER_HEADER.values() else {}
-        typed = _typed_columns(folder | MACHINE_HEADER, dialect)
-        traces.append(records.select(*typed, *_properties(dialect), *folders))
+        typed = _typed_columns(folder | MACHINE_HEADER, dialect.file_format)
+        traces.append(records.select(*typed, *_properties(dialect.file_format), *folders))
     return union_all(traces, fill_missing=True)
 
 
 def read_csv_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     """The text of each record as `line`, in its published spelling. Header lines are left out."""
-    schema = _ddl(dict.fromkeys([*header, "_malformed"], "string"))
-    reader = spark.read.options(escape='"', lineSep="\r\n", multiLine=True)
-    cells = reader.csv(path, schema, columnNameOfCorruptRecord="_malformed")
-    line = F.concat_ws(",", *(csv_cell(F.coalesce(name, F.lit(""))) for name in header))
-    lines = cells.select(F.coalesce("_malformed", line).alias("line"))
+    cells = read_csv(list_files(spark, [path]), header, has_header=False)
+    lines = cells.select(
+        F.concat_ws(",", *(csv_cell(F.col(name)) for name in header)).alias("line")
+    )
     return lines.where(F.col("line") != ",".join(header))
 
 
+def typed_csv_records(cells: DataFrame, trace_type: str, *kept: str) -> DataFrame:
+    """The `kept` columns and a trace's typed ones, with its PROPERTIES as `properties_text` too."""
+    if trace_type == INSTANCE:
+        sizes = (_size(name, CSV).alias(name) for name in SIZE)
+        typed = [*_typed_columns(INSTANCE_HEADER, CSV), *sizes]
+    else:
+        typed = [*_typed_columns(MACHINE_HEADER, CSV), *_properties(CSV)]
+    return cells.select(*kept, *typed, _cell(PROPERTIES).alias("properties_text"))
+
+
 def _read_files(
     spark: SparkSession,
     path: str,
@@ -106,17 +117,15 @@ def _read_files(
     # Declared as text, so that a site named 007 does not become the number 7.
     folder_types = dict.fromkeys(re.findall(r"(\w+)=", within), "string")
     for dialect, paths in _paths_by_dialect(spark, join(path, within)).items():
-        reader = spark.read.option("mode", "FAILFAST")
-        if Location(spark, path).is_folder():
-            reader = reader.option("basePath", path)
+        options = {"basePath": path} if Location(spark, path).is_folder() else {}
         types = dict.fromkeys(dialect.names, "string")
         if dialect.file_format == JSONL:
             types |= json_types
+            reader = spark.read.options(mode="FAILFAST", **options)
             records = reader.json(paths, _ddl(types | folder_types))
         elif set(dialect.names) in headers:
-            reader = reader.options(escape='"', lineSep=dialect.line_end, multiLine=True)
-            schema = _ddl(types | folder_types)
-            records = reader.csv(paths, schema, header=True, enforceSchema=False)
+            files = list_files(spark, paths, list(folder_types), **options)
+            records = read_csv(files, dialect.names).drop("record_no")
         else:
             raise ValueError(f"{paths[0]} has an unknown header: {','.join(dialect.names)}")
         yield dialect, records, [name for name in records.columns if name not in types]
@@ -154,18 +163,17 @@ def _first_bytes(spark: SparkSession, file: str) -> bytes:
 def _dialect(start: bytes) -> _Dialect:
     line = start.decode(errors="replace").partition("\n")[0]
     if first_key := re.match(rf"\{{\s*({DOUBLE_QUOTED})", line):
-        return _Dialect(JSONL, (json.loads(first_key[1]),), "\n")
-    line_end = "\r\n" if line.endswith("\r") else "\n"
-    return _Dialect(CSV, tuple(line.rstrip("\r").split(",")), line_end)
+        return _Dialect(JSONL, (json.loads(first_key[1]),))
+    return _Dialect(CSV, tuple(line.rstrip("\r").split(",")))
 
 
 def _ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
-def _typed_columns(header: Mapping[str, str], dialect: _Dialect) -> Iterator[Column]:
+def _typed_columns(header: Mapping[str, str], file_format: str) -> Iterator[Column]:
     for column, published in header.items():
-        text = F.col(published) if dialect.file_format == JSONL else _cell(published)
+        text = F.col(published) if file_format == JSONL else _cell(published)
         if column in TIME_COLUMNS:
             yield naive_timestamp(text).alias(column)
         elif column in SECONDS_COLUMNS:
@@ -175,9 +183,8 @@ def _typed_columns(header: Mapping[str, str], dialect: _Dialect) -> Iterator[Col
 
 
 def _cell(name: str) -> Column:
-    """A CSV cell's text. Spark reads an empty cell as null, whereas the traces spell null None."""
-    text = F.coalesce(F.col(name), F.lit(""))
-    return F.when(text != "None", text)
+    """A CSV cell's text. The traces spell null None."""
+    return F.when(F.col(name) != "None", F.col(name))
 
 
 def _size(name: str, layout: str) -> Column:
@@ -189,11 +196,11 @@ def _size(name: str, layout: str) -> Column:
     return F.nullif(digits, F.lit("")).try_cast("long")
 
 
-def _properties(dialect: _Dialect) -> list[Column]:
-    if dialect.file_format == JSONL:
+def _properties(file_format: str) -> list[Column]:
+    if file_format == JSONL:
         entries, unreadable = F.map_entries(PROPERTIES), F.lit(None).cast("string")
     else:
-        cell = F.coalesce(F.col(PROPERTIES), F.lit(""))
+        cell = F.col(PROPERTIES)
         keys, values = (F.regexp_extract_all(cell, F.lit(_ENTRY), group) for group in (1, 2))
         entries = F.when(cell.rlike(_DICT), F.zip_with(keys, values, _entry))
         unreadable = F.when(~cell.rlike(_DICT), cell)

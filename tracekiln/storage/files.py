@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from contextlib import closing
-from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from tracekiln.storage.task_files import arrow_uri
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below `folder`."""
@@ -27,8 +28,7 @@ class Location:
 
     def arrow_uri(self) -> str:
         """The same place for Arrow's file systems, through which Python tasks reach files."""
-        scheme, _, rest = self.uri().partition(":")
-        return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+        return arrow_uri(self.uri())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
