@@ -7,19 +7,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.sample_cloud import OPTIONS, SITES, VM_SITES
+from tests.sample_cloud import OPTIONS, SALT, SITES, VM_SITES
 from tests.support import assert_same_rows, duck, expected_rows, part_texts, table_rows
 from tracekiln import BAREMETAL, VM, TraceOptions
 from tracekiln.catalog import complete_sql
 from tracekiln.formats import INSTANCE_COLUMNS, INSTANCE_ORDER
 from tracekiln.jobs import instance_trace, loads, machine_trace, release
 from tracekiln.jobs.output import Output
-from tracekiln.sinks.files import write_records
 from tracekiln.sinks.quarantine import Quarantine, UnreadableInput
-from tracekiln.sinks.records import Records
 from tracekiln.sources import audit
 from tracekiln.sources.backups import files_in_table
 from tracekiln.sources.cells import read_cell_extract
@@ -128,7 +125,8 @@ def test_strict_mode_sets_aside_and_publishes_nothing(spark, odd_dir, tmp_path):
         SELECT log_name, audit_id, site, audit_event_type, audit_changed_at, data FROM audit_rows
         WHERE payload IS NULL AND site = 'vm_east' AND audit_event_type = 'INSERT'
             AND log_name IN ('audit_instances', 'audit_actions', 'audit_action_events')
-        """
+        """,
+        SALT,
     )
     assert_same_rows(map(dict.values, set_aside), duck(odd_dir).sql(unreadable).fetchall())
 
@@ -195,10 +193,10 @@ def test_a_release_replaces_only_its_own_sites_and_date(spark, odd_dir, tmp_path
 
     described = expected_rows(odd_dir, "publish_site_traces")
     assert_same_rows(release.describe_release(spark, str(base), JULY), described)
-    for name in first:
+    log = release.read_run_log(spark, str(base), JULY)
+    for name, logged in zip(sorted(first), log, strict=True):
         site, _, kind = (part.partition("=")[2] for part in name.split("/"))
-        (entry,) = part_texts(base / release.RUN_LOG / name)
-        logged = json.loads(entry)
+        assert logged == json.loads((base / name / release.RUN_LOG).read_text())
         assert logged["row_count"] == sum(r[4] for r in described if r[:2] == (site, kind))
         if kind == "instance":
             assert logged["matched"] - logged["skipped"] == logged["row_count"]
@@ -220,19 +218,6 @@ def test_a_compressed_release_holds_the_sorted_records(spark, odd_dir, tmp_path,
     assert read_instance_traces(spark, output.folder).count() == len(rows)
 
 
-def test_a_failed_write_leaves_the_earlier_trace(spark, tmp_path):
-    rows = spark.range(50).withColumn("site", F.lit("a"))
-    folders, text = rows.select("site").distinct(), F.col("id").cast("string")
-    write_records(Records(rows, text, ["id"], "ID"), str(tmp_path), folders, keep_others=True)
-    before = part_texts(tmp_path)
-    failing = F.when(F.col("id") == 49, F.raise_error("stopped")).otherwise("x")
-    with pytest.raises(Exception, match="stopped"):
-        write_records(
-            Records(rows, failing, ["id"], "ID"), str(tmp_path), folders, keep_others=True
-        )
-    assert part_texts(tmp_path) == before
-
-
 @pytest.mark.parametrize(
     ("sites", "trace_types", "error"),
     [

@@ -4,7 +4,8 @@
     <base>/<site>_cloud_trace_<date>/manifest.json
 
 The manifest holds counts and a checksum of each trace. The checksum is a sum over the records, so a
-copy still verifies after its parts have been joined, split or sorted anew.
+copy still verifies after its parts have been joined, split or sorted anew. All sites are committed
+in one step, and a site's traces and manifest appear together (`storage.staging`).
 """
 
 from __future__ import annotations
@@ -14,24 +15,20 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracekiln.formats import (
-    CSV,
-    INSTANCE,
-    INSTANCE_HEADER,
-    MACHINE_HEADER,
-    PROPERTIES,
-    TRACE_TYPES,
-)
+from tracekiln.formats import CSV, CSV_COLUMNS, TRACE_TYPES
 from tracekiln.functions.columns import or_zero
 from tracekiln.jobs.output import Output, Trace
 from tracekiln.jobs.release import build_traces
 from tracekiln.options import Sites, TraceOptions
 from tracekiln.sinks.files import write_records
 from tracekiln.sources.published import read_csv_records
+from tracekiln.sources.range_reader import NOT_CSV
 from tracekiln.storage.files import Location, join
+from tracekiln.storage.staging import staged
 from tracekiln.storage.workspace import side_by_side, temporary_workspace
 
 MANIFEST = "manifest.json"
@@ -56,15 +53,17 @@ def publish_handout(
     options: TraceOptions,
 ) -> DataFrame:
     """Publish both traces of each site from the audit logs, and return the manifests' entries."""
-    entries = []
+    entries, names = [], [_site_folder(site, run_date) for site in sites]
     with temporary_workspace(spark):
         traces = build_traces(spark, source, sites, output, run_date, options)
-        for site in sites:
-            writes = (partial(_write, trace, site, output, run_date) for trace in traces)
-            own = side_by_side(*writes)
-            manifest = Location(spark, join(output.folder, _site_folder(site, run_date), MANIFEST))
-            manifest.create(json.dumps(own, indent=2).encode(), replace=True)
-            entries += own
+        with staged(spark, output.folder, names) as stage:
+            hidden = replace(output, folder=stage)
+            for site in sites:
+                writes = (partial(_write, trace, site, hidden, run_date) for trace in traces)
+                own = side_by_side(*writes)
+                manifest = Location(spark, join(stage, _site_folder(site, run_date), MANIFEST))
+                manifest.create(json.dumps(own, indent=2).encode())
+                entries += own
     listed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{_ENTRY}>>")
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
@@ -80,8 +79,7 @@ def verify_handout(spark: SparkSession, base: str, run_date: date) -> list[str]:
         entries = {entry["trace_type"]: entry for entry in json.loads(manifest.read())}
         for trace_type in TRACE_TYPES:
             path = _existing(spark, join(base, _trace_path(site, run_date, trace_type))).uri()
-            names = (INSTANCE_HEADER if trace_type == INSTANCE else MACHINE_HEADER).values()
-            found = _totals(read_csv_records(spark, path, [*names, PROPERTIES]))
+            found = _totals_of_files(spark, path, trace_type)
             if not found.items() <= entries.get(trace_type, {}).items():
                 raise DamagedRelease(f"{path} differs from its manifest; it has {found}")
     return sites
@@ -96,6 +94,16 @@ def _write(trace: Trace, site: str, output: Output, run_date: date) -> dict:
     return place | _totals(records.lines()) | trace.extraction_counts(site)
 
 
+def _totals_of_files(spark: SparkSession, path: str, trace_type: str) -> dict[str, int]:
+    try:
+        with temporary_workspace(spark):
+            return _totals(read_csv_records(spark, path, CSV_COLUMNS[trace_type]))
+    except PythonException as error:
+        if NOT_CSV not in str(error):
+            raise
+        raise DamagedRelease(f"a file of {path} {NOT_CSV}") from error
+
+
 def _totals(records: DataFrame) -> dict[str, int]:
     digits = F.substring(F.sha2("line", 256), 1, _CHECKSUM_DIGITS)
     total = or_zero(F.sum(F.conv(digits, 16, 10).cast("decimal(28, 0)")))

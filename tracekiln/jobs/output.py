@@ -14,6 +14,7 @@ from tracekiln.sinks.quarantine import Quarantine
 from tracekiln.sinks.records import Records
 from tracekiln.sources.tables import literal_table
 from tracekiln.storage.files import Location, join
+from tracekiln.storage.staging import staged
 from tracekiln.storage.workspace import scratch_folder
 
 # Kept with a release: the events that reached an instance, and those of them that never finished.
@@ -35,7 +36,8 @@ class Output:
     """The destination of a trace.
 
     Attributes:
-        folder: the folder to publish. Jobs replace only their own subfolder of it.
+        folder: the folder to publish. Jobs replace only their own subfolders of it, and move what
+            they replace to `<folder>_replaced`.
         file_format: `csv` or `jsonl`.
         quarantine_folder: where unreadable input goes; `<folder>_quarantine` if not given.
         strict: stop on unreadable input, before anything is published.
@@ -61,9 +63,10 @@ class Output:
         return join(self.folder, f"{trace_type}_events")
 
     def write(self, trace: Trace, folders: DataFrame | None = None) -> None:
-        """Write a computed trace over an earlier one, in a subfolder per row of `folders`."""
-        path = self.path(trace.trace_type)
-        write_records(trace.records(self.file_format), path, folders, gzip=self.gzip)
+        """Publish a whole trace in place of an earlier one, in a subfolder per row of `folders`."""
+        records, name = trace.records(self.file_format), f"{trace.trace_type}_events"
+        with staged(records.rows.sparkSession, self.folder, [name]) as stage:
+            write_records(records, join(stage, name), folders, self.gzip)
 
     def quarantine(self, spark: SparkSession) -> Quarantine:
         """The quarantine, once it is certain that its raw input will not be published."""

@@ -1,37 +1,43 @@
 """The release run: both traces of every site, under one salt, in dated folders.
 
     <base>/site=<site>/run_date=<date>/trace_type=<instance or machine>/part-*.csv
-    <base>/_run_log/site=<site>/run_date=<date>/trace_type=<...>/part-*.json
+    <base>/site=<site>/run_date=<date>/trace_type=<instance or machine>/_run_log.json
 
-Each trace folder is written out of sight and then swapped in whole, and the run log follows it. A
-run that stops leaves no half-written trace, and running it again completes the release. The
-log holds each trace's number of rows and, for instances, the events matched and skipped.
+All of a run's traces are written out of sight and committed in one step (`storage.staging`), and a
+site's two traces then move into place together. So wherever a run stops, no site has one trace
+under the new salt and the other under the old, and running it again completes the release. A
+trace's log holds its number of rows and, for instances, the events matched and skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.formats import CSV, INSTANCE, MACHINE, TRACE_TYPES
-from tracekiln.functions.columns import first_filled, or_zero
+from tracekiln.functions.columns import first_filled
 from tracekiln.jobs import instance_trace, machine_trace
-from tracekiln.jobs.output import EXTRACTION_COUNTS, Output, Trace
+from tracekiln.jobs.output import Output, Trace, site_folders
+from tracekiln.operators.joins import union_all
 from tracekiln.options import Sites, TraceOptions, require_choice, require_sites
 from tracekiln.sinks.files import write_records
+from tracekiln.sinks.part_writer import subfolder
 from tracekiln.sources.published import read_instance_traces, read_machine_traces
-from tracekiln.sources.tables import literal_table
-from tracekiln.storage.files import join
+from tracekiln.storage.files import Location, join
+from tracekiln.storage.staging import holder_of, pending, staged
 from tracekiln.storage.workspace import side_by_side, temporary_workspace
 
-RUN_LOG = "_run_log"
+RUN_LOG = "_run_log.json"
 # Both jobs offer `open_logs` and `extract`.
 _JOBS = {INSTANCE: instance_trace, MACHINE: machine_trace}
+_READERS = {INSTANCE: read_instance_traces, MACHINE: read_machine_traces}
 
 
 def publish_release(
@@ -46,7 +52,13 @@ def publish_release(
     """Publish the traces of `sites` as CSV. Other sites, dates and traces stay as they are."""
     with temporary_workspace(spark):
         built = build_traces(spark, source, sites, output, run_date, options, trace_types)
-        side_by_side(*(partial(_publish, trace, sites, output, run_date) for trace in built))
+        labels = {"run_date": run_date.isoformat()}
+        if len(built) == 1:
+            labels["trace_type"] = built[0].trace_type
+        names = [subfolder({"site": site} | labels) for site in sites]
+        with staged(spark, output.folder, names) as stage:
+            write = partial(_write, sites, replace(output, folder=stage), run_date)
+            side_by_side(*(partial(write, trace) for trace in built))
 
 
 def build_traces(
@@ -72,9 +84,31 @@ def build_traces(
 
 def read_release(spark: SparkSession, base: str, run_date: date) -> tuple[DataFrame, DataFrame]:
     """The instance and machine records of that date, with `site`, `run_date` and `trace_type`."""
-    dated = f"site=*/run_date={run_date.isoformat()}/trace_type="
-    instances = read_instance_traces(spark, base, dated + INSTANCE)
-    return instances, read_machine_traces(spark, base, dated + MACHINE)
+    sites = defaultdict(list)
+    for folder, site, trace_type in _traces(spark, base, run_date):
+        sites[folder, trace_type].append(site)
+
+    def read(trace_type: str) -> DataFrame:
+        dated = _dated(run_date, trace_type)
+        parts = [
+            _READERS[kind](spark, folder, f"{{{','.join(names)}}}/{dated}")
+            for (folder, kind), names in sites.items()
+            if kind == trace_type
+        ]
+        if not parts:
+            raise FileNotFoundError(f"{base} holds no {trace_type} trace of {run_date}")
+        return union_all(parts)
+
+    return tuple(side_by_side(*(partial(read, trace_type) for trace_type in TRACE_TYPES)))
+
+
+def read_run_log(spark: SparkSession, base: str, run_date: date) -> list[dict]:
+    """The log of each trace of that date."""
+    logs = (
+        join(folder, site, _dated(run_date, kind), RUN_LOG)
+        for folder, site, kind in _traces(spark, base, run_date)
+    )
+    return [json.loads(Location(spark, log).read()) for log in logs]
 
 
 def describe_release(spark: SparkSession, base: str, run_date: date) -> DataFrame:
@@ -93,21 +127,34 @@ def describe_release(spark: SparkSession, base: str, run_date: date) -> DataFram
     )
 
 
-def _publish(trace: Trace, sites: Sites, output: Output, run_date: date) -> None:
-    labels = {"run_date": F.lit(run_date.isoformat()), "trace_type": F.lit(trace.trace_type)}
-    records = trace.records(CSV)
-    counts = [(site, *trace.extraction_counts(site).values()) for site in sites]
-    counted = literal_table(records.rows.sparkSession, ["site", *EXTRACTION_COUNTS], counts)
-    folders = counted.select("site").withColumns(labels)
-    labelled = replace(records, rows=records.rows.withColumns(labels))
-    write_records(labelled, output.folder, folders, keep_others=True, gzip=output.gzip)
-
-    entries = counted.join(records.rows.groupBy("site").count(), "site", "left").select(
-        "site",
-        *(label.alias(name) for name, label in labels.items()),
-        or_zero("count").alias("row_count"),
-        *(F.col(name).cast("long") for name in EXTRACTION_COUNTS),
-        F.current_timestamp().alias("published_at"),
+def _dated(run_date: date, trace_type: str) -> str:
+    return subfolder({"run_date": run_date.isoformat(), "trace_type": trace_type})
+
+
+def _traces(spark: SparkSession, base: str, run_date: date) -> Iterator[tuple[str, str, str]]:
+    """For each committed trace: the folder that holds it, its site's subfolder, and its type."""
+    waiting = pending(spark, base)
+    names = {*Location(spark, base).names(), *(name.partition("/")[0] for name in waiting)}
+    for site in sorted(name for name in names if name.startswith("site=")):
+        for trace_type in TRACE_TYPES:
+            trace = join(site, _dated(run_date, trace_type))
+            if Location(spark, join(folder := holder_of(trace, base, waiting), trace)).exists():
+                yield folder, site, trace_type
+
+
+def _write(sites: Sites, output: Output, run_date: date, trace: Trace) -> None:
+    labels = {"run_date": run_date.isoformat(), "trace_type": trace.trace_type}
+    columns, records = {name: F.lit(label) for name, label in labels.items()}, trace.records(CSV)
+    spark = records.rows.sparkSession
+    labelled = replace(records, rows=records.rows.withColumns(columns))
+    write_records(
+        labelled, output.folder, site_folders(spark, sites).withColumns(columns), output.gzip
     )
-    writer = entries.write.partitionBy(*folders.columns).option("partitionOverwriteMode", "dynamic")
-    writer.json(join(output.folder, RUN_LOG), mode="overwrite")
+
+    row_counts = dict(records.rows.groupBy("site").count().collect())
+    for site in sites:
+        place = {"site": site} | labels
+        counts = {"row_count": row_counts.get(site, 0)} | trace.extraction_counts(site)
+        entry = place | counts | {"published_at": datetime.now(UTC).isoformat()}
+        log = Location(spark, join(output.folder, subfolder(place), RUN_LOG))
+        log.create(json.dumps(entry).encode())

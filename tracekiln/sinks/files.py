@@ -2,82 +2,61 @@
 
 from __future__ import annotations
 
-import re
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.formats import CSV, JSONL
+from tracekiln.sinks import part_writer
 from tracekiln.sinks.records import Records
-from tracekiln.storage.files import Location, join
+from tracekiln.storage.files import Location, OwnFolder, join
 
-_CSV_LINE_END = "\r\n"
-# The low bits of monotonically_increasing_id count the rows of a task.
-_ROW_IN_TASK = (1 << 33) - 1
-# The characters that Spark percent-encodes in the name of a subfolder.
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+cloudpickle.register_pickle_by_value(part_writer)
 
 
 def write_records(
-    records: Records,
-    path: str,
-    folders: DataFrame | None = None,
-    keep_others: bool = False,
-    gzip: bool = False,
+    records: Records, path: str, folders: DataFrame | None = None, gzip: bool = False
 ) -> None:
-    """Write UTF-8 part files that, taken by name, hold the records in order.
+    """Write files `part-*.csv` or `part-*.jsonl` that, taken by name, hold the records in order.
 
     Args:
         records: what to write. Sorting reads the rows twice, so they should be materialized.
-        path: the folder to replace.
-        folders: one row per subfolder, such as `site=...`, in columns that the records have too.
-            A CSV subfolder gets its header even without records.
-        keep_others: replace only those subfolders, each once all its files are written.
+        path: a folder without earlier files of these records. To replace those, use `staged`.
+        folders: one row per subfolder, such as `site=...`, in text columns that the records have
+            too. A subfolder gets a file even without records.
         gzip: compress each file.
 
-    Spark's CSV writer would turn a line feed inside a cell into CRLF, so the files are written as
-    text, and are then named `*.csv` or `*.jsonl`. A file starts with a subfolder or with a task,
-    and the header is put in both places.
+    Spark's CSV writer would turn a line feed inside a cell into CRLF, and its text writer knows
+    only the ending `.txt`. So Spark sorts the records and builds their text, and each task streams
+    its share into files of its own. The driver never touches a part. Every CSV part has the header.
     """
+    spark = records.rows.sparkSession
     if folders is None:
-        folders = records.rows.sparkSession.range(1, numPartitions=1).select()
+        folders = spark.range(1, numPartitions=1).select()
+    file_format, line_end = (CSV, "\r\n") if records.header else (JSONL, "\n")
     # The input partition breaks the last ties, so that copies of one record can be spread out.
     rows = records.rows.withColumn("_origin", F.spark_partition_id())
-    line, line_end = records.line, "\n"
-    if records.header:
-        # A subfolder's own row is all nulls, so it sorts before the records.
-        rows = rows.unionByName(folders, allowMissingColumns=True)
-        is_record = F.col("_origin").isNotNull()
-        starts_file = ~is_record | (F.col("_number").bitwiseAND(_ROW_IN_TASK) == 0)
-        line_end = _CSV_LINE_END
-        line = F.concat_ws(line_end, F.when(starts_file, records.header), F.when(is_record, line))
-    (
-        rows.orderBy(*folders.columns, *records.order, "_origin")
-        .withColumn("_number", F.monotonically_increasing_id())
-        .select(*folders.columns, line.alias("line"))
-        .write.partitionBy(*folders.columns)
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .option("maxRecordsPerFile", 0)
-        .mode("overwrite")
-        .text(path, lineSep=line_end, compression="gzip" if gzip else "none")
+    text = F.when(F.col("_origin").isNotNull(), F.concat(records.line, F.lit(line_end)))
+    in_order = (
+        rows.unionByName(folders, allowMissingColumns=True)
+        .orderBy(*folders.columns, *records.order, "_origin")
+        .select(
+            F.concat_ws("\0", *folders.columns).alias("labels"),
+            text.otherwise("").cast("binary").alias("text"),
+        )
     )
-    _name_by_format(folders, path, CSV if records.header else JSONL)
 
-
-def _name_by_format(folders: DataFrame, path: str, file_format: str) -> None:
-    """Give the part files that were just written the ending of their format."""
-    spark = folders.sparkSession
-
-    def escaped(name: str) -> str:
-        return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", name)
-
-    def rename(folder: str, name: str) -> None:
-        named = join(folder, name.replace(".txt", f".{file_format}"))
-        Location(spark, join(folder, name)).move_to(Location(spark, named))
-
-    with ThreadPoolExecutor() as pool:
-        for row in folders.collect():
-            folder = join(path, *(f"{key}={escaped(row[key])}" for key in folders.columns))
-            parts = [name for name in Location(spark, folder).names() if name.startswith("part-")]
-            list(pool.map(rename, [folder] * len(parts), parts))
+    attempts = OwnFolder(spark, join(path, f"_attempts-{uuid.uuid4().hex}"))
+    writer = part_writer.PartWriter(
+        Location(spark, path).uri(),
+        attempts.uri(),
+        tuple(folders.columns),
+        header=records.header + line_end if records.header else "",
+        ending=f".{file_format}.gz" if gzip else f".{file_format}",
+    )
+    try:
+        in_order.mapInArrow(writer.write, "nothing int").collect()
+    finally:
+        attempts.remove()
