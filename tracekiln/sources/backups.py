@@ -2,6 +2,9 @@
 
 Each `backup_dir` holds successive dumps of one database server and is a series of its own. A dump
 is timed by its file's modification time, never by the date in its name.
+
+A large plain or bzip2 file is read in byte ranges by many tasks. Gzip cannot be divided, and a dump
+that is the content of a table's row is read with that row.
 """
 
 from __future__ import annotations
@@ -11,28 +14,34 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tracekiln.functions.columns import built_once, or_zero, present
 from tracekiln.functions.literals import SINGLE_QUOTED, sql_value
 from tracekiln.functions.payload import FLAG, LONG, TIME, Kind
 from tracekiln.functions.times import naive_timestamp
-from tracekiln.operators.joins import broadcast_if_at_most
+from tracekiln.operators.dedupe import last_where
+from tracekiln.operators.joins import broadcast_if_at_most, union_all
 from tracekiln.operators.ordered import OrderedGroups, sum_so_far
 from tracekiln.options import BACKUP_PATTERN
-from tracekiln.sources import dump_reader
+from tracekiln.sources import bzip2_blocks, dump_reader
+from tracekiln.sources.ranges import in_ranges, range_bytes
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.files import Location
 from tracekiln.storage.workspace import materialize
 
+cloudpickle.register_pickle_by_value(bzip2_blocks)
 cloudpickle.register_pickle_by_value(dump_reader)
 
 DUMP = ["backup_dir", "file_name"]
 _RECORD_SCHEMA = from_arrow_schema(dump_reader.RECORD, prefer_timestamp_ntz=True)
 _LISTING_SCHEMA = from_arrow_schema(dump_reader.LISTING, prefer_timestamp_ntz=True)
 _PACKED_BYTES_PER_TASK = 32 << 20
+# A range of a bzip2 file is so many times shorter, as it unpacks to about that many times its size.
+_BZIP2_RATIO = 8
 _MAX_BROADCAST_NAMES = 500_000
 _LITERAL = rf"(?s)(?:_binary )?{SINGLE_QUOTED}|[^,]++"
 
@@ -81,8 +90,9 @@ def unpack(files: DataFrame, tables: dump_reader.Tables) -> Backups:
 
 def dump_records(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
     """What `unpack` stores. Files are unpacked where they are read, and only the records move."""
-    read = partial(dump_reader.read_dumps, tables=None if tables is None else frozenset(tables))
-    return files.mapInArrow(read, _RECORD_SCHEMA).hint("rebalance", *DUMP)
+    tables = None if tables is None else frozenset(tables)
+    read = _read_whole if "content" in files.columns else _read_divided
+    return read(files, tables).hint("rebalance", *DUMP)
 
 
 @dataclass(frozen=True)
@@ -141,6 +151,61 @@ def in_series(dumps: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(dumps, ["backup_dir"], "snapshot_time", "file_name")
 
 
+def _read_whole(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
+    return files.mapInArrow(partial(dump_reader.read_dumps, tables=tables), _RECORD_SCHEMA)
+
+
+def _read_divided(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
+    """As `_read_whole`, with files that exceed a range cut into ranges."""
+    spark, length = files.sparkSession, F.col("size_bytes")
+    is_bzip2, is_gzip = (F.col("file_name").endswith(ending) for ending in (".bz2", ".gz"))
+    ratio = F.when(is_bzip2, _BZIP2_RATIO).otherwise(1)
+    (total,) = files.where(~is_gzip).agg(or_zero(F.sum(length * ratio))).first()
+    size = F.ceil(range_bytes(spark, total) / ratio)
+    is_large = ~is_gzip & (length > size)
+    tasks = max(spark.sparkContext.defaultParallelism, total // _PACKED_BYTES_PER_TASK)
+
+    ranges = in_ranges(files.where(is_large), length, size).repartition(tasks)
+    schema = StructType([*ranges.schema, *from_arrow_schema(dump_reader.OUTLINE)])
+    ranges = materialize(
+        ranges.mapInArrow(partial(dump_reader.outline_ranges, tables=tables), schema)
+    )
+    is_complete = last_where(present("complete"), "complete", "start").eqNullSafe(True)
+    verdicts = ranges.groupBy(*files.columns).agg(
+        (
+            is_complete & ~F.bool_or("damaged")
+        ).alias("readable"), F.bool_or("unsound").alias("unsound")
+    )
+    # Once in many terabytes, packed bits look like the start of a block. Only reading such a file
+    # from its start tells that from damage.
+    unsound, sound = verdicts.where("unsound"), verdicts.where(~F.col("unsound"))
+    whole = files.where(~is_large).unionByName(unsound.select(*files.columns))
+    packing = F.when(is_bzip2, "bz2").otherwise("plain").alias("packing")
+    parts = [
+        _read_whole(whole, tables),
+        _read_ranges(ranges.join(sound.where("readable"), DUMP, "left_semi"), tables, tasks),
+        sound.select(*DUMP, "modified_at", "size_bytes", packing, "readable"),
+    ]
+    return union_all(parts, fill_missing=True)
+
+
+def _read_ranges(outlined: DataFrame, tables: dump_reader.Tables, tasks: int) -> DataFrame:
+    """The records in the ranges, with the rows of a table counted on from range to range."""
+    earlier = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    outlines = F.collect_list(F.when(F.size("outline") > 0, F.col("outline")))
+    ranges = outlined.withColumn("before", F.flatten(outlines.over(earlier.partitionBy(*DUMP))))
+    schema = from_arrow_schema(dump_reader.RANGE_RECORD, prefer_timestamp_ntz=True)
+    read = partial(dump_reader.read_ranges, tables=tables)
+    records = materialize(ranges.repartition(tasks).mapInArrow(read, schema))
+
+    records = records.withColumn("table", F.struct(*DUMP, "database_name", "table_name"))
+    counts = records.groupBy("table", "start").agg(F.sum(F.array_size("tuples")).alias("rows"))
+    offsets = counts.withColumn("offset", or_zero(F.sum("rows").over(earlier.partitionBy("table"))))
+    first_row = F.col("first_row") + F.when(present("tuples"), F.col("offset")).otherwise(0)
+    counted_on = records.join(materialize(offsets), ["table", "start"])
+    return counted_on.withColumn("first_row", first_row).select(*_RECORD_SCHEMA.names)
+
+
 def _split_rows(statements: DataFrame, *kept: str) -> DataFrame:
     rows = statements.withColumn("width", F.size("columns")).select(
         *DUMP, *kept, "first_row", "width", F.posexplode("tuples").alias("offset", "text")

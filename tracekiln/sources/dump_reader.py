@@ -1,10 +1,13 @@
 """The part of reading SQL dumps that runs inside tasks.
 
-Which table a line belongs to depends on the lines before it, and gzip cannot be split, so a task
-streams a file from start to end. It only cuts out the rows of the wanted tables; Spark splits and
-types their values. Memory use is bounded by a line and an output batch, not by the dump.
+A task streams a whole file or one range of a large one. It only cuts out the rows of the wanted
+tables; Spark splits and types their values. Memory use is bounded by a line and an output batch.
 
-This module imports nothing from its package, so that it can be sent to executors by value.
+Which table a line belongs to depends on the lines before it. So each range is first reduced to its
+outline: the few lines of it that bear on what follows. Reading the outlines of the earlier ranges
+then puts a task in the same state as reading all those ranges would.
+
+This module is sent to executors by value.
 """
 
 from __future__ import annotations
@@ -14,12 +17,15 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Collection, Generator, Iterable, Iterator
+from collections.abc import Callable, Collection, Generator, Iterable, Iterator
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 
+from tracekiln.sources.bzip2_blocks import UnsoundBlock, blocks
+
 LISTING = pa.schema(
     {
         "backup_dir": pa.string(),
@@ -45,13 +51,26 @@ RECORD = pa.schema(
         "readable": pa.bool_(),
     }
 )
+RANGE_RECORD = RECORD.append(pa.field("start", pa.int64()))
+# What a range tells those after it, whether its last line ends a dump, and whether it was readable.
+OUTLINE = pa.schema(
+    {
+        "outline": pa.list_(pa.string()),
+        "has_wanted": pa.bool_(),
+        "complete": pa.bool_(),
+        "damaged": pa.bool_(),
+        "unsound": pa.bool_(),
+    }
+)
 
 Tables = Collection[tuple[str, str]] | None
 
 _TUPLE = re.compile(r"\(((?:[^'()]++|'(?:[^'\\]++|\\.)*+')*+)\)")
 _UNPACK = {"gz": gzip.open, "bz2": bz2.open, "plain": lambda stream: stream}
 _LAST_LINE = "-- Dump completed"
-_BATCH_CHARACTERS = 16 << 20
+_USE, _DROP, _UNLOCK = "USE `", "DROP TABLE IF EXISTS `", "UNLOCK TABLES;"
+_IDENTITY = ("backup_dir", "file_name", "modified_at", "start")
+_BATCH_CHARACTERS, _CHUNK_BYTES = 16 << 20, 1 << 20
 _RECORD_OVERHEAD = 500
 
 
@@ -75,18 +94,46 @@ def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_dumps(batches: Iterable[pa.RecordBatch], tables: Tables) -> Iterator[pa.RecordBatch]:
     """The records of each file, for the (database, table) pairs in `tables` or, with None, all."""
+    return _in_batches(batches, lambda file: _read_file(file, tables), RECORD)
+
+
+def outline_ranges(batches: Iterable[pa.RecordBatch], tables: Tables) -> Iterator[pa.RecordBatch]:
+    """Each range from `start` up to `end` of a plain or bzip2 file, with its `OUTLINE` added."""
+    for batch in batches:
+        found = [_outline(part, tables) for part in batch.to_pylist()]
+        columns = batch.columns + pa.RecordBatch.from_pylist(found, OUTLINE).columns
+        yield pa.record_batch(columns, batch.column_names + OUTLINE.names)
+
+
+def read_ranges(batches: Iterable[pa.RecordBatch], tables: Tables) -> Iterator[pa.RecordBatch]:
+    """The records of each range, given the outlines `before` it. Its rows count from 1.
+
+    A range in which no wanted table lies is not read again.
+    """
+
+    def read(part: dict) -> Iterable[dict]:
+        starts_in_wanted = any(_read_lines([_UNLOCK], tables, part["before"]))
+        is_needed = starts_in_wanted or part["has_wanted"]
+        return _read_lines(_lines_in(part), tables, part["before"]) if is_needed else ()
+
+    return _in_batches(batches, read, RANGE_RECORD)
+
+
+def _in_batches(
+    batches: Iterable[pa.RecordBatch], read: Callable[[dict], Iterable[dict]], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
     for batch in batches:
         for index in range(batch.num_rows):
             (file,) = batch.slice(index, 1).to_pylist()
-            identity = {name: file[name] for name in ("backup_dir", "file_name", "modified_at")}
-            for record in _read_file(file, tables):
+            identity = {name: file.get(name) for name in _IDENTITY}
+            for record in read(file):
                 records.append(identity | record)
                 size += _RECORD_OVERHEAD + sum(map(len, record.get("tuples", ())))
                 if size >= _BATCH_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(records, RECORD)
+                    yield pa.RecordBatch.from_pylist(records, schema)
                     records, size = [], 0
-    yield pa.RecordBatch.from_pylist(records, RECORD)
+    yield pa.RecordBatch.from_pylist(records, schema)
 
 
 def _read_file(file: dict, tables: Tables) -> Iterator[dict]:
@@ -115,15 +162,65 @@ def _open(file: dict) -> BinaryIO:
     return system.open_input_stream(f"{folder}/{file['file_name']}", compression=None)
 
 
-def _read_lines(lines: Iterable[str], tables: Tables) -> Generator[dict, None, bool]:
+def _lines_in(part: dict) -> Iterator[str]:
+    """The lines that follow a line feed in a range, and in a file's first range its first line."""
+    system, folder = fs.FileSystem.from_uri(part["folder_uri"])
+    start, end = part["start"], part["end"]
+    with system.open_input_file(f"{folder}/{part['file_name']}") as file:
+        is_packed = part["file_name"].endswith(".bz2")
+        pieces, is_own = [], start == 0
+        for offset, content in blocks(file, start) if is_packed else _chunks(file, start, end):
+            if offset >= end and not is_own:
+                return
+            *ended, rest = content.split(b"\n")
+            for piece in ended:
+                if is_own:
+                    yield b"".join([*pieces, piece, b"\n"]).decode()
+                if offset >= end:
+                    return
+                pieces, is_own = [], True
+            pieces += [rest] * is_own
+        if any(pieces):
+            yield b"".join(pieces).decode()
+
+
+def _chunks(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+    """The file from `start` on, with a cut at `end`."""
+    for first, stop in ((start, end), (end, file.size())):
+        for offset in range(first, stop, _CHUNK_BYTES):
+            yield offset, file.read_at(min(_CHUNK_BYTES, stop - offset), offset)
+
+
+def _outline(part: dict, tables: Tables) -> dict:
+    """A table's first line makes all before it needless, but for the last choice of a database."""
+    lines, has_wanted, complete = [], tables is None, None
+    names = {name for _, name in tables or ()}
+    try:
+        for line in _lines_in(part):
+            if line.rstrip("\r\n"):
+                complete = line.startswith(_LAST_LINE)
+            if line.startswith(_DROP):
+                lines = [earlier for earlier in lines if earlier.startswith(_USE)][-1:]
+                has_wanted |= _quoted_name(line) in names
+            if line.startswith((_USE, _DROP, _UNLOCK)) or _names_column(line):
+                lines.append(line)
+    except (EOFError, UnicodeDecodeError, UnsoundBlock) as error:
+        return {"outline": [], "damaged": True, "unsound": isinstance(error, UnsoundBlock)}
+    verdict = {"complete": complete, "damaged": False, "unsound": False}
+    return {"outline": lines, "has_wanted": has_wanted} | verdict
+
+
+def _read_lines(
+    lines: Iterable[str], tables: Tables, outline: Collection[str] = ()
+) -> Generator[dict, None, bool]:
     """Yield the records of the wanted tables, and return whether the dump is complete."""
     database, table, rows, complete = None, None, 0, False
-    for line in lines:
+    for number, line in enumerate(chain(outline, lines)):
         if line.rstrip("\r\n"):
             complete = line.startswith(_LAST_LINE)
-        if line.startswith("USE `"):
+        if line.startswith(_USE):
             database = _quoted_name(line)
-        elif line.startswith("DROP TABLE IF EXISTS `"):
+        elif line.startswith(_DROP):
             table, rows, name = None, 0, _quoted_name(line)
             if tables is None or (database, name) in tables:
                 table = {"database_name": database, "table_name": name, "columns": []}
@@ -134,13 +231,18 @@ def _read_lines(lines: Iterable[str], tables: Tables) -> Generator[dict, None, b
             tuples = _TUPLE.findall(values)
             yield table | {"first_row": rows + 1, "tuples": tuples}
             rows += len(tuples)
-        elif line[0].isspace() and line.lstrip().startswith("`"):
+        elif _names_column(line):
             table["columns"].append(_quoted_name(line))
-        elif line.startswith("UNLOCK TABLES;"):
-            yield table | {"first_row": 0}
+        elif line.startswith(_UNLOCK):
+            if number >= len(outline):
+                yield table | {"first_row": 0}
             table = None
     return complete
 
 
+def _names_column(line: str) -> bool:
+    return line[0].isspace() and line.lstrip().startswith("`")
+
+
 def _quoted_name(line: str) -> str:
     return line.split("`")[1]
