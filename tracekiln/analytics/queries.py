@@ -16,10 +16,12 @@ from tracekiln.analytics import (
     sketches,
     tenants,
     usage,
+    utilization,
 )
 from tracekiln.cloud import Cloud
 from tracekiln.jobs import reports
 from tracekiln.options import BAREMETAL, VM
+from tracekiln.plans.instances import is_baremetal
 from tracekiln.sinks.tables import write_table
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.workspace import materialize, scratch_folder
@@ -157,6 +159,13 @@ def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.outage_impact(materialize(cloud.instance_trace()), cloud.machine_events())
 
 
+def cloud_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day: usable capacity, its use, load beyond it, and hours of idle machines."""
+    cloud = Cloud(spark, data_dir)
+    traces = materialize(cloud.instance_trace()), cloud.machine_events()
+    return utilization.daily_utilization(*traces, is_baremetal(cloud.sites))
+
+
 def monthly_cloud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's workload, busiest host and number of machines per month."""
     return reports.report_on_logs(Cloud(spark, data_dir), scratch_folder(spark, "tables"))

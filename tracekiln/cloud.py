@@ -69,13 +69,14 @@ class Cloud:
         return audit_candidates(logs, instance_type, self.options)
 
     def machine_events(self) -> DataFrame:
-        """The machine traces of all sites, without the properties in which they differ."""
+        """The machine traces of all sites. Of the properties they have only `vcpu_capability`."""
         candidates = union_all(
             self.machine_candidates(kind).withColumn("properties", F.to_json("properties"))
             for kind in sorted(set(self.sites_of().values()))
         )
-        events = refine_events(candidates, ["host", "site"]).drop("properties")
-        return mask_fields(events, ["host"], self.options.masker)
+        vcpus = F.get_json_object("properties", "$.vcpu_capability").try_cast("long")
+        events = refine_events(candidates, ["host", "site"]).withColumn("vcpu_capability", vcpus)
+        return mask_fields(events.drop("properties"), ["host"], self.options.masker)
 
     def node_states(self) -> DataFrame:
         """The states of the hypervisors' compute nodes."""
