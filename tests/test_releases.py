@@ -6,16 +6,20 @@ import hashlib
 import json
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from tests import brute_force
 from tests.sample_cloud import OPTIONS, SITES, VM_SITES
-from tests.support import assert_same_rows, expected_rows, table_rows, write_tables
+from tests.support import assert_same_rows, at, expected_rows, table_rows, write_tables
 from tracekiln import BAREMETAL
 from tracekiln.cli import main
+from tracekiln.formats import INSTANCE_COLUMNS
 from tracekiln.jobs.handout import DamagedRelease, publish_handout, verify_handout
 from tracekiln.jobs.output import Output
+from tracekiln.jobs.reports import check_linkage
+from tracekiln.quality.linkage import FIELDS, linkage_risk
 from tracekiln.quality.logs import AUDIT_TABLES
 
 JULY = date(2024, 7, 1)
@@ -42,11 +46,20 @@ def test_a_handout_verifies_until_a_trace_is_altered_or_missing(spark, odd_dir,
     assert {part.suffix for part in base.rglob("part-*")} == {".csv"}
     assert verify_handout(spark, str(base), JULY) == sorted(sites)
 
+    assert main(f"import-release --input {base} --output {tmp_path}/tables".split()) == 0
+    imported = table_rows(tmp_path / "tables", "instance_events")
+    assert sorted(row["record_no"] for row in imported) == list(range(1, len(rows) + 1))
+    # In CSV the text None cannot be told from null.
+    published = ([None if cell == "None" else cell for cell in row] for row in rows)
+    assert_same_rows(([row[name] for name in INSTANCE_COLUMNS] for row in imported), published)
+
     part = min((base / path).glob("part-*"))
-    part.with_name(f".{part.name}.crc").unlink()
     part.write_bytes(part.read_bytes().replace(b"Success", b"Failure", 1))
     with pytest.raises(DamagedRelease, match="differs from its manifest"):
         verify_handout(spark, str(base), JULY)
+    part.write_bytes(part.read_bytes() + b"one,cell too few")
+    with pytest.raises(DamagedRelease, match="not well-formed"):
+        verify_handout(spark, str(base), JULY)
     (base / path).rename(tmp_path / "elsewhere")
     with pytest.raises(DamagedRelease, match="is missing"):
         verify_handout(spark, str(base), JULY)
@@ -82,3 +95,53 @@ def test_reports_run_on_sites_with_other_names(spark, odd_dir, tmp_path):
         map(dict.values, table_rows(tmp_path, "extraction_counts")),
         [(OTHER_NAMES[site], *row) for site, *row in expected_rows(odd_dir, "extraction_counts")],
     )
+
+
+def test_linkage_equals_comparing_every_two_masks(spark):
+    random = Random(1)
+
+    def release(salt: str) -> list[tuple]:
+        """Made-up rows with null times, shared marks, empty masks and repeats."""
+        rows = []
+        for step in random.choices(range(150), k=200):
+            mark = (
+                ["build", "stop", None][step % 3], at(step) if step % 7 else None, at(step // 6)
+            )
+            owners = (step // size + (random.random() < 0.1) for size in (3, 4, 20, 50, 2))
+            rows.append((*mark, *(f"{salt}{owner}" if owner % 9 != 1 else "" for owner in owners)))
+        return rows
+
+    def marks(rows: list[tuple], field: int, mask: str) -> set[tuple]:
+        own = {row[:3] for row in rows if row[field] == mask}
+        return {mark for mark in own if len({row[3] for row in rows if row[:3] == mark}) == 1}
+
+    old, new, expected = release("old"), release("new"), []
+    for field, name in enumerate(FIELDS, 3):
+        olds, news = ({row[field] for row in rows} - {""} for rows in (old, new))
+        shared = {
+            (n, o): len(marks(new, field, n) & marks(old, field, o)) for n in news for o in olds
+        }
+        for mask in news:
+            best = min(olds, key=lambda other, mask=mask: (-shared[mask, other], other))
+            count = shared[mask, best]
+            rivals = [n for pair, n in shared.items() if (pair[0] == mask) != (pair[1] == best)]
+            expected.append((name, mask, best if count else None, count, count > max(rivals)))
+    assert {row[4] for row in expected} == {True, False} and None in {row[2] for row in expected}
+
+    schema = "event string, start_time timestamp_ntz, finish_time timestamp_ntz, "
+    schema += ", ".join(f"{name} string" for name in FIELDS)
+    traces = (spark.createDataFrame(rows, schema) for rows in (old, new * 2))
+    assert_same_rows(linkage_risk(*traces), expected)
+
+
+def test_a_new_salt_alone_does_not_unlink_two_releases(spark, data_dir, tmp_path):
+    for name in ("old", "new"):
+        command = f"instance-trace --source cells --input {data_dir} --output {tmp_path}/{name}"
+        assert main(command.split()) == 0
+    traces = f"--earlier {tmp_path}/old --input {tmp_path}/new"
+    assert main(f"linkage {traces} --output {tmp_path}/private".split()) == 0
+    risks = table_rows(tmp_path / "private", "linkage_risk")
+    assert sum(row["linked"] for row in risks) > 0.95 * len(risks)
+    assert all(row["new_mask"] != row["old_mask"] for row in risks)
+    with pytest.raises(ValueError, match="must lie outside"):
+        check_linkage(spark, f"{tmp_path}/old", f"{tmp_path}/new", f"{tmp_path}/new/checks")

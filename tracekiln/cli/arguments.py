@@ -47,6 +47,10 @@ def build_parser() -> ArgumentParser:
 
     command(commands.handout, _input, _run_date, *publishing)
     command(commands.verify_handout, _input, _run_date)
+    command(commands.import_release, _input, _output)
+
+    linkage = command(commands.linkage, _input, _output)
+    linkage.add_argument("--earlier", required=True, help="the instance trace published before")
 
     report = command(commands.report, _input, _output, _run_date, _sites, _trace_options)
     report.add_argument("--source", choices=("release", "audit"), default="release")

@@ -16,7 +16,7 @@ from tracekiln.incremental.instance_state import InstanceStateTable
 from tracekiln.incremental.instance_trace import IncrementalInstanceTrace
 from tracekiln.jobs import handout as handouts
 from tracekiln.jobs import instance_trace as instance_jobs
-from tracekiln.jobs import loads, reports
+from tracekiln.jobs import loads, release_import, reports
 from tracekiln.jobs import machine_trace as machine_jobs
 from tracekiln.jobs.output import Output
 from tracekiln.jobs.release import publish_release
@@ -107,6 +107,17 @@ def verify_handout(spark: SparkSession, args: Namespace) -> None:
     print("verified:", *handouts.verify_handout(spark, args.input, args.run_date))
 
 
+def import_release(spark: SparkSession, args: Namespace) -> None:
+    """Turn the CSV files of a handout into typed tables that keep each record's place."""
+    release_import.import_release(spark, args.input, args.output)
+
+
+def linkage(spark: SparkSession, args: Namespace) -> None:
+    """Find the masks of an instance trace that its events tie to those of an earlier release."""
+    risks = reports.check_linkage(spark, args.earlier, args.input, args.output)
+    _show(risks.groupBy("field_name", "linked").count().orderBy("field_name", "linked"))
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Report workload and fleet size per month, from any release or from audit logs."""
     if args.source == "release":

@@ -10,10 +10,13 @@ from tracekiln.analytics import replay
 from tracekiln.analytics.monthly import monthly_report
 from tracekiln.cloud import Cloud
 from tracekiln.jobs.release import read_release
+from tracekiln.quality.linkage import linkage_risk
 from tracekiln.sinks.tables import write_table
+from tracekiln.sources.published import read_instance_traces
+from tracekiln.storage.files import Location
 from tracekiln.storage.workspace import materialize, temporary_workspace
 
-MONTHLY_REPORT, REPLAY_SCHEDULE = "monthly_report", "replay_schedule"
+MONTHLY_REPORT, REPLAY_SCHEDULE, LINKAGE_RISK = "monthly_report", "replay_schedule", "linkage_risk"
 
 
 def report_on_release(spark: SparkSession, base: str, run_date: date, folder: str) -> DataFrame:
@@ -36,3 +39,20 @@ def write_replay_schedule(trace: DataFrame, folder: str) -> DataFrame:
         periods = materialize(replay.schedule(materialize(trace)))
         in_order = periods.orderBy("site", "valid_from", "instance_uuid")
         return write_table(in_order, folder, REPLAY_SCHEDULE, "site")
+
+
+def write_linkage_risk(old: DataFrame, new: DataFrame, folder: str) -> DataFrame:
+    """Which masks of a `new` instance trace its events tie to the `old`. Keep `folder` private."""
+    with temporary_workspace(new.sparkSession):
+        return write_table(linkage_risk(old, new), folder, LINKAGE_RISK)
+
+
+def check_linkage(spark: SparkSession, old: str, new: str, folder: str) -> DataFrame:
+    """The same for the files of two traces, once it is certain that the result lies in neither."""
+    for published in (old, new):
+        if Location(spark, published).contains(Location(spark, folder)):
+            raise ValueError(f"the result ties masks together, so it must lie outside {published}")
+    with temporary_workspace(spark):
+        return write_linkage_risk(
+            *(read_instance_traces(spark, path) for path in (old, new)), folder
+        )
