@@ -13,7 +13,12 @@ from tracekiln.options import Sites, TraceOptions
 from tracekiln.plans import instances as plan
 from tracekiln.sources import audit
 from tracekiln.storage.store import UNREADABLE, Changes, Store, Table
-from tracekiln.storage.workspace import materialize, materialize_all, side_by_side
+from tracekiln.storage.workspace import (
+    materialize,
+    materialize_all,
+    materialize_measured,
+    side_by_side,
+)
 
 TRACE = Table("trace")
 INSTANCES = Table("instances", by="uuid")
@@ -23,21 +28,30 @@ EARLY_ACTIONS = Table("early_actions", by="uuid")
 EARLY_EVENTS = Table("early_events", by="action_id")
 # The highest `audit_id` applied of each log.
 POSITIONS = Table("positions", replaced=True)
+# Every `audit_id` applied. Only a delivery that reaches below the highest reads any of them.
+APPLIED_ROWS = Table("applied_rows", by="audit_id")
 
 _INSTANCE, _ACTION = ["uuid", "site"], ["action_id", "site"]
 
 
+class LateDelivery(ValueError):
+    """A delivery holds INSERTs that precede, in their log, those on which the trace was built."""
+
+
 class IncrementalInstanceTrace:
     """After each delivery, `trace` equals the batch trace of all that was delivered so far.
 
-    Each log must arrive in the order of its `audit_id`. Rows up to the highest one applied count as
-    delivered before, so deliveries may overlap or come again under any name. The logs need not keep
-    step: an event waits until its action and instance are there. As the first INSERT of either
-    always wins, rows of the trace never change, and a delivery only appends.
+    Rows with one `audit_id` must come together. Those whose id was applied before are passed over,
+    so deliveries may overlap, come again under any name, or come out of order. The logs need not
+    keep step: an event waits until its action and instance are there.
+
+    The first INSERT of an instance or action always wins, so rows of the trace never change and a
+    delivery only appends. One with a different INSERT that should have won raises `LateDelivery`,
+    and changes nothing. The trace must then be built anew in another store.
     """
 
     def __init__(self, store: Store, sites: Sites, options: TraceOptions) -> None:
-        store.pin(options.fingerprint(sites))
+        store.pin(f"{options.fingerprint(sites)}-{APPLIED_ROWS.name}")
         self._store, self._sites, self._options = store, sites, options
 
     def trace(self) -> DataFrame:
@@ -50,11 +64,13 @@ class IncrementalInstanceTrace:
     def _changes(self, *delivery: DataFrame) -> Changes:
         store, decoded = self._store, self._unseen(delivery)
         instances, actions, events = map(audit.readable_rows, decoded)
-        instances = plan.first_instances(instances, self._sites, self._options.masker)
-        instances, actions = side_by_side(
-            partial(self._new, instances, INSTANCES, _INSTANCE),
-            partial(self._new, plan.first_actions(actions, self._options), ACTIONS, _ACTION),
+        described = plan.first_instances(instances, self._sites, self._options.masker, "audit_id")
+        links = plan.first_actions(actions, self._options, "audit_id")
+        new_instances, new_actions = side_by_side(
+            partial(self._new, described, INSTANCES, _INSTANCE),
+            partial(self._new, links, ACTIONS, _ACTION),
         )
+        instances, actions = new_instances.drop("audit_id"), new_actions.drop("audit_id")
         steps = events.where(present("action_id", "finish_time")).select(*_ACTION, *plan.STEP)
 
         # These are the actions that may meet their instance in this delivery, and in no other.
@@ -64,32 +80,52 @@ class IncrementalInstanceTrace:
         owners = materialize(plan.instances_by_action(needed, parents, "site"))
         matched = self._with_stored(steps, EARLY_EVENTS, due.select(*_ACTION)).join(owners, _ACTION)
 
-        positions = union_all(log.select("log_name", "audit_id") for log in decoded)
-        positions = positions.unionByName(store.read(POSITIONS, like=positions))
+        applied = union_all(log.select("log_name", "audit_id") for log in decoded)
+        positions = applied.unionByName(store.read(POSITIONS, like=applied))
         return {
             TRACE: plan.to_trace(matched, self._options, "site"),
-            INSTANCES: instances,
-            ACTIONS: actions,
+            INSTANCES: new_instances,
+            ACTIONS: new_actions,
             EARLY_ACTIONS: actions.where(present("uuid")).join(owners, _ACTION, "left_anti"),
             EARLY_EVENTS: steps.join(owners, _ACTION, "left_anti"),
             POSITIONS: positions.groupBy("log_name").agg(F.max("audit_id").alias("audit_id")),
+            APPLIED_ROWS: applied,
             UNREADABLE: union_all(map(audit.unreadable_rows, decoded)),
         }
 
     def _unseen(self, delivery: tuple[DataFrame, ...]) -> list[DataFrame]:
-        """The decoded rows of each log that lie beyond what has been applied."""
+        """The decoded rows of each log that have not been applied."""
         reached = dict(self._store.read(POSITIONS).collect()) if self._store.applied else {}
         decoded = []
         for raw, log in zip(delivery, plan.TRACE_LOGS, strict=True):
             rows = audit.select_rows(raw, log, self._sites)
             if log.name in reached:
-                rows = rows.where(F.col("audit_id") > reached[log.name])
+                is_behind = (F.col("audit_id") <= reached[log.name]).eqNullSafe(True)
+                behind = rows.where(is_behind)
+                ids = behind.select(F.lit(log.name).alias("log_name"), "audit_id")
+                seen = self._store.read(APPLIED_ROWS, like=ids, matching=ids)
+                rows = rows.where(~is_behind).unionByName(
+                    behind.join(seen, "audit_id", "left_anti")
+                )
             decoded.append(audit.decode(rows, log))
         return materialize_all(decoded)
 
     def _new(self, rows: DataFrame, table: Table, key: list[str]) -> DataFrame:
-        known = self._store.read(table, like=rows.select(*key), matching=rows.select(*key))
-        return materialize(rows.join(known, key, "left_anti"))
+        """Those of a delivery's first INSERTs whose key is not yet stored."""
+        rows = materialize(rows)
+        known = self._store.read(table, like=rows, matching=rows.select(*key))
+        content = F.struct(*(name for name in rows.columns if name != "audit_id"))
+        chosen = known.select(*key, F.struct("audit_id", content.alias("content")).alias("chosen"))
+        rival = F.col("chosen")
+        should_have_won = (F.col("audit_id") < rival["audit_id"]) & (content != rival["content"])
+        compared, late = materialize_measured(
+            rows.join(chosen, key, "left"), F.count_if(should_have_won)
+        )
+        if late:
+            raise LateDelivery(
+                f"{late} {table.name} have an earlier INSERT than the one in the trace"
+            )
+        return compared.where(rival.isNull()).select(*rows.columns)
 
     def _with_stored(self, rows: DataFrame, table: Table, matching: DataFrame) -> DataFrame:
         return rows.unionByName(self._store.read(table, like=rows, matching=matching))

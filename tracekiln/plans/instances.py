@@ -67,18 +67,19 @@ def action_owners(
     return instances_by_action(links, first_instances(instances, sites, options.masker), "site")
 
 
-def first_instances(instances: DataFrame, sites: Sites, masker: Masker) -> DataFrame:
+def first_instances(instances: DataFrame, sites: Sites, masker: Masker, *kept: str) -> DataFrame:
     """Per site and `uuid`, the masked first INSERT that is not the administrator's."""
     inserted = exclude_owner(audit.inserts_only(instances), keep_unknown=True)
     first = keep_first(inserted.where(present("uuid")), ["uuid", "site"], "audit_id")
-    return _describe(first, masker, "site", on_metal=is_baremetal(sites))
+    return _describe(first, masker, "site", *kept, on_metal=is_baremetal(sites))
 
 
-def first_actions(actions: DataFrame, options: TraceOptions) -> DataFrame:
+def first_actions(actions: DataFrame, options: TraceOptions, *kept: str) -> DataFrame:
     """Per site and `action_id`, the instance `uuid` of the first INSERT within the period."""
     inserted = within_period(audit.inserts_only(actions), options).where(present("id"))
     links = _action_links(inserted, "site", "audit_id")
-    return keep_first(links, ["action_id", "site"], "audit_id").drop("audit_id")
+    first = keep_first(links, ["action_id", "site"], "audit_id")
+    return first.select("site", "action_id", "uuid", *kept)
 
 
 def instances_by_action(actions: DataFrame, instances: DataFrame, scope: str) -> DataFrame:
