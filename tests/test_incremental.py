@@ -6,14 +6,24 @@ from dataclasses import replace
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.sample_cloud import OPTIONS, SITES, VM_SITES
-from tests.support import assert_same_rows, at, audit_row, expected_rows, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    audit_row,
+    expected_rows,
+    rows_scanned,
+    table_rows,
+    write_tables,
+)
 from tracekiln import VM, Masker
-from tracekiln.incremental.backup_trace import IncrementalBackupTrace
+from tracekiln.functions.times import plus_seconds, timestamp_literal
+from tracekiln.incremental.backup_trace import EXTRACTS, IncrementalBackupTrace
 from tracekiln.incremental.instance_state import InstanceStateTable
-from tracekiln.incremental.instance_trace import IncrementalInstanceTrace
+from tracekiln.incremental.instance_trace import IncrementalInstanceTrace, LateDelivery
 from tracekiln.quality.logs import AUDIT_TABLES
 from tracekiln.sources.backups import files_in_table
 from tracekiln.sources.tables import SCHEMAS, read_table
@@ -98,6 +108,36 @@ def test_instance_trace_is_right_after_every_delivery(spark, odd_dir, tmp_path,
             job(replace(OPTIONS, **other))
 
 
+def test_deliveries_in_the_wrong_order_lose_no_event(spark, odd_dir, tmp_path):
+    job = IncrementalInstanceTrace(Store(spark, tmp_path / "store"), SITES, OPTIONS)
+    parents = [read_table(spark, odd_dir, name) for name in (INSTANCES, ACTIONS)]
+    events = table_rows(odd_dir, EVENTS)
+    ids = sorted({row["audit_id"] for row in events})
+    for name, chosen in {"later_half_with_gaps": ids[len(ids) // 2 :: 2], "all": ids}.items():
+        rows = [row for row in events if row["audit_id"] in chosen]
+        folder = write_tables(tmp_path / name, audit_action_events=rows)
+        job.apply(name, *parents, read_table(spark, folder, EVENTS))
+    assert_same_rows(job.trace(), expected_rows(odd_dir, "site_instance_traces"))
+
+
+def test_a_late_insert_that_would_change_the_trace_is_refused(spark, tmp_path):
+    store = Store(spark, tmp_path / "store")
+
+    def deliver(audit_id: int, user_id: str) -> None:
+        logs = {
+            INSTANCES: [audit_row(audit_id, uuid="i", user_id=user_id)], ACTIONS: [], EVENTS: []
+        }
+        folder = write_tables(tmp_path / str(audit_id), **logs)
+        job = IncrementalInstanceTrace(store, SITES, OPTIONS)
+        job.apply(str(audit_id), *(read_table(spark, folder, name) for name in logs))
+
+    deliver(9, "one")
+    deliver(5, "one")
+    with pytest.raises(LateDelivery, match="1 instances"):
+        deliver(3, "other")
+    assert store.applied == ["9", "5"]
+
+
 def test_instance_state_ignores_the_order_and_repeats_of_batches(spark, odd_dir, tmp_path):
     store = Store(spark, tmp_path / "store")
     batches = shuffled_thirds(table_rows(odd_dir, INSTANCES))
@@ -125,6 +165,45 @@ def test_backup_trace_is_right_after_every_delivery(spark, odd_dir, tmp_path):
         )
 
 
+def test_dumps_in_order_are_held_only_against_their_folders_latest(spark, odd_dir, tmp_path):
+    reread = []
+
+    class Watched(Store):
+        def read(self, table, *args, **kwargs):
+            rows = super().read(table, *args, **kwargs)
+            if table == EXTRACTS:
+                reread.extend(rows.select("backup_dir", "file_name").distinct().collect())
+            return rows
+
+    job = IncrementalBackupTrace(Watched(spark, tmp_path / "store"), VM, OPTIONS)
+    files = sorted(
+        table_rows(odd_dir, "dump_files"), key=lambda f: (f["modified_at"], f["file_name"])
+    )
+    for name, some in {"early": files[: 2 * len(files) // 3], "all": files}.items():
+        job.apply(name, files_in_table(spark, write_tables(tmp_path / name, dump_files=some)))
+    assert_same_rows(job.trace(), brute_force.hypervisor_trace(brute_force.read_dumps(files)))
+    assert 0 < len(reread) == len({folder for folder, _ in reread})
+
+
+def test_a_batch_of_all_users_reads_a_small_part_of_a_years_sessions(spark, tmp_path, settings):
+    def one_per_user_and_week(first: int, end: int):
+        time = plus_seconds(timestamp_literal(at(0)), F.col("id") * 120)
+        columns = {
+            "started_at": time, "last_action_at": time, "actions": F.lit(1), "launches": F.lit(0)
+        }
+        users = spark.range(first * 5000, end * 5000).withColumn(
+            "user_id", F.hex(F.col("id") % 5000)
+        )
+        return users.withColumns(columns).drop("id")
+
+    store = Store(spark, tmp_path)
+    store.apply("year", lambda: {sessions.SESSIONS: one_per_user_and_week(0, 52)})
+    settings({"spark.sql.adaptive.enabled": "false"})
+    reached = sessions.sessions_in_reach(store, one_per_user_and_week(51, 53), gap_seconds=1800)
+    assert reached.count() == 5000 + 1800 // 120
+    assert rows_scanned(reached) < 0.06 * 52 * 5000
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_any_order_and_stops(spark, odd_dir, tmp_path, monkeypatch, name):
     start, settings, table, arriving = STREAMS[name]

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tracekiln.formats import machine_layout
 from tracekiln.functions.columns import present
+from tracekiln.functions.times import UNIX_EPOCH, timestamp_literal
 from tracekiln.options import TraceOptions
 from tracekiln.plans import snapshots
-from tracekiln.plans.machines import EVENT_KEY
+from tracekiln.plans.machines import EVENT_KEY, machine_trace
 from tracekiln.sources.backups import DUMP, Backups, listed_in, named_like, unpack
 from tracekiln.storage.store import Changes, Store, Table
 from tracekiln.storage.workspace import materialize
 
 FILES = Table("processed_files", by="backup_dir")
-EXTRACTS = Table("extracts", by="backup_dir")
+USABLE = Table("usable_dumps", by="backup_dir")
+EXTRACTS = Table("extracts", by="filed_at")
+CANDIDATES = Table("candidates", keys=("backup_dir", *EVENT_KEY))
 TRACE = Table("trace", keys=("backup_dir", *EVENT_KEY))
 
 
 class IncrementalBackupTrace:
     """After each delivery, `trace` equals the batch trace of all files so far, in any order.
 
-    Each dump is unpacked once, and its few needed tables are kept. A late dump can change any row
-    of its folder, down to the rack numbers, so the folders that get new files are worked out again
-    from those extracts, and the rows that differ are written.
+    Each dump is unpacked once. Its few needed tables are kept, and so are the candidate events of
+    all dumps so far. Dumps that follow a folder's latest only add candidates, for which they are
+    held against that one's extract and no older. A late dump can change any candidate of its
+    folder, so that folder is worked out again from all its extracts. The rows that differ are
+    written.
     """
 
     def __init__(self, store: Store, instance_type: str, options: TraceOptions) -> None:
-        store.pin(options.fingerprint({"*": instance_type}))
+        store.pin(f"{options.fingerprint({'*': instance_type})}-{CANDIDATES.name}")
         self._store, self._instance_type, self._options = store, instance_type, options
 
     def trace(self) -> DataFrame:
@@ -45,11 +52,46 @@ class IncrementalBackupTrace:
         names = files.select(*DUMP)
         processed = store.read(FILES, like=names, matching=names)
         unseen = listed_in(named_like(files, options.backup_pattern), processed, listed=False)
-        extracts = unpack(unseen, snapshots.tables_needed(kind, options)).records
-        new_files = extracts.where(present("readable")).select(*DUMP, "modified_at", "readable")
-
-        folders = materialize(new_files.select("backup_dir").distinct())
-        earlier = store.read(EXTRACTS, like=extracts, matching=folders)
-        revised = snapshots.backup_trace(Backups(extracts.unionByName(earlier)), kind, options)
-        stored = store.read(TRACE, like=revised, matching=folders)
-        return {FILES: new_files, EXTRACTS: extracts, TRACE: TRACE.changes(stored, revised)}
+        arrived = unpack(unseen, snapshots.tables_needed(kind, options))
+        usable = snapshots.usable_dumps(arrived, kind, options).select(*DUMP, "snapshot_time")
+        usable, extracts = materialize(usable), arrived.records.select(
+            "*", _filed_at("modified_at")
+        )
+
+        folders, needed = self._to_revise(usable)
+        earlier = store.read(EXTRACTS, like=extracts, matching=needed)
+        backups = Backups(materialize(extracts.unionByName(earlier), "table_name"))
+        proposed = snapshots.backup_candidates(backups, kind, options)
+        known = materialize(
+            store.read(CANDIDATES, like=proposed, matching=folders.select("backup_dir"))
+        )
+        standing = known.join(folders.where("is_in_order"), "backup_dir", "left_semi")
+        added = proposed.join(standing, list(CANDIDATES.keys), "left_anti")
+        candidates = materialize(standing.unionByName(added))
+
+        revised = machine_trace(candidates, "backup_dir", machine_layout(kind, options), options)
+        stored = store.read(TRACE, like=revised, matching=folders.select("backup_dir"))
+        return {
+            FILES: extracts.where(present("readable")).select(*DUMP, "modified_at", "readable"),
+            USABLE: usable,
+            EXTRACTS: extracts,
+            CANDIDATES: CANDIDATES.changes(known, candidates),
+            TRACE: TRACE.changes(stored, revised),
+        }
+
+    def _to_revise(self, usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The folders of new dumps, whether each `is_in_order`, and the stored dumps they need."""
+        place = F.struct("snapshot_time", "file_name")
+        firsts = usable.groupBy("backup_dir").agg(F.min(place).alias("first_new"))
+        before = self._store.read(USABLE, like=usable, matching=usable.select("backup_dir"))
+        latest = before.groupBy("backup_dir").agg(F.max(place).alias("latest"))
+        is_in_order = ~(F.col("first_new") < F.col("latest")).eqNullSafe(True)
+        folders = firsts.join(latest, "backup_dir", "left").withColumn("is_in_order", is_in_order)
+        folders = materialize(folders)
+        is_needed = ~F.col("is_in_order") | (place == F.col("latest"))
+        needed = before.join(folders, "backup_dir").where(is_needed)
+        return folders, materialize(needed.select(*DUMP, _filed_at("snapshot_time")))
+
+
+def _filed_at(time: str) -> Column:
+    return F.coalesce(time, timestamp_literal(UNIX_EPOCH)).alias("filed_at")

@@ -43,12 +43,20 @@ def tables_needed(instance_type: str, options: TraceOptions) -> list[tuple[str,
 
 def backup_trace(backups: Backups, instance_type: str, options: TraceOptions) -> DataFrame:
     """The machine trace of each `backup_dir`."""
-    layout = machine_layout(instance_type, options)
+    candidates = backup_candidates(backups, instance_type, options)
+    return machine_trace(candidates, "backup_dir", machine_layout(instance_type, options), options)
+
+
+def backup_candidates(backups: Backups, instance_type: str, options: TraceOptions) -> DataFrame:
+    """The candidate events from which that trace is refined."""
     if instance_type == VM:
-        candidates = hypervisor_candidates(backups, options)
-    else:
-        candidates = baremetal_candidates(backups, layout)
-    return machine_trace(candidates, "backup_dir", layout, options)
+        return hypervisor_candidates(backups, options)
+    return baremetal_candidates(backups, machine_layout(instance_type, options))
+
+
+def usable_dumps(backups: Backups, instance_type: str, options: TraceOptions) -> DataFrame:
+    """The numbered dumps that are whole and define the tables of that instance type."""
+    return backups.numbered(_dumps_with_tables(backups, instance_type, options))
 
 
 def skipped_dumps(backups: Backups, instance_type: str, options: TraceOptions) -> DataFrame:
@@ -98,7 +106,7 @@ def vanished_hosts(backups: Backups, snapshots: DataFrame, options: TraceOptions
     A dump is usable if it is whole and defines the tables. Others say nothing about the fleet,
     whereas empty tables do remove every host.
     """
-    usable = in_series(backups.numbered(_dumps_with_tables(backups, VM, options)))
+    usable = in_series(usable_dumps(backups, VM, options))
     successions = usable.following(next_seq="snapshot_seq", event_time="snapshot_time").rows()
     hosts = snapshots.select("backup_dir", "snapshot_seq", "host").distinct()
     expected = hosts.join(successions.where(present("next_seq")), ["backup_dir", "snapshot_seq"])

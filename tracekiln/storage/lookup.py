@@ -32,7 +32,7 @@ def with_place(rows: DataFrame, by: str) -> DataFrame:
     if isinstance(kind, IntegralType):
         place = F.col(by)
     elif isinstance(kind, TimestampNTZType):
-        place = whole_periods(timestamp_literal(UNIX_EPOCH), by, SECONDS_PER_HOUR)
+        place = _hour(F.col(by))
     else:
         place = F.pmod(F.xxhash64(by), F.lit(_HASHES))
     return rows.withColumn(PLACE, place.cast("long"))
@@ -53,6 +53,15 @@ def look_up(stored: DataFrame, by: str, wanted: DataFrame) -> DataFrame:
     return stored.where(_in_any(ranges)).join(wanted.distinct(), wanted.columns, "left_semi")
 
 
+def look_up_since(stored: DataFrame, by: str, since: Column) -> DataFrame:
+    """The rows written by `write_for_lookup` whose time `by` is at or after a constant."""
+    return stored.where((F.col(PLACE) >= _hour(since)) & (F.col(by) >= since))
+
+
+def _hour(time: Column) -> Column:
+    return whole_periods(timestamp_literal(UNIX_EPOCH), time, SECONDS_PER_HOUR)
+
+
 def _join_closest(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
     borders = sorted({0, *by_gap[: MAX_RANGES - 1], len(ranges)})

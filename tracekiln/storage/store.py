@@ -20,13 +20,13 @@ from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.operators.changes import differences
 from tracekiln.operators.dedupe import keep_last
 from tracekiln.storage.files import Location, OwnFolder, join
-from tracekiln.storage.lookup import PLACE, look_up, with_place, write_for_lookup
+from tracekiln.storage.lookup import PLACE, look_up, look_up_since, with_place, write_for_lookup
 from tracekiln.storage.workspace import side_by_side, temporary_workspace
 
 _BATCH, _REMOVED = "_batch", "_removed"
@@ -96,7 +96,11 @@ class Store:
             raise ValueError(f"{self.folder} was built with another salt, epoch or other settings")
 
     def read(
-        self, table: Table, like: DataFrame | None = None, matching: DataFrame | None = None
+        self,
+        table: Table,
+        like: DataFrame | None = None,
+        matching: DataFrame | None = None,
+        since: Column | None = None,
     ) -> DataFrame:
         """The table as of the last committed batch.
 
@@ -104,6 +108,7 @@ class Store:
             like: rows whose columns to read. With them, an empty store gives an empty table.
             matching: read only the rows that equal one of these in its columns. They include the
                 table's lookup column and, in a keyed table, are keys.
+            since: read only the rows whose lookup column, a time, is at or after this constant.
         """
         if not self._batches:
             if like is None:
@@ -115,6 +120,8 @@ class Store:
         rows = self._scan(table, numbers, like)
         if matching is not None:
             rows = look_up(rows, table.lookup_column, matching).select(*rows.columns)
+        if since is not None:
+            rows = look_up_since(rows, table.lookup_column, since)
         if table.keys and len(numbers) > 1:
             rows = keep_last(rows, table.keys, _BATCH).where(~F.col(_REMOVED))
         return rows.drop(_BATCH, _REMOVED, PLACE)

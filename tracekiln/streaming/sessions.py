@@ -7,37 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracekiln.functions.columns import present
+from tracekiln.functions.times import plus_seconds
 from tracekiln.operators.intervals import with_session_start
 from tracekiln.storage.store import Changes, Store, Table
+from tracekiln.storage.workspace import materialize
 from tracekiln.streaming.runner import Landing
 from tracekiln.vocabulary import LAUNCH_ACTION, is_tenant
 
-SESSIONS = Table("sessions", keys=("user_id", "started_at"))
+# Sessions are stored by their end, so those that a batch can still touch lie together.
+SESSIONS = Table("sessions_by_end", keys=("last_action_at", "user_id"))
 
 
 def start_user_sessions(
     landing: Landing, store: Store, gap_seconds: int = 30 * 60
 ) -> StreamingQuery:
-    """Keep `SESSIONS`: a user's actions belong together while at most `gap_seconds` apart.
-
-    Each new action is a session of its own, and is merged with its user's stored sessions. A late
-    one can thus extend a session backwards or join two, without the earlier actions being kept.
-    """
-
-    def update(batch: DataFrame) -> Changes:
-        stored = store.read(SESSIONS, like=batch, matching=batch.select("user_id"))
-        spans = batch.unionByName(stored)
-        merged = (
-            with_session_start(spans, ["user_id"], "started_at", "last_action_at", gap_seconds)
-            .groupBy("user_id", F.col("session_start").alias("started_at"))
-            .agg(
-                F.max("last_action_at").alias("last_action_at"),
-                F.sum("actions").alias("actions"),
-                F.sum("launches").alias("launches"),
-            )
-        )
-        return {SESSIONS: SESSIONS.changes(stored, merged)}
-
+    """Keep `SESSIONS`: a user's actions belong together while at most `gap_seconds` apart."""
     actions = landing.table("cell_actions").where(is_tenant("user_id") & present("created_at"))
     singles = actions.select(
         "user_id",
@@ -46,4 +30,31 @@ def start_user_sessions(
         F.lit(1).cast("long").alias("actions"),
         F.col("action").eqNullSafe(LAUNCH_ACTION).cast("long").alias("launches"),
     )
-    return landing.run(singles, store, update)
+    return landing.run(singles, store, lambda batch: merge_sessions(store, batch, gap_seconds))
+
+
+def merge_sessions(store: Store, batch: DataFrame, gap_seconds: int) -> Changes:
+    """What new sessions, such as single actions, change when merged with their users' stored ones.
+
+    A late one can extend a session backwards or join two, without the earlier actions being kept.
+    """
+    stored = materialize(sessions_in_reach(store, batch, gap_seconds))
+    spans = batch.unionByName(stored)
+    merged = (
+        with_session_start(spans, ["user_id"], "started_at", "last_action_at", gap_seconds)
+        .groupBy("user_id", F.col("session_start").alias("started_at"))
+        .agg(
+            F.max("last_action_at").alias("last_action_at"),
+            F.sum("actions").alias("actions"),
+            F.sum("launches").alias("launches"),
+        )
+    )
+    return {SESSIONS: SESSIONS.changes(stored, merged)}
+
+
+def sessions_in_reach(store: Store, batch: DataFrame, gap_seconds: int) -> DataFrame:
+    """Its users' stored sessions, but for those that ended too long before its earliest action."""
+    (earliest,) = batch.agg(F.min("started_at").cast("string")).first()
+    since = plus_seconds(F.lit(earliest).cast("timestamp_ntz"), -gap_seconds)
+    recent = store.read(SESSIONS, like=batch, since=since)
+    return recent.join(batch.select("user_id").distinct(), "user_id", "left_semi")
