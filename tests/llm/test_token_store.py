@@ -79,6 +79,20 @@ def test_the_dictionary_shrinks_short_documents_that_are_read_alone(spark, tmp_p
     assert np.frombuffer(stream.read(), "<u2")[: len(opening)].tolist() == opening
 
 
+@pytest.mark.parametrize(("count", "words"), [(200, 700), (1, 700), (2, 30_000)])
+def test_long_documents_get_a_trained_dictionary_too(spark, tmp_path, count, words):
+    vocabulary, library = both()
+    rows = [(number, prose(number, words)) for number in range(count)]
+    store = write_token_store(documents(spark, rows), vocabulary, 0, tmp_path, sample_stretches=50)
+    assert zstandard.ZstdCompressionDict((tmp_path / "dictionary").read_bytes()).dict_id() > 0
+    assert store.read(0).first().ids == [*ids_of(rows[0][1], library), 0]
+
+
+def test_a_corpus_too_small_for_a_dictionary_is_reported(spark, tmp_path, caplog):
+    write_token_store(documents(spark, SHORT[:2]), both()[0], 0, tmp_path)
+    assert "too few ids" in caplog.text
+
+
 def test_an_empty_store_and_stores_that_are_refused(spark, tmp_path):
     vocabulary, _ = both()
     with pytest.raises(FileNotFoundError):

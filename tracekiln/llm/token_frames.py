@@ -47,10 +47,14 @@ class IdSerializer:
 
 
 def train_dictionary(samples: list[bytes], max_bytes: int) -> bytes:
-    """A zstandard dictionary for arrays like `samples`; an empty one if they are too few."""
+    """A zstandard dictionary for arrays like `samples`; an empty one if they hold too few bytes."""
     size = min(max_bytes, sum(map(len, samples)) // _SAMPLE_FACTOR)
-    if size < _MIN_DICTIONARY_BYTES or len(samples) < _MIN_SAMPLES:
+    if size < _MIN_DICTIONARY_BYTES:
         return b""
+    if len(samples) < _MIN_SAMPLES:
+        samples = [
+            part.tobytes() for part in np.array_split(bytearray().join(samples), _MIN_SAMPLES)
+        ]
     return zstandard.train_dictionary(size, samples, k=200, d=6, split_point=1.0).as_bytes()
 
 

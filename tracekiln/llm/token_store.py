@@ -1,6 +1,6 @@
 """A corpus as compressed token ids, from which any one document can be read alone.
 
-    <folder>/dictionary      a zstandard dictionary, trained on id arrays of short documents
+    <folder>/dictionary      a zstandard dictionary, trained on stretches of id arrays
     <folder>/shards/*.zst    one frame per document, in ascending order of `doc_id`
     <folder>/index/          Parquet: doc_id, start, n_tokens, shard, offset, length
     <folder>/manifest.json   the width of ids and the hashes of dictionary and tokenizer
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,16 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracekiln.functions.columns import or_zero
 from tracekiln.llm.batches import per_text
-from tracekiln.llm.corpus import text_size, valid_utf8
+from tracekiln.llm.corpus import valid_utf8
 from tracekiln.llm.token_frames import IdSerializer, Shards, train_dictionary
 from tracekiln.llm.token_ids import Vocabulary
 from tracekiln.operators.ordered import OrderedGroups, sum_before
 from tracekiln.storage.files import Location, join
 from tracekiln.storage.workspace import materialize, temporary_workspace
 
+LOG = logging.getLogger(__name__)
+
 _INDEX = "doc_id long, start long, n_tokens long, shard string, offset long, length long"
-_SHORT_TEXT_BYTES = 4096
+_STRETCH_BYTES = 4096
 
 
 def write_token_store(
@@ -38,7 +42,7 @@ def write_token_store(
     end_id: int,
     folder: str,
     text_bytes_per_shard: int = 64 << 20,
-    sample_documents: int = 4096,
+    sample_stretches: int = 4096,
     dictionary_bytes: int = 112 << 10,
     level: int = 3,
 ) -> TokenStore:
@@ -51,8 +55,9 @@ def write_token_store(
     are ignored, and no rows give an empty store.
 
     Args:
-        sample_documents: the dictionary is trained on at most so many texts of up to 4 KiB, chosen
-            by hash from the whole corpus. It affects only the size of the store.
+        sample_stretches: the dictionary is trained on at most so many stretches of up to 4 KiB,
+            chosen by hash from all parts of texts of every length. It affects only the size of the
+            store. A corpus of under about 1,300 ids is too small to train on, which is logged.
     """
     spark = documents.sparkSession
     if Location(spark, folder).names():
@@ -60,11 +65,18 @@ def write_token_store(
     id_bytes = 2 if max(vocabulary.greatest_id, end_id) < 1 << 16 else 4
     serialize = IdSerializer(vocabulary, end_id, id_bytes)
     texts = documents.select(F.col("doc_id").cast("long"), valid_utf8("text").alias("text"))
-    dictionary = train_dictionary(_sample(texts, serialize, sample_documents), dictionary_bytes)
+    size, stretches = texts.agg(
+        *(or_zero(F.sum(n)) for n in (F.length("text"), _stretches()))
+    ).first()
+    dictionary = train_dictionary(
+        _sample(texts, stretches, serialize, sample_stretches), dictionary_bytes
+    )
+    if dictionary_bytes and not dictionary:
+        LOG.warning("too few ids to train a dictionary on; %s is written without one", folder)
     Location(spark, join(folder, "dictionary")).create(dictionary)
 
     shards = Shards(Location(spark, join(folder, "shards")).arrow_uri(), dictionary, id_bytes)
-    needed = text_size(documents) // text_bytes_per_shard + 1
+    needed = size // text_bytes_per_shard + 1
     in_order = (
         texts.withColumn("tie", F.xxhash64("text"))
         .repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), "doc_id", "tie")
@@ -116,11 +128,22 @@ class TokenStore:
         return entries.select("doc_id", "start", self.ids().alias("ids"))
 
 
-def _sample(texts: DataFrame, serialize: IdSerializer, most: int) -> list[bytes]:
-    """The serialised ids of up to `most` short texts."""
-    draw = F.xxhash64("doc_id", "text")
-    is_drawn = F.pmod(draw, F.lit(max(texts.count() // (2 * most), 1))) == 0
-    drawn = texts.where(is_drawn & (F.length("text") <= _SHORT_TEXT_BYTES))
+def _stretches() -> Column:
+    return F.ceil(F.length("text") / _STRETCH_BYTES).cast("int")
+
+
+def _sample(texts: DataFrame, stretches: int, serialize: IdSerializer, most: int) -> list[bytes]:
+    """The serialised ids of up to `most` of the `stretches` into which all texts fall."""
+    draw, one_in = F.xxhash64("seed", "number"), F.lit(max(stretches // (2 * most), 1))
+    numbers = F.sequence(F.lit(0), _stretches() - 1)
+    chosen = F.filter(numbers, lambda number: F.pmod(F.xxhash64("seed", number), one_in) == 0)
+    stretch = F.substring("text", F.col("number") * _STRETCH_BYTES + 1, _STRETCH_BYTES)
+    drawn = (
+        texts.where(F.length("text") > 0)
+        .withColumn("seed", F.xxhash64("doc_id", "text"))
+        .withColumn("number", F.explode(chosen))
+        .withColumn("text", valid_utf8(stretch))
+    )
     serialized = per_text(lambda rows: serialize(rows).to_binary(), "binary")(F.col("text"))
     return [bytes(ids) for (ids,) in drawn.orderBy(draw).limit(most).select(serialized).collect()]
 
