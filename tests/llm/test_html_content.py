@@ -5,12 +5,14 @@ from __future__ import annotations
 import html
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.samples import documents, prose
 from tests.support import assert_same_rows, table_rows
+from tracekiln.llm import html_content
 from tracekiln.llm.html_content import content_blocks, main_text
 from tracekiln.llm.queries import html_extraction
 
@@ -48,6 +50,70 @@ def test_the_article_alone_is_kept(layout):
     assert content_blocks(LAYOUTS[layout]) == BLOCKS
 
 
+ONE, TWO = prose(11, 70), prose(12, 80)
+STORY, TOLD = f"<h2>A title</h2><p>{ONE}</p><p>{TWO}</p>", ["A title", ONE, TWO]
+WIDGET = "<div><div><span><b><img src=x></b></span><span><i>Buy now</i></span></div></div>"
+MISLEADING = {
+    **{
+        f"section {topic}": f'<article><h1>A title</h1><p>{ONE}<section id="{topic}"><p>{TWO}'
+        for topic in ("discussion", "related-work", "social-impact")
+    },
+    "comments in the article": f"<article>{STORY}<section id=comments><p>{OTHER}</section>",
+    "named wrapper": f'<div class="content-sidebar-wrap"><article>{STORY}</article></div>',
+    "title in the site's header": f"""<header><h1>Site</h1></header>
+        <div class="layout sidebar-right">{STORY}<div class=sidebar><p>{OTHER}</div></div>""",
+    "unmarked site header": f"""<div><h1>Site</h1><p>{prose(4, 6)}</div><ul>{LINKS}</ul>
+        <div class="layout sidebar-right">{STORY}</div>""",
+    "form around a lesser title": f"<form><div>{STORY}</div></form><div>Made here</div>",
+    "densest block wrongly named": f"<div class=sidebar>{STORY}</div><footer>{OTHER}</footer>",
+    "one teaser": f"<div class=post>{STORY.replace('h2', 'h1')}</div><article>Read this one too",
+    "unnamed advert": f"<article>{STORY.replace('</p>', '</p>' + WIDGET, 1)}</article>",
+    "unnamed advert as a paragraph": "<article>"
+    + STORY.replace("</p>", f"</p><p>{WIDGET.replace('div', 'span')}</p>", 1),
+}
+SHORT_BETWEEN = f"<article><p>{ONE}</p><div class=a>So it was.</div><p>{TWO}</p></article>"
+
+
+@pytest.mark.parametrize("page", MISLEADING)
+def test_ratios_prevail_over_misleading_and_missing_names(page):
+    assert content_blocks(MISLEADING[page]) == TOLD
+
+
+def test_only_smoothing_keeps_a_short_block_between_long_ones(monkeypatch):
+    assert content_blocks(SHORT_BETWEEN) == [ONE, "So it was.", TWO]
+    monkeypatch.setattr(html_content, "_smooth", lambda values, *_: values)
+    assert content_blocks(SHORT_BETWEEN) == [ONE, TWO]
+
+
+def test_only_the_threshold_keeps_adverts_out(monkeypatch, data_dir):
+    pages = [page["html"] for page in table_rows(data_dir, "pages")]
+    pages += [MISLEADING["unnamed advert"], LAYOUTS["class names"], LAYOUTS["semantic tags"]]
+    articles = [content_blocks(page) for page in pages]
+    monkeypatch.setattr(html_content, "_threshold", lambda values: 0.0)
+    assert all(
+        len(content_blocks(page)) > len(own) for page, own in zip(pages, articles, strict=True)
+    )
+
+
+@given(st.lists(st.tuples(st.floats(0, 9), st.integers(1, 30)), min_size=1, max_size=20))
+def test_smoothing_and_threshold_equal_their_definitions(lines):
+    values, gaps = map(np.array, zip(*lines, strict=True))
+    distances = abs(np.subtract.outer(gaps.cumsum(), gaps.cumsum()))
+    bell = np.exp(-(distances**2) / 18) * (distances <= 9)
+    assert html_content._smooth(values, gaps, 3) == pytest.approx(bell @ values / bell.sum(1))
+    if values.max() > 1:
+        border = html_content._threshold(values)
+        assert border == pytest.approx(values[values >= border].mean() / 2)
+
+
+def test_wrapped_tables_and_lists_stay_and_a_page_of_surroundings_is_empty():
+    cells = [str(number) for number in range(30)]
+    table = f"<div class=scroll><table><tr><td>{'<td>'.join(cells)}</table></div>"
+    listed = f"<div><ul><li>{'<li>'.join(cells)}</ul></div>"
+    assert content_blocks(f"<div class=a>{STORY}{table}{listed}</div>") == TOLD + cells + cells
+    assert content_blocks(f"<div class=ad>{ONE}</div><article></article><footer>{TWO}") == []
+
+
 LEAD, REST = BODY.split("<p>Short.")
 SPLIT_LAYOUTS = {
     "lead and body": f"<div class=lead>{LEAD}</div><div class=body><p>Short.{REST}</div>",
@@ -124,5 +190,6 @@ def test_supplied_pages_give_their_article(spark, data_dir):
         article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         text = "\n\n".join(filter(None, blocks))
+        assert "\n\n".join(content_blocks(page["html"].replace("article>", "div>"))) == text
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(html_extraction(spark, data_dir), expected)

@@ -2,19 +2,20 @@
 
 The method follows Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (WWW 2010).
 Each line gets the ratio of its text to its tags, a Gaussian smooths the ratios along the page, and
-two-means clustering gives the threshold above which a line is content.
+two-means clustering gives the threshold above which a line is dense. Distance is counted in tags,
+so a short paragraph shares in the density of its neighbours, and a scrap deep in markup does not.
 
-Ratios alone cannot tell a long advert or reader comment from an article, and they lose short
-paragraphs. So text that the markup declares to be something else counts as no text, and the dense
-lines select whole regions: the block in which most of their text stands, its like-styled
-siblings, and the dense regions that adjoin them. A declared article or main part decides before the
-ratios do: text outside it counts as no text.
+A region is the running text of one layout block, and is content if it has a dense line. The article
+is the content in the page's densest block, in its like-styled siblings, and adjoining them.
+
+Ratios alone cannot tell a long advert or reader comment from an article, so they are weighed by
+what the markup says (`html_hints`). No name counts against the densest block or those around it.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
+from collections.abc import Collection, Hashable
 from itertools import groupby
 
 import numpy as np
@@ -22,35 +23,31 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tracekiln.functions.columns import ColumnOrName
+from tracekiln.llm import html_hints as hints
 from tracekiln.llm.batches import per_text
 from tracekiln.llm.corpus import utf8
 from tracekiln.llm.html_lines import HEADINGS, PROSE, Block, Line, read_lines
 from tracekiln.llm.ragged import totals_before
 
-# Tags, ARIA roles and words of class names or ids by which pages mark what surrounds an article.
-_SURROUNDING_TAGS = frozenset("nav aside header footer menu dialog form".split())
-_SURROUNDING_ROLES = frozenset(
-    "navigation banner contentinfo complementary search menu menubar toolbar dialog alert "
-    "alertdialog form".split()
-)
-_SURROUNDING_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar header masthead "
-    "topbar footer copyright sidebar aside widget related recommended trending share sharing "
-    "social notice cookie cookies consent gdpr popup modal newsletter subscribe signup login "
-    "ad ads advert adverts advertisement advertising banner promo sponsor sponsored "
-    "comment comments replies discussion".split()
-)
-_ARTICLE_WORDS = frozenset("article body content continued entry post story text".split())
-# Class names such as "has-sidebar" or "tag-social" describe a page and mark no part of it.
-_DESCRIBING_CLASS = re.compile(r"(?:\b|_)(?:has|no|with|without|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# The text beside a page's title counts this many times, so that long comments do not outvote it.
-_TITLE_BONUS = 4
+SIGMA_TAGS = 3.0
+
+# More tags than this before a line belong to the page's head or frame, and not to the line.
+_MAX_TAGS = 30
+# A page whose weighed ratios all stay below this has no content, however they cluster.
+_MIN_THRESHOLD = 0.025
+# A paragraph that ends this many tags deep or has as many inside, and a tag per so few characters,
+# is a region of its own.
+_HEAVY_MARKUP = 4
+# The text beside a page's title, or in a declared article, counts this many times towards the
+# densest block, so that long comments do not outweigh it.
+_TITLE_BONUS, _ARTICLE_BONUS = 4, 2
+# The weight of what lies outside a declared article or main part that holds the densest block.
+_OUTSIDE_DECLARED = 1 / 8
 # A title with more paragraphs than this beside it is an article by itself, and not just a lead.
 _LEAD_PARAGRAPHS = 3
 
 
-def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
+def main_text(html: ColumnOrName, sigma: float = SIGMA_TAGS) -> Column:
     """The article of a page: its blocks in order, each trimmed, parted by an empty line.
 
     Character references are decoded, and white space within a block becomes one space. Null, empty
@@ -59,7 +56,7 @@ def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
     repeated rows make no difference.
 
     Args:
-        sigma: the width, in lines, of the smoothing.
+        sigma: the width, in tags, of the smoothing.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -69,31 +66,44 @@ def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
     return per_text(extract, "string")(utf8(html))
 
 
-def content_blocks(html: str, sigma: float = 1.0) -> list[str]:
+def content_blocks(html: str, sigma: float = SIGMA_TAGS) -> list[str]:
     """The blocks of one page's main text."""
     lines, blocks = read_lines(html)
     chars = np.array([max(len(line.text) - line.link_chars, 0) for line in lines], np.int64)
-    eligible = _outside_surroundings(lines, blocks, chars)
-    eligible &= _inside_declared_article(lines, blocks, chars * eligible)
-    chars *= eligible
     if not chars.any():
         return []
-
     # On a logarithmic scale one huge paragraph does not form a cluster of its own.
-    ratios = np.log1p(chars / np.array([max(line.tags, 1) for line in lines]))
-    smoothed = _smooth(ratios, sigma) * (chars > 0)
-    dense = smoothed >= _threshold(smoothed)
+    ratios = np.log1p(chars / np.clip([line.tags for line in lines], 1, _MAX_TAGS))
+    gaps, containers = np.array([line.gap for line in lines]), _containers(lines, blocks)
+
+    def density(weights: np.ndarray) -> np.ndarray:
+        """A line of little weight neither lends its neighbours much, nor borrows much from them."""
+        return _smooth(ratios * weights, gaps, sigma) * weights * (chars > 0)
+
+    best = _densest(lines, containers, chars * density(_weights(lines, blocks, chars)))
+    weights = _weights(lines, blocks, chars, best)
+    smoothed, raw = density(weights), ratios * weights**2
+    dense = (smoothed >= _threshold(smoothed)) & (chars > 0)
     # Smoothing lifts any scrap beside an article. A solid line is dense without that help too.
-    solid = dense & (ratios >= _threshold(ratios))
-    kept = _regions(lines, blocks, chars * dense, solid, eligible) & eligible
+    solid = dense & (raw >= _threshold(raw))
+
+    regions = _regions(lines, blocks, weights, best)
+    selected = {regions[number] for number in np.flatnonzero(dense)}
+    if dense[best.first_line : best.end_line].any():
+        selected.add(best)
+    content = np.array([region in selected for region in regions])
+    kept = _article(lines, containers, best, content, solid, content | (weights == 1))
     chosen = (line for line, keep in zip(lines, kept, strict=True) if keep)
     return [line.text for line in chosen if not _is_menu_entry(line)]
 
 
-def _smooth(values: np.ndarray, sigma: float) -> np.ndarray:
+def _smooth(values: np.ndarray, gaps: np.ndarray, sigma: float) -> np.ndarray:
+    """The mean around each value under a Gaussian, where each lies its gap after the one before."""
     radius = int(np.ceil(3 * sigma))
-    weights = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    return np.convolve(values, weights / weights.sum())[radius:-radius]
+    bell = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
+    places = np.cumsum(np.clip(gaps, 1, radius + 1))
+    total, mass = (np.convolve(np.bincount(places, amounts), bell) for amounts in (values, None))
+    return total[places + radius] / mass[places + radius]
 
 
 def _threshold(values: np.ndarray) -> float:
@@ -101,33 +111,99 @@ def _threshold(values: np.ndarray) -> float:
     border = values.max() / 2
     while (lower := values[values >= border].mean() / 2) < border:
         border = lower
-    return border
+    return max(border, _MIN_THRESHOLD)
+
+
+def _weights(
+    lines: list[Line], blocks: list[Block], chars: np.ndarray, best: Block | None = None
+) -> np.ndarray:
+    """Per line, the product of the weights of its blocks, as seen from the `best` one if known."""
+    text, around = totals_before(chars), _outwards(best)
+    weights, in_article = {None: 1.0}, set()
+    for block in blocks:
+        if block is best or block.parent in in_article or hints.is_article(block):
+            in_article.add(block)
+        weights[block] = weights[block.parent]
+        if hints.is_landmark(block) or block not in around and block.tag not in ("html", "body"):
+            is_bulk = block.end_line - block.first_line > 1 and 3 * _within(block, text) > 2 * text[
+                -1
+            ]
+            weights[block] *= hints.weight_of(block, is_bulk, block.parent in in_article)
+        if best and _is_title_of(block, best):
+            weights[block] = weights[best]
+    return np.array([weights[line.block] for line in lines]) * _declared(blocks, text, around)
+
+
+def _declared(blocks: list[Block], text: np.ndarray, around: Collection[Block]) -> np.ndarray:
+    """Weights that favour the article or main part among `around`, and its like with much text."""
+    own = next((block for block in around if hints.is_article(block) or hints.is_main(block)), None)
+    weights = np.full(len(text) - 1, _OUTSIDE_DECLARED if own else 1.0)
+    for block in blocks if own else ():
+        if block is own or _are_alike(block, own) and 3 * _within(block, text) >= text[-1]:
+            weights[block.first_line : block.end_line] = 1.0
+    return weights
+
+
+def _densest(lines: list[Line], containers: dict[Block, Block], amounts: np.ndarray) -> Block:
+    """The container whose lines have the greatest total of `amounts`."""
+    totals: Counter[Block] = Counter()
+    for line, amount in zip(lines, amounts.tolist(), strict=True):
+        totals[containers[line.block]] += amount
+    titled = {containers[line.block] for line in lines if line.block.tag == "h1"}
+
+    def worth(block: Block) -> float:
+        bonus = _TITLE_BONUS ** (block in titled) * _ARTICLE_BONUS ** hints.is_article(block)
+        return totals[block] * bonus
+
+    return max(totals, key=worth)
 
 
 def _regions(
+    lines: list[Line], blocks: list[Block], weights: np.ndarray, best: Block
+) -> list[Hashable]:
+    """A key per line. Lines share it if they weigh the same and stand in like layout blocks.
+
+    Headings, lists, tables and the like are thin by nature. In `best` they are part of its own
+    text, whatever wraps them.
+    """
+    keys: dict[Block | None, Hashable] = {None: None}
+    numbers: dict[Hashable, int] = {}
+    for block in blocks:
+        outer = keys[block.parent]
+        own = outer if block.tag in PROSE else numbers.setdefault(
+            (outer, _style(block)), len(numbers)
+        )
+        keys[block] = best if block is best else own
+
+    def region(number: int, line: Line) -> Hashable:
+        tag, key = line.block.tag, keys[line.block]
+        is_heavy = line.tags - line.gap >= max(_HEAVY_MARKUP, len(line.text) // _HEAVY_MARKUP)
+        if tag == "p" and is_heavy:
+            return "line", number
+        if tag in PROSE and tag != "p" and best.first_line <= number < best.end_line:
+            key = best
+        return key if weights[number] == 1 else (key, weights[number])
+
+    return [region(number, line) for number, line in enumerate(lines)]
+
+
+def _article(
     lines: list[Line],
-    blocks: list[Block],
-    dense_chars: np.ndarray,
+    containers: dict[Block, Block],
+    best: Block,
+    content: np.ndarray,
     solid: np.ndarray,
     eligible: np.ndarray,
 ) -> np.ndarray:
-    """The lines of the regions that the dense lines select."""
-    votes: Counter[Block] = Counter()
-    containers = _containers(lines, blocks)
-    for number in np.flatnonzero(dense_chars):
-        votes[containers[lines[number].block]] += dense_chars[number]
-    titled = {containers[line.block] for line in lines if line.block.tag == "h1"}
-    best = max(votes, key=lambda block: votes[block] * (_TITLE_BONUS if block in titled else 1))
+    """The lines of `content` that belong with `best`, and the heading before them."""
     if best.tag in ("html", "body"):
-        return _dense_runs(lines, dense_chars > 0)
-
-    kept = np.zeros(len(lines), bool)
-    for block in votes:
-        if block.parent is best.parent and _style(block) == _style(best):
-            kept[block.first_line : block.end_line] = True
-    kept |= _adjoining(lines, containers, best, solid, eligible)
+        return _solid_runs(lines, content, solid) & eligible
+    kept = _adjoining(lines, containers, best, content, solid, eligible)
+    for block in set(containers.values()):
+        if _are_alike(block, best):
+            kept[block.first_line : block.end_line] |= content[block.first_line : block.end_line]
     if (first := kept.argmax()) and lines[first - 1].block.tag in HEADINGS:
-        kept[first - 1] = True
+        kept[first - 1] = eligible[first - 1]
     return kept
 
 
@@ -135,10 +211,11 @@ def _adjoining(
     lines: list[Line],
     containers: dict[Block, Block],
     best: Block,
+    content: np.ndarray,
     solid: np.ndarray,
     eligible: np.ndarray,
 ) -> np.ndarray:
-    """The regions with a solid line on either side of `best`, and the running text between.
+    """The content with a solid line on either side of `best`, and the running text between.
 
     Each side ends at a menu or a teaser. Unmarked comments look like more of the article, so after
     a whole article with its title the next region must be named as article text.
@@ -155,29 +232,30 @@ def _adjoining(
                 continue
             line = lines[number]
             region = containers[line.block]
-            if _is_menu_entry(line) or _is_article(region) and not _is_article(best):
+            if _is_menu_entry(line) or hints.is_article(region) and not hints.is_article(best):
                 break
             start, end = region.first_line, region.end_line
             # A line whose region lies around the best one stands for itself.
             if start <= best.first_line < end:
                 region, start, end = line.block, number, number + 1
             if solids[start] < solids[end]:
-                if needs_name and _ARTICLE_WORDS.isdisjoint(_name_words(region)):
+                if needs_name and not hints.is_named_as_text(region):
                     break
-                kept[start:end] = kept[between] = True
+                kept[start:end], kept[between] = content[start:end], True
                 between, needs_name = [], False
             elif line.block.tag in PROSE:
                 between.append(number)
     return kept
 
 
-def _dense_runs(lines: list[Line], dense: np.ndarray) -> np.ndarray:
-    """For a page without layout blocks: the dense lines and the running text that adjoins them."""
+def _solid_runs(lines: list[Line], content: np.ndarray, solid: np.ndarray) -> np.ndarray:
+    """For a page without layout blocks: each run of content between menus that has a solid line."""
     kept = np.zeros(len(lines), bool)
-    is_text = dense | [line.block.tag in PROSE and not _is_menu_entry(line) for line in lines]
+    is_prose = [line.block.tag in PROSE and not _is_menu_entry(line) for line in lines]
+    is_text = solid | content & is_prose
     for _, run in groupby(range(len(lines)), is_text.__getitem__):
         numbers = list(run)
-        kept[numbers] = dense[numbers].any()
+        kept[numbers] = solid[numbers].any()
     return kept
 
 
@@ -200,7 +278,7 @@ def _containers(lines: list[Line], blocks: list[Block]) -> dict[Block, Block]:
         containers[block] = containers[block.parent]
         if block.parent in in_article:
             in_article.add(block)
-        elif _is_article(block):
+        elif hints.is_article(block):
             containers[block] = block
             in_article.add(block)
         elif block in layout and groups_text(block):
@@ -208,53 +286,23 @@ def _containers(lines: list[Line], blocks: list[Block]) -> dict[Block, Block]:
     return containers
 
 
-def _outside_surroundings(lines: list[Line], blocks: list[Block], chars: np.ndarray) -> np.ndarray:
-    """False for the lines of menus, headers, footers, sidebars, notices, adverts and the like."""
-    titles = totals_before([line.block.tag == "h1" for line in lines])
-    prose = totals_before(chars * [line.block.tag not in HEADINGS for line in lines])
-    main = next(filter(_is_main, blocks), None)
-    around_main = set()
-    while main is not None:
-        around_main.add(main)
-        main = main.parent
+def _outwards(block: Block | None) -> dict[Block, None]:
+    """The block and those around it, from the inside out."""
+    around = {}
+    while block is not None:
+        around[block], block = None, block.parent
+    return around
 
-    def wraps_page(block: Block) -> bool:
-        is_landmark = block.tag in _SURROUNDING_TAGS and block.tag != "form"
-        has_bulk = _within(block, titles) and 3 * _within(block, prose) > 2 * prose[-1]
-        return block.tag in ("html", "body") or block in around_main or has_bulk and not is_landmark
 
-    # For each block, the outermost block around it that is marked as surroundings.
-    marked: dict[Block | None, Block | None] = {None: None}
-    for block in blocks:
-        is_marked = _is_surroundings(block) and not wraps_page(block)
-        marked[block] = marked[block.parent] or (block if is_marked else None)
-
-    def is_article_title(line: Line) -> bool:
-        header = marked[line.block]
-        return line.block.tag in HEADINGS and header.tag == "header" and _is_article(header.parent)
+def _is_title_of(block: Block, best: Block) -> bool:
+    """Whether it is a heading in the header of `best`, or the page's title one block deep in it."""
+    is_inside = block.tag in HEADINGS and block.parent.parent is best
+    in_header = is_inside and (block.parent.tag == "header" or block.tag == "h1")
+    return in_header and best.tag not in ("html", "body")
 
-    return np.array([not marked[line.block] or is_article_title(line) for line in lines], bool)
 
-
-def _inside_declared_article(
-    lines: list[Line], blocks: list[Block], chars: np.ndarray
-) -> np.ndarray:
-    """The lines of the blocks declared as article, else as main part; without either, all lines.
-
-    Teasers are often marked as articles too. So one of several counts only with the page's title
-    or a third of its text.
-    """
-    titles = totals_before([line.block.tag == "h1" for line in lines])
-    text = totals_before(chars)
-    inside = np.zeros(len(lines), bool)
-    for is_declared in (_is_article, _is_main):
-        declared = [block for block in blocks if is_declared(block) and _within(block, text)]
-        for block in declared:
-            if len(declared) == 1 or _within(block, titles) or 3 * _within(block, text) >= text[-1]:
-                inside[block.first_line : block.end_line] = True
-        if inside.any():
-            return inside
-    return ~inside
+def _are_alike(one: Block, other: Block) -> bool:
+    return one.parent is other.parent and _style(one) == _style(other)
 
 
 def _within(block: Block, totals: np.ndarray) -> int:
@@ -265,29 +313,6 @@ def _style(block: Block) -> tuple[str, str | None]:
     return block.tag, block.attributes.get("class")
 
 
-def _is_article(block: Block) -> bool:
-    marks = block.attributes
-    return "article" in (block.tag, marks.get("role")) or marks.get("itemprop") == "articleBody"
-
-
-def _is_main(block: Block) -> bool:
-    return "main" in (block.tag, block.attributes.get("role"))
-
-
-def _is_surroundings(block: Block) -> bool:
-    marks = block.attributes
-    if block.tag in _SURROUNDING_TAGS or marks.get("role") in _SURROUNDING_ROLES:
-        return True
-    return bool(marks) and not _SURROUNDING_WORDS.isdisjoint(_name_words(block))
-
-
-def _name_words(block: Block) -> list[str]:
-    marks = block.attributes
-    # The id of a heading is an anchor made from its words.
-    names = f"{marks.get('class') or ''} {block.tag not in HEADINGS and marks.get('id') or ''}"
-    return [word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))]
-
-
 def _is_menu_entry(line: Line) -> bool:
     """Whether the line is nearly all links, and neither a paragraph nor a heading."""
     is_running_text = line.block.tag == "p" or line.block.tag in HEADINGS

@@ -51,10 +51,11 @@ class Block:
 
 @dataclass
 class Line:
-    """Text with single spaces, and the number of tags since the line before."""
+    """Text with single spaces, its `tags`, and the `gap` of tags between it and the text before."""
 
     text: str
     tags: int
+    gap: int
     link_chars: int
     block: Block
 
@@ -79,7 +80,7 @@ class _LineReader(HTMLParser):
         self._unseen_from: int | None = None
         self._in_link = self._after_break = False
         self._pieces: list[str] = []
-        self._tags = self._link_chars = 0
+        self._tags = self._link_chars = self._gap = self._since_text = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -88,12 +89,12 @@ class _LineReader(HTMLParser):
             self._end_line()
         elif tag == "br":
             self._break()
-        self._tags += 1
+        self._count_tag()
         if tag not in _VOID:
             self._enter(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
+        self._count_tag()
         self._in_link &= tag != "a"
         if self._open_tags[tag]:
             self._close(tag)
@@ -102,7 +103,9 @@ class _LineReader(HTMLParser):
         if self._unseen_from is None:
             self._pieces.append(data)
             self._link_chars += len(" ".join(data.split())) if self._in_link else 0
-            self._after_break &= data.isspace()
+            if data.strip():
+                self._gap = self._gap or self._since_text
+                self._after_break, self._since_text = False, 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...` as browsers do, where the inherited method rejects unknown keywords."""
@@ -115,6 +118,10 @@ class _LineReader(HTMLParser):
         self._end_line()
         self._block.end_line = len(self.lines)
 
+    def _count_tag(self) -> None:
+        self._tags += 1
+        self._since_text += 1
+
     def _break(self) -> None:
         """One line break is white space, and two in a row part paragraphs."""
         if self._after_break:
@@ -152,8 +159,8 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._tags, self._link_chars, self._block))
-            self._tags = 0
+            self.lines.append(Line(text, self._tags, self._gap, self._link_chars, self._block))
+            self._tags = self._gap = 0
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
