@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from itertools import combinations
+from random import Random
 
 import pytest
 
@@ -79,6 +80,26 @@ def test_supplied_documents_equal_brute_force(spark, data_dir):
     assert_same_rows(found, by_all_pairs(rows, Similarity(4, 0.85)))
 
 
+def test_paragraphs_that_chain_texts_together_cost_work_in_proportion(spark, monkeypatch):
+    seats, in_tiles = [], tiles._in_tiles
+
+    def counted(items):
+        seats[-1]["payload" in items.columns] += in_tiles(items).count()
+        return in_tiles(items)
+
+    monkeypatch.setattr(tiles, "_in_tiles", counted)
+    for count in (1000, 4000):
+        # Each paragraph is in two texts, and no two texts are alike.
+        paragraphs = [prose(n, 20) for n in range(5 * count // 2)] * 2
+        Random(count).shuffle(paragraphs)
+        rows = [(n, " ".join(paragraphs[5 * n : 5 * n + 5])) for n in range(count)]
+        seats.append({False: 0, True: 0})
+        found = similarity_components(documents(spark, rows))
+        assert found.where("doc_id = component_id").count() == count
+    few, many = seats
+    assert 0 < many[False] <= 5 * few[False] and many[True] < many[False] / 100
+
+
 def test_one_row_of_each_component_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     kept = [(1, text), (3, None), (4, ""), (None, other)]

@@ -5,7 +5,7 @@ then by intersecting their sorted shingles (`shingles`). Equal sets enter the ti
 
 Tiling whole bands of sizes would take time in the square of the corpus. But with all shingles
 ordered from rare to frequent, two similar sets must share one of their first few. So shingles are
-counted over the whole corpus (`census`), and only sets connected by such shingles share tiles.
+counted over the whole corpus (`census`), and sets meet only around such shingles.
 
 Shingles are compared as 64-bit hashes. Apart from their collisions, no link is missed or made up.
 """
@@ -136,7 +136,8 @@ def _tile_join(sets: DataFrame, similarity: Similarity) -> TileJoin:
         F.col("row").alias("first_copy"),
         F.col("n_shingles").alias("size"),
         "keys",
-        F.struct("shingles", "bitmap").alias("payload"),
+        F.col("bitmap").alias("signature"),
+        F.col("shingles").alias("payload"),
     )
     distinct = keep_first(candidates, ["digest"], "first_copy")
     threshold = similarity.exact_threshold

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,15 @@ def bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(flips & 1).tobytes()
 
 
+def folded(bitmaps: pa.Array) -> np.ndarray:
+    """The bitmaps at the width of the narrowest, as rows of 64-bit words."""
+    rows = Ragged.from_binary(bitmaps, np.uint64)
+    width = rows.lengths.min()
+    return np.array([np.bitwise_xor.reduce(row.reshape(-1, width)) for row in rows])
+
+
 class JaccardMatcher:
-    """Compares the sets of a tile, whose `payload` has their `shingles` and `bitmap`.
+    """Compares the sets of a tile, whose `signature` is a bitmap and `payload` the shingles.
 
     The bound is that of Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity
     joins with bitwise operations" (2020): where two signatures differ, a shingle must be in just
@@ -45,11 +53,8 @@ class JaccardMatcher:
 
     def __init__(self, threshold: Fraction, tile: pa.RecordBatch) -> None:
         self._share, self._whole = threshold.as_integer_ratio()
-        self._sets = Ragged.from_binary(tile["payload"].field("shingles"), np.uint64)
-        self._sizes = self._sets.lengths
-        bitmaps = Ragged.from_binary(tile["payload"].field("bitmap"), np.uint64)
-        width = bitmaps.lengths.min()
-        self._bitmaps = np.array([np.bitwise_xor.reduce(row.reshape(-1, width)) for row in bitmaps])
+        self._tile, self._sizes = tile, tile["size"].to_numpy()
+        self._bitmaps = folded(tile["signature"])
 
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
         differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[one]).sum(1, np.int64)
@@ -63,6 +68,10 @@ class JaccardMatcher:
         overlap = np.count_nonzero(first[np.searchsorted(first[:-1], second)] == second)
         return self._is_enough(overlap, len(first) + len(second))
 
+    @cached_property
+    def _sets(self) -> Ragged:
+        return Ragged.from_binary(self._tile["payload"], np.uint64)
+
     def _is_enough(self, overlap: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
         return overlap * self._whole >= (sizes - overlap) * self._share
 

@@ -1,8 +1,15 @@
 """Comparing items in size-banded tiles, and joining those that match into classes.
 
-Items that share a key, directly or through others, form a neighbourhood; two that match must lie
-in one. Within it an item joins each band of sizes in which it could have a match. A band is cut
-into chunks of bounded size, and a task compares one tile at a time: a chunk with itself or another.
+Two items can match only if they share a key, so all holders of a key must meet. Near copies share
+most of their keys, though, and should not meet once for each. So a key belongs to the neighbourhood
+of one item: the least that shares any key with the key's least holder. That puts the keys of a
+group of near copies together, while a chain of items that each share something with the next stays
+in pieces.
+
+Within a neighbourhood an item joins each band of sizes in which it could have a match. A band is
+cut into chunks of bounded size, and a task takes one tile at a time: a chunk with itself or
+another. The tiles are first filled with small signatures. Only an item that these leave a possible
+partner in a tile has its payload brought there.
 
 Classes need no list of all pairs, as a pair that is already connected is never compared. A band of
 one chunk is settled by one tile. A larger one is first dealt into chunks twice, at random, which
@@ -35,10 +42,11 @@ _BANDS_PER_DOUBLING = 2
 _DEALS = 2
 _LINKS_PER_BATCH = 10_000
 _TILE = ("band", "upper", "lower")
+_SEAT = "id long, label long, band long, upper long, lower long, is_lower boolean"
 
 
 class Matcher(Protocol):
-    """Compares the rows of one tile."""
+    """Compares the rows of one tile. Only `confirm` may need their `payload`."""
 
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of the `others` that a cheap test cannot rule out, the likeliest first."""
@@ -49,7 +57,7 @@ class Matcher(Protocol):
 
 @dataclass(frozen=True)
 class TileJoin:
-    """A self-join of stored `items`, each with an `id`, a positive `size` and a `payload`."""
+    """A self-join of stored `items`, with `id`, a positive `size`, `signature` and `payload`."""
 
     items: DataFrame
     matcher: Callable[[pa.RecordBatch], Matcher]
@@ -82,11 +90,13 @@ class TileJoin:
         postings = self.items.select("id", F.explode("keys").alias("key"))
         holders = postings.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("last"))
         shared = materialize(holders.where(F.col("one") < F.col("last")).drop("last"))
-        neighbours = connected_components(postings.join(shared, "key"), "one", "id")
+        held = materialize(postings.join(shared, "key").select("id", "one").distinct())
+        areas = materialize(held.groupBy("id").agg(F.min("one")).toDF("one", "area"))
+        neighbours = held.join(areas, "one").select("id", "area").distinct()
 
         smallest_match = F.greatest(F.floor(F.col("size") * self.min_size_ratio), F.lit(1))
         level = F.explode(F.sequence(_level(smallest_match), _level(F.col("size")))).alias("level")
-        banded = self.items.join(neighbours.toDF("id", "area"), "id").select("id", "area", level)
+        banded = self.items.join(neighbours, "id").select("id", "area", level)
         fitting = F.ceil(CHUNK_SIZE / F.pow(2, F.col("level") / _BANDS_PER_DOUBLING))
         members = banded.select(
             "id",
@@ -99,12 +109,23 @@ class TileJoin:
         return connected_components(self._compare(seats, _spanning_links), "one", "other")
 
     def _compare(self, seats: DataFrame, links_in: Callable) -> DataFrame:
-        """Bring each item's payload to its `seats` in tiles, and find the links in every tile."""
-        filled = seats.join(self.items.select("id", "size", "payload"), "id")
-        seated = filled.select("band", "label", "size", "payload", F.inline("seats"))
-        tiles = seated.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_lower")
+        """Screen the items at their `seats` in tiles, and find the links among those left."""
+        signed = seats.join(self.items.select("id", "size", "signature"), "id")
+        screen = partial(_screen_tiles, matcher=self.matcher)
+        hopeful = _in_tiles(signed).mapInArrow(screen, _SEAT)
+        seat = F.struct("band", "upper", "lower", "is_lower")
+        by_item = materialize(
+            hopeful.groupBy("id", "label").agg(F.collect_list(seat).alias("seats"))
+        )
+        filled = by_item.join(self.items.select("id", "size", "signature", "payload"), "id")
         search = partial(_search_tiles, matcher=self.matcher, links_in=links_in)
-        return tiles.mapInArrow(search, "one long, other long")
+        return _in_tiles(filled).mapInArrow(search, "one long, other long")
+
+
+def _in_tiles(items: DataFrame) -> DataFrame:
+    """Each item once per seat, and the rows of a tile side by side with the upper chunk first."""
+    seated = items.select("*", F.inline("seats")).drop("seats")
+    return seated.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_lower")
 
 
 def _level(size: Column) -> Column:
@@ -116,7 +137,8 @@ def _chunks(items: Column | str) -> Column:
 
 
 def _seat(upper: Column, lower: Column, is_lower: Column) -> Column:
-    return F.struct(upper.alias("upper"), lower.alias("lower"), is_lower.alias("is_lower"))
+    chunks = upper.cast("long").alias("upper"), lower.cast("long").alias("lower")
+    return F.struct(*chunks, is_lower.alias("is_lower"))
 
 
 def _dealt_tiles(members: DataFrame) -> DataFrame:
@@ -168,6 +190,19 @@ def _relabel(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("_component", node)).drop("_component")
 
 
+def _screen_tiles(batches: Iterator[pa.RecordBatch], matcher: Callable) -> Iterator[pa.RecordBatch]:
+    """The seats of the rows that have a shortlisted partner of another class in their tile."""
+    for tile in whole_groups(batches, *_TILE):
+        labels, is_hopeful = tile["label"].to_numpy(), np.zeros(len(tile), bool)
+        if labels.min() < labels.max():
+            shortlist = matcher(tile).shortlist
+            for one, others in _meetings(tile):
+                if len(partners := shortlist(one, others[labels[others] != labels[one]])):
+                    is_hopeful[one] = is_hopeful[partners] = True
+            if is_hopeful.any():
+                yield tile.select(["id", "label", *_TILE, "is_lower"]).filter(is_hopeful)
+
+
 def _search_tiles(
     batches: Iterator[pa.RecordBatch], matcher: Callable, links_in: Callable
 ) -> Iterator[pa.RecordBatch]:
