@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.samples import documents, odd_rows, prose, reworded
 from tests.support import assert_same_rows, final_plan, table_rows
 from tracekiln.llm import substring_dedup
-from tracekiln.llm.bwt import RoundFiles, index_collection
+from tracekiln.llm.bwt import RoundFiles, index_collections
 from tracekiln.llm.corpus import read_documents
 from tracekiln.llm.ragged import Ragged
 from tracekiln.llm.substring_dedup import find_repeated_spans, remove_repeated_spans
@@ -46,20 +46,49 @@ def found_spans(table, size: int = 50) -> list[tuple]:
 
 
 @settings(deadline=None)
-@given(st.lists(STRINGS, min_size=1, max_size=8), st.sampled_from([1, 3, 16, 1000]))
-@example([b"ab" * 200, b"ba" * 150], 64)
-def test_index_equals_sorted_suffixes(tmp_path_factory, strings, window):
+@given(
+    st.lists(st.lists(STRINGS, min_size=1, max_size=8), min_size=1, max_size=3),
+    st.sampled_from([1, 3, 16, 1000]),
+)
+@example([[b"abc"], [b"ab" * 200, b"ba" * 150], [b"cab"]], 64)
+def test_index_equals_sorted_suffixes(tmp_path_factory, collections, window):
     folder = tmp_path_factory.mktemp("rounds")
     with RoundFiles(folder.as_uri()) as files:
-        index = index_collection(Ragged.from_binary(pa.array(strings)), files, window)
-    suffixes = [string[at:] for string in strings for at in range(len(string))]
-    in_order = sorted(suffixes)
-    assert sorted(index.starts) == list(range(len(suffixes)))
-    assert [suffixes[start] for start in index.starts] == in_order
-    assert list(index.common) == [len(commonprefix(two)) for two in zip([b"", *in_order], in_order)]
+        given = [Ragged.from_binary(pa.array(strings)) for strings in collections]
+        indexes = list(index_collections(given, files, window))
+    for strings, index in zip(collections, indexes, strict=True):
+        suffixes = [string[at:] for string in strings for at in range(len(string))]
+        in_order = sorted(suffixes)
+        assert sorted(index.starts) == list(range(len(suffixes)))
+        assert [suffixes[start] for start in index.starts] == in_order
+        assert list(index.common) == [
+            len(commonprefix(two)) for two in zip([b"", *in_order], in_order)
+        ]
     assert not any(folder.iterdir())
 
 
+def test_the_collections_of_a_task_share_their_files(tmp_path, monkeypatch):
+    texts = [prose(n // 2, 20).encode()[n % 2 : 60 + n % 2] for n in range(240)]
+    constants = {"block": [0] * len(texts), "windows": [11] * len(texts)}
+    numbers = {"doc_id": range(len(texts)), "start": range(0, 100 * len(texts), 100)}
+    routes = [n // 2 for n in range(len(texts))]
+    passages = pa.record_batch({"route": routes, "passage": texts} | numbers | constants)
+    next_round, files = RoundFiles.next_round, []
+    monkeypatch.setattr(RoundFiles, "next_round", lambda own: files.append(1) or next_round(own))
+
+    def search() -> tuple[list[dict], int]:
+        files.clear()
+        batches = (passages[at : at + 20] for at in range(0, len(texts), 20))
+        found = substring_dedup._search(batches, 50, tmp_path.as_uri(), collection_bytes=1000)
+        return [row for batch in found for row in batch.to_pylist()], len(files)
+
+    together, few_files = search()
+    monkeypatch.setattr(substring_dedup, "COLLECTIONS_AT_ONCE", 1)
+    apart, many_files = search()
+    assert together == apart and len(together) == len(texts) // 2
+    assert 10 * few_files < many_files
+
+
 @pytest.mark.parametrize("crowd", [3, 20_000])
 def test_removal_equals_brute_force(spark, settings, monkeypatch, crowd):
     monkeypatch.setattr(substring_dedup, "MAX_CROWD", crowd)

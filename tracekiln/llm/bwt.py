@@ -12,13 +12,14 @@ one symbol longer:
 
 A round reads the previous file from start to end, merges the new rows in, and writes the next file.
 It holds one window of rows and a few numbers per string in memory. Total work is the number of
-symbols times the length of the strings, so the strings should be short.
+symbols times the length of the strings, so the strings should be short. Several collections can
+take their rounds together, one after the other in the same files, so that there are few of those.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -83,31 +84,52 @@ class RoundFiles:
         return f"{self._folder}/round-{number}"
 
 
-def index_collection(strings: Ragged, files: RoundFiles, window: int = WINDOW_ROWS) -> SuffixIndex:
-    """Sort the suffixes of one or more byte strings."""
-    longest = int(strings.lengths.max())
-    # A row is stored as one number: the common prefix above the symbol's eight bits.
-    row_type = np.dtype(np.uint16 if longest < 256 else np.uint32)
-    nothing = np.zeros(0, np.int64)
-    pending = _Changes(nothing, nothing.astype(row_type), nothing.astype(bool), nothing)
-    counts, begun, size = np.zeros(256, np.int64), 0, 0
-    for column in range(longest, -1, -1):
-        ends = strings.ends[strings.lengths == column]
-        changes, begun = _with_empty_suffixes(pending, ends, begun), begun + len(ends)
-        symbols = strings.values[changes.starts - 1]
-        counts += np.bincount(symbols, minlength=256)
-        size += len(symbols)
-        extension = _Extension(totals_before(counts)[:-1], row_type)
+def index_collections(
+    collections: Sequence[Ragged], files: RoundFiles, window: int = WINDOW_ROWS
+) -> Iterator[SuffixIndex]:
+    """Sort the suffixes of each collection of one or more byte strings."""
+    constructions = [_Construction(strings, window) for strings in collections]
+    for column in range(max(each.longest for each in constructions), -1, -1):
         with files.next_round() as (old, new):
-            for rows, is_new, starts in _merge(old, changes, symbols, size, window):
-                new.write(rows)
-                if column:
-                    extension.scan(rows, is_new, starts)
-        pending = extension.changes() if column else changes
-
+            for construction in constructions:
+                if column <= construction.longest:
+                    construction.insert(column, old, new)
     with files.latest() as finished:
-        rows = np.frombuffer(finished.read(size * row_type.itemsize), row_type)
-    return SuffixIndex(_invert(rows, pending, begun)[begun:], rows[begun:] >> 8)
+        for construction in constructions:
+            yield construction.finish(finished)
+
+
+class _Construction:
+    """What one collection keeps in memory from round to round."""
+
+    def __init__(self, strings: Ragged, window: int) -> None:
+        self._strings, self._window, self.longest = strings, window, int(strings.lengths.max())
+        # A row is stored as one number: the common prefix above the symbol's eight bits.
+        self._row_type = np.dtype(np.uint16 if self.longest < 256 else np.uint32)
+        nothing = np.zeros(0, np.int64)
+        self._pending = _Changes(
+            nothing, nothing.astype(self._row_type), nothing.astype(bool), nothing
+        )
+        self._counts, self._begun, self._size = np.zeros(256, np.int64), 0, 0
+
+    def insert(self, column: int, old: pa.NativeFile, new: pa.NativeFile) -> None:
+        """Add the suffix of every string that starts in that column."""
+        ends = self._strings.ends[self._strings.lengths == column]
+        changes = _with_empty_suffixes(self._pending, ends, self._begun)
+        symbols = self._strings.values[changes.starts - 1]
+        self._counts += np.bincount(symbols, minlength=256)
+        self._begun, self._size = self._begun + len(ends), self._size + len(symbols)
+        extension = _Extension(totals_before(self._counts)[:-1], self._row_type)
+        for rows, is_new, starts in _merge(old, changes, symbols, self._size, self._window):
+            new.write(rows)
+            if column:
+                extension.scan(rows, is_new, starts)
+        self._pending = extension.changes() if column else changes
+
+    def finish(self, file: pa.NativeFile) -> SuffixIndex:
+        rows = np.frombuffer(file.read(self._size * self._row_type.itemsize), self._row_type)
+        starts = _invert(rows, self._pending, self._begun)
+        return SuffixIndex(starts[self._begun :], rows[self._begun :] >> 8)
 
 
 def _with_empty_suffixes(changes: _Changes, ends: np.ndarray, begun: int) -> _Changes:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tracekiln.llm.batches import struct_of
 from tracekiln.llm.blocks import Blocks, restore, texts_of
-from tracekiln.llm.bwt import RoundFiles, index_collection
+from tracekiln.llm.bwt import RoundFiles, SuffixIndex, index_collections
 from tracekiln.llm.census import Census
 from tracekiln.llm.passages import MIN_WINDOW, Router
 from tracekiln.llm.ragged import Ragged, changes, ranges, unite_spans
@@ -32,6 +32,8 @@ from tracekiln.storage.files import Location
 from tracekiln.storage.workspace import scratch_folder
 
 COLLECTION_BYTES = 1 << 20
+# So many collections share the files of their rounds. Each waits in memory as its passages alone.
+COLLECTIONS_AT_ONCE = 32
 # The windows of an anchor are spread over all tasks if it occurs this often, or if its passages
 # alone are about as many as a task gets otherwise.
 MAX_CROWD = 20_000
@@ -110,7 +112,7 @@ def _search(
     batches: Iterator[pa.RecordBatch], window: int, scratch: str, collection_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """The runs of repeated windows in passages that come sorted by route."""
-    waiting: list[pa.RecordBatch] = []
+    waiting, collections = [], []
     for batch in batches:
         passages = pa.concat_batches([*waiting, batch])
         is_copy = _is_later_copy(passages)
@@ -119,18 +121,36 @@ def _search(
         if passages["passage"].nbytes >= collection_bytes:
             routes = passages["route"].to_numpy()
             if complete := np.searchsorted(routes, routes[-1]):
-                yield _repeats_in(passages[:complete], window, scratch)
+                collections.append(passages[:complete])
                 passages = passages[complete:]
         waiting = [passages] if len(passages) else []
-    yield from (_repeats_in(rest, window, scratch) for rest in waiting)
+        if len(collections) == COLLECTIONS_AT_ONCE:
+            yield from _repeats_in_all(collections, window, scratch)
+            collections = []
+    if collections := collections + waiting:
+        yield from _repeats_in_all(collections, window, scratch)
 
 
-def _repeats_in(passages: pa.RecordBatch, window: int, scratch: str) -> pa.RecordBatch:
+def _repeats_in_all(
+    collections: list[pa.RecordBatch], window: int, scratch: str
+) -> Iterator[pa.RecordBatch]:
+    distinct = [_distinct(passages) for passages in collections]
+    with RoundFiles(scratch) as files:
+        indexes = index_collections([Ragged.from_binary(texts) for texts, _, _ in distinct], files)
+        for passages, own, suffixes in zip(collections, distinct, indexes, strict=True):
+            yield _repeats_in(passages, *own, suffixes, window)
+
+
+def _repeats_in(
+    passages: pa.RecordBatch,
+    distinct: pa.Array,
+    numbers: np.ndarray,
+    owners: np.ndarray,
+    suffixes: SuffixIndex,
+    window: int,
+) -> pa.RecordBatch:
     """The runs of repeated windows in one collection."""
-    distinct, numbers, owners = _distinct(passages)
     strings = Ragged.from_binary(distinct)
-    with RoundFiles(scratch) as files:
-        suffixes = index_collection(strings, files)
     groups = np.flatnonzero(suffixes.common < window)
     least_ids = np.minimum.reduceat(np.repeat(owners, strings.lengths)[suffixes.starts], groups)
     first_holder = np.empty(len(strings.values), np.int64)
