@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -15,7 +15,14 @@ from tests.llm.samples import documents, odd_rows, prose, reworded
 from tests.support import assert_same_rows
 from tracekiln.llm.edit_embedding import EditEmbedding, code_points, edit_distance
 from tracekiln.llm.edit_join import within_edits
-from tracekiln.llm.fingerprints import fingerprint, likeness, near_copies, shared_bands
+from tracekiln.llm.fingerprints import (
+    banded_copies,
+    fingerprint,
+    likeness,
+    near_copies,
+    shared_bands,
+)
+from tracekiln.llm.ragged import scramble
 
 EMBEDDING = EditEmbedding()
 
@@ -52,6 +59,35 @@ def test_many_texts_at_once_are_judged_as_one_by_one(texts, limit):
     assert within_edits(one, others, limit).tolist() == expected
 
 
+def walked_in_a_plain_loop(text: str) -> list[int]:
+    """The default fingerprint, one walk and one step at a time."""
+
+    def mixed(number: int) -> int:
+        return int(scramble(np.array([number % 2**64], np.uint64))[0])
+
+    characters = [point if point < 128 else 128 + point % 127 for point in map(ord, text)] + [0, 0]
+    per_walk, found = EMBEDDING.samples // EMBEDDING.walks, [0] * EMBEDDING.samples
+    for walk in range(EMBEDDING.walks):
+        due, place, step = dict.fromkeys(range(walk * per_walk, (walk + 1) * per_walk), 0), 0, 0
+        while place < len(text):
+            for sample in [sample for sample, when in due.items() if when == step]:
+                found[sample] = mixed(
+                    step << 24 | int.from_bytes(characters[place : place + 3])
+                ) % 256
+                draw = mixed(mixed(2) + step * EMBEDDING.samples + sample) >> 40
+                due[sample] = (step + 1) * 2**24 // (draw + 1)
+            coin = mixed(mixed(1) + step * EMBEDDING.walks + walk)
+            place += (characters[place] * coin + (coin >> 8)) % 256 >= 128
+            step += 1
+    return found
+
+
+def test_fingerprints_equal_a_plain_walk_alone_and_in_company():
+    texts = ["", "x", "Ünï 😀 日本語 \0", "a" * 90, *(prose(seed, 7 * seed) for seed in range(1, 8))]
+    expected = [walked_in_a_plain_loop(text) for text in texts]
+    assert samples(*texts).tolist() == [samples(text)[0].tolist() for text in texts] == expected
+
+
 def test_hamming_distance_grows_with_edit_distance_and_bands_find_few_edits():
     texts = [prose(seed, 400) for seed in range(100)]
     originals, agreement = samples(*texts), {}
@@ -74,7 +110,7 @@ def test_every_part_of_a_long_text_is_sampled():
 
 
 def test_a_fingerprint_depends_on_its_text_alone(spark):
-    rows = [row for row in odd_rows() if len(row[1] or "") < 10_000]
+    rows = odd_rows()
     prints = documents(spark, rows).withColumn("own", fingerprint("text"))
     found = prints.select("doc_id", "own", likeness("own", "own"), shared_bands("own", "own"))
     expected = [(doc_id, samples(text).tobytes(), 1.0, EMBEDDING.bands) for doc_id, text in rows]
@@ -83,14 +119,15 @@ def test_a_fingerprint_depends_on_its_text_alone(spark):
     assert prints.limit(0).isEmpty()
 
 
-def test_near_copies_are_verified(spark):
+@pytest.mark.parametrize("find_copies", [near_copies, banded_copies])
+def test_near_copies_are_verified(spark, find_copies):
     text = prose(1, 300)
     # The same beginning gives shared bands, but a tenth of the text differs.
     same_start = text[:-250] + prose(2, 40)[:250]
     rows = [(1, text), (2, mistyped(text, 4, 1)), (3, reworded(text, 2)), (3, text), (None, text)]
     apart = [(4, same_start), (5, prose(3, 300)), (6, None), (6, "")]
     assert_same_rows(
-        near_copies(documents(spark, rows + apart)),
+        find_copies(documents(spark, rows + apart)),
         [(doc_id, 1) for doc_id, _ in rows] + [(doc_id, doc_id) for doc_id, _ in apart],
     )
 
@@ -126,5 +163,38 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, monkeypatch, percen
     assert_same_rows(found, list(enumerate(classes.tolist())))
 
 
-def test_no_documents_give_no_classes(spark):
-    assert near_copies(documents(spark, [(1, "text")]).limit(0)).isEmpty()
+def test_bands_find_nine_in_ten_copies_of_every_kind_up_to_the_limit(spark):
+    # The texts and their damage are made up for the test.
+    def thinned(text: str, seed: int) -> str:
+        return " ".join(word for at, word in enumerate(text.split(" ")) if at % 40 != 20)
+
+    kinds = {
+        "typos": lambda text, seed: mistyped(text, len(text) // 22, seed),
+        "preface": lambda text, seed: prose(seed + 10**6, 200)[: len(text) // 20] + text,
+        "words dropped": thinned,
+        "words replaced": lambda text, seed: reworded(text, text.count(" ") // 40, seed),
+        "too far": lambda text, seed: text + prose(seed + 10**6, 400)[: len(text) // 15],
+    }
+    rows = []
+    for seed, (kind, words, _) in enumerate(product(kinds, (40, 400, 2000), range(10))):
+        text = prose(seed, words)
+        copy = kinds[kind](text, seed)
+        limit = max(len(text), len(copy)) // 20
+        distance = edit_distance(code_points(text.encode()), code_points(copy.encode()), limit)
+        assert (distance is None) == (kind == "too far")
+        rows += [(2 * seed, text), (2 * seed + 1, copy)]
+
+    classes = dict(banded_copies(documents(spark, rows)).collect())
+    assert all(name // 2 == doc_id // 2 for doc_id, name in classes.items())
+    linked = np.array([classes[n] != n for n in range(1, len(rows), 2)]).reshape(len(kinds), -1)
+    assert linked[:-1].mean(axis=1).min() >= 0.9 and not linked[-1].any()
+
+
+def test_bands_and_the_exact_join_agree_on_odd_rows(spark):
+    table = documents(spark, odd_rows())
+    assert_same_rows(banded_copies(table), near_copies(table).collect())
+
+
+@pytest.mark.parametrize("find_copies", [near_copies, banded_copies])
+def test_no_documents_give_no_classes(spark, find_copies):
+    assert find_copies(documents(spark, [(1, "text")]).limit(0)).isEmpty()

@@ -1,21 +1,27 @@
 """Document fingerprints under edit distance, and classes of near copies.
 
 A fingerprint samples a randomised embedding of the whole text (`edit_embedding`). Its samples are
-grouped into bands, and texts that agree in a whole band are likely to be close. The reverse does
-not hold, as a lasting shift spoils every band. So near copies come from a join that misses no link
-(`edit_join`).
+grouped into bands, and texts that agree in a whole band are likely to be close. `banded_copies`
+joins texts on equal bands (`edit_bands`) and verifies them by their edit distance. It can miss a
+link by chance. `near_copies` misses none (`edit_join`), but its time grows with the square of the
+corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import ColumnOrName, as_column
 from tracekiln.llm.batches import per_text
 from tracekiln.llm.corpus import valid_utf8
+from tracekiln.llm.edit_bands import BANDS, EditMatcher, describe
 from tracekiln.llm.edit_embedding import EditEmbedding
 from tracekiln.llm.edit_join import edit_links
+from tracekiln.llm.tiles import TileJoin
 from tracekiln.operators.components import connected_components
 from tracekiln.operators.ordered import with_group_totals
 from tracekiln.storage.workspace import materialize, materialize_result, releasing_shuffles
@@ -50,22 +56,57 @@ def near_copies(documents: DataFrame, max_edit_percent: int = 5) -> DataFrame:
     """For each row: `doc_id`, and as `class_id` the smallest id that verified links reach.
 
     Two texts link if at most `max_edit_percent` of the longer one's characters must be edited to
-    get the other. No link is missed or made up. Equal texts always link, and null counts as empty.
+    get the other. No link is missed or made up. Equal texts always link, null counts as empty, and
+    a long text counts whole.
 
     Each row is judged by its own text, whether or not its id repeats. A null id names a class only
     if that has no other. Other columns are ignored, and no rows give no rows.
     """
+
+    def classes(distinct: DataFrame) -> DataFrame:
+        items = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+        components = connected_components(edit_links(items, max_edit_percent), "one", "other")
+        labelled = items.join(components.toDF("id", "component"), "id", "left")
+        return labelled.withColumn("label", F.coalesce("component", "id"))
+
+    return _named_classes(documents, classes)
+
+
+def banded_copies(
+    documents: DataFrame, max_edit_percent: int = 5, embedding: EditEmbedding = DEFAULT_EMBEDDING
+) -> DataFrame:
+    """As `near_copies`, but only texts that share a band are compared. No link is made up.
+
+    Nulls, empty and long texts, repeated ids and rows, other columns and empty tables are treated
+    as they are there. A band that very many texts share is cut into tiles, and none of them is left
+    out.
+    """
+
+    def classes(distinct: DataFrame) -> DataFrame:
+        payload = F.col("text").cast("binary")
+        signature = per_text(partial(describe, embedding), BANDS, _PORTION_BYTES)(payload)
+        items = distinct.select(
+            "digest",
+            "first_copy",
+            F.greatest(F.length("text"), F.lit(1)).cast("long").alias("size"),
+            signature.alias("signature"),
+            payload.alias("payload"),
+        ).withColumn("keys", F.col("signature.keys"))
+        matcher = partial(EditMatcher, max_edit_percent)
+        return TileJoin.of(items, matcher, 1 - max_edit_percent / 100).classes()
+
+    return _named_classes(documents, classes)
+
+
+def _named_classes(documents: DataFrame, label: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each row's `class_id`, given a way to add a `label` to the distinct texts."""
     text = valid_utf8("text").cast("string")
     digest = F.unhex(F.sha2(text, 256)).alias("digest")
     rows = documents.select("doc_id", text.alias("text"), digest)
 
     def build() -> DataFrame:
         distinct = rows.groupBy("digest", "text").agg(F.min("doc_id").alias("first_copy"))
-        items = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
-        components = connected_components(edit_links(items, max_edit_percent), "one", "other")
-        classes = items.join(components.toDF("id", "component"), "id", "left").select(
-            "digest", "first_copy", F.coalesce("component", "id").alias("label")
-        )
+        classes = label(distinct).select("digest", "first_copy", "label")
         named = with_group_totals(classes, ["label"], class_id=F.min("first_copy"))
         return rows.join(named, "digest").select("doc_id", "class_id")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracekiln.llm import byte_pairs, sentence_pieces
 from tracekiln.llm.batches import struct_of
 from tracekiln.llm.corpus import read_benchmark, read_documents, read_pages, tokenizer_path
-from tracekiln.llm.fingerprints import near_copies
+from tracekiln.llm.fingerprints import banded_copies, near_copies
 from tracekiln.llm.hard_negatives import Mining, mine_hard_negatives
 from tracekiln.llm.html_content import main_text
 from tracekiln.llm.jaccard import Similarity, similarity_components
@@ -135,6 +135,11 @@ def edit_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies(read_documents(spark, data_dir))
 
 
+def fingerprint_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same classes as far as shared fingerprint bands lead to them, each link verified."""
+    return banded_copies(read_documents(spark, data_dir))
+
+
 def standard_mix(documents: DataFrame) -> Mix:
     """150% of all words, from sources that weigh 3, 1, 2 in turn and are read twice at most."""
     weights = repeating_weights(documents, [3, 1, 2])
