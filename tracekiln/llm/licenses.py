@@ -40,8 +40,9 @@ def scan_licenses(
     and a `score`: the template's words that were found, over the length of the template or of the
     span, whichever is longer.
 
-    A null or empty text has no words and no matches. Null and repeated ids pass through, with one
-    result per row. Other columns are ignored, and no rows give no rows.
+    A null or empty text has no words and no matches, and a long one is scanned whole. Null and
+    repeated ids pass through, with one result per row. Other columns are ignored, and no rows give
+    no rows.
 
     Args:
         templates: `name`, `label`, `text` and `exact`. An exact one counts only word for word.

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +57,8 @@ class Mix:
         """The rows of the `planned` documents in the mix's order, once for each pass that has them.
 
         Documents stay whole: the one at which a source's target runs out is in if at least half of
-        it is. Rows that agree in id, source and text stand for each other.
+        it is. Rows that agree in id, source and text stand for each other. Once they are stored,
+        `stored_position` gives their order back.
         """
         readings = self.pieces.groupBy("row_id", "key", "size", "epoch", "offset").agg(
             F.min("slot").alias("slot"), F.sum("n_words").alias("n_words")
@@ -68,6 +70,26 @@ class Mix:
         return whole.orderBy("slot", "offset").select("content.*")
 
 
+def stored_position(rows: DataFrame) -> Column:
+    """A unique number that rises, with gaps, in the order in which a Parquet table was written.
+
+    Spark reads files in no particular order, but numbers them as it writes. For rows that do not
+    come straight from files it rises in their present order.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    task, file = (
+        F.regexp_extract(
+            origin["file_name"], r"\Apart-(\d+)-.*[-.]c(\d+)\.", group
+        ).try_cast("long")
+        for group in (1, 2)
+    )
+    written = F.shiftleft(task, 42) + F.shiftleft(file, 30) + origin["row_index"]
+    return F.coalesce(written, F.monotonically_increasing_id())
+
+
 def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Each `source` with a `weight`: `pattern` over and over, by code point and with null last."""
     sources = documents.select("source").distinct()

@@ -39,8 +39,9 @@ def judge_urls(
     segments, so that such spellings do not slip past all rules. The verdict is that of `rule`,
     else of `tidy_rule`, else `default`.
 
-    Null and repeated ids pass through, with one result per row. Other columns are not read, and no
-    rows give no rows.
+    A very long URL is judged whole, but gives no more expressions than the rules have shapes. Null
+    and repeated ids pass through, with one result per row. Other columns are not read, and no rows
+    give no rows.
 
     Args:
         rules: `host`, `path` (empty, or starting with a slash) and `verdict`.
