@@ -38,6 +38,8 @@ LAYOUTS = {
         <tr><td class="f">Made here</table>""",
     "flat body": f"<body><ul>{LINKS}</ul>{BODY}<ul>{LINKS}</ul><div><b>Made</b> <i>here</i></div>",
     "form around all": f"<form><div class=menu><ul>{LINKS}</ul></div><div>{BODY}</div></form>",
+    "title in the post's header": "<div class=post-header>"
+    + BODY.replace("</h1>", "</h1></div><div class=post-body>"),
     "teasers": f"<div>{BODY}</div>" + f"<article><h3>More</h3><p>{prose(5, 9)}</article>" * 3,
     "title in a header": "<article><header>"
     + BODY.replace("</h1>", "</h1><p>By someone</p></header>")
@@ -66,6 +68,9 @@ MISLEADING = {
         <div class="layout sidebar-right">{STORY}</div>""",
     "form around a lesser title": f"<form><div>{STORY}</div></form><div>Made here</div>",
     "densest block wrongly named": f"<div class=sidebar>{STORY}</div><footer>{OTHER}</footer>",
+    "long sidebar": f"<div>{STORY.replace('h2', 'h1')}</div><div class=sidebar-left>"
+    + f"<p>{OTHER}" * 40,
+    "advert with a long name": f"<div>{STORY}<div class=js-inline-ad-slot-box>{OTHER}</div></div>",
     "one teaser": f"<div class=post>{STORY.replace('h2', 'h1')}</div><article>Read this one too",
     "unnamed advert": f"<article>{STORY.replace('</p>', '</p>' + WIDGET, 1)}</article>",
     "unnamed advert as a paragraph": "<article>"
@@ -114,6 +119,12 @@ def test_wrapped_tables_and_lists_stay_and_a_page_of_surroundings_is_empty():
     assert content_blocks(f"<div class=ad>{ONE}</div><article></article><footer>{TWO}") == []
 
 
+def test_the_shortest_article_prevails_over_long_comments():
+    comments = f"<div id=comments>{f'<p>{OTHER}' * 9}</div>"
+    assert content_blocks(f"<div><h1>Hi</h1><p>Short.</div>{comments}") == ["Hi", "Short."]
+    assert content_blocks(comments) == []
+
+
 LEAD, REST = BODY.split("<p>Short.")
 SPLIT_LAYOUTS = {
     "lead and body": f"<div class=lead>{LEAD}</div><div class=body><p>Short.{REST}</div>",

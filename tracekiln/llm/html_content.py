@@ -39,8 +39,11 @@ _MIN_THRESHOLD = 0.025
 # is a region of its own.
 _HEAVY_MARKUP = 4
 # The text beside a page's title, or in a declared article, counts this many times towards the
-# densest block, so that long comments do not outweigh it.
-_TITLE_BONUS, _ARTICLE_BONUS = 4, 2
+# densest block, so that long comments do not outweigh it. A site's motto or a teaser is too short
+# for that.
+_TITLE_BONUS, _ARTICLE_BONUS, _MIN_CHARS_FOR_BONUS = 8, 2, 100
+# The title itself counts like a paragraph of this many characters and a smoothed ratio of 1.
+_TITLE_WORTH = 300
 # The weight of what lies outside a declared article or main part that holds the densest block.
 _OUTSIDE_DECLARED = 1 / 8
 # A title with more paragraphs than this beside it is an article by itself, and not just a lead.
@@ -80,8 +83,12 @@ def content_blocks(html: str, sigma: float = SIGMA_TAGS) -> list[str]:
         """A line of little weight neither lends its neighbours much, nor borrows much from them."""
         return _smooth(ratios * weights, gaps, sigma) * weights * (chars > 0)
 
-    best = _densest(lines, containers, chars * density(_weights(lines, blocks, chars)))
-    weights = _weights(lines, blocks, chars, best)
+    for doubt_bulk in (False, True):
+        weights = _weights(lines, blocks, chars, doubt_bulk)
+        best, is_sure = _densest(lines, containers, chars * density(weights), weights)
+        if is_sure:
+            break
+    weights = _weights(lines, blocks, chars, best=best)
     smoothed, raw = density(weights), ratios * weights**2
     dense = (smoothed >= _threshold(smoothed)) & (chars > 0)
     # Smoothing lifts any scrap beside an article. A solid line is dense without that help too.
@@ -115,7 +122,11 @@ def _threshold(values: np.ndarray) -> float:
 
 
 def _weights(
-    lines: list[Line], blocks: list[Block], chars: np.ndarray, best: Block | None = None
+    lines: list[Line],
+    blocks: list[Block],
+    chars: np.ndarray,
+    doubt_bulk: bool = False,
+    best: Block | None = None,
 ) -> np.ndarray:
     """Per line, the product of the weights of its blocks, as seen from the `best` one if known."""
     text, around = totals_before(chars), _outwards(best)
@@ -125,10 +136,9 @@ def _weights(
             in_article.add(block)
         weights[block] = weights[block.parent]
         if hints.is_landmark(block) or block not in around and block.tag not in ("html", "body"):
-            is_bulk = block.end_line - block.first_line > 1 and 3 * _within(block, text) > 2 * text[
-                -1
-            ]
-            weights[block] *= hints.weight_of(block, is_bulk, block.parent in in_article)
+            groups_lines = doubt_bulk and block.end_line - block.first_line > 1
+            may_wrap = groups_lines and 3 * _within(block, text) > 2 * text[-1]
+            weights[block] *= hints.weight_of(block, may_wrap, block.parent in in_article)
         if best and _is_title_of(block, best):
             weights[block] = weights[best]
     return np.array([weights[line.block] for line in lines]) * _declared(blocks, text, around)
@@ -144,18 +154,23 @@ def _declared(blocks: list[Block], text: np.ndarray, around: Collection[Block])
     return weights
 
 
-def _densest(lines: list[Line], containers: dict[Block, Block], amounts: np.ndarray) -> Block:
-    """The container whose lines have the greatest total of `amounts`."""
-    totals: Counter[Block] = Counter()
-    for line, amount in zip(lines, amounts.tolist(), strict=True):
-        totals[containers[line.block]] += amount
-    titled = {containers[line.block] for line in lines if line.block.tag == "h1"}
+def _densest(
+    lines: list[Line], containers: dict[Block, Block], amounts: np.ndarray, weights: np.ndarray
+) -> tuple[Block, bool]:
+    """The container with the greatest `amounts`, and whether a title or its tag speaks for it."""
+    totals, sizes, titles = Counter(), Counter(), Counter()
+    for line, amount, weight in zip(lines, amounts.tolist(), weights.tolist(), strict=True):
+        totals[container := containers[line.block]] += amount
+        sizes[container] += len(line.text)
+        if line.block.tag == "h1":
+            titles[container] = max(titles[container], _TITLE_WORTH * weight**2)
 
-    def worth(block: Block) -> float:
-        bonus = _TITLE_BONUS ** (block in titled) * _ARTICLE_BONUS ** hints.is_article(block)
-        return totals[block] * bonus
+    def bonus(block: Block) -> int:
+        earned = _TITLE_BONUS ** (block in titles) * _ARTICLE_BONUS ** hints.is_article(block)
+        return earned if sizes[block] >= _MIN_CHARS_FOR_BONUS else 1
 
-    return max(totals, key=worth)
+    best = max(totals, key=lambda block: totals[block] * bonus(block) + titles[block])
+    return best, bonus(best) > 1
 
 
 def _regions(
@@ -202,8 +217,8 @@ def _article(
     for block in set(containers.values()):
         if _are_alike(block, best):
             kept[block.first_line : block.end_line] |= content[block.first_line : block.end_line]
-    if (first := kept.argmax()) and lines[first - 1].block.tag in HEADINGS:
-        kept[first - 1] = eligible[first - 1]
+    if (first := kept.argmax()) and (heading := lines[first - 1].block).tag in HEADINGS:
+        kept[first - 1] = eligible[first - 1] or hints.is_named_as_text(heading.parent)
     return kept
 
 

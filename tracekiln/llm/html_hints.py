@@ -6,8 +6,9 @@ import re
 
 from tracekiln.llm.html_lines import HEADINGS, Block
 
-# The weight of a block that is plainly marked as surroundings, and of one that merely may be.
-PLAIN_MARK, DOUBTFUL_MARK = 1 / 16, 1 / 2
+# The weight of a block that is plainly marked as surroundings, of one that a part of a name marks
+# so, and of such a one if it may as well be a wrapper.
+PLAIN_MARK, PARTIAL_MARK, DOUBTFUL_MARK = 1 / 16, 1 / 4, 1 / 2
 
 # Tags, ARIA roles and words of class names or ids by which pages mark what surrounds an article.
 _LANDMARK_TAGS = frozenset("nav aside header footer menu dialog".split())
@@ -29,30 +30,35 @@ _DESCRIBING_CLASS = re.compile(r"(?:\b|_)(?:has|no|with|without|tag|category)[-_
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-def weight_of(block: Block, is_bulk: bool, in_article: bool) -> float:
-    """From 1 down to `PLAIN_MARK`, by the share of a name's words that speak of surroundings.
+def weight_of(block: Block, may_wrap: bool, in_article: bool) -> float:
+    """From 1 down to `PLAIN_MARK`, by how clearly the markup calls the block surroundings.
 
     Args:
-        is_bulk: the block holds most of the page. A form or a name like "sidebar-layout" then more
+        may_wrap: the block holds most of the page. A form or a name like "sidebar-layout" then more
             likely wraps the article than stands beside it.
         in_article: the id of a section there names its topic, such as "related-work".
     """
     if is_landmark(block):
         return PLAIN_MARK
     is_topic = block.tag in HEADINGS or in_article and block.tag == "section"
-    marking = {"class": _SURROUNDING_WORDS, "id": _READER_WORDS if is_topic else _SURROUNDING_WORDS}
-    share, of_readers = 0.75 * (block.tag == "form"), False
-    for attribute in block.attributes.keys() & marking.keys():
+    is_marked = block.tag == "form"
+    for attribute in block.attributes.keys() & {"class", "id"}:
         for words in _names(block, attribute):
-            share = max(share, sum(word in marking[attribute] for word in words) / len(words))
-            of_readers |= not _READER_WORDS.isdisjoint(words)
-    may_wrap = is_bulk and share < 1 and not of_readers
-    return max(PLAIN_MARK**share, DOUBTFUL_MARK * may_wrap)
+            if is_topic and attribute == "id":
+                words = [] if block.tag in HEADINGS else _READER_WORDS.intersection(words)
+            if not _SURROUNDING_WORDS.isdisjoint(words):
+                if _SURROUNDING_WORDS.issuperset(words) or not _READER_WORDS.isdisjoint(words):
+                    return PLAIN_MARK
+                is_marked = True
+    return (DOUBTFUL_MARK if may_wrap else PARTIAL_MARK) if is_marked else 1.0
 
 
 def is_landmark(block: Block) -> bool:
-    """Whether its tag or role, and not just a name, sets the block apart from an article."""
-    return block.tag in _LANDMARK_TAGS or block.attributes.get("role") in _LANDMARK_ROLES
+    """Whether the block cannot be the article: by its tag or role, or as it is called comments."""
+    marks = block.attributes
+    is_readers = marks.get("id") in _READER_WORDS or marks.get("class") in _READER_WORDS
+    is_declared = block.tag in _LANDMARK_TAGS or marks.get("role") in _LANDMARK_ROLES
+    return is_declared or is_readers and block.tag not in HEADINGS
 
 
 def is_article(block: Block) -> bool:
