@@ -28,7 +28,7 @@ from tracekiln.sinks.files import write_records
 from tracekiln.sources.published import read_csv_records
 from tracekiln.sources.range_reader import NOT_CSV
 from tracekiln.storage.files import Location, join
-from tracekiln.storage.staging import staged
+from tracekiln.storage.staging import holder_of, pending, staged
 from tracekiln.storage.workspace import side_by_side, temporary_workspace
 
 MANIFEST = "manifest.json"
@@ -71,14 +71,16 @@ def publish_handout(
 def verify_handout(spark: SparkSession, base: str, run_date: date) -> list[str]:
     """Check every site's files of that date against its manifest, and return the sites."""
     ending = _site_folder("", run_date)
-    names = Location(spark, base).names()
+    waiting = pending(spark, base)
+    names = sorted({*Location(spark, base).names(), *waiting})
     if not (sites := [name.removesuffix(ending) for name in names if name.endswith(ending)]):
         raise DamagedRelease(f"{base} holds no release of {run_date}")
     for site in sites:
-        manifest = _existing(spark, join(base, _site_folder(site, run_date), MANIFEST))
+        folder = holder_of(_site_folder(site, run_date), base, waiting)
+        manifest = _existing(spark, join(folder, _site_folder(site, run_date), MANIFEST))
         entries = {entry["trace_type"]: entry for entry in json.loads(manifest.read())}
         for trace_type in TRACE_TYPES:
-            path = _existing(spark, join(base, _trace_path(site, run_date, trace_type))).uri()
+            path = _existing(spark, join(folder, _trace_path(site, run_date, trace_type))).uri()
             found = _totals_of_files(spark, path, trace_type)
             if not found.items() <= entries.get(trace_type, {}).items():
                 raise DamagedRelease(f"{path} differs from its manifest; it has {found}")
