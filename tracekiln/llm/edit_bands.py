@@ -15,9 +15,9 @@ import pyarrow as pa
 
 from tracekiln.llm.batches import portions, struct_of
 from tracekiln.llm.edit_embedding import EditEmbedding, code_points, edit_distance
-from tracekiln.llm.ragged import Ragged, ranges, scramble
+from tracekiln.llm.ragged import Ragged, changes, ranges, scramble
 from tracekiln.llm.shingles import bitmap, folded
-from tracekiln.llm.words import eight_bytes_at, is_continuation
+from tracekiln.llm.words import eight_bytes_at
 
 BANDS = "keys array<long>, grams binary"
 
@@ -87,19 +87,14 @@ def _band_hashes(embedding: EditEmbedding, texts: pa.Array) -> np.ndarray:
 
 
 def _window_bands(texts: Ragged, seed: int) -> Ragged:
-    """The hashed bands of each text's windows, which consist of whole characters."""
-    is_inner = np.append(is_continuation(texts.values), False)
-    draws = scramble(eight_bytes_at(texts.values) << 32 | np.uint32(seed)) % _BYTES_PER_WINDOW
-    starts = np.flatnonzero((draws == 0) & ~is_inner[:-1])
+    """The hashed bands of each text's windows. In those, seven bits of a byte make a character."""
+    draws = scramble(eight_bytes_at(texts.values) << 32 | np.uint32(seed))
+    starts = np.flatnonzero(draws < 2**64 // _BYTES_PER_WINDOW)
     owners = texts.row_of(starts)
-    is_apart = (np.diff(starts, prepend=0) >= _MIN_WINDOW_DISTANCE) | (
-        np.diff(owners, prepend=-1) > 0
-    )
+    is_apart = (np.diff(starts, prepend=0) >= _MIN_WINDOW_DISTANCE) | changes(owners)
     starts = starts[is_apart & (starts + _WINDOW_BYTES <= texts.ends[owners])]
-    ends = starts + _WINDOW_BYTES
-    for _ in range(3):
-        ends += is_inner[ends]
-    windows = Ragged.from_lengths(texts.values[ranges(starts, ends - starts)], ends - starts)
+    lengths = np.full(len(starts), _WINDOW_BYTES)
+    windows = Ragged.from_lengths(texts.values[ranges(starts, lengths)] & 0x7F, lengths)
     embedding = EditEmbedding(walks=2, bands_per_walk=1, band_samples=8, seed=seed + 1)
     hashes = _band_hashes(embedding, windows.to_binary())
     return Ragged(hashes.ravel(), np.searchsorted(starts, texts.offsets) * embedding.bands)
