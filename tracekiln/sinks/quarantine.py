@@ -6,7 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tracekiln.operators.joins import union_all
 from tracekiln.sinks.tables import write_table
@@ -40,7 +41,9 @@ class Quarantine:
 
     def set_aside(self, rows: DataFrame, name: str) -> int:
         """Store `rows` as the table `name`, and report and return their number."""
-        if count := write_table(rows, self.folder, name).count():
+        written = Observation()
+        write_table(rows.observe(written, F.count("*").alias("rows")), self.folder, name)
+        if count := written.get["rows"]:
             message = f"{count} unusable records set aside in {table_path(self.folder, name)}"
             if self.strict:
                 raise UnreadableInput(message)

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tracekiln.sources.tables import table_path
+from tracekiln.storage.staging import staged
 
 
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
-    """Write `<folder>/<name>.parquet` in place of an earlier one, and return the stored rows."""
+    """Write `<folder>/<name>.parquet`, and return the stored rows.
+
+    An earlier table stays until the new one is whole, and is then moved to `<folder>_replaced`.
+    """
     path = table_path(folder, name)
-    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    with staged(rows.sparkSession, folder, [path.rpartition("/")[2]]) as stage:
+        rows.write.partitionBy(*partition_by).parquet(table_path(stage, name))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -21,6 +21,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tracekiln.storage.files import Location, OwnFolder, join
@@ -64,7 +65,13 @@ def holder_of(name: str, base: str, waiting: dict[str, str]) -> str:
 
 def _unmoved(spark: SparkSession, stage: str) -> list[str]:
     commit = Location(spark, join(stage, _COMMIT))
-    names = json.loads(commit.read()) if commit.exists() else []
+    try:
+        names = json.loads(commit.read()) if commit.exists() else []
+    except Py4JJavaError:
+        # A job on other subfolders may have finished just now, and removed its stage.
+        if commit.exists():
+            raise
+        return []
     return [name for name in names if Location(spark, join(stage, name)).exists()]
 
 
