@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, and the text of a record comes close to that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every change of an adaptive plan is described anew, and the default form is slow to write.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

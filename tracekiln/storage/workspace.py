@@ -101,7 +101,8 @@ def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
 
 
 def _store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(folder, mode="append")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*partition_by).parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
