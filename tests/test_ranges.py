@@ -20,6 +20,7 @@ from tracekiln.sources import bzip2_blocks
 from tracekiln.sources.backups import files_in_folders, unpack
 from tracekiln.sources.published import read_instance_traces
 from tracekiln.sources.ranges import RANGE_BYTES_SETTING, list_files, read_csv
+from tracekiln.storage import workspace
 
 CELLS = ["", "x", " é😀 ", '"', '""', ",", "\n", "\r\n", "\r", "\n\n", 'a,b\r\n"c",d\r\n', "None"]
 
@@ -163,3 +164,17 @@ def test_a_dump_in_ranges_equals_the_dump_in_one_task(
     assert len(whole[2]) == (25 if tables else 3 * 4 * 4000)
     for found, expected in zip(divided, whole, strict=True):
         assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("name", ["dump.sql", "dump.sql.bz2"])
+def test_many_tasks_share_one_dump(spark, settings, monkeypatch, tmp_path, name):
+    content, stored, store = large_dump(), [], workspace._store
+    (tmp_path / name).write_bytes(bz2.compress(content, 1) if name.endswith(".bz2") else content)
+    settings({RANGE_BYTES_SETTING: "100000"})
+    monkeypatch.setattr(workspace, "_store", lambda *it: stored.append(store(*it)) or stored[-1])
+    unpack(files_in_folders(spark, [tmp_path]), None)
+
+    (extracted,) = (rows for rows in stored if {"start", "tuples"} <= set(rows.columns))
+    by_task = extracted.groupBy("_metadata.file_name").agg(F.sum(F.array_size("tuples"))).collect()
+    counts = [count or 0 for _, count in by_task]
+    assert sum(counts) == 4 * 4000 and max(counts) <= 0.6 * sum(counts)
