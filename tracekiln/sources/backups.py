@@ -42,6 +42,8 @@ _LISTING_SCHEMA = from_arrow_schema(dump_reader.LISTING, prefer_timestamp_ntz=Tr
 _PACKED_BYTES_PER_TASK = 32 << 20
 # A range of a bzip2 file is so many times shorter, as it unpacks to about that many times its size.
 _BZIP2_RATIO = 8
+# Some ranges are read twice, so dividing a file of no more than this many does not pay.
+_MAX_RANGES_IN_ONE = 3
 _MAX_BROADCAST_NAMES = 500_000
 _LITERAL = rf"(?s)(?:_binary )?{SINGLE_QUOTED}|[^,]++"
 
@@ -156,13 +158,13 @@ def _read_whole(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
 
 
 def _read_divided(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
-    """As `_read_whole`, with files that exceed a range cut into ranges."""
+    """As `_read_whole`, with large files cut into ranges."""
     spark, length = files.sparkSession, F.col("size_bytes")
     is_bzip2, is_gzip = (F.col("file_name").endswith(ending) for ending in (".bz2", ".gz"))
     ratio = F.when(is_bzip2, _BZIP2_RATIO).otherwise(1)
     (total,) = files.where(~is_gzip).agg(or_zero(F.sum(length * ratio))).first()
     size = F.ceil(range_bytes(spark, total) / ratio)
-    is_large = ~is_gzip & (length > size)
+    is_large = ~is_gzip & (length > _MAX_RANGES_IN_ONE * size)
     tasks = max(spark.sparkContext.defaultParallelism, total // _PACKED_BYTES_PER_TASK)
 
     ranges = in_ranges(files.where(is_large), length, size).repartition(tasks)
