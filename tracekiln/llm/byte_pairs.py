@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import ColumnOrName, as_column
-from tracekiln.llm.batches import portions, portions_by_size
+from tracekiln.llm.batches import portions, portions_by_size, struct_of
 from tracekiln.llm.corpus import valid_utf8
 from tracekiln.llm.ragged import Ragged
 from tracekiln.llm.rank_codec import RankCodec, Ranks
@@ -55,6 +55,20 @@ def decode(ids: ColumnOrName, ranks: Ranks) -> Column:
     return spelled(as_column(ids))
 
 
+def round_trip(text: ColumnOrName, ranks: Ranks) -> Column:
+    """The `ids` of `encode` and the bytes `decoded` from them, without leaving the task between."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = RankCodec(ranks)
+        for texts in batches:
+            for rows in portions(texts):
+                ids = codec.encode(Ragged.from_binary(texts[rows])).to_lists()
+                yield struct_of(ids=ids, decoded=codec.decode(ids))
+
+    return both(valid_utf8(text))
+
+
 def prefix_table(text: ColumnOrName, ranks: Ranks) -> Column:
     """One token per byte of the text: the last of its piece, if the piece ended there."""
 

@@ -12,7 +12,6 @@ bytes leave the table as it is, and after an edit it soon agrees with the old on
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from itertools import pairwise
 from math import inf
 from typing import NamedTuple
@@ -42,7 +41,7 @@ class PrefixTokens:
         self._spellings = {rank: spelling for spelling, rank in ranks.items()}
         self._stages: dict[int, list[_Stage]] = {}
         self._fitting: dict[int, bool] = {}
-        self._stem = lru_cache(_MAX_REMEMBERED_STEMS)(self._entries)
+        self._stems: dict[bytes, tuple[int, ...]] = {}
         self.longest = max(map(len, ranks))
         self.computed = 0
 
@@ -73,9 +72,13 @@ class PrefixTokens:
             end -= len(self._spellings[ids[-1]])
         return ids[::-1]
 
-    def _entries(self, stem: bytes) -> tuple[int, ...]:
-        self._extend(table := [], stem, len(stem))
-        return tuple(table)
+    def _stem(self, stem: bytes) -> tuple[int, ...]:
+        if (entries := self._stems.get(stem)) is None:
+            if len(self._stems) >= _MAX_REMEMBERED_STEMS:
+                self._stems.clear()
+            self._extend(table := [], stem, len(stem))
+            entries = self._stems[stem] = tuple(table)
+        return entries
 
     def _extend(self, table: list[int], piece: bytes, stop: int) -> None:
         """Add the entries up to `stop`. Mostly the last token just grows, so that comes first."""

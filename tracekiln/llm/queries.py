@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,8 +110,8 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
             decoded = Ragged.from_binary(encoded.field("decoded"))
             yield struct_of(
                 n_tokens=ids.lengths,
-                ids_sha256=[hashlib.sha256(row).hexdigest() for row in ids],
-                decoded_sha256=[hashlib.sha256(row).hexdigest() for row in decoded],
+                ids_sha256=_sha256(ids),
+                decoded_sha256=_sha256(decoded),
                 span_bytes=[int(row[-1] - row[0]) for row in offsets],
             )
 
@@ -174,14 +175,23 @@ def standard_triplets(embeddings: DataFrame) -> DataFrame:
 def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded by byte-pair ranks and decoded again: digests of the ids and bytes."""
     ranks = Ranks.from_file(tokenizer_path(BYTE_PAIR_RANKS))
-    ids = byte_pairs.encode("text", ranks).alias("ids")
-    encoded = read_documents(spark, data_dir).select("doc_id", ids)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode("ids", ranks), 256).alias("decoded_sha256"),
-    )
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, decoded in map(pa.StructArray.flatten, batches):
+            decimals = pc.binary_join(ids.cast(pa.list_(pa.string())), " ")
+            yield struct_of(
+                n_tokens=ids.value_lengths().cast(pa.int64()),
+                ids_sha256=_sha256(Ragged.from_binary(decimals)),
+                decoded_sha256=_sha256(Ragged.from_binary(decoded)),
+            )
+
+    summed_up = digests(byte_pairs.round_trip("text", ranks)).alias("digests")
+    return read_documents(spark, data_dir).select("doc_id", summed_up).select("doc_id", "digests.*")
+
+
+def _sha256(rows: Ragged) -> list[str]:
+    return [hashlib.sha256(row).hexdigest() for row in rows]
 
 
 def _as_uint32(lists: pa.ListArray) -> Ragged:
