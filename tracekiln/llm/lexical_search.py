@@ -32,9 +32,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import or_zero
-from tracekiln.llm.batches import regrouped, single_rows
+from tracekiln.llm.batches import per_text, regrouped, single_rows
 from tracekiln.llm.corpus import valid_utf8
-from tracekiln.llm.posting_blocks import MAX_DOCUMENTS, SHARDS, Scoring, Shard, build_shard
+from tracekiln.llm.posting_blocks import (
+    MAX_DOCUMENTS,
+    SHARDS,
+    Scoring,
+    Shard,
+    build_shard,
+    count_terms,
+)
 from tracekiln.llm.query_blocks import best_hits, write_parts
 from tracekiln.llm.ragged import Ragged
 from tracekiln.operators.joins import broadcast_if_at_most
@@ -70,11 +77,8 @@ def build_lexical_index(
     if Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
     texts = documents.select(F.col("doc_id").cast("long"), valid_utf8("text").alias("text"))
-    lengths = texts.groupBy(F.regexp_count(F.col("text").cast("string"), F.lit(_TERM)).alias("n"))
-    counted = lengths.count().agg(
-        or_zero(F.sum(F.when(F.col("n") > 0, F.col("count")))),
-        or_zero(F.sum(F.col("n") * F.col("count"))),
-    )
+    lengths = texts.select(per_text(count_terms, "long")(F.col("text")).alias("terms"))
+    counted = lengths.agg(F.count_if(F.col("terms") > 0), or_zero(F.sum("terms")))
     scoring = Scoring(*counted.first(), saturation_tenths, length_percent)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

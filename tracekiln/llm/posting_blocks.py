@@ -71,6 +71,15 @@ class Scoring:
         return self.saturation_tenths * np.array(percents, np.int64)
 
 
+def count_terms(texts: pa.Array) -> pa.Array:
+    """How many terms each text has, with repeats."""
+    rows = Ragged.from_binary(texts)
+    inside = _IS_TERM_BYTE[rows.values]
+    continues = np.append(False, inside)
+    continues[rows.offsets] = False
+    return pa.array(rows.count(inside & ~continues[:-1]))
+
+
 def build_shard(documents: pa.RecordBatch, scoring: Scoring) -> Iterator[pa.RecordBatch]:
     """The row of `SHARDS` for some documents, unless none of them has a term."""
     documents = documents.sort_by("doc_id")
