@@ -9,7 +9,8 @@ A region is the running text of one layout block, and is content if it has a den
 is the content in the page's densest block, in its like-styled siblings, and adjoining them.
 
 Ratios alone cannot tell a long advert or reader comment from an article, so they are weighed by
-what the markup says (`html_hints`). No name counts against the densest block or those around it.
+what the markup says (`html_hints`). No name but "comments" counts against the densest block or
+those around it.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ from tracekiln.llm.ragged import totals_before
 
 SIGMA_TAGS = 3.0
 
+_PAGE = ("html", "body")
 # More tags than this before a line belong to the page's head or frame, and not to the line.
 _MAX_TAGS = 30
 # A page whose weighed ratios all stay below this has no content, however they cluster.
 _MIN_THRESHOLD = 0.025
-# A paragraph that ends this many tags deep or has as many inside, and a tag per so few characters,
-# is a region of its own.
+# A paragraph with this many inner tags, and one per as few characters, is a region of its own.
 _HEAVY_MARKUP = 4
 # The text beside a page's title, or in a declared article, counts this many times towards the
 # densest block, so that long comments do not outweigh it. A site's motto or a teaser is too short
@@ -83,6 +84,7 @@ def content_blocks(html: str, sigma: float = SIGMA_TAGS) -> list[str]:
         """A line of little weight neither lends its neighbours much, nor borrows much from them."""
         return _smooth(ratios * weights, gaps, sigma) * weights * (chars > 0)
 
+    # Only if no titled article stands out is a mark on the bulk of the page called into doubt.
     for doubt_bulk in (False, True):
         weights = _weights(lines, blocks, chars, doubt_bulk)
         best, is_sure = _densest(lines, containers, chars * density(weights), weights)
@@ -132,10 +134,11 @@ def _weights(
     text, around = totals_before(chars), _outwards(best)
     weights, in_article = {None: 1.0}, set()
     for block in blocks:
-        if block is best or block.parent in in_article or hints.is_article(block):
+        is_part = block.tag not in _PAGE
+        if block is best and is_part or block.parent in in_article or hints.is_article(block):
             in_article.add(block)
         weights[block] = weights[block.parent]
-        if hints.is_landmark(block) or block not in around and block.tag not in ("html", "body"):
+        if hints.is_landmark(block) or is_part and block not in around:
             groups_lines = doubt_bulk and block.end_line - block.first_line > 1
             may_wrap = groups_lines and 3 * _within(block, text) > 2 * text[-1]
             weights[block] *= hints.weight_of(block, may_wrap, block.parent in in_article)
@@ -184,11 +187,10 @@ def _regions(
     keys: dict[Block | None, Hashable] = {None: None}
     numbers: dict[Hashable, int] = {}
     for block in blocks:
-        outer = keys[block.parent]
-        own = outer if block.tag in PROSE else numbers.setdefault(
-            (outer, _style(block)), len(numbers)
-        )
-        keys[block] = best if block is best else own
+        key = keys[block.parent]
+        if block.tag not in PROSE:
+            key = numbers.setdefault((key, _style(block)), len(numbers))
+        keys[block] = best if block is best else key
 
     def region(number: int, line: Line) -> Hashable:
         tag, key = line.block.tag, keys[line.block]
@@ -211,7 +213,7 @@ def _article(
     eligible: np.ndarray,
 ) -> np.ndarray:
     """The lines of `content` that belong with `best`, and the heading before them."""
-    if best.tag in ("html", "body"):
+    if best.tag in _PAGE:
         return _solid_runs(lines, content, solid) & eligible
     kept = _adjoining(lines, containers, best, content, solid, eligible)
     for block in set(containers.values()):
@@ -313,7 +315,7 @@ def _is_title_of(block: Block, best: Block) -> bool:
     """Whether it is a heading in the header of `best`, or the page's title one block deep in it."""
     is_inside = block.tag in HEADINGS and block.parent.parent is best
     in_header = is_inside and (block.parent.tag == "header" or block.tag == "h1")
-    return in_header and best.tag not in ("html", "body")
+    return in_header and best.tag not in _PAGE
 
 
 def _are_alike(one: Block, other: Block) -> bool:
