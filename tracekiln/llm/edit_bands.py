@@ -48,9 +48,8 @@ class EditMatcher:
     def __init__(self, max_edit_percent: int, tile: pa.RecordBatch) -> None:
         self._tile, self._sizes = tile, tile["size"].to_numpy()
         self._limits = self._sizes * max_edit_percent // 100
-        self._grams, keys = folded(
-            tile["signature"].field("grams")
-        ), tile["signature"].field("keys")
+        keys, grams = tile["signature"].flatten()
+        self._grams = folded(grams)
         _, bands, counts = np.unique(keys.flatten(), return_inverse=True, return_counts=True)
         is_shared, owners = counts[bands] > 1, np.repeat(np.arange(len(tile)), keys.value_lengths())
         holds = np.zeros((len(tile), np.count_nonzero(counts > 1)), np.float32)
@@ -59,9 +58,8 @@ class EditMatcher:
 
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
         limits = np.maximum(self._limits[one], self._limits[others])
-        fits = self._share_a_band[one, others] & (
-            abs(self._sizes[others] - self._sizes[one]) <= limits
-        )
+        apart = abs(self._sizes[others] - self._sizes[one])
+        fits = self._share_a_band[one, others] & (apart <= limits)
         others, limits = others[fits], limits[fits]
         differing = np.bitwise_count(self._grams[others] ^ self._grams[one]).sum(1, np.int64)
         is_possible = differing <= 2 * _GRAM_CHARS * limits

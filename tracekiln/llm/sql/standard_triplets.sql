@@ -5,7 +5,8 @@ WITH usable AS MATERIALIZED (
     FROM embeddings
     WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS MATERIALIZED (
-    SELECT anchor.number, anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS alike,
+    SELECT anchor.number, anchor.vec_id AS anchor_id, other.vec_id,
+        anchor.label = other.label AS alike,
         list_inner_product(anchor.vector, other.vector)::BIGINT AS score
     FROM usable AS anchor, usable AS other
     WHERE anchor.vec_id % 50 = 0
@@ -17,7 +18,9 @@ WITH usable AS MATERIALIZED (
 SELECT positive.anchor_id, positive.vec_id AS positive_id,
     row_number() OVER (
         PARTITION BY number, place ORDER BY negative.score DESC, negative.vec_id)::INT AS rank,
-    negative.vec_id AS negative_id, positive.score AS positive_score, negative.score AS negative_score
+    negative.vec_id AS negative_id, positive.score AS positive_score,
+    negative.score AS negative_score
 FROM positives AS positive JOIN scores AS negative USING (number)
-WHERE NOT negative.alike AND 100 * negative.score BETWEEN 50 * positive.score AND 95 * positive.score
+WHERE NOT negative.alike
+    AND 100 * negative.score BETWEEN 50 * positive.score AND 95 * positive.score
 QUALIFY rank <= 3
