@@ -1,7 +1,8 @@
 -- Uses: workload_replay_schedule, instance_lifetimes, site_instance_traces, site_machine_traces
 WITH watched AS (
     SELECT * FROM (SELECT site, min(started_at) AS since FROM instance_lifetimes GROUP BY site)
-    JOIN (SELECT site, max(finish_time) AS until FROM site_instance_traces GROUP BY site) USING (site)
+    JOIN (SELECT site, max(finish_time) AS until FROM site_instance_traces GROUP BY site)
+        USING (site)
 ), runs AS MATERIALIZED (
     SELECT site, host, valid_from, coalesce(valid_to, TIMESTAMP '9999-01-01') AS valid_to,
         if(site = 'vm_east', greatest(coalesce(vcpus, 0), 0), 1) AS size
@@ -23,7 +24,8 @@ WITH watched AS (
     FROM (SELECT DISTINCT site, host FROM happenings) JOIN watched USING (site)
 ), pieces AS (
     SELECT site, host, time,
-        date_diff('microsecond', time, lead(time) OVER (PARTITION BY site, host ORDER BY time)) AS micros
+        date_diff('microsecond', time, lead(time) OVER (PARTITION BY site, host ORDER BY time))
+            AS micros
     FROM borders JOIN watched USING (site)
     WHERE time BETWEEN since AND until
     QUALIFY micros > 0
@@ -34,7 +36,8 @@ WITH watched AS (
     GROUP BY ALL
 ), judged AS (
     SELECT l.*, usable, if(usable, size, 0) AS capacity
-    FROM loaded l ASOF LEFT JOIN states s ON s.site = l.site AND s.host = l.host AND time >= event_time
+    FROM loaded l ASOF LEFT JOIN states s
+        ON s.site = l.site AND s.host = l.host AND time >= event_time
 )
 SELECT site, time::DATE AS report_date,
     sum(capacity * micros) / 3.6e9 AS capacity_hours,

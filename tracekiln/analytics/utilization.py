@@ -39,6 +39,7 @@ def daily_utilization(trace: DataFrame, machine_events: DataFrame, on_metal: Col
     day, time = F.col("report_date"), F.greatest("time", "since")
     day_start = F.greatest(day.cast("timestamp_ntz"), "since")
     day_end = F.least(F.date_add(day, 1).cast("timestamp_ntz"), "until")
+    rest_of_day = exact_seconds(time, day_end)
     booked = (
         _changes(_timeline(trace, machine_events, on_metal))
         .join(watched, "site")
@@ -47,26 +48,21 @@ def daily_utilization(trace: DataFrame, machine_events: DataFrame, on_metal: Col
         .groupBy("site", "report_date")
         .agg(
             *(F.sum(name).alias(name) for name in _HOURS),
-            *(
-                F.sum(F.col(name) * exact_seconds(time, day_end)).alias(f"new_{name}")
-                for name in _HOURS
-            ),
+            *(F.sum(F.col(name) * rest_of_day).alias(f"new_{name}") for name in _HOURS),
         )
     )
 
     # The calendar bounds this window.
-    earlier_days = Window.partitionBy("site").orderBy(day).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    calendar = Window.partitionBy("site").orderBy(day)
+    earlier_days = calendar.rowsBetween(Window.unboundedPreceding, -1)
 
     def hours(name: str) -> Column:
         carried = or_zero(F.sum(name).over(earlier_days)) * exact_seconds(day_start, day_end)
         return as_hours(carried + or_zero(f"new_{name}")).alias(name)
 
     days = watched.withColumn("report_date", F.explode(days_covered("since", "until")))
-    report = days.join(booked, ["site", "report_date"], "left").select(
-        "site", day, *map(hours, _HOURS)
-    )
+    days = days.join(booked, ["site", "report_date"], "left")
+    report = days.select("site", day, *map(hours, _HOURS))
     return report.withColumn("utilization", F.try_divide("used_hours", "capacity_hours"))
 
 

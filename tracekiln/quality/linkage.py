@@ -45,9 +45,8 @@ def linkage_risk(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _marked(trace: DataFrame) -> DataFrame:
     mark = F.struct("finish_time", "start_time", "event").alias("mark")
-    return trace.select(
-        mark, *(F.coalesce(name, F.lit("")).alias(name) for name in FIELDS)
-    ).distinct()
+    masks = (F.coalesce(name, F.lit("")).alias(name) for name in FIELDS)
+    return trace.select(mark, *masks).distinct()
 
 
 def _of_one_instance(rows: DataFrame) -> DataFrame:

@@ -174,9 +174,8 @@ def _read_divided(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
     )
     is_complete = last_where(present("complete"), "complete", "start").eqNullSafe(True)
     verdicts = ranges.groupBy(*files.columns).agg(
-        (
-            is_complete & ~F.bool_or("damaged")
-        ).alias("readable"), F.bool_or("unsound").alias("unsound")
+        (is_complete & ~F.bool_or("damaged")).alias("readable"),
+        F.bool_or("unsound").alias("unsound"),
     )
     # Once in many terabytes, packed bits look like the start of a block. Only reading such a file
     # from its start tells that from damage.

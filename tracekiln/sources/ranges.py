@@ -53,9 +53,10 @@ def list_files(
 
 
 def read_csv(
-    files: DataFrame, names: Sequence[str], series: Sequence[str] = (
-        "path",
-    ), has_header: bool = True
+    files: DataFrame,
+    names: Sequence[str],
+    series: Sequence[str] = ("path",),
+    has_header: bool = True,
 ) -> DataFrame:
     """The `record_no`, the cells as text and the file's other columns, for every record.
 
