@@ -18,6 +18,7 @@ from tracekiln.models.features import with_categories
 from tracekiln.operators.ordered import OrderedGroups, sum_before
 from tracekiln.sources.tables import literal_table
 from tracekiln.storage.files import join
+from tracekiln.storage.staging import staged
 from tracekiln.storage.workspace import materialize
 
 _NAME = "launch_failure_model"
@@ -55,7 +56,8 @@ class LaunchFailureModel:
                 weightCol="count", regParam=_PENALTY / launches, standardization=False, tol=1e-4
             ),
         ]
-        Pipeline(stages=stages).fit(counts).write().overwrite().save(join(folder, _NAME))
+        with staged(instances.sparkSession, folder, [_NAME]) as stage:
+            Pipeline(stages=stages).fit(counts).save(join(stage, _NAME))
         # The stored model has no training summary, which cannot always be sent to executors.
         return cls.load(folder)
 
