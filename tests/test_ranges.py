@@ -13,11 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_cloud import sql_dump
-from tests.support import assert_same_rows, at
+from tests.support import assert_same_rows, at, write_tables
 from tracekiln.formats import CSV_COLUMNS
 from tracekiln.jobs.release_import import import_release
 from tracekiln.sources import bzip2_blocks
-from tracekiln.sources.backups import files_in_folders, unpack
+from tracekiln.sources.backups import files_in_folders, files_in_table, unpack
 from tracekiln.sources.published import read_instance_traces
 from tracekiln.sources.ranges import RANGE_BYTES_SETTING, list_files, read_csv
 from tracekiln.storage import workspace
@@ -166,13 +166,24 @@ def test_a_dump_in_ranges_equals_the_dump_in_one_task(
         assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("name", ["dump.sql", "dump.sql.bz2"])
-def test_many_tasks_share_one_dump(spark, settings, monkeypatch, tmp_path, name):
-    content, stored, store = large_dump(), [], workspace._store
-    (tmp_path / name).write_bytes(bz2.compress(content, 1) if name.endswith(".bz2") else content)
+@pytest.mark.parametrize(
+    ("name", "in_table"), [("dump.sql", False), ("dump.sql.bz2", False), ("dump.sql.bz2", True)]
+)
+def test_many_tasks_share_one_dump(spark, settings, monkeypatch, tmp_path, name, in_table):
+    stored, store = [], workspace._store
+    content = bz2.compress(large_dump(), 1) if name.endswith(".bz2") else large_dump()
+    if in_table:
+        # The second name is made up to lead out of scratch space, so that dump is read in place.
+        dump = {"backup_dir": "a", "modified_at": at(0), "content": content}
+        rows = [dump | {"file_name": own} for own in (name, f"../{name}")]
+        files = files_in_table(spark, write_tables(tmp_path, dump_files=rows))
+    else:
+        (tmp_path / name).write_bytes(content)
+        files = files_in_folders(spark, [tmp_path])
     settings({RANGE_BYTES_SETTING: "100000"})
     monkeypatch.setattr(workspace, "_store", lambda *it: stored.append(store(*it)) or stored[-1])
-    unpack(files_in_folders(spark, [tmp_path]), None)
+    backups = unpack(files, None)
+    assert backups.numbered(backups.literals()).count() == files.count() * 4 * 4000
 
     (extracted,) = (rows for rows in stored if {"start", "tuples"} <= set(rows.columns))
     by_task = extracted.groupBy("_metadata.file_name").agg(F.sum(F.array_size("tuples"))).collect()

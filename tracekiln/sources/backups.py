@@ -3,8 +3,8 @@
 Each `backup_dir` holds successive dumps of one database server and is a series of its own. A dump
 is timed by its file's modification time, never by the date in its name.
 
-A large plain or bzip2 file is read in byte ranges by many tasks. Gzip cannot be divided, and a dump
-that is the content of a table's row is read with that row.
+A large plain or bzip2 dump is read in byte ranges by many tasks. If it is the content of a table's
+row, it is first saved as a file in scratch space. Gzip cannot be divided.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from tracekiln.sources import bzip2_blocks, dump_reader
 from tracekiln.sources.ranges import in_ranges, range_bytes
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.files import Location
-from tracekiln.storage.workspace import materialize
+from tracekiln.storage.workspace import materialize, materialize_measured, scratch_folder
 
 cloudpickle.register_pickle_by_value(bzip2_blocks)
 cloudpickle.register_pickle_by_value(dump_reader)
@@ -44,6 +44,9 @@ _PACKED_BYTES_PER_TASK = 32 << 20
 _BZIP2_RATIO = 8
 # Some ranges are read twice, so dividing a file of no more than this many does not pay.
 _MAX_RANGES_IN_ONE = 3
+_MAX_CONTENT_BYTES = 2 << 30
+# Only a content with such a name is saved under it.
+_HARMLESS_NAME = r"\A\w[\w .-]{0,200}\z"
 _MAX_BROADCAST_NAMES = 500_000
 _LITERAL = rf"(?s)(?:_binary )?{SINGLE_QUOTED}|[^,]++"
 
@@ -87,14 +90,9 @@ def listed_in(files: DataFrame, names: DataFrame, listed: bool = True) -> DataFr
 
 def unpack(files: DataFrame, tables: dump_reader.Tables) -> Backups:
     """Unpack each file once, keeping the (database, table) pairs in `tables`, or all with None."""
-    return Backups(materialize(dump_records(files, tables), "table_name"))
-
-
-def dump_records(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
-    """What `unpack` stores. Files are unpacked where they are read, and only the records move."""
     tables = None if tables is None else frozenset(tables)
-    read = _read_whole if "content" in files.columns else _read_divided
-    return read(files, tables).hint("rebalance", *DUMP)
+    unpack_all = _unpack_contents if "content" in files.columns else _unpack_files
+    return Backups(unpack_all(files, tables))
 
 
 @dataclass(frozen=True)
@@ -153,18 +151,30 @@ def in_series(dumps: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(dumps, ["backup_dir"], "snapshot_time", "file_name")
 
 
-def _read_whole(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
-    return files.mapInArrow(partial(dump_reader.read_dumps, tables=tables), _RECORD_SCHEMA)
+def _unpack_contents(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
+    """The stored records. Contents are unpacked where they are read, and only the records move."""
+    spark = files.sparkSession
+    is_large = _is_large(F.length("content"), _range_size(spark, _MAX_CONTENT_BYTES))
+    marked = files.withColumn("is_large", is_large & F.col("file_name").rlike(_HARMLESS_NAME))
+    scratch = Location(spark, scratch_folder(spark, "dumps")).arrow_uri()
+    records = marked.mapInArrow(
+        partial(dump_reader.read_or_copy, tables=tables, scratch_uri=scratch),
+        from_arrow_schema(dump_reader.RECORD_OR_COPY, prefer_timestamp_ntz=True),
+    )
+    is_copy, balanced = present("folder_uri"), records.hint("rebalance", *DUMP)
+    records, copies = materialize_measured(balanced, F.count_if(is_copy), "table_name")
+    if not copies:
+        return records.drop("folder_uri")
+    listing = materialize(records.where(is_copy).select(*_LISTING_SCHEMA.names))
+    return records.where(~is_copy).drop("folder_uri").unionByName(_unpack_files(listing, tables))
 
 
-def _read_divided(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
-    """As `_read_whole`, with large files cut into ranges."""
+def _unpack_files(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
+    """The stored records of files in folders, of which the large ones are cut into ranges."""
     spark, length = files.sparkSession, F.col("size_bytes")
-    is_bzip2, is_gzip = (F.col("file_name").endswith(ending) for ending in (".bz2", ".gz"))
-    ratio = F.when(is_bzip2, _BZIP2_RATIO).otherwise(1)
-    (total,) = files.where(~is_gzip).agg(or_zero(F.sum(length * ratio))).first()
-    size = F.ceil(range_bytes(spark, total) / ratio)
-    is_large = ~is_gzip & (length > _MAX_RANGES_IN_ONE * size)
+    (total,) = files.where(~_is_packed("gz")).agg(or_zero(F.sum(length * _ratio()))).first()
+    size = _range_size(spark, total)
+    is_large = _is_large(length, size)
     tasks = max(spark.sparkContext.defaultParallelism, total // _PACKED_BYTES_PER_TASK)
 
     ranges = in_ranges(files.where(is_large), length, size).repartition(tasks)
@@ -181,13 +191,29 @@ def _read_divided(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
     # from its start tells that from damage.
     unsound, sound = verdicts.where("unsound"), verdicts.where(~F.col("unsound"))
     whole = files.where(~is_large).unionByName(unsound.select(*files.columns))
-    packing = F.when(is_bzip2, "bz2").otherwise("plain").alias("packing")
+    packing = F.when(_is_packed("bz2"), "bz2").otherwise("plain").alias("packing")
     parts = [
-        _read_whole(whole, tables),
+        whole.mapInArrow(partial(dump_reader.read_dumps, tables=tables), _RECORD_SCHEMA),
         _read_ranges(ranges.join(sound.where("readable"), DUMP, "left_semi"), tables, tasks),
         sound.select(*DUMP, "modified_at", "size_bytes", packing, "readable"),
     ]
-    return union_all(parts, fill_missing=True)
+    return materialize(union_all(parts, fill_missing=True).hint("rebalance", *DUMP), "table_name")
+
+
+def _is_packed(packing: str) -> Column:
+    return F.col("file_name").endswith(f".{packing}")
+
+
+def _ratio() -> Column:
+    return F.when(_is_packed("bz2"), _BZIP2_RATIO).otherwise(1)
+
+
+def _range_size(spark: SparkSession, total: int) -> Column:
+    return F.ceil(range_bytes(spark, total) / _ratio())
+
+
+def _is_large(length: Column, range_size: Column) -> Column:
+    return ~_is_packed("gz") & (length > _MAX_RANGES_IN_ONE * range_size)
 
 
 def _read_ranges(outlined: DataFrame, tables: dump_reader.Tables, tasks: int) -> DataFrame:

@@ -16,6 +16,7 @@ import bz2
 import gzip
 import io
 import re
+import uuid
 import zlib
 from collections.abc import Callable, Collection, Generator, Iterable, Iterator
 from itertools import chain
@@ -52,6 +53,7 @@ RECORD = pa.schema(
     }
 )
 RANGE_RECORD = RECORD.append(pa.field("start", pa.int64()))
+RECORD_OR_COPY = RECORD.append(pa.field("folder_uri", pa.string()))
 # What a range tells those after it, whether its last line ends a dump, and whether it was readable.
 OUTLINE = pa.schema(
     {
@@ -97,6 +99,22 @@ def read_dumps(batches: Iterable[pa.RecordBatch], tables: Tables) -> Iterator[pa
     return _in_batches(batches, lambda file: _read_file(file, tables), RECORD)
 
 
+def read_or_copy(
+    batches: Iterable[pa.RecordBatch], tables: Tables, scratch_uri: str
+) -> Iterator[pa.RecordBatch]:
+    """As `read_dumps`, but a content that `is_large` is only saved as a file, and listed."""
+
+    def read(file: dict) -> Iterable[dict]:
+        if not file["is_large"]:
+            return _read_file(file, tables)
+        system, folder = fs.FileSystem.from_uri(uri := f"{scratch_uri}/{uuid.uuid4().hex}")
+        system.create_dir(folder)
+        with system.open_output_stream(f"{folder}/{file['file_name']}", compression=None) as copy:
+            return [{"folder_uri": uri, "size_bytes": copy.write(file["content"])}]
+
+    return _in_batches(batches, read, RECORD_OR_COPY)
+
+
 def outline_ranges(batches: Iterable[pa.RecordBatch], tables: Tables) -> Iterator[pa.RecordBatch]:
     """Each range from `start` up to `end` of a plain or bzip2 file, with its `OUTLINE` added."""
     for batch in batches:

@@ -37,10 +37,12 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "rows"), *partition_by)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+def materialize_measured(
+    rows: DataFrame, measure: Column, *partition_by: str
+) -> tuple[DataFrame, int]:
     """`materialize`, and a sum or count over the rows that is taken while they are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = materialize(rows.observe(observation, measure.alias("measure")), *partition_by)
     return stored, observation.get["measure"] or 0
 
 
