@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import documents, odd_rows, prose, reworded
 from tests.support import assert_same_rows
+from tracekiln.llm.edit_bands import least_edits, most_edits
 from tracekiln.llm.edit_embedding import EditEmbedding, code_points, edit_distance
 from tracekiln.llm.edit_join import within_edits
 from tracekiln.llm.fingerprints import (
@@ -59,6 +60,14 @@ def test_many_texts_at_once_are_judged_as_one_by_one(texts, limit):
     assert within_edits(one, others, limit).tolist() == expected
 
 
+@given(st.text("abé", min_size=30, max_size=120), st.integers(0, 12), st.integers(0, 12))
+def test_quick_bounds_enclose_the_edit_distance(text, edits, slack):
+    other = mistyped(text, edits, slack)
+    distance = edit_distance(code_points(text.encode()), code_points(other.encode()), edits)
+    limit = distance + slack
+    assert least_edits(text, other, limit) <= distance <= most_edits(text, other, limit)
+
+
 def walked_in_a_plain_loop(text: str) -> list[int]:
     """The default fingerprint, one walk and one step at a time."""
 
@@ -190,9 +199,12 @@ def test_bands_find_nine_in_ten_copies_of_every_kind_up_to_the_limit(spark):
     assert linked[:-1].mean(axis=1).min() >= 0.9 and not linked[-1].any()
 
 
-def test_bands_and_the_exact_join_agree_on_odd_rows(spark):
-    table = documents(spark, odd_rows())
-    assert_same_rows(banded_copies(table), near_copies(table).collect())
+def test_bands_and_the_exact_join_agree_on_odd_rows_and_on_copies_around_the_limit(spark):
+    family = [(100 + seed, reworded(prose(1, 300), 6 + seed % 12, seed)) for seed in range(60)]
+    table = documents(spark, odd_rows() + family)
+    exact = near_copies(table).collect()
+    assert 5 < len({name for doc_id, name in exact if doc_id in range(100, 160)}) < 55
+    assert_same_rows(banded_copies(table), exact)
 
 
 @pytest.mark.parametrize("find_copies", [near_copies, banded_copies])

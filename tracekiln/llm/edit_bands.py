@@ -8,13 +8,15 @@ A text keeps the bands with the least hashes, which copies mostly agree on.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 
 from tracekiln.llm.batches import portions, struct_of
 from tracekiln.llm.edit_embedding import EditEmbedding, code_points, edit_distance
+from tracekiln.llm.edit_join import within_edits
 from tracekiln.llm.ragged import Ragged, changes, ranges, scramble
 from tracekiln.llm.shingles import bitmap, folded
 from tracekiln.llm.words import eight_bytes_at
@@ -24,6 +26,8 @@ BANDS = "keys array<long>, grams binary"
 _WINDOW_BYTES, _BYTES_PER_WINDOW, _MIN_WINDOW_DISTANCE = 48, 24, 8
 _WINDOW_BANDS_KEPT = 48
 _GRAM_CHARS = 3
+_SHORT_PIECE, _LONG_PIECE = 6, 16
+_JUDGED_PER_MISS, _CHARS_AT_ONCE = 32, 1 << 22
 
 
 def describe(embedding: EditEmbedding, texts: pa.Array) -> pa.StructArray:
@@ -55,6 +59,9 @@ class EditMatcher:
         holds = np.zeros((len(tile), np.count_nonzero(counts > 1)), np.float32)
         holds[owners[is_shared], np.cumsum(counts > 1)[bands[is_shared]] - 1] = 1
         self._share_a_band = holds @ holds.T > 0
+        # The latest shortlist, and what is known of it.
+        self._listed: list[int] = []
+        self._verdicts: dict[int, bool] = {}
 
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
         limits = np.maximum(self._limits[one], self._limits[others])
@@ -63,15 +70,67 @@ class EditMatcher:
         others, limits = others[fits], limits[fits]
         differing = np.bitwise_count(self._grams[others] ^ self._grams[one]).sum(1, np.int64)
         is_possible = differing <= 2 * _GRAM_CHARS * limits
-        return others[is_possible][np.argsort(differing[is_possible])]
+        others = others[is_possible][np.argsort(differing[is_possible])]
+        self._listed, self._verdicts = others.tolist(), {}
+        return others
 
     def confirm(self, one: int, other: int) -> bool:
-        texts = (code_points(self._texts[row].tobytes()) for row in (one, other))
-        return edit_distance(*texts, self._limits[[one, other]].max()) is not None
-
-    @cached_property
-    def _texts(self) -> Ragged:
-        return Ragged.from_binary(self._tile["payload"])
+        """A miss foretells more, so the next of the shortlist are then judged all at once."""
+        if other not in self._verdicts:
+            misses, at = list(self._verdicts.values()).count(False), self._listed.index(other)
+            count = 1 + min(_JUDGED_PER_MISS * misses, _CHARS_AT_ONCE // self._sizes[one])
+            self._verdicts.update(self._judge(one, self._listed[at : at + count]))
+        return self._verdicts[other]
+
+    def _judge(self, one: int, others: list[int]) -> Iterator[tuple[int, bool]]:
+        """The exact distance costs its square, so it is left to pairs near their limit."""
+        texts = {row: self._tile["payload"][row].as_py() for row in (one, *others)}
+        first, unsure = texts[one].decode(), {}
+        for other in others:
+            second, limit = texts[other].decode(), int(self._limits[[one, other]].max())
+            if least_edits(first, second, limit) > limit:
+                yield other, False
+            elif len(others) == 1 and most_edits(first, second, limit) <= limit:
+                yield other, True
+            else:
+                unsure[other] = limit
+        if unsure:
+            points, widest = {row: code_points(texts[row]) for row in texts}, max(unsure.values())
+            near = within_edits(points[one], [points[other] for other in unsure], widest)
+            for (other, limit), is_near in zip(unsure.items(), near.tolist(), strict=True):
+                if is_near and limit < widest:
+                    is_near = edit_distance(points[one], points[other], limit) is not None
+                yield other, is_near
+
+
+def least_edits(one: str, other: str, limit: int) -> int:
+    """A lower bound on an edit distance of up to `limit`: the pieces not near their place."""
+    lost = 0
+    for at in range(0, len(one) - _SHORT_PIECE + 1, _SHORT_PIECE):
+        end = at + _SHORT_PIECE
+        lost += other.find(one[at:end], at - limit if at > limit else 0, end + limit) < 0
+        if lost > limit:
+            break
+    return lost
+
+
+def most_edits(one: str, other: str, limit: int) -> int:
+    """An upper bound: match each piece where it next occurs, and rewrite the rest."""
+    edits = done = matched = 0
+    for at in range(0, len(one) - _LONG_PIECE + 1, _LONG_PIECE):
+        end = at + _LONG_PIECE
+        found = other.find(one[at:end], matched, matched + end - done + limit)
+        if found >= 0:
+            if done < at or matched < found:
+                edits += _rewritten(one[done:at], other[matched:found])
+            done, matched = end, found + _LONG_PIECE
+    return edits + _rewritten(one[done:], other[matched:])
+
+
+def _rewritten(one: str, other: str) -> int:
+    same_start = len(commonprefix([one, other]))
+    rests = [text[same_start:][::-1] for text in (one, other)]
+    return max(map(len, rests)) - len(commonprefix(rests))
 
 
 def _band_hashes(embedding: EditEmbedding, texts: pa.Array) -> np.ndarray:
