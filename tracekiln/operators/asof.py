@@ -56,7 +56,7 @@ def asof_join(
     is_left = present("_left")
     timeline = questions.unionByName(news, allowMissingColumns=True)
     # The hash lets a great many left rows of one instant be cut into slices.
-    order = ("_time", is_left, "_tie", F.xxhash64("_left"))
-    merged = OrderedGroups.for_one_step(timeline, keys, *order).running(**folds)
+    order, spread = ("_time", is_left, "_tie"), F.xxhash64("_left")
+    merged = OrderedGroups.for_one_step(timeline, keys, *order, spread=spread).running(**folds)
     restored = (name if name in keys else F.col("_left")[name].alias(name) for name in left.columns)
     return merged.rows().where(is_left).select(*restored, *answers)

@@ -128,10 +128,13 @@ class OrderedGroups:
 
     @classmethod
     def for_one_step(
-        cls, rows: DataFrame, keys: Sequence[str], *order: ColumnOrName
+        cls, rows: DataFrame, keys: Sequence[str], *order: ColumnOrName, spread: Column
     ) -> OrderedGroups:
-        """As `of`, but slices are looked up on the way, which pays if a summary reads few rows."""
-        stored, cuts = store_with_cuts(rows, keys, order)
+        """As `of`, but slices are looked up on the way, which pays if a summary reads few rows.
+
+        Rows that tie in `order` may be parted by their `spread`, which is not sorted by.
+        """
+        stored, cuts = store_with_cuts(rows, keys, [*order, spread])
         return cls(cuts.numbered(stored), cuts, cuts.in_cut_group, tuple(keys), order)
 
     @classmethod
