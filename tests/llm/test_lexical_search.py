@@ -10,11 +10,14 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.samples import documents, lower_ascii, odd_rows
 from tests.support import assert_same_rows
 from tracekiln.llm.lexical_search import LexicalIndex, build_lexical_index
-from tracekiln.llm.posting_blocks import Scoring, Shard, build_shard
+from tracekiln.llm.posting_blocks import CorpusSize, Scoring, Shard, build_shard, level_bounds
+from tracekiln.storage.files import Location
 
 
 def terms_of(text: str | None) -> list[str]:
@@ -93,6 +96,59 @@ def test_empty_tables_give_no_hits(spark, tmp_path):
         LexicalIndex(spark, str(tmp_path))
 
 
+def as_queries(spark, rows):
+    return documents(spark, rows, "query_id long, text string")
+
+
+def test_documents_are_read_once(spark, tmp_path):
+    table, seen = documents(spark, on_topics(300, 1)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    index = build_lexical_index(table.mapInArrow(counting, table.schema), str(tmp_path))
+    assert index.search(as_queries(spark, [(1, "the")]), 3).count() == 3
+    assert seen.value == 300
+
+
+def test_an_index_that_grew_equals_one_of_all_documents_under_any_scoring(spark, tmp_path):
+    short, queries = on_topics(3000, 1), [*on_topics(20, 2), (30, "the of")]
+    long = [(5000 + n, f"{text} " + "filler " * (n % 900)) for n, text in on_topics(1500, 3)]
+    build_lexical_index(documents(spark, short), str(tmp_path), text_bytes_per_shard=30_000)
+    index = LexicalIndex(spark, str(tmp_path))
+    for name, rows in [("2024/01", long), ("odd", odd_rows()), ("none", []), ("2024/01", long)]:
+        index.add(documents(spark, rows), name)
+    for k1, b in [(12, 75), (3, 100), (0, 10)]:
+        found = index.search(as_queries(spark, queries), 5, scoring=Scoring(k1, b))
+        assert_same_rows(found, brute_force([*short, *long, *odd_rows()], queries, 5, k1, b))
+
+
+def test_an_addition_that_was_stopped_counts_only_once_it_is_run_again(
+    spark, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    rows, queries = on_topics(200, 1), on_topics(5, 2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", stop)
+        build_lexical_index(documents(spark, rows), str(tmp_path))
+    index = LexicalIndex(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="never finished"):
+        index.search(as_queries(spark, queries), 5)
+    index.add(documents(spark, rows), "initial")
+    assert_same_rows(index.search(as_queries(spark, queries), 5), brute_force(rows, queries, 5))
+
+
+@given(st.lists(st.tuples(*(st.integers(low, 10**7) for low in (1, 1, 0))), min_size=1))
+def test_a_level_bounds_its_impacts_under_any_norms(postings):
+    counts, before, now = map(np.array, zip(*postings, strict=True))
+    levels = np.searchsorted(level_bounds(before, before), 1e9 * counts / (1000 * counts + before))
+    assert (level_bounds(before, now)[levels] >= 10**9 * counts // (1000 * counts + now)).all()
+
+
 def search_two_shards(change=lambda row: row) -> tuple[list[int], int]:
     """The second shard's hits for one topic and many authors, and how many documents it scored.
 
@@ -102,9 +158,9 @@ def search_two_shards(change=lambda row: row) -> tuple[list[int], int]:
     best = np.zeros(10, np.int64)
     for seed, prepare in ((5, lambda row: row), (6, change)):
         texts = [f"{text} author{n % 16}" for n, text in on_topics(4000, seed)]
-        scoring = Scoring(len(texts), sum(len(terms_of(text)) for text in texts), 12, 75)
-        (row,) = build_shard(pa.record_batch({"doc_id": range(4000), "text": texts}), scoring)
-        shard = Shard(prepare(row))
+        corpus = CorpusSize(len(texts), sum(len(terms_of(text)) for text in texts))
+        (row,) = build_shard(pa.record_batch({"doc_id": range(4000), "text": texts}), Scoring())
+        shard = Shard(prepare(row), Scoring(), corpus)
         terms = np.array([shard.terms.index(term).as_py() for term in asked])
         found, _ = shard.search(terms, np.full(len(terms), 1000), best)
     return found.tolist(), shard.scored

@@ -1,11 +1,13 @@
 """Exact BM25 search through an index whose posting lists are cut into blocks of similar documents.
 
-    <folder>/shards/         Parquet, with a row per few thousand documents (`posting_blocks`)
-    <folder>/scoring.json    the counts and parameters that the impacts rest on; written last
+    <folder>/scoring.json          the parameters for which the blocks are made
+    <folder>/shards/<attempt>/     Parquet, with a row per few thousand documents (`posting_blocks`)
+    <folder>/added/<name>.json     the attempt that counts for one addition, put in place last
 
 The index is divided by documents, so a term that is in every text is no hotter than any other, and
 neither texts nor postings are ever shuffled. Each task searches its shards one after the other, and
-skips every block whose summary cannot reach the scores that it has found so far.
+skips every block whose summary cannot reach the scores that it has found so far. No shard depends
+on another, so documents are read once, and more can be added without touching the stored ones.
 
 Terms are the longest runs of ASCII letters, digits and non-ASCII characters; A to Z count as lower
 case. With `N` documents that have `L` terms in all, a document of `n` terms scores, for each term
@@ -19,11 +21,13 @@ of the query and with repeats, `weight * impact` in whole numbers:
 from __future__ import annotations
 
 import json
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +36,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import or_zero
-from tracekiln.llm.batches import per_text, regrouped, single_rows
+from tracekiln.llm.batches import regrouped, single_rows
 from tracekiln.llm.corpus import valid_utf8
 from tracekiln.llm.posting_blocks import (
     MAX_DOCUMENTS,
     SHARDS,
+    CorpusSize,
     Scoring,
     Shard,
     build_shard,
-    count_terms,
 )
 from tracekiln.llm.query_blocks import best_hits, write_parts
 from tracekiln.llm.ragged import Ragged
@@ -48,6 +52,8 @@ from tracekiln.operators.joins import broadcast_if_at_most
 from tracekiln.storage.files import Location, join
 from tracekiln.storage.workspace import materialize
 
+TEXT_BYTES_PER_SHARD = 6 << 20
+
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BROADCAST_BYTES, _BYTES_PER_TERM = 32 << 20, 32
 
@@ -57,9 +63,9 @@ def build_lexical_index(
     folder: str,
     saturation_tenths: int = 12,
     length_percent: int = 75,
-    text_bytes_per_shard: int = 6 << 20,
+    text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD,
 ) -> LexicalIndex:
-    """Index every document in `folder`, which must be empty. The documents are read twice.
+    """Index every document in `folder`, which must be empty, as the addition `initial`.
 
     A text without terms, or a null one, is not counted and is never found. A long one is indexed
     whole. Every row is a document of its own, whether its id is null or repeated or the whole row
@@ -69,45 +75,63 @@ def build_lexical_index(
         saturation_tenths: ten times BM25's k1.
         length_percent: a hundred times its b.
     """
-    if saturation_tenths < 0 or not 0 <= length_percent <= 100:
-        raise ValueError(
-            "the saturation cannot be negative, and the length counts 0 to 100 percent"
-        )
-    spark = documents.sparkSession
+    spark, scoring = documents.sparkSession, Scoring(saturation_tenths, length_percent)
     if Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
-    texts = documents.select(F.col("doc_id").cast("long"), valid_utf8("text").alias("text"))
-    lengths = texts.select(per_text(count_terms, "long")(F.col("text")).alias("terms"))
-    counted = lengths.agg(F.count_if(F.col("terms") > 0), or_zero(F.sum("terms")))
-    scoring = Scoring(*counted.first(), saturation_tenths, length_percent)
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in regrouped(batches, "bytes", text_bytes_per_shard):
-            yield from build_shard(some, scoring)
-
-    # Short texts count as longer ones, so that no shard gets too many.
-    size = F.greatest(F.length("text"), F.lit(-(-text_bytes_per_shard // MAX_DOCUMENTS)))
-    write_parts(texts.withColumn("bytes", size).mapInArrow(build, SHARDS), join(folder, "shards"))
     Location(spark, join(folder, "scoring.json")).create(json.dumps(asdict(scoring)).encode())
-    return LexicalIndex(spark, folder)
+    index = LexicalIndex(spark, folder)
+    index.add(documents, "initial", text_bytes_per_shard)
+    return index
 
 
 class LexicalIndex:
-    """An index that `build_lexical_index` has finished."""
+    """An index made by `build_lexical_index`. If that was stopped, `add` can finish its work."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        scoring = Location(spark, join(folder, "scoring.json"))
-        if not scoring.exists():
-            raise FileNotFoundError(f"{folder} holds no finished lexical index")
+        self._spark, self._folder = spark, folder
+        if not (scoring := self._location("scoring.json")).exists():
+            raise FileNotFoundError(f"{folder} holds no lexical index")
         self.scoring = Scoring(**json.loads(scoring.read()))
-        self.shards = spark.read.schema(SHARDS).parquet(join(folder, "shards"))
 
-    def search(self, queries: DataFrame, top: int, key: str = "query_id") -> DataFrame:
+    def add(
+        self, documents: DataFrame, name: str, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD
+    ) -> None:
+        """Index more documents. Searches then give what one index of all documents would.
+
+        The addition counts wholly or not at all, and one whose `name` is on record is passed over,
+        so a job can simply be run again. Odd rows are treated as by `build_lexical_index`.
+        """
+        record = self._location("added", f"{quote(name, safe='')}.json")
+        if record.exists():
+            return
+        # Short texts count as longer ones, so that no shard gets too many.
+        size = F.greatest(F.length("text"), F.lit(-(-text_bytes_per_shard // MAX_DOCUMENTS)))
+        texts = documents.select(F.col("doc_id").cast("long"), valid_utf8("text").alias("text"))
+        build, attempt = partial(_build, self.scoring, text_bytes_per_shard), uuid.uuid4().hex
+        shards = texts.withColumn("bytes", size).mapInArrow(build, SHARDS)
+        write_parts(shards, join(self._folder, "shards", attempt))
+        draft = self._location("shards", attempt, "_record.json")
+        draft.create(json.dumps({"attempt": attempt}).encode())
+        draft.move_to(record)
+
+    def shards(self) -> DataFrame:
+        """The rows of `SHARDS` of all additions on record."""
+        records = (self._location("added", name) for name in self._location("added").names())
+        if not (attempts := [json.loads(record.read())["attempt"] for record in records]):
+            raise FileNotFoundError(f"the lexical index in {self._folder} was never finished")
+        folders = (join(self._folder, "shards", attempt) for attempt in attempts)
+        return self._spark.read.schema(SHARDS).parquet(*folders)
+
+    def search(
+        self, queries: DataFrame, top: int, key: str = "query_id", scoring: Scoring | None = None
+    ) -> DataFrame:
         """For each row of `key` and `text`, the `top` documents: `key`, `rank`, `doc_id`, `score`.
 
         Only scores above 0 count. Equal scores go by rising `doc_id`, null last. A query without
         known terms, or with a null text, finds nothing, and a long one counts whole. Every row is
         answered by itself, whether its key is null or repeated. Other columns are ignored.
+
+        Another `scoring` than the index's own is just as exact, but lets fewer blocks be skipped.
         """
         if top < 1:
             raise ValueError("ask for at least one document per query")
@@ -119,34 +143,51 @@ class LexicalIndex:
                 F.regexp_extract_all(lowered, F.lit(_TERM), 0).alias("terms"),
             )
         )
-        weighted, search = materialize(self._weighted(asked)), partial(_search, top)
-        hits = best_hits(self.shards, weighted, F.col("bytes"), search, top)
+        shards = self.shards()
+        sums = shards.agg(or_zero(F.sum("n_documents")), or_zero(F.sum("n_terms")))
+        corpus = CorpusSize(*sums.first())
+        weighted = materialize(_weighted(asked, shards, corpus))
+        search = partial(_search, scoring or self.scoring, corpus, top)
+        hits = best_hits(shards, weighted, F.col("bytes"), search, top)
         return hits.join(asked, "query").select(
             F.col("key").alias(key), "rank", F.col("id").alias("doc_id"), "score"
         )
 
-    def _weighted(self, asked: DataFrame) -> DataFrame:
-        """Each query with its distinct `terms` that add to a score, and their weights."""
-        uses = asked.select("query", F.explode("terms").alias("term"))
-        uses = uses.groupBy("query", "term").count()
-        room = F.sum(F.octet_length("term") + _BYTES_PER_TERM)
-        wanted = uses.select("term").distinct()
-        (size,) = wanted.agg(or_zero(room)).first()
-        wanted = broadcast_if_at_most(wanted, size, _BROADCAST_BYTES)
-        lists = self.shards.select(F.inline(F.arrays_zip("terms", "list_lengths")))
-        odds = F.lit(2.0 * self.scoring.documents + 2) / (2 * F.sum("n") + 1)
-        weights = lists.toDF("term", "n").join(wanted, "term", "left_semi").groupBy("term")
-        weighted = uses.join(weights.agg(F.floor(1000 * F.log(odds)).alias("weight")), "term")
-        term = F.struct("term", (F.col("count") * F.col("weight")).alias("weight"))
-        by_query = weighted.where(F.col("weight") > 0).groupBy("query")
-        return by_query.agg(F.collect_list(term).alias("terms"), room.alias("bytes"))
-
-
-def _search(top: int, meetings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _location(self, *names: str) -> Location:
+        return Location(self._spark, join(self._folder, *names))
+
+
+def _build(
+    scoring: Scoring, text_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for documents in regrouped(batches, "bytes", text_bytes):
+        yield from build_shard(documents, scoring)
+
+
+def _weighted(asked: DataFrame, shards: DataFrame, corpus: CorpusSize) -> DataFrame:
+    """Each query with its distinct `terms` that add to a score, and their weights."""
+    uses = asked.select("query", F.explode("terms").alias("term"))
+    uses = uses.groupBy("query", "term").count()
+    room = F.sum(F.octet_length("term") + _BYTES_PER_TERM)
+    wanted = uses.select("term").distinct()
+    (size,) = wanted.agg(or_zero(room)).first()
+    wanted = broadcast_if_at_most(wanted, size, _BROADCAST_BYTES)
+    lists = shards.select(F.inline(F.arrays_zip("terms", "list_lengths")))
+    odds = F.lit(2.0 * corpus.documents + 2) / (2 * F.sum("n") + 1)
+    weights = lists.toDF("term", "n").join(wanted, "term", "left_semi").groupBy("term")
+    weighted = uses.join(weights.agg(F.floor(1000 * F.log(odds)).alias("weight")), "term")
+    term = F.struct("term", (F.col("count") * F.col("weight")).alias("weight"))
+    by_query = weighted.where(F.col("weight") > 0).groupBy("query")
+    return by_query.agg(F.collect_list(term).alias("terms"), room.alias("bytes"))
+
+
+def _search(
+    scoring: Scoring, corpus: CorpusSize, top: int, meetings: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The hits in each shard that are among their query's best in this task so far."""
     best = defaultdict(partial(np.zeros, top, np.int64))
     for meeting in single_rows(meetings):
-        shard, queries = Shard(meeting), meeting["queries"].flatten()
+        shard, queries = Shard(meeting, scoring, corpus), meeting["queries"].flatten()
         asked, numbers = queries.field("terms"), queries.field("query").to_numpy()
         known = pc.index_in(asked.flatten().field("term"), shard.terms).fill_null(-1).to_numpy()
         all_terms = Ragged.from_lengths(known, asked.value_lengths().to_numpy())

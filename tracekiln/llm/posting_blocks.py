@@ -10,6 +10,10 @@ Terms are numbered from the longest list down, and a search takes a query's list
 up. A document that it has not met before has none of the rarer terms. So a summary needs only the
 terms up to its own, which keeps it small and its bound tight. A list that fits in one block is read
 outright, as its summary would be larger than the list.
+
+An impact rests on the mean length of the corpus, which is not known while a shard is built and
+changes as the index grows. So a shard keeps plain counts and lengths, and its summaries rest on its
+own mean. A search turns each of their 256 levels into a sure bound under the true scoring.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +41,23 @@ _IMPACT_STEP = -(-_FULL_IMPACT // 255)
 _SKETCH_WIDTH = 256
 _IS_TERM_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _PACKED = {
-    "norms": np.int64,
+    "lengths": np.int64,
+    "summary_norms": np.int64,
     "holders": np.uint16,
     "counts": np.int32,
     "list_blocks": np.int32,
     "block_sizes": np.int32,
     "summaries": np.uint8,
 }
-SHARDS = "doc_ids array<long>, terms array<string>, list_lengths array<int>, " + ", ".join(
-    f"{name} binary" for name in _PACKED
-)
+_PLAIN = "n_documents long, n_terms long, doc_ids array<long>, terms array<string>"
+SHARDS = ", ".join([_PLAIN, "list_lengths array<int>", *(f"{name} binary" for name in _PACKED)])
+
+
+class CorpusSize(NamedTuple):
+    """The `documents` that have a term, and all their `terms`, with repeats."""
+
+    documents: int
+    terms: int
 
 
 @dataclass(frozen=True)
@@ -53,33 +65,26 @@ class Scoring:
     """BM25 in whole numbers, so that no score depends on the order in which it is summed.
 
     Attributes:
-        documents: the documents of the corpus that have a term.
-        terms: all their terms, with repeats.
         saturation_tenths: ten times BM25's k1.
         length_percent: a hundred times its b.
     """
 
-    documents: int
-    terms: int
-    saturation_tenths: int
-    length_percent: int
+    saturation_tenths: int = 12
+    length_percent: int = 75
 
-    def norms(self, lengths: np.ndarray) -> np.ndarray:
+    def __post_init__(self) -> None:
+        if self.saturation_tenths < 0 or not 0 <= self.length_percent <= 100:
+            raise ValueError(
+                "the saturation cannot be negative, and the length counts 0 to 100 percent"
+            )
+
+    def norms(self, lengths: np.ndarray, corpus: CorpusSize) -> np.ndarray:
         """For documents of those lengths, 1000 times the count at which an impact is half full."""
-        share, scale = self.length_percent, self.length_percent * self.documents
-        percents = [100 - share + scale * length // self.terms for length in lengths.tolist()]
+        share, scale = self.length_percent, self.length_percent * corpus.documents
+        percents = [100 - share + scale * length // corpus.terms for length in lengths.tolist()]
         return self.saturation_tenths * np.array(percents, np.int64)
 
 
-def count_terms(texts: pa.Array) -> pa.Array:
-    """How many terms each text has, with repeats."""
-    rows = Ragged.from_binary(texts)
-    inside = _IS_TERM_BYTE[rows.values]
-    continues = np.append(False, inside)
-    continues[rows.offsets] = False
-    return pa.array(rows.count(inside & ~continues[:-1]))
-
-
 def build_shard(documents: pa.RecordBatch, scoring: Scoring) -> Iterator[pa.RecordBatch]:
     """The row of `SHARDS` for some documents, unless none of them has a term."""
     documents = documents.sort_by("doc_id")
@@ -98,30 +103,34 @@ def build_shard(documents: pa.RecordBatch, scoring: Scoring) -> Iterator[pa.Reco
     places = places.take(longest_first)
 
     lists = Ragged(pairs[places.values].astype(np.uint16), places.offsets)
-    counts, norms = counts[places.values], scoring.norms(lengths)
+    size = CorpusSize(len(lengths), int(lengths.sum()))
+    counts, norms = counts[places.values], np.maximum(scoring.norms(lengths, size), 1)
     blocked = min(np.count_nonzero(lists.lengths > BLOCK_DOCUMENTS), MAX_BLOCKED_LISTS)
-    vectors = _vectors(lists, _impacts(counts, norms[lists.values]), blocked, len(norms))
+    rounded_up = _impacts(counts, norms[lists.values]) + 1
+    vectors = _vectors(lists, rounded_up, blocked, len(norms))
     packed = _cut_into_blocks(lists, Ragged(counts, lists.offsets), vectors)
-    packed |= {"norms": norms, "holders": lists.values, "counts": counts}
+    packed |= {"lengths": lengths, "summary_norms": norms}
+    packed |= {"holders": lists.values, "counts": counts}
     listed = {
         "doc_ids": documents["doc_id"].filter(has_terms),
         "terms": terms.dictionary.take(longest_first).cast(pa.string()),
         "list_lengths": pa.array(lists.lengths, pa.int32()),
     }
     yield pa.record_batch(
-        {name: one_list(values) for name, values in listed.items()}
+        {"n_documents": [size.documents], "n_terms": [size.terms]}
+        | {name: one_list(values) for name, values in listed.items()}
         | {name: [np.asarray(packed[name], kind).tobytes()] for name, kind in _PACKED.items()}
     )
 
 
 class Shard:
-    """A row of `SHARDS`, opened for searching.
+    """A row of `SHARDS`, opened for searching as a part of a corpus.
 
     Attributes:
         scored: how many documents its searches have scored.
     """
 
-    def __init__(self, row: pa.RecordBatch) -> None:
+    def __init__(self, row: pa.RecordBatch, scoring: Scoring, corpus: CorpusSize) -> None:
         packed = {
             name: Ragged.from_binary(row[name], kind).values for name, kind in _PACKED.items()
         }
@@ -129,7 +138,9 @@ class Shard:
         self._lists = Ragged.from_lengths(
             packed["holders"], row["list_lengths"].flatten().to_numpy()
         )
-        self._impacts = _impacts(packed["counts"], packed["norms"][packed["holders"]])
+        norms = scoring.norms(packed["lengths"], corpus)
+        self._impacts = _impacts(packed["counts"], norms[packed["holders"]])
+        self._level_bounds = level_bounds(packed["summary_norms"], norms)
         self._block_sizes = Ragged.from_lengths(packed["block_sizes"], packed["list_blocks"])
         widths = np.arange(len(self._block_sizes)) + 1
         self._summaries = Ragged.from_lengths(packed["summaries"], packed["list_blocks"] * widths)
@@ -162,7 +173,7 @@ class Shard:
                 break
             term = terms[remaining - 1]
             summaries = self._summaries[term].reshape(-1, term + 1)
-            bounds = summaries[:, terms[:remaining]] @ weights[:remaining] * _IMPACT_STEP
+            bounds = self._level_bounds[summaries[:, terms[:remaining]]] @ weights[:remaining]
             holders = self._lists[term]
             score(holders[np.repeat(bounds >= best[0], self._block_sizes[term]) & ~is_met[holders]])
             is_met[holders] = True
@@ -188,6 +199,17 @@ class Shard:
         return scores, is_met
 
 
+def level_bounds(summary_norms: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """For each level of a summary, the most that an impact within it can be under `norms`.
+
+    The odds of an impact are count to norm, so they rise at most as much as any norm has shrunk.
+    """
+    shrunk = (norms / summary_norms).min()
+    tops = np.minimum(np.arange(1, 256) * _IMPACT_STEP, _FULL_IMPACT)
+    bounds = np.ceil(_FULL_IMPACT * tops / (tops + shrunk * (_FULL_IMPACT - tops)))
+    return np.append(0, bounds).astype(np.int64)
+
+
 def _impacts(counts: np.ndarray, norms: np.ndarray) -> np.ndarray:
     scaled = 1000 * counts.astype(np.int64)
     return _FULL_IMPACT * scaled // (scaled + norms)
