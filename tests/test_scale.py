@@ -126,6 +126,15 @@ def test_asof_join_shuffles_and_sorts_its_left_rows_once(skewed, moves):
     assert all(ROWS < count < 1.04 * ROWS for count in moves(joined))
 
 
+def test_asof_join_spreads_copies_of_one_row_whatever_their_columns(skewed):
+    time = F.when(F.col("key") == 0, timestamp_literal(at(1))).otherwise(F.col("time"))
+    copies = skewed.select("key", time.alias("time"), F.create_map("key", "key").alias("tags"))
+    news = skewed.where(F.col("id") % 30 == 0)
+    joined = asof_join(copies, news, ["key"], "time", "time", "id", {"latest": "id"})
+    assert largest_task(joined, "latest") < 1.6 * ROWS / TASKS
+    assert joined.where("key = 0").select("latest").distinct().collect() == [(60,)]
+
+
 def test_life_cycle_shuffles_and_sorts_hot_rows_once(skewed, moves):
     names = F.lit(["CREATE", "UPDATE", "ENABLE", "DISABLE", "DELETE"])
     candidates = skewed.select(

@@ -43,6 +43,9 @@ def asof_join(
         *keys,
         F.coalesce(left_time, timestamp_literal(UNIX_EPOCH)).alias("_time"),
         F.struct(*others).alias("_left"),
+        # It lets a great many left rows of one instant be cut into slices, even if they are copies.
+        # The timeline is stored before it is cut, so a retried task sees the same numbers.
+        F.monotonically_increasing_id().alias("_spread"),
     )
 
     folds, answers = {}, []
@@ -55,8 +58,7 @@ def asof_join(
 
     is_left = present("_left")
     timeline = questions.unionByName(news, allowMissingColumns=True)
-    # The hash lets a great many left rows of one instant be cut into slices.
-    order, spread = ("_time", is_left, "_tie"), F.xxhash64("_left")
+    order, spread = ("_time", is_left, "_tie"), F.col("_spread")
     merged = OrderedGroups.for_one_step(timeline, keys, *order, spread=spread).running(**folds)
     restored = (name if name in keys else F.col("_left")[name].alias(name) for name in left.columns)
     return merged.rows().where(is_left).select(*restored, *answers)
