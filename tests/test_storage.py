@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_scanned
 from tracekiln.functions.times import plus_seconds, timestamp_literal
+from tracekiln.storage import lookup
 from tracekiln.storage import store as store_module
 from tracekiln.storage.files import Location
 from tracekiln.storage.store import StaleStore, Store, Table
@@ -57,6 +58,36 @@ def test_a_small_lookup_reads_a_small_part_of_a_large_store(spark, tmp_path, set
     assert_same_rows(found, recent_and_late.collect())
 
 
+def named(ids):
+    return ids.select("id", F.concat(F.lit("instance-"), "id").alias("name"))
+
+
+def test_thousands_of_text_keys_read_about_a_page_each(spark, tmp_path, settings):
+    rows, wanted = named(spark.range(4_000_000)), named(spark.range(0, 4_000_000, 2000))
+    store, table = Store(spark, tmp_path), Table("large", by="name")
+    store.apply("history", {table: rows}.copy)
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = store.read(table, like=rows, matching=wanted.select("name"))
+    assert rows_scanned(found) < 2000 * 300
+    assert_same_rows(found, wanted.collect())
+
+
+@pytest.mark.parametrize("case", ["more keys than are listed", "short hashes"])
+def test_text_keys_are_found_where_no_page_can_be_skipped(spark, tmp_path, monkeypatch, case):
+    rows, wanted = named(spark.range(3000)), named(spark.range(0, 3000, 100))
+    store, table = Store(spark, tmp_path), Table("large", by="name")
+    with monkeypatch.context() as patch:
+        if case == "short hashes":
+            short = F.pmod(F.xxhash64("name"), F.lit(1 << 16))
+            patch.setattr(lookup, "with_place", lambda own, _: own.withColumn(lookup.PLACE, short))
+        else:
+            monkeypatch.setattr(lookup, "MAX_LISTED_PLACES", 5)
+        store.apply("history", {table: rows}.copy)
+    found = store.read(table, like=rows, matching=wanted.select("name"))
+    assert_same_rows(found, wanted.collect())
+
+
 def test_of_two_writers_one_fails_and_changes_nothing(spark, tmp_path, monkeypatch):
     changes = {ADDED: spark.range(3)}.copy
     stale, racing = Store(spark, tmp_path), Store(spark, tmp_path)

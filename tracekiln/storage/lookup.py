@@ -1,8 +1,9 @@
 """Writing Parquet so that the rows of a few keys can be read without the rest.
 
 Rows are sorted by a number, their place, that follows from one column. Ids and times keep their
-order, since a batch mostly asks for recent ones, and texts are hashed. A lookup becomes ranges of
-places, by which the reader skips files, row groups and pages.
+order, since a batch mostly asks for recent ones, and a lookup becomes ranges of places. Texts are
+hashed and lie in short pages, and a lookup lists their places, so that it reads about a page per
+key however long the table is. By either test the reader skips files, row groups and pages.
 """
 
 from __future__ import annotations
@@ -12,16 +13,21 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampNTZType
+from pyspark.sql.types import DataType, IntegralType, TimestampNTZType
 
 from tracekiln.functions.times import SECONDS_PER_HOUR, UNIX_EPOCH, timestamp_literal, whole_periods
 
 PLACE = "_place"
 # Beyond this many, the ranges that lie closest together are joined.
 MAX_RANGES = 128
-
-_HASHES = 1 << 16
-_ROWS_PER_PAGE = 4096
+# With more hashed keys than this, the table is read from end to end.
+MAX_LISTED_PLACES = 1 << 15
+
+_ROWS_PER_PAGE, _ROWS_PER_HASHED_PAGE = 4096, 256
+# Parquet tests pages against each value of a list only if the list is no longer than this setting.
+_LIST_SETTING, _PLACES_PER_LIST = "spark.sql.parquet.pushdown.inFilterThreshold", 256
+# Version 0.3 wrote 16-bit hashes. Such rows are always read, until a merge gives them new places.
+_SHORT_HASHES = (0, (1 << 16) - 1)
 # Wanted places are summed up in cells of a thousandth of their size: at most 90,000 cells.
 _CELLS_PER_E_FOLD = 1024
 
@@ -29,28 +35,31 @@ _CELLS_PER_E_FOLD = 1024
 def with_place(rows: DataFrame, by: str) -> DataFrame:
     """Add the `PLACE` that follows from the column `by`."""
     kind = rows.schema[by].dataType
-    if isinstance(kind, IntegralType):
-        place = F.col(by)
-    elif isinstance(kind, TimestampNTZType):
-        place = _hour(F.col(by))
+    if _is_hashed(kind):
+        place = F.xxhash64(by)
     else:
-        place = F.pmod(F.xxhash64(by), F.lit(_HASHES))
+        place = F.col(by) if isinstance(kind, IntegralType) else _hour(F.col(by))
     return rows.withColumn(PLACE, place.cast("long"))
 
 
 def write_for_lookup(rows: DataFrame, by: str, path: str) -> None:
     """Write `rows` in the order of their place. A hash spreads the rows of a hot one over files."""
     placed = with_place(rows, by).orderBy(PLACE, F.xxhash64(*rows.columns))
-    placed.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+    page = _ROWS_PER_HASHED_PAGE if _is_hashed(rows.schema[by].dataType) else _ROWS_PER_PAGE
+    options = {"parquet.page.row.count.limit": page, f"parquet.enable.dictionary#{PLACE}": False}
+    placed.write.options(**options).parquet(path)
 
 
 def look_up(stored: DataFrame, by: str, wanted: DataFrame) -> DataFrame:
-    """The rows written by `write_for_lookup` that equal one of `wanted` in all its columns."""
-    place = F.col(PLACE)
-    cell = F.floor(F.signum(place) * F.log1p(F.abs(place.cast("double"))) * _CELLS_PER_E_FOLD)
-    cells = with_place(wanted.dropna(), by).groupBy(cell).agg(F.min(place), F.max(place))
-    ranges = _join_closest(sorted((low, high) for _, low, high in cells.collect()))
-    return stored.where(_in_any(ranges)).join(wanted.distinct(), wanted.columns, "left_semi")
+    """The rows written by `write_for_lookup` that equal one of `wanted` in all its columns.
+
+    This raises the length up to which the session hands lists of values to the Parquet reader.
+    """
+    settings = stored.sparkSession.conf
+    settings.set(_LIST_SETTING, max(int(settings.get(_LIST_SETTING)), _PLACES_PER_LIST))
+    places = with_place(wanted.dropna(), by).select(PLACE)
+    tests = _lists(places) if _is_hashed(wanted.schema[by].dataType) else _ranges(places)
+    return stored.where(_any_of(tests)).join(wanted.distinct(), wanted.columns, "left_semi")
 
 
 def look_up_since(stored: DataFrame, by: str, since: Column) -> DataFrame:
@@ -58,19 +67,46 @@ def look_up_since(stored: DataFrame, by: str, since: Column) -> DataFrame:
     return stored.where((F.col(PLACE) >= _hour(since)) & (F.col(by) >= since))
 
 
+def _is_hashed(kind: DataType) -> bool:
+    return not isinstance(kind, IntegralType | TimestampNTZType)
+
+
 def _hour(time: Column) -> Column:
     return whole_periods(timestamp_literal(UNIX_EPOCH), time, SECONDS_PER_HOUR)
 
 
+def _lists(places: DataFrame) -> list[str]:
+    """Tests for just those places, unless they are too many."""
+    listed = sorted(place for (place,) in places.distinct().limit(MAX_LISTED_PLACES + 1).collect())
+    if not 0 < len(listed) <= MAX_LISTED_PLACES:
+        return ["true"] if listed else []
+    lists = (listed[at : at + _PLACES_PER_LIST] for at in range(0, len(listed), _PLACES_PER_LIST))
+    return [_between(*_SHORT_HASHES)] + [
+        f"{_between(some[0], some[-1])} AND {PLACE} IN ({', '.join(f'{one}L' for one in some)})"
+        for some in lists
+    ]
+
+
+def _ranges(places: DataFrame) -> list[str]:
+    """Tests for at most `MAX_RANGES` ranges that cover those places."""
+    place = F.col(PLACE)
+    cell = F.floor(F.signum(place) * F.log1p(F.abs(place.cast("double"))) * _CELLS_PER_E_FOLD)
+    cells = places.groupBy(cell).agg(F.min(place), F.max(place)).collect()
+    return [_between(*ends) for ends in _join_closest(sorted(cell[1:] for cell in cells))]
+
+
+def _between(low: int, high: int) -> str:
+    return f"{PLACE} >= {low}L AND {PLACE} <= {high}L"
+
+
 def _join_closest(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
     borders = sorted({0, *by_gap[: MAX_RANGES - 1], len(ranges)})
     return [(ranges[first][0], ranges[end - 1][1]) for first, end in pairwise(borders)]
 
 
-def _in_any(ranges: Sequence[tuple[int, int]]) -> Column:
-    tests = [f"{PLACE} >= {low}L AND {PLACE} <= {high}L" for low, high in ranges] or ["false"]
+def _any_of(tests: Sequence[str]) -> Column:
     # Pairing the tests up keeps the expression shallow.
     while len(tests) > 1:
         tests = [f"({' OR '.join(tests[at : at + 2])})" for at in range(0, len(tests), 2)]
-    return F.expr(tests[0])
+    return F.expr(tests[0] if tests else "false")
