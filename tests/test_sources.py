@@ -215,6 +215,24 @@ def test_layouts_in_one_folder_are_told_apart_by_their_header(spark, tmp_path):
     assert_same_rows(read_instance_traces(spark, str(tmp_path / "old.csv")), [("flat", *row)])
 
 
+def test_the_files_of_a_mixed_tree_are_opened_by_tasks_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("tracekiln.storage.files.Location.head")
+    flat, line = f"{FLAT_HEADER}\n{CELLS_BEFORE_SIZE},1,2,3\n", '{"INSTANCE_UUID": "j"}\n\n'
+    files = {
+        "site=007/part-0.csv": flat,
+        "site=007/part-1.txt": line,
+        "site=a%2Fb+c/deeper/year=2024/a b.jsonl": line * 2,
+        "site=empty/part-0.csv": "",
+        "loose": flat,
+    }
+    for name, text in files.items():
+        (tmp_path / "all=x" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "all=x" / name).write_text(text)
+    found = read_instance_traces(spark, str(tmp_path / "all=x")).select("layout", "site", "year")
+    expected = [("flat", "007", None), ("jsonl", "007", None), ("flat", None, None)]
+    assert_same_rows(found, expected + [("jsonl", "a/b+c", "2024")] * 2)
+
+
 def test_unknown_headers_are_rejected(spark, tmp_path):
     (tmp_path / "part-0").write_text(f"{FLAT_HEADER}\n{CELLS_BEFORE_SIZE},1,2,3\n")
     (tmp_path / "part-1").write_text(

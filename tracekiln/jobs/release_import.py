@@ -3,6 +3,9 @@
 Each trace is `<site>_<instance or machine>_events.csv`, anywhere below the release's folder: one
 file of any size, or a folder of parts. Many tasks read one file, and every record keeps its place
 in the trace as `record_no`, so the published order can always be restored.
+
+Zip archives count as folders, and many tasks unpack one member. A trace that also lies unpacked is
+read from there.
 """
 
 from __future__ import annotations
@@ -13,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekiln.formats import CSV_COLUMNS, INSTANCE, MACHINE
+from tracekiln.functions.columns import or_zero
 from tracekiln.sinks.tables import write_table
+from tracekiln.sources.archives import with_member_copies, zip_members
 from tracekiln.sources.published import typed_csv_records
-from tracekiln.sources.ranges import list_files, read_csv
+from tracekiln.sources.ranges import list_files, range_bytes, read_csv
 from tracekiln.storage.workspace import side_by_side, temporary_workspace
 
 _TRACE_FILE = r"\A(.*/([^/]+)_(instance|machine)_events\.csv)(?:/part-[^/]*\.csv)?(?:\.gz)?\z"
+_TRACE = ["site", "trace_type"]
 
 
 class Imported(NamedTuple):
@@ -61,22 +67,48 @@ class Imported(NamedTuple):
 
 def import_release(spark: SparkSession, source: str, folder: str) -> Imported:
     """Read the traces below `source`, and write their tables below `folder`."""
-    files = list_files(spark, [source], recursiveFileLookup="true")
-    parts = {"trace": 1, "site": 2, "trace_type": 3}
-    files = files.where(F.col("path").rlike(_TRACE_FILE)).withColumns(
-        {name: F.regexp_extract("path", _TRACE_FILE, group) for name, group in parts.items()}
-    )
-    traces = files.groupBy("site", "trace_type").agg(F.count_distinct("trace")).collect()
-    if not traces:
-        raise FileNotFoundError(f"{source} holds no files named like <site>_instance_events.csv")
-    if doubled := sorted({site for site, _, count in traces if count > 1}):
-        raise ValueError(f"{source} holds more than one release of {', '.join(doubled)}")
 
     def load(trace_type: str) -> DataFrame:
-        own = files.where(F.col("trace_type") == trace_type).select("path", "length", "site")
+        own = files.where(F.col("trace_type") == trace_type).drop("trace", "trace_type")
         cells = read_csv(own, CSV_COLUMNS[trace_type], series=["site"])
         typed = typed_csv_records(cells, trace_type, "site", "record_no")
         return write_table(typed, folder, f"{trace_type}_events", "site")
 
     with temporary_workspace(spark):
+        files = _trace_files(spark, source)
         return Imported(*side_by_side(lambda: load(INSTANCE), lambda: load(MACHINE)))
+
+
+def _trace_files(spark: SparkSession, source: str) -> DataFrame:
+    """The files of all traces. Those in archives come with a plain copy."""
+    listed = list_files(spark, [source], recursiveFileLookup="true")
+    loose, archives = _named_as_traces(listed), listed.where(F.col("path").endswith(".zip"))
+    if archives.isEmpty():
+        _require_one_release(loose, source)
+        return loose
+
+    members = _named_as_traces(zip_members(archives)).join(loose, _TRACE, "left_anti")
+    _require_one_release(loose.unionByName(members, allowMissingColumns=True), source)
+    packed, nested = members.agg(
+        or_zero(F.sum(F.col("end") - F.col("begin"))),
+        F.min(F.when(F.col("path").endswith(".gz"), F.col("archive"))),
+    ).first()
+    if nested:
+        raise ValueError(f"{nested} holds gzip files; unzip it first")
+    copied = with_member_copies(members, range_bytes(spark, packed)).select(*loose.columns, "copy")
+    return loose.unionByName(copied, allowMissingColumns=True)
+
+
+def _named_as_traces(files: DataFrame) -> DataFrame:
+    parts = {"trace": 1, "site": 2, "trace_type": 3}
+    return files.where(F.col("path").rlike(_TRACE_FILE)).withColumns(
+        {name: F.regexp_extract("path", _TRACE_FILE, group) for name, group in parts.items()}
+    )
+
+
+def _require_one_release(files: DataFrame, source: str) -> None:
+    traces = files.groupBy(*_TRACE).agg(F.count_distinct("trace")).collect()
+    if not traces:
+        raise FileNotFoundError(f"{source} holds no files named like <site>_instance_events.csv")
+    if doubled := sorted({site for site, _, count in traces if count > 1}):
+        raise ValueError(f"{source} holds more than one release of {', '.join(doubled)}")

@@ -3,8 +3,8 @@
 Each `backup_dir` holds successive dumps of one database server and is a series of its own. A dump
 is timed by its file's modification time, never by the date in its name.
 
-A large plain or bzip2 dump is read in byte ranges by many tasks. If it is the content of a table's
-row, it is first saved as a file in scratch space. Gzip cannot be divided.
+A large dump is read in byte ranges by many tasks; in gzip, they first make a plain copy of it
+(`archives`). If it is the content of a table's row, it is saved as a file in scratch space.
 """
 
 from __future__ import annotations
@@ -28,9 +28,11 @@ from tracekiln.operators.joins import broadcast_if_at_most, union_all
 from tracekiln.operators.ordered import OrderedGroups, sum_so_far
 from tracekiln.options import BACKUP_PATTERN
 from tracekiln.sources import bzip2_blocks, dump_reader
+from tracekiln.sources.archives import gzip_copies, most_undivided
 from tracekiln.sources.ranges import in_ranges, range_bytes
 from tracekiln.sources.tables import read_table
 from tracekiln.storage.files import Location
+from tracekiln.storage.task_files import PLAIN_COPY
 from tracekiln.storage.workspace import materialize, materialize_measured, scratch_folder
 
 cloudpickle.register_pickle_by_value(bzip2_blocks)
@@ -171,10 +173,12 @@ def _unpack_contents(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
 
 def _unpack_files(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
     """The stored records of files in folders, of which the large ones are cut into ranges."""
-    spark, length = files.sparkSession, F.col("size_bytes")
-    (total,) = files.where(~_is_packed("gz")).agg(or_zero(F.sum(length * _ratio()))).first()
+    spark, files = files.sparkSession, _with_plain_copies(files)
+    length = F.coalesce("copy.length", "size_bytes")
+    is_divisible = ~_is_packed("gz") | present("copy")
+    (total,) = files.where(is_divisible).agg(or_zero(F.sum(length * _ratio()))).first()
     size = _range_size(spark, total)
-    is_large = _is_large(length, size)
+    is_large = is_divisible & _is_large(length, size)
     tasks = max(spark.sparkContext.defaultParallelism, total // _PACKED_BYTES_PER_TASK)
 
     ranges = in_ranges(files.where(is_large), length, size).repartition(tasks)
@@ -191,15 +195,29 @@ def _unpack_files(files: DataFrame, tables: dump_reader.Tables) -> DataFrame:
     # from its start tells that from damage.
     unsound, sound = verdicts.where("unsound"), verdicts.where(~F.col("unsound"))
     whole = files.where(~is_large).unionByName(unsound.select(*files.columns))
-    packing = F.when(_is_packed("bz2"), "bz2").otherwise("plain").alias("packing")
+    packing = F.when(_is_packed("bz2"), "bz2").when(_is_packed("gz"), "gz").otherwise("plain")
     parts = [
         whole.mapInArrow(partial(dump_reader.read_dumps, tables=tables), _RECORD_SCHEMA),
         _read_ranges(ranges.join(sound.where("readable"), DUMP, "left_semi"), tables, tasks),
-        sound.select(*DUMP, "modified_at", "size_bytes", packing, "readable"),
+        sound.select(*DUMP, "modified_at", "size_bytes", packing.alias("packing"), "readable"),
     ]
     return materialize(union_all(parts, fill_missing=True).hint("rebalance", *DUMP), "table_name")
 
 
+def _with_plain_copies(files: DataFrame) -> DataFrame:
+    """The files with their `path`, and a `copy` of those in gzip that would hold the job up."""
+    spark, length, is_gzip = files.sparkSession, F.col("size_bytes"), _is_packed("gz")
+    files = files.withColumn("path", F.concat_ws("/", F.url_decode("folder_uri"), "file_name"))
+    sizes = files.agg(or_zero(F.sum(length)), or_zero(F.max(F.when(is_gzip, length))))
+    total, longest = sizes.first()
+    size = range_bytes(spark, total)
+    if longest <= (limit := most_undivided(spark, total, size)):
+        return files.withColumn("copy", F.lit(None).cast(PLAIN_COPY))
+    copies = gzip_copies(files.where(is_gzip & (length > limit)), size)
+    # Each such file is more than a core's share, so there are fewer copies than cores.
+    return files.join(F.broadcast(copies), "path", "left")
+
+
 def _is_packed(packing: str) -> Column:
     return F.col("file_name").endswith(f".{packing}")
 
@@ -213,7 +231,7 @@ def _range_size(spark: SparkSession, total: int) -> Column:
 
 
 def _is_large(length: Column, range_size: Column) -> Column:
-    return ~_is_packed("gz") & (length > _MAX_RANGES_IN_ONE * range_size)
+    return length > _MAX_RANGES_IN_ONE * range_size
 
 
 def _read_ranges(outlined: DataFrame, tables: dump_reader.Tables, tasks: int) -> DataFrame:

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from tracekiln.sources.bzip2_blocks import UnsoundBlock, blocks
+from tracekiln.storage.task_files import open_file
 
 LISTING = pa.schema(
     {
@@ -116,7 +117,7 @@ def read_or_copy(
 
 
 def outline_ranges(batches: Iterable[pa.RecordBatch], tables: Tables) -> Iterator[pa.RecordBatch]:
-    """Each range from `start` up to `end` of a plain or bzip2 file, with its `OUTLINE` added."""
+    """Each range from `start` up to `end` of a file or its plain copy, with its `OUTLINE`."""
     for batch in batches:
         found = [_outline(part, tables) for part in batch.to_pylist()]
         columns = batch.columns + pa.RecordBatch.from_pylist(found, OUTLINE).columns
@@ -182,9 +183,8 @@ def _open(file: dict) -> BinaryIO:
 
 def _lines_in(part: dict) -> Iterator[str]:
     """The lines that follow a line feed in a range, and in a file's first range its first line."""
-    system, folder = fs.FileSystem.from_uri(part["folder_uri"])
     start, end = part["start"], part["end"]
-    with system.open_input_file(f"{folder}/{part['file_name']}") as file:
+    with open_file(part["path"], part["copy"]) as file:
         is_packed = part["file_name"].endswith(".bz2")
         pieces, is_own = [], start == 0
         for offset, content in blocks(file, start) if is_packed else _chunks(file, start, end):

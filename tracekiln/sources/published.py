@@ -2,19 +2,15 @@
 
 A path may be one file or a tree of folders, from which the glob `within` can choose. The layout of
 each file is told by its first line: `csv` with a PROPERTIES cell, the older `flat` CSV with a
-column per size, or `jsonl`. Folders named like `site=...` become columns. Unless it is compressed,
-even a single file is read by many tasks (`ranges`).
+column per size, or `jsonl`. Tasks read those lines, and only the few distinct layouts are
+collected. Folders named like `site=...` become text columns. Even a single CSV file is read by many
+tasks (`ranges`), and so are JSON lines unless they are compressed.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import zlib
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +28,24 @@ from tracekiln.formats import (
     SIZE,
     TIME_COLUMNS,
 )
+from tracekiln.functions.columns import all_of
 from tracekiln.functions.literals import DOUBLE_QUOTED, SINGLE_QUOTED, csv_cell, python_value
 from tracekiln.functions.times import naive_timestamp
-from tracekiln.operators.joins import union_all
+from tracekiln.operators.joins import broadcast_if_at_most, union_all
+from tracekiln.sources import range_reader
 from tracekiln.sources.ranges import list_files, read_csv
 from tracekiln.storage.files import Location, join
+from tracekiln.storage.task_files import map_files
+from tracekiln.storage.workspace import materialize
 
 FLAT = "flat"
 
-_FIRST_LINE_BYTES = 4096
-_GZIP = zlib.MAX_WBITS | 16
+_MAX_DIALECTS, _MAX_BROADCAST_FILES = 64, 100_000
+_FILES = "path string, length long, url string, is_json boolean, names array<string>"
+_LABEL = r"/([^/=]+)=([^/]*)(?=/)"
+# How Spark spells null in the name of a folder.
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+_CSV_NAME = r"\.csv(\.gz)?\z"
 _STRING = f"{SINGLE_QUOTED}|{DOUBLE_QUOTED}"
 _ENTRY = rf"({_STRING}): ({_STRING}|None|-?[0-9]++(?:\.[0-9]++)?)"
 _DICT = rf"\A\{{(?:{_ENTRY}(?:, {_ENTRY})*+)?\}}\z"
@@ -114,57 +118,64 @@ def _read_files(
     json_types: Mapping[str, str],
 ) -> Iterator[tuple[_Dialect, DataFrame, list[str]]]:
     """For each dialect of the files: its records, and which of their columns folders name."""
-    # Declared as text, so that a site named 007 does not become the number 7.
-    folder_types = dict.fromkeys(re.findall(r"(\w+)=", within), "string")
-    for dialect, paths in _paths_by_dialect(spark, join(path, within)).items():
-        options = {"basePath": path} if Location(spark, path).is_folder() else {}
-        types = dict.fromkeys(dialect.names, "string")
-        if dialect.file_format == JSONL:
-            types |= json_types
-            reader = spark.read.options(mode="FAILFAST", **options)
-            records = reader.json(paths, _ddl(types | folder_types))
-        elif set(dialect.names) in headers:
-            files = list_files(spark, paths, list(folder_types), **options)
-            records = read_csv(files, dialect.names).drop("record_no")
+    files = _described_files(spark, path, within)
+    shared = ["is_json", "names", "label_names"]
+    groups = files.groupBy(*shared).agg(
+        F.min("path").alias("example"),
+        F.count("*").alias("files"),
+        F.bool_or(F.col("path").rlike(_CSV_NAME)).alias("named_csv"),
+    )
+    groups = groups.limit(_MAX_DIALECTS + 1).collect()
+    if not groups:
+        raise FileNotFoundError(f"{join(path, within)} holds no trace files")
+    if len(groups) > _MAX_DIALECTS:
+        raise ValueError(f"{join(path, within)} holds more than {_MAX_DIALECTS} kinds of file")
+
+    for group in sorted(groups):
+        own = files.where(all_of(F.col(name) == F.lit(group[name]) for name in shared))
+        labels = {name: F.get("labels", index) for index, name in enumerate(group.label_names)}
+        named = [value.alias(name) for name, value in labels.items()]
+        if group.is_json:
+            lines = _json_lines(spark, join(path, within), skip_csv=not group.named_csv)
+            own = broadcast_if_at_most(own.select("url", *named), group.files, _MAX_BROADCAST_FILES)
+            types = _ddl(dict.fromkeys(group.names, "string") | json_types)
+            record = F.from_json("_line", types, {"mode": "FAILFAST"})
+            records = lines.join(own, "url").select(F.inline(F.array(record)), *labels)
+        elif set(group.names) in headers:
+            records = read_csv(own.select("path", "length", *named), group.names).drop("record_no")
         else:
-            raise ValueError(f"{paths[0]} has an unknown header: {','.join(dialect.names)}")
-        yield dialect, records, [name for name in records.columns if name not in types]
+            raise ValueError(
+                f"{group.example} has an unknown header, {','.join(group.names)}: "
+                "the CSV header does not conform to any layout of this trace"
+            )
+        yield _Dialect(JSONL if group.is_json else CSV, tuple(group.names)), records, list(labels)
+
+
+def _described_files(spark: SparkSession, path: str, within: str) -> DataFrame:
+    """The stored `_FILES`, with the `label_names` and `labels` of their folders below `path`."""
+    listed = list_files(spark, [join(path, within)], recursiveFileLookup="true")
+    listed = listed.select("path", "length", F.col("_metadata.file_path").alias("url"))
+    below = F.substr("path", F.lit(len(Location(spark, path).uri().rstrip("/")) + 1))
+    names, values = (F.regexp_extract_all(below, F.lit(_LABEL), group) for group in (1, 2))
+    files = map_files(listed, range_reader.first_lines, _FILES)
+    return materialize(
+        files.withColumns({"label_names": names, "labels": F.transform(values, _unescaped)})
+    )
 
 
-def _paths_by_dialect(spark: SparkSession, path: str) -> dict[_Dialect, list[str]]:
-    """Group what lies below `path` by its first line.
+def _unescaped(label: Column) -> Column:
+    decoded = F.try_url_decode(F.replace(label, F.lit("+"), F.lit("%2B")))
+    return F.when(label != _NULL_LABEL, F.coalesce(decoded, label))
 
-    The part files of one write are alike, so only one per folder is opened here; Spark then
-    checks the header of each as it reads them.
-    """
-    folders = defaultdict(list)
-    for file in sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles()):
-        folder, _, name = unquote(file).rpartition("/")
-        folders[folder].append(name)
-
-    paths = defaultdict(list)
-    for folder, names in folders.items():
-        one_write = all(name.startswith("part-") for name in names)
-        for file in (f"{folder}/{name}" for name in names):
-            if start := _first_bytes(spark, file):
-                paths[_dialect(start)].append(folder if one_write else file)
-                if one_write:
-                    break
-    if not paths:
-        raise FileNotFoundError(f"{path} holds no trace files")
-    return paths
-
-
-def _first_bytes(spark: SparkSession, file: str) -> bytes:
-    start = Location(spark, file).head(_FIRST_LINE_BYTES)
-    return zlib.decompressobj(_GZIP).decompress(start) if file.endswith(".gz") else start
-
-
-def _dialect(start: bytes) -> _Dialect:
-    line = start.decode(errors="replace").partition("\n")[0]
-    if first_key := re.match(rf"\{{\s*({DOUBLE_QUOTED})", line):
-        return _Dialect(JSONL, (json.loads(first_key[1]),))
-    return _Dialect(CSV, tuple(line.rstrip("\r").split(",")))
+
+def _json_lines(spark: SparkSession, path: str, skip_csv: bool) -> DataFrame:
+    """Each `_line` that is not blank, with the `url` of its file."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    if skip_csv:
+        lines = lines.where(~F.col("_metadata.file_name").rlike(_CSV_NAME))
+    return lines.where(F.col("value").rlike(r"\S")).select(
+        F.col("value").alias("_line"), F.col("_metadata.file_path").alias("url")
+    )
 
 
 def _ddl(types: Mapping[str, str]) -> str:

@@ -6,6 +6,9 @@ quote within a cell is doubled. An empty line is no record.
 
 from __future__ import annotations
 
+import json
+import re
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import csv
 
-from tracekiln.storage.task_files import locate
+from tracekiln.storage.task_files import locate, open_file
 
 # For an even and for an odd number of quotes before a range: how many records start in it, and
 # where the first one does.
@@ -25,12 +28,29 @@ NOT_CSV = "is not well-formed CSV"
 CHUNK_BYTES = 16 << 20
 
 _QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
+_FIRST_LINE_BYTES = 4096
+_GZIP = zlib.MAX_WBITS | 16
+_FIRST_KEY = re.compile(r'\{\s*("(?:[^"\\]|\\.)*")')
+
+
+def first_lines(files: Iterable[dict]) -> Iterator[dict]:
+    """Each file with content, whether it `is_json`, and the `names` in its header or first key."""
+    for listed in files:
+        with open_file(listed["path"]) as file:
+            start = file.read_at(_FIRST_LINE_BYTES, 0)
+        if listed["path"].endswith(".gz"):
+            start = zlib.decompressobj(_GZIP).decompress(start, _FIRST_LINE_BYTES)
+        if start:
+            line = start.decode(errors="replace").partition("\n")[0].rstrip("\r")
+            key = _FIRST_KEY.match(line)
+            names = [json.loads(key[1])] if key else line.split(",")
+            yield listed | {"is_json": bool(key), "names": names}
 
 
 def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each range from `start` up to `end` of the file `path`, with the columns of `SURVEY`."""
     for batch in batches:
-        places = batch.select(["path", "start", "end"]).to_pylist()
+        places = batch.select(["path", "copy", "start", "end"]).to_pylist()
         found = pa.RecordBatch.from_pylist([_survey(**place) for place in places], SURVEY)
         yield pa.record_batch(batch.columns + found.columns, batch.column_names + SURVEY.names)
 
@@ -49,20 +69,20 @@ def parse(
 
 
 @contextmanager
-def _bytes(path: str, start: int, end: int) -> Iterator[pa.NativeFile]:
-    """The bytes of a range and the one before it; of a compressed file, all."""
-    system, file = locate(path)
-    if path.endswith(".gz"):
+def _bytes(path: str, copy: dict | None, start: int, end: int) -> Iterator[pa.NativeFile]:
+    """The bytes of a range and the one before it; of a gzip file without a plain copy, all."""
+    if path.endswith(".gz") and not copy:
+        system, file = locate(path)
         with system.open_input_stream(file, compression="gzip") as stream:
             yield stream
     else:
-        with system.open_input_file(file) as whole:
+        with open_file(path, copy) as whole:
             yield whole.get_stream(max(start - 1, 0), end - max(start - 1, 0))
 
 
-def _survey(path: str, start: int, end: int) -> dict:
+def _survey(path: str, copy: dict | None, start: int, end: int) -> dict:
     quotes, counts, firsts = 0, [0, 0], [None, None]
-    with _bytes(path, start, end) as stream:
+    with _bytes(path, copy, start, end) as stream:
         last = stream.read(1) if start else b"\n"
         while chunk := stream.read(CHUNK_BYTES):
             content = np.frombuffer(last + chunk, np.uint8)
@@ -87,7 +107,7 @@ def _cells(span: dict, names: Sequence[str], has_header: bool) -> Iterator[pa.Re
         csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
     )
     try:
-        with _bytes(path, span["start"], span["end"]) as stream:
+        with _bytes(path, span["copy"], span["start"], span["end"]) as stream:
             for cells in filter(len, csv.open_csv(stream, *options)):
                 headers = int(has_header and not found)
                 if headers and [column[0].as_py() for column in cells] != list(names):

@@ -20,6 +20,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tracekiln.functions.columns import or_zero
 from tracekiln.sources import range_reader
+from tracekiln.sources.archives import gzip_copies, most_undivided
+from tracekiln.storage.task_files import PLAIN_COPY
 from tracekiln.storage.workspace import materialize
 
 cloudpickle.register_pickle_by_value(range_reader)
@@ -43,13 +45,10 @@ def in_ranges(files: DataFrame, length: Column, size: Column) -> DataFrame:
     return ranges.withColumn("end", F.least(F.col("start") + size, length))
 
 
-def list_files(
-    spark: SparkSession, paths: Sequence[str], text_columns: Sequence[str] = (), **options: str
-) -> DataFrame:
-    """The `path` and `length` of each file, with the columns that folders like `site=...` name."""
-    schema = ", ".join([_LISTING, *(f"`{name}` string" for name in text_columns)])
-    files = spark.read.load(list(paths), "binaryFile", schema, **options)
-    return files.drop("modificationTime", "content")
+def list_files(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
+    """The `path` and `length` of each file that is not empty."""
+    files = spark.read.load(list(paths), "binaryFile", _LISTING, **options)
+    return files.select("path", "length")
 
 
 def read_csv(
@@ -61,22 +60,33 @@ def read_csv(
     """The `record_no`, the cells as text and the file's other columns, for every record.
 
     Args:
-        files: a `path` and `length` each. One that ends in `.gz` cannot be divided.
+        files: a `path` and `length` each, and perhaps a plain `copy` to read in its place. A large
+            one that ends in `.gz` gets such a copy here (`archives`).
         names: the columns of the files. With `has_header`, each file must start with them.
         series: records are numbered from 1 through all files that agree in these columns, in the
             order of their paths.
     """
     spark, length = files.sparkSession, F.col("length")
-    total, count = files.agg(or_zero(F.sum(length)), F.count("*")).first()
+    if "copy" not in files.columns:
+        files = files.withColumn("copy", F.lit(None).cast(PLAIN_COPY))
+    is_packed = F.col("path").endswith(".gz") & F.col("copy").isNull()
+    total, count, longest = files.agg(
+        or_zero(F.sum(length)), F.count("*"), or_zero(F.max(F.when(is_packed, length)))
+    ).first()
     size = range_bytes(spark, total)
-    ranges = in_ranges(files, length, F.when(F.col("path").endswith(".gz"), length).otherwise(size))
+    if longest > (limit := most_undivided(spark, total, size)):
+        copies = gzip_copies(files.where(is_packed & (length > limit)), size).toDF("path", "_new")
+        files = files.join(copies, "path", "left").withColumn("copy", F.coalesce("copy", "_new"))
+        files = files.withColumn("length", F.coalesce("copy.length", length)).drop("_new")
+        (total,) = files.agg(F.sum(length)).first()
+    ranges = in_ranges(files, length, F.when(is_packed, length).otherwise(size))
     cores = spark.sparkContext.defaultParallelism
     tasks = max(min(total // size + count, cores), total // max(size, _MAX_RANGE_BYTES), 1)
     surveyed = ranges.repartition(tasks).mapInArrow(
         range_reader.survey, StructType([*ranges.schema, *from_arrow_schema(range_reader.SURVEY)])
     )
 
-    labels = [name for name in files.columns if name not in ("path", "length")]
+    labels = [name for name in files.columns if name not in ("path", "length", "copy")]
     spans = materialize(_spans(surveyed, series, has_header, F.struct("length", *labels)))
     cells = (StructField(name, StringType()) for name in names)
     records = spans.repartition(tasks).mapInArrow(
@@ -101,6 +111,7 @@ def _spans(
         .withColumn("opens_file", F.row_number().over(in_file) == 1)
         .select(
             "path",
+            "copy",
             F.col("first").alias("start"),
             "end",
             "records",

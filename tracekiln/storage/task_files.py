@@ -5,14 +5,31 @@ This module is sent to executors by value, so they need not have the package.
 
 from __future__ import annotations
 
+import io
 import sys
+import uuid
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A `PlainCopy` as the value of a column.
+PLAIN_COPY = "struct<folder: string, piece_bytes: long, length: long>"
+
+_ROWS_PER_BATCH = 256
+
 
 def arrow_uri(uri: str) -> str:
     """Arrow's name for what Spark calls `uri`."""
@@ -23,3 +40,97 @@ def arrow_uri(uri: str) -> str:
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The file system, and the path in it, of what Spark calls `uri`."""
     return FileSystem.from_uri(arrow_uri(uri))
+
+
+def open_file(uri: str, copy: dict | None = None) -> AbstractContextManager:
+    """The file, or its `PlainCopy` if it has one, for reading at any place."""
+    if copy:
+        return nullcontext(PlainCopy(**copy))
+    system, path = locate(uri)
+    return system.open_input_file(path)
+
+
+def map_files(
+    files: DataFrame, work: Callable[[Iterable[dict]], Iterator[dict]], columns: str
+) -> DataFrame:
+    """Those `columns` of what `work` makes of a task's rows, which are files or ranges of files."""
+    schema = StructType.fromDDL(columns)
+    fields = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, fields)
+
+    return files.mapInArrow(run, schema)
+
+
+@dataclass(frozen=True)
+class PlainCopy:
+    """Unpacked content as numbered pieces of one size, so that many tasks can write it.
+
+    It is read as one of Arrow's files is.
+    """
+
+    folder: str
+    piece_bytes: int
+    length: int
+
+    def size(self) -> int:
+        return self.length
+
+    def read_at(self, count: int, offset: int) -> bytes:
+        (system, folder), parts, end = locate(self.folder), [], min(offset + count, self.length)
+        while offset < end:
+            number, inside = divmod(offset, self.piece_bytes)
+            size = min(end - offset, self.piece_bytes - inside)
+            with system.open_input_file(f"{folder}/{number}") as piece:
+                parts.append(piece.read_at(size, inside))
+            offset += size
+        return b"".join(parts)
+
+    def get_stream(self, offset: int, count: int) -> io.RawIOBase:
+        return _Stretch(self, offset, offset + count)
+
+    def write(self, content: Iterable[bytes], start: int, end: int) -> tuple[int, int]:
+        """Save the pieces that begin from `start` up to `end`, given the content from `start` on.
+
+        Returns their CRC-32 and where they end. A piece gets its name once it is whole, so a task
+        may be tried twice, even at the same time.
+        """
+        (system, folder), crc = locate(self.folder), 0
+        first, stop = (-(-place // self.piece_bytes) for place in (start, end))
+        system.create_dir(folder)
+        for number, parts in groupby(self._cut(content, start), itemgetter(0)):
+            if number >= stop:
+                break
+            if number >= first:
+                attempt = f"{folder}/{number}-{uuid.uuid4().hex}"
+                with system.open_output_stream(attempt, compression=None) as piece:
+                    for _, part in parts:
+                        piece.write(part)
+                        crc = zlib.crc32(part, crc)
+                system.move(attempt, f"{folder}/{number}")
+        return crc, min(stop * self.piece_bytes, self.length)
+
+    def _cut(self, content: Iterable[bytes], offset: int) -> Iterator[tuple[int, memoryview]]:
+        for rest in map(memoryview, content):
+            while rest:
+                number, inside = divmod(offset, self.piece_bytes)
+                part = rest[: self.piece_bytes - inside]
+                yield number, part
+                rest, offset = rest[len(part) :], offset + len(part)
+
+
+class _Stretch(io.RawIOBase):
+    def __init__(self, copy: PlainCopy, offset: int, end: int) -> None:
+        self._copy, self._offset, self._end = copy, offset, end
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._end - self._offset
+        content = self._copy.read_at(left if size < 0 else min(size, left), self._offset)
+        self._offset += len(content)
+        return content
