@@ -18,12 +18,13 @@ from tracekiln.llm import byte_pairs
 from tracekiln.llm.corpus import tokenizer_path
 from tracekiln.llm.queries import BYTE_PAIR_RANKS
 from tracekiln.llm.ragged import Ragged
-from tracekiln.llm.rank_codec import STANDARD_PATTERN, RankCodec, Ranks
+from tracekiln.llm.rank_codec import STANDARD_PATTERN, Edit, RankCodec, Ranks
 
 PARTS = [
     *"abst'é日😀1²=. \n\t\u00a0\u3000\x85\x1c\0", " the", "'ll", "  ", "<|endoftext|>", "=" * 140
 ]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=30).map("".join)
+SHORT_TEXTS = st.lists(st.sampled_from(PARTS), max_size=4).map("".join).map(str.encode)
 
 
 def library_for(ranks: Ranks) -> tiktoken.Encoding:
@@ -128,6 +129,37 @@ def test_edits_and_appends_work_out_only_what_is_near(spark, ranks, library):
         assert appended.ids == library.encode_ordinary(appended.text) and appended.n_computed < 20
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.tuples(SHORT_TEXTS, SHORT_TEXTS, SHORT_TEXTS), max_size=6), SHORT_TEXTS)
+def test_many_edits_give_the_table_of_the_new_text(codec, changes, last):
+    text, expected, edits = b"", b"", []
+    for kept, old, new in changes:
+        edits.append(Edit(len(text + kept), len(text + kept + old), new))
+        text, expected = text + kept + old, expected + kept + new
+    table = codec.edit_all(text + last, codec.table(text + last), edits)
+    assert table == codec.table(expected + last)
+
+
+def test_many_edits_in_any_order_cost_only_their_surroundings(spark, ranks, library):
+    long = prose(1, 9000)[:40_000]
+    starts = range(0, len(long), 1000)
+    redacted = "".join(f"[x]{long[at + 9 : at + 1000]}" for at in starts)
+    cases = [
+        (long, [(at, at + 9, "[x]") for at in reversed(starts)], redacted),
+        ("héllo wörld", [(4, 8, "2"), None, (1, 6, "1"), (2, 3, None)], "h12rld"),
+        ("ab", [(1, 1, "y"), (1, 1, "x"), (None, None, "!")], "ayxb!"),
+        ("as it was", None, "as it was"),
+        (None, [], ""),
+    ]
+    edits = "array<struct<start: int, end: int, replacement: string>>"
+    rows = spark.createDataFrame(cases, f"text string, edits {edits}, new string")
+    rows = rows.withColumn("table", byte_pairs.prefix_table("text", ranks))
+    found = rows.select("new", byte_pairs.edit_all("text", "table", "edits", ranks))
+    for new, edited in found.collect():
+        assert (edited.text, edited.ids) == (new, library.encode_ordinary(new))
+        assert edited.n_computed < 30 * len(starts)
+
+
 def test_odd_edits(spark, ranks, library):
     cases = {
         (None, None, None, None): "",

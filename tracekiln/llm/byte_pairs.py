@@ -13,7 +13,7 @@ UTF-8 becomes U+FFFD. Time grows in proportion to the text, even if it is one en
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,7 +23,7 @@ from tracekiln.functions.columns import ColumnOrName, as_column
 from tracekiln.llm.batches import portions, portions_by_size, struct_of
 from tracekiln.llm.corpus import valid_utf8
 from tracekiln.llm.ragged import Ragged
-from tracekiln.llm.rank_codec import RankCodec, Ranks
+from tracekiln.llm.rank_codec import Edit, RankCodec, Ranks, spliced
 
 _IDS = pa.list_(pa.int32())
 _EDITED = pa.struct({"text": pa.string(), "table": _IDS, "ids": _IDS, "n_computed": pa.int64()})
@@ -97,20 +97,41 @@ def edit(
     `end` before the `start` removes nothing. A table that is null or not of the text's length is
     rebuilt.
     """
+    return _apply(text, table, F.array(start), F.array(end), F.array(replacement), ranks)
 
+
+def edit_all(text: ColumnOrName, table: ColumnOrName, edits: ColumnOrName, ranks: Ranks) -> Column:
+    """What `edit` gives for an array of `start`, `end` and `replacement`, such as redactions.
+
+    All places refer to the given text. Edits apply in the order of their starts, and of the array
+    if those tie. One that overlaps earlier ones removes what they have left of its span. Null edits
+    and a null array change nothing.
+    """
+    parts = (as_column(edits)[name] for name in ("start", "end", "replacement"))
+    return _apply(text, table, *parts, ranks)
+
+
+def _apply(
+    text: ColumnOrName,
+    table: ColumnOrName,
+    starts: Column,
+    ends: Column,
+    replacements: Column,
+    ranks: Ranks,
+) -> Column:
     @F.arrow_udf("text string, table array<int>, ids array<int>, n_computed long")
     def edited(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = RankCodec(ranks)
-        for edits in batches:
-            for rows in portions(edits.field("text")):
-                yield pa.array([_edited(codec, **row) for row in edits[rows].to_pylist()], _EDITED)
+        for batch in batches:
+            for rows in portions(batch.field("text")):
+                yield pa.array([_edited(codec, **row) for row in batch[rows].to_pylist()], _EDITED)
 
     fields = {
         "text": valid_utf8(text),
         "table": as_column(table).cast("array<int>"),
-        "start": as_column(start).cast("long"),
-        "end": as_column(end).cast("long"),
-        "new": valid_utf8(replacement),
+        "starts": starts.cast("array<long>"),
+        "ends": ends.cast("array<long>"),
+        "replacements": replacements.cast("array<string>").cast("array<binary>"),
     }
     return edited(F.struct(*(value.alias(name) for name, value in fields.items())))
 
@@ -124,15 +145,28 @@ def _edited(
     codec: RankCodec,
     text: bytes,
     table: list[int] | None,
-    start: int | None,
-    end: int | None,
-    new: bytes,
+    starts: list[int | None] | None,
+    ends: list[int | None] | None,
+    replacements: list[bytes | None] | None,
 ) -> tuple[bytes, list[int], list[int], int]:
-    characters, computed = text.decode(), codec.tokens.computed
-    first, last = (len(characters[: place and max(place, 0)].encode()) for place in (start, end))
-    last = max(first, last)
+    edits = zip(starts, ends, replacements, strict=True) if starts else []
+    computed, in_bytes = codec.tokens.computed, list(_in_bytes(text.decode(), edits))
     if table is None or len(table) != len(text):
         table = codec.table(text)
-    table = codec.edit(text, table, first, last, new)
-    content = text[:first] + new + text[last:]
-    return content, table, codec.tokens.ids(table), codec.tokens.computed - computed
+    table = codec.edit_all(text, table, in_bytes)
+    return spliced(text, in_bytes), table, codec.tokens.ids(table), codec.tokens.computed - computed
+
+
+def _in_bytes(text: str, edits: Iterable[tuple]) -> Iterator[Edit]:
+    """The edits in rising order, without overlaps, and with their places in UTF-8."""
+
+    def within(place: int | None) -> int:
+        return len(text) if place is None else min(max(place, 0), len(text))
+
+    reached, offset = 0, 0
+    for low, high, new in sorted(edits, key=lambda one: within(one[0])):
+        start = max(within(low), reached)
+        end = max(within(high), start)
+        first = offset + len(text[reached:start].encode())
+        reached, offset = end, first + len(text[start:end].encode())
+        yield Edit(first, offset, (new or b"").decode(errors="replace").encode())

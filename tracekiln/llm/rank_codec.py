@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,23 @@ class Ranks:
         return ranks
 
 
+class Edit(NamedTuple):
+    """Puts `new` in place of the bytes from `start` up to `end`."""
+
+    start: int
+    end: int
+    new: bytes
+
+
+def spliced(text: bytes, edits: Iterable[Edit], start: int = 0, end: int | None = None) -> bytes:
+    """A stretch of the text after the rising, disjoint edits within it."""
+    parts = []
+    for edit in edits:
+        parts += [text[start : edit.start], edit.new]
+        start = edit.end
+    return b"".join([*parts, text[start:end]])
+
+
 class RankCodec:
     """Serves one task, and remembers the words and pairs of tokens that it meets there."""
 
@@ -88,12 +106,35 @@ class RankCodec:
 
     def edit(self, text: bytes, table: list[int], start: int, end: int, new: bytes) -> list[int]:
         """The table of `text` with `new` in place of the bytes from `start` up to `end`."""
+        return self.edit_all(text, table, [Edit(start, end, new)])
+
+    def edit_all(self, text: bytes, table: list[int], edits: Iterable[Edit]) -> list[int]:
+        """The table after rising, disjoint edits. Those between the same borders count as one."""
         whole = Ragged.from_lengths(np.frombuffer(text, np.uint8), [len(text)])
         borders = np.flatnonzero(self._sure_borders(whole))
-        # A border rests on the bytes beside it, so those must be untouched too.
-        low = int(borders[borders < start - 1].max(initial=0))
-        high = int(borders[borders > end].min(initial=len(text)))
-
+        lows, highs = np.append(0, borders), np.append(borders, len(text))
+        stretches: list[tuple[int, int, list[Edit]]] = []
+        for edit in edits:
+            # A border rests on the bytes beside it, so those must be untouched too.
+            low, inside = int(lows[np.searchsorted(borders, edit.start - 1)]), []
+            if stretches and low < stretches[-1][1]:
+                low, _, inside = stretches.pop()
+            inside.append(edit)
+            stretches.append((low, int(highs[np.searchsorted(borders, edit.end + 1)]), inside))
+
+        entries, done = [], 0
+        for low, high, inside in stretches:
+            start, end = inside[0].start, inside[-1].end
+            joint = Edit(start, end, spliced(text, inside, start, end))
+            entries += table[done:low] + self._between_borders(text, table, low, high, joint)
+            done = high
+        return entries + table[done:]
+
+    def _between_borders(
+        self, text: bytes, table: list[int], low: int, high: int, edit: Edit
+    ) -> list[int]:
+        """The entries that take the place of those from `low` up to `high`."""
+        start, end, new = edit
         known, heads, tails = {}, {}, {}
         for first, last, piece in self._spans(text[low:high], low):
             known[piece] = table[first:last]
@@ -101,11 +142,11 @@ class RankCodec:
                 heads[first] = table[first : min(last, start)]
                 tails[last + len(new) - (end - start)] = table[max(first, end) : last]
 
-        entries = table[:low]
+        entries = []
         for first, last, piece in self._spans(text[low:start] + new + text[end:high], low):
             head, tail = heads.get(first, [])[: len(piece)], tails.get(last, [])[-len(piece) :]
             entries += known.get(piece) or self.tokens.table(piece, head, tail)
-        return entries + table[high:]
+        return entries
 
     @cached_property
     def _spellings(self) -> pa.Array:
