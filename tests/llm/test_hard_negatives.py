@@ -11,7 +11,12 @@ import pytest
 from tests.llm.samples import documents
 from tests.support import assert_same_rows
 from tracekiln.llm.box_tree import NONE, BoxTree, Searches
-from tracekiln.llm.hard_negatives import Mining, mine_hard_negatives
+from tracekiln.llm.hard_negatives import (
+    Mining,
+    VectorIndex,
+    build_vector_index,
+    mine_hard_negatives,
+)
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -74,6 +79,21 @@ def test_a_hot_vector_and_label_in_many_trees_and_passes(spark, monkeypatch):
     assert_mined_right(spark, rows, rows[:30], Mining())
 
 
+def test_a_stored_index_serves_new_anchors_and_other_windows(spark, tmp_path):
+    rows, folder = noise(500, 4, 3, seed=1), str(tmp_path / "index")
+    anchors, mining = [(1000 + n, *rest) for n, *rest in noise(9, 4, 3, 2)], Mining(2, 4, 20, 80)
+    table, asking = (documents(spark, given, SCHEMA) for given in (rows, anchors))
+    build_vector_index(table, folder)
+    index = VectorIndex(spark, folder)
+    assert_same_rows(index.mine(asking, mining), brute_force(rows, anchors, mining))
+    with pytest.raises(ValueError, match="scale"):
+        index.mine(asking, Mining(scale=4))
+    with pytest.raises(FileExistsError):
+        build_vector_index(table, folder)
+    with pytest.raises(FileNotFoundError):
+        VectorIndex(spark, str(tmp_path))
+
+
 def test_odd_rows(spark):
     one = [0.5, 0.25]
     odd = [

@@ -7,7 +7,7 @@ that.
 All vectors are sorted into slabs by label and first coordinate, and each slab is packed into
 R-trees of bounded size (`box_tree`). A hot label or vector simply fills more trees. Anchors then
 meet all trees twice, in blocks: once for their positives, and once per positive for its window of
-scores.
+scores. The trees know no anchor, so a stored `VectorIndex` serves any number of runs.
 
 Components are scaled and rounded down to whole numbers, so scores are exact and the result is that
 of comparing every anchor with every row. The trees save the more, the fewer dimensions the vectors
@@ -16,6 +16,7 @@ really fill; on noise of many dimensions they save little but the rows of unwant
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import partial
@@ -32,7 +33,7 @@ from tracekiln.llm.batches import one_list, regrouped, single_rows, whole_groups
 from tracekiln.llm.box_tree import NONE, BoxTree, Searches
 from tracekiln.llm.query_blocks import best_hits, write_parts
 from tracekiln.llm.ragged import ranges, totals_before
-from tracekiln.storage.files import join
+from tracekiln.storage.files import Location, join
 from tracekiln.storage.workspace import materialize, scratch_folder
 
 TREE_ROWS, TREE_BYTES = 4096, 8 << 20
@@ -40,6 +41,7 @@ TREE_ROWS, TREE_BYTES = 4096, 8 << 20
 _ARRAYS = [field.name for field in fields(BoxTree)]
 _TREES = "ids array<long>, labels array<string>, " + ", ".join(f"{name} binary" for name in _ARRAYS)
 _LONG = np.iinfo(np.int64)
+_FINISHED = "scale.json"
 
 
 @dataclass(frozen=True)
@@ -85,39 +87,66 @@ def mine_hard_negatives(
     bits is passed over. Every row counts by itself, whether its id is null or repeated. Other
     columns are ignored, and no rows give no rows.
     """
-    trees = _packed(_usable(embeddings, mining), mining)
-    number = F.monotonically_increasing_id().alias("query")
+    folder = scratch_folder(embeddings.sparkSession, "trees")
+    return build_vector_index(embeddings, folder, mining.scale).mine(anchors, mining)
+
+
+def build_vector_index(
+    embeddings: DataFrame, folder: str, scale: float = DEFAULT_MINING.scale
+) -> VectorIndex:
+    """Pack all rows that take part in `mine_hard_negatives` into `folder`, which must be empty."""
+    spark = embeddings.sparkSession
+    if Location(spark, folder).names():
+        raise FileExistsError(f"{folder} is not empty")
+    write_parts(_packed(_usable(embeddings, scale), scale), join(folder, "trees"))
+    Location(spark, join(folder, _FINISHED)).create(json.dumps({"scale": scale}).encode())
+    return VectorIndex(spark, folder)
+
+
+class VectorIndex:
+    """The trees that `build_vector_index` has finished."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        if not (finished := Location(spark, join(folder, _FINISHED))).exists():
+            raise FileNotFoundError(f"{folder} holds no finished vector index")
+        self.scale = json.loads(finished.read())["scale"]
+        self._trees = spark.read.schema(_TREES).parquet(join(folder, "trees"))
+
+    def mine(self, anchors: DataFrame, mining: Mining = DEFAULT_MINING) -> DataFrame:
+        """What `mine_hard_negatives` gives for the indexed rows."""
+        if mining.scale != self.scale:
+            raise ValueError(f"the index was built for the scale {self.scale}")
+        number = F.monotonically_increasing_id().alias("query")
+        anywhere = (F.lit(_LONG.min).alias("low"), F.lit(_LONG.max).alias("high"))
+        asking = materialize(_usable(anchors, self.scale).select(number, "*", *anywhere))
+        windows = self._best(asking, True, mining.positives).select(
+            number,
+            "id",
+            "label",
+            "vector",
+            F.ceil(_percent_of_score(mining.low_percent)).cast("long").alias("low"),
+            F.floor(_percent_of_score(mining.high_percent)).cast("long").alias("high"),
+            F.col("found_id").alias("positive_id"),
+            F.col("score").alias("positive_score"),
+        )
+        return self._best(materialize(windows), False, mining.negatives).select(
+            F.col("id").alias("anchor_id"),
+            "positive_id",
+            "rank",
+            F.col("found_id").alias("negative_id"),
+            "positive_score",
+            F.col("score").alias("negative_score"),
+        )
 
-    def best(searches: DataFrame, same_label: bool, keep: int) -> DataFrame:
-        search = partial(_search, mining.scale, same_label, keep)
-        hits = best_hits(trees, searches, 8 * F.size("vector"), search, keep)
+    def _best(self, searches: DataFrame, same_label: bool, keep: int) -> DataFrame:
+        search = partial(_search, self.scale, same_label, keep)
+        hits = best_hits(self._trees, searches, 8 * F.size("vector"), search, keep)
         return hits.withColumnRenamed("id", "found_id").join(searches, "query")
 
-    anywhere = (F.lit(_LONG.min).alias("low"), F.lit(_LONG.max).alias("high"))
-    asking = materialize(_usable(anchors, mining).select(number, "*", *anywhere))
-    windows = best(asking, True, mining.positives).select(
-        number,
-        "id",
-        "label",
-        "vector",
-        F.ceil(_percent_of_score(mining.low_percent)).cast("long").alias("low"),
-        F.floor(_percent_of_score(mining.high_percent)).cast("long").alias("high"),
-        F.col("found_id").alias("positive_id"),
-        F.col("score").alias("positive_score"),
-    )
-    return best(materialize(windows), False, mining.negatives).select(
-        F.col("id").alias("anchor_id"),
-        "positive_id",
-        "rank",
-        F.col("found_id").alias("negative_id"),
-        "positive_score",
-        F.col("score").alias("negative_score"),
-    )
-
 
-def _usable(rows: DataFrame, mining: Mining) -> DataFrame:
+def _usable(rows: DataFrame, scale: float) -> DataFrame:
     """The `id`, `label` and `vector` of the rows that take part."""
-    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double") * mining.scale) < np.inf)
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < np.inf)
     return rows.where(present("label") & is_finite).select(
         F.col("vec_id").cast("long").alias("id"),
         F.col("label").cast("string"),
@@ -129,13 +158,13 @@ def _percent_of_score(percent: int) -> Column:
     return F.col("score").cast("decimal(19, 0)") * percent / 100
 
 
-def _packed(rows: DataFrame, mining: Mining) -> DataFrame:
-    """The stored `_TREES`. Each holds vectors of one length, with its rows in the order of ids."""
+def _packed(rows: DataFrame, scale: float) -> DataFrame:
+    """The `_TREES`. Each holds vectors of one length, with its rows in the order of ids."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in regrouped(batches, "bytes", TREE_BYTES):
             for members in whole_groups([slab], "width"):
-                yield _tree(members.sort_by("id"), mining.scale)
+                yield _tree(members.sort_by("id"), scale)
 
     placed = rows.withColumns(
         {
@@ -147,9 +176,7 @@ def _packed(rows: DataFrame, mining: Mining) -> DataFrame:
     )
     order = ("width", "label", "first", "id", "origin")
     slabs = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    folder = join(scratch_folder(rows.sparkSession, "trees"), "trees")
-    write_parts(slabs.mapInArrow(pack, _TREES), folder)
-    return rows.sparkSession.read.schema(_TREES).parquet(folder)
+    return slabs.mapInArrow(pack, _TREES)
 
 
 def _tree(members: pa.RecordBatch, scale: float) -> pa.RecordBatch:
