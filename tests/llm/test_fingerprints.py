@@ -13,9 +13,11 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import documents, odd_rows, prose, reworded
 from tests.support import assert_same_rows
-from tracekiln.llm.edit_bands import least_edits, most_edits
+from tracekiln.llm import edit_bands, tiles
+from tracekiln.llm.edit_bands import EditMatcher, describe, least_edits, most_edits
 from tracekiln.llm.edit_embedding import EditEmbedding, code_points, edit_distance
 from tracekiln.llm.edit_join import within_edits
+from tracekiln.llm.edit_pairs import close_pairs
 from tracekiln.llm.fingerprints import (
     banded_copies,
     fingerprint,
@@ -23,7 +25,7 @@ from tracekiln.llm.fingerprints import (
     near_copies,
     shared_bands,
 )
-from tracekiln.llm.ragged import scramble
+from tracekiln.llm.ragged import Ragged, scramble
 
 EMBEDDING = EditEmbedding()
 
@@ -210,3 +212,49 @@ def test_bands_and_the_exact_join_agree_on_odd_rows_and_on_copies_around_the_lim
 @pytest.mark.parametrize("find_copies", [near_copies, banded_copies])
 def test_no_documents_give_no_classes(spark, find_copies):
     assert find_copies(documents(spark, [(1, "text")]).limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("size", [10, 64, 129, 300])
+def test_pairs_judged_together_are_told_apart_at_their_exact_distance(size):
+    # Made-up texts with made-up damage, some of it a shift by more than a word of the table.
+    base = "".join(Random(size).choices("ab\0é😀", k=size))
+    texts = ["", base, base[70:], "b" * 70 + base, *(mistyped(base, n, n) for n in range(1, 9))]
+    encoded = [text.encode() for text in texts]
+    pairs, points = list(product(range(len(texts)), repeat=2)), list(map(code_points, encoded))
+    distances = np.array([edit_distance(points[a], points[b], size + 70) for a, b in pairs])
+    rows = Ragged.from_binary(pa.array(encoded))
+    for every in (1, 2, 20):
+        limits = np.maximum(distances - (np.arange(len(pairs)) % every > 0), 0)
+        assert (close_pairs(rows, np.array(pairs).T, limits) == (distances <= limits)).all()
+
+
+@pytest.fixture(scope="module")
+def near_misses() -> tuple[pa.RecordBatch, set[tuple[int, int]]]:
+    """A tile of made-up copies, most of them a little too far apart, and its true links."""
+    texts = [mistyped(prose(1, 200)[:700], 10 + seed % 30, seed) for seed in range(60)]
+    ids, sizes = np.arange(len(texts)), np.array([len(text) for text in texts])
+    points, labels = [code_points(text.encode()) for text in texts], ids.copy()
+    for one, first in enumerate(points):
+        joined = labels[within_edits(first, points, len(first) // 20)]
+        labels[np.isin(labels, joined)] = joined.min()
+    assert 20 < len(set(labels)) < 55
+    payload, everyone = pa.array([text.encode() for text in texts]), ids >= 0
+    columns = {"id": ids, "label": ids, "size": sizes, "limit": sizes // 20, "text": texts}
+    columns |= {"payload": payload, "signature": describe(EMBEDDING, payload)}
+    columns |= {"is_host": everyone, "is_guest": everyone, "is_lower": ~everyone}
+    return pa.record_batch(columns), {(labels[row], row) for row in ids[labels != ids]}
+
+
+def judged_singly(monkeypatch, module) -> list[int]:
+    """How many pairs each call of `within_edits` from that module gets."""
+    counts = []
+    monkeypatch.setattr(
+        module, "within_edits", lambda *it: counts.append(len(it[1])) or within_edits(*it)
+    )
+    return counts
+
+
+def test_near_misses_that_share_bands_are_judged_together(near_misses, monkeypatch):
+    (tile, links), counts = near_misses, judged_singly(monkeypatch, edit_bands)
+    assert tiles._links_in_bulk(tile, EditMatcher(5, tile)) == links
+    assert sum(counts) <= len(tile)
