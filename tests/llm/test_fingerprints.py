@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import documents, odd_rows, prose, reworded
 from tests.support import assert_same_rows
-from tracekiln.llm import edit_bands, tiles
+from tracekiln.llm import edit_bands, edit_join, tiles
 from tracekiln.llm.edit_bands import EditMatcher, describe, least_edits, most_edits
 from tracekiln.llm.edit_embedding import EditEmbedding, code_points, edit_distance
 from tracekiln.llm.edit_join import within_edits
@@ -258,3 +258,10 @@ def test_near_misses_that_share_bands_are_judged_together(near_misses, monkeypat
     (tile, links), counts = near_misses, judged_singly(monkeypatch, edit_bands)
     assert tiles._links_in_bulk(tile, EditMatcher(5, tile)) == links
     assert sum(counts) <= len(tile)
+
+
+def test_near_misses_of_the_exact_join_are_judged_together(near_misses, monkeypatch):
+    (tile, links), counts = near_misses, judged_singly(monkeypatch, edit_join)
+    found = edit_join._spanning_links(tile).to_pylist()
+    assert {(row["one"], row["other"]) for row in found} == links
+    assert sum(counts) <= len(tile)
