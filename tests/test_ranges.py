@@ -16,7 +16,7 @@ from tests.odd_cloud import sql_dump
 from tests.support import assert_same_rows, at, write_tables
 from tracekiln.formats import CSV_COLUMNS
 from tracekiln.jobs.release_import import import_release
-from tracekiln.sources import bzip2_blocks
+from tracekiln.sources import bzip2_blocks, range_reader
 from tracekiln.sources.backups import files_in_folders, files_in_table, unpack
 from tracekiln.sources.published import read_instance_traces
 from tracekiln.sources.ranges import RANGE_BYTES_SETTING, list_files, read_csv
@@ -189,3 +189,15 @@ def test_many_tasks_share_one_dump(spark, settings, monkeypatch, tmp_path, name,
     by_task = extracted.groupBy("_metadata.file_name").agg(F.sum(F.array_size("tuples"))).collect()
     counts = [count or 0 for _, count in by_task]
     assert sum(counts) == 4 * 4000 and max(counts) <= 0.6 * sum(counts)
+
+
+def test_a_long_range_is_parsed_in_small_batches_and_a_long_record_whole(tmp_path):
+    rows = [[f"\N{BYTE ORDER MARK}{number}", 'a "b",\r\n' * 20] for number in range(40_000)]
+    rows.append(["long", "line\n" * 600_000])
+    size = (tmp_path / "large.csv").write_bytes(as_csv([["A", "B"], *rows]))
+    span = {"path": f"file:{tmp_path}/large.csv", "copy": None, "start": 0, "end": size}
+    span |= {"records": len(rows) + 1, "opens_file": True, "before": 0, "labels": 0}
+    batches = list(range_reader.parse([pa.RecordBatch.from_pylist([span])], ["A", "B"], True))
+    found = pa.Table.from_batches(batches).to_pylist()
+    assert [(row["record_no"], [row["A"], row["B"]]) for row in found] == list(enumerate(rows, 1))
+    assert max(batch.nbytes for batch in batches) < 5 << 20

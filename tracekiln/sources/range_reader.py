@@ -24,8 +24,9 @@ SURVEY = pa.schema(
     {"quotes": pa.int64(), "counts": pa.list_(pa.int64()), "firsts": pa.list_(pa.int64())}
 )
 NOT_CSV = "is not well-formed CSV"
-# Bytes are read in chunks of this size, and a record may be no longer.
-CHUNK_BYTES = 16 << 20
+# Bytes are read and parsed in chunks of this size, so a task's memory does not follow its range.
+CHUNK_BYTES = 1 << 20
+MAX_RECORD_BYTES = 32 << 20
 
 _QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
 _FIRST_LINE_BYTES = 4096
@@ -98,17 +99,41 @@ def _survey(path: str, copy: dict | None, start: int, end: int) -> dict:
     return {"quotes": quotes, "counts": counts, "firsts": firsts}
 
 
+def _whole_records(stream: pa.NativeFile) -> Iterator[bytes]:
+    """The stream in chunks that end with a record.
+
+    Each later one starts with the line feed before it, as Arrow drops a leading byte order mark.
+    """
+    rest = b""
+    while chunk := stream.read(CHUNK_BYTES):
+        content = np.frombuffer(rest := rest + chunk, np.uint8)
+        lines, marks = np.flatnonzero(content == _LINE_FEED), np.flatnonzero(content == _QUOTE)
+        if len(ends := lines[np.searchsorted(marks, lines) % 2 == 0]):
+            yield rest[: ends[-1] + 1]
+            rest = rest[ends[-1] :]
+        if len(rest) > MAX_RECORD_BYTES:
+            raise pa.ArrowInvalid(f"a record is longer than {MAX_RECORD_BYTES} bytes")
+    yield rest
+
+
+def _parsed(stream: pa.NativeFile, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The cells, chunk by chunk. Arrow's streaming reader would read dozens of chunks ahead."""
+    for content in _whole_records(stream):
+        if content.strip(b"\r\n"):
+            yield from csv.read_csv(
+                pa.BufferReader(content),
+                csv.ReadOptions(column_names=names, block_size=len(content), use_threads=False),
+                csv.ParseOptions(newlines_in_values=True),
+                csv.ConvertOptions(column_types=dict.fromkeys(names, "string"), check_utf8=False),
+            ).to_batches()
+
+
 def _cells(span: dict, names: Sequence[str], has_header: bool) -> Iterator[pa.RecordBatch]:
     """Fails unless the span holds just the records that its quotes promised."""
     path, found = span["path"], 0
-    options = (
-        csv.ReadOptions(column_names=names, block_size=CHUNK_BYTES, use_threads=False),
-        csv.ParseOptions(newlines_in_values=True),
-        csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
-    )
     try:
         with _bytes(path, span["copy"], span["start"], span["end"]) as stream:
-            for cells in filter(len, csv.open_csv(stream, *options)):
+            for cells in filter(len, _parsed(stream, names)):
                 headers = int(has_header and not found)
                 if headers and [column[0].as_py() for column in cells] != list(names):
                     raise ValueError(
