@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -145,3 +146,16 @@ def test_a_new_salt_alone_does_not_unlink_two_releases(spark, data_dir, tmp_path
     assert all(row["new_mask"] != row["old_mask"] for row in risks)
     with pytest.raises(ValueError, match="must lie outside"):
         check_linkage(spark, f"{tmp_path}/old", f"{tmp_path}/new", f"{tmp_path}/new/checks")
+
+
+def test_marks_are_matched_without_their_masks(spark, stored_plans):
+    def release(salt: str):
+        """One made-up instance, whose first step stands on two hosts."""
+        steps = [(0, "a"), (0, "b"), (1, "a"), (2, "a")]
+        rows = [("build", at(0), at(step), *[salt] * 4, salt + host) for step, host in steps]
+        return spark.createDataFrame(rows, ["event", "start_time", "finish_time", *FIELDS])
+
+    expected = [(name, "new", "old", 3, True) for name in FIELDS[:4]]
+    expected += [("host", "newa", "olda", 3, True), ("host", "newb", "olda", 1, False)]
+    assert_same_rows(linkage_risk(release("old"), release("new")), expected)
+    assert not re.search(r"hashpartitioning\(mark#\d+, [a-z]", "".join(stored_plans))

@@ -7,11 +7,13 @@ salt, so it must stay as private as the salts.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.functions.columns import or_zero, present
-from tracekiln.storage.workspace import materialize, materialize_all
+from tracekiln.storage.workspace import materialize, side_by_side
 
 FIELDS = ("instance_uuid", "instance_name", "user_id", "project_id", "host")
 
@@ -24,39 +26,60 @@ def linkage_risk(old: DataFrame, new: DataFrame) -> DataFrame:
     marks, the least on ties, and `shared_marks` is their number. The two are `linked` if either
     shares fewer with any other mask. An empty or null mask is none, and repeated rows change
     nothing.
+
+    Masks are long and stand on many rows. So marks are matched and counted with only the number of
+    each row's set of masks, its owner, and the masks are looked up afterwards.
     """
-    old, new = materialize_all(map(_marked, (old, new)))
-    telling = materialize(_of_one_instance(old).join(_of_one_instance(new), "mark"))
-    old_masks, new_masks = (
-        _masks(rows.join(telling, "mark", "left_semi"), name, "mark")
-        for rows, name in ((old, "old_mask"), (new, "new_mask"))
+    (old_marks, old_owners), (new_marks, new_owners) = side_by_side(
+        *(partial(_marks_and_owners, trace) for trace in (old, new))
+    )
+    met = _of_one_instance(old_marks, "old").join(_of_one_instance(new_marks, "new"), "mark")
+    meetings = materialize(
+        met.groupBy("old", "new").count().withColumn("meeting", F.monotonically_increasing_id())
     )
+
+    def masks_met(side: str, owners: DataFrame, *kept: str) -> DataFrame:
+        seats = meetings.select("meeting", *kept, F.explode(side).alias("owner"))
+        masks = _masks(seats.join(owners, "owner"), f"{side}_mask", "meeting", *kept)
+        return masks.repartition("meeting", "field_name").distinct()
+
+    old_masks, new_masks = masks_met("old", old_owners), masks_met("new", new_owners, "count")
     pair = ["field_name", "new_mask", "old_mask"]
-    shared = materialize(old_masks.join(new_masks, ["mark", "field_name"]).groupBy(*pair).count())
+    paired = old_masks.join(new_masks, ["meeting", "field_name"])
+    shared = materialize(paired.groupBy(*pair).agg(F.sum("count").alias("count")))
 
     returned = _favourites(shared, "old_mask", "new_mask").where("is_sole")
     matches = _favourites(shared, "new_mask", "old_mask").join(
         returned.select(*pair, F.lit(True).alias("is_returned")), pair, "left"
     )
-    judged = _masks(new, "new_mask").join(matches, ["field_name", "new_mask"], "left")
+    published = _masks(new_owners, "new_mask").distinct()
+    judged = published.join(matches, ["field_name", "new_mask"], "left")
     linked = present("is_returned") & F.col("is_sole")
     return judged.select(*pair, or_zero("count").alias("shared_marks"), linked.alias("linked"))
 
 
-def _marked(trace: DataFrame) -> DataFrame:
+def _marks_and_owners(trace: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's `mark` with the numbers of its `owner` and `instance`, and each owner's masks."""
     mark = F.struct("finish_time", "start_time", "event").alias("mark")
     masks = (F.coalesce(name, F.lit("")).alias(name) for name in FIELDS)
-    return trace.select(mark, *masks).distinct()
+    rows = materialize(trace.select(mark, *masks))
+    distinct = rows.select(*FIELDS).distinct()
+    owners = materialize(distinct.withColumn("owner", F.monotonically_increasing_id()))
+    instances = owners.groupBy("instance_uuid").agg(F.min("owner").alias("instance"))
+    marks = rows.join(owners.join(instances, "instance_uuid"), list(FIELDS))
+    return materialize(marks.select("mark", "owner", "instance")), owners
 
 
-def _of_one_instance(rows: DataFrame) -> DataFrame:
-    is_telling = (F.min("instance_uuid") == F.max("instance_uuid")).alias("is_telling")
-    return rows.groupBy("mark").agg(is_telling).where("is_telling").select("mark")
+def _of_one_instance(marks: DataFrame, name: str) -> DataFrame:
+    """The marks that just one instance has, each with the sorted list of its owners as `name`."""
+    is_telling = (F.min("instance") == F.max("instance")).alias("is_telling")
+    telling = marks.groupBy("mark").agg(is_telling).where("is_telling")
+    owners = F.sort_array(F.collect_set("owner")).alias(name)
+    return marks.join(telling, "mark", "left_semi").groupBy("mark").agg(owners)
 
 
 def _masks(rows: DataFrame, name: str, *kept: str) -> DataFrame:
-    masks = rows.unpivot(list(kept), list(FIELDS), "field_name", name)
-    return masks.where(F.col(name) != "").distinct()
+    return rows.unpivot(list(kept), list(FIELDS), "field_name", name).where(F.col(name) != "")
 
 
 def _favourites(shared: DataFrame, mask: str, other: str) -> DataFrame:
