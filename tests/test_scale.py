@@ -7,14 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_cloud import sql_dump
 from tests.sample_cloud import OPTIONS
-from tests.support import at, final_plan, rows_moved
+from tests.support import at, final_plan, rows_moved, write_tables
 from tracekiln import VM
 from tracekiln.analytics import queries as reports
 from tracekiln.analytics.neighbours import coresidency
 from tracekiln.cloud import Cloud
 from tracekiln.functions.times import plus_seconds, timestamp_literal
 from tracekiln.jobs import queries as jobs
+from tracekiln.jobs.loads import extract_dump_tables
 from tracekiln.operators.asof import asof_join
 from tracekiln.operators.joins import salted_join
 from tracekiln.operators.lifecycle import refine_events
@@ -22,6 +24,8 @@ from tracekiln.operators.ordered import OrderedGroups, count_before
 from tracekiln.operators.ordinal import with_ordinals
 from tracekiln.operators.overlaps import BLOCK, pairs_to_examine
 from tracekiln.plans import instances
+from tracekiln.sinks.quarantine import Quarantine
+from tracekiln.sources.backups import files_in_table
 from tracekiln.storage import workspace
 
 ROWS, TASKS = 120_000, 32
@@ -202,3 +206,17 @@ def test_many_instances_in_turn_on_one_host_have_no_neighbours(spark):
 def test_live_table_trace_does_not_read_long_texts(spark, data_dir):
     plan = final_plan(instances.cell_trace(Cloud(spark, data_dir).cell_tables(), OPTIONS))
     assert "IsNotNull(finish_time)" in plan and "traceback" not in plan
+
+
+def test_dump_rows_are_divided_by_their_unpacked_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("tracekiln.sources.backups._SPLIT_BYTES_PER_TASK", 50_000)
+    # A made-up dump whose copies pack to almost nothing.
+    dump = sql_dump({"nova": {"notes": (["id", "note"], [{"id": 1, "note": "x" * 400}] * 10)}})
+    file = {"backup_dir": "a", "modified_at": at(0), "content": dump.encode()}
+    files = [file | {"file_name": f"{number}.sql"} for number in range(200)]
+    table = files_in_table(spark, write_tables(tmp_path / "in", dump_files=files))
+    totals = extract_dump_tables(table, str(tmp_path / "out"), Quarantine.in_scratch(spark))
+    assert totals.select("row_count", "text_length").collect() == [(10, 4000)] * 200
+    stored = spark.read.parquet(str(tmp_path / "out" / "dump_rows.parquet"))
+    by_task = stored.groupBy("_metadata.file_name").count().collect()
+    assert len(by_task) >= 20 and max(count for _, count in by_task) <= 250

@@ -50,6 +50,8 @@ _MAX_CONTENT_BYTES = 2 << 30
 # Only a content with such a name is saved under it.
 _HARMLESS_NAME = r"\A\w[\w .-]{0,200}\z"
 _MAX_BROADCAST_NAMES = 500_000
+# A task takes about so many bytes of split rows, in which a value needs more than its text.
+_SPLIT_BYTES_PER_TASK, _BYTES_PER_VALUE = 64 << 20, 48
 _LITERAL = rf"(?s)(?:_binary )?{SINGLE_QUOTED}|[^,]++"
 
 
@@ -127,6 +129,22 @@ class Backups:
         """Every table row with its `row_position` from 1 and its SQL `literals`."""
         return _split_rows(self.records, "database_name", "table_name", "columns")
 
+    def numbered_literals(self) -> DataFrame:
+        """The `literals` of readable dumps, `numbered`, in tasks of bounded size.
+
+        Stored dumps pack so well that their size says little about that of their rows. So the
+        INSERT lines are weighed, numbered and dealt out first, and only then split.
+        """
+        statements = self.records.where(present("tuples"))
+        values = F.size("tuples").cast("long") * F.size("columns")
+        weight = F.octet_length(F.array_join("tuples", "")) + values * _BYTES_PER_VALUE
+        (total,) = statements.agg(or_zero(F.sum(weight))).first()
+        cores = statements.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, total // _SPLIT_BYTES_PER_TASK + 1)
+        table = ("database_name", "table_name")
+        dealt = self.numbered(statements).repartition(tasks, *DUMP, *table, "first_row")
+        return _split_rows(dealt, "snapshot_seq", "snapshot_time", *table, "columns")
+
     def table(
         self, databases: Collection[str], name: str, fields: Mapping[str, Kind], **extra: Column
     ) -> DataFrame:
