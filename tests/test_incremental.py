@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.odd_cloud import sql_dump
 from tests.sample_cloud import OPTIONS, SITES, VM_SITES
 from tests.support import (
     assert_same_rows,
@@ -19,11 +20,12 @@ from tests.support import (
     table_rows,
     write_tables,
 )
-from tracekiln import VM, Masker
+from tracekiln import BAREMETAL, VM, Masker
 from tracekiln.functions.times import plus_seconds, timestamp_literal
 from tracekiln.incremental.backup_trace import EXTRACTS, IncrementalBackupTrace
 from tracekiln.incremental.instance_state import InstanceStateTable
 from tracekiln.incremental.instance_trace import IncrementalInstanceTrace, LateDelivery
+from tracekiln.options import CELLS
 from tracekiln.quality.logs import AUDIT_TABLES
 from tracekiln.sources.backups import files_in_table
 from tracekiln.sources.tables import SCHEMAS, read_table
@@ -185,6 +187,51 @@ def test_dumps_in_order_are_held_only_against_their_folders_latest(spark, odd_di
     assert 0 < len(reread) == len({folder for folder, _ in reread})
 
 
+def test_a_late_dump_is_held_only_against_its_two_neighbours(spark, tmp_path):
+    reread = []
+
+    class Watched(Store):
+        def read(self, table, *args, **kwargs):
+            rows = super().read(table, *args, **kwargs)
+            if table == EXTRACTS:
+                reread.extend(name for (name,) in rows.select("file_name").distinct().collect())
+            return rows
+
+    def dump(day: int, hosts: str) -> dict:
+        """A dump made up for the test. That of day 5 shows host c as deleted on day 4."""
+        node = {"created_at": at(0), "updated_at": at(day * 24 - 1), "vcpus": day}
+        nodes = [
+            node
+            | {"host": host, "hypervisor_hostname": host, "memory_mb": 1, "local_gb": 1}
+            | {"deleted_at": at(4 * 24) if (host, day) == ("c", 5) else None}
+            for host in hosts
+        ]
+        service = {"binary": "nova-compute", "disabled": 0, "updated_at": at(1)}
+        services = [service | {"host": host} for host in hosts]
+        tables = {"compute_nodes": nodes, "services": services}
+        text = sql_dump({CELLS[0]: {name: (list(rows[0]), rows) for name, rows in tables.items()}})
+        name = f"mysql_backup_2024010{day + 1}-000000.sql"
+        file = {"backup_dir": "lab", "file_name": name, "modified_at": at(day * 24)}
+        return file | {"content": text.encode()}
+
+    first = [dump(1, "abcd"), dump(2, "abcd"), dump(4, "ab"), dump(5, "ac"), dump(6, "a")]
+    late, so_far = dump(3, "abe"), []
+    job = IncrementalBackupTrace(Watched(spark, tmp_path / "store"), VM, OPTIONS)
+    for name, files in {"first": first, "late": [late]}.items():
+        job.apply(name, files_in_table(spark, write_tables(tmp_path / name, dump_files=files)))
+        so_far += files
+        assert_same_rows(job.trace(), brute_force.hypervisor_trace(brute_force.read_dumps(so_far)))
+    assert sorted(reread) == [first[1]["file_name"], first[2]["file_name"]]
+
+
+def test_late_dumps_revise_a_baremetal_trace(spark, odd_dir, tmp_path):
+    files = table_rows(odd_dir, "dump_files")
+    job = IncrementalBackupTrace(Store(spark, tmp_path / "store"), BAREMETAL, OPTIONS)
+    for name, some in {"first": files[1::2], "late": files[::2]}.items():
+        job.apply(name, files_in_table(spark, write_tables(tmp_path / name, dump_files=some)))
+    assert_same_rows(job.trace(), brute_force.baremetal_trace(brute_force.read_dumps(files)))
+
+
 def test_a_batch_of_all_users_reads_a_small_part_of_a_years_sessions(spark, tmp_path, settings):
     def one_per_user_and_week(first: int, end: int):
         time = plus_seconds(timestamp_literal(at(0)), F.col("id") * 120)

@@ -2,39 +2,51 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.formats import machine_layout
 from tracekiln.functions.columns import present
 from tracekiln.functions.times import UNIX_EPOCH, timestamp_literal
-from tracekiln.options import TraceOptions
+from tracekiln.operators.dedupe import keep_first
+from tracekiln.operators.joins import union_all
+from tracekiln.options import VM, TraceOptions
 from tracekiln.plans import snapshots
-from tracekiln.plans.machines import EVENT_KEY, machine_trace
-from tracekiln.sources.backups import DUMP, Backups, listed_in, named_like, unpack
+from tracekiln.plans.machines import EVENT_KEY, machine_trace, propose_for_hypervisors
+from tracekiln.sources.backups import DUMP, Backups, in_series, listed_in, named_like, unpack
 from tracekiln.storage.store import Changes, Store, Table
-from tracekiln.storage.workspace import materialize
+from tracekiln.storage.workspace import materialize, side_by_side
 
 FILES = Table("processed_files", by="backup_dir")
 USABLE = Table("usable_dumps", by="backup_dir")
+# The hosts that each dump holds.
 EXTRACTS = Table("extracts", by="filed_at")
-CANDIDATES = Table("candidates", keys=("backup_dir", *EVENT_KEY))
+# Each event that a dump showed while no earlier one did.
+CANDIDATES = Table("shown_candidates", by="backup_dir")
+# The hosts that a dump holds and the `next_file`, at the time, did not.
+VANISHED = Table("vanished_hosts", by="backup_dir")
 TRACE = Table("trace", keys=("backup_dir", *EVENT_KEY))
 
+_PLACE = ("snapshot_time", "file_name")
+_SUCCESSION = [*DUMP, "next_file"]
+
 
 class IncrementalBackupTrace:
     """After each delivery, `trace` equals the batch trace of all files so far, in any order.
 
-    Each dump is unpacked once. Its few needed tables are kept, and so are the candidate events of
-    all dumps so far. Dumps that follow a folder's latest only add candidates, for which they are
-    held against that one's extract and no older. A late dump can change any candidate of its
-    folder, so that folder is worked out again from all its extracts. The rows that differ are
-    written.
+    Each dump is unpacked, and its rows are typed, once. An event counts as the earliest dump shows
+    it, so each is stored with that dump's place in the series, and a late dump simply outranks it.
+    Only an inferred DELETE rests on two dumps. For those, a new dump is held against the hosts of
+    its two neighbours and no others, and a stored one counts while its dumps are still neighbours.
+    The rows of the trace that differ are written.
     """
 
     def __init__(self, store: Store, instance_type: str, options: TraceOptions) -> None:
         store.pin(f"{options.fingerprint({'*': instance_type})}-{CANDIDATES.name}")
         self._store, self._instance_type, self._options = store, instance_type, options
+        self._layout = machine_layout(instance_type, options)
 
     def trace(self) -> DataFrame:
         return self._store.read(TRACE)
@@ -54,44 +66,78 @@ class IncrementalBackupTrace:
         unseen = listed_in(named_like(files, options.backup_pattern), processed, listed=False)
         arrived = unpack(unseen, snapshots.tables_needed(kind, options))
         usable = snapshots.usable_dumps(arrived, kind, options).select(*DUMP, "snapshot_time")
-        usable, extracts = materialize(usable), arrived.records.select(
-            "*", _filed_at("modified_at")
-        )
-
-        folders, needed = self._to_revise(usable)
-        earlier = store.read(EXTRACTS, like=extracts, matching=needed)
-        backups = Backups(materialize(extracts.unionByName(earlier), "table_name"))
-        proposed = snapshots.backup_candidates(backups, kind, options)
-        known = materialize(
-            store.read(CANDIDATES, like=proposed, matching=folders.select("backup_dir"))
+        usable, (states, shown) = side_by_side(
+            partial(materialize, usable), partial(self._shown_by, arrived)
         )
-        standing = known.join(folders.where("is_in_order"), "backup_dir", "left_semi")
-        added = proposed.join(standing, list(CANDIDATES.keys), "left_anti")
-        candidates = materialize(standing.unionByName(added))
-
-        revised = machine_trace(candidates, "backup_dir", machine_layout(kind, options), options)
-        stored = store.read(TRACE, like=revised, matching=folders.select("backup_dir"))
-        return {
-            FILES: extracts.where(present("readable")).select(*DUMP, "modified_at", "readable"),
+        touched = union_all(rows.select("backup_dir") for rows in (usable, states))
+        folders = materialize(touched.distinct())
+
+        known = store.read(CANDIDATES, like=shown, matching=folders)
+        proposed = [shown.withColumn("is_new", F.lit(True)), known]
+        changes = {}
+        if kind == VM:
+            changes, deletions = self._vanished(usable, states, folders)
+            proposed.append(deletions)
+        # An inferred DELETE may be withdrawn, so one that a dump shows goes before it.
+        order = F.struct(~present("shown_in"), "shown_in")
+        proposed = union_all(proposed, fill_missing=True)
+        candidates = materialize(keep_first(proposed, [*EVENT_KEY, "backup_dir"], order))
+
+        events = candidates.drop("shown_in", "is_new")
+        revised = machine_trace(events, "backup_dir", self._layout, options)
+        stored = store.read(TRACE, like=revised, matching=folders)
+        closed = arrived.records.where(present("readable"))
+        return changes | {
+            FILES: closed.select(*DUMP, "modified_at", "readable"),
             USABLE: usable,
-            EXTRACTS: extracts,
-            CANDIDATES: CANDIDATES.changes(known, candidates),
+            CANDIDATES: candidates.where("is_new").select(*shown.columns),
             TRACE: TRACE.changes(stored, revised),
         }
 
-    def _to_revise(self, usable: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The folders of new dumps, whether each `is_in_order`, and the stored dumps they need."""
-        place = F.struct("snapshot_time", "file_name")
-        firsts = usable.groupBy("backup_dir").agg(F.min(place).alias("first_new"))
-        before = self._store.read(USABLE, like=usable, matching=usable.select("backup_dir"))
-        latest = before.groupBy("backup_dir").agg(F.max(place).alias("latest"))
-        is_in_order = ~(F.col("first_new") < F.col("latest")).eqNullSafe(True)
-        folders = firsts.join(latest, "backup_dir", "left").withColumn("is_in_order", is_in_order)
-        folders = materialize(folders)
-        is_needed = ~F.col("is_in_order") | (place == F.col("latest"))
-        needed = before.join(folders, "backup_dir").where(is_needed)
-        return folders, materialize(needed.select(*DUMP, _filed_at("snapshot_time")))
-
-
-def _filed_at(time: str) -> Column:
+    def _shown_by(self, arrived: Backups) -> tuple[DataFrame, DataFrame]:
+        """The stored snapshots of dumps, and their events with the place each is `shown_in`."""
+        if self._instance_type == VM:
+            rows = materialize(snapshots.hypervisor_snapshots(arrived, self._options, "file_name"))
+            place = F.struct(*_PLACE, *snapshots.rank_in_dump(self._options)).alias("shown_in")
+            return rows, propose_for_hypervisors(rows, "backup_dir", place)
+        rows = materialize(snapshots.baremetal_snapshots(arrived, self._layout, *_PLACE))
+        place = F.struct(*_PLACE).alias("shown_in")
+        return rows, snapshots.propose_for_baremetal(rows, self._layout, "backup_dir", place)
+
+    def _vanished(
+        self, usable: DataFrame, states: DataFrame, folders: DataFrame
+    ) -> tuple[Changes, DataFrame]:
+        """What to store of new dumps, and all DELETEs that can now be inferred in `folders`."""
+        store, is_new = self._store, F.col("is_new")
+        before = store.read(USABLE, like=usable, matching=folders)
+        dumps = usable.withColumn("is_new", F.lit(True)).unionByName(
+            before.withColumn("is_new", F.lit(False))
+        )
+        series = in_series(dumps).following(
+            next_file="file_name", event_time="snapshot_time", next_is_new="is_new"
+        )
+        successions = materialize(series.rows().where(present("next_file")))
+        fresh = successions.where(is_new | F.col("next_is_new"))
+        neighbours = fresh.where(is_new != F.col("next_is_new")).select(
+            "backup_dir",
+            F.when(is_new, F.col("next_file")).otherwise(F.col("file_name")).alias("file_name"),
+            _filed_at(F.when(is_new, F.col("event_time")).otherwise(F.col("snapshot_time"))),
+        )
+
+        extracts = states.select(*DUMP, "host", _filed_at(F.col("snapshot_time")))
+        hosts = extracts.unionByName(store.read(EXTRACTS, like=extracts, matching=neighbours))
+        later = hosts.select("backup_dir", "host", F.col("file_name").alias("next_file"))
+        expected = hosts.join(fresh.select(*_SUCCESSION), DUMP)
+        missing = expected.join(later, ["host", "backup_dir", "next_file"], "left_anti")
+        vanished = materialize(missing.select(*_SUCCESSION, "host").distinct())
+
+        earlier = store.read(VANISHED, like=vanished, matching=folders)
+        standing = vanished.unionByName(earlier).join(successions, _SUCCESSION)
+        gone = standing.select("backup_dir", "host", F.col("event_time").alias("deleted_at"))
+        blanks = states.limit(0).unionByName(gone, allowMissingColumns=True)
+        changes = {EXTRACTS: extracts, VANISHED: vanished}
+        return changes, propose_for_hypervisors(blanks, "backup_dir")
+
+
+def _filed_at(time: Column) -> Column:
     return F.coalesce(time, timestamp_literal(UNIX_EPOCH)).alias("filed_at")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracekiln.formats import MachineLayout, machine_layout
-from tracekiln.functions.columns import all_of, present
+from tracekiln.functions.columns import ColumnOrName, all_of, present
 from tracekiln.functions.payload import FLAG, LONG, TEXT, TIME, Kind
 from tracekiln.functions.racks import extract_rack
 from tracekiln.operators.dedupe import keep_first, keep_last
@@ -67,8 +67,11 @@ def skipped_dumps(backups: Backups, instance_type: str, options: TraceOptions) -
     return files.select(*DUMP, "size_bytes", reason.alias("reason")).where(present("reason"))
 
 
-def hypervisor_snapshots(backups: Backups, options: TraceOptions) -> DataFrame:
-    """One row per dump, cell, named compute node and compute service of the node's host."""
+def hypervisor_snapshots(backups: Backups, options: TraceOptions, *kept: str) -> DataFrame:
+    """One row per dump, cell, named compute node and compute service of the node's host.
+
+    The `kept` columns of the dump, such as its `file_name`, come last.
+    """
     node_fields = {
         "host": TEXT,
         "hypervisor_hostname": TEXT,
@@ -97,6 +100,7 @@ def hypervisor_snapshots(backups: Backups, options: TraceOptions) -> DataFrame:
         *NODE_CAPACITIES,
         "service_time",
         "disabled",
+        *kept,
     )
 
 
@@ -133,20 +137,22 @@ def dated_hypervisor_candidates(backups: Backups, options: TraceOptions) -> Data
     vanished = vanished_hosts(backups, snapshots, options).select(
         "backup_dir", "snapshot_seq", "host", *times
     )
-    precedence = F.struct(
-        (-F.col("snapshot_seq")).alias("age"),
-        F.array_position(F.lit(list(_cells(options))), F.col("cell")).alias("cell"),
-        "node_row",
-    ).alias("precedence")
+    precedence = F.struct("snapshot_seq", *rank_in_dump(options)).alias("precedence")
     states = snapshots.unionByName(vanished, allowMissingColumns=True)
     proposed = propose_for_hypervisors(states, "backup_dir", "snapshot_time", precedence)
-    return keep_last(proposed, [*EVENT_KEY, "backup_dir"], "precedence").drop("precedence")
+    return keep_first(proposed, [*EVENT_KEY, "backup_dir"], "precedence").drop("precedence")
+
+
+def rank_in_dump(options: TraceOptions) -> list[Column]:
+    """Orders the `hypervisor_snapshots` of a dump so that the last row of the last cell leads."""
+    cell = F.array_position(F.lit(list(_cells(options))), F.col("cell"))
+    return [(-cell).alias("cell_rank"), (-F.col("node_row")).alias("row_rank")]
 
 
-def baremetal_snapshots(backups: Backups, layout: MachineLayout) -> DataFrame:
+def baremetal_snapshots(backups: Backups, layout: MachineLayout, *kept: str) -> DataFrame:
     """One row per dump and enrolled node that has any of the layout's properties.
 
-    Where rows repeat within a dump, the last one counts.
+    Where rows repeat within a dump, the last one counts. The dump's `kept` columns come last.
     """
     nodes = _table(backups, _NODES, uuid=TEXT, maintenance=FLAG, updated_at=TIME)
     states = keep_last(nodes, ["uuid", *DUMP], "row_position").select(
@@ -175,20 +181,28 @@ def baremetal_snapshots(backups: Backups, layout: MachineLayout) -> DataFrame:
         "state_time",
         "maintenance",
         *layout.columns,
+        *kept,
     )
 
 
 def baremetal_candidates(backups: Backups, layout: MachineLayout) -> DataFrame:
     """The events that the dumps imply, each as the earliest dump shows it. None is a DELETE."""
+    snapshots = baremetal_snapshots(backups, layout)
+    events = propose_for_baremetal(snapshots, layout, "backup_dir", "snapshot_seq")
+    return keep_first(events, [*EVENT_KEY, "backup_dir"], "snapshot_seq").drop("snapshot_seq")
+
+
+def propose_for_baremetal(
+    snapshots: DataFrame, layout: MachineLayout, *kept: ColumnOrName
+) -> DataFrame:
+    """The `kept` columns and the candidates that each of the `baremetal_snapshots` implies."""
     proposed = propose(
-        baremetal_snapshots(backups, layout).withColumnRenamed("node_uuid", "host"),
+        snapshots.withColumnRenamed("node_uuid", "host"),
         (CREATE, "created_at"),
         (UPDATE, "updated_at"),
         (switch_event("maintenance"), "state_time"),
     )
-    properties = F.struct(*layout.columns).alias("properties")
-    events = proposed.select("backup_dir", *EVENT_KEY, "snapshot_seq", properties)
-    return keep_first(events, [*EVENT_KEY, "backup_dir"], "snapshot_seq").drop("snapshot_seq")
+    return proposed.select(*kept, *EVENT_KEY, F.struct(*layout.columns).alias("properties"))
 
 
 def _named_capabilities(backups: Backups, layout: MachineLayout) -> DataFrame:
