@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_cloud import sql_dump
 from tests.sample_cloud import OPTIONS
-from tests.support import at, final_plan, rows_moved, write_tables
+from tests.support import at, audit_row, final_plan, rows_moved, write_tables
 from tracekiln import VM
 from tracekiln.analytics import queries as reports
 from tracekiln.analytics.neighbours import coresidency
 from tracekiln.cloud import Cloud
+from tracekiln.functions.literals import csv_cell
 from tracekiln.functions.times import plus_seconds, timestamp_literal
 from tracekiln.jobs import queries as jobs
 from tracekiln.jobs.loads import extract_dump_tables
@@ -23,8 +25,10 @@ from tracekiln.operators.lifecycle import refine_events
 from tracekiln.operators.ordered import OrderedGroups, count_before
 from tracekiln.operators.ordinal import with_ordinals
 from tracekiln.operators.overlaps import BLOCK, pairs_to_examine
+from tracekiln.operators.slices import SLICE, Cuts
 from tracekiln.plans import instances
 from tracekiln.sinks.quarantine import Quarantine
+from tracekiln.sources.audit import EVENTS, AuditFolder
 from tracekiln.sources.backups import files_in_table
 from tracekiln.storage import workspace
 
@@ -164,6 +168,33 @@ def test_slices_are_found_by_compiled_code_in_a_plan_of_fixed_size(skewed, setti
     assert len(plan) < 300_000 and "lambda" not in plan
 
 
+def test_slices_are_searched_only_for_rows_of_cut_groups(skewed):
+    cuts, is_hot = Cuts.sample(skewed, ROWS, ["key"], ["time"]), F.col("key") == 0
+    guarded = F.when(is_hot, cuts.place).otherwise(F.raise_error("searched for a whole group"))
+    numbered = replace(cuts, place=guarded).numbered(skewed)
+    slices = dict(numbered.groupBy(is_hot).agg(F.count_distinct(SLICE)).collect())
+    assert cuts.count > 1 and slices == {True: cuts.count, False: 0}
+
+
+def test_payload_fields_are_typed_by_compiled_code(spark, tmp_path):
+    event = audit_row(1, id=7, start_time="2024-01-01 00:00:00")
+    folder = write_tables(tmp_path, audit_action_events=[event])
+    rows = AuditFolder(spark, folder).read(EVENTS).where("id = 7")
+    plan = final_plan(rows)
+    (generator,) = (line for line in plan.splitlines() if "Generate" in line)
+    assert re.search(r"\*\(\d+\) Generate", generator) and "regexp" not in generator
+    assert plan.count("from_json(ArrayType") == 1
+    assert [(row.id, row.start_time) for row in rows.collect()] == [(7, at(0))]
+
+
+def test_csv_cells_are_quoted_without_a_regular_expression(spark):
+    cells = {"é": "é", "": "", "a,": '"a,"', '"': '""""', "\r": '"\r"', "\n": '"\n"', None: None}
+    texts = spark.createDataFrame([(text,) for text in cells], "text string")
+    quoted = texts.select("text", csv_cell(F.col("text")).alias("cell"))
+    assert dict(quoted.collect()) == cells
+    assert "RLIKE" not in final_plan(quoted)
+
+
 def test_refined_hypervisor_events_need_at_most_five_shuffles(spark, odd_dir, stored_plans):
     cloud = Cloud(spark, odd_dir)
     refined = final_plan(refine_events(cloud.machine_candidates(VM), ["host", "site"]))

@@ -7,6 +7,8 @@ runs of plain characters and single special ones, which are replaced piece by pi
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +38,9 @@ DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 def csv_cell(text: Column) -> Column:
     """The text, in double quotes only if it holds a comma, a double quote or a line break."""
     quoted = _enclosed(F.replace(text, F.lit('"'), F.lit('""')), '"')
-    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+    # Searching the bytes four times is quicker than decoding them for one regular expression.
+    needs_quotes = reduce(or_, map(text.contains, ',"\r\n'))
+    return F.when(needs_quotes, quoted).otherwise(text)
 
 
 def json_string(text: Column) -> Column:

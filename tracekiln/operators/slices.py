@@ -97,7 +97,9 @@ class Cuts:
         if not self.count:
             return rows.withColumn(SLICE, F.lit(None).cast("int"))
         passed, place, starts = F.col(SLICE), F.col("_place"), self.table.select("places").scalar()
-        rows = rows.withColumns({"_place": self.place, SLICE: F.lit(-1)})
+        # From null, the search compares nothing. So groups that stay whole do not pay for it.
+        rows = rows.withColumn(SLICE, F.when(self.in_cut_group, -1))
+        rows = rows.withColumn("_place", F.when(passed.isNotNull(), self.place))
         for bit in reversed(range(self.count.bit_length())):
             leap = F.when(F.get(starts, passed + (1 << bit)) <= place, 1 << bit).otherwise(0)
             rows = rows.withColumn(SLICE, passed + leap)

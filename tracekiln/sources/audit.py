@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracekiln.functions.columns import built_once, present
+from tracekiln.functions.columns import built_once
 from tracekiln.functions.payload import (
     FLAG,
     LONG,
@@ -205,17 +205,11 @@ def decode(raw: DataFrame, log: Log) -> DataFrame:
     A payload is readable if it is one complete JSON object; otherwise all its fields are null.
     """
     # The fields come out of a generator because filters are not pushed through one. Through a
-    # projection they are, and each then parses the payload again.
+    # projection they are, and each then parses the payload again. They are typed before it, as
+    # Spark would interpret those expressions inside a generator, and compiles them outside.
     parsed = raw.withColumn("_parsed", parse_payload(F.col("data"), as_texts(log.fields)))
-    typed = parsed.select(*ENVELOPE, "data", _field_generator(tuple(log.fields.items())))
-    readable = present("readable")
-    return typed.select(
-        F.lit(log.name).alias("log_name"),
-        *ENVELOPE,
-        readable.alias("readable"),
-        *log.fields,
-        F.when(~readable, F.col("data")).alias("raw_text"),
-    )
+    typed = parsed.select(*ENVELOPE, _typed_row(tuple(log.fields.items())).alias("_row"))
+    return typed.select(F.lit(log.name).alias("log_name"), *ENVELOPE, F.inline(F.array("_row")))
 
 
 def readable_rows(decoded: DataFrame) -> DataFrame:
@@ -244,8 +238,10 @@ def is_delete() -> Column:
 
 
 @built_once
-def _field_generator(fields: tuple[tuple[str, Kind], ...]) -> Column:
+def _typed_row(fields: tuple[tuple[str, Kind], ...]) -> Column:
     data, parsed = F.col("data"), F.col("_parsed")
     typed = (typed_field(payload_of(parsed), data, name, kind).alias(name) for name, kind in fields)
-    row = F.struct(F.lit(True).alias("readable"), *typed)
-    return F.inline_outer(F.when(is_readable(parsed), F.array(row)))
+    unknown = (F.lit(None).alias(name) for name, _ in fields)
+    read = F.struct(F.lit(True).alias("readable"), *typed, F.lit(None).alias("raw_text"))
+    unread = F.struct(F.lit(False).alias("readable"), *unknown, data.alias("raw_text"))
+    return F.when(is_readable(parsed), read).otherwise(unread)
